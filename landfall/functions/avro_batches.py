@@ -1,0 +1,229 @@
+"""Stand-in for ``from_avro`` on clusters without Spark's Avro connector.
+
+A batch of messages is read one field at a time with numpy, keeping a cursor per message, so there is no Python loop
+over rows. A message that breaks the encoding is flagged and comes out null.
+"""
+
+from dataclasses import dataclass, field, replace
+from decimal import Decimal
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+
+_PRIMITIVES = {
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "long": pa.int64(),
+    "float": pa.float32(),
+    "double": pa.float64(),
+    "bytes": pa.binary(),
+    "fixed": pa.binary(),
+    "string": pa.string(),
+    "enum": pa.string(),
+}
+_LOGICAL = {
+    "date": pa.date32(),
+    "timestamp-millis": pa.timestamp("ms", "UTC"),
+    "timestamp-micros": pa.timestamp("us", "UTC"),
+    "local-timestamp-millis": pa.timestamp("ms"),
+    "local-timestamp-micros": pa.timestamp("us"),
+}
+# The promotions that the Avro specification allows from a writer's type to a reader's.
+_PROMOTIONS = {
+    "int": ("long", "float", "double"),
+    "long": ("float", "double"),
+    "float": ("double",),
+    "string": ("bytes",),
+    "bytes": ("string",),
+}
+
+
+@dataclass(frozen=True)
+class AvroType:
+    kind: str
+    arrow: pa.DataType
+    spec: dict[str, Any]
+    children: dict[str, "AvroType"] = field(default_factory=dict)
+    # For a union, whether each branch holds a value.
+    branches: tuple[bool, ...] = ()
+
+
+def parse_type(spec: Any, known: dict[str, AvroType]) -> AvroType:
+    """Resolve a schema's JSON. Recursive types, and unions of several non-null types, need the connector."""
+    if isinstance(spec, list):
+        branches = tuple(branch not in ("null", {"type": "null"}) for branch in spec)
+        if sum(branches) != 1:
+            raise ValueError("an Avro union of several types needs Spark's Avro connector")
+        return replace(parse_type(spec[branches.index(True)], known), branches=branches)
+    spec = {"type": spec} if isinstance(spec, str) else spec
+    kind, children = spec["type"], {}
+    if kind == "record":
+        children = {member["name"]: parse_type(member["type"], known) for member in spec["fields"]}
+        arrow = pa.struct([(name, child.arrow) for name, child in children.items()])
+    elif kind in ("array", "map"):
+        children = {"item": parse_type(spec["items" if kind == "array" else "values"], known)}
+        arrow = pa.list_(children["item"].arrow) if kind == "array" else pa.map_(pa.string(), children["item"].arrow)
+    elif spec.get("logicalType") == "decimal":
+        arrow = pa.decimal128(spec["precision"], spec.get("scale", 0))
+    elif kind in _PRIMITIVES:
+        arrow = _LOGICAL.get(spec.get("logicalType"), _PRIMITIVES[kind])
+    elif kind.rpartition(".")[2] in known:
+        return known[kind.rpartition(".")[2]]
+    else:
+        raise ValueError(f"Avro type {kind} needs Spark's Avro connector")
+    parsed = AvroType(kind, arrow, spec, children)
+    if "name" in spec:
+        known[spec["name"].rpartition(".")[2]] = parsed
+    return parsed
+
+
+def read_batch(values: pa.Array, writer_nos: pa.Array, writers: list[AvroType], reader: AvroType) -> pa.Array:
+    """Decode each value with the writer schema of its number, resolved to the reader schema."""
+    numbers = writer_nos.fill_null(-1).to_numpy()
+    cursor = _Cursor(values)
+    pieces, places = [pa.nulls(1, reader.arrow)], np.zeros(len(values), np.int64)
+    for number in np.unique(numbers[numbers >= 0]):
+        rows = np.flatnonzero(numbers == number)
+        places[rows] = sum(map(len, pieces)) + np.arange(len(rows))
+        pieces.append(cursor.read(rows, writers[number], reader))
+    return pa.concat_arrays(pieces).take(places * cursor.sound)
+
+
+class _Cursor:
+    """A read position in every message of a batch. Methods take ``rows``, the messages to advance."""
+
+    def __init__(self, values: pa.Array):
+        _, offsets, data = (wide := values.cast(pa.large_binary())).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+        self.data = np.concatenate([np.frombuffer(data or b"", np.uint8), np.zeros(8, np.uint8)])
+        self.position, self.end = bounds[:-1].copy(), bounds[1:]
+        self.sound = values.is_valid().to_numpy(zero_copy_only=False).copy()
+
+    def require(self, rows: np.ndarray, condition) -> np.ndarray:
+        self.sound[rows] &= condition
+        return self.sound[rows]
+
+    def advance(self, rows: np.ndarray, sizes) -> tuple[np.ndarray, np.ndarray]:
+        starts = self.position[rows]
+        sizes = sizes * self.require(rows, (sizes >= 0) & (sizes <= self.end[rows] - starts))
+        self.position[rows] += sizes
+        return starts, sizes
+
+    def longs(self, rows: np.ndarray) -> np.ndarray:
+        bits, open_ = np.zeros(len(rows), np.uint64), np.arange(len(rows))
+        for shift in range(0, 70, 7):
+            starts, sizes = self.advance(rows[open_], 1)
+            byte = self.data[starts] * sizes
+            bits[open_] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+            if not len(open_ := open_[byte > 0x7F]):
+                break
+        self.require(rows[open_], False)
+        return (bits >> np.uint64(1)).astype(np.int64) ^ -(bits & np.uint64(1)).astype(np.int64)
+
+    def within(self, rows: np.ndarray, numbers: np.ndarray, low: int, high: int) -> np.ndarray:
+        return numbers * self.require(rows, (numbers >= low) & (numbers < high))
+
+    def read(self, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
+        if writer.branches:
+            filled = np.array(writer.branches)[self.within(rows, self.longs(rows), 0, len(writer.branches))]
+            self.require(rows, filled | (False in reader.branches))
+            values = self.read(rows[filled], replace(writer, branches=()), reader)
+            return values.take(pa.array(np.cumsum(filled) - 1, mask=~filled))
+        if reader.kind not in (writer.kind, *_PROMOTIONS.get(writer.kind, ())):
+            return self.unresolvable(rows, reader)
+        match writer.kind:
+            case "record":
+                return self.record(rows, writer, reader)
+            case "array" | "map":
+                return self.collection(rows, writer, reader)
+            case "string" | "bytes" | "fixed":
+                return self.byte_strings(rows, writer.spec.get("size"), reader.arrow)
+            case "enum":
+                known = [name if name in reader.spec["symbols"] else reader.spec.get("default") for name in writer.spec["symbols"]]
+                symbols = pa.array(known, pa.string()).take(self.within(rows, self.longs(rows), 0, len(known)))
+                self.require(rows, symbols.is_valid().to_numpy(zero_copy_only=False))
+                return symbols
+            case "float" | "double":
+                width = writer.arrow.byte_width
+                numbers = self.data[self.advance(rows, width)[0][:, None] + np.arange(width)].view(f"<f{width}")[:, 0]
+            case "boolean":
+                numbers = self.within(rows, self.data[self.advance(rows, 1)[0]], 0, 2)
+            case "int":
+                numbers = self.within(rows, self.longs(rows), -(2**31), 2**31)
+            case _:
+                numbers = self.longs(rows)
+        if getattr(reader.arrow, "unit", None) == "ms":
+            numbers = self.within(rows, numbers, -(2**63 // 1000), 2**63 // 1000)
+        return pa.array(numbers).cast(_PRIMITIVES[reader.kind], safe=False).view(reader.arrow)
+
+    def unresolvable(self, rows: np.ndarray, reader: AvroType) -> pa.Array:
+        self.require(rows, False)
+        return pa.nulls(len(rows), reader.arrow)
+
+    def record(self, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
+        members = reader.spec["fields"]
+        renamed = {alias: member["name"] for member in members for alias in member.get("aliases", ())}
+        columns = {}
+        for name, written in writer.children.items():
+            name = name if name in reader.children else renamed.get(name, name)
+            columns[name] = self.read(rows, written, reader.children.get(name, written))
+        for member, (name, wanted) in zip(members, reader.children.items()):
+            if name not in columns and "default" in member:
+                columns[name] = pa.repeat(_scalar(member["default"], wanted), len(rows))
+            elif name not in columns:
+                columns[name] = self.unresolvable(rows, wanted)
+        return pa.StructArray.from_arrays([columns[name] for name in reader.children], fields=list(reader.arrow))
+
+    def collection(self, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
+        """Read every message's first item, then every second one, and so on; then regroup them by message."""
+        owners, keys, items = [], [], []
+        open_, left = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+        while not owners or len(open_):
+            at_header = open_[left[open_] == 0]
+            counts = self.longs(rows[at_header])
+            self.longs(rows[at_header[counts < 0]])
+            room = self.end[rows[at_header]] - self.position[rows[at_header]]
+            left[at_header] = self.within(rows[at_header], np.abs(counts), 0, room + 1)
+            open_ = open_[(left[open_] > 0) & self.sound[rows[open_]]]
+            left[open_] -= 1
+            owners.append(open_)
+            if writer.kind == "map":
+                keys.append(self.byte_strings(rows[open_], None, pa.string()))
+            items.append(self.read(rows[open_], writer.children["item"], reader.children["item"]))
+        order = np.argsort(owner := np.concatenate(owners), kind="stable")
+        offsets = pa.array(np.searchsorted(owner[order], np.arange(len(rows) + 1)), pa.int32())
+        if keys:
+            return pa.MapArray.from_arrays(offsets, pa.concat_arrays(keys).take(order), pa.concat_arrays(items).take(order))
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(items).take(order))
+
+    def byte_strings(self, rows: np.ndarray, size: int | None, arrow: pa.DataType) -> pa.Array:
+        starts, sizes = self.advance(rows, self.longs(rows) if size is None else size)
+        # Values alternate with the bytes between them, which lets Arrow slice them all out in one call.
+        bounds = np.append(np.column_stack([starts, starts + sizes]).ravel(), len(self.data))
+        spans = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, self.data))])
+        values = spans.take(np.arange(0, len(spans), 2)).cast(pa.binary())
+        if not pa.types.is_decimal(arrow):
+            try:
+                return values.cast(arrow)
+            except pa.ArrowInvalid:
+                pass
+        converted = pa.array([_from_bytes(value, arrow) for value in values.to_pylist()], arrow)
+        self.require(rows, converted.is_valid().to_numpy(zero_copy_only=False))
+        return converted
+
+
+def _from_bytes(value: bytes, arrow: pa.DataType) -> Decimal | str | bytes | None:
+    if pa.types.is_decimal(arrow):
+        unscaled = int.from_bytes(value, signed=True)
+        return Decimal(f"{unscaled}e-{arrow.scale}") if abs(unscaled) < 10**arrow.precision else None
+    try:
+        return value.decode() if arrow == pa.string() else value
+    except UnicodeDecodeError:
+        return None
+
+
+def _scalar(default: Any, wanted: AvroType) -> pa.Scalar:
+    if wanted.kind in ("bytes", "fixed") and default is not None:
+        default = _from_bytes(default.encode("latin-1"), wanted.arrow)
+    return pa.scalar(default, wanted.arrow)

@@ -1,0 +1,61 @@
+"""Stream transformations that remember earlier micro-batches in Spark's state store.
+
+Neither sets a watermark, because neither may lose a late record. Their state therefore grows with the stream; it is
+kept in RocksDB and touched only by key, so a micro-batch costs what its own rows cost.
+"""
+
+from collections.abc import Iterator, Sequence
+from datetime import timedelta
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from landfall.functions.times import epoch_micros
+
+
+def message_digest() -> Column:
+    """32 bytes that identify a message by its key and value, wherever and whenever it was delivered."""
+    halves = (F.coalesce(F.sha2(name, 256), F.lit("-")) for name in ("msg_key", "msg_value"))
+    return F.unhex(F.sha2(F.concat(*halves), 256))
+
+
+def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass on the first row of each key, across micro-batches and restarts.
+
+    Spark shuffles every row to its key's state, so a message that floods the topic would flood one task. Copies within
+    an Arrow batch are dropped before the shuffle.
+    """
+    key = list(key)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(key)).append_column("_place", pa.array(np.arange(len(batch))))
+            firsts = places.group_by(key, use_threads=False).aggregate([("_place", "min")])["_place_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
+
+
+def join_within(
+    left: DataFrame, right: DataFrame, key: Sequence[str], left_time: str, right_time: str, tolerance: timedelta
+) -> DataFrame:
+    """Pair rows of two streams that share a key and lie within ``tolerance``; ``gap_us`` is right minus left.
+
+    The state is keyed by key and time bucket, so a hot key is spread over tasks and a row is compared only with its
+    neighbours in time. Each right row is kept in two buckets; pass the smaller stream there.
+    """
+    reach = tolerance // timedelta(microseconds=1)
+    width = max(2 * reach, 1)
+    left_us, right_us = F.col("_left_us"), F.col("_right_us")
+
+    def bucket(micros: Column) -> Column:
+        return micros - F.pmod(micros, F.lit(width))
+
+    left = left.dropna(subset=[*key, left_time]).withColumn("_left_us", epoch_micros(F.col(left_time)))
+    right = right.dropna(subset=[*key, right_time]).withColumn("_right_us", epoch_micros(F.col(right_time)))
+    buckets = F.array_distinct(F.array(bucket(right_us - reach), bucket(right_us + reach)))
+    pairs = left.withColumn("_bucket", bucket(left_us)).join(right.withColumn("_bucket", F.explode(buckets)), [*key, "_bucket"])
+    pairs = pairs.withColumn("gap_us", right_us - left_us).where(F.abs("gap_us") <= reach)
+    return pairs.drop("_bucket", "_left_us", "_right_us")
