@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from landfall.functions.columns import labels_that_hold, named
+from landfall.functions.columns import all_named, labels_that_hold, named
 
 PAYLOAD = "payload"
 WRONGLY_TYPED = "wrongly_typed"
@@ -49,26 +49,31 @@ def decode_json(records: DataFrame, schema: StructType, value: str = "msg_value"
     """
     message = _in_envelope(named(value))
     texts = StructType([StructField(field.name, StringType()) for field in schema])
-    first, second = F.col("_as_typed"), F.col("_as_text")
+    first, second = F.col("_first"), F.col("_second")
+    parsed = records.withColumn("_first", _parse(message, _times_as_text(schema)))
     # Any value fits a text field, so only syntax can fail the second parse. It runs just where the first one failed.
-    parsed = records.withColumn("_as_typed", _parse(message, _times_as_text(schema)))
-    parsed = parsed.withColumn("_as_text", F.when(first[_ERROR].isNotNull(), _parse(message, texts)))
+    parsed = parsed.withColumn("_second", F.when(first[_ERROR].isNotNull(), _parse(message, texts)))
+    readings = F.struct(F.get(first[_ITEMS], 0).alias("_typed"), F.get(second[_ITEMS], 0).alias("_text"))
+    # Unlike a projection, a generator keeps later filters from being pushed down as further copies of the parse.
+    parsed = parsed.select("*", F.inline_outer(F.when(_is_whole(first) | _is_whole(second), F.array(readings))))
 
     values, misfits = [], {}
     for field in distinct_names(schema):
-        typed, text = F.get(first[_ITEMS], 0)[field.name], F.get(second[_ITEMS], 0)[field.name]
-        decoded = F.when(second.isNull() | _agree(typed, text, field.dataType), _read_times(typed, field.dataType))
+        typed, text = F.col("_typed")[field.name], F.col("_text")[field.name]
+        decoded = F.when(text.isNull() | _agree(typed, text, field.dataType), _read_times(typed, field.dataType))
         values.append(decoded.alias(field.name))
         misfits[field.name] = decoded.isNull() & (typed.isNotNull() | text.isNotNull())
-    well_formed = _is_whole(first) | _is_whole(second)
-    outcome = F.struct(F.struct(*values).alias(PAYLOAD), labels_that_hold(misfits).alias(WRONGLY_TYPED))
-    # Unlike a projection, a generator keeps later filters from being pushed down as further copies of the parse.
-    return parsed.select("*", F.inline_outer(F.when(well_formed, F.array(outcome)))).drop("_as_typed", "_as_text")
+    is_object = F.col("_typed").isNotNull()
+    return parsed.select(
+        *all_named(records.columns),
+        F.when(is_object, F.struct(*values)).alias(PAYLOAD),
+        F.when(is_object, labels_that_hold(misfits)).alias(WRONGLY_TYPED),
+    )
 
 
 def only_json_objects(records: DataFrame, value: str = "msg_value") -> DataFrame:
     """The records whose value is one well-formed UTF-8 JSON object."""
-    return records.where(F.exists(F.array(_parse(_in_envelope(named(value)), StructType())), _is_whole))
+    return decode_json(records, StructType(), value).where(F.col(PAYLOAD).isNotNull()).drop(PAYLOAD, WRONGLY_TYPED)
 
 
 def flatten_payload(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

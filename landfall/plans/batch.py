@@ -68,9 +68,7 @@ class BatchRun:
         return self.destination.land(rows, self.step, at=self.at, order=order, measures=measures)
 
     def finish(self, landed: Landed) -> RunEntry:
-        """Show the load in the catalog, then expire what it replaced, then record the run."""
-        self.destination.register()
-        self.destination.expire(self.job.retention, self.at)
+        self.destination.maintain(self.job.retention, self.at)
         marks = landed.notes.get("mark_before"), landed.notes.get("mark_after")
         return self.ledger.record(self.job.name, self.step.number, landed.rows, *marks)
 

@@ -17,6 +17,7 @@ from landfall.session import has_class
 from landfall.storage import Location
 from landfall.tables.bronze import BronzeTable, Step
 from landfall.tables.catalog import CatalogEntry, sql_text
+from landfall.tables.compaction import compact
 from landfall.tables.merge import insert_absent, upsert
 from landfall.tables.retention import Retention, expire
 
@@ -104,13 +105,14 @@ class BronzeDestination:
             load = insert_absent(self.table, rows, target.key, step=step, measures=measures)
         else:
             load = self.table.write(rows, target.mode, step=step, at=at, measures=measures)
+        if target.compact_every and step.number % target.compact_every == 0:
+            compact(self.table)
         return Landed(load.rows, load.notes) if load else NOTHING
 
-    def register(self) -> None:
+    def maintain(self, retention: Retention, now: datetime | None = None) -> None:
+        """Show the newest load in the catalog, and only then expire what it replaced."""
         if entry := catalog_entry(self.table.spark, self.target):
             entry.register(self.table, self.target.catalog.tags, self.target.catalog.change_feed)
-
-    def expire(self, retention: Retention, now: datetime | None) -> None:
         expire(self.table, retention, now)
 
 
@@ -146,17 +148,15 @@ class DeltaDestination:
         self._save(rows, txnAppId=step.writer, txnVersion=step.number)
         return Landed(observation.get["rows"], observation.get)
 
-    def register(self) -> None:
+    def maintain(self, retention: Retention, now: datetime | None = None) -> None:
         if entry := catalog_entry(self.spark, self.target):
             location = sql_text(Location(self.spark, self.target.path).path)
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {entry.name} USING {self.provider} LOCATION {location}")
             entry.set_tags(self.target.catalog.tags)
             if (change_feed := self.target.catalog.change_feed) is not None:
                 entry.set_properties({"delta.enableChangeDataFeed": str(change_feed).lower()})
-
-    def expire(self, retention: Retention, now: datetime | None) -> None:
-        if retention.hours and (entry := catalog_entry(self.spark, self.target)):
-            entry.set_properties({"delta.deletedFileRetentionDuration": f"interval {retention.hours} hours"})
+            if retention.hours:
+                entry.set_properties({"delta.deletedFileRetentionDuration": f"interval {retention.hours} hours"})
 
     def _save(self, rows: DataFrame, **options: Any) -> None:
         target = self.target

@@ -15,6 +15,7 @@ import yaml
 from pydantic import ValidationError
 
 from landfall.errors import InvalidJobError
+from landfall.plans.layouts import in_standard_layout
 from landfall.plans.spec import BatchJob, Job, StreamJob
 
 _KINDS = {"incremental": BatchJob, "snapshot": BatchJob, "stream": StreamJob}
@@ -29,7 +30,7 @@ def load_job(path: str | Path, /, **variables: Any) -> Job:
     if not isinstance(defaults, dict):
         raise InvalidJobError("variables: must be a mapping")
     known = {"here": f"file:{path.resolve().parent}", **defaults, **variables}
-    return parse_job({"name": path.stem, **_fill(settings, known)})
+    return parse_job({"name": path.stem, **in_standard_layout(_fill(settings, known))})
 
 
 def parse_job(settings: Mapping[str, Any]) -> Job:

@@ -12,7 +12,7 @@ from landfall.plans.batch import run_batch
 from landfall.plans.destinations import open_destination
 from landfall.plans.job_files import load_job
 from landfall.plans.spec import Job, StreamJob
-from landfall.plans.stream import StreamRun, run_stream
+from landfall.plans.stream import StreamRun
 from landfall.tables.ledger import RunEntry
 
 log = logging.getLogger(__name__)
@@ -28,10 +28,6 @@ class Outcome(NamedTuple):
     message: str = ""
 
 
-def run_job(spark: SparkSession, job: Job) -> RunEntry:
-    return run_stream(spark, job) if isinstance(job, StreamJob) else run_batch(spark, job)
-
-
 def find_job_files(paths: Iterable[str | Path]) -> list[Path]:
     """The given files, and the YAML files of the given folders in name order."""
     files = []

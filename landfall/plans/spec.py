@@ -42,7 +42,8 @@ class Target(Settings):
 
     ``upsert`` keeps one row per ``key``: the one with the greatest cursor, then the greatest ``tie_break``, unless its
     ``deleted_flag`` is true. ``insert_absent`` appends only rows whose ``key`` is new. ``stamp`` says whose clock fills
-    ``Ingested_At``, and ``run_column`` names a column for the run's number.
+    ``Ingested_At``, and ``run_column`` names a column for the run's number. With ``compact_every``, small files are
+    rewritten after that many runs or micro-batches.
     """
 
     path: Filled
@@ -56,6 +57,7 @@ class Target(Settings):
     deleted_flag: str | None = None
     stamp: Literal["spark", "database", "none"] = "spark"
     run_column: str | None = None
+    compact_every: NonNegativeInt = 0
     catalog: Catalog | None = None
 
     @model_validator(mode="after")
@@ -64,8 +66,8 @@ class Target(Settings):
             raise ValueError(f"key is needed by, and only by, modes {' and '.join(KEYED_MODES)}")
         if (self.tie_break or self.deleted_flag) and self.mode != "upsert":
             raise ValueError("tie_break and deleted_flag need mode upsert")
-        if self.format == "delta" and self.key:
-            raise ValueError(f"mode {self.mode} is not available for format delta")
+        if self.format == "delta" and (self.key or self.compact_every):
+            raise ValueError("key and compact_every are not available for format delta")
         return self
 
 
@@ -80,6 +82,7 @@ class Cursor(Settings):
 class _Job(Settings):
     name: Filled
     target: Target
+    retention: Retention = Retention()
     ledger: str | None = None
 
     @property
@@ -93,7 +96,6 @@ class BatchJob(_Job):
     kind: Literal["incremental", "snapshot"]
     source: Relation
     cursor: Cursor | None = None
-    retention: Retention = Retention()
 
     @model_validator(mode="after")
     def _check(self) -> Self:

@@ -36,9 +36,10 @@ class StreamRun:
         self.dead_letters = job.dead_letters and BronzeTable(spark, job.dead_letters.path)
         self.progress = job.progress_log and ProgressLog(spark, job.progress_log, job.source)
 
-        self.records = self._prepare(job.payload.decode(job.source.read(spark, job.stream.checkpoint)))
+        read = job.source.read_for_decoding if job.payload.format == "json" else job.source.read
+        self.records = self._prepare(job.payload.decode(read(spark, job.stream.checkpoint)))
         self.destination.declare(self.records.schema[_ROW].dataType)
-        self.destination.register()
+        self.destination.maintain(job.retention)
         if self.dead_letters:
             self.dead_letters.declare(self.records.select(_DEAD_LETTER_COLUMNS).schema)
 
@@ -57,7 +58,7 @@ class StreamRun:
         try:
             sound = batch.where(F.col("reason").isNull()) if self.dead_letters else batch
             self.rows_written += self.destination.land(sound.select(f"{_ROW}.*"), step).rows
-            self.destination.register()
+            self.destination.maintain(self.job.retention)
             if self.dead_letters:
                 self.dead_letters.write(batch.where(F.col("reason").isNotNull()).select(_DEAD_LETTER_COLUMNS), step=step)
             if self.progress:

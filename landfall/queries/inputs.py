@@ -15,7 +15,7 @@ from landfall.plans.destinations import catalog_entry
 from landfall.plans.job_files import load_job
 from landfall.plans.spec import Job
 from landfall.sources.access_lists import GROUP_PERMISSIONS, OBJECT_GRANTS, WANTED_USERS
-from landfall.sources.messages import RECORD_SCHEMA
+from landfall.sources.messages import RECORD_SCHEMA, on_all_cores
 from landfall.sources.registry import subject_versions
 from landfall.tables.bronze import BronzeTable
 from landfall.workspace import work_folder
@@ -82,7 +82,8 @@ def read_directory(spark: SparkSession, data_dir: str) -> Directory:
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_records").where(F.col("topic") == topic)
+    records = read_table(spark, data_dir, "topic_records").where(F.col("topic") == topic)
+    return on_all_cores(records, table_path(data_dir, "topic_records"))
 
 
 def newest_schema(spark: SparkSession, data_dir: str, topic: str) -> str:

@@ -114,4 +114,5 @@ def _new_table(spark: SparkSession, data_dir: str, name: str, *partition_by: str
 
 def _subscribe(spark: SparkSession, data_dir: str, stream: Streaming, topic: str | None = None) -> DataFrame:
     topics = {"topics": [topic]} if topic else {"topic_pattern": "(?s).*"}
-    return Subscription(archive=Archive(path=table_path(data_dir, "topic_records")), **topics).read(spark, stream.checkpoint)
+    source = Subscription(archive=Archive(path=table_path(data_dir, "topic_records")), **topics)
+    return (source.read_for_decoding if topic == SCANS_TOPIC else source.read)(spark, stream.checkpoint)

@@ -11,12 +11,18 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Successive loads and micro-batches run the same plans. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+# A task on the same machine costs next to nothing, so even a small shuffle is worth spreading over all cores.
+LOCAL_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("landfall").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("landfall").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -11,9 +11,10 @@ class Settings(BaseModel):
     model_config = ConfigDict(extra="forbid", frozen=True, coerce_numbers_to_str=True, hide_input_in_errors=True)
 
     def require_one_of(self, *names: str) -> None:
-        given = [name for name in names if getattr(self, name)]
+        values = {type(self).model_fields[name].alias or name: getattr(self, name) for name in names}
+        given = [key for key, value in values.items() if value]
         if len(given) != 1:
-            raise ValueError(f"set exactly one of {', '.join(names)}; found {' and '.join(given) or 'none'}")
+            raise ValueError(f"set exactly one of {', '.join(values)}; found {' and '.join(given) or 'none'}")
 
     def secrets(self) -> Iterator[str]:
         """Every confidential value in these settings, so that messages can be cleared of them."""

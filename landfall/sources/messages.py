@@ -2,9 +2,9 @@
 
 import json
 from datetime import UTC, datetime
-from typing import Literal, Self
+from typing import Any, Literal, Self
 
-from pydantic import Field, PositiveInt, SecretStr, model_validator
+from pydantic import Field, PositiveInt, SecretStr, field_validator, model_validator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ PARTITION = ["topic", "msg_partition"]
 POSITION = [*PARTITION, "msg_offset"]
 # Kafka's stand-in offset for "the end of the partition".
 _LATEST = -1
+_SPLIT_BYTES = 32 * 1024 * 1024
 
 
 class Broker(Settings):
@@ -52,6 +53,18 @@ class Subscription(Settings):
     topic_pattern: str | None = None
     start: Literal["earliest", "latest"] | dict[str, dict[int, int]] | datetime = "earliest"
 
+    @field_validator("topics", mode="before")
+    @classmethod
+    def _split_topics(cls, topics: Any) -> Any:
+        return [topic.strip() for topic in topics.split(",")] if isinstance(topics, str) else topics
+
+    @field_validator("start", mode="before")
+    @classmethod
+    def _parse_offsets(cls, start: Any) -> Any:
+        if isinstance(start, int | float):
+            raise ValueError("offsets must be given per topic and partition")
+        return json.loads(start) if isinstance(start, str) and start.startswith("{") else start
+
     @model_validator(mode="after")
     def _check(self) -> Self:
         self.require_one_of("kafka", "archive")
@@ -79,6 +92,11 @@ class Subscription(Settings):
         records = records.join(saved.read(), PARTITION, "left")
         return records.where(F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset")))
 
+    def read_for_decoding(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The same stream, on all cores. For a broker, its ``minPartitions`` option does that without a shuffle."""
+        records = self.read(spark, checkpoint)
+        return on_all_cores(records, self.archive.path) if self.archive else records
+
     def archived(self, spark: SparkSession) -> DataFrame:
         """The subscribed records that the archive holds now, as a batch."""
         return self._subscribed(spark.read.schema(RECORD_SCHEMA).parquet(escape_glob(self.archive.path)))
@@ -116,6 +134,16 @@ class Subscription(Settings):
         return records.where(topic.isin(self.topics) if self.topics else topic.rlike(rf"\A(?:{self.topic_pattern})\z"))
 
 
+def on_all_cores(records: DataFrame, path: str) -> DataFrame:
+    """Spread the records read from a path if it is too small to give each core a split of its own.
+
+    Parsing a message costs many times more than shuffling it. A large input is left as it is.
+    """
+    spark = records.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return records.repartition(cores) if Location(spark, path).size_bytes() < cores * _SPLIT_BYTES else records
+
+
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of an archived record."""
     return records.select(

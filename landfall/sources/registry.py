@@ -1,6 +1,9 @@
 """Payload schemas: registered versions, and Spark schemas written as text."""
 
 import json
+from typing import Any
+from urllib.parse import quote
+from urllib.request import urlopen
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from landfall.errors import SourceError
 from landfall.functions.avro_payloads import SchemaVersion
 
 MAX_VERSIONS = 1000
+_TIMEOUT_SECONDS = 30
 
 
 def subject_versions(registry: DataFrame, subject: str) -> list[SchemaVersion]:
@@ -22,6 +26,20 @@ def subject_versions(registry: DataFrame, subject: str) -> list[SchemaVersion]:
     return sorted((SchemaVersion(*row) for row in rows), key=lambda version: version.version_no)
 
 
+def fetch_subject_versions(url: str, subject: str) -> list[SchemaVersion]:
+    """A subject's schemas, oldest first, from a schema registry's REST interface."""
+
+    def get(path: str) -> Any:
+        try:
+            with urlopen(f"{url.rstrip('/')}/subjects/{quote(subject, safe='')}/{path}", timeout=_TIMEOUT_SECONDS) as reply:
+                return json.load(reply)
+        except (OSError, ValueError) as error:
+            raise SourceError(f"the registry gave no schema for subject {subject}: {error}") from error
+
+    entries = (get(f"versions/{number}") for number in sorted(get("versions")))
+    return [SchemaVersion(f"{entry['id']:08x}", entry["version"], entry["schema"]) for entry in entries]
+
+
 def parse_schema(text: str) -> StructType:
     """A Spark schema from DDL (``id BIGINT, name STRING``) or from ``StructType.json()``."""
     return StructType.fromJson(json.loads(text)) if text.lstrip().startswith("{") else StructType.fromDDL(text)

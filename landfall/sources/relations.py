@@ -1,5 +1,6 @@
 """The source of a batch job: a table or a query, in a database or in files."""
 
+import re
 from typing import Self
 
 from pydantic import model_validator
@@ -11,6 +12,9 @@ from landfall.sources.files import FileTable, query_files
 from landfall.sources.jdbc import Database, RowFilter
 from landfall.storage import Location
 
+# SQL that was written for Spark's dbtable option, as in "(SELECT ...) AS q".
+_ALIASED_SUBQUERY = re.compile(r"\(.*\)\s*(as\s+)?\w+", re.DOTALL | re.IGNORECASE)
+
 
 class Relation(Settings):
     """One of ``jdbc`` and ``files`` says where the data is; one of ``table``, ``query`` and ``query_file`` what to read."""
@@ -45,4 +49,4 @@ class Relation(Settings):
             text = file.read_text() if file.exists() else ""
         if not (text := text.strip().rstrip(";")):
             raise SourceError(f"{self.query_file or 'the query'} is missing or holds no SQL")
-        return text
+        return f"SELECT * FROM {text}" if _ALIASED_SUBQUERY.fullmatch(text) else text

@@ -37,6 +37,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def overlaps(self, other: "Location") -> bool:
         """Whether the two paths are equal or one lies inside the other."""
         shorter, longer = sorted((f"{self.path}/", f"{other.path}/"), key=len)

@@ -11,12 +11,12 @@ from landfall.functions.avro_payloads import SchemaVersion, decode_avro, decode_
 from landfall.functions.json_payloads import PAYLOAD, WRONGLY_TYPED, decode_json, payload_text
 from landfall.settings import Settings
 from landfall.sources.files import FileTable, avro_writer_schema
-from landfall.sources.registry import parse_schema, subject_versions
+from landfall.sources.registry import fetch_subject_versions, parse_schema, subject_versions
 from landfall.storage import Location
 
 
 class Payload(Settings):
-    """The message format and its schema: inline, in a file, or the newest of a ``subject`` in a ``registry`` table.
+    """The message format and its schema: inline, in a file, or a ``subject`` of a registry table or service.
 
     JSON takes DDL or Spark schema JSON; Avro takes an Avro schema, and its ``schema_file`` may also be a sample
     ``.avro`` data file. ``keep`` lists the record columns that land beside the payload's fields.
@@ -26,19 +26,22 @@ class Payload(Settings):
     schema_text: str | None = Field(None, alias="schema")
     schema_file: str | None = None
     registry: FileTable | None = None
+    registry_url: str | None = None
     subject: str | None = None
     keep: list[str] = []
 
     @model_validator(mode="after")
     def _check(self) -> Self:
         if self.format != "text":
-            self.require_one_of("schema_text", "schema_file", "registry")
-        elif self.schema_text or self.schema_file or self.registry:
+            self.require_one_of("schema_text", "schema_file", "registry", "registry_url")
+        elif self.schema_text or self.schema_file or self.subject:
             raise ValueError("format text takes no schema")
-        if (self.registry is None) != (self.subject is None):
-            raise ValueError("set both registry and subject, or neither")
-        if self.format == "framed_avro" and not self.registry:
+        if bool(self.registry or self.registry_url) != bool(self.subject):
+            raise ValueError("set both a registry and a subject, or neither")
+        if self.format == "framed_avro" and not self.subject:
             raise ValueError("format framed_avro needs a registry")
+        if self.schema_file and self.schema_file.endswith(".py"):
+            raise ValueError("schema_file is read, not executed; save the schema as DDL or with StructType.json()")
         return self
 
     def decode(self, records: DataFrame) -> DataFrame:
@@ -54,6 +57,8 @@ class Payload(Settings):
         return records.withColumn(PAYLOAD, F.struct(payload_text(F.col("msg_value")).alias("payload")))
 
     def _versions(self, spark: SparkSession) -> list[SchemaVersion]:
+        if self.registry_url:
+            return fetch_subject_versions(self.registry_url, self.subject)
         return subject_versions(self.registry.read(spark), self.subject)
 
     def _schema(self, spark: SparkSession) -> str:

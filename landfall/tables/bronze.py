@@ -33,6 +33,7 @@ from landfall.tables.schemas import schema_after_load
 LOAD_COLUMN = "_load"
 WRITE_MODES = ("append", "overwrite", "ignore", "errorifexists")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MARKERS_PER_LISTING = 100
 
 
 class Step(NamedTuple):
@@ -53,7 +54,8 @@ class Load:
     rows: int = 0
     parts: list[str] = field(default_factory=list)
     retires: list[str] = field(default_factory=list)
-    replaces_all: bool = False
+    # The earlier parts that stay live. Where this is known, readers need no earlier marker.
+    keeps: list[str] | None = None
     changes_rows: bool = True
     written_at: str = ""
     # Per writer, its last step's number and the version that step made.
@@ -147,8 +149,8 @@ class BronzeTable:
     def live_parts(self, version: int | None = None) -> list[str]:
         live, retired = [], set()
         for load in self.history(version):
-            live += (part for part in load.parts if part not in retired)
-            if load.replaces_all:
+            live += (part for part in [*load.parts, *(load.keeps or [])] if part not in retired)
+            if load.keeps is not None:
                 break
             retired.update(load.retires)
         return live
@@ -178,7 +180,8 @@ class BronzeTable:
             by_load[part.partition("/")[0]].append(part)
         folders = []
         for folder, wanted in by_load.items():
-            folders += [folder] if len(wanted) == len(self.load(version_of(folder)).parts) else wanted
+            is_whole = len(wanted) > 1 and len(wanted) == len(self.load(version_of(folder)).parts)
+            folders += [folder] if is_whole else wanted
         return folders
 
     def write(
@@ -199,7 +202,7 @@ class BronzeTable:
             raise TableExistsError(f"there is already a table at {self.location.path}")
         load = self.stage(rows, measures)
         if mode == "overwrite":
-            load = replace(load, retires=self.live_parts(), replaces_all=True)
+            load = replace(load, retires=self.live_parts(), keeps=[])
         return self.publish(load, step=step, at=at)
 
     def declare(self, schema: StructType) -> None:
@@ -233,6 +236,8 @@ class BronzeTable:
 
     def publish(self, load: Load, *, step: Step | None = None, at: datetime | None = None) -> Load:
         """Make a staged load count. Fails if another load was published since it was staged."""
+        if load.keeps is None and load.version % _MARKERS_PER_LISTING == 0:
+            load = replace(load, keeps=sorted(set(self.live_parts()) - set(load.retires)))
         steps = {**load.steps, step.writer: [step.number, load.version]} if step else load.steps
         load = replace(load, steps=steps, written_at=(at or utc_now()).isoformat())
         self._markers.add(load.version, asdict(load))

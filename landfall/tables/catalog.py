@@ -68,14 +68,18 @@ class CatalogEntry:
         something else is left alone, and ``False`` is returned.
         """
         if not self.exists():
-            self._create(table)
+            self._create(table, {})
         stored = self.properties()
         if stored.get(_PATH_PROPERTY) != table.location.path:
             log.warning("%s already names another table, so %s was not registered", self.name, table.location.path)
             return False
         shown, current = int(stored[_VERSION_PROPERTY]), table.current()
         if shown < current.version:
-            self._add_columns(current.schema)
+            if not self._add_columns(current.schema):
+                # The catalog cannot widen a nested type in place. The entry is external, so dropping it removes no file.
+                self.spark.sql(f"DROP TABLE {self.name}")
+                self._create(table, stored)
+                shown = -1
             loads = [table.load(version) for version in range(shown + 1, current.version + 1)]
             added = {part for load in loads for part in load.parts}
             retired = {part for load in loads for part in load.retires}
@@ -91,20 +95,22 @@ class CatalogEntry:
         self.spark.catalog.refreshTable(self.name)
         return True
 
-    def _create(self, table: BronzeTable) -> None:
+    def _create(self, table: BronzeTable, properties: Mapping[str, str]) -> None:
         current, path = table.current(), table.location.path
         provider, options = FILE_FORMATS[current.file_format]
         partition_by = ", ".join(quoted(name) for name in [LOAD_COLUMN, *current.partition_by])
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({current.schema.toDDL()}, {LOAD_COLUMN} STRING) "
             f"USING {provider} OPTIONS ({_assignments({**options, 'path': path})}) PARTITIONED BY ({partition_by}) "
-            f"TBLPROPERTIES ({_assignments({_PATH_PROPERTY: path, _VERSION_PROPERTY: '-1'})})"
+            f"TBLPROPERTIES ({_assignments({**properties, _PATH_PROPERTY: path, _VERSION_PROPERTY: '-1'})})"
         )
 
-    def _add_columns(self, schema: StructType) -> None:
-        shown = {name.lower() for name in self.spark.table(self.name).columns}
+    def _add_columns(self, schema: StructType) -> bool:
+        """Add the missing columns. Returns whether the entry then has the table's types."""
+        shown = {field.name.lower(): field.dataType for field in self.spark.table(self.name).schema}
         if missing := [field for field in schema if field.name.lower() not in shown]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missing).toDDL()})")
+        return all(shown.get(field.name.lower(), field.dataType) == field.dataType for field in schema)
 
     def _alter_partitions(self, action: str, separator: str, parts: Iterable[str], partition_by: Sequence[str]) -> None:
         columns = [quoted(name) for name in [LOAD_COLUMN, *partition_by]]

@@ -36,8 +36,7 @@ def compact(table: BronzeTable, target_bytes: int = TARGET_FILE_BYTES) -> Load |
         load = table.stage(rows.hint("rebalance", *all_named(table.current().partition_by)), arrange=False)
     if load.rows != expected:
         raise StorageError(f"compaction wrote {load.rows} of {expected} rows, so the old files stay in use")
-    everything = len(parts) == len(table.live_parts())
-    return table.publish(replace(load, retires=parts, replaces_all=everything, changes_rows=False))
+    return table.publish(replace(load, retires=parts, changes_rows=False))
 
 
 def list_files(table: BronzeTable) -> DataFrame:
