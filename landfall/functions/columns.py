@@ -1,16 +1,18 @@
-"""Columns addressed by their exact name, which in source data may hold dots, spaces or backticks."""
+"""Small helpers for building column expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
+    """A name as a Spark SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def named(name: str) -> Column:
+    """The column of exactly this name, which in source data may hold dots, spaces or backticks."""
     return F.col(quoted(name))
 
 
@@ -18,11 +20,21 @@ def all_named(names: Iterable[str]) -> list[Column]:
     return [named(name) for name in names]
 
 
-def labels_that_hold(conditions: dict[str, Column]) -> Column:
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Each expression under the name that it is listed by."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def is_true(condition: Column | str) -> Column:
+    """False where the condition is null, so that it can be negated without losing those rows."""
+    return F.equal_null(condition, F.lit(True))
+
+
+def labels_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true, in the given order."""
     return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))
 
 
-def first_label_that_holds(conditions: dict[str, Column]) -> Column:
+def first_label_that_holds(conditions: Mapping[str, Column]) -> Column:
     """The first label whose condition is true, or null."""
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))

@@ -1,6 +1,6 @@
 """Zoneless times that mean UTC. Nothing here depends on the session's or the machine's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ _EPOCH = datetime(1970, 1, 1)
 
 
 def utc_now() -> datetime:
+    """What a UTC clock shows now."""
     return as_utc(datetime.now(UTC))
 
 
@@ -20,10 +21,12 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def time_literal(moment: datetime) -> Column:
+    """A zoneless literal. ``F.lit`` would read the moment in this machine's time zone."""
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """``end`` minus ``start``, exactly."""
     return ((end - start).cast("decimal(20,6)") * MICROS_PER_SECOND).cast("long")
 
 
@@ -31,6 +34,15 @@ def epoch_micros(time: Column) -> Column:
     return micros_between(time_literal(_EPOCH), time)
 
 
+def time_bucket(micros: Column, width: timedelta) -> Column:
+    """The start, in microseconds, of the stretch of length ``width`` that holds an ``epoch_micros`` value."""
+    return micros - F.pmod(micros, F.lit(max(in_micros(width), 1)))
+
+
+def in_micros(length: timedelta) -> int:
+    return length // timedelta(microseconds=1)
+
+
 def utc_wall_clock(instant: Column) -> Column:
     """A zoned timestamp as the zoneless time that a UTC clock shows."""
     return time_literal(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

@@ -5,6 +5,7 @@ import re
 import uuid
 from bisect import bisect_left
 from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -15,58 +16,65 @@ _own_folders: set[str] = set()
 
 
 def escape_glob(path: str) -> str:
+    """Spark's readers take patterns. This is the pattern that matches only ``path``."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
 class Location:
-    """A fully qualified path, accessed through Hadoop's file system API."""
+    """A fully qualified path, accessed through Hadoop's file system API with the session's settings."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = self._java("org.apache.hadoop.fs.Path")(str(path))
-        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
-        self.path: str = self._path.toString()
+        self._to_hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._to_hadoop_path(str(path))
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = self._fs.makeQualified(given).toString()
 
     def __truediv__(self, child: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{child}")
+        return self._on_same_file_system(f"{self.path.rstrip('/')}/{child}")
 
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def _hadoop_path(self):
+        return self._to_hadoop_path(self.path)
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self._fs.exists(self._hadoop_path)
 
     def size_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
 
     def overlaps(self, other: "Location") -> bool:
         """Whether the two paths are equal or one lies inside the other."""
-        shorter, longer = sorted((f"{self.path}/", f"{other.path}/"), key=len)
+        shorter, longer = sorted((f"{place.path.rstrip('/')}/" for place in (self, other)), key=len)
         return longer.startswith(shorter)
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, relative to this folder and sorted."""
-        found = self._fs.globStatus(self._java("org.apache.hadoop.fs.Path")(f"{escape_glob(self.path)}/{pattern}"))
-        return sorted(status.getPath().toString().removeprefix(f"{self.path}/") for status in found or ())
+        folder = f"{self.path.rstrip('/')}/"
+        found = self._fs.globStatus(self._to_hadoop_path(escape_glob(folder) + pattern))
+        return sorted(status.getPath().toString().removeprefix(folder) for status in found or ())
 
     def open(self) -> closing:
         """The file as a Java input stream, for use in a ``with`` block."""
-        return closing(self._fs.open(self._path))
+        return closing(self._fs.open(self._hadoop_path))
 
     def read_text(self) -> str:
         with self.open() as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
-        with closing(self._fs.create(self._path)) as stream:
+        with closing(self._fs.create(self._hadoop_path)) as stream:
             stream.write(text.encode())
 
     def create_text(self, text: str) -> None:
         """Write a new file that readers see whole or not at all. An existing file is never replaced."""
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        draft = self._on_same_file_system(f"{self.path.removesuffix(self.name)}.draft-{uuid.uuid4().hex}")
         draft.write_text(text)
-        if self.exists() or not self._fs.rename(draft._path, self._path):
+        if self.exists() or not self._fs.rename(draft._hadoop_path, self._hadoop_path):
             raise StorageError(f"{self.path} was written by another job; a table takes one writer at a time")
 
     def new_folder(self, prefix: str) -> "Location":
@@ -78,14 +86,21 @@ class Location:
     def is_own(self) -> bool:
         """Whether this is, or lies inside, a folder that this process made with ``new_folder``."""
         steps = self.path.split("/")
+        if ".." in steps:
+            return False
         return any("/".join(steps[:depth]) in _own_folders for depth in range(len(steps), 0, -1))
 
     def remove_own(self) -> None:
         if not self.is_own():
             raise StorageError(f"refusing to remove {self.path}, which this process did not make")
-        self._fs.delete(self._path, True)
+        self._fs.delete(self._hadoop_path, True)
         _own_folders.discard(self.path)
 
+    def _on_same_file_system(self, path: str) -> "Location":
+        other = copy(self)
+        other.path = path
+        return other
+
 
 class Journal:
     """A folder of small JSON records, numbered from 0, that are added one at a time and never changed."""
@@ -95,9 +110,6 @@ class Journal:
         self._records: dict[int, dict] = {}
         self._known = 0
 
-    def _file(self, number: int) -> Location:
-        return self.folder / f"{number:08d}.json"
-
     def __len__(self) -> int:
         """Found by probing, since listing the records of a stream that has run for months would be slow."""
         stride = 1
@@ -114,5 +126,9 @@ class Journal:
         return self._records[number]
 
     def add(self, number: int, record: dict) -> None:
+        """Fails if the number is taken."""
         self._file(number).create_text(json.dumps(record))
         self._records[number] = record
+
+    def _file(self, number: int) -> Location:
+        return self.folder / f"{number:08d}.json"

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.errors import SchemaMismatchError, TableExistsError, UnreadableTableError
-from landfall.functions.columns import all_named
+from landfall.frames import empty_frame
+from landfall.functions.columns import aliased, all_named
 from landfall.functions.times import utc_now
 from landfall.storage import Journal, Location, escape_glob
 from landfall.tables.formats import FILE_FORMATS
@@ -67,6 +68,17 @@ class Load:
         return StructType.fromJson(json.loads(self.schema_json))
 
 
+class AppliedStep(NamedTuple):
+    """A step's number, and the load that it made."""
+
+    number: int
+    load: Load
+
+
+def load_folder_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
 def version_of(part: str) -> int:
     return int(part.removeprefix(f"{LOAD_COLUMN}=").partition("-")[0])
 
@@ -83,7 +95,11 @@ def values_of(part: str) -> tuple[str | None, ...]:
 
 
 class BronzeTable:
-    """The table at a path. Format and partitioning are fixed by the first load and need not be given again."""
+    """The table at a path. Format and partitioning are fixed by the first load and need not be given again.
+
+    With ``evolve_schema`` a load may add columns. With ``rebalance`` the rows are shuffled before a partitioned write,
+    so that a small partition gets one file and a hot one is written by many tasks.
+    """
 
     def __init__(
         self,
@@ -119,6 +135,7 @@ class BronzeTable:
         return self.latest() is not None
 
     def current(self) -> Load:
+        """The newest finished load of a table that has to exist."""
         if (latest := self.latest()) is None:
             raise UnreadableTableError(f"there is no table at {self.location.path}")
         return latest
@@ -134,19 +151,19 @@ class BronzeTable:
         newest = len(self._markers) - 1 if version is None else version
         return map(self.load, range(newest, -1, -1))
 
-    def last_step(self, writer: str) -> tuple[int, Load] | None:
-        """The number of the writer's last applied step, and the load that it made."""
+    def last_step(self, writer: str) -> AppliedStep | None:
         latest = self.latest()
         if latest is None or writer not in latest.steps:
             return None
         number, version = latest.steps[writer]
-        return number, self.load(version)
+        return AppliedStep(number, self.load(version))
 
     def has_applied(self, step: Step | None) -> bool:
-        last = step and self.last_step(step.writer)
-        return bool(last) and last[0] >= step.number
+        last = self.last_step(step.writer) if step else None
+        return last is not None and last.number >= step.number
 
     def live_parts(self, version: int | None = None) -> list[str]:
+        """The parts that make up the table, now or at an earlier version."""
         live, retired = [], set()
         for load in self.history(version):
             live += (part for part in [*load.parts, *(load.keeps or [])] if part not in retired)
@@ -164,7 +181,7 @@ class BronzeTable:
         layout = self.current() if version is None else self.load(version)
         schema = StructType([*layout.schema, StructField(LOAD_COLUMN, StringType())])
         if not (paths := self.paths_of(parts)):
-            return self.spark.range(0).select().to(schema).limit(0)
+            return empty_frame(self.spark, schema)
         provider, options = FILE_FORMATS[layout.file_format]
         reader = self.spark.read.format(provider).schema(schema).options(basePath=self.location.path, **options)
         return reader.load(paths).select(all_named(schema.names))
@@ -177,7 +194,7 @@ class BronzeTable:
         """The fewest folders that hold exactly these parts."""
         by_load = defaultdict(list)
         for part in parts:
-            by_load[part.partition("/")[0]].append(part)
+            by_load[load_folder_of(part)].append(part)
         folders = []
         for folder, wanted in by_load.items():
             is_whole = len(wanted) > 1 and len(wanted) == len(self.load(version_of(folder)).parts)
@@ -214,25 +231,25 @@ class BronzeTable:
     def stage(self, rows: DataFrame, measures: Mapping[str, Column] | None = None, *, arrange: bool = True) -> Load:
         """Write rows into a new load folder, which stays invisible until it is published.
 
-        ``measures`` are aggregates, taken during the write, that become the load's notes. Partitioned rows are first
-        rebalanced, so that a small partition gets one file and a hot one is written by many tasks.
+        ``measures`` are aggregates, taken during the write, that become the load's notes. Turn ``arrange`` off for
+        rows that are already spread over tasks as they should be written.
         """
         load = self._next_load(rows.schema)
         rows = rows.to(load.schema)
         if load.partition_by and arrange and self.rebalance:
             rows = rows.hint("rebalance", *all_named(load.partition_by))
         observation = Observation()
-        measures = {"rows": F.count(F.lit(1)), **(measures or {})}
-        rows = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in measures.items()))
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *aliased(measures or {}))
 
         folder = self.location.new_folder(f"{LOAD_COLUMN}={load.version:08d}")
         provider, options = FILE_FORMATS[load.file_format]
         rows.write.format(provider).options(**options).partitionBy(*load.partition_by).save(folder.path)
 
         notes = dict(observation.get)
-        row_count = notes.pop("rows")
-        pattern = folder.path.rpartition("/")[2] + "/*=*" * len(load.partition_by)
-        return replace(load, rows=row_count, notes=notes, parts=self.location.glob(pattern) if row_count else [])
+        if not (row_count := notes.pop("rows")):
+            folder.remove_own()
+        parts = self.location.glob(folder.name + "/*=*" * len(load.partition_by))
+        return replace(load, rows=row_count, notes=notes, parts=parts)
 
     def publish(self, load: Load, *, step: Step | None = None, at: datetime | None = None) -> Load:
         """Make a staged load count. Fails if another load was published since it was staged."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.columns import quoted
-from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, values_of
+from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, values_of
 from landfall.tables.formats import FILE_FORMATS
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,11 @@ def _assignments(values: Mapping[str, str]) -> str:
     return ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in values.items())
 
 
+def _partition_clause(part: str, partition_by: Sequence[str]) -> str:
+    values = zip([LOAD_COLUMN, *partition_by], values_of(part), strict=True)
+    return "PARTITION (" + ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in values) + ")"
+
+
 class CatalogEntry:
     """A table name in the session's catalog."""
 
@@ -61,7 +66,9 @@ class CatalogEntry:
         """Add or change tags in one statement. Other tags and properties stay as they are."""
         self.set_properties({TAG_PREFIX + key: value for key, value in tags.items()})
 
-    def register(self, table: BronzeTable, tags: Mapping[str, str] | None = None, change_feed: bool | None = None) -> bool:
+    def register(
+        self, table: BronzeTable, tags: Mapping[str, str] | None = None, change_feed: bool | None = None
+    ) -> bool:
         """Give the table this name unless the name exists, and bring its columns, partitions and tags up to date.
 
         The entry is an external table whose partitions are exactly the live parts. A name that already belongs to
@@ -76,16 +83,11 @@ class CatalogEntry:
         shown, current = int(stored[_VERSION_PROPERTY]), table.current()
         if shown < current.version:
             if not self._add_columns(current.schema):
-                # The catalog cannot widen a nested type in place. The entry is external, so dropping it removes no file.
+                # A nested type cannot be widened in place. The entry is external, so dropping it removes no file.
                 self.spark.sql(f"DROP TABLE {self.name}")
                 self._create(table, stored)
                 shown = -1
-            loads = [table.load(version) for version in range(shown + 1, current.version + 1)]
-            added = {part for load in loads for part in load.parts}
-            retired = {part for load in loads for part in load.retires}
-            # Retired parts go first, so that a concurrent reader never sees a row twice.
-            self._alter_partitions("DROP IF EXISTS", ", ", retired - added, current.partition_by)
-            self._alter_partitions("ADD IF NOT EXISTS", " ", added - retired, current.partition_by)
+            self._show([table.load(version) for version in range(shown + 1, current.version + 1)])
 
         wanted = {TAG_PREFIX + key: value for key, value in (tags or {}).items()}
         wanted[_VERSION_PROPERTY] = str(current.version)
@@ -112,12 +114,15 @@ class CatalogEntry:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missing).toDDL()})")
         return all(shown.get(field.name.lower(), field.dataType) == field.dataType for field in schema)
 
+    def _show(self, loads: Sequence[Load]) -> None:
+        """Retired parts go first, so that a concurrent reader never sees a row twice."""
+        added = {part for load in loads for part in load.parts}
+        retired = {part for load in loads for part in load.retires}
+        self._alter_partitions("DROP IF EXISTS", ", ", retired, loads[-1].partition_by)
+        self._alter_partitions("ADD IF NOT EXISTS", " ", added - retired, loads[-1].partition_by)
+
     def _alter_partitions(self, action: str, separator: str, parts: Iterable[str], partition_by: Sequence[str]) -> None:
-        columns = [quoted(name) for name in [LOAD_COLUMN, *partition_by]]
-        clauses = [
-            "PARTITION (" + ", ".join(f"{name} = {sql_text(value)}" for name, value in zip(columns, values_of(part))) + ")"
-            for part in sorted(parts)
-        ]
+        clauses = [_partition_clause(part, partition_by) for part in sorted(parts)]
         for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
             chunk = separator.join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
             self.spark.sql(f"ALTER TABLE {self.name} {action} {chunk}")

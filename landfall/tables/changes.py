@@ -1,16 +1,20 @@
-"""A bronze table's change feed: what each load did to its rows."""
+"""A bronze table's change feed, and replicas that are kept current from a feed."""
 
 from collections.abc import Sequence
-from functools import reduce
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.frames import small_frame
+from landfall.functions.columns import all_named
 from landfall.operators.extracts import Extracts
 from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, Step, load_version
 from landfall.tables.merge import upsert
 
-CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIME = "_change_type", "_commit_version", "_commit_timestamp"
+CHANGE_TYPE = "_change_type"
+COMMIT_VERSION = "_commit_version"
+COMMIT_TIME = "_commit_timestamp"
 
 
 def table_changes(table: BronzeTable, first: int = 0, last: int | None = None, key: Sequence[str] = ()) -> DataFrame:
@@ -22,41 +26,65 @@ def table_changes(table: BronzeTable, first: int = 0, last: int | None = None, k
     """
     last = table.current().version if last is None else last
     loads = [load for load in map(table.load, range(first, last + 1)) if load.changes_rows]
+
     appended = table.read_parts(part for load in loads if not load.retires for part in load.parts)
-    inserts = appended.withColumns({CHANGE_TYPE: F.lit("insert"), COMMIT_VERSION: load_version()}).drop(LOAD_COLUMN)
-    changes = reduce(DataFrame.unionByName, (_rewritten(table, load, key) for load in loads if load.retires), inserts)
+    changes = appended.withColumns({CHANGE_TYPE: F.lit("insert"), COMMIT_VERSION: load_version()}).drop(LOAD_COLUMN)
+    for load in loads:
+        if load.retires:
+            changes = changes.unionByName(_rewritten(table, load, key))
 
-    times = F.split(F.lit(",".join(table.load(number).written_at for number in range(first, last + 1))), ",")
-    return changes.withColumn(COMMIT_TIME, F.get(times.try_cast("array<timestamp_ntz>"), F.col(COMMIT_VERSION) - first))
+    commits = small_frame(
+        table.spark,
+        [(load.version, datetime.fromisoformat(load.written_at)) for load in loads],
+        f"{COMMIT_VERSION} bigint, {COMMIT_TIME} timestamp_ntz",
+    )
+    return changes.join(commits, COMMIT_VERSION).select(*all_named(changes.columns), COMMIT_TIME)
 
 
 def _rewritten(table: BronzeTable, load: Load, key: Sequence[str]) -> DataFrame:
-    old, new = (table.read_parts(parts).drop(LOAD_COLUMN) for parts in (load.retires, load.parts))
+    old = table.read_parts(load.retires).drop(LOAD_COLUMN)
+    new = table.read_parts(load.parts).drop(LOAD_COLUMN)
     if key:
-        sides = old.withColumn("_side", F.lit(0)).union(new.withColumn("_side", F.lit(1)))
-        feed = Extracts(sides, key, "_side", versions=[0, 1]).change_feed().where(F.col("commit_version") == 1)
+        both = old.withColumn("_side", F.lit(0)).union(new.withColumn("_side", F.lit(1)))
+        sides = Extracts(both, key, "_side", versions=[0, 1])
+        sides.require_unique_keys()
+        feed = sides.change_feed().where(F.col("commit_version") == 1)
         changes = feed.drop("commit_version", "commit_date").withColumnRenamed("change_type", CHANGE_TYPE)
     else:
         changes = old.withColumn(CHANGE_TYPE, F.lit("delete")).union(new.withColumn(CHANGE_TYPE, F.lit("insert")))
     return changes.withColumn(COMMIT_VERSION, F.lit(load.version).cast("long"))
 
 
-def apply_feed_version(replica: BronzeTable, feed: DataFrame, version: int, key: Sequence[str], feed_name: str) -> bool:
-    """Merge one version of an extracts feed into a replica, whose ``changed_on`` shows each row's last change.
+class Replica:
+    """A table that follows a feed from ``Extracts.change_feed``. Its ``changed_on`` shows each row's last change.
 
-    Returns ``False``, and changes nothing, if the replica already has this version or a later one.
+    The last applied version is saved in the same load as its rows, so no version can be applied twice or in part.
     """
-    changes = feed.where((F.col("commit_version") == version) & (F.col("change_type") != "update_preimage"))
-    changes = changes.drop("commit_version").withColumnRenamed("commit_date", "changed_on")
-    deleted = F.col("change_type") == "delete"
-    return upsert(replica, changes, key, deleted=deleted, drop=["change_type"], step=Step(feed_name, version)) is not None
-
-
-def catch_up(replica: BronzeTable, feed: DataFrame, key: Sequence[str], feed_name: str) -> list[int]:
-    """Apply, in order, the feed's versions after the one that the replica saved. Returns their numbers."""
-    saved = last[0] if (last := replica.last_step(feed_name)) else -1
-    newest = feed.where(F.col("commit_version") > saved).agg(F.max("commit_version")).first()[0]
-    pending = [] if newest is None else list(range(saved + 1, newest + 1))
-    for version in pending:
-        apply_feed_version(replica, feed, version, key, feed_name)
-    return pending
+
+    def __init__(self, table: BronzeTable, key: Sequence[str], feed_name: str):
+        self.table = table
+        self.key = list(key)
+        self.feed_name = feed_name
+
+    def apply(self, feed: DataFrame, version: int) -> bool:
+        """Merge one version. Returns ``False``, and changes nothing, if the replica has this or a later one."""
+        changes = feed.where((F.col("commit_version") == version) & (F.col("change_type") != "update_preimage"))
+        load = upsert(
+            self.table,
+            changes.drop("commit_version").withColumnRenamed("commit_date", "changed_on"),
+            self.key,
+            deleted=F.col("change_type") == "delete",
+            drop=["change_type"],
+            step=Step(self.feed_name, version),
+        )
+        return load is not None
+
+    def catch_up(self, feed: DataFrame) -> list[int]:
+        """Apply, in order, the feed's versions after the saved one. Returns their numbers."""
+        last = self.table.last_step(self.feed_name)
+        first = last.number + 1 if last else 0
+        newest = feed.where(F.col("commit_version") >= first).agg(F.max("commit_version")).first()[0]
+        pending = [] if newest is None else list(range(first, newest + 1))
+        for version in pending:
+            self.apply(feed, version)
+        return pending

@@ -1,50 +1,81 @@
-"""The ledger of a job's finished runs."""
+"""The ledger of a job's runs. It holds no settings or error messages, so no credential can reach it."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.frames import empty_frame
 from landfall.functions.times import utc_now
 from landfall.storage import Journal, Location, escape_glob
 
-_SCHEMA = "job_name string, run_no int, rows_written bigint, mark_before string, mark_after string, finished_at timestamp"
+_COLUMNS = (
+    "job_name string, run_no int, write_mode string, outcome string, started_at timestamp, finished_at timestamp, "
+    "rows_written bigint, mark_before string, mark_after string"
+)
+
+
+def _now_as_text() -> str:
+    return utc_now().isoformat(timespec="microseconds") + "Z"
 
 
 @dataclass(frozen=True)
 class RunEntry:
-    """One successful run. It holds no connection settings, so no credential can reach the ledger."""
+    """One attempt at a run. Attempts keep the same ``run_no`` until one of them has ``succeeded``."""
 
     job_name: str
     run_no: int
-    rows_written: int
-    mark_before: str | None
-    mark_after: str | None
-    finished_at: str
+    write_mode: str
+    outcome: str = "running"
+    started_at: str = field(default_factory=_now_as_text)
+    finished_at: str | None = None
+    rows_written: int | None = None
+    mark_before: str | None = None
+    mark_after: str | None = None
 
 
 class RunLedger:
-    """One JSON file per run, numbered from 1. Entries are only ever added."""
+    """One JSON file per successful run, numbered from 1, and one per failed attempt. Entries are only ever added."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._entries = Journal(Location(spark, path))
+        folder = Location(spark, path)
+        self._successes = Journal(folder / "succeeded")
+        self._failures = Journal(folder / "failed")
 
-    def next_run_no(self) -> int:
-        return len(self._entries) + 1
+    def begin(self, job_name: str, write_mode: str) -> RunEntry:
+        """The entry of the next run. Nothing is saved until the run ends."""
+        return RunEntry(job_name, len(self._successes) + 1, write_mode)
 
-    def record(
-        self, job_name: str, run_no: int, rows_written: int, mark_before: str | None = None, mark_after: str | None = None
+    def record_success(
+        self, run: RunEntry, rows_written: int, mark_before: str | None = None, mark_after: str | None = None
     ) -> RunEntry:
-        finished_at = utc_now().isoformat(timespec="microseconds") + "Z"
-        if run_no > 1:
+        finished_at = _now_as_text()
+        if run.run_no > 1:
             # Successive runs may start on machines whose clocks differ.
-            finished_at = max(finished_at, self._entries.get(run_no - 2)["finished_at"])
-        entry = RunEntry(job_name, run_no, rows_written, mark_before, mark_after, finished_at)
-        self._entries.add(run_no - 1, asdict(entry))
+            finished_at = max(finished_at, self._successes.get(run.run_no - 2)["finished_at"])
+        entry = replace(
+            run,
+            outcome="succeeded",
+            finished_at=finished_at,
+            rows_written=rows_written,
+            mark_before=mark_before,
+            mark_after=mark_after,
+        )
+        self._successes.add(run.run_no - 1, asdict(entry))
         return entry
 
+    def record_failure(self, run: RunEntry) -> None:
+        self._failures.add(len(self._failures), asdict(replace(run, outcome="failed", finished_at=_now_as_text())))
+
+    def folders(self) -> list[str]:
+        """The folders that hold entries."""
+        return [journal.folder.path for journal in (self._successes, self._failures) if len(journal)]
+
     def read(self) -> DataFrame:
-        """All entries, with the marks as text."""
-        if not len(self._entries):
-            return self.spark.createDataFrame([], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).json(escape_glob(self._entries.folder.path))
+        return read_ledgers(self.spark, self)
+
+
+def read_ledgers(spark: SparkSession, *ledgers: RunLedger) -> DataFrame:
+    """The entries of any number of ledgers in one scan, with the marks as text."""
+    folders = [escape_glob(folder) for ledger in ledgers for folder in ledger.folders()]
+    return spark.read.schema(_COLUMNS).json(folders) if folders else empty_frame(spark, _COLUMNS)

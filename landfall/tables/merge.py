@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from landfall.errors import SchemaMismatchError
-from landfall.functions.columns import all_named, named
+from landfall.functions.columns import all_named, is_true, named
 from landfall.operators.joins import with_key_in, without_key_in
 from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, Step, values_of
 from landfall.workspace import staged
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Takes the stored rows and the incoming ones.
+MergeStage = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def merge(
     table: BronzeTable,
     incoming: DataFrame,
     *,
-    affected: Combine,
-    combine: Combine,
+    affected: MergeStage,
+    combine: MergeStage,
     step: Step | None = None,
     measures: Mapping[str, Column] | None = None,
     same_partition: bool = False,
 ) -> Load | None:
-    """Merge rows into a table.
+    """Merge rows into a table. Returns ``None`` if the table has already taken the step.
 
     ``affected(stored, incoming)`` selects the stored rows that may change. The parts that hold them are replaced by
     ``combine(rows of those parts, incoming)``. With ``same_partition``, a row can affect only its own partition, and
@@ -34,8 +35,11 @@ def merge(
     """
     if table.has_applied(step):
         return None
+    parts = table.live_parts()
+    if not parts and not measures:
+        return table.write(combine(incoming.limit(0), incoming), step=step)
+    # The incoming rows are needed several times, and a source that is read twice may answer differently.
     with staged(incoming, **(measures or {})) as (incoming, notes):
-        parts = table.live_parts()
         if parts and same_partition:
             reached = _folder_values(incoming, table.current().partition_by)
             parts = [part for part in parts if values_of(part)[1:] in reached]
@@ -62,8 +66,9 @@ def upsert(
     """
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        kept = incoming if deleted is None else incoming.where(~deleted.eqNullSafe(True))
-        return without_key_in(stored, incoming, key).unionByName(kept, allowMissingColumns=True).drop(*drop)
+        untouched = without_key_in(stored, incoming, key, unique=True)
+        kept = incoming if deleted is None else incoming.where(~is_true(deleted))
+        return untouched.unionByName(kept, allowMissingColumns=True).drop(*drop)
 
     return _merge_by_key(table, changes, key, combine, step, measures)
 
@@ -77,7 +82,13 @@ def accumulate(
     step: Step | None = None,
 ) -> Load | None:
     """Fold rows into a table of one row per key. ``fold`` reduces any rows to that form, as a sum or maximum does."""
-    return _merge_by_key(table, fold(rows), key, lambda stored, incoming: fold(stored.unionByName(incoming)), step)
+
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return fold(stored.unionByName(incoming))
+
+    if not table.exists():
+        return table.write(fold(rows), step=step)
+    return _merge_by_key(table, fold(rows), key, combine, step)
 
 
 def insert_absent(
@@ -88,17 +99,19 @@ def insert_absent(
     step: Step | None = None,
     measures: Mapping[str, Column] | None = None,
 ) -> Load | None:
-    """Append the rows whose key the table lacks. No stored file is rewritten."""
+    """Of rows with one per key, append those whose key the table lacks. No stored file is rewritten."""
     if table.has_applied(step) or not table.live_parts():
         return table.write(rows, step=step, measures=measures)
-    first = named(key[0])
-    rising = isinstance(rows.select(first).schema[0].dataType, IntegralType)
-    with staged(rows, **({"least": F.min(first)} if rising else {})) as (incoming, figures):
+    leading = named(key[0])
+    is_numbered = isinstance(rows.select(leading).schema[0].dataType, IntegralType)
+    extremes = {"least": F.min(leading)} if is_numbered else {}
+    with staged(rows, **extremes) as (incoming, figures):
         stored = table.read()
         if figures.get("least") is not None:
             # New rows tend to have high ids, so the files' statistics rule out most of the table.
-            stored = stored.where((first >= figures["least"]) | first.isNull())
-        present = with_key_in(stored.select(all_named(key)), incoming, key)
+            stored = stored.where((leading >= figures["least"]) | leading.isNull())
+        # Two joins instead of one, so that a small increment is what moves and the table's keys are not shuffled.
+        present = with_key_in(stored.select(all_named(key)), incoming, key, unique=True)
         return table.write(without_key_in(incoming, present, key), step=step, measures=measures)
 
 
@@ -112,7 +125,7 @@ def replace_partitions(table: BronzeTable, rows: DataFrame, where: Column, *, st
     folders = table.read_parts(table.live_parts()).select(all_named([LOAD_COLUMN, *table.current().partition_by]))
     # The alias hides the data columns, so that a condition on one of them fails instead of retiring its neighbours.
     parts = _parts_holding(table, folders.alias("folders").where(where))
-    load = table.stage(rows, {"strays": F.count_if(~where.eqNullSafe(True))})
+    load = table.stage(rows, {"strays": F.count_if(~is_true(where))})
     if load.notes["strays"]:
         raise SchemaMismatchError(f"{load.notes['strays']} rows lie outside the partitions to replace")
     return table.publish(replace(load, retires=parts, notes={}), step=step)
@@ -122,7 +135,7 @@ def _merge_by_key(
     table: BronzeTable,
     incoming: DataFrame,
     key: Sequence[str],
-    combine: Combine,
+    combine: MergeStage,
     step: Step | None,
     measures: Mapping[str, Column] | None = None,
 ) -> Load | None:
@@ -130,7 +143,7 @@ def _merge_by_key(
     return merge(
         table,
         incoming,
-        affected=lambda stored, rows: with_key_in(stored, rows, key),
+        affected=lambda stored, rows: with_key_in(stored, rows, key, unique=True),
         combine=combine,
         step=step,
         measures=measures,
@@ -144,6 +157,10 @@ def _parts_holding(table: BronzeTable, rows: DataFrame) -> list[str]:
 
 
 def _folder_values(rows: DataFrame, columns: Sequence[str]) -> set[tuple[str | None, ...]]:
-    """The folders that rows fall into: one value per folder, as text, with empty text as null like Spark's writer."""
+    """The folders that rows fall into, as text, with empty text as null like Spark's writer.
+
+    Only one value per folder is collected, which is less than Spark itself holds when it lists the table.
+    """
+    folders = rows.select(all_named(columns)).distinct()
     texts = [F.nullif(column.cast("string"), F.lit("")) for column in all_named(columns)]
-    return {tuple(row) for row in rows.select(texts).distinct().collect()}
+    return {tuple(row) for row in folders.select(texts).collect()}

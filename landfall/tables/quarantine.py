@@ -1,11 +1,11 @@
 """Validating a load, so that bad rows are set aside rather than dropped or landed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import all_named, labels_that_hold
+from landfall.functions.columns import all_named
 from landfall.operators.joins import skew_join
 from landfall.tables.bronze import BronzeTable, Step
 from landfall.workspace import staged
@@ -15,17 +15,21 @@ FAULTS = "faults"
 
 def flag_unknown_keys(rows: DataFrame, known: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: true where a row has a complete key that no row of ``known`` has."""
-    keys = known.select(*all_named(key), F.lit(False).alias(flag)).distinct()
-    complete = F.least(F.lit(True), *(column.isNotNull() for column in all_named(key)))
-    return skew_join(rows, keys, key, "left").select(*all_named(rows.columns), F.coalesce(flag, complete).alias(flag))
+    known_keys = known.select(*all_named(key), F.lit(False).alias(flag)).distinct()
+    is_complete = F.least(F.lit(True), *(column.isNotNull() for column in all_named(key)))
+    looked_up = skew_join(rows, known_keys, key, "left")
+    return looked_up.select(*all_named(rows.columns), F.coalesce(flag, is_complete).alias(flag))
 
 
-def with_faults(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+def with_faults(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``faults``: the names of the rules whose condition is true, separated by commas, or null for a sound row."""
-    return rows.withColumn(FAULTS, F.nullif(F.array_join(labels_that_hold(rules), ","), F.lit("")))
+    broken = F.concat_ws(",", *(F.when(condition, name) for name, condition in rules.items()))
+    return rows.withColumn(FAULTS, F.nullif(broken, F.lit("")))
 
 
-def land_or_quarantine(checked: DataFrame, bronze: BronzeTable, quarantine: BronzeTable, step: Step | None = None) -> None:
+def land_or_quarantine(
+    checked: DataFrame, bronze: BronzeTable, quarantine: BronzeTable, step: Step | None = None
+) -> None:
     """Append the rows without ``faults`` to bronze, and the others, whole, to quarantine.
 
     The source is read only once, so each row reaches exactly one table even if the source changes meanwhile.

@@ -7,10 +7,11 @@ from pydantic import NonNegativeInt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.frames import small_frame
 from landfall.functions.times import utc_now
 from landfall.settings import Settings
 from landfall.storage import Journal
-from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, load_version
+from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, load_folder_of, load_version, version_of
 
 
 class Retention(Settings):
@@ -37,7 +38,9 @@ class Expiry:
 
 def plan_expiry(table: BronzeTable, retention: Retention, now: datetime | None = None) -> Expiry:
     """List what has newly expired, without touching it. Rows that no load replaced never expire."""
-    oldest, newest, now, parts = _oldest_version(table), table.current().version, now or utc_now(), []
+    oldest, newest = _oldest_version(table), table.current().version
+    now = now or utc_now()
+    parts = []
     for version in range(oldest + 1, newest + 1):
         load = table.load(version)
         if not retention.releases(load, newest, now):
@@ -51,31 +54,49 @@ def plan_expiry(table: BronzeTable, retention: Retention, now: datetime | None =
 def expire(table: BronzeTable, retention: Retention, now: datetime | None = None) -> Expiry:
     """Save the list of expired folders under ``<table>/_expired``, then remove those that this process wrote.
 
-    Folders from earlier processes are only listed, as ``left_to_delete``, for the storage owner's own delete step.
+    Folders from earlier processes are left for the storage owner's own delete step; see ``deletable_folders``.
     """
     expiry = plan_expiry(table, retention, now)
     if expiry.parts:
-        folders = [table.location / folder for folder in table.folders_of(expiry.parts)]
-        lists = _expiry_lists(table)
-        record = {
-            "oldest_version": expiry.oldest_version,
-            "folders": [folder.path for folder in folders],
-            "left_to_delete": [folder.path for folder in folders if not folder.is_own()],
-        }
-        lists.add(len(lists), record)
-        for folder in folders:
+        names, lists = table.folders_of(expiry.parts), _expiry_lists(table)
+        lists.add(len(lists), {"oldest_version": expiry.oldest_version, "folders": names})
+        for folder in (table.location / name for name in names):
             if folder.is_own():
                 folder.remove_own()
     return expiry
 
 
+def deletable_folders(table: BronzeTable) -> list[str]:
+    """The folders still in storage that no kept version needs: expired ones, and those of attempts that crashed.
+
+    A folder that is being written, or waits to be published, has a later version than the table and is never listed.
+    """
+    if not table.exists():
+        return []
+    oldest, current = _oldest_version(table), table.current()
+    needed = set(table.live_parts(oldest))
+    for version in range(oldest + 1, current.version + 1):
+        needed.update(table.load(version).parts)
+    partly_needed = {load_folder_of(part) for part in needed}
+
+    deletable = []
+    for folder in table.location.glob(f"{LOAD_COLUMN}=*"):
+        if folder in partly_needed:
+            expired = set(table.load(version_of(folder)).parts) - needed
+            deletable += (part for part in sorted(expired) if (table.location / part).exists())
+        elif version_of(folder) <= current.version:
+            deletable.append(folder)
+    return [(table.location / folder).path for folder in deletable]
+
+
 def version_report(table: BronzeTable) -> DataFrame:
     """Per version: when it was written, its ``rows_written``, whether it has ``expired``, and its load's ``rows_left``.
 
     ``rows_left`` is counted from the files that are still in storage, whatever the table's records say.
     """
     oldest, loads = _oldest_version(table), list(table.history())
-    versions = table.spark.createDataFrame(
+    versions = small_frame(
+        table.spark,
         [(load.version, datetime.fromisoformat(load.written_at), load.rows, load.version < oldest) for load in loads],
         "version bigint, written_at timestamp_ntz, rows_written bigint, expired boolean",
     )

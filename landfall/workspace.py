@@ -1,15 +1,16 @@
 """Intermediate results, written under ``spark.checkpoint.dir`` so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from landfall.errors import StorageError
+from landfall.functions.columns import aliased
 from landfall.session import runs_on_one_machine
-from landfall.storage import Location
+from landfall.storage import Location, escape_glob
 
 
 class Measured(NamedTuple):
@@ -36,13 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return measure(rows).rows
 
 
-def measure(rows: DataFrame, **aggregates: Column) -> Measured:
+def measure(rows: DataFrame, /, **aggregates: Column) -> Measured:
     """Like ``materialize``, and take aggregates in the same pass."""
     return _write(rows, work_folder(rows.sparkSession, "rows"), aggregates)
 
 
 @contextmanager
-def staged(rows: DataFrame, **aggregates: Column) -> Iterator[Measured]:
+def staged(rows: DataFrame, /, **aggregates: Column) -> Iterator[Measured]:
     """Like ``measure``, for rows that are needed only inside the block; the copy is removed afterwards."""
     folder = work_folder(rows.sparkSession, "staged")
     try:
@@ -51,10 +52,26 @@ def staged(rows: DataFrame, **aggregates: Column) -> Iterator[Measured]:
         folder.remove_own()
 
 
-def _write(rows: DataFrame, folder: Location, aggregates: dict[str, Column]) -> Measured:
+class LoopState:
+    """The rows that a loop carries from one iteration to the next. Only the newest copy is kept in storage."""
+
+    def __init__(self) -> None:
+        self._folder: Location | None = None
+
+    def save(self, rows: DataFrame, /, **aggregates: Column) -> Measured:
+        """Like ``measure``. The rows of the previous call cannot be read afterwards."""
+        folder = work_folder(rows.sparkSession, "iteration")
+        saved = _write(rows, folder, aggregates)
+        if self._folder:
+            self._folder.remove_own()
+        self._folder = folder
+        return saved
+
+
+def _write(rows: DataFrame, folder: Location, aggregates: Mapping[str, Column]) -> Measured:
     observation = Observation()
     if aggregates:
-        rows = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        rows = rows.observe(observation, *aliased(aggregates))
     rows.write.parquet(folder.path)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder.path))
     return Measured(written, observation.get if aggregates else {})
