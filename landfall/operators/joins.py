@@ -28,14 +28,14 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     return left.join(right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
 
 
-def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. Null equals null."""
-    return _filter_by_key(rows, others, key, "left_semi")
+def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str], *, unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``others``; null equals null. ``unique`` says that no key repeats there."""
+    return _filter_by_key(rows, others, key, "left_semi", unique)
 
 
-def without_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Null equals null."""
-    return _filter_by_key(rows, others, key, "left_anti")
+def without_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str], *, unique: bool = False) -> DataFrame:
+    """The rows whose key does not occur in ``others``; the counterpart of ``with_key_in``."""
+    return _filter_by_key(rows, others, key, "left_anti", unique)
 
 
 def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -119,8 +119,9 @@ def _with_key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tupl
     return left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
 
 
-def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    rows, keys = _with_key_hash(rows, others.select(all_named(key)).distinct(), key)
+def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str, unique: bool) -> DataFrame:
+    keys = others.select(all_named(key))
+    rows, keys = _with_key_hash(rows, keys if unique else keys.distinct(), key)
     twins = {name: f"_other_{number}" for number, name in enumerate([*key, _KEY_HASH])}
     equal: list[Column] = [named(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
     return rows.join(keys.toDF(*twins.values()), reduce(and_, equal), how).drop(_KEY_HASH)

@@ -19,7 +19,8 @@ from landfall.tables.ledger import RunEntry, RunLedger
 def run_batch(spark: SparkSession, job: BatchJob, at: datetime | None = None) -> RunEntry:
     """Run a job once. ``at`` stands in for the clock in stamps and retention, to replay a past run."""
     run = BatchRun(spark, job, at)
-    return run.finish(run.write())
+    with run.ledger.recording_failure(run.entry):
+        return run.finish(run.write())
 
 
 class BatchRun:
@@ -39,7 +40,8 @@ class BatchRun:
         self.at = at
         self.destination = open_destination(spark, job.target)
         self.ledger = RunLedger(spark, job.ledger_path)
-        self.step = Step(job.name, self.ledger.next_run_no())
+        self.entry = self.ledger.begin(job.name, job.target.mode)
+        self.step = Step(job.name, self.entry.run_no)
 
     def extract(self) -> tuple[DataFrame, dict[str, Column]]:
         """The rows to land, and the aggregates that describe the run's marks."""
@@ -70,7 +72,7 @@ class BatchRun:
     def finish(self, landed: Landed) -> RunEntry:
         self.destination.maintain(self.job.retention, self.at)
         marks = landed.notes.get("mark_before"), landed.notes.get("mark_after")
-        return self.ledger.record(self.job.name, self.step.number, landed.rows, *marks)
+        return self.ledger.record_success(self.entry, landed.rows, *marks)
 
 
 def _mark_measures(rows: DataFrame, column: str, mark: str) -> dict[str, Column]:

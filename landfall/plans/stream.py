@@ -31,7 +31,7 @@ class StreamRun:
         self.job = job
         self.destination = open_destination(spark, job.target)
         self.ledger = RunLedger(spark, job.ledger_path)
-        self.run_no = self.ledger.next_run_no()
+        self.entry = self.ledger.begin(job.name, job.target.mode)
         self.rows_written = 0
         self.dead_letters = job.dead_letters and BronzeTable(spark, job.dead_letters.path)
         self.progress = job.progress_log and ProgressLog(spark, job.progress_log, job.source)
@@ -47,7 +47,7 @@ class StreamRun:
         return self.job.stream.start(self.records, self.write_batch)
 
     def finish(self) -> RunEntry:
-        return self.ledger.record(self.job.name, self.run_no, self.rows_written)
+        return self.ledger.record_success(self.entry, self.rows_written)
 
     def write_batch(self, batch: DataFrame, step: Step) -> None:
         """Land one micro-batch. Each table takes a step once, so a batch that is run again adds nothing twice."""
@@ -71,7 +71,7 @@ class StreamRun:
         """The bronze row as one struct, beside only those record columns that the other outputs need."""
         job, added = self.job, []
         if job.target.run_column:
-            added.append(F.lit(self.run_no).alias(job.target.run_column))
+            added.append(F.lit(self.entry.run_no).alias(job.target.run_column))
         if job.target.stamp == "spark":
             decoded = stamp_ingested_at(decoded)
             added.append(INGESTED_AT)

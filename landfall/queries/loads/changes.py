@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.extracts import reconcile
 from landfall.queries.inputs import Lake, read_extracts, read_table
-from landfall.tables.changes import apply_feed_version, catch_up
+from landfall.tables.changes import Replica
 
 _KEY = ["account_id"]
 
@@ -21,11 +21,12 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_feed_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica of the accounts built from the feed alone, which a redelivery of the first version leaves as it is."""
-    feed, replica = change_feed(spark, data_dir), Lake(spark, data_dir, "account_replica").table("replica")
-    catch_up(replica, feed, _KEY, "accounts")
-    apply_feed_version(replica, feed, 0, _KEY, "accounts")
+    feed = change_feed(spark, data_dir)
+    replica = Replica(Lake(spark, data_dir, "account_replica").table("replica"), _KEY, "accounts")
+    replica.catch_up(feed)
+    replica.apply(feed, version=0)
     attributes = read_extracts(spark, data_dir).attributes
-    return replica.read().select(*_KEY, *attributes, "changed_on")
+    return replica.table.read().select(*_KEY, *attributes, "changed_on")
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The ledger of a job's runs. It holds no settings or error messages, so no credential can reach it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +66,15 @@ class RunLedger:
         self._successes.add(run.run_no - 1, asdict(entry))
         return entry
 
-    def record_failure(self, run: RunEntry) -> None:
-        self._failures.add(len(self._failures), asdict(replace(run, outcome="failed", finished_at=_now_as_text())))
+    @contextmanager
+    def recording_failure(self, run: RunEntry) -> Iterator[None]:
+        """Record the attempt as failed if the block raises an error, which is then passed on."""
+        try:
+            yield
+        except Exception:
+            entry = replace(run, outcome="failed", finished_at=_now_as_text())
+            self._failures.add(len(self._failures), asdict(entry))
+            raise
 
     def folders(self) -> list[str]:
         """The folders that hold entries."""
