@@ -1,12 +1,16 @@
-"""Access-control documents: one JSON list of grants per object."""
+"""The grant list, and the access-control document that it gives each object."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.sources.access_lists import read_object_grants
-from landfall.tables.bronze import BronzeTable
-from landfall.tables.merge import upsert
-from landfall.workspace import measure
+from landfall.operators.ordered import SLICE, Running, in_range_slices, slice_by_range, with_running
+
+_OBJECT = ["object_name"]
+# Groups come before users, as the two words sort.
+_DOCUMENT_ORDER = ["kind", "principal", "permission_level"]
 
 
 def explode_grants(entries: DataFrame) -> DataFrame:
@@ -15,95 +19,51 @@ def explode_grants(entries: DataFrame) -> DataFrame:
     A grant that names both a user and a group goes to the user.
     """
     grants = entries.select("object_name", F.inline("permissions"))
-    kind = F.when(F.col("user_name").isNotNull(), "user").otherwise("group")
-    named = grants.select("object_name", kind.alias("kind"), F.coalesce("user_name", "group_name").alias("principal"), "permission")
-    return named.dropna(subset=["principal"])
+    return grants.select(
+        "object_name",
+        F.when(F.col("user_name").isNotNull(), "user").otherwise("group").alias("kind"),
+        F.coalesce("user_name", "group_name").alias("principal"),
+        "permission",
+    ).dropna(subset=["principal"])
 
 
 def permission_level(permission: Column) -> Column:
     """Levels are upper case. They are neither trimmed nor checked, since only the enforcing system knows them all."""
-    return F.upper(permission)
+    # The first call of upper in a JVM spends seconds on building Unicode tables, which ASCII text does not need.
+    is_ascii = F.octet_length(permission) == F.length(permission)
+    return F.when(is_ascii, F.translate(permission, ascii_lowercase, ascii_uppercase)).otherwise(F.upper(permission))
 
 
 def usable_grants(entries: DataFrame) -> DataFrame:
     """The distinct ``(object_name, kind, principal, permission_level)`` of the grants that have all four."""
-    grants = explode_grants(entries).withColumn("permission_level", permission_level(F.col("permission")))
-    return grants.dropna(subset=["object_name", "permission"]).drop("permission").distinct()
+    grants = explode_grants(entries).dropna(subset=["object_name", "permission"])
+    return grants.withColumn("permission_level", permission_level(F.col("permission"))).drop("permission").distinct()
 
 
 def access_lists(entries: DataFrame) -> DataFrame:
-    """Per object, its ``grants`` in order: groups before users, then by name and level.
-
-    A document is one value, so an object's grants have to meet in one row; repeats are removed before they do.
-    """
-    grant = F.struct("kind", "principal", "permission_level")
-    return usable_grants(entries).groupBy("object_name").agg(F.sort_array(F.collect_list(grant)).alias("grants"))
+    """The usable grants, each with its ``position`` in its object's document, counted from 0."""
+    grants = slice_by_range(usable_grants(entries), _OBJECT, _DOCUMENT_ORDER)
+    return with_running(grants, _OBJECT, _DOCUMENT_ORDER, position=Running(F.sum, F.lit(1))).fillna({"position": 0})
 
 
 def acl_documents(entries: DataFrame) -> DataFrame:
-    """Per object, its ``grant_count`` and the document ``acl_json``."""
+    """Per object, its ``grant_count`` and the document ``acl_json``: groups before users, then by name and level.
 
-    def element(grant: Column) -> Column:
-        names = (F.when(grant.kind == kind, grant.principal).alias(f"{kind}_name") for kind in ("user", "group"))
-        return F.struct(*names, grant.permission_level.alias("permission_level"))
-
-    document = F.to_json(F.struct(F.transform("grants", element).alias("access_control_list")), {"ignoreNullFields": "true"})
-    return access_lists(entries).select("object_name", F.size("grants").cast("long").alias("grant_count"), document.alias("acl_json"))
+    An object with very many grants spans several slices, which are sorted and rendered side by side. Only the finished
+    pieces of text meet in one task, as they must to make one value.
+    """
+    grants = in_range_slices(usable_grants(entries), _OBJECT, _DOCUMENT_ORDER).withColumn("text", _grant_json())
+    pieces = grants.groupBy(*_OBJECT, SLICE).agg(F.count("*").alias("grants"), _joined_texts(_DOCUMENT_ORDER))
+    return pieces.groupBy(_OBJECT).agg(
+        F.sum("grants").alias("grant_count"),
+        F.concat(F.lit('{"access_control_list":['), _joined_texts([SLICE]), F.lit("]}")).alias("acl_json"),
+    )
 
 
-class AclStore:
-    """Published documents, in a table that is partitioned by a hash of the object's name.
+def _grant_json() -> Column:
+    names = (F.when(F.col("kind") == kind, F.col("principal")).alias(f"{kind}_name") for kind in ("user", "group"))
+    return F.to_json(F.struct(*names, "permission_level"), {"ignoreNullFields": "true"})
 
-    Fetching a document reads one partition, and no name, however odd, ever becomes part of a path. The number of
-    ``shards`` must stay the same for the life of a store.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, shards: int = 16):
-        self.table = BronzeTable(spark, path, partition_by=[f"shard_of_{shards}"])
-        self.shards = shards
-
-    def documents(self) -> DataFrame:
-        """``object_name``, ``grant_count``, ``acl_json`` and the time each was ``published_at``."""
-        if not self.table.exists():
-            columns = "object_name string, grant_count bigint, acl_json string, published_at timestamp"
-            return self.table.spark.createDataFrame([], columns)
-        return self.table.read().drop(f"shard_of_{self.shards}")
-
-    def fetch(self, object_name: str) -> str | None:
-        if not self.table.exists():
-            return None
-        shard = self.table.read().where(F.col(f"shard_of_{self.shards}") == self._shard(F.lit(object_name)))
-        found = shard.where(F.col("object_name") == object_name).first()
-        return found and found.acl_json
-
-    def publish(self, entries: DataFrame) -> DataFrame:
-        """Write the documents that are new or changed, and leave all others as they were published.
-
-        Returns, per listed object, the ``action`` taken and its ``grants_before`` and ``grants_after``. A list without
-        a usable grant publishes nothing.
-        """
-        stored = self.documents().select("object_name", F.col("grant_count").alias("before"), F.sha2("acl_json", 256).alias("digest"))
-        action = (
-            F.when(F.col("digest").isNull(), "created")
-            .when(F.col("digest") != F.sha2("acl_json", 256), "replaced")
-            .otherwise("unchanged")
-        )
-        is_change = F.col("action") != "unchanged"
-        compared = acl_documents(entries).join(stored, "object_name", "left").withColumn("action", action)
-        compared, figures = measure(compared, changes=F.count_if(is_change))
-        if figures["changes"]:
-            added = {"published_at": F.current_timestamp(), f"shard_of_{self.shards}": self._shard(F.col("object_name"))}
-            changes = compared.where(is_change).select("object_name", "grant_count", "acl_json").withColumns(added)
-            upsert(self.table, changes, ["object_name"])
-        counts = F.coalesce("before", F.lit(0)).alias("grants_before"), F.col("grant_count").alias("grants_after")
-        return compared.select("object_name", "action", *counts)
-
-    def _shard(self, object_name: Column) -> Column:
-        return F.pmod(F.xxhash64(object_name), F.lit(self.shards))
-
-
-def publish_acls(spark: SparkSession, grant_list: str, store_path: str) -> AclStore:
-    """Publish the grant list at a location: a YAML file or a Parquet table. An unreadable list publishes nothing."""
-    store = AclStore(spark, store_path)
-    store.publish(read_object_grants(spark, grant_list))
-    return store
+def _joined_texts(order: Sequence[str]) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], ",").alias("text")

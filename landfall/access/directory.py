@@ -12,7 +12,7 @@ from landfall.operators.joins import skew_join, spread_join
 
 
 class Directory(NamedTuple):
-    """``users(user_id, user_name)``, ``groups(group_id, group_name)`` and distinct ``memberships(group_id, member_id)``."""
+    """``users(user_id, user_name)``, ``groups(group_id, group_name)`` and ``memberships(group_id, member_id)``."""
 
     users: DataFrame
     groups: DataFrame
@@ -41,7 +41,8 @@ class Directory(NamedTuple):
     def nesting(self) -> DataFrame:
         """An edge from ``src`` to ``dst`` for each group that lists another."""
         edges = self.memberships.select(F.col("group_id").alias("src"), F.col("member_id").alias("dst"))
-        return skew_join(edges, self.groups.select(F.col("group_id").alias("dst")), ["dst"], "left_semi").select("src", "dst")
+        groups = self.groups.select(F.col("group_id").alias("dst"))
+        return skew_join(edges, groups, ["dst"], "left_semi").select("src", "dst")
 
 
 def wanted_pairs(wanted: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def wanted_pairs(wanted: DataFrame) -> DataFrame:
 
 
 def resolve_users(wanted: DataFrame, directory: Directory) -> DataFrame:
-    """Per wanted email, even one without groups: its ``matches``, the ``existing_id``, and whether it is ``to_create``."""
+    """Per wanted email, even without groups: its ``matches``, the ``existing_id``, and whether it is ``to_create``."""
     return _resolve(wanted.select("email"), directory.users.select("user_name", "user_id"))
 
 
@@ -63,7 +64,8 @@ def resolve_groups(wanted: DataFrame, directory: Directory) -> DataFrame:
 def resolve_pairs(wanted: DataFrame, directory: Directory) -> DataFrame:
     """The wanted pairs with ``user_id`` and ``group_id``, each null for a name that the directory lacks."""
     pairs = skew_join(wanted_pairs(wanted), directory.user_ids(), ["email"], "left")
-    return skew_join(pairs, directory.group_ids(), ["group_name"], "left").select("email", "group_name", "user_id", "group_id")
+    pairs = skew_join(pairs, directory.group_ids(), ["group_name"], "left")
+    return pairs.select("email", "group_name", "user_id", "group_id")
 
 
 def present_pairs(wanted: DataFrame, directory: Directory) -> DataFrame:
@@ -76,26 +78,50 @@ def missing_pairs(wanted: DataFrame, directory: Directory) -> DataFrame:
     return _against_memberships(wanted, directory, "left_anti")
 
 
+def needed_changes(wanted: DataFrame, directory: Directory) -> DataFrame:
+    """One row per ``action`` that a sync takes: ``create_user``, ``create_group`` or ``add_member``.
+
+    The other columns are those of ``resolve_pairs``, null where they do not apply.
+    """
+
+    def creations(action: str, resolved: DataFrame, name_column: str) -> DataFrame:
+        absent = resolved.where("to_create")
+        return absent.select(F.lit(action).alias("action"), F.col("principal_name").alias(name_column))
+
+    users = creations("create_user", resolve_users(wanted, directory), "email")
+    groups = creations("create_group", resolve_groups(wanted, directory), "group_name")
+    additions = missing_pairs(wanted, directory).withColumn("action", F.lit("add_member"))
+    return additions.unionByName(users, allowMissingColumns=True).unionByName(groups, allowMissingColumns=True)
+
+
 def membership_drift(wanted: DataFrame, directory: Directory) -> DataFrame:
     """Every wanted or actual membership of a user, with its ``state``: ``present``, ``missing`` or ``unlisted``."""
     key = ["user_name", "group_name", "user_id", "group_id"]
     listed = resolve_pairs(wanted, directory).withColumnRenamed("email", "user_name")
     actual = skew_join(directory.user_memberships(), directory.groups, ["group_id"])
     # Grouping by names as well as ids keeps the unresolved pairs, whose ids are all null, from meeting in one task.
-    sides = listed.select(*key, F.lit("missing").alias("alone")).union(actual.select(*key, F.lit("unlisted")))
-    return sides.groupBy(key).agg(F.when(F.count("*") > 1, "present").otherwise(F.min("alone")).alias("state"))
+    sides = listed.select(*key, F.lit(True).alias("is_listed")).union(actual.select(*key, F.lit(False)))
+    state = F.when(F.count("*") > 1, "present").when(F.bool_or("is_listed"), "missing").otherwise("unlisted")
+    return sides.groupBy(key).agg(state.alias("state"))
 
 
 def effective_permissions(wanted: DataFrame, group_permissions: DataFrame) -> DataFrame:
     """Per email and inherited permission, how many of the user's groups carry it and the first of them by name."""
     carried = group_permissions.select("group_name", F.explode("permissions").alias("permission")).dropna().distinct()
-    inherited = spread_join(wanted_pairs(wanted), carried, ["group_name"]).groupBy("email", "permission")
-    return inherited.agg(F.count("*").alias("via_groups"), F.min("group_name").alias("first_group"))
+    return (
+        spread_join(wanted_pairs(wanted), carried, ["group_name"])
+        .groupBy("email", "permission")
+        .agg(F.count("*").alias("via_groups"), F.min("group_name").alias("first_group"))
+    )
 
 
 def _resolve(names: DataFrame, entries: DataFrame) -> DataFrame:
-    found = entries.toDF("principal_name", "id").groupBy("principal_name")
-    found = found.agg(F.count("*").alias("matches"), F.min("id").alias("existing_id"))
+    """Look up a column of names among ``(name, id)`` entries."""
+    found = (
+        entries.toDF("principal_name", "id")
+        .groupBy("principal_name")
+        .agg(F.count("*").alias("matches"), F.min("id").alias("existing_id"))
+    )
     resolved = names.toDF("principal_name").dropna().distinct().join(found, "principal_name", "left")
     return resolved.fillna({"matches": 0}).withColumn("to_create", F.col("matches") == 0)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.access.directory import Directory
 from landfall.operators.graphs import connected_components, rings, shortest_paths
-from landfall.operators.joins import skew_join, spread_join
+from landfall.operators.joins import skew_join, spread_join, with_group_size
 from landfall.operators.similarity import similar_sets
 
 
@@ -19,29 +19,31 @@ def nested_members(directory: Directory) -> DataFrame:
     members = directory.user_memberships().select("group_id", "user_id")
     paths = shortest_paths(directory.nesting()).withColumnRenamed("dst", "group_id")
     nested = spread_join(members, paths, ["group_id"]).select("src", "user_id", F.col("hops") + 1)
-    return members.withColumn("depth", F.lit(1)).union(nested).groupBy("group_id", "user_id").agg(F.min("depth").alias("depth"))
+    chains = members.withColumn("depth", F.lit(1)).union(nested)
+    return chains.groupBy("group_id", "user_id").agg(F.min("depth").alias("depth"))
 
 
 def group_rings(directory: Directory) -> DataFrame:
     """The groups that contain themselves, with ``ring_id``, the ring's smallest group, and ``ring_size``."""
     members = rings(directory.nesting()).toDF("group_id", "ring_id")
-    sized = skew_join(members, members.groupBy("ring_id").agg(F.count("*").alias("ring_size")), ["ring_id"])
-    return directory.groups.join(sized, "group_id")
+    return directory.groups.join(with_group_size(members, ["ring_id"], "ring_size"), "group_id")
 
 
 def duplicate_accounts(users: DataFrame) -> DataFrame:
-    """The accounts that a chain of shared addresses links to another, with ``person_id`` and that person's ``accounts``.
+    """The accounts that a chain of shared addresses links to another, with ``person_id`` and its ``accounts``.
 
     Addresses compare without case and surrounding spaces. Each account is linked only to the smallest account with
     the same address, so a widely shared address gives a star of edges rather than all pairs.
     """
     addresses = F.array_append(F.coalesce("emails", F.array()), F.col("user_name"))
-    holders = users.select(F.col("user_id").alias("src"), F.explode(addresses).alias("address"))
-    holders = holders.withColumn("address", F.lower(F.trim("address"))).where(F.col("address") != "")
+    holders = (
+        users.select(F.col("user_id").alias("src"), F.explode(addresses).alias("address"))
+        .withColumn("address", F.lower(F.trim("address")))
+        .where(F.col("address") != "")
+    )
     shared = holders.groupBy("address").agg(F.min("src").alias("dst"), F.max("src").alias("last")).where("dst != last")
     members = connected_components(skew_join(holders, shared, ["address"])).toDF("user_id", "person_id")
-    sized = skew_join(members, members.groupBy("person_id").agg(F.count("*").alias("accounts")), ["person_id"])
-    return users.select("user_id", "user_name").join(sized, "user_id")
+    return users.select("user_id", "user_name").join(with_group_size(members, ["person_id"], "accounts"), "user_id")
 
 
 def similar_groups(groups: DataFrame, threshold: Fraction = Fraction(4, 5), min_members: int = 5) -> DataFrame:

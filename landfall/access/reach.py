@@ -1,13 +1,17 @@
-"""Who can reach what, now and after a sync, and which grants do not do what they seem to."""
+"""Who can reach what, now and after a sync, and which grants do not do what they seem to.
+
+``entries`` is always the grant list: ``object_name`` and its list of ``permissions``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.access.acl import usable_grants
 from landfall.access.directory import Directory, missing_pairs
-from landfall.functions.columns import labels_that_hold
-from landfall.operators.graphs import PATHS_PER_EDGE, merge_nodes, reachability
-from landfall.operators.joins import count_reached, skew_join, spread_join
+from landfall.functions.columns import is_true, labels_that_hold
+from landfall.operators.counting import count_reached
+from landfall.operators.graphs import PATHS_PER_EDGE, reachability
+from landfall.operators.joins import skew_join, spread_join, with_key_in
 from landfall.workspace import materialize
 
 ENTITLEMENT = ["object_name", "permission_level"]
@@ -15,7 +19,8 @@ ENTITLEMENT = ["object_name", "permission_level"]
 
 def user_grants(entries: DataFrame, directory: Directory) -> DataFrame:
     """The distinct grants to users that the directory knows, by ``user_id``."""
-    return skew_join(_grants_to(entries, "user", "email"), directory.user_ids(), ["email"]).select("user_id", *ENTITLEMENT)
+    grants = _grants_to(entries, "user", "email")
+    return skew_join(grants, directory.user_ids(), ["email"]).select("user_id", *ENTITLEMENT)
 
 
 def group_grants(entries: DataFrame, directory: Directory) -> DataFrame:
@@ -25,12 +30,13 @@ def group_grants(entries: DataFrame, directory: Directory) -> DataFrame:
 
 
 def object_access(entries: DataFrame, directory: Directory) -> DataFrame:
-    """Per object, user and level held: whether it ``is_direct``, and through how many groups. Nesting is not followed."""
-    members = directory.user_memberships().drop("user_name")
-    inherited = spread_join(materialize(members), materialize(group_grants(entries, directory)), ["group_id"])
+    """Per object, user and level held: whether it ``is_direct``, and through how many groups, ignoring nesting."""
+    members = materialize(directory.user_memberships().drop("user_name"))
+    inherited = spread_join(members, materialize(group_grants(entries, directory)), ["group_id"])
     held = inherited.unionByName(user_grants(entries, directory), allowMissingColumns=True)
     return held.groupBy("object_name", "user_id", "permission_level").agg(
-        F.bool_or(F.col("group_id").isNull()).alias("is_direct"), F.count("group_id").alias("via_groups")
+        F.bool_or(F.col("group_id").isNull()).alias("is_direct"),
+        F.count("group_id").alias("via_groups"),
     )
 
 
@@ -39,50 +45,57 @@ def access_gained(wanted: DataFrame, entries: DataFrame, directory: Directory) -
 
     Only missing memberships can give anything new, so only their users' present access is worked out.
     """
-    joining = materialize(missing_pairs(wanted, directory))
-    by_name = materialize(_grants_to(entries, "group", "group_name"))
-    offered = spread_join(joining.select("email", "group_name"), by_name, ["group_name"])
-    offered = offered.groupBy("email", *ENTITLEMENT).agg(F.count("*").alias("via_groups"))
+    grants_by_name = materialize(_grants_to(entries, "group", "group_name"))
+    joining = materialize(with_key_in(missing_pairs(wanted, directory), grants_by_name, ["group_name"]))
+    offered = spread_join(joining.select("email", "group_name"), grants_by_name, ["group_name"])
 
     joiners = joining.select("email", F.col("user_id").alias("member_id")).distinct()
-    their_groups = skew_join(skew_join(directory.memberships, joiners, ["member_id"]), directory.group_ids(), ["group_id"])
-    inherited = spread_join(materialize(their_groups.select("email", "group_name")), by_name, ["group_name"])
+    their_groups = skew_join(directory.memberships, joiners, ["member_id"])
+    their_groups = skew_join(their_groups, directory.group_ids(), ["group_id"]).select("email", "group_name")
+    inherited = spread_join(materialize(their_groups), grants_by_name, ["group_name"])
     held = inherited.drop("group_name").unionByName(_grants_to(entries, "user", "email"))
-    return offered.join(held, ["email", *ENTITLEMENT], "left_anti")
+
+    return (
+        offered.unionByName(held, allowMissingColumns=True)
+        .groupBy("email", *ENTITLEMENT)
+        .agg(F.count("group_name").alias("via_groups"), F.bool_or(F.col("group_name").isNull()).alias("is_held"))
+        .where(~F.col("is_held"))
+        .drop("is_held")
+    )
 
 
 def nested_object_access(entries: DataFrame, directory: Directory, paths_per_edge: int = PATHS_PER_EDGE) -> DataFrame:
     """Per user, the ``reachable_objects`` at any depth of nesting, and how many of them are reached ``nested_only``."""
-
-    def via(kind: str, column: str) -> Column:
-        """A user's own grants count as those of a group of one. The prefix keeps the two kinds of id apart."""
-        return F.concat(F.lit(f"{kind}:"), column).alias("via")
-
-    def both_kinds(of_groups: DataFrame, of_users: DataFrame, column: Column) -> DataFrame:
-        return of_groups.select(via("group", "group_id"), column).union(of_users.select(via("user", "user_id"), column))
-
     holder, target = F.col("user_id").alias("holder"), F.col("object_name").alias("target")
-    holders = materialize(both_kinds(directory.user_memberships(), directory.users, holder))
-    targets = materialize(both_kinds(group_grants(entries, directory), user_grants(entries, directory), target).distinct())
-
-    edges = directory.nesting().select(via("group", "src").alias("src"), via("group", "dst").alias("dst"))
-    merged, pairs = reachability(edges, paths_per_edge)
-    members, granted = merge_nodes(holders, "via", merged), merge_nodes(targets, "via", merged)
-    above = skew_join(pairs, granted.select(F.col("via").alias("src")).distinct(), ["src"], "left_semi")
-    inherited = spread_join(members, above.withColumnRenamed("dst", "via"), ["via"]).select("src", "holder")
-    anyhow = count_reached(materialize(members.union(inherited).distinct()), granted)
-
-    counts = directory.users.select("user_id").join(anyhow.toDF("user_id", "reachable_objects"), "user_id", "left")
-    counts = counts.join(count_reached(holders, targets).toDF("user_id", "directly"), "user_id", "left").fillna(0)
-    return counts.withColumn("nested_only", F.col("reachable_objects") - F.col("directly")).drop("directly")
+    holders = materialize(_by_via(directory.user_memberships(), directory.users, holder))
+    targets = materialize(_by_via(group_grants(entries, directory), user_grants(entries, directory), target).distinct())
+    directly = count_reached(holders, targets).toDF("user_id", "directly")
+
+    edges = directory.nesting().select(_via("group", "src").alias("src"), _via("group", "dst").alias("dst"))
+    nesting = reachability(edges, paths_per_edge)
+    holders, targets = nesting.merged(holders, "via"), nesting.merged(targets, "via")
+    granted_above = with_key_in(nesting.pairs, targets.withColumnRenamed("via", "src"), ["src"])
+    inherited = spread_join(holders, granted_above.withColumnRenamed("dst", "via"), ["via"]).select("src", "holder")
+    anyhow = count_reached(materialize(holders.union(inherited).distinct()), targets)
+
+    return (
+        directory.users.select("user_id")
+        .join(anyhow.toDF("user_id", "reachable_objects"), "user_id", "left")
+        .join(directly, "user_id", "left")
+        .fillna(0)
+        .select("user_id", "reachable_objects", (F.col("reachable_objects") - F.col("directly")).alias("nested_only"))
+    )
 
 
 def audit_grants(entries: DataFrame, directory: Directory) -> DataFrame:
     """Per object, principal and ``finding``, the ``occurrences`` of grants that are skipped, surprising or dead."""
     user_name, group_name = F.col("user_name"), F.col("group_name")
-    grants = entries.select("object_name", F.inline("permissions"))
-    grants = grants.groupBy("object_name", user_name, group_name, F.col("permission").isNull().alias("no_permission")).count()
-    users = directory.users.groupBy(user_name).agg(F.bool_and(F.col("is_active").eqNullSafe(False)).alias("inactive"))
+    grants = (
+        entries.select("object_name", F.inline("permissions"))
+        .groupBy("object_name", user_name, group_name, F.col("permission").isNull().alias("no_permission"))
+        .count()
+    )
+    users = directory.users.groupBy(user_name).agg(F.bool_and(is_true(~F.col("is_active"))).alias("inactive"))
     groups = directory.groups.select(group_name, F.lit(True).alias("known")).distinct()
     grants = skew_join(skew_join(grants, users, ["user_name"], "left"), groups, ["group_name"], "left")
     findings = {
@@ -94,10 +107,22 @@ def audit_grants(entries: DataFrame, directory: Directory) -> DataFrame:
         "inactive_user": F.col("inactive"),
         "unknown_group": user_name.isNull() & group_name.isNotNull() & F.col("known").isNull(),
     }
-    found = grants.withColumn("finding", F.explode(labels_that_hold(findings)))
-    principal = F.coalesce(user_name, group_name).alias("principal")
-    return found.groupBy("object_name", principal, "finding").agg(F.sum("count").alias("occurrences"))
+    return (
+        grants.withColumn("finding", F.explode(labels_that_hold(findings)))
+        .groupBy("object_name", F.coalesce(user_name, group_name).alias("principal"), "finding")
+        .agg(F.sum("count").alias("occurrences"))
+    )
 
 
 def _grants_to(entries: DataFrame, kind: str, name_column: str) -> DataFrame:
-    return usable_grants(entries).where(F.col("kind") == kind).select(F.col("principal").alias(name_column), *ENTITLEMENT)
+    grants = usable_grants(entries).where(F.col("kind") == kind)
+    return grants.select(F.col("principal").alias(name_column), *ENTITLEMENT)
+
+
+def _via(kind: str, id_column: str) -> Column:
+    """A user's own grants count as those of a group of one. The prefix keeps the two kinds of id apart."""
+    return F.concat(F.lit(f"{kind}:"), id_column).alias("via")
+
+
+def _by_via(of_groups: DataFrame, of_users: DataFrame, value: Column) -> DataFrame:
+    return of_groups.select(_via("group", "group_id"), value).union(of_users.select(_via("user", "user_id"), value))

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from landfall.access.directory import Directory
 from landfall.access.reach import ENTITLEMENT, user_grants
-from landfall.operators.joins import skew_join
+from landfall.operators.joins import skew_join, with_group_size
 from landfall.operators.ordered import Running, latest_per_key, slice_by_range, with_running
 from landfall.workspace import materialize, measure
 
+_USER = ["user_id"]
+
 
 class MinedRoles(NamedTuple):
     """``roles`` has one row per role; ``replaced`` has one per personal grant that a role makes unnecessary."""
@@ -32,53 +34,74 @@ def mine_roles(
     Each role has its number of ``users`` and ``entitlements``, the ``grants_saved``, and the existing group whose
     members are most like its own, with their Jaccard ``group_similarity``; at 1 that group can serve as the role.
     """
-    open_grants, layers = materialize(user_grants(entries, directory)), []
+    open_grants = materialize(user_grants(entries, directory))
+    layers = []
     for _ in range(roles_per_user):
-        layer, figures = measure(_best_bundles(open_grants, min_users), grants=F.count("*"))
+        layer, counts = measure(_covered_by_best_bundle(open_grants, min_users), grants=F.count("*"))
         layers.append(layer)
-        if not figures["grants"]:
+        if not counts["grants"]:
             break
-        open_grants = open_grants.join(layer, ["user_id", *ENTITLEMENT], "left_anti")
+        open_grants = open_grants.join(layer, [*_USER, *ENTITLEMENT], "left_anti")
     covered = reduce(DataFrame.union, layers)
 
-    roles = covered.groupBy("role_id").agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("grants"))
-    roles = roles.withColumn("entitlements", F.expr("grants div users"))
-    roles = roles.withColumn("grants_saved", F.col("grants") - F.col("entitlements")).drop("grants")
-    roles = materialize(roles.orderBy(F.desc("grants_saved"), "role_id").limit(max_roles))
+    roles = materialize(
+        covered.groupBy("role_id")
+        .agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("grants"))
+        .withColumn("entitlements", F.expr("grants div users"))
+        .withColumn("grants_saved", F.col("grants") - F.col("entitlements"))
+        .drop("grants")
+        .orderBy(F.desc("grants_saved"), "role_id")
+        .limit(max_roles)
+    )
     replaced = covered.join(F.broadcast(roles.select("role_id")), "role_id")
     return MinedRoles(roles.join(_closest_groups(roles, replaced, directory), "role_id", "left"), replaced)
 
 
-def _best_bundles(grants: DataFrame, min_users: int) -> DataFrame:
-    """Give each user at most one role, and return the grants that this covers.
+def _covered_by_best_bundle(grants: DataFrame, min_users: int) -> DataFrame:
+    """Give each user the one bundle that saves the most, and return the grants that this covers, with ``role_id``."""
+    candidates = materialize(_candidate_bundles(grants, min_users))
+    offers = _held_by_enough(candidates.select(*_USER, "bundle", "length"), ["bundle"], min_users)
+    offers = offers.withColumn("saving_per_user", F.col("length") * (1 - 1 / F.col("holders"))).drop("holders")
+    chosen = _held_by_enough(latest_per_key(offers, _USER, ["saving_per_user", "length"]), ["bundle"], min_users)
+
+    role_id = F.concat(F.lit("role-"), F.lower(F.hex(F.xxhash64("bundle"))))
+    choices = chosen.select(*_USER, role_id.alias("role_id"), F.col("length").alias("role_length"))
+    return skew_join(candidates, choices, _USER).where("length <= role_length").select("role_id", *_USER, *ENTITLEMENT)
+
+
+def _candidate_bundles(grants: DataFrame, min_users: int) -> DataFrame:
+    """Add to each grant the ``bundle`` that ends with it, and that bundle's ``length``.
 
-    With a user's entitlements ordered from the most widely held down, each leading run of them is a candidate bundle,
-    as in a frequent-pattern tree. That is one candidate per grant, so no pairs of users or entitlements are listed.
+    With a user's entitlements ordered from the most widely held down, each leading run of them is a candidate, as in a
+    frequent-pattern tree. That is one candidate per grant, so no pairs of users or entitlements are listed.
     """
-    popularity = grants.groupBy(ENTITLEMENT).agg((-F.count("*")).alias("rarity")).where(-F.col("rarity") >= min_users)
     order = ["rarity", *ENTITLEMENT]
-    sliced = slice_by_range(skew_join(grants, popularity, ENTITLEMENT), ["user_id"], order)
+    common = _held_by_enough(grants, ENTITLEMENT, min_users).withColumn("rarity", -F.col("holders"))
     # A sum of hashes names a set of entitlements whatever their order.
-    token, one = F.xxhash64(*ENTITLEMENT).cast("decimal(20,0)"), F.lit(1)
-    runs = with_running(sliced, ["user_id"], order, bundle=Running(F.sum, token), length=Running(F.sum, one))
-    runs = runs.withColumns({"bundle": F.coalesce(F.col("bundle") + token, token), "length": F.coalesce(F.col("length") + 1, one)})
-    runs = materialize(runs.drop("rarity"))
-
-    common = runs.groupBy("bundle").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_users)
-    saving_per_user = F.col("length") * (1 - 1 / F.col("holders"))
-    offers = skew_join(runs, common, ["bundle"]).select("user_id", "bundle", "length", saving_per_user.alias("saving"))
-    chosen = latest_per_key(offers, ["user_id"], ["saving", "length"])
-    chosen = skew_join(chosen, chosen.groupBy("bundle").count().where(F.col("count") >= min_users), ["bundle"])
-    role_id = F.concat(F.lit("role-"), F.lower(F.hex(F.xxhash64("bundle"))))
-    choices = chosen.select("user_id", role_id.alias("role_id"), F.col("length").alias("role_length"))
-    return skew_join(runs, choices, ["user_id"]).where("length <= role_length").select("role_id", "user_id", *ENTITLEMENT)
+    token = F.xxhash64(*ENTITLEMENT).cast("decimal(20,0)")
+    earlier = {"earlier_tokens": Running(F.sum, token), "earlier_grants": Running(F.sum, F.lit(1))}
+    return with_running(slice_by_range(common, _USER, order), _USER, order, **earlier).select(
+        *_USER,
+        *ENTITLEMENT,
+        (F.zeroifnull("earlier_tokens") + token).alias("bundle"),
+        (F.zeroifnull("earlier_grants") + 1).alias("length"),
+    )
+
+
+def _held_by_enough(rows: DataFrame, key: list[str], min_users: int) -> DataFrame:
+    return with_group_size(rows, key, "holders").where(F.col("holders") >= min_users)
 
 
 def _closest_groups(roles: DataFrame, replaced: DataFrame, directory: Directory) -> DataFrame:
     role_members = replaced.select("role_id", F.col("user_id").alias("member_id")).distinct()
-    overlaps = skew_join(directory.memberships, role_members, ["member_id"]).groupBy("role_id", "group_id").count()
     group_sizes = directory.memberships.groupBy("group_id").agg(F.count("*").alias("members"))
-    similarity = F.col("count") / (F.col("users") + F.col("members") - F.col("count"))
-    scored = overlaps.join(group_sizes, "group_id").join(F.broadcast(roles), "role_id")
-    scored = scored.select("role_id", F.col("group_id").alias("closest_group_id"), similarity.alias("group_similarity"))
+    similarity = F.col("shared") / (F.col("users") + F.col("members") - F.col("shared"))
+    scored = (
+        skew_join(directory.memberships, role_members, ["member_id"])
+        .groupBy("role_id", "group_id")
+        .agg(F.count("*").alias("shared"))
+        .join(group_sizes, "group_id")
+        .join(F.broadcast(roles), "role_id")
+        .select("role_id", F.col("group_id").alias("closest_group_id"), similarity.alias("group_similarity"))
+    )
     return latest_per_key(scored, ["role_id"], ["group_similarity", "closest_group_id"])

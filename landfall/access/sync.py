@@ -1,100 +1,60 @@
-"""The directory sync, which only ever adds, and the SCIM requests that would carry it out."""
+"""The directory sync, which only ever adds."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.access.directory import Directory, missing_pairs, resolve_groups, resolve_users
+from landfall.access.directory import Directory, needed_changes
+from landfall.access.scim import change_requests
 from landfall.sources.access_lists import read_wanted_users
 from landfall.tables.bronze import BronzeTable
 from landfall.tables.merge import insert_absent
-
-# The schema names that SCIM 2.0 (RFC 7643 and 7644) gives to users, groups and patch requests.
-USER_SCHEMA = "urn:ietf:params:scim:schemas:core:2.0:User"
-GROUP_SCHEMA = "urn:ietf:params:scim:schemas:core:2.0:Group"
-PATCH_SCHEMA = "urn:ietf:params:scim:api:messages:2.0:PatchOp"
-# SCIM's placeholder for the id of something that an earlier request creates.
-PENDING_ID_PREFIX = "bulkId:"
-
-REQUEST_KEY = ["action", "email", "group_name"]
-
-
-def change_requests(wanted: DataFrame, directory: Directory) -> DataFrame:
-    """The requests that bring a directory up to the wanted list. Those of ``phase`` 1 must be sent before phase 2."""
-
-    def request(phase: int, action: str, endpoint: Column, schema: str, **fields: Column) -> list[Column]:
-        body = F.struct(F.array(F.lit(schema)).alias("schemas"), *(value.alias(name) for name, value in fields.items()))
-        return [F.lit(phase).alias("phase"), F.lit(action).alias("action"), endpoint.alias("endpoint"), F.to_json(body).alias("body")]
-
-    def values(value: Column) -> Column:
-        return F.array(F.struct(value.alias("value")))
-
-    def id_or_pending(id_column: str, name: Column) -> Column:
-        return F.coalesce(id_column, F.concat(F.lit(PENDING_ID_PREFIX), name))
-
-    name, email, group_name = F.col("principal_name"), F.col("email"), F.col("group_name")
-    users = resolve_users(wanted, directory).where("to_create")
-    users = users.select(name.alias("email"), *request(1, "create_user", F.lit("Users"), USER_SCHEMA, userName=name, emails=values(name)))
-    groups = resolve_groups(wanted, directory).where("to_create")
-    groups = groups.select(name.alias("group_name"), *request(1, "create_group", F.lit("Groups"), GROUP_SCHEMA, displayName=name))
-
-    endpoint = F.concat(F.lit("Groups/"), id_or_pending("group_id", group_name))
-    operation = F.struct(F.lit("add").alias("op"), F.lit("members").alias("path"), values(id_or_pending("user_id", email)).alias("value"))
-    members = missing_pairs(wanted, directory)
-    members = members.select(email, group_name, *request(2, "add_member", endpoint, PATCH_SCHEMA, Operations=F.array(operation)))
-    requests = members.unionByName(users, allowMissingColumns=True).unionByName(groups, allowMissingColumns=True)
-    return requests.select(*REQUEST_KEY, "endpoint", "body", "phase")
+from landfall.workspace import staged
 
 
 class DirectoryStore:
-    """The synced directory as tables in one folder: ``users``, ``groups``, ``memberships`` and the request ``outbox``.
+    """The synced directory as tables in one folder: ``users``, ``groups``, ``memberships`` and the ``outbox``.
 
-    Rows that a sync made are flagged ``added``. Nothing is sent anywhere: a connector delivers the outbox.
+    Rows that a sync made are flagged ``added``. The outbox holds the SCIM requests that the newest export still needs.
+    Nothing is sent anywhere: a connector delivers them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.users, self.groups, self.memberships = (BronzeTable(spark, f"{path}/{name}") for name in Directory._fields)
+        self.users = BronzeTable(spark, f"{path}/users")
+        self.groups = BronzeTable(spark, f"{path}/groups")
+        self.memberships = BronzeTable(spark, f"{path}/memberships")
         self.outbox = BronzeTable(spark, f"{path}/outbox", partition_by=["phase"], rebalance=False)
 
     def read(self) -> Directory:
+        """The directory as the syncs have left it."""
         return Directory(self.users.read(), self.groups.read(), self.memberships.read())
 
     def plan(self, wanted: DataFrame, export: Directory) -> None:
-        """Add the needed requests to the outbox, each once, and change nothing else."""
-        insert_absent(self.outbox, change_requests(wanted, self._together_with(export)), REQUEST_KEY)
+        """A dry run: fill the outbox, and change nothing else."""
+        self.outbox.write(change_requests(needed_changes(wanted, export)), "overwrite")
 
     def sync(self, wanted: DataFrame, export: Directory) -> None:
-        """Take in a directory export and add the wanted users, groups and memberships that are still missing.
+        """Take in a directory export, and add the wanted users, groups and memberships that it lacks.
 
-        Each step adds what the stored tables lack, and the requests go first. So a sync that stopped anywhere is
-        completed by running it again, and a second full run adds nothing.
+        New ids are digests of the names, and each table takes only the rows that it lacks. So a sync that stopped
+        anywhere is completed by running it again, and a second full run adds nothing.
         """
-        self.plan(wanted, export)
-        known = self._together_with(export)
-        self._add_principals(self.users, "user", export.users, resolve_users(wanted, known))
-        self._add_principals(self.groups, "group", export.groups, resolve_groups(wanted, known))
-
-        known = Directory(self.users.read(), self.groups.read(), known.memberships)
-        added = missing_pairs(wanted, known).select("group_id", "user_id", F.lit(True))
-        rows = export.memberships.select("group_id", "member_id", F.lit(False).alias("added")).union(added)
-        insert_absent(self.memberships, rows, ["group_id", "member_id"])
-
-    def _add_principals(self, table: BronzeTable, kind: str, exported: DataFrame, resolved: DataFrame) -> None:
-        # The id is a digest, so every attempt at this load makes the same one and no other load can.
-        version = table.current().version + 1 if table.exists() else 0
-        new_id = F.concat(F.lit(f"{kind}-"), F.sha2(F.concat(F.lit(f"{version}:"), "principal_name"), 256))
-        created = resolved.where("to_create").select(new_id, "principal_name", F.lit(True))
-        rows = exported.select(f"{kind}_id", f"{kind}_name", F.lit(False).alias("added")).union(created)
-        insert_absent(table, rows, [f"{kind}_id"])
-
-    def _together_with(self, export: Directory) -> Directory:
-        def both(table: BronzeTable, exported: DataFrame, *columns: str) -> DataFrame:
-            return exported.select(*columns).union(table.read().select(*columns)) if table.exists() else exported
-
-        return Directory(
-            both(self.users, export.users, "user_id", "user_name"),
-            both(self.groups, export.groups, "group_id", "group_name"),
-            both(self.memberships, export.memberships, "group_id", "member_id"),
-        )
+        with staged(needed_changes(wanted, export)) as (changes, _):
+            self.outbox.write(change_requests(changes), "overwrite")
+            ids = {"user_id": _id_or_new("user", "email"), "group_id": _id_or_new("group", "group_name")}
+            changes = changes.withColumns(ids)
+
+            def made_by(action: str, *columns: str) -> DataFrame:
+                return changes.where(F.col("action") == action).select(*columns, F.lit(True))
+
+            users = _as_found(export.users, "user_id", "user_name")
+            insert_absent(self.users, users.union(made_by("create_user", "user_id", "email")), ["user_id"])
+
+            groups = _as_found(export.groups, "group_id", "group_name")
+            insert_absent(self.groups, groups.union(made_by("create_group", "group_id", "group_name")), ["group_id"])
+
+            pair = ["group_id", "member_id"]
+            memberships = _as_found(export.memberships, *pair)
+            insert_absent(self.memberships, memberships.union(made_by("add_member", "group_id", "user_id")), pair)
 
 
 def sync_directory(spark: SparkSession, access_list: str, export: Directory, store_path: str) -> DirectoryStore:
@@ -102,3 +62,11 @@ def sync_directory(spark: SparkSession, access_list: str, export: Directory, sto
     store = DirectoryStore(spark, store_path)
     store.sync(read_wanted_users(spark, access_list), export)
     return store
+
+
+def _id_or_new(kind: str, name_column: str) -> Column:
+    return F.coalesce(f"{kind}_id", F.concat(F.lit(f"{kind}-"), F.sha2(name_column, 256)))
+
+
+def _as_found(exported: DataFrame, *columns: str) -> DataFrame:
+    return exported.select(*columns, F.lit(False).alias("added"))

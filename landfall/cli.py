@@ -1,25 +1,28 @@
 """Land data in bronze tables and manage access to them."""
 
 import argparse
-import importlib
+import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
-from landfall.access.acl import publish_acls
 from landfall.access.directory import Directory
+from landfall.access.publishing import publish_acls
 from landfall.access.sync import DirectoryStore
 from landfall.errors import InvalidJobError, LandfallError
 from landfall.plans.destinations import BronzeDestination
-from landfall.plans.job_files import load_job
-from landfall.plans.runner import find_job_files, run_job_files
+from landfall.plans.job_files import find_job_files, load_job
+from landfall.plans.runner import check_job_files, run_job_files
+from landfall.plans.spec import Job
+from landfall.queries import find_queries
 from landfall.session import build_session
 from landfall.sources.access_lists import read_wanted_users
 from landfall.sources.files import FileTable
 from landfall.tables.compaction import compact
+from landfall.tables.retention import deletable_folders
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -44,52 +47,65 @@ def _run(options: argparse.Namespace) -> int:
 
 def _check(options: argparse.Namespace) -> int:
     """Check job files without running them or starting Spark."""
-    status = 0
-    for file in find_job_files(options.jobs):
-        try:
-            _report(job_name=load_job(file, **dict(options.var)).name, valid=True)
-        except InvalidJobError as error:
-            _report(job_name=file.stem, valid=False, message=str(error))
-            status = 1
-    return status
+    valid, rejected = check_job_files(options.jobs, dict(options.var))
+    for job in valid:
+        _report(job_name=job.name, valid=True)
+    for outcome in rejected:
+        _report(job_name=outcome.job_name, valid=False, message=outcome.message)
+    return int(bool(rejected))
 
 
 def _compact(options: argparse.Namespace) -> int:
-    """Compact the tables of jobs that are not running."""
-    for file in find_job_files(options.jobs):
-        job = load_job(file, **dict(options.var))
-        if job.target.format == "delta":
-            raise InvalidJobError(f"{job.name} writes a Delta table; compact it with OPTIMIZE")
-        destination = BronzeDestination(_session(options), job.target)
+    """Rewrite the small files in the tables of jobs that are not running."""
+    for job, destination in _bronze_targets(options):
         load = compact(destination.table)
         destination.maintain(job.retention)
         _report(job_name=job.name, rows_rewritten=load.rows if load else 0)
     return 0
 
 
+def _deletable(options: argparse.Namespace) -> int:
+    """List the folders in the jobs' tables that have expired or were left by a crash. Nothing is deleted."""
+    for job, destination in _bronze_targets(options):
+        for folder in deletable_folders(destination.table):
+            _report(job_name=job.name, folder=folder)
+    return 0
+
+
 def _sync_directory(options: argparse.Namespace) -> int:
     """Add the wanted users, groups and memberships that the directory lacks."""
     spark = _session(options)
+    wanted = read_wanted_users(spark, options.access_list)
     export = Directory.from_export(*(FileTable(path=path).read(spark) for path in (options.users, options.groups)))
     store = DirectoryStore(spark, options.store)
-    (store.plan if options.dry_run else store.sync)(read_wanted_users(spark, options.access_list), export)
-    _report(new_requests=store.outbox.current().rows)
+    if options.dry_run:
+        store.plan(wanted, export)
+    else:
+        store.sync(wanted, export)
+    _report(requests=store.outbox.current().rows)
     return 0
 
 
 def _publish_acls(options: argparse.Namespace) -> int:
     """Publish one access-control document per object of a grant list."""
-    _report(documents=publish_acls(_session(options), options.grant_list, options.store).documents().count())
+    store = publish_acls(_session(options), options.grant_list, options.store)
+    if options.export:
+        store.export(options.export)
+    _report(documents=store.documents().count())
+    return 0
+
+
+def _queries(options: argparse.Namespace) -> int:
+    """List the ready-made queries and what each returns."""
+    for name, query in find_queries().items():
+        _report(name=name, returns=inspect.getdoc(query).partition("\n")[0])
     return 0
 
 
 def _query(options: argparse.Namespace) -> int:
-    """Run a ready-made query, such as profiling.topics.offset_gap_audit."""
-    module, _, name = options.name.rpartition(".")
-    try:
-        query = getattr(importlib.import_module(f"landfall.queries.{module}"), name)
-    except (ModuleNotFoundError, AttributeError):
-        raise LandfallError(f"there is no query landfall.queries.{options.name}") from None
+    """Run a ready-made query, such as offset_gap_audit."""
+    if (query := find_queries().get(options.name)) is None:
+        raise LandfallError(f"there is no query {options.name}; 'landfall queries' lists them")
     result = query(_session(options), options.data)
     if options.out:
         result.write.parquet(options.out)
@@ -103,16 +119,18 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, handler) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable[[argparse.Namespace], int]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(command=handler)
         return subparser
 
     run = command("run", _run)
     run.add_argument("--drain", action="store_true", help="stop streams once they have read what there is")
-    for takes_jobs in (run, command("check", _check), command("compact", _compact)):
+    for takes_jobs in (run, command("check", _check), command("compact", _compact), command("deletable", _deletable)):
         takes_jobs.add_argument("jobs", nargs="+", help="YAML job files or folders")
-        takes_jobs.add_argument("--var", action="append", default=[], type=_variable, metavar="NAME=VALUE")
+        takes_jobs.add_argument(
+            "--var", action="append", default=[], type=_variable, metavar="NAME=VALUE", help="fills ${NAME} in them"
+        )
 
     sync = command("sync-directory", _sync_directory)
     sync.add_argument("access_list", help="a YAML file or Parquet table of wanted users")
@@ -123,8 +141,10 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish-acls", _publish_acls)
     publish.add_argument("grant_list", help="a YAML file or Parquet table of grants")
-    publish.add_argument("--store", required=True, help="the folder for the documents")
+    publish.add_argument("--store", required=True, help="the folder for the table of documents")
+    publish.add_argument("--export", help="a new folder that also gets each document as a file of its own")
 
+    command("queries", _queries)
     query = command("query", _query)
     query.add_argument("name")
     query.add_argument("--data", required=True, help="the folder that holds the platform's tables")
@@ -139,6 +159,14 @@ def _variable(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _bronze_targets(options: argparse.Namespace) -> Iterator[tuple[Job, BronzeDestination]]:
+    for file in find_job_files(options.jobs):
+        job = load_job(file, **dict(options.var))
+        if job.target.format == "delta":
+            raise InvalidJobError(f"{job.name} writes a Delta table, which is maintained with OPTIMIZE and VACUUM")
+        yield job, BronzeDestination(_session(options), job.target)
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 

@@ -4,6 +4,7 @@ A batch of messages is read one field at a time with numpy, keeping a cursor per
 over rows. A message that breaks the encoding is flagged and comes out null.
 """
 
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from decimal import Decimal
 from typing import Any
@@ -41,6 +42,8 @@ _PROMOTIONS = {
 
 @dataclass(frozen=True)
 class AvroType:
+    """A schema with its named types resolved, and the Arrow type that holds its values."""
+
     kind: str
     arrow: pa.DataType
     spec: dict[str, Any]
@@ -101,16 +104,23 @@ class _Cursor:
         self.sound = values.is_valid().to_numpy(zero_copy_only=False).copy()
 
     def require(self, rows: np.ndarray, condition) -> np.ndarray:
+        """Flag the messages that fail the condition, and tell which are still sound."""
         self.sound[rows] &= condition
         return self.sound[rows]
 
+    def filled(self, rows: np.ndarray, values: pa.Array) -> pa.Array:
+        self.require(rows, values.is_valid().to_numpy(zero_copy_only=False))
+        return values
+
     def advance(self, rows: np.ndarray, sizes) -> tuple[np.ndarray, np.ndarray]:
+        """Step over bytes. Returns their starts and sizes, which are 0 for a message that is not sound."""
         starts = self.position[rows]
         sizes = sizes * self.require(rows, (sizes >= 0) & (sizes <= self.end[rows] - starts))
         self.position[rows] += sizes
         return starts, sizes
 
     def longs(self, rows: np.ndarray) -> np.ndarray:
+        """Zigzag integers of up to ten bytes, seven bits to a byte."""
         bits, open_ = np.zeros(len(rows), np.uint64), np.arange(len(rows))
         for shift in range(0, 70, 7):
             starts, sizes = self.advance(rows[open_], 1)
@@ -140,10 +150,9 @@ class _Cursor:
             case "string" | "bytes" | "fixed":
                 return self.byte_strings(rows, writer.spec.get("size"), reader.arrow)
             case "enum":
-                known = [name if name in reader.spec["symbols"] else reader.spec.get("default") for name in writer.spec["symbols"]]
-                symbols = pa.array(known, pa.string()).take(self.within(rows, self.longs(rows), 0, len(known)))
-                self.require(rows, symbols.is_valid().to_numpy(zero_copy_only=False))
-                return symbols
+                known, fallback = reader.spec["symbols"], reader.spec.get("default")
+                names = pa.array([name if name in known else fallback for name in writer.spec["symbols"]], pa.string())
+                return self.filled(rows, names.take(self.within(rows, self.longs(rows), 0, len(names))))
             case "float" | "double":
                 width = writer.arrow.byte_width
                 numbers = self.data[self.advance(rows, width)[0][:, None] + np.arange(width)].view(f"<f{width}")[:, 0]
@@ -158,8 +167,7 @@ class _Cursor:
         return pa.array(numbers).cast(_PRIMITIVES[reader.kind], safe=False).view(reader.arrow)
 
     def unresolvable(self, rows: np.ndarray, reader: AvroType) -> pa.Array:
-        self.require(rows, False)
-        return pa.nulls(len(rows), reader.arrow)
+        return self.filled(rows, pa.nulls(len(rows), reader.arrow))
 
     def record(self, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
         members = reader.spec["fields"]
@@ -189,28 +197,26 @@ class _Cursor:
             left[open_] -= 1
             owners.append(open_)
             if writer.kind == "map":
-                keys.append(self.byte_strings(rows[open_], None, pa.string()))
+                keys.append(self.byte_strings(rows[open_], None, pa.string()).fill_null(""))
             items.append(self.read(rows[open_], writer.children["item"], reader.children["item"]))
         order = np.argsort(owner := np.concatenate(owners), kind="stable")
         offsets = pa.array(np.searchsorted(owner[order], np.arange(len(rows) + 1)), pa.int32())
+        values = pa.concat_arrays(items).take(order)
         if keys:
-            return pa.MapArray.from_arrays(offsets, pa.concat_arrays(keys).take(order), pa.concat_arrays(items).take(order))
-        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(items).take(order))
+            return pa.MapArray.from_arrays(offsets, pa.concat_arrays(keys).take(order), values)
+        return pa.ListArray.from_arrays(offsets, values)
 
     def byte_strings(self, rows: np.ndarray, size: int | None, arrow: pa.DataType) -> pa.Array:
         starts, sizes = self.advance(rows, self.longs(rows) if size is None else size)
         # Values alternate with the bytes between them, which lets Arrow slice them all out in one call.
         bounds = np.append(np.column_stack([starts, starts + sizes]).ravel(), len(self.data))
-        spans = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, self.data))])
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.data)]
+        spans = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         values = spans.take(np.arange(0, len(spans), 2)).cast(pa.binary())
         if not pa.types.is_decimal(arrow):
-            try:
+            with suppress(pa.ArrowInvalid):
                 return values.cast(arrow)
-            except pa.ArrowInvalid:
-                pass
-        converted = pa.array([_from_bytes(value, arrow) for value in values.to_pylist()], arrow)
-        self.require(rows, converted.is_valid().to_numpy(zero_copy_only=False))
-        return converted
+        return self.filled(rows, pa.array([_from_bytes(value, arrow) for value in values.to_pylist()], arrow))
 
 
 def _from_bytes(value: bytes, arrow: pa.DataType) -> Decimal | str | bytes | None:

@@ -46,7 +46,8 @@ def decode_framed_avro(records: DataFrame, versions: Sequence[SchemaVersion], va
     newest = max(versions, key=lambda version: version.version_no)
 
     body = F.substr(frame, F.lit(_HEADER_BYTES + 1))
-    records = records.withColumn("writer_version", F.get(F.lit([version.version_no for version in versions]), writer_no))
+    version_nos = F.lit([version.version_no for version in versions])
+    records = records.withColumn("writer_version", F.get(version_nos, writer_no))
     decoded = _with_payload(records, body, writer_no, [version.schema_text for version in versions], newest.schema_text)
     faults = {
         "bad_frame": schema_id.isNull(),

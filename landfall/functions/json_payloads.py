@@ -97,7 +97,8 @@ def distinct_names(data_type: DataType) -> DataType:
 
 
 def _in_envelope(value: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_ITEMS}":['), F.try_validate_utf8(value.cast("string")), F.lit(f',{{"{_END}":true}}]}}'))
+    text = F.try_validate_utf8(value.cast("string"))
+    return F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
 
 
 def _parse(message: Column, schema: StructType) -> Column:

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import first_label_that_holds
+from landfall.functions.columns import first_label_that_holds, is_true
 from landfall.functions.times import MICROS_PER_SECOND, micros_between, time_literal
 from landfall.monitoring.runs import JOB, succeeded
 from landfall.operators.joins import skew_join
@@ -22,7 +22,7 @@ _VERSION_ORDER = ["finished_at", "run_id"]
 
 def expired_files(files: DataFrame, runs: DataFrame, specs: DataFrame, now: datetime) -> DataFrame:
     """The files of versions that an overwrite replaced and that exceed every retention limit their job has."""
-    hours, versions = (F.coalesce(name, F.lit(0)) for name in ("retain_hours", "retain_versions"))
+    hours, versions = F.zeroifnull("retain_hours"), F.zeroifnull("retain_versions")
     limits = specs.where((hours > 0) | (versions > 0)).select(*JOB, "retain_hours", "retain_versions")
     limited = skew_join(_versions(runs), limits, JOB)
     ranked = with_running(
@@ -46,20 +46,23 @@ def orphan_files(files: DataFrame, runs: DataFrame, now: datetime, grace: timede
         "unknown_run": F.col("outcome").isNull(),
         "failed_run": F.col("outcome") == "failed",
     }
-    checked = skew_join(settled, runs.select(*_RUN, "outcome"), _RUN, "left").withColumn("reason", first_label_that_holds(reasons))
-    return checked.dropna(subset=["reason"]).select("file_path", *_RUN, "size_bytes", "reason")
+    return (
+        skew_join(settled, runs.select(*_RUN, "outcome"), _RUN, "left")
+        .select("file_path", *_RUN, "size_bytes", first_label_that_holds(reasons).alias("reason"))
+        .dropna(subset=["reason"])
+    )
 
 
 def small_file_folders(files: DataFrame, runs: DataFrame) -> DataFrame:
     """The folders with several small live files, and the ``target_files`` that compaction would leave of them."""
     versions, place = _versions(runs), F.struct(*_VERSION_ORDER)
     overwrites = versions.where("overwrites").groupBy(JOB).agg(F.max(place).alias("last_overwrite"))
-    live = skew_join(versions, overwrites, JOB, "left").where(F.coalesce(place >= F.col("last_overwrite"), F.lit(True)))
+    live = skew_join(versions, overwrites, JOB, "left").where(~is_true(place < F.col("last_overwrite")))
 
     is_small = F.col("size_bytes") < SMALL_FILE_BYTES
     folder = F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder")
-    folders = skew_join(files, live, _RUN, "left_semi").groupBy(*JOB, folder)
-    folders = folders.agg(
+    live_files = skew_join(files, live, _RUN, "left_semi")
+    folders = live_files.groupBy(*JOB, folder).agg(
         F.count("*").alias("live_files"),
         F.count_if(is_small).alias("small_files"),
         F.sum(F.when(is_small, F.col("size_bytes"))).alias("small_bytes"),

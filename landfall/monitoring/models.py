@@ -4,6 +4,7 @@ Both are fitted by grouped medians. That trains every job's model in the same ag
 keeps hung runs and one-off backfills from distorting them.
 """
 
+import calendar
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -21,7 +22,8 @@ _SMALL_RUN_QUANTILE = 0.1
 def timed_runs(runs: DataFrame) -> DataFrame:
     """The successful runs with a row count and a positive duration, ``actual_seconds``."""
     seconds = micros_between(F.col("started_at"), F.col("finished_at")) / MICROS_PER_SECOND
-    return counted_successes(runs).where(F.col("finished_at") > F.col("started_at")).withColumn("actual_seconds", seconds)
+    finished = counted_successes(runs).where(F.col("finished_at") > F.col("started_at"))
+    return finished.withColumn("actual_seconds", seconds)
 
 
 class DurationModel(NamedTuple):
@@ -32,10 +34,10 @@ class DurationModel(NamedTuple):
     jobs: DataFrame
 
     def predict(self, runs: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds`` from ``job_id`` and ``rows_written``; null only if there was nothing to learn from."""
+        """Add ``predicted_seconds`` from ``job_id`` and ``rows_written``; null only if there were no training runs."""
         overhead = F.coalesce("_overhead", F.lit(self.overhead).cast("double"))
         seconds = overhead + F.coalesce("_per_row", F.lit(self.per_row)) * F.col("rows_written")
-        return skew_join(runs, self.jobs, JOB, "left").withColumn("predicted_seconds", seconds).drop("_overhead", "_per_row")
+        return skew_join(runs, self.jobs, JOB, "left").select(*runs.columns, seconds.alias("predicted_seconds"))
 
 
 def fit_durations(timed: DataFrame) -> DurationModel:
@@ -48,7 +50,10 @@ def fit_durations(timed: DataFrame) -> DurationModel:
     per_row = F.when(rows > 0, F.greatest(seconds - fleet_overhead, F.lit(0.0)) / rows)
     # In a small run the cost of the rows drowns in the overhead's noise.
     fleet_per_row = timed.where(rows >= F.lit(typical)).agg(_quantile(per_row)).first()[0]
-    jobs = timed.groupBy(JOB).agg(F.least(_quantile(seconds), fleet_overhead).alias("_overhead"), _quantile(per_row).alias("_per_row"))
+    jobs = timed.groupBy(JOB).agg(
+        F.least(_quantile(seconds), fleet_overhead).alias("_overhead"),
+        _quantile(per_row).alias("_per_row"),
+    )
     return DurationModel(overhead, fleet_per_row or 0.0, jobs)
 
 
@@ -64,11 +69,12 @@ def forecast_volumes(history: DataFrame, first_day: date, days: int = 7, min_his
     On a log scale, a job has one level for working days and one for weekends, and the whole fleet shares one trend,
     which is the median change from a day to the same day a week later.
     """
-    day, is_weekend = F.datediff("load_date", F.lit(first_day)), F.weekday("load_date") >= 5
+    is_weekend = F.weekday("load_date") >= calendar.SATURDAY
     known = history.select(*JOB, "load_date", F.log1p("actual_rows").alias("volume"))
     week_ago = known.select(*JOB, F.date_add("load_date", 7).alias("load_date"), F.col("volume").alias("earlier"))
-    weekly_change = known.join(week_ago, [*JOB, "load_date"]).agg(_quantile(F.col("volume") - F.col("earlier"))).first()[0]
-    trend = day * (weekly_change or 0.0) / 7
+    week_apart = known.join(week_ago, [*JOB, "load_date"])
+    weekly_change = week_apart.agg(_quantile(F.col("volume") - F.col("earlier"))).first()[0] or 0.0
+    trend = F.datediff("load_date", F.lit(first_day)) * weekly_change / 7
 
     # A job has one row per day here, so exact medians are cheap.
     level = F.col("volume") - trend

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import first_label_that_holds
 from landfall.functions.times import time_literal
 from landfall.operators.joins import skew_join
 from landfall.operators.ordered import Running, slice_by_range, with_preceding, with_running
@@ -26,7 +25,8 @@ def counted_successes(runs: DataFrame) -> DataFrame:
 def latest_state(specs: DataFrame, runs: DataFrame, stale_before: datetime) -> DataFrame:
     """Per job: its last success, the cursor to fall back on, its failures since, and whether it ``is_stale``."""
     place = F.struct(*RUN_ORDER)
-    last = succeeded(runs).groupBy(JOB).agg(
+    successes = succeeded(runs)
+    last = successes.groupBy(JOB).agg(
         F.max(place).alias("last"),
         F.max_by("cursor_value", F.when(F.col("cursor_value").isNotNull(), place)).alias("saved_cursor"),
     )
@@ -40,7 +40,7 @@ def latest_state(specs: DataFrame, runs: DataFrame, stale_before: datetime) -> D
             F.col("last.run_id").alias("last_run_id"),
             F.col("last.started_at").alias("last_success_at"),
             F.coalesce("saved_cursor", "cursor_start").alias("fallback_cursor"),
-            F.coalesce("count", F.lit(0)).alias("failures_since"),
+            F.zeroifnull("count").alias("failures_since"),
             F.coalesce(F.col("last.started_at") < time_literal(stale_before), F.lit(True)).alias("is_stale"),
         )
     )
@@ -55,8 +55,11 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
     lasts = F.col("finished_at") > F.col("started_at")
     start = F.struct(F.col("started_at").alias("at"), F.lit(True).alias("is_start"))
     end = F.struct(F.col("finished_at").alias("at"), F.lit(False).alias("is_start"))
-    events = runs.select(*JOB, *RUN_ORDER, "finished_at", F.inline(F.when(lasts, F.array(start, end)).otherwise(F.array(start))))
-    order, is_start = ["at", "is_start", "run_id"], F.col("is_start")
+    own_events = F.when(lasts, F.array(start, end)).otherwise(F.array(start))
+    events = runs.select(*JOB, *RUN_ORDER, "finished_at", F.inline(own_events))
+
+    is_start = F.col("is_start")
+    order = ["at", "is_start", "run_id"]
     swept = with_running(
         slice_by_range(events, JOB, order),
         JOB,
@@ -66,8 +69,9 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
         # Of all runs that end later, the first to start is an open one whenever there is any.
         first_open=Running(F.min, F.when(~is_start, F.struct(*RUN_ORDER)), after=True),
     )
-    first_open = F.col("first_open.run_id").alias("first_open_run_id")
-    return swept.where(is_start & (F.col("open_runs") > 0)).select("run_id", "job_id", "open_runs", first_open, "open_until")
+    return swept.where(is_start & (F.col("open_runs") > 0)).select(
+        "run_id", "job_id", "open_runs", F.col("first_open.run_id").alias("first_open_run_id"), "open_until"
+    )
 
 
 def cursor_regressions(runs: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def cursor_regressions(runs: DataFrame) -> DataFrame:
     cursor = F.col("cursor_value")
     saved = succeeded(runs).where(cursor.isNotNull()).select(*JOB, *RUN_ORDER, "finished_at", cursor)
     saved = with_running(slice_by_range(saved, JOB, RUN_ORDER), JOB, RUN_ORDER, previous_high=Running(F.max, cursor))
-    fault = first_label_that_holds({"future": cursor > F.col("finished_at"), "fell_back": cursor < F.col("previous_high")})
+    fault = F.when(cursor > F.col("finished_at"), "future").when(cursor < F.col("previous_high"), "fell_back")
     return saved.select("run_id", "job_id", cursor, "previous_high", fault.alias("fault")).dropna(subset=["fault"])
 
 
@@ -83,7 +87,12 @@ def volume_anomalies(runs: DataFrame, history: int = 7, factor: int = 3) -> Data
     """The runs that wrote over ``factor`` times more, or fewer, rows than the median of the ``history`` before them."""
     counted = counted_successes(runs).select(*JOB, *RUN_ORDER, "rows_written")
     recent = with_preceding(slice_by_range(counted, JOB, RUN_ORDER), JOB, RUN_ORDER, "rows_written", history)
-    judged = recent.where(F.size("preceding") == history).withColumn("usual_rows", F.get(F.sort_array("preceding"), history // 2))
+    # Decimals, since a multiple of a 64-bit count could overflow.
     written, usual = (F.col(name).cast("decimal(19,0)") for name in ("rows_written", "usual_rows"))
-    direction = first_label_that_holds({"high": written > usual * factor, "low": written * factor < usual})
-    return judged.select("run_id", "job_id", "rows_written", "usual_rows", direction.alias("direction")).dropna(subset=["direction"])
+    direction = F.when(written > usual * factor, "high").when(written * factor < usual, "low")
+    return (
+        recent.where(F.size("preceding") == history)
+        .withColumn("usual_rows", F.get(F.sort_array("preceding"), history // 2))
+        .select("run_id", "job_id", "rows_written", "usual_rows", direction.alias("direction"))
+        .dropna(subset=["direction"])
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import labels_that_hold
+from landfall.functions.columns import is_true, labels_that_hold
 from landfall.operators.joins import skew_join
 from landfall.tables.bronze import WRITE_MODES
 
@@ -14,9 +14,10 @@ def spec_faults(specs: DataFrame) -> DataFrame:
     """One row per ``job_id`` and ``fault``, including paths that several jobs claim. Null and empty text mean unset."""
 
     def is_set(name: str) -> Column:
-        return F.coalesce(F.col(name) != "", F.lit(False))
+        return is_true(F.col(name) != "")
 
-    kind, mode = F.coalesce("job_kind", F.lit("")), F.coalesce(F.lower("write_mode"), F.lit(""))
+    kind = F.coalesce("job_kind", F.lit(""))
+    mode = F.coalesce(F.lower("write_mode"), F.lit(""))
     faults = {
         "bad_kind": ~kind.isin(*JOB_KINDS),
         "bad_source": sum(is_set(name).cast("int") for name in ("source_name", "query_text", "query_file")) != 1,
@@ -28,7 +29,7 @@ def spec_faults(specs: DataFrame) -> DataFrame:
     }
     own = specs.select("job_id", F.explode(labels_that_hold(faults)).alias("fault"))
 
-    paths = specs.select("job_id", F.col("target_path").alias("shared_target"), F.col("checkpoint_path").alias("shared_checkpoint"))
-    claims = paths.unpivot("job_id", None, "fault", "path").where(is_set("path"))
+    paths = [F.col("target_path").alias("shared_target"), F.col("checkpoint_path").alias("shared_checkpoint")]
+    claims = specs.unpivot("job_id", paths, "fault", "path").where(is_set("path"))
     contested = claims.groupBy("fault", "path").count().where(F.col("count") > 1)
     return own.union(skew_join(claims, contested, ["fault", "path"], "left_semi").select("job_id", "fault"))

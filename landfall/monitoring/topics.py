@@ -11,7 +11,8 @@ from landfall.operators.profiling import QUANTILE_ACCURACY
 from landfall.sources.messages import PARTITION, POSITION
 
 _WORD_BITS = 6
-_WINDOW_BITS = 18
+# A partition is cut into stretches of two to the power of this many rows, each of which one task sorts.
+_WINDOW_BITS = 16
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
@@ -27,9 +28,10 @@ def offset_gaps(records: DataFrame) -> DataFrame:
         (F.max("msg_offset") + 1).alias("next_offset"),
     )
     holes = F.regexp_extract_all(F.bin("mask"), F.lit("(0+)1"))
-    widest = F.coalesce(F.length(F.array_max(holes)), F.lit(0))
+    widest = F.zeroifnull(F.length(F.array_max(holes)))
     words = words.withColumns({"records": F.bit_count("mask"), "gaps": F.size(holes), "widest_gap": widest})
-    blocks = _join_up(words.withColumn("block", F.shiftright("first_offset", _WORD_BITS + _WINDOW_BITS)), [*PARTITION, "block"])
+    block = F.shiftright("first_offset", _WORD_BITS + _WINDOW_BITS)
+    blocks = _join_up(words.withColumn("block", block), [*PARTITION, "block"])
     return _join_up(blocks, PARTITION).select(
         *PARTITION,
         "records",
@@ -43,9 +45,10 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 
 def late_records(records: DataFrame) -> DataFrame:
-    """Per topic and day, how many distinct records came after a later-stamped one in their partition, and how late."""
-    distinct = records.select(*POSITION, "msg_ts").distinct().withColumn(SLICE, F.shiftright("msg_offset", _WINDOW_BITS))
-    seen = with_running(distinct, PARTITION, ["msg_offset"], newest=Running(F.max, F.col("msg_ts")))
+    """Per topic and day, how many distinct records followed a later-stamped one in their partition, and how late."""
+    distinct = records.select(*POSITION, "msg_ts").distinct()
+    sliced = distinct.withColumn(SLICE, F.shiftright("msg_offset", _WINDOW_BITS))
+    seen = with_running(sliced, PARTITION, ["msg_offset"], newest=Running(F.max, F.col("msg_ts")))
     lateness = F.col("lateness")
     seen = seen.withColumn("lateness", micros_between(F.col("msg_ts"), F.greatest("newest", "msg_ts")))
     return seen.groupBy("topic", F.to_date("msg_ts").alias("msg_date")).agg(
@@ -58,9 +61,10 @@ def late_records(records: DataFrame) -> DataFrame:
 
 
 def ingest_lag(events: DataFrame, event_time: str, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Per day of ``msg_ts``: the ``events``, estimated percentiles of their delay until the message, and its maximum."""
-    lags = events.select(F.to_date("msg_ts").alias("msg_date"), micros_between(F.col(event_time), F.col("msg_ts")).alias("lag"))
-    days = lags.dropna().groupBy("msg_date").agg(
+    """Per day of ``msg_ts``: the ``events``, and estimated percentiles and the maximum of their delay."""
+    lag = micros_between(F.col(event_time), F.col("msg_ts"))
+    lags = events.select(F.to_date("msg_ts").alias("msg_date"), lag.alias("lag")).dropna()
+    days = lags.groupBy("msg_date").agg(
         F.count("*").alias("events"),
         F.percentile_approx("lag", [percent / 100 for percent in percentiles], QUANTILE_ACCURACY).alias("lags"),
         F.max("lag").alias("max_lag_us"),

@@ -5,20 +5,47 @@ Marks travel as text and are cast to the cursor's own type, so neither precision
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
+from pyspark.sql.types import DataType, StructField, TimestampType
 
+from landfall.errors import SourceError
 from landfall.functions.columns import first_label_that_holds, named
 from landfall.functions.times import time_literal, utc_wall_clock
 
 
-def cursor_type(rows: DataFrame, column: str) -> DataType:
-    return rows.select(named(column)).schema[0].dataType
+class Mark(NamedTuple):
+    """A value of a cursor column. With ``lookback_hours``, a load starts that far behind it."""
+
+    column: str
+    value: str
+    lookback_hours: int = 0
+
+    def threshold(self, rows: DataFrame) -> Column:
+        """The mark less the lookback, as a constant of the cursor's type."""
+        value = F.lit(self.value).cast(field_of(rows, self.column).dataType)
+        return value - F.make_dt_interval(hours=F.lit(self.lookback_hours)) if self.lookback_hours else value
+
+    def rows_above(self, rows: DataFrame) -> DataFrame:
+        """The rows strictly above the threshold. Ties and null cursors are left out.
+
+        The constant is cast, never the column, so the condition is pushed into the database or the file scan.
+        """
+        return rows.where(named(self.column) > self.threshold(rows))
+
+
+def field_of(rows: DataFrame, column: str) -> StructField:
+    """A column's own spelling and its type. The name is matched ignoring case, as Spark does."""
+    for field in rows.schema:
+        if field.name.lower() == column.lower():
+            return field
+    raise SourceError(f"there is no column {column} among {', '.join(rows.columns)}")
 
 
 def mark_text(mark: Column, data_type: DataType) -> Column:
+    """A cursor value as the text that casts back to it in any session."""
     if isinstance(data_type, TimestampType):
         return F.concat(utc_wall_clock(mark).cast("string"), F.lit("Z"))
     return mark.cast("string")
@@ -26,18 +53,7 @@ def mark_text(mark: Column, data_type: DataType) -> Column:
 
 def greatest_cursor(rows: DataFrame, column: str) -> str | None:
     """The column's maximum as text, or ``None`` if it has no value."""
-    return rows.agg(mark_text(F.max(named(column)), cursor_type(rows, column))).first()[0]
-
-
-def past_mark(rows: DataFrame, column: str, mark: str, lookback_hours: int = 0) -> DataFrame:
-    """The rows strictly above the mark, less the lookback. Ties and null cursors are left out.
-
-    The literal is cast, never the column, so the condition is pushed into the database or the file scan.
-    """
-    bound = F.lit(mark).cast(cursor_type(rows, column))
-    if lookback_hours:
-        bound -= F.make_dt_interval(hours=F.lit(lookback_hours))
-    return rows.where(named(column) > bound)
+    return rows.agg(mark_text(F.max(named(column)), field_of(rows, column).dataType)).first()[0]
 
 
 def missed_rows(rows: DataFrame, cursor: str, visible_at: str, runs: Sequence[datetime], start: datetime) -> DataFrame:
@@ -48,10 +64,10 @@ def missed_rows(rows: DataFrame, cursor: str, visible_at: str, runs: Sequence[da
     """
     first_run = sum(((named(visible_at) >= time_literal(run)).cast("int") for run in runs), F.lit(1))
     rows = rows.withColumn("first_run", first_run)
-    peaks = dict(rows.groupBy("first_run").agg(F.max(named(cursor))).collect())
+    peak_of_run = dict(rows.groupBy("first_run").agg(F.max(named(cursor))).collect())
     marks = [start]
     for run_no in range(1, len(runs) + 1):
-        marks.append(max(marks[-1], peaks.get(run_no) or start))
+        marks.append(max(marks[-1], peak_of_run.get(run_no) or start))
 
     value, mark = named(cursor), F.col("mark")
     reasons = {
@@ -60,5 +76,8 @@ def missed_rows(rows: DataFrame, cursor: str, visible_at: str, runs: Sequence[da
         "tie": value == mark,
         "late": value < mark,
     }
-    rows = rows.withColumn("mark", F.element_at(F.array(*map(time_literal, marks)), F.col("first_run")))
-    return rows.where(value.isNull() | (value <= mark)).withColumn("reason", first_label_that_holds(reasons))
+    return (
+        rows.withColumn("mark", F.element_at(F.array(*map(time_literal, marks)), F.col("first_run")))
+        .where(value.isNull() | (value <= mark))
+        .withColumn("reason", first_label_that_holds(reasons))
+    )

@@ -26,12 +26,13 @@ class Extracts:
         self.key = list(key)
         self.version_column = version_column
         self.attributes = [name for name in rows.columns if name not in (*key, version_column)]
-        if versions is not None:
-            self.versions = list(versions)
+        self._given_versions = versions
 
     @cached_property
     def versions(self) -> list[Any]:
         """The version column's values, oldest first. Pass them in where an extract may be empty."""
+        if self._given_versions is not None:
+            return list(self._given_versions)
         found = self.rows.select(named(self.version_column)).distinct().take(MAX_EXTRACTS + 1)
         if len(found) > MAX_EXTRACTS:
             raise SourceError(f"{self.version_column} has over {MAX_EXTRACTS} values, so it does not name extracts")
@@ -44,6 +45,7 @@ class Extracts:
         return self.rows.where(named(self.version_column) == self.versions[position])
 
     def require_unique_keys(self) -> None:
+        """Raise ``DuplicateKeyError`` if an extract holds a key twice."""
         counts = self.rows.groupBy(all_named([*self.key, self.version_column])).agg(F.count("*").alias("_rows"))
         if repeated := counts.where(F.col("_rows") > 1).drop("_rows").first():
             raise DuplicateKeyError(f"an extract holds a key twice: {repeated.asDict()}")
@@ -105,7 +107,7 @@ class Extracts:
         return F.get(self._version_list(), number.cast("int"))
 
     def _with_neighbours(self) -> DataFrame:
-        """Each row's ``_state``, its ``_previous`` one if the extract before has the key, and whether it ``_vanishes``."""
+        """Each row's ``_state``, its key's ``_previous`` one in the extract before, and whether it ``_vanishes``."""
         number = F.col("_number")
         in_order = Window.partitionBy(all_named(self.key)).orderBy(number)
         numbered = self.rows.select(
@@ -116,27 +118,3 @@ class Extracts:
         previous = F.when(F.lag(number).over(in_order) == number - 1, F.lag("_state").over(in_order))
         vanishes = F.lead(number, 1, len(self.versions)).over(in_order) > number + 1
         return numbered.withColumns({"_previous": previous, "_vanishes": vanishes})
-
-
-def reconcile(source: DataFrame, copy: DataFrame, key: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
-    """Compare a copy with its source, per partition: rows on each side, and those missing, extra or differing.
-
-    Only a digest of each row's other columns is shuffled. A row that moved counts in both of its partitions.
-    """
-    place = [*partition_by, *key]
-    compared = F.struct(*all_named(name for name in source.columns if name not in place))
-    exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    digest = F.unhex(F.sha2(F.to_json(compared, exact_times), 256))
-    sides = source.select(*all_named(place), digest.alias("_source")).unionByName(
-        copy.select(*all_named(place), digest.alias("_copy")), allowMissingColumns=True
-    )
-    paired = sides.groupBy(all_named(place)).agg(F.max("_source").alias("_source"), F.max("_copy").alias("_copy"))
-    in_source, in_copy = F.col("_source"), F.col("_copy")
-    return paired.groupBy(all_named(partition_by)).agg(
-        F.count(in_source).alias("source_rows"),
-        F.count(in_copy).alias("bronze_rows"),
-        F.count_if(in_copy.isNull()).alias("missing"),
-        F.count_if(in_source.isNull()).alias("extra"),
-        F.count_if(in_source != in_copy).alias("differing"),
-        F.bool_and(in_source.eqNullSafe(in_copy)).alias("in_sync"),
-    )

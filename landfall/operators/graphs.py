@@ -4,16 +4,29 @@ Every iteration is written to the workspace, which cuts the lineage, lets a lost
 and yields the figures that decide when to stop.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import PAIRS_PER_TASK, key_sizes, skew_join, spread_join
-from landfall.workspace import materialize, measure
+from landfall.workspace import LoopState, Measured, materialize
 
 # How many paths per edge may be listed before a graph counts as too densely connected for that.
 PATHS_PER_EDGE = 64
 
 
+class Reachability(NamedTuple):
+    """``pairs`` says which ``src`` reaches which ``dst``. In it, a node of ``rings`` goes by the name of its ring."""
+
+    rings: DataFrame | None
+    pairs: DataFrame
+
+    def merged(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows with the nodes of one column named as they are in ``pairs``."""
+        return rows if self.rings is None else _merge_nodes(rows, column, self.rings)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its component's smallest node, for every node with an edge to another.
 
@@ -25,46 +38,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def with_least(links: DataFrame) -> DataFrame:
         return skew_join(links, links.groupBy("src").agg(F.least(F.min(dst), src).alias("least")), ["src"])
 
-    def is_forest_of_stars(links: DataFrame) -> bool:
-        ends = links.select(src.alias("node"), F.lit(1).alias("outgoing")).union(links.select(dst, F.lit(0)))
-        return ends.groupBy("node").agg(F.sum("outgoing").alias("out"), F.count("*").alias("all")).where("out > 0 AND all > 1").isEmpty()
-
-    # Edges always point from the greater node to the smaller.
-    edges = edges.where(src != dst).select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst"))
-    edges = materialize(edges.distinct())
-    while not is_forest_of_stars(edges):
+    state = LoopState()
+    downward = edges.select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst"))
+    edges = state.save(downward.where(src != dst).distinct()).rows
+    while not _is_forest_of_stars(edges):
         both_ways = edges.union(edges.select(dst, src))
         large = with_least(both_ways).where(dst > src).select(dst.alias("src"), least.alias("dst"))
         small = with_least(large).select(F.explode(F.array(src, dst)).alias("src"), least.alias("dst"))
-        edges = materialize(small.where(src != dst).distinct())
+        edges = state.save(small.where(src != dst).distinct()).rows
     return edges.union(edges.select(dst, dst).distinct()).toDF("node", "component")
 
 
 def shortest_paths(edges: DataFrame, paths_per_edge: int | None = None) -> DataFrame | None:
     """``src``, ``dst`` and the fewest ``hops``, at least one, for every pair that a path connects.
 
-    Each iteration doubles the length covered by extending only the longest known paths. With ``paths_per_edge``, gives
-    up and returns ``None`` before any iteration that would list more paths than that.
+    Each iteration doubles the length covered by extending only the longest known paths. With ``paths_per_edge``, it
+    returns ``None`` rather than start an iteration that would list more paths than that.
     """
+    state, hops = LoopState(), F.col("hops")
 
-    def settle(paths: DataFrame, span: int) -> tuple[DataFrame, int, int]:
-        shortest = paths.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        written, figures = measure(shortest, total=F.count("*"), longest=F.count_if(F.col("hops") == span))
-        return written, figures["total"], figures["longest"]
+    def keep_shortest(paths: DataFrame, span: int) -> Measured:
+        shortest = paths.groupBy("src", "dst").agg(F.min(hops).alias("hops"))
+        return state.save(shortest, paths=F.count("*"), longest=F.count_if(hops == span))
 
     span = 1
-    paths, total, longest = settle(edges.select("src", "dst", F.lit(1).alias("hops")), span)
-    budget = None if paths_per_edge is None else paths_per_edge * total
-    while longest:
-        heads = paths.where(F.col("hops") == span).select("src", F.col("dst").alias("via"))
+    paths, counts = keep_shortest(edges.select("src", "dst", F.lit(1).alias("hops")), span)
+    budget = float("inf") if paths_per_edge is None else paths_per_edge * counts["paths"]
+    while counts["longest"]:
+        heads = paths.where(hops == span).select("src", F.col("dst").alias("via"))
         tails = paths.withColumnRenamed("src", "via")
-        most = longest * total
-        if budget is not None and total + most > budget:
-            most = key_sizes(heads, tails, ["via"]).agg(F.sum("pairs")).first()[0]
-            if total + most > budget:
-                return None
-        joined = spread_join(heads, tails, ["via"]) if most > PAIRS_PER_TASK else heads.join(tails, "via")
-        paths, total, longest = settle(paths.union(joined.select("src", "dst", F.col("hops") + span)), 2 * span)
+        # The counts bound the join's size for free. Only where that bound is too loose is the size worked out.
+        at_most = counts["longest"] * counts["paths"]
+        if counts["paths"] + at_most > budget:
+            at_most = key_sizes(heads, tails, ["via"]).agg(F.sum("pairs")).first()[0]
+        if counts["paths"] + at_most > budget:
+            return None
+        joined = spread_join(heads, tails, ["via"]) if at_most > PAIRS_PER_TASK else heads.join(tails, "via")
+        paths, counts = keep_shortest(paths.union(joined.select("src", "dst", hops + span)), 2 * span)
         span *= 2
     return paths
 
@@ -73,71 +83,82 @@ def rings(edges: DataFrame, paths_per_edge: int = PATHS_PER_EDGE) -> DataFrame:
     """``node`` and ``ring`` for every node on a cycle; ``ring`` is the smallest node that it mutually reaches.
 
     A sparse hierarchy's paths are listed in a few iterations. Where that would be quadratic, as in one huge ring,
-    labels are propagated instead, which takes more iterations but only linear space.
+    labels are propagated instead, which takes more iterations but only linear space. Both ways are exact.
     """
     paths = shortest_paths(edges, paths_per_edge)
     if paths is None:
         return _rings_by_labels(edges)
-    mutual = paths.join(paths.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"], "left_semi")
+    backward = paths.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    mutual = paths.join(backward, ["src", "dst"], "left_semi")
     return mutual.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("ring"))
 
 
-def reachability(edges: DataFrame, paths_per_edge: int = PATHS_PER_EDGE) -> tuple[DataFrame, DataFrame]:
-    """Who reaches whom, as ``(merged, pairs)``, without listing the pairs inside a huge ring.
-
-    ``merged`` maps some nodes to the ``ring`` that stands for them, and ``pairs`` holds ``src`` and ``dst`` after
-    ``merge_nodes`` with it.
-    """
+def reachability(edges: DataFrame, paths_per_edge: int = PATHS_PER_EDGE) -> Reachability:
+    """Who reaches whom. If that takes too many pairs, each ring is first merged into one node."""
     if (paths := shortest_paths(edges, paths_per_edge)) is not None:
-        return paths.select(F.col("src").alias("node"), F.col("dst").alias("ring")).limit(0), paths.drop("hops")
-    merged = materialize(_rings_by_labels(edges))
-    return merged, shortest_paths(merge_nodes(merge_nodes(edges, "src", merged), "dst", merged)).drop("hops")
+        return Reachability(None, paths.drop("hops"))
+    found = materialize(_rings_by_labels(edges))
+    between_rings = _merge_nodes(_merge_nodes(edges, "src", found), "dst", found)
+    return Reachability(found, shortest_paths(between_rings).drop("hops"))
 
 
-def merge_nodes(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their ring, where they have one."""
-    joined = skew_join(rows, merged.withColumnRenamed("node", column), [column], "left")
+def _merge_nodes(rows: DataFrame, column: str, ring_of: DataFrame) -> DataFrame:
+    joined = skew_join(rows, ring_of.withColumnRenamed("node", column), [column], "left")
     return joined.withColumn(column, F.coalesce("ring", column)).select(rows.columns)
 
 
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to another has no further edge."""
+    ends = edges.select("src", F.lit(True)).union(edges.select("dst", F.lit(False))).toDF("node", "points")
+    nodes = ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
+
+
 def _rings_by_labels(edges: DataFrame) -> DataFrame:
     """Label each node with the first node, in a hashed order, that it reaches and the first that reaches it.
 
     Where both are one node, it lies on that node's ring. An edge between different labels lies on no ring. Dropping
     both kinds splits the graph, and the rest is labelled again.
     """
-    src, dst = F.col("src"), F.col("dst")
-    open_edges, figures = measure(edges.select(src, dst).where(src != dst).distinct(), left=F.count("*"))
-    found = edges.where(src == dst).select(src.alias("node"), F.lit(None).cast(edges.schema["src"].dataType).alias("label"))
-    while figures["left"]:
+    src, dst, ahead, behind = F.col("src"), F.col("dst"), F.col("ahead"), F.col("behind")
+    no_label = F.lit(None).cast(edges.schema["src"].dataType)
+    found = edges.where(src == dst).select(src.alias("node"), no_label.alias("label"))
+
+    state = LoopState()
+    open_edges, counts = state.save(edges.select(src, dst).where(src != dst).distinct(), edges=F.count("*"))
+    while counts["edges"]:
         labels = _first_reached(open_edges)
-        settled = labels.where((F.col("ahead") == F.col("behind")) & (F.col("ahead") != F.col("node")))
-        found = found.union(settled.select(F.explode(F.array("node", "ahead")), "ahead"))
-        unsettled = labels.where(F.col("ahead") != F.col("behind"))
+        settled = labels.where((ahead == behind) & (ahead != F.col("node")))
+        found = found.union(settled.select(F.explode(F.array("node", ahead)), ahead))
+        unsettled = labels.where(ahead != behind)
         alike = skew_join(open_edges, unsettled.withColumnRenamed("node", "src"), ["src"])
         alike = skew_join(alike, unsettled.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"])
-        open_edges, figures = measure(alike.select(src, dst), left=F.count("*"))
+        open_edges, counts = state.save(alike.select(src, dst), edges=F.count("*"))
+
     members = found.groupBy("node").agg(F.coalesce(F.max("label"), "node").alias("label"))
     return skew_join(members, members.groupBy("label").agg(F.min("node").alias("ring")), ["label"]).drop("label")
 
 
 def _first_reached(edges: DataFrame) -> DataFrame:
-    """Per ``node``, the first node in hashed order among those ``ahead`` of it and those ``behind`` it, itself included."""
+    """Per ``node``, the first node in hashed order ``ahead`` of it and ``behind`` it. Either may be itself."""
+    label = F.col("label")
+    first_label = F.min_by(label, F.struct(F.xxhash64(label), label))
+
+    def label_going(forward: bool) -> Column:
+        return F.max(F.when(F.col("forward") == forward, label))
 
-    def first(node: Column) -> Column:
-        return F.min_by(node, F.struct(F.xxhash64(node), node))
+    steps = edges.select(F.lit(True).alias("forward"), F.col("src").alias("node"), F.col("dst").alias("label"))
+    steps = steps.union(edges.select(F.lit(False), "dst", "src"))
+    nodes = steps.select("forward", F.explode(F.array("node", label)).alias("node")).distinct()
 
-    forward = edges.select(F.lit(True).alias("forward"), F.col("src").alias("node"), F.col("dst").alias("label"))
-    steps = forward.union(edges.select(F.lit(False), "dst", "src"))
-    labels, changed = steps.select("forward", F.explode(F.array("node", "label")).alias("node")).distinct(), True
-    labels = materialize(labels.withColumn("label", F.col("node")))
-    while changed:
+    state = LoopState()
+    labels, counts = state.save(nodes.withColumn("label", F.col("node")), changed=F.count("*"))
+    while counts["changed"]:
+        labels = labels.drop("before")
         # Besides its neighbours, a node asks the node that its label names, which lets labels leap along long paths.
         asked = steps.union(labels).withColumnRenamed("label", "asked")
         answers = skew_join(asked, labels.withColumnRenamed("node", "asked"), ["forward", "asked"]).drop("asked")
-        offers = labels.withColumn("before", F.col("label")).unionByName(answers, allowMissingColumns=True)
-        best = offers.groupBy("forward", "node").agg(first(F.col("label")).alias("label"), F.max("before").alias("before"))
-        labels, figures = measure(best, changed=F.count_if(F.col("label") != F.col("before")))
-        labels, changed = labels.drop("before"), figures["changed"]
-    ahead, behind = (F.max(F.when(F.col("forward") == way, F.col("label"))) for way in (True, False))
-    return labels.groupBy("node").agg(ahead.alias("ahead"), behind.alias("behind"))
+        offers = labels.withColumn("before", label).unionByName(answers, allowMissingColumns=True)
+        best = offers.groupBy("forward", "node").agg(first_label.alias("label"), F.max("before").alias("before"))
+        labels, counts = state.save(best, changed=F.count_if(label != F.col("before")))
+    return labels.groupBy("node").agg(label_going(True).alias("ahead"), label_going(False).alias("behind"))

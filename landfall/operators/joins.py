@@ -2,18 +2,16 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from landfall.frames import small_frame
 from landfall.functions.columns import all_named, named
 
 PAIRS_PER_TASK = 5_000_000
 MAX_HOT_KEYS = 10_000
 _MAX_TASKS = 100_000
-_MASK_BITS = 62
 _KEY_HASH = "_key_hash"
 
 
@@ -22,7 +20,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
 
     Spark splits a skewed join only if both sides come straight from the join's own shuffles, and nothing later relies
     on its partitioning. An aggregation by the same key, before or after, silently rules that out. Joining on the key's
-    hash as well gives the join a partitioning of its own. A small side is still broadcast.
+    hash as well gives the join a partitioning of its own. A side that turns out small is still broadcast.
     """
     left, right = _with_key_hash(left, right, on)
     return left.join(right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
@@ -38,78 +36,68 @@ def without_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str], *, un
     return _filter_by_key(rows, others, key, "left_anti", unique)
 
 
+def with_group_size(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the number of rows that share each row's non-null key. A window would sort a hot key in one task."""
+    return skew_join(rows, rows.groupBy(all_named(key)).agg(F.count("*").alias(name)), key)
+
+
 def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Per key, ``left_rows``, ``right_rows`` and the ``pairs`` that joining them would give."""
+    is_left = F.col("is_left")
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    sizes = sides.groupBy(*on).agg(F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows"))
+    sizes = sides.groupBy(*on).agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
     return sizes.withColumn("pairs", F.col("left_rows").cast("double") * F.col("right_rows"))
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+def spread_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """An inner many-to-many join whose output is spread over tasks.
 
     Adaptive execution sees only a join's input, and a key with few rows can still give a huge number of pairs. So
     keys are counted first, and each hot key's rectangle of pairs is cut into tiles that go to different tasks. Only the
     ``MAX_HOT_KEYS`` hottest are tiled, which bounds the broadcast; all other keys are joined whole.
     """
+    spark = left.sparkSession
     hashed_left, hashed_right = _with_key_hash(left, right, on)
-    sizes = key_sizes(hashed_left, hashed_right, [_KEY_HASH]).withColumn("work", F.greatest("pairs", "left_rows", "right_rows"))
-    hot = sizes.where(F.col("work") > pairs_per_task).orderBy(F.desc("work")).take(MAX_HOT_KEYS)
-    if not hot:
+    hot_keys = (
+        key_sizes(hashed_left, hashed_right, [_KEY_HASH])
+        .withColumn("work", F.greatest("pairs", "left_rows", "right_rows"))
+        .where(F.col("work") > pairs_per_task)
+        .orderBy(F.desc("work"))
+        .take(MAX_HOT_KEYS)
+    )
+    if not hot_keys:
         return skew_join(left, right, on)
 
-    grids = []
-    for size in hot:
-        tiles = math.ceil(size.work / pairs_per_task)
-        rows = min(tiles, math.ceil(math.sqrt(tiles * max(size.left_rows, 1) / max(size.right_rows, 1))))
-        grids.append((size[_KEY_HASH], rows, math.ceil(tiles / rows)))
-    grid = F.broadcast(left.sparkSession.createDataFrame(grids, f"{_KEY_HASH} long, _rows long, _columns long"))
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row goes to one strip of its key's grid, and is copied to every tile of that strip."""
-        strip = F.pmod(F.xxhash64(*all_named(side.columns)), F.coalesce(f"{own}s", F.lit(1)))
-        across = F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}s", F.lit(1)) - 1))
-        return side.join(grid, _KEY_HASH, "left").withColumn(own, strip).withColumn(other, across).drop(*grid.columns)
+    shapes = [(size[_KEY_HASH], *_grid_shape(size, pairs_per_task)) for size in hot_keys]
+    grids = F.broadcast(small_frame(spark, shapes, f"{_KEY_HASH} long, _row_count long, _column_count long"))
+    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, min(_MAX_TASKS, sum(rows * columns for _, rows, columns in shapes)))
 
     tile = [*on, "_row", "_column"]
-    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(usual_tasks, min(_MAX_TASKS, sum(rows * columns for _, rows, columns in grids)))
-    spread = tiled(hashed_left, "_row", "_column").repartition(tasks, *tile)
-    return spread.join(tiled(hashed_right, "_column", "_row"), tile).drop("_row", "_column")
+    left_tiles = _tiled(hashed_left, grids, own="_row", other="_column").repartition(tasks, *tile)
+    right_tiles = _tiled(hashed_right, grids, own="_column", other="_row").repartition(tasks, *tile)
+    return left_tiles.join(right_tiles, tile).drop("_row", "_column")
 
 
-def count_reached(holders: DataFrame, targets: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
-    """For ``(holder, via)`` and ``(via, target)`` rows, the exact number of distinct targets ``reached`` per holder.
+def _grid_shape(size: Row, pairs_per_task: int) -> tuple[int, int]:
+    """The rows and columns of a hot key's grid. Square tiles copy the fewest input rows."""
+    tiles = math.ceil(size.work / pairs_per_task)
+    rows = min(tiles, math.ceil(math.sqrt(tiles * max(size.left_rows, 1) / max(size.right_rows, 1))))
+    return rows, math.ceil(tiles / rows)
 
-    Listing the pairs behind a ``via`` that many holders and many targets share would be quadratic. The heaviest ones
-    become bits of a mask instead, and are counted between classes of equal masks; only the others' pairs are listed.
-    """
-    sizes = key_sizes(holders, targets, ["via"]).where(F.col("pairs") > pairs_per_task)
-    heavy = [size.via for size in sizes.orderBy(F.desc("pairs")).take(_MASK_BITS)]
-    if not heavy:
-        return skew_join(holders, targets, ["via"]).groupBy("holder").agg(F.count_distinct("target").alias("reached"))
-
-    bits = F.lit([1 << position for position in range(len(heavy))]).cast("array<bigint>")
-    bit = F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(heavy), bits), "via"), F.lit(0))
-    holder_masks = holders.groupBy("holder").agg(F.bit_or(bit).alias("held"))
-    target_masks = targets.groupBy("target").agg(F.bit_or(bit).alias("needed"))
-    shared = F.col("held").bitwiseAND(F.col("needed"))
-
-    def each_bit(classes: DataFrame, mask: str) -> DataFrame:
-        return classes.withColumn("bit", F.explode(F.filter(bits, lambda one: one.bitwiseAND(F.col(mask)) != 0)))
-
-    holder_classes = each_bit(holder_masks.select("held").distinct(), "held")
-    target_classes = each_bit(target_masks.groupBy("needed").count(), "needed")
-    class_pairs = spread_join(holder_classes, target_classes, ["bit"], pairs_per_task)
-    # Two classes that share several bits are counted at the lowest.
-    per_class = class_pairs.where(F.col("bit") == shared.bitwiseAND(-shared)).groupBy("held").agg(F.sum("count").alias("count"))
-    through_heavy = skew_join(holder_masks, per_class, ["held"]).select("holder", "count")
-
-    light_holders = skew_join(holders.where(bit == 0), holder_masks, ["holder"])
-    light_targets = skew_join(targets.where(bit == 0), target_masks, ["target"])
-    light_pairs = spread_join(light_holders, light_targets, ["via"], pairs_per_task).where(shared == 0)
-    through_light = light_pairs.groupBy("holder").agg(F.count_distinct("target").alias("count"))
-    return through_heavy.union(through_light).groupBy("holder").agg(F.sum("count").alias("reached"))
+
+def _tiled(side: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame:
+    """Each row goes to one strip of its key's grid, and is copied to every tile of that strip."""
+    strips = F.coalesce(f"{own}_count", F.lit(1))
+    tiles_per_strip = F.coalesce(f"{other}_count", F.lit(1))
+    return (
+        side.join(grids, _KEY_HASH, "left")
+        .withColumn(own, F.pmod(F.xxhash64(*all_named(side.columns)), strips))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), tiles_per_strip - 1)))
+        .drop(*grids.columns)
+    )
 
 
 def _with_key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -123,5 +111,5 @@ def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how:
     keys = others.select(all_named(key))
     rows, keys = _with_key_hash(rows, keys if unique else keys.distinct(), key)
     twins = {name: f"_other_{number}" for number, name in enumerate([*key, _KEY_HASH])}
-    equal: list[Column] = [named(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return rows.join(keys.toDF(*twins.values()), reduce(and_, equal), how).drop(_KEY_HASH)
+    equal = [named(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    return rows.join(keys.toDF(*twins.values()), equal, how).drop(_KEY_HASH)

@@ -7,10 +7,10 @@ A window partitioned by key sorts each key in a single task. Here a key's rows a
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import all_named
+from landfall.functions.columns import aliased, all_named
 from landfall.workspace import materialize
 
 SLICE = "_slice"
@@ -23,32 +23,38 @@ class Running(NamedTuple):
     value: Column
     after: bool = False
 
+    def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        # A frame that ends at the partition's last row would be evaluated in quadratic time, so sort the other way.
+        ordering = [F.desc(name) if self.after else F.asc(name) for name in order]
+        others = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(value).over(others)
+
+    def combine(self, one: Column, other: Column) -> Column:
+        """The figure over two sets of rows, either of which may be empty."""
+        if self.aggregate is F.sum:
+            return F.coalesce(one + other, one, other)
+        return {F.min: F.least, F.max: F.greatest}[self.aggregate](one, other)
+
+
+def in_range_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut rows into slices of about equal size, whatever their keys. The cut is sampled anew by each use."""
+    return rows.repartitionByRange(*key, *order).withColumn(SLICE, F.spark_partition_id())
+
 
 def slice_by_range(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut rows into slices of about equal size, whatever their keys. Written down, so the cut is made only once."""
-    return materialize(rows.repartitionByRange(*key, *order).withColumn(SLICE, F.spark_partition_id()))
+    """``in_range_slices``, written down so that every use sees the same cut."""
+    return materialize(in_range_slices(rows, key, order))
 
 
 def with_running(sliced: DataFrame, key: Sequence[str], order: Sequence[str], **figures: Running) -> DataFrame:
     """Add running figures per non-null key. Each is null where no row precedes, or follows."""
-
-    def others(partition: Sequence[str], by: Sequence[str], after: bool) -> WindowSpec:
-        # A frame that ends at the partition's last row would be evaluated in quadratic time, so sort the other way.
-        ordering = [F.desc(name) if after else F.asc(name) for name in by]
-        return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-
-    totals, carried, running = [], [], {}
-    for name, (aggregate, value, after) in figures.items():
-        totals.append(aggregate(value).alias(name))
-        carried.append(aggregate(F.col(name)).over(others(key, [SLICE], after)).alias(f"_carried_{name}"))
-        inside, outside = aggregate(value).over(others([*key, SLICE], order, after)), F.col(f"_carried_{name}")
-        if aggregate is F.sum:
-            running[name] = F.coalesce(inside + outside, inside, outside)
-        else:
-            running[name] = {F.min: F.least, F.max: F.greatest}[aggregate](inside, outside)
-    summaries = sliced.groupBy(*key, SLICE).agg(*totals).select(*key, SLICE, *carried)
-    result = sliced.join(summaries, [*key, SLICE]).withColumns(running)
-    return result.drop(SLICE, *(f"_carried_{name}" for name in figures))
+    totals, carried, running = {}, {}, {}
+    for name, figure in figures.items():
+        totals[name] = figure.aggregate(figure.value)
+        carried[f"_carried_{name}"] = figure.over(F.col(name), key, [SLICE])
+        running[name] = figure.combine(figure.over(figure.value, [*key, SLICE], order), F.col(f"_carried_{name}"))
+    summaries = sliced.groupBy(*key, SLICE).agg(*aliased(totals)).select(*key, SLICE, *aliased(carried))
+    return sliced.join(summaries, [*key, SLICE]).withColumns(running).drop(SLICE, *carried)
 
 
 def with_preceding(sliced: DataFrame, key: Sequence[str], order: Sequence[str], value: str, count: int) -> DataFrame:
@@ -64,9 +70,13 @@ def with_preceding(sliced: DataFrame, key: Sequence[str], order: Sequence[str],
             "_is_tail": F.lead(SLICE, count).over(in_slice).isNull(),
         }
     )
-    across = Window.partitionBy(*key).orderBy(*order).rowsBetween(-count, -1)
-    edges = rows.where(F.col("_is_head") | F.col("_is_tail")).withColumn("preceding", F.collect_list(value).over(across))
-    return rows.where(~F.col("_is_head")).union(edges.where("_is_head")).drop(SLICE, "_is_head", "_is_tail")
+    across_slices = Window.partitionBy(*key).orderBy(*order).rowsBetween(-count, -1)
+    heads = (
+        rows.where(F.col("_is_head") | F.col("_is_tail"))
+        .withColumn("preceding", F.collect_list(value).over(across_slices))
+        .where("_is_head")
+    )
+    return rows.where(~F.col("_is_head")).union(heads).drop(SLICE, "_is_head", "_is_tail")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from landfall.functions.columns import named
 _HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
+_TRACKED_PER_REPORTED_KEY = 25
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -24,7 +25,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(named(name).isNull()).alias("null_count"),
+            (F.count("*") - F.count(named(name))).alias("null_count"),
             F.hll_sketch_estimate(distinct_sketch(named(name))).alias("distinct_estimate"),
         )
         for name in rows.columns
@@ -33,7 +34,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def split_bounds(rows: DataFrame, column: str, ranges: int) -> DataFrame:
-    """The ``upper_bound`` of each but the last of ``ranges`` evenly filled ranges; no rows if the column has no value."""
+    """The ``upper_bound`` of each but the last of ``ranges`` evenly filled ranges; none if the column has no value."""
     value = named(column)
     summary = rows.agg(
         F.percentile_approx(value, [cut / ranges for cut in range(1, ranges)], QUANTILE_ACCURACY).alias("bounds"),
@@ -45,31 +46,42 @@ def split_bounds(rows: DataFrame, column: str, ranges: int) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, by: Sequence[str], key: Column, share: float) -> DataFrame:
-    """Per ``by`` group, each ``key`` that holds ``share`` of the non-null keys, with its ``estimate`` and their ``total``.
+    """Per ``by`` group, each ``key`` that holds ``share`` of the keyed rows, with its ``estimate`` and their ``total``.
 
     The sketch tracks enough keys to be off by under a tenth of ``share``, and keys are reported from three quarters of
     it. So no key at or above the share is missed, and none below half of it appears.
     """
-    wanted = round(2 / share)
-    frequent = F.call_function("approx_top_k", F.col("key"), F.lit(wanted), F.lit(25 * wanted))
-    keyed = rows.select(*by, key.alias("key")).dropna(subset=["key"])
-    found = keyed.groupBy(*by).agg(frequent.alias("keys"), F.count("*").alias("total"))
-    found = found.select(*by, F.inline("keys").alias("key", "estimate"), "total")
-    return found.where(F.col("estimate") >= 0.75 * share * F.col("total"))
+    most_hot_keys = round(2 / share)
+    tracked_keys = _TRACKED_PER_REPORTED_KEY * most_hot_keys
+    frequent = F.call_function("approx_top_k", F.col("key"), F.lit(most_hot_keys), F.lit(tracked_keys))
+    return (
+        rows.select(*by, key.alias("key"))
+        .dropna(subset=["key"])
+        .groupBy(*by)
+        .agg(frequent.alias("keys"), F.count("*").alias("total"))
+        .select(*by, F.inline("keys").alias("key", "estimate"), "total")
+        .where(F.col("estimate") >= 0.75 * share * F.col("total"))
+    )
 
 
 def summarize_loads(rows: DataFrame, load_date: Column, column: str) -> DataFrame:
     """Per daily load, its ``rows`` and a ``sketch`` of one column, to be stored for ``distinct_rollup``."""
-    per_load = rows.groupBy(load_date.alias("load_date"))
-    return per_load.agg(F.lit(column).alias("column_name"), F.count("*").alias("rows"), distinct_sketch(named(column)).alias("sketch"))
+    return rows.groupBy(load_date.alias("load_date")).agg(
+        F.lit(column).alias("column_name"),
+        F.count("*").alias("rows"),
+        distinct_sketch(named(column)).alias("sketch"),
+    )
 
 
 def distinct_rollup(summaries: DataFrame) -> DataFrame:
-    """Per summarized column and load, its distinct values that ``day``, in the trailing ``week``, and in ``total``."""
+    """Per summarized column and load, its distinct values that ``day``, in the trailing ``week``, and in ``total``.
+
+    The window holds one sketch per day, however many rows the loads had.
+    """
     by_day = Window.partitionBy("column_name").orderBy(F.unix_date("load_date"))
 
-    def estimate(days_back: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(days_back, 0)))
+    def since(first_day: int) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(first_day, 0)))
 
-    figures = {"day": F.hll_sketch_estimate("sketch"), "week": estimate(-6), "total": estimate(Window.unboundedPreceding)}
-    return summaries.withColumns(figures).drop("sketch")
+    estimates = {"day": F.hll_sketch_estimate("sketch"), "week": since(-6), "total": since(Window.unboundedPreceding)}
+    return summaries.withColumns(estimates).drop("sketch")

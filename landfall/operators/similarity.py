@@ -5,32 +5,26 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import skew_join, spread_join
+from landfall.operators.joins import skew_join, spread_join, with_group_size
 from landfall.workspace import materialize
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs ``id_a < id_b`` of ``(id, items)`` rows with a Jaccard ``similarity`` of at least ``threshold``.
 
-    Equal sets are first folded into one. Two sets can be similar only if they share one of their few rarest items
-    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), so an item that most sets hold
-    brings no candidates. Every candidate is then compared in full: no pair is missed and none is estimated.
+    Equal sets are first folded into one *kind*. Two kinds can be similar only if they share one of their few rarest
+    items (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), so an item that most sets
+    hold brings no candidates. Every candidate is then compared in full: no pair is missed and none is estimated.
     """
-    items = F.array_sort(F.array_distinct(F.array_compact("items")))
-    sets = sets.select("id", items.alias("items")).where(F.size("items") >= min_size)
-    sets = materialize(sets.withColumn("kind", F.sha2(F.to_json("items"), 256)))
-    kinds = sets.groupBy("kind").agg(F.first("items").alias("items"))
-
-    compared = _candidates(kinds, threshold)
-    for side in "ab":
-        compared = skew_join(compared, kinds.toDF(f"kind_{side}", f"items_{side}"), [f"kind_{side}"])
-    shared, either = F.col("shared"), F.size("items_a") + F.size("items_b") - F.col("shared")
-    compared = compared.withColumn("shared", F.size(F.array_intersect("items_a", "items_b")).cast("long"))
-    similar = compared.where(shared * threshold.denominator >= either * threshold.numerator)
-    similar = similar.select("kind_a", "kind_b", shared, (shared / either).alias("similarity"))
-    repeated = sets.groupBy("kind").agg(F.max(F.size("items")).alias("size"), F.count("*").alias("sets")).where("sets > 1")
-    pairs = similar.union(repeated.select("kind", "kind", "size", F.lit(1.0)))
+    sets = materialize(
+        sets.select("id", F.sort_array(F.array_distinct(F.array_compact("items"))).alias("items"))
+        .where(F.size("items") >= min_size)
+        .withColumn("kind", F.unhex(F.sha2(F.to_json("items"), 256)))
+    )
+    kinds = materialize(sets.groupBy("kind").agg(F.first("items").alias("items"), F.count("*").alias("sets")))
 
+    equal = kinds.where(F.col("sets") > 1).select("kind", "kind", F.size("items"), F.lit(1.0))
+    pairs = _verified(_candidates(kinds, threshold), kinds, threshold).union(equal)
     for side in "ab":
         ids = sets.select(F.col("kind").alias(f"kind_{side}"), F.col("id").alias(side))
         pairs = spread_join(materialize(pairs), ids, [f"kind_{side}"])
@@ -39,18 +33,43 @@ def similar_sets(sets: DataFrame, threshold: Fraction, min_size: int = 1) -> Dat
 
 
 def _candidates(kinds: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of kinds that share an item early enough, in rarest-first order, to reach the threshold."""
     part, whole = threshold.numerator, threshold.denominator
-    holdings = kinds.select("kind", F.explode("items").alias("item"))
-    ranked = skew_join(holdings, holdings.groupBy("item").agg(F.count("*").alias("holders")), ["item"])
+    probes = materialize(_rarest_items(kinds, threshold))
+    # A set shares more of itself with one that is no smaller, so fewer of its items need to look for such a partner.
+    smaller = probes.where(F.col("rest") * (part + whole) >= F.col("size") * 2 * part)
+    meetings = spread_join(
+        smaller.toDF("item", "kind_a", "size_a", "rest_a"), probes.toDF("item", "kind_b", "size_b", "rest_b"), ["item"]
+    )
+    in_order = F.struct("size_a", "kind_a") < F.struct("size_b", "kind_b")
+    # Counted from the first item that two sets share, at most the shorter remainder can be shared.
+    can_reach = F.least("rest_a", "rest_b") * (part + whole) >= (F.col("size_a") + F.col("size_b")) * part
+    return meetings.where(can_reach & in_order).select("kind_a", "kind_b").distinct()
+
+
+def _rarest_items(kinds: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``item`` that could be the first a ``kind`` shares, with the kind's ``size`` and the ``rest`` from there."""
+    holdings = with_group_size(kinds.select("kind", F.explode("items").alias("item")), ["item"], "holders")
     # This rebuilds each set, which came in as one row, in rarest-first order.
-    ordered = ranked.groupBy("kind").agg(F.array_sort(F.collect_list(F.struct("holders", "item"))).alias("items"))
+    ordered = holdings.groupBy("kind").agg(F.sort_array(F.collect_list(F.struct("holders", "item"))).alias("items"))
     size = F.size("items").cast("long")
-    rarest = F.slice("items", 1, (size - F.ceil(size * part / whole) + 1).cast("int"))
-    probes = ordered.select("kind", size.alias("size"), F.posexplode(rarest)).where("col.holders > 1")
-    probes = materialize(probes.select("col.item", "kind", "size", (F.col("size") - F.col("pos")).alias("rest")))
+    must_share = F.ceil(size * threshold.numerator / threshold.denominator)
+    rarest = F.slice("items", 1, (size - must_share + 1).cast("int"))
+    return (
+        ordered.select("kind", size.alias("size"), F.posexplode(rarest).alias("position", "holding"))
+        .where(F.col("holding.holders") > 1)
+        .select("holding.item", "kind", "size", (F.col("size") - F.col("position")).alias("rest"))
+    )
 
-    first, second = (probes.toDF("item", f"kind_{side}", f"size_{side}", f"rest_{side}") for side in "ab")
-    # Counted from the first item that two sets share, at most the shorter remainder can be shared.
-    can_reach = F.least("rest_a", "rest_b") * (part + whole) >= (F.col("size_a") + F.col("size_b")) * part
-    meetings = spread_join(first, second, ["item"]).where((F.col("kind_a") < F.col("kind_b")) & can_reach)
-    return meetings.select("kind_a", "kind_b").distinct()
+
+def _verified(candidates: DataFrame, kinds: DataFrame, threshold: Fraction) -> DataFrame:
+    for side in "ab":
+        contents = kinds.select(F.col("kind").alias(f"kind_{side}"), F.col("items").alias(f"items_{side}"))
+        candidates = skew_join(candidates, contents, [f"kind_{side}"])
+    shared = F.col("shared")
+    either = F.size("items_a") + F.size("items_b") - shared
+    return (
+        candidates.withColumn("shared", F.size(F.array_intersect("items_a", "items_b")).cast("long"))
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select("kind_a", "kind_b", shared, (shared / either).alias("similarity"))
+    )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from landfall.errors import InvalidJobError
 from landfall.functions.columns import named
 from landfall.functions.times import stamp_ingested_at
-from landfall.operators.cursor import cursor_type, mark_text, past_mark
-from landfall.plans.destinations import RAISED_CURSOR, Landed, open_destination
+from landfall.operators.cursor import Mark, field_of, mark_text
+from landfall.plans.destinations import MARK_AFTER, MARK_BEFORE, RAISED_CURSOR, Delivery, Landed, open_destination
 from landfall.plans.spec import BatchJob
 from landfall.storage import Location
 from landfall.tables.bronze import Step
@@ -43,43 +43,41 @@ class BatchRun:
         self.entry = self.ledger.begin(job.name, job.target.mode)
         self.step = Step(job.name, self.entry.run_no)
 
-    def extract(self) -> tuple[DataFrame, dict[str, Column]]:
-        """The rows to land, and the aggregates that describe the run's marks."""
-        cursor, target = self.job.cursor, self.job.target
-        database_stamp = target.stamp == "database"
-        if cursor is None:
-            rows, measures = self.job.source.read(self.spark, database_stamp=database_stamp), {}
-        else:
-            stored = self.destination.mark(self.job.name, cursor.column)
-            mark, lookback = (cursor.start, 0) if stored is None else (stored, cursor.lookback_hours)
-            rows = self.job.source.read(
-                self.spark,
-                keep=lambda source: past_mark(source, cursor.column, mark, lookback),
-                database_stamp=database_stamp,
-            )
-            measures = _mark_measures(rows, cursor.column, mark)
+    def extract(self) -> Delivery:
+        """The source's rows for this run, with the columns that the job adds."""
+        target, mark = self.job.target, self._mark()
+        rows = self.job.source.read(self.spark, past=mark, database_stamp=target.stamp == "database")
+        measures = _mark_measures(rows, mark) if mark else {}
         if target.run_column:
             rows = rows.withColumn(target.run_column, F.lit(self.step.number))
-        return (stamp_ingested_at(rows, self.at) if target.stamp == "spark" else rows), measures
+        if target.stamp == "spark":
+            rows = stamp_ingested_at(rows, self.at)
+        return Delivery(rows, self.step, mark.column if mark else None, measures, self.at)
 
     def write(self) -> Landed:
-        if landed := self.destination.landed(self.step):
-            return landed
-        rows, measures = self.extract()
-        order = [self.job.cursor.column] if self.job.cursor else []
-        return self.destination.land(rows, self.step, at=self.at, order=order, measures=measures)
+        """Land this run's rows, unless an earlier attempt already has."""
+        return self.destination.landed(self.step) or self.destination.land(self.extract())
 
     def finish(self, landed: Landed) -> RunEntry:
+        """Register, tag and expire, then record the run as succeeded."""
         self.destination.maintain(self.job.retention, self.at)
-        marks = landed.notes.get("mark_before"), landed.notes.get("mark_after")
-        return self.ledger.record_success(self.entry, landed.rows, *marks)
+        notes = landed.notes
+        return self.ledger.record_success(self.entry, landed.rows, notes.get(MARK_BEFORE), notes.get(MARK_AFTER))
 
+    def _mark(self) -> Mark | None:
+        if (cursor := self.job.cursor) is None:
+            return None
+        if (reached := self.destination.mark(self.job.name, cursor.column)) is None:
+            return Mark(cursor.column, cursor.start)
+        return Mark(cursor.column, reached, cursor.lookback_hours)
 
-def _mark_measures(rows: DataFrame, column: str, mark: str) -> dict[str, Column]:
-    data_type = cursor_type(rows, column)
-    before, peak = F.lit(mark).cast(data_type), F.max(named(column))
+
+def _mark_measures(rows: DataFrame, mark: Mark) -> dict[str, Column]:
+    data_type = field_of(rows, mark.column).dataType
+    before = F.lit(mark.value).cast(data_type)
+    peak = F.max(named(mark.column))
     return {
-        "mark_before": mark_text(before, data_type),
-        "mark_after": mark_text(F.greatest(before, peak), data_type),
-        RAISED_CURSOR: F.when(peak > before, column),
+        MARK_BEFORE: mark_text(before, data_type),
+        MARK_AFTER: mark_text(F.greatest(before, peak), data_type),
+        RAISED_CURSOR: F.when(peak > before, mark.column),
     }

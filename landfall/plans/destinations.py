@@ -1,6 +1,8 @@
 """A job's target settings, bound to the table that they describe."""
 
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any, NamedTuple
 
@@ -9,23 +11,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.errors import InvalidJobError, StorageError
-from landfall.functions.columns import named
+from landfall.frames import empty_frame
+from landfall.functions.columns import aliased, all_named, named, quoted
 from landfall.operators.cursor import greatest_cursor
 from landfall.operators.ordered import latest_per_key
 from landfall.plans.spec import Target
 from landfall.session import has_class
 from landfall.storage import Location
-from landfall.tables.bronze import BronzeTable, Step
-from landfall.tables.catalog import CatalogEntry, sql_text
+from landfall.tables.bronze import BronzeTable, Load, Step
+from landfall.tables.catalog import TAG_PREFIX, CatalogEntry, sql_text
 from landfall.tables.compaction import compact
 from landfall.tables.merge import insert_absent, upsert
 from landfall.tables.retention import Retention, expire
 
-# Noted with a load that raised the table's maximum of the named column.
+# What an incremental run notes with its load: its marks, and the cursor column if it raised the table's maximum.
+MARK_BEFORE = "mark_before"
+MARK_AFTER = "mark_after"
 RAISED_CURSOR = "raised_cursor"
+_CHANGES = "changes"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The rows of one run or micro-batch. ``measures`` are aggregates to take over them while they are written."""
+
+    rows: DataFrame
+    step: Step
+    cursor: str | None = None
+    measures: Mapping[str, Column] = field(default_factory=dict)
+    at: datetime | None = None
 
 
 class Landed(NamedTuple):
+    """How many of a delivery's rows took effect, and the values of its measures."""
+
     rows: int
     notes: Mapping[str, Any]
 
@@ -33,29 +52,43 @@ class Landed(NamedTuple):
 NOTHING = Landed(0, {})
 
 
-def high_water_mark(table: BronzeTable, column: str) -> str | None:
-    """The column's greatest value in the table, or ``None`` if the table is absent or has none.
+class Destination(ABC):
+    """What a job needs from the table that it writes."""
 
-    Loads before the last one that raised the mark cannot hold it, so a growing table is not scanned whole.
-    """
-    if not table.exists():
-        return None
-    parts = []
-    for load in table.history():
-        if load.retires:
-            parts = table.live_parts()
-            break
-        parts += load.parts
-        if load.notes.get(RAISED_CURSOR) == column:
-            break
-    return greatest_cursor(table.read_parts(parts), column) if parts else None
+    def __init__(self, spark: SparkSession, target: Target):
+        self.spark = spark
+        self.target = target
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's rows."""
+
+    @abstractmethod
+    def declare(self, schema: StructType) -> None:
+        """Create the table empty, or check and extend its columns, ahead of the first rows."""
+
+    @abstractmethod
+    def mark(self, writer: str, column: str) -> str | None:
+        """The cursor value that a job has reached, or ``None`` if the table has none."""
+
+    @abstractmethod
+    def landed(self, step: Step) -> Landed | None:
+        """What an earlier attempt at this step wrote, if it is known to have finished."""
+
+    @abstractmethod
+    def land(self, delivery: Delivery) -> Landed:
+        """Write all of the rows or none. A step that the table has already taken changes nothing."""
+
+    @abstractmethod
+    def maintain(self, retention: Retention, now: datetime | None = None) -> None:
+        """Bring the catalog up to date and apply the retention settings."""
 
 
-class BronzeDestination:
+class BronzeDestination(Destination):
     """A bronze table on plain files."""
 
     def __init__(self, spark: SparkSession, target: Target):
-        self.target = target
+        super().__init__(spark, target)
         self.table = BronzeTable(
             spark,
             target.path,
@@ -65,9 +98,6 @@ class BronzeDestination:
             rebalance=target.rebalance,
         )
 
-    def exists(self) -> bool:
-        return self.table.exists()
-
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -78,95 +108,98 @@ class BronzeDestination:
         if self.target.mode != "upsert":
             return high_water_mark(self.table, column)
         # Deleted rows leave an upserted table, so its mark is the one saved with the writer's last load.
-        return last[1].notes["mark_after"] if (last := self.table.last_step(writer)) else None
+        last = self.table.last_step(writer)
+        return last.load.notes.get(MARK_AFTER) if last else None
 
     def landed(self, step: Step) -> Landed | None:
-        """What an earlier attempt at this step wrote, if its write finished."""
-        number, load = self.table.last_step(step.writer) or (-1, None)
-        if number > step.number:
-            raise StorageError(f"the table holds run {number} of {step.writer}, but its ledger ends at {step.number - 1}")
-        return Landed(load.rows, load.notes) if number == step.number else None
-
-    def land(
-        self,
-        rows: DataFrame,
-        step: Step,
-        *,
-        at: datetime | None = None,
-        order: Sequence[str] = (),
-        measures: Mapping[str, Column] | None = None,
-    ) -> Landed:
-        target = self.target
-        if target.mode == "upsert":
-            winners = latest_per_key(rows, target.key, [*order, *target.tie_break])
-            deleted = named(target.deleted_flag) if target.deleted_flag else None
-            load = upsert(self.table, winners, target.key, deleted=deleted, step=step, measures=measures)
-        elif target.mode == "insert_absent":
-            load = insert_absent(self.table, rows, target.key, step=step, measures=measures)
-        else:
-            load = self.table.write(rows, target.mode, step=step, at=at, measures=measures)
-        if target.compact_every and step.number % target.compact_every == 0:
+        last = self.table.last_step(step.writer)
+        if last is None or last.number < step.number:
+            return None
+        if last.number > step.number:
+            raise StorageError(f"the table holds run {last.number} of {step.writer}, which its ledger has not reached")
+        return _landed_by(last.load)
+
+    def land(self, delivery: Delivery) -> Landed:
+        load = self._write(delivery)
+        if self.target.compact_every and delivery.step.number % self.target.compact_every == 0:
             compact(self.table)
-        return Landed(load.rows, load.notes) if load else NOTHING
+        return _landed_by(load) if load else NOTHING
 
     def maintain(self, retention: Retention, now: datetime | None = None) -> None:
-        """Show the newest load in the catalog, and only then expire what it replaced."""
-        if entry := catalog_entry(self.table.spark, self.target):
+        # The catalog has to show the newest load before what that replaced may go.
+        if entry := catalog_entry(self.spark, self.target):
             entry.register(self.table, self.target.catalog.tags, self.target.catalog.change_feed)
         expire(self.table, retention, now)
 
+    def _write(self, delivery: Delivery) -> Load | None:
+        target, step, measures = self.target, delivery.step, delivery.measures
+        if not target.key:
+            return self.table.write(delivery.rows, target.mode, step=step, at=delivery.at, measures=measures)
+        if target.mode == "insert_absent":
+            return insert_absent(self.table, delivery.rows, target.key, step=step, measures=measures)
+        return upsert(
+            self.table,
+            latest_per_key(delivery.rows, target.key, [delivery.cursor, *target.tie_break]),
+            target.key,
+            deleted=named(target.deleted_flag) if target.deleted_flag else None,
+            step=step,
+            measures={**measures, _CHANGES: F.count("*")},
+        )
+
 
-class DeltaDestination:
+class DeltaDestination(Destination):
     """A Delta Lake table. Its connector does the transactions and schema checks; VACUUM is left to its owner."""
 
     provider = "delta"
 
-    def __init__(self, spark: SparkSession, target: Target):
-        self.spark = spark
-        self.target = target
-
-    def exists(self) -> bool:
-        return (Location(self.spark, self.target.path) / "_delta_log").exists()
-
     def read(self) -> DataFrame:
         return self.spark.read.load(self.target.path, self.provider)
 
     def declare(self, schema: StructType) -> None:
-        self._save(self.spark.createDataFrame([], schema))
+        self._save(empty_frame(self.spark, schema))
 
     def mark(self, writer: str, column: str) -> str | None:
-        return greatest_cursor(self.read(), column) if self.exists() else None
+        return None if self.version() is None else greatest_cursor(self.read(), column)
 
     def landed(self, step: Step) -> Landed | None:
         """Never known beforehand: the connector itself skips a step that it has already taken."""
         return None
 
-    def land(self, rows: DataFrame, step: Step, *, measures: Mapping[str, Column] | None = None, **_: Any) -> Landed:
-        observation = Observation()
-        aggregates = (aggregate.alias(name) for name, aggregate in (measures or {}).items())
-        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *aggregates)
-        self._save(rows, txnAppId=step.writer, txnVersion=step.number)
-        return Landed(observation.get["rows"], observation.get)
+    def land(self, delivery: Delivery) -> Landed:
+        rows, observation, before = delivery.rows, Observation(), self.version()
+        if self.target.partition_by and self.target.rebalance:
+            rows = rows.hint("rebalance", *all_named(self.target.partition_by))
+        rows = rows.observe(observation, F.count("*").alias("rows"), *aliased(delivery.measures))
+        self._save(rows, txnAppId=delivery.step.writer, txnVersion=delivery.step.number)
+        # A write that the connector skipped never computes the rows, so their figures would be awaited forever.
+        return NOTHING if self.version() == before else Landed(observation.get["rows"], observation.get)
 
     def maintain(self, retention: Retention, now: datetime | None = None) -> None:
-        if entry := catalog_entry(self.spark, self.target):
-            location = sql_text(Location(self.spark, self.target.path).path)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {entry.name} USING {self.provider} LOCATION {location}")
-            entry.set_tags(self.target.catalog.tags)
-            if (change_feed := self.target.catalog.change_feed) is not None:
-                entry.set_properties({"delta.enableChangeDataFeed": str(change_feed).lower()})
-            if retention.hours:
-                entry.set_properties({"delta.deletedFileRetentionDuration": f"interval {retention.hours} hours"})
+        if not (entry := catalog_entry(self.spark, self.target)):
+            return
+        location = sql_text(Location(self.spark, self.target.path).path)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {entry.name} USING {self.provider} LOCATION {location}")
+        properties = {TAG_PREFIX + key: value for key, value in self.target.catalog.tags.items()}
+        if (change_feed := self.target.catalog.change_feed) is not None:
+            properties["delta.enableChangeDataFeed"] = str(change_feed).lower()
+        if retention.hours:
+            properties["delta.deletedFileRetentionDuration"] = f"interval {retention.hours} hours"
+        entry.set_properties(dict(properties.items() - entry.properties().items()))
+
+    def version(self) -> int | None:
+        """The table's newest commit, or ``None`` if there is no table."""
+        location = Location(self.spark, self.target.path)
+        if not (location / "_delta_log").exists():
+            return None
+        return self.spark.sql(f"DESCRIBE HISTORY delta.{quoted(location.path)} LIMIT 1").first().version
 
     def _save(self, rows: DataFrame, **options: Any) -> None:
-        target = self.target
-        rows.write.save(target.path, self.provider, target.mode, target.partition_by, mergeSchema=target.evolve_schema, **options)
-
-
-Destination = BronzeDestination | DeltaDestination
+        writer = rows.write.format(self.provider).mode(self.target.mode).partitionBy(*self.target.partition_by)
+        writer.options(mergeSchema=self.target.evolve_schema, **options).save(self.target.path)
 
 
 def open_destination(spark: SparkSession, target: Target) -> Destination:
+    """The destination for a target's format. Nothing is written yet."""
     if target.format != "delta":
         return BronzeDestination(spark, target)
     if not has_class(spark, "io.delta.tables.DeltaTable"):
@@ -178,3 +211,26 @@ def catalog_entry(spark: SparkSession, target: Target) -> CatalogEntry | None:
     """The target's name in the catalog, unless registration is off."""
     catalog = target.catalog
     return CatalogEntry(spark, catalog.table, catalog.database) if catalog and catalog.enabled else None
+
+
+def high_water_mark(table: BronzeTable, column: str) -> str | None:
+    """The column's greatest value in the table, or ``None`` if the table is absent or has none.
+
+    Loads before the last one that raised the mark cannot hold it, so a growing table is not scanned whole.
+    """
+    if not table.exists():
+        return None
+    parts = []
+    for load in table.history():
+        if load.retires:
+            parts = table.live_parts()
+            break
+        parts += load.parts
+        if load.notes.get(RAISED_CURSOR) == column:
+            break
+    return greatest_cursor(table.read_parts(parts), column) if parts else None
+
+
+def _landed_by(load: Load) -> Landed:
+    """A merge also rewrites the neighbours of the rows that it changes, which do not count."""
+    return Landed(load.notes.get(_CHANGES, load.rows), load.notes)

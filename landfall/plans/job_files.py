@@ -7,7 +7,7 @@ folder.
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 from typing import Any
 
@@ -22,10 +22,21 @@ _KINDS = {"incremental": BatchJob, "snapshot": BatchJob, "stream": StreamJob}
 _VARIABLE = re.compile(r"\$\{([\w.]+)\}")
 
 
+def find_job_files(paths: Iterable[str | Path]) -> list[Path]:
+    """The given files, and the YAML files of the given folders in name order."""
+    files = []
+    for path in map(Path, paths):
+        if path.is_dir():
+            files += sorted(file for file in path.iterdir() if file.suffix in (".yaml", ".yml"))
+        else:
+            files.append(path)
+    return files
+
+
 def load_job(path: str | Path, /, **variables: Any) -> Job:
     """Read and check a job file. The job is named after the file unless it sets ``name``."""
     path = Path(path)
-    settings = read_settings(path)
+    settings = _read_settings(path)
     defaults = settings.pop("variables", None) or {}
     if not isinstance(defaults, dict):
         raise InvalidJobError("variables: must be a mapping")
@@ -44,7 +55,7 @@ def parse_job(settings: Mapping[str, Any]) -> Job:
         raise InvalidJobError("; ".join(faults)) from None
 
 
-def read_settings(path: Path) -> dict[str, Any]:
+def _read_settings(path: Path) -> dict[str, Any]:
     try:
         settings = yaml.safe_load(path.read_text(encoding="utf-8"))
     except (OSError, UnicodeDecodeError) as error:

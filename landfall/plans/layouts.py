@@ -5,7 +5,7 @@ their keys to those of ``plans.spec``; ``None`` marks a key that is a switch or
 """
 
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from landfall.errors import InvalidJobError
 
@@ -89,38 +89,54 @@ def in_standard_layout(settings: Mapping[str, Any]) -> Mapping[str, Any]:
     if unknown := [key for key in given if key not in layout]:
         raise InvalidJobError("; ".join(f"{key}: unknown key" for key in unknown))
 
-    implied, switched_off = _stream_switches(given) if layout is _STREAM_LAYOUT else _batch_switches(given)
+    switches = _stream_switches(given) if layout is _STREAM_LAYOUT else _batch_switches(given)
     renamed = {layout[key]: value for key, value in given.items() if layout[key] and value not in (None, "")}
-    nested: dict[str, Any] = {}
-    for path, value in {"target.format": "delta", **implied, **renamed}.items():
-        if not path.startswith(tuple(prefix for prefix, is_off in switched_off.items() if is_off)):
-            *sections, key = path.split(".")
-            level = nested
-            for section in sections:
-                level = level.setdefault(section, {})
-            level[key] = value
-    return nested
+    ignored = tuple(prefix for prefix, is_on in switches.groups.items() if not is_on)
+    flat = {"target.format": "delta", **switches.implied, **renamed}
+    return _nested({path: value for path, value in flat.items() if not path.startswith(ignored)})
+
 
+class _Switches(NamedTuple):
+    """The settings that a file's switches imply, and whether each group of keys, named by its prefix, is in use."""
 
-def _batch_switches(given: Mapping[str, Any]) -> tuple[dict[str, str], dict[str, bool]]:
-    """The settings that a batch file's switches imply, and which groups of keys they turn off."""
+    implied: dict[str, str]
+    groups: dict[str, bool]
+
+
+def _batch_switches(given: Mapping[str, Any]) -> _Switches:
     incremental = given.get("database.incremental_load") or given.get("table.load_type") == "incremental"
     has_sql = any(given.get(f"database.{key}") for key in ("query", "query_text", "query_file"))
     use_query = given.get("query.use_query", has_sql)
-    implied = {
-        "kind": "incremental" if incremental else "snapshot",
-        "target.mode": "overwrite" if given.get("table.overwrite") else "append",
-        "target.stamp": "database" if "table.delta_path" in given and not use_query else "none",
-    }
-    return implied, {
-        "cursor.": not incremental,
-        "source.table": use_query,
-        "source.query": not use_query,
-        "target.partition_by": not given.get("delta.use_partitioning", True),
-    }
-
-
-def _stream_switches(given: Mapping[str, Any]) -> tuple[dict[str, str], dict[str, bool]]:
+    return _Switches(
+        implied={
+            "kind": "incremental" if incremental else "snapshot",
+            "target.mode": "overwrite" if given.get("table.overwrite") else "append",
+            "target.stamp": "database" if "table.delta_path" in given and not use_query else "none",
+        },
+        groups={
+            "cursor.": incremental,
+            "source.table": not use_query,
+            "source.query": use_query,
+            "target.partition_by": given.get("delta.use_partitioning", True),
+            "target.catalog.": given.get("table.create_table", given.get("unity_catalog.enable", True)),
+        },
+    )
+
+
+def _stream_switches(given: Mapping[str, Any]) -> _Switches:
     registry = bool(given.get("schema.use_schema_registry"))
-    implied = {"kind": "stream", "payload.format": "framed_avro" if registry else "json"}
-    return implied, {"payload.schema_file": registry, "payload.registry_url": not registry, "payload.subject": not registry}
+    return _Switches(
+        implied={"kind": "stream", "payload.format": "framed_avro" if registry else "json"},
+        groups={"payload.schema_file": not registry, "payload.registry_url": registry, "payload.subject": registry},
+    )
+
+
+def _nested(flat: Mapping[str, Any]) -> dict[str, Any]:
+    nested: dict[str, Any] = {}
+    for path, value in flat.items():
+        *sections, key = path.split(".")
+        level = nested
+        for section in sections:
+            level = level.setdefault(section, {})
+        level[key] = value
+    return nested

@@ -1,4 +1,4 @@
-"""Running many job files from one entry point."""
+"""Checking and running many job files from one entry point."""
 
 import logging
 from collections.abc import Iterable, Mapping
@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from landfall.errors import InvalidJobError
 from landfall.plans.batch import run_batch
 from landfall.plans.destinations import open_destination
-from landfall.plans.job_files import load_job
+from landfall.plans.job_files import find_job_files, load_job
 from landfall.plans.spec import Job, StreamJob
 from landfall.plans.stream import StreamRun
 from landfall.tables.ledger import RunEntry
@@ -28,12 +28,28 @@ class Outcome(NamedTuple):
     message: str = ""
 
 
-def find_job_files(paths: Iterable[str | Path]) -> list[Path]:
-    """The given files, and the YAML files of the given folders in name order."""
-    files = []
-    for path in map(Path, paths):
-        files += sorted(file for file in path.iterdir() if file.suffix in (".yaml", ".yml")) if path.is_dir() else [path]
-    return files
+class CheckedJobs(NamedTuple):
+    """The jobs that may run together, and the outcomes of those that may not."""
+
+    valid: list[Job]
+    rejected: list[Outcome]
+
+
+def check_job_files(paths: Iterable[str | Path], variables: Mapping[str, Any] | None = None) -> CheckedJobs:
+    """Check each job file, and that it writes to no path of an earlier one. Spark is not needed."""
+    checked, writer_of = CheckedJobs([], []), {}
+    for file in find_job_files(paths):
+        try:
+            job = load_job(file, **(variables or {}))
+            for key, path in job.written_paths().items():
+                if path in writer_of:
+                    raise InvalidJobError(f"{key}: is also written by job {writer_of[path]}")
+        except InvalidJobError as error:
+            checked.rejected.append(_logged(Outcome(file.stem, "rejected", message=str(error))))
+        else:
+            writer_of |= dict.fromkeys(job.written_paths().values(), job.name)
+            checked.valid.append(job)
+    return checked
 
 
 def run_job_files(
@@ -44,24 +60,22 @@ def run_job_files(
     Batch jobs run in turn. Streams are started in turn and run side by side until they stop, or with ``drain`` until
     they have read what there is.
     """
-    outcomes, streams = [], []
-    for file in find_job_files(paths):
-        job = None
+    jobs, outcomes = check_job_files(paths, variables)
+    streams = []
+    for job in jobs:
         try:
-            job = load_job(file, **(variables or {}))
             if isinstance(job, StreamJob):
                 run = StreamRun(spark, job.drained() if drain else job)
                 streams.append((run, run.start()))
             else:
                 outcomes.append(_success(spark, job, run_batch(spark, job)))
         except Exception as error:
-            outcomes.append(_failure(file.stem, job, error))
+            outcomes.append(_failure(job, error))
     for run, query in streams:
         try:
-            query.awaitTermination()
-            outcomes.append(_success(spark, run.job, run.finish()))
+            outcomes.append(_success(spark, run.job, run.finish(query)))
         except Exception as error:
-            outcomes.append(_failure(run.job.name, run.job, error))
+            outcomes.append(_failure(run.job, error))
     return outcomes
 
 
@@ -70,11 +84,12 @@ def _success(spark: SparkSession, job: Job, entry: RunEntry) -> Outcome:
     return Outcome(job.name, "succeeded", entry.rows_written, open_destination(spark, job.target).read().count())
 
 
-def _failure(file_name: str, job: Job | None, error: Exception) -> Outcome:
-    message = str(error)
-    for secret in sorted(filter(None, job.secrets() if job else ()), key=len, reverse=True):
-        message = message.replace(secret, "***")
-    message = message.partition("\n\tat ")[0].strip()
-    outcome = Outcome(job.name if job else file_name, "rejected" if isinstance(error, InvalidJobError) else "failed")
-    log.warning("%s %s: %s", outcome.job_name, outcome.outcome, message)
-    return outcome._replace(message=message)
+def _failure(job: Job, error: Exception) -> Outcome:
+    message, _, _java_stack = job.redact(str(error)).partition("\n\tat ")
+    outcome = "rejected" if isinstance(error, InvalidJobError) else "failed"
+    return _logged(Outcome(job.name, outcome, message=message.strip()))
+
+
+def _logged(outcome: Outcome) -> Outcome:
+    log.warning("%s %s: %s", outcome.job_name, outcome.outcome, outcome.message)
+    return outcome

@@ -30,6 +30,8 @@ Mode = Annotated[
 
 
 class Catalog(Settings):
+    """The table's name in the catalog, with the tags and the change-feed flag that it carries there."""
+
     table: Filled
     database: Filled = "default"
     enabled: bool = True
@@ -87,8 +89,24 @@ class _Job(Settings):
 
     @property
     def ledger_path(self) -> str:
+        """Unless the job says otherwise, its ledger lies with its table."""
         return self.ledger or f"{self.target.path}/_runs/{self.name}"
 
+    def written_paths(self) -> dict[str, str]:
+        """The folders that this job writes, by the key that sets each."""
+        return {key: path.rstrip("/") for key, path in self._path_settings().items() if path}
+
+    def _path_settings(self) -> dict[str, str | None]:
+        return {"target.path": self.target.path, "ledger": self.ledger}
+
+    @model_validator(mode="after")
+    def _check_paths(self) -> Self:
+        key_of = {}
+        for key, path in self.written_paths().items():
+            if key_of.setdefault(path, key) != key:
+                raise ValueError(f"{key_of[path]} and {key} name the same folder")
+        return self
+
 
 class BatchJob(_Job):
     """A ``snapshot`` reads its whole source on each run; an ``incremental`` job reads the rows past its cursor."""
@@ -114,6 +132,8 @@ class BatchJob(_Job):
 
 
 class StreamJob(_Job):
+    """Appends a subscription's decoded messages. ``progress_log`` is the path of a table that logs each micro-batch."""
+
     kind: Literal["stream"]
     source: Subscription
     payload: Payload
@@ -135,5 +155,13 @@ class StreamJob(_Job):
         """The same job, stopping once it has read what there is."""
         return self.model_copy(update={"stream": self.stream.model_copy(update={"until_drained": True})})
 
+    def _path_settings(self) -> dict[str, str | None]:
+        return {
+            **super()._path_settings(),
+            "stream.checkpoint": self.stream.checkpoint,
+            "dead_letters.path": self.dead_letters and self.dead_letters.path,
+            "progress_log": self.progress_log,
+        }
+
 
 Job = BatchJob | StreamJob

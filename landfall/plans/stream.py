@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.json_payloads import PAYLOAD
-from landfall.functions.times import INGESTED_AT, stamp_ingested_at, utc_now
-from landfall.plans.destinations import open_destination
+from landfall.functions.times import INGESTED_AT, utc_now
+from landfall.plans.destinations import Delivery, open_destination
 from landfall.plans.spec import StreamJob
 from landfall.sources.messages import POSITION
 from landfall.streaming.progress import ProgressLog
@@ -20,62 +20,72 @@ _DEAD_LETTER_COLUMNS = [*POSITION, "msg_ts", "msg_key", "msg_value", "reason"]
 def run_stream(spark: SparkSession, job: StreamJob) -> RunEntry:
     """Run a stream job until it is stopped, or drained if its settings say so, and record this start."""
     run = StreamRun(spark, job)
-    run.start().awaitTermination()
-    return run.finish()
+    return run.finish(run.start())
 
 
 class StreamRun:
     """One start of a stream job. The payload schema is loaded, and checked against the table, before any row moves."""
 
     def __init__(self, spark: SparkSession, job: StreamJob):
+        self.spark = spark
         self.job = job
         self.destination = open_destination(spark, job.target)
         self.ledger = RunLedger(spark, job.ledger_path)
         self.entry = self.ledger.begin(job.name, job.target.mode)
+        self.dead_letters = BronzeTable(spark, job.dead_letters.path) if job.dead_letters else None
+        self.progress = ProgressLog(spark, job.progress_log, job.source) if job.progress_log else None
         self.rows_written = 0
-        self.dead_letters = job.dead_letters and BronzeTable(spark, job.dead_letters.path)
-        self.progress = job.progress_log and ProgressLog(spark, job.progress_log, job.source)
-
-        read = job.source.read_for_decoding if job.payload.format == "json" else job.source.read
-        self.records = self._prepare(job.payload.decode(read(spark, job.stream.checkpoint)))
-        self.destination.declare(self.records.schema[_ROW].dataType)
-        self.destination.maintain(job.retention)
-        if self.dead_letters:
-            self.dead_letters.declare(self.records.select(_DEAD_LETTER_COLUMNS).schema)
 
     def start(self) -> StreamingQuery:
-        return self.job.stream.start(self.records, self.write_batch)
+        """Create and register the tables, so that they can be queried at once, and start the stream."""
+        job = self.job
+        with self.ledger.recording_failure(self.entry):
+            read = job.source.read_for_decoding if job.payload.format == "json" else job.source.read
+            records = self._outputs(job.payload.decode(read(self.spark, job.stream.checkpoint)))
+            self.destination.declare(records.schema[_ROW].dataType)
+            self.destination.maintain(job.retention)
+            if self.dead_letters:
+                self.dead_letters.declare(records.select(_DEAD_LETTER_COLUMNS).schema)
+            return job.stream.start(records, self.write_batch)
 
-    def finish(self) -> RunEntry:
+    def finish(self, query: StreamingQuery) -> RunEntry:
+        """Wait for the stream to end, and record how it did."""
+        with self.ledger.recording_failure(self.entry):
+            query.awaitTermination()
         return self.ledger.record_success(self.entry, self.rows_written)
 
     def write_batch(self, batch: DataFrame, step: Step) -> None:
         """Land one micro-batch. Each table takes a step once, so a batch that is run again adds nothing twice."""
+        if not (self.dead_letters or self.progress):
+            self._land(batch, step)
+            return
         started_at = utc_now()
-        read_again = bool(self.dead_letters or self.progress)
-        if read_again:
-            batch.persist()
+        batch.persist()
         try:
-            sound = batch.where(F.col("reason").isNull()) if self.dead_letters else batch
-            self.rows_written += self.destination.land(sound.select(f"{_ROW}.*"), step).rows
-            self.destination.maintain(self.job.retention)
             if self.dead_letters:
-                self.dead_letters.write(batch.where(F.col("reason").isNotNull()).select(_DEAD_LETTER_COLUMNS), step=step)
+                is_sound = F.col("reason").isNull()
+                self.dead_letters.write(batch.where(~is_sound).select(_DEAD_LETTER_COLUMNS), step=step)
+                self._land(batch.where(is_sound), step)
+            else:
+                self._land(batch, step)
             if self.progress:
                 self.progress.record(batch, step, started_at)
         finally:
-            if read_again:
-                batch.unpersist()
+            batch.unpersist()
+
+    def _land(self, records: DataFrame, step: Step) -> None:
+        self.rows_written += self.destination.land(Delivery(records.select(f"{_ROW}.*"), step)).rows
+        self.destination.maintain(self.job.retention)
 
-    def _prepare(self, decoded: DataFrame) -> DataFrame:
+    def _outputs(self, decoded: DataFrame) -> DataFrame:
         """The bronze row as one struct, beside only those record columns that the other outputs need."""
-        job, added = self.job, []
+        job = self.job
+        row = F.struct(*job.payload.keep, f"{PAYLOAD}.*")
         if job.target.run_column:
-            added.append(F.lit(self.entry.run_no).alias(job.target.run_column))
+            row = row.withField(job.target.run_column, F.lit(self.entry.run_no))
         if job.target.stamp == "spark":
-            decoded = stamp_ingested_at(decoded)
-            added.append(INGESTED_AT)
-        row = F.struct(*job.payload.keep, f"{PAYLOAD}.*", *added).alias(_ROW)
+            row = row.withField(INGESTED_AT, F.current_timestamp())
         if job.dead_letters:
-            return decoded.withColumn("reason", job.dead_letters.reason(job.payload)).select(row, *_DEAD_LETTER_COLUMNS)
-        return decoded.select(row, *(POSITION if job.progress_log else []))
+            checked = decoded.withColumn("reason", job.dead_letters.reason(job.payload))
+            return checked.select(row.alias(_ROW), *_DEAD_LETTER_COLUMNS)
+        return decoded.select(row.alias(_ROW), *(POSITION if job.progress_log else []))

@@ -3,3 +3,24 @@
 Each is a function of a session and the folder that holds those tables, and returns a DataFrame. Those that write do so
 in a new folder under ``spark.checkpoint.dir``. The ``sql`` module beside them states the same results in DuckDB's SQL.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def find_queries() -> dict[str, Query]:
+    """Every query in this package's subpackages, by its function's name."""
+    queries = {}
+    for found in pkgutil.walk_packages(__path__, f"{__name__}."):
+        package, _, module = found.name.rpartition(".")
+        if package != __name__ and module != "sql":
+            for name, member in vars(importlib.import_module(found.name)).items():
+                if inspect.isfunction(member) and member.__module__ == found.name and not name.startswith("_"):
+                    queries[name] = member
+    return queries

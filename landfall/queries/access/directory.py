@@ -1,24 +1,28 @@
 """Bringing the directory in line with the wanted list, and looking into what it holds."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.access import directory, hygiene
 from landfall.access.sync import DirectoryStore, sync_directory
+from landfall.functions.columns import is_true
 from landfall.operators.joins import skew_join
-from landfall.queries.inputs import Lake, read_directory, read_table, table_path
+from landfall.queries.inputs import read_directory, read_table, table_path
+from landfall.queries.lake import Lake
 
 
 def directory_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """All memberships after a sync, by name, and which it ``added``. Ids that the sync made up are shown as null."""
     users, groups, memberships = _synced(spark, data_dir).read()
-    named = skew_join(memberships, groups.withColumnRenamed("added", "new_group"), ["group_id"])
-    named = skew_join(named, users.withColumnsRenamed({"user_id": "member_id", "added": "new_user"}), ["member_id"], "left")
-
-    def existing(id_column: str, is_new: str) -> Column:
-        return F.when(~F.col(is_new).eqNullSafe(True), F.col(id_column)).alias(id_column)
-
-    return named.select(existing("group_id", "new_group"), "group_name", existing("member_id", "new_user"), "user_name", "added")
+    users = users.withColumnsRenamed({"user_id": "member_id", "added": "is_new_user"})
+    groups = groups.withColumnRenamed("added", "is_new_group")
+    return skew_join(skew_join(memberships, groups, ["group_id"]), users, ["member_id"], "left").select(
+        F.when(~is_true("is_new_group"), F.col("group_id")).alias("group_id"),
+        "group_name",
+        F.when(~is_true("is_new_user"), F.col("member_id")).alias("member_id"),
+        "user_name",
+        "added",
+    )
 
 
 def merge_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +75,8 @@ def membership_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permissions that each wanted user inherits from their groups."""
-    wanted, permissions = (read_table(spark, data_dir, name) for name in ("wanted_users", "group_permissions"))
-    return directory.effective_permissions(wanted, permissions)
+    wanted = read_table(spark, data_dir, "wanted_users")
+    return directory.effective_permissions(wanted, read_table(spark, data_dir, "group_permissions"))
 
 
 def nested_group_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.access import acl, reach
+from landfall.access.publishing import AclStore, publish_acls
 from landfall.access.roles import mine_roles
 from landfall.functions.times import time_literal
-from landfall.queries.inputs import WEEK_3, Lake, read_directory, read_table, table_path
+from landfall.queries.inputs import WEEK_3, read_directory, read_table, table_path
+from landfall.queries.lake import Lake
 
 
 def acl_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published access-control documents: one JSON list of all its grants per object."""
-    store = acl.publish_acls(spark, table_path(data_dir, "object_grants"), Lake(spark, data_dir, "acls").path)
+    store = publish_acls(spark, table_path(data_dir, "object_grants"), Lake(spark, data_dir, "acls").path)
     return store.documents().drop("published_at")
 
 
 def acl_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """What publishing the whole grant list does to each document that was published from it in mid-period."""
-    entries, store = _entries(spark, data_dir), acl.AclStore(spark, Lake(spark, data_dir, "acls").path)
+    entries = _entries(spark, data_dir)
+    store = AclStore(spark, Lake(spark, data_dir, "acls").path)
     store.publish(entries.where(F.col("listed_at").isNull() | (F.col("listed_at") < time_literal(WEEK_3))))
     return store.publish(entries)
 
@@ -29,14 +32,14 @@ def explode_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permission_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a permission in the grant list, the level that it is published as, and its number of grants."""
-    spellings = explode_grants(spark, data_dir).groupBy("permission")
-    return spellings.agg(acl.permission_level(F.col("permission")).alias("permission_level"), F.count("*").alias("grants"))
+    spellings = explode_grants(spark, data_dir).groupBy("permission").agg(F.count("*").alias("grants"))
+    return spellings.select("permission", acl.permission_level(F.col("permission")).alias("permission_level"), "grants")
 
 
 def ordered_access_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object's distinct grants, with their ``position`` in its document."""
-    grants = acl.access_lists(_entries(spark, data_dir)).select("object_name", F.posexplode("grants").alias("position", "grant"))
-    return grants.select("object_name", "position", "grant.*")
+    grants = acl.access_lists(_entries(spark, data_dir))
+    return grants.select("object_name", "position", "kind", "principal", "permission_level")
 
 
 def unpublished_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def nested_object_access(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal grants that the fifty most useful roles could replace, each with its role's size and saving."""
     roles, replaced = mine_roles(_entries(spark, data_dir), read_directory(spark, data_dir))
-    return replaced.join(roles, "role_id")
+    return replaced.join(F.broadcast(roles), "role_id")
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:

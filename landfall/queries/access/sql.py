@@ -1,4 +1,4 @@
-"""What the access queries return, stated in DuckDB's SQL over the input tables. Each constant is named after its query."""
+"""What the access queries return, in DuckDB's SQL over the input tables. Each constant is named after its query."""
 
 _WITH = """
     WITH RECURSIVE
@@ -16,7 +16,8 @@ _WITH = """
     missing AS (SELECT * FROM resolved ANTI JOIN user_members USING (user_id, group_id)),
     listed AS (SELECT object_name, g.* FROM (SELECT object_name, unnest(permissions) AS g FROM object_grants)),
     addressed AS (
-        SELECT object_name, if(user_name IS NULL, 'group', 'user') AS kind, coalesce(user_name, group_name) AS principal,
+        SELECT object_name, if(user_name IS NULL, 'group', 'user') AS kind,
+               coalesce(user_name, group_name) AS principal,
                permission
         FROM listed WHERE principal IS NOT NULL),
     grants AS (
@@ -42,7 +43,8 @@ RESOLVE_GROUPS = """
     FROM (SELECT DISTINCT unnest(group_names) AS name FROM wanted_users WHERE email IS NOT NULL)
     LEFT JOIN directory_groups ON name = display_name WHERE name IS NOT NULL GROUP BY name"""
 
-RESOLVE_PRINCIPALS = f"SELECT 'user' AS kind, * FROM ({RESOLVE_USERS}) UNION ALL SELECT 'group', * FROM ({RESOLVE_GROUPS})"
+RESOLVE_PRINCIPALS = f"""
+    SELECT 'user' AS kind, * FROM ({RESOLVE_USERS}) UNION ALL SELECT 'group', * FROM ({RESOLVE_GROUPS})"""
 
 MEMBERSHIP_EXISTS = f"{_WITH} SELECT * FROM resolved SEMI JOIN user_members USING (user_id, group_id)"
 
@@ -50,8 +52,7 @@ MEMBERSHIPS_TO_ADD = f"{_WITH} SELECT * FROM missing"
 
 MERGE_MEMBERSHIPS = f"""{_WITH}
     SELECT *, false AS added FROM members UNION ALL
-    SELECT coalesce(group_id, 'group-' || sha256('0:' || group_name)), coalesce(user_id, 'user-' || sha256('0:' || email)),
-           true
+    SELECT coalesce(group_id, 'group-' || sha256(group_name)), coalesce(user_id, 'user-' || sha256(email)), true
     FROM missing"""
 
 DIRECTORY_SYNC = f"""{_WITH}
@@ -61,7 +62,8 @@ DIRECTORY_SYNC = f"""{_WITH}
 
 DIRECTORY_CHANGE_REQUESTS = f"""{_WITH}
     SELECT 'create_user' AS action, principal_name AS email, NULL::VARCHAR AS group_name, 'Users' AS endpoint,
-           printf('{{"schemas":["urn:ietf:params:scim:schemas:core:2.0:User"],"userName":%s,"emails":[{{"value":%s}}]}}',
+           printf('{{"schemas":["urn:ietf:params:scim:schemas:core:2.0:User"],"userName":%s,'
+                  || '"emails":[{{"value":%s}}]}}',
                   to_json(principal_name), to_json(principal_name)) AS body
     FROM ({RESOLVE_USERS}) WHERE to_create
     UNION ALL
@@ -96,7 +98,8 @@ NESTED_GROUP_MEMBERS = f"""{_WITH}
 GROUP_CYCLES = f"""{_WITH},
     reaches AS (SELECT DISTINCT top, member_id FROM contained JOIN nesting USING (group_id))
     SELECT group_id, display_name, min(a.member_id) AS ring_id, count(*) AS ring_size
-    FROM directory_groups JOIN reaches a ON a.top = group_id JOIN reaches b ON b.top = a.member_id AND b.member_id = a.top
+    FROM directory_groups JOIN reaches a ON a.top = group_id
+    JOIN reaches b ON b.top = a.member_id AND b.member_id = a.top
     GROUP BY ALL"""
 
 DUPLICATE_IDENTITIES = """
@@ -124,7 +127,7 @@ PERMISSION_SPELLINGS = f"""{_WITH}
 
 ORDERED_ACCESS_LISTS = f"""{_WITH}
     SELECT object_name,
-           row_number() OVER (PARTITION BY object_name ORDER BY kind, principal, permission_level)::INT - 1 AS position,
+           row_number() OVER (PARTITION BY object_name ORDER BY kind, principal, permission_level) - 1 AS position,
            kind, principal, permission_level
     FROM grants"""
 

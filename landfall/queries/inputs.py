@@ -1,8 +1,6 @@
-"""The platform's tables, the dates that its history is replayed at, and its packaged job files."""
+"""The platform's tables, and the dates at which their history is replayed."""
 
 from datetime import datetime
-from pathlib import Path
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +9,9 @@ from pyspark.sql.types import StructType
 from landfall.access.directory import Directory
 from landfall.functions.json_payloads import PAYLOAD, decode_json
 from landfall.operators.extracts import Extracts
-from landfall.plans.destinations import catalog_entry
-from landfall.plans.job_files import load_job
-from landfall.plans.spec import Job
 from landfall.sources.access_lists import GROUP_PERMISSIONS, OBJECT_GRANTS, WANTED_USERS
 from landfall.sources.messages import RECORD_SCHEMA, on_all_cores
 from landfall.sources.registry import subject_versions
-from landfall.tables.bronze import BronzeTable
-from landfall.workspace import work_folder
 
 SCHEMAS = {
     "topic_records": RECORD_SCHEMA,
@@ -50,7 +43,8 @@ SCHEMAS = {
     "bronze_files": "file_path string, job_id bigint, run_id bigint, size_bytes bigint, modified_at timestamp_ntz",
 }
 
-SCANS_TOPIC, WEIGHTS_TOPIC = "parcel-scans", "dock-weights"
+SCANS_TOPIC = "parcel-scans"
+WEIGHTS_TOPIC = "dock-weights"
 SCAN_FIELDS = {
     "scan_id": "bigint",
     "tracking_no": "string",
@@ -64,29 +58,39 @@ CURSOR_START = datetime(2021, 1, 1)
 WEEK_1, WEEK_2, WEEK_3, WEEK_4, PERIOD_END = (datetime(2025, 3, day) for day in (1, 8, 15, 22, 29))
 
 
+def committed_before(time: datetime | None) -> str | None:
+    """The SQL condition for the revisions that a run at this time could see. A run at ``None`` sees all."""
+    return f"committed_at < TIMESTAMP_NTZ '{time}'" if time else None
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> Extracts:
+    """The weekly extracts of the accounts table."""
     return Extracts(read_table(spark, data_dir, "account_snapshots"), ["account_id"], "snapshot_date")
 
 
 def read_directory(spark: SparkSession, data_dir: str) -> Directory:
+    """The directory as it was exported."""
     users, groups = (read_table(spark, data_dir, name) for name in ("directory_users", "directory_groups"))
     return Directory.from_export(users, groups)
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """A topic's archived records, ready to be decoded."""
     records = read_table(spark, data_dir, "topic_records").where(F.col("topic") == topic)
     return on_all_cores(records, table_path(data_dir, "topic_records"))
 
 
 def newest_schema(spark: SparkSession, data_dir: str, topic: str) -> str:
+    """The text of the highest schema version that is registered for a topic's values."""
     return subject_versions(read_table(spark, data_dir, "schema_versions"), f"{topic}-value")[-1].schema_text
 
 
@@ -94,25 +98,3 @@ def decode_scans(records: DataFrame, *fields: str) -> DataFrame:
     """The records that hold a JSON object, with the given fields of a scan as further columns."""
     schema = StructType.fromDDL(", ".join(f"{name} {SCAN_FIELDS[name]}" for name in fields))
     return decode_json(records, schema).where(F.col(PAYLOAD).isNotNull()).select(*records.columns, f"{PAYLOAD}.*")
-
-
-class Lake:
-    """A new, empty place for one query's tables, with a catalog name of its own."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, purpose: str):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.path = work_folder(spark, purpose).path
-        self.table_name = self.path.rpartition("/")[2].replace("-", "_")
-
-    def job(self, file: Path, **variables: Any) -> Job:
-        """A job file with ``${data}``, ``${lake}`` and ``${table}`` pointing here."""
-        return load_job(file, data=self.data_dir, lake=self.path, table=self.table_name, **variables)
-
-    def table(self, name: str, **settings: Any) -> BronzeTable:
-        return BronzeTable(self.spark, f"{self.path}/{name}", **settings)
-
-    def read(self, job: Job) -> DataFrame:
-        """A job's target, by its catalog name if it has one. The catalog lists partition columns last; this does not."""
-        table, entry = BronzeTable(self.spark, job.target.path), catalog_entry(self.spark, job.target)
-        return entry.read().select(table.current().schema.names) if entry else table.read()

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.extracts import reconcile
-from landfall.queries.inputs import Lake, read_extracts, read_table
+from landfall.operators.reconciliation import reconcile
+from landfall.queries.inputs import read_extracts, read_table
+from landfall.queries.lake import Lake
 from landfall.tables.changes import Replica
 
 _KEY = ["account_id"]
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, deletes and updates from each extract to the next, stored so that reading can start at any version."""
+    """The inserts, deletes and updates from each extract to the next, stored to be read from any version on."""
     extracts = read_extracts(spark, data_dir)
     extracts.require_unique_keys()
     feed = Lake(spark, data_dir, "account_changes").table("feed", partition_by=["commit_version"])
@@ -38,7 +39,8 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revision with its sender's tier, balance and activity from the extract in force when it was made."""
-    revisions, attributes = read_table(spark, data_dir, "shipment_revisions"), ["tier", "balance", "is_active"]
+    revisions = read_table(spark, data_dir, "shipment_revisions")
+    attributes = ["tier", "balance", "is_active"]
     found = read_extracts(spark, data_dir).as_of(revisions, F.to_date("last_updated"), attributes, "account_found")
     return found.select("revision_id", "account_id", "snapshot_date", "account_found", *attributes)
 

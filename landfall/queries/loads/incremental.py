@@ -6,12 +6,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.times import time_literal
-from landfall.operators.cursor import greatest_cursor, missed_rows, past_mark
-from landfall.plans.batch import BatchRun, run_batch
+from landfall.functions.columns import is_true
+from landfall.operators.cursor import Mark, greatest_cursor, missed_rows
+from landfall.plans.batch import run_batch
 from landfall.plans.destinations import open_destination
 from landfall.plans.spec import BatchJob
-from landfall.queries.inputs import CURSOR_START, WEEK_1, WEEK_2, WEEK_3, WEEK_4, Lake, read_table
+from landfall.queries.inputs import CURSOR_START, WEEK_1, WEEK_2, WEEK_3, WEEK_4, committed_before, read_table
+from landfall.queries.lake import Lake
 from landfall.queries.loads import JOBS
 from landfall.tables.ledger import RunLedger
 from landfall.tables.merge import replace_partitions
@@ -46,25 +47,6 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, "current_parcels.yaml", WEEKLY_RUNS).drop("is_deleted")
 
 
-def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill, whose result must equal that of undisturbed weekly loads.
-
-    The second run is abandoned between its write and its ledger entry. The third is abandoned with only its newest
-    rows in storage, the very rows that would push the mark too far if they counted.
-    """
-    lake = Lake(spark, data_dir, "shipments")
-    for time in WEEKLY_RUNS:
-        job = lake.job(JOBS / "shipments.yaml", visible=_committed_before(time))
-        if time == WEEK_3:
-            BatchRun(spark, job).write()
-        elif time == WEEK_4:
-            attempt = BatchRun(spark, job)
-            rows, _ = attempt.extract()
-            attempt.destination.table.stage(past_mark(rows, "last_updated", str(time), lookback_hours=48))
-        run_batch(spark, job)
-    return lake.read(job).select("revision_id", "tracking_no", "ship_date", "last_updated", "run_no")
-
-
 def bronze_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions and charges per ship date and status, from bronze after two incremental loads."""
     days = _replayed(spark, data_dir, "shipments.yaml", [WEEK_3, None]).groupBy("ship_date", "status")
@@ -88,8 +70,8 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def cursor_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions that a load would fetch if the previous one had run in the middle of the period."""
     revisions = read_table(spark, data_dir, "shipment_revisions")
-    mark = greatest_cursor(revisions.where(_committed_before(WEEK_3)), "last_updated")
-    return past_mark(revisions, "last_updated", mark or str(CURSOR_START))
+    mark = greatest_cursor(revisions.where(committed_before(WEEK_3)), "last_updated")
+    return Mark("last_updated", mark or str(CURSOR_START)).rows_above(revisions)
 
 
 def incremental_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,44 +82,43 @@ def incremental_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mid-period bronze after one week of ship dates has been reloaded, without deleted revisions, from the source."""
+    """Mid-period bronze after one week of ship dates has been reloaded without its deleted revisions."""
     revisions = read_table(spark, data_dir, "shipment_revisions")
     columns = ["revision_id", "tracking_no", "ship_date", "charge", "is_deleted"]
     bronze = Lake(spark, data_dir, "shipments").table("shipments", partition_by=["ship_date"])
-    bronze.write(revisions.where(F.col("committed_at") < time_literal(WEEK_3)).select(*columns, F.lit(1).alias("load_no")))
+    bronze.write(revisions.where(committed_before(WEEK_3)).select(*columns, F.lit(1).alias("load_no")))
 
     week = F.col("ship_date").between(date(2025, 3, 10), date(2025, 3, 16))
-    reloaded = revisions.where(week & ~F.col("is_deleted").eqNullSafe(True))
+    reloaded = revisions.where(week & ~is_true("is_deleted"))
     replace_partitions(bronze, reloaded.select(*columns, F.lit(2).alias("load_no")), week)
     return bronze.read()
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each revision went when the load was validated: to bronze, or to quarantine with its faults."""
-    revisions, accounts = (read_table(spark, data_dir, name) for name in ("shipment_revisions", "account_snapshots"))
+    revisions = read_table(spark, data_dir, "shipment_revisions")
+    accounts = read_table(spark, data_dir, "account_snapshots")
     rules = {
         "no_cursor": F.col("last_updated").isNull(),
         "no_partition": F.col("ship_date").isNull(),
         "negative_charge": F.col("charge") < 0,
         "unknown_account": F.col("is_unknown"),
     }
-    checked = with_faults(flag_unknown_keys(revisions, accounts, ["account_id"], "is_unknown"), rules).drop("is_unknown")
+    flagged = flag_unknown_keys(revisions, accounts, ["account_id"], "is_unknown")
+    checked = with_faults(flagged, rules).drop("is_unknown")
     lake = Lake(spark, data_dir, "shipments")
-    bronze, quarantine = lake.table("shipments", partition_by=["ship_date"]), lake.table("quarantine")
+    bronze = lake.table("shipments", partition_by=["ship_date"])
+    quarantine = lake.table("quarantine")
     land_or_quarantine(checked, bronze, quarantine)
 
     held = quarantine.read().select("revision_id", "tracking_no", F.lit("quarantine").alias("destination"), FAULTS)
     return held.union(bronze.read().select("revision_id", "tracking_no", F.lit("bronze"), F.lit(None)))
 
 
-def _committed_before(time: datetime | None) -> str | None:
-    return time and f"committed_at < TIMESTAMP_NTZ '{time}'"
-
-
 def _replay(lake: Lake, job_file: str, runs: Sequence[datetime | None]) -> BatchJob:
     """Run a job once per time, each run seeing only the rows committed before it."""
     for time in runs:
-        job = lake.job(JOBS / job_file, visible=_committed_before(time))
+        job = lake.job(JOBS / job_file, visible=committed_before(time))
         run_batch(lake.spark, job)
     return job
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.errors import TableExistsError
+from landfall.frames import small_frame
 from landfall.functions.times import stamp_ingested_at
 from landfall.plans.batch import run_batch
 from landfall.plans.runner import run_job_files
-from landfall.queries.inputs import WEEK_3, Lake, read_extracts, read_table
+from landfall.queries.inputs import WEEK_3, committed_before, read_extracts, read_table
+from landfall.queries.lake import Lake
 from landfall.queries.loads import JOBS
 from landfall.tables.bronze import BronzeTable
 from landfall.tables.catalog import CHANGE_FEED_PROPERTY, CatalogEntry
@@ -31,7 +33,8 @@ def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered history of all extracts, including a rerun of the newest an hour later, which is kept."""
-    lake, days = Lake(spark, data_dir, "accounts_history"), _extract_dates(spark, data_dir)
+    lake = Lake(spark, data_dir, "accounts_history")
+    days = _extract_dates(spark, data_dir)
     for time in [*map(_midnight, days), _midnight(days[-1]) + timedelta(hours=1)]:
         job = lake.job(JOBS / "accounts_history.yaml", extract=_taken_on(time.date()))
         run_batch(spark, job, at=time)
@@ -41,15 +44,16 @@ def snapshot_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_query_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary per ship date and account, from inline SQL, after its second run has replaced the first."""
     lake = Lake(spark, data_dir, "shipment_summary")
-    for visible in (f"committed_at < TIMESTAMP_NTZ '{WEEK_3}'", None):
-        job = lake.job(JOBS / "shipment_summary.yaml", visible=visible)
+    for time in (WEEK_3, None):
+        job = lake.job(JOBS / "shipment_summary.yaml", visible=committed_before(time))
         run_batch(spark, job)
     return lake.read(job)
 
 
 def write_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions as read back from a Parquet, an ORC and a JSON table, which must all be equal."""
-    lake, copies = Lake(spark, data_dir, "shipments"), []
+    lake = Lake(spark, data_dir, "shipments")
+    copies = []
     for file_format in ("parquet", "orc", "json"):
         job = lake.job(JOBS / "shipments_copy.yaml", file_format=file_format)
         run_batch(spark, job)
@@ -59,7 +63,9 @@ def write_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two bootstrapped tables after a second write was offered to each: one ignores it, the other refuses it."""
-    lake, days, targets = Lake(spark, data_dir, "accounts"), _extract_dates(spark, data_dir), []
+    lake = Lake(spark, data_dir, "accounts")
+    days = _extract_dates(spark, data_dir)
+    targets = []
     for mode, offers in {"ignore": (days[0], days[-1]), "errorifexists": (days[-1], days[0])}.items():
         for day in offers:
             job = lake.job(JOBS / "accounts_copy.yaml", mode=mode, extract=_taken_on(day))
@@ -80,7 +86,7 @@ def write_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of all extracts after the newest overwrote it, which also removes the partitions that the newest lacks."""
+    """A table of all extracts after the newest overwrote it, which also removes the partitions that this lacks."""
     extracts = read_extracts(spark, data_dir)
     table = Lake(spark, data_dir, "accounts").table("accounts", partition_by=["renewal_date"])
     for rows in (extracts.rows, extracts.extract(-1)):
@@ -111,7 +117,8 @@ def stamped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All extracts, read by a catalog name that was given when only the oldest had landed."""
-    return _registered_extracts(spark, data_dir).read().select(read_table(spark, data_dir, "account_snapshots").columns)
+    columns = read_table(spark, data_dir, "account_snapshots").columns
+    return _registered_extracts(spark, data_dir).read().select(columns)
 
 
 def register_and_tag_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +132,8 @@ def register_and_tag_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_with_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags and change-feed flag of a table of all revisions that got them as it was registered."""
     lake = Lake(spark, data_dir, "shipments")
-    table, entry = lake.table("shipments"), CatalogEntry(spark, lake.table_name)
+    table = lake.table("shipments")
+    entry = CatalogEntry(spark, lake.table_name)
     load = table.write(read_table(spark, data_dir, "shipment_revisions"))
     entry.register(table, {"owner": "ingest", "first_load_rows": str(load.rows)}, change_feed=True)
     return entry.tags().withColumn("change_feed", F.lit(entry.properties()[CHANGE_FEED_PROPERTY] == "true"))
@@ -133,16 +141,21 @@ def create_with_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left in storage of each extract under a three-hour and a three-version retention policy."""
-    lake, extracts, reports = Lake(spark, data_dir, "accounts"), read_extracts(spark, data_dir), []
+    lake = Lake(spark, data_dir, "accounts")
+    extracts = read_extracts(spark, data_dir)
     days = extracts.versions or [date.today()]
+    reports = []
     for policy, retention in {"hours": Retention(hours=3), "versions": Retention(versions=3)}.items():
         table = lake.table(policy)
         for position, day in enumerate(days):
             table.write(extracts.extract(position), "overwrite", at=_midnight(day))
         expire(table, retention, now=_midnight(days[-1]) + timedelta(hours=2))
         reports.append(version_report(table).withColumn("policy", F.lit(policy)))
-    report = reduce(DataFrame.union, reports).where(F.col("rows_written") > 0)
-    return report.select("policy", F.to_date("written_at").alias("snapshot_date"), "rows_written", "expired", "rows_left")
+    return (
+        reduce(DataFrame.union, reports)
+        .where(F.col("rows_written") > 0)
+        .select("policy", F.to_date("written_at").alias("snapshot_date"), "rows_written", "expired", "rows_left")
+    )
 
 
 def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,12 +166,15 @@ def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
         for pass_no in (1, 2)
         for outcome in run_job_files(spark, [JOBS / "example_folder"], variables, drain=True)
     ]
-    return spark.createDataFrame(outcomes, "job_name string, pass_no int, outcome string, rows_written bigint, table_rows bigint")
+    columns = "job_name string, pass_no int, outcome string, rows_written bigint, table_rows bigint"
+    return small_frame(spark, outcomes, columns)
 
 
 def _registered_extracts(spark: SparkSession, data_dir: str) -> CatalogEntry:
-    lake, extracts = Lake(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_snapshots")
-    table, entry = lake.table("accounts", partition_by=["snapshot_date"]), CatalogEntry(spark, lake.table_name)
+    lake = Lake(spark, data_dir, "accounts")
+    extracts = read_table(spark, data_dir, "account_snapshots")
+    table = lake.table("accounts", partition_by=["snapshot_date"])
+    entry = CatalogEntry(spark, lake.table_name)
     is_oldest = F.col("snapshot_date") == _extract_dates(spark, data_dir)[0]
     table.write(extracts.where(is_oldest))
     entry.register(table, {"owner": "ingest", "stage": "raw"})

@@ -26,8 +26,6 @@ def _runs(days, source="shipment_revisions", cursor="last_updated", start=_START
 
 INCREMENTAL_LOAD = f"{_runs(_WEEKLY)} SELECT * FROM bronze"
 
-INCREMENTAL_LOAD_RESTART = f"{_runs(_WEEKLY)} SELECT revision_id, tracking_no, ship_date, last_updated, run_no FROM bronze"
-
 _WITH_ACCOUNTS = f"""(
     SELECT r.*, account_name, tier FROM shipment_revisions r LEFT JOIN {_NEWEST} a USING (account_id)
     WHERE is_deleted IS NOT TRUE)"""
@@ -133,7 +131,8 @@ STAMPED_ACCOUNTS = "SELECT * FROM account_snapshots"
 
 REGISTER_AND_TAG_TABLE = """
     SELECT unnest(['owner', 'stage', 'note', 'row_count', 'newest']) AS tag_key,
-           unnest(['ingest', 'bronze', 'o''k', count(*)::VARCHAR, coalesce(max(snapshot_date)::VARCHAR, '')]) AS tag_value
+           unnest(['ingest', 'bronze', 'o''k', count(*)::VARCHAR, coalesce(max(snapshot_date)::VARCHAR, '')])
+               AS tag_value
     FROM account_snapshots"""
 
 CREATE_WITH_PROPERTIES = """
@@ -167,9 +166,11 @@ CHANGE_FEED = f"""
     newer AS (SELECT account_id, run_no, state AS new_state FROM states JOIN extracts USING (snapshot_date)),
     older AS (
         SELECT account_id, run_no, state AS old_state FROM states s JOIN extracts ON s.snapshot_date = previous_date),
-    pairs AS (SELECT * FROM newer FULL JOIN older USING (account_id, run_no) WHERE new_state IS DISTINCT FROM old_state),
+    pairs AS (
+        SELECT * FROM newer FULL JOIN older USING (account_id, run_no) WHERE new_state IS DISTINCT FROM old_state),
     changes AS (
-        SELECT account_id, run_no, if(old_state IS NULL, 'insert', 'update_postimage') AS change_type, new_state AS state
+        SELECT account_id, run_no, if(old_state IS NULL, 'insert', 'update_postimage') AS change_type,
+               new_state AS state
         FROM pairs WHERE new_state IS NOT NULL UNION ALL
         SELECT account_id, run_no, if(new_state IS NULL, 'delete', 'update_preimage'), old_state
         FROM pairs WHERE old_state IS NOT NULL)

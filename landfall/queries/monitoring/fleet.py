@@ -40,16 +40,19 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and expected duration of the last week's runs, by a model of the weeks before, to spot slow ones."""
-    timed, is_past = models.timed_runs(_ledger(spark, data_dir)), F.col("started_at") < time_literal(WEEK_4)
+    timed = models.timed_runs(_ledger(spark, data_dir))
+    is_past = F.col("started_at") < time_literal(WEEK_4)
     predicted = models.fit_durations(timed.where(is_past)).predict(timed.where(~is_past))
     return predicted.select("run_id", "job_id", "actual_seconds", "predicted_seconds")
 
 
 def load_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's forecast and actual rows per day of the last week, by a model of the weeks before."""
-    volumes, first_day = materialize(models.daily_volumes(_ledger(spark, data_dir))), WEEK_4.date()
+    volumes = materialize(models.daily_volumes(_ledger(spark, data_dir)))
+    first_day = WEEK_4.date()
     forecast = models.forecast_volumes(volumes.where(F.col("load_date") < first_day), first_day)
-    return forecast.join(volumes, ["job_id", "load_date"], "left").select("job_id", "load_date", "actual_rows", "forecast_rows")
+    job_day = ["job_id", "load_date"]
+    return forecast.join(volumes, job_day, "left").select(*job_day, "actual_rows", "forecast_rows")
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.monitoring import files
-from landfall.queries.inputs import PERIOD_END, Lake, read_table
+from landfall.queries.inputs import PERIOD_END, read_table
+from landfall.queries.lake import Lake
 
 
 def retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:

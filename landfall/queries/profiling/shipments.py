@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import profiling
-from landfall.queries.inputs import Lake, read_table
+from landfall.queries.inputs import read_table
+from landfall.queries.lake import Lake
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""What the exact audits return, stated in DuckDB's SQL over the input tables. Each constant is named after its query."""
+"""What the exact audits return, in DuckDB's SQL over the input tables. Each constant is named after its query."""
 
 from landfall.queries.streams.sql import SCANS
 
 OFFSET_GAP_AUDIT = """
     WITH offsets AS (
         SELECT topic, msg_partition, msg_offset, count(*) AS copies,
-               coalesce(msg_offset - lag(msg_offset) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset) - 1, 0)
+               coalesce(msg_offset - lag(msg_offset) OVER (
+                   PARTITION BY topic, msg_partition ORDER BY msg_offset) - 1, 0)
                    AS gap
         FROM topic_records GROUP BY topic, msg_partition, msg_offset)
     SELECT topic, msg_partition, count(*) AS records, sum(copies - 1)::BIGINT AS repeats,
@@ -29,5 +30,6 @@ PAYLOAD_SCHEMA_DRIFT = f"""
            CASE type WHEN 'UBIGINT' THEN 'integer' WHEN 'BIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'number'
                      WHEN 'VARCHAR' THEN 'string' ELSE lower(type) END AS json_kind,
            count(*) AS records, min(msg_ts) AS first_seen, max(msg_ts) AS last_seen,
-           key IN ('scan_id', 'tracking_no', 'scan_type', 'scanned_at', 'weight_g', 'place', 'flags', 'note') AS declared
+           key IN ('scan_id', 'tracking_no', 'scan_type', 'scanned_at', 'weight_g', 'place', 'flags', 'note')
+               AS declared
     FROM {SCANS} scans, json_each(scans.doc) GROUP BY ALL"""

@@ -14,13 +14,18 @@ _PLACE = ["msg_partition", "msg_offset"]
 
 def message_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's value as text, with U+FFFD for bytes that are not UTF-8."""
-    return read_table(spark, data_dir, "topic_records").select(*POSITION, payload_text(F.col("msg_value")).alias("value"))
+    records = read_table(spark, data_dir, "topic_records")
+    return records.select(*POSITION, payload_text(F.col("msg_value")).alias("value"))
 
 
 def scan_decoding_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scan message, whether it is a JSON object, and which of its fields do not fit the registered schema."""
-    outcome = F.col(PAYLOAD).isNotNull().alias("is_object"), F.array_join(WRONGLY_TYPED, ",").alias(WRONGLY_TYPED)
-    return _decoded_scans(spark, data_dir).select(*_PLACE, *outcome, f"{PAYLOAD}.scan_id")
+    return _decoded_scans(spark, data_dir).select(
+        *_PLACE,
+        F.col(PAYLOAD).isNotNull().alias("is_object"),
+        F.array_join(WRONGLY_TYPED, ",").alias(WRONGLY_TYPED),
+        f"{PAYLOAD}.scan_id",
+    )
 
 
 def flattened_scans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +40,5 @@ def decoded_weighings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decoded_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_json(read_topic(spark, data_dir, SCANS_TOPIC), parse_schema(newest_schema(spark, data_dir, SCANS_TOPIC)))
+    schema = parse_schema(newest_schema(spark, data_dir, SCANS_TOPIC))
+    return decode_json(read_topic(spark, data_dir, SCANS_TOPIC), schema)

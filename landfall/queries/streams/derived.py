@@ -6,21 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.avro_payloads import decode_avro
+from landfall.functions.columns import is_true
 from landfall.functions.json_payloads import flatten_payload
 from landfall.operators.ordered import latest_per_key
 from landfall.queries.inputs import (
-    SCAN_FIELDS,
     SCANS_TOPIC,
+    SCAN_FIELDS,
     WEIGHTS_TOPIC,
-    Lake,
     decode_scans,
     newest_schema,
     read_table,
     table_path,
 )
+from landfall.queries.lake import Lake
 from landfall.sources.messages import Archive, Subscription
-from landfall.streaming.running import Streaming, append_to
-from landfall.streaming.sinks import EVENT_DATE, append_enriched, count_in_windows, keep_latest, track_sessions
+from landfall.streaming.running import Streaming
+from landfall.streaming.sinks import (
+    EVENT_DATE,
+    append_enriched,
+    append_to,
+    count_in_windows,
+    keep_latest,
+    track_sessions,
+)
 from landfall.streaming.stateful import drop_copies, join_within, message_digest
 from landfall.tables.bronze import BronzeTable
 from landfall.workspace import materialize
@@ -76,7 +84,7 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     attributes = ["tracking_no", "revision_id", "account_id", "status"]
     revisions = read_table(spark, data_dir, "shipment_revisions").select(*attributes, "last_updated", "is_deleted")
     newest = latest_per_key(revisions, ["tracking_no"], ["last_updated", "revision_id"])
-    parcels = materialize(newest.where(~F.col("is_deleted").eqNullSafe(True)).select(attributes))
+    parcels = materialize(newest.where(~is_true("is_deleted")).select(attributes))
 
     table, stream = _new_table(spark, data_dir, "enriched_scans")
     scans = decode_scans(_subscribe(spark, data_dir, stream, SCANS_TOPIC), "scan_id", "tracking_no")
@@ -88,7 +96,8 @@ def stream_topic_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan paired with the weighings of its parcel within an hour, to compare scanned and measured weights."""
     table, stream = _new_table(spark, data_dir, "scan_weighings")
     scans = decode_scans(_subscribe(spark, data_dir, stream, SCANS_TOPIC), "tracking_no", "scanned_at", "weight_g")
-    weighings = decode_avro(_subscribe(spark, data_dir, stream, WEIGHTS_TOPIC), newest_schema(spark, data_dir, WEIGHTS_TOPIC))
+    schema = newest_schema(spark, data_dir, WEIGHTS_TOPIC)
+    weighings = decode_avro(_subscribe(spark, data_dir, stream, WEIGHTS_TOPIC), schema)
 
     def once_each(records: DataFrame, kind: str, *fields: str) -> DataFrame:
         distinct = drop_copies(records.select(*_PLACE, "tracking_no", *fields), _PLACE)
@@ -109,7 +118,8 @@ def stream_topic_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_table(spark: SparkSession, data_dir: str, name: str, *partition_by: str) -> tuple[BronzeTable, Streaming]:
     lake = Lake(spark, data_dir, name)
-    return lake.table(name, partition_by=partition_by), Streaming(checkpoint=f"{lake.path}/checkpoint", until_drained=True)
+    stream = Streaming(checkpoint=f"{lake.path}/checkpoint", until_drained=True)
+    return lake.table(name, partition_by=partition_by), stream
 
 
 def _subscribe(spark: SparkSession, data_dir: str, stream: Streaming, topic: str | None = None) -> DataFrame:

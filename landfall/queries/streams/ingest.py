@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.times import INGESTED_AT
 from landfall.plans.stream import StreamRun, run_stream
-from landfall.queries.inputs import Lake
+from landfall.queries.lake import Lake
 from landfall.queries.streams import JOBS
 from landfall.tables.bronze import BronzeTable
 from landfall.tables.ledger import RunLedger
@@ -46,8 +46,9 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir, "checked_scans")
     job = lake.job(JOBS / "checked_scans.yaml")
     run_stream(spark, job.drained())
-    position = "msg_partition", "msg_offset"
-    dead = BronzeTable(spark, job.dead_letters.path).read().select(*position, F.lit("dead_letter").alias("destination"), "reason")
+    position = ["msg_partition", "msg_offset"]
+    dead_letters = BronzeTable(spark, job.dead_letters.path).read()
+    dead = dead_letters.select(*position, F.lit("dead_letter").alias("destination"), "reason")
     sound = lake.read(job).select(*position, F.lit("bronze").alias("destination"), "scan_id")
     return dead.unionByName(sound, allowMissingColumns=True)
 
@@ -61,7 +62,7 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per micro-batch and partition of the scans stream on its 30-second trigger: offsets, rows, duration and backlog."""
+    """Offsets, rows, duration and backlog per micro-batch and partition of the scans stream on its 30 s trigger."""
     return _run_on_trigger(spark, data_dir).progress.read()
 
 
@@ -79,6 +80,7 @@ def _landed(spark: SparkSession, data_dir: str, job_name: str) -> DataFrame:
 
 def _run_on_trigger(spark: SparkSession, data_dir: str) -> StreamRun:
     run = StreamRun(spark, Lake(spark, data_dir, "logged_scans").job(JOBS / "logged_scans.yaml"))
-    run.progress.stop_when_caught_up(run.start())
-    run.finish()
+    query = run.start()
+    run.progress.stop_when_caught_up(query)
+    run.finish(query)
     return run

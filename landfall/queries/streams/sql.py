@@ -1,4 +1,4 @@
-"""What the streams leave behind, stated in DuckDB's SQL over the input tables. Each constant is named after its query."""
+"""What the streams leave behind, in DuckDB's SQL over the input tables. Each constant is named after its query."""
 
 
 def integer_field(path: str, sql_type: str = "BIGINT") -> str:
@@ -18,7 +18,8 @@ SCANS = rf"""(
            CASE WHEN json_type(doc, '$.flags') = 'ARRAY' THEN doc ->> '$.flags[*]' END AS flags,
            doc ->> '$.note' AS note
     FROM (
-        SELECT *, try(decode(msg_value)) AS message, CASE WHEN try(json_type(message)) = 'OBJECT' THEN message END AS doc
+        SELECT *, try(decode(msg_value)) AS message,
+               CASE WHEN try(json_type(message)) = 'OBJECT' THEN message END AS doc
         FROM topic_records WHERE topic = 'parcel-scans'))"""
 
 _FIELDS = ["scan_id", "tracking_no", "scan_type", "scanned_at", "weight_g", "place", "flags", "note"]
@@ -88,7 +89,8 @@ STREAM_ENRICH = f"""
     FROM {SCANS} LEFT JOIN parcels USING (tracking_no) WHERE doc IS NOT NULL"""
 
 STREAM_PRODUCER_SESSIONS = """
-    WITH times AS (SELECT msg_key, msg_ts, count(*) AS copies FROM topic_records WHERE msg_key IS NOT NULL GROUP BY ALL),
+    WITH times AS (
+        SELECT msg_key, msg_ts, count(*) AS copies FROM topic_records WHERE msg_key IS NOT NULL GROUP BY ALL),
     breaks AS (
         SELECT *, msg_ts > lag(msg_ts) OVER (PARTITION BY msg_key ORDER BY msg_ts) + INTERVAL 30 MINUTE AS is_break
         FROM times),

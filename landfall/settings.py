@@ -11,16 +11,22 @@ class Settings(BaseModel):
     model_config = ConfigDict(extra="forbid", frozen=True, coerce_numbers_to_str=True, hide_input_in_errors=True)
 
     def require_one_of(self, *names: str) -> None:
+        """Fail validation unless exactly one of the named settings has a value."""
         values = {type(self).model_fields[name].alias or name: getattr(self, name) for name in names}
         given = [key for key, value in values.items() if value]
         if len(given) != 1:
             raise ValueError(f"set exactly one of {', '.join(values)}; found {' and '.join(given) or 'none'}")
 
-    def secrets(self) -> Iterator[str]:
-        """Every confidential value in these settings, so that messages can be cleared of them."""
+    def redact(self, message: str) -> str:
+        """The message with every confidential value of these settings blanked out."""
+        for secret in sorted(filter(None, self._secrets()), key=len, reverse=True):
+            message = message.replace(secret, "***")
+        return message
+
+    def _secrets(self) -> Iterator[str]:
         for _, value in self:
             for item in value.values() if isinstance(value, dict) else [value]:
                 if isinstance(item, SecretStr):
                     yield item.get_secret_value()
                 elif isinstance(item, Settings):
-                    yield from item.secrets()
+                    yield from item._secrets()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from landfall.errors import SourceError
+from landfall.frames import small_frame
 from landfall.sources.files import FileTable
 from landfall.storage import Location
 
@@ -51,7 +52,7 @@ def read_wanted_users(spark: SparkSession, path: str) -> DataFrame:
     if not _is_yaml(path):
         return _read_table(spark, path, WANTED_USERS)
     users = _read_yaml(spark, path, _AccessList).users or []
-    return spark.createDataFrame([(user.email, user.groups) for user in users], WANTED_USERS)
+    return small_frame(spark, [(user.email, user.groups) for user in users], WANTED_USERS)
 
 
 def read_group_permissions(spark: SparkSession, path: str) -> DataFrame:
@@ -59,18 +60,18 @@ def read_group_permissions(spark: SparkSession, path: str) -> DataFrame:
     if not _is_yaml(path):
         return _read_table(spark, path, GROUP_PERMISSIONS)
     groups = _read_yaml(spark, path, _AccessList).groups or []
-    return spark.createDataFrame([(group.name, group.permissions) for group in groups], GROUP_PERMISSIONS)
+    return small_frame(spark, [(group.name, group.permissions) for group in groups], GROUP_PERMISSIONS)
 
 
 def read_object_grants(spark: SparkSession, path: str) -> DataFrame:
-    """Grants on objects: a Parquet table, or a YAML list of ``{object, permissions: [{user or group, permission}]}``."""
+    """Grants on objects: a Parquet table, or YAML as ``[{object, permissions: [{user or group, permission}]}]``."""
     if not _is_yaml(path):
         return _read_table(spark, path, OBJECT_GRANTS)
     entries = [
         (entry.object, [(grant.user, grant.group, grant.permission) for grant in entry.permissions or []])
         for entry in _read_yaml(spark, path, list[_Object])
     ]
-    return spark.createDataFrame(entries, OBJECT_GRANTS)
+    return small_frame(spark, entries, OBJECT_GRANTS)
 
 
 def _is_yaml(path: str) -> bool:

@@ -29,6 +29,7 @@ class FileTable(Settings):
     where: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows. A path without data in this format is a ``SourceError``."""
         if self.format == "bronze":
             rows = BronzeTable(spark, self.path).read()
         else:
@@ -43,7 +44,7 @@ class FileTable(Settings):
 def query_files(spark: SparkSession, tables: Mapping[str, FileTable], sql: str) -> DataFrame:
     """Run a SELECT over named file tables, without leaving views of those names in the session."""
     frames = {f"table_{number}": table.read(spark) for number, table in enumerate(tables.values())}
-    names = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{slot}}})" for name, slot in zip(tables, frames))
+    names = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{number}}})" for number, name in enumerate(tables))
     body = sql.replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {names} SELECT * FROM ({body}\n)", **frames)
 

@@ -1,7 +1,7 @@
 """Reading a relational database's tables and query results over JDBC."""
 
-from collections.abc import Callable
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import pairwise
 from typing import Self
 
@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampNTZType
 
 from landfall.functions.columns import named
-from landfall.functions.times import INGESTED_AT
+from landfall.functions.times import INGESTED_AT, as_utc
+from landfall.operators.cursor import Mark, field_of
 from landfall.settings import Settings
 
-RowFilter = Callable[[DataFrame], DataFrame]
 Bound = StrictInt | date | datetime
 
 
 class Split(Settings):
     """How to divide a read among tasks. Bounds and cuts only divide it: every row comes exactly once.
 
-    Give ``ranges`` for equal widths between ``lower`` and ``upper``, which default to the column's extremes. For a
-    skewed column, give ``cuts``, such as those that ``operators.profiling.split_bounds`` finds.
+    Give ``ranges`` for equal widths between ``lower`` and ``upper``, which default to the column's extremes among the
+    rows to be read. For a skewed column, give ``cuts``, such as those that ``operators.profiling.split_bounds`` finds.
     """
 
     column: str
@@ -52,61 +52,78 @@ class Database(Settings):
     # default wherever there is such an offset.
     times_as_text: bool | None = None
 
-    def read_table(self, spark: SparkSession, table: str, *, keep: RowFilter | None = None, stamp: bool = False) -> DataFrame:
-        """A table's rows. ``keep`` filters them inside the database; ``stamp`` adds ``Ingested_At`` from its clock."""
-        options = self._options()
+    def read(self, spark: SparkSession, relation: str, *, past: Mark | None = None, stamp: bool = False) -> DataFrame:
+        """The rows of a table, or of a SELECT in parentheses.
+
+        The database sends only the rows ``past`` the mark. ``stamp`` adds ``Ingested_At`` from its clock.
+        """
+        options = {}
         if stamp:
-            table = f"(SELECT s.*, CURRENT_TIMESTAMP AS {self._quoted(spark, INGESTED_AT)} FROM {table} s)"
+            relation = f"(SELECT s.*, CURRENT_TIMESTAMP AS {self._quoted(spark, INGESTED_AT)} FROM {relation} s)"
             options["customSchema"] = f"{INGESTED_AT} TIMESTAMP"
-        twins = self._text_twins(spark, table, options)
+        unsplit = self._scan(spark, relation, **options)
+        options |= self._split_options(unsplit, relation, past)
+
+        twins = self._text_twins(unsplit)
         if twins:
             casts = (f"CAST(z.{self._quoted(spark, name)} AS CHAR(32)) AS {twin}" for name, twin in twins.items())
-            table = f"(SELECT z.*, {', '.join(casts)} FROM {table} z)"
-        rows = self._scan(spark, f"{table} r", options)
-        rows = keep(rows) if keep else rows
-        for name, twin in twins.items():
-            rows = rows.withColumn(name, named(twin).cast("timestamp_ntz")).drop(twin)
-        return rows
-
-    def read_query(self, spark: SparkSession, sql: str, *, keep: RowFilter | None = None, stamp: bool = False) -> DataFrame:
-        """The result of a bare SELECT, which the database runs. The line break ends a trailing comment."""
-        return self.read_table(spark, f"({sql}\n)", keep=keep, stamp=stamp)
-
-    def _options(self) -> dict[str, str]:
-        secrets = {"url": self.url, "password": self.password, **self.options}
+            relation = f"(SELECT z.*, {', '.join(casts)} FROM {relation} z)"
+        rows = self._scan(spark, relation, **options)
+        if past:
+            rows = past.rows_above(rows)
+        from_text = {name: named(twin).cast("timestamp_ntz") for name, twin in twins.items()}
+        return rows.withColumns(from_text).drop(*twins.values())
+
+    def _scan(self, spark: SparkSession, relation: str, predicates: list[str] | None = None, **more) -> DataFrame:
+        secrets = {"password": self.password, **self.options}
         options = {"driver": self.driver, "user": self.user, "fetchsize": self.fetch_size, "preferTimestampNTZ": "true"}
-        options.update({name: value.get_secret_value() for name, value in secrets.items() if value is not None})
-        return {name: str(value) for name, value in options.items() if value is not None}
-
-    def _quoted(self, spark: SparkSession, name: str) -> str:
-        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url.get_secret_value()).quoteIdentifier(name)
+        options |= {name: value.get_secret_value() for name, value in secrets.items() if value is not None}
+        properties = {name: str(value) for name, value in (options | more).items() if value is not None}
+        url = self.url.get_secret_value()
+        return spark.read.jdbc(url, f"{relation} r", predicates=predicates, properties=properties)
 
-    def _text_twins(self, spark: SparkSession, table: str, options: dict[str, str]) -> dict[str, str]:
+    def _split_options(self, unsplit: DataFrame, relation: str, past: Mark | None) -> dict:
+        if (split := self.split) is None:
+            return {}
+        column = self._quoted(unsplit.sparkSession, field_of(unsplit, split.column).name)
+        if split.cuts:
+            cuts = [_sql_literal(cut) for cut in sorted(set(split.cuts))]
+            between = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
+            return {"predicates": [f"{column} <= {cuts[0]} OR {column} IS NULL", *between, f"{column} > {cuts[-1]}"]}
+        lower, upper = split.lower, split.upper
+        if lower is None:
+            lower, upper = self._extremes(unsplit, relation, column, past)
+        if lower is None:
+            return {}
+        return {"partitionColumn": column, "lowerBound": lower, "upperBound": upper, "numPartitions": split.ranges}
+
+    def _extremes(self, unsplit: DataFrame, relation: str, column: str, past: Mark | None) -> list[Bound | None]:
+        """Taken over the increment only. Ranges that spanned the whole table would leave all new rows to one task."""
+        spark = unsplit.sparkSession
+        query = f"SELECT MIN({column}) AS least_value, MAX({column}) AS greatest_value FROM {relation} e"
+        if past:
+            threshold = spark.range(1).select(past.threshold(unsplit)).first()[0]
+            if isinstance(threshold, int | Decimal | date):
+                cursor = self._quoted(spark, field_of(unsplit, past.column).name)
+                query += f" WHERE {cursor} > {_sql_literal(threshold)}"
+        extremes = self._scan(spark, f"({query})").first()
+        return [int(value) if isinstance(value, float | Decimal) else value for value in extremes]
+
+    def _text_twins(self, rows: DataFrame) -> dict[str, str]:
         """For each zoneless timestamp that must travel as text, the name of the column that carries it."""
         as_text = self.times_as_text
         if as_text is None:
-            as_text = spark._jvm.java.time.ZoneId.systemDefault().normalized().getId() != "Z"
-        if not as_text:
-            return {}
-        schema = spark.read.format("jdbc").load(dbtable=f"{table} r", **options).schema
-        zoneless = (field.name for field in schema if isinstance(field.dataType, TimestampNTZType))
+            as_text = rows.sparkSession._jvm.java.time.ZoneId.systemDefault().normalized().getId() != "Z"
+        zoneless = (field.name for field in rows.schema if as_text and isinstance(field.dataType, TimestampNTZType))
         return {name: f"landfall_text_{number}" for number, name in enumerate(zoneless)}
 
-    def _scan(self, spark: SparkSession, relation: str, options: dict[str, str]) -> DataFrame:
-        if self.split is None:
-            return spark.read.format("jdbc").load(dbtable=relation, **options)
-        column = self._quoted(spark, self.split.column)
-        if self.split.cuts:
-            cuts = [str(cut) if isinstance(cut, int) else f"'{cut}'" for cut in sorted(set(self.split.cuts))]
-            between = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
-            predicates = [f"{column} <= {cuts[0]} OR {column} IS NULL", *between, f"{column} > {cuts[-1]}"]
-            return spark.read.jdbc(options["url"], relation, predicates=predicates, properties=options)
-        lower, upper = self.split.lower, self.split.upper
-        if lower is None:
-            extremes = f"(SELECT MIN({column}) AS least_value, MAX({column}) AS greatest_value FROM {relation}) b"
-            lower, upper = spark.read.format("jdbc").load(dbtable=extremes, **self._options()).first()
-        if lower is not None:
-            bounds = {"lowerBound": str(lower), "upperBound": str(upper), "numPartitions": self.split.ranges}
-            options = {**options, "partitionColumn": self.split.column, **bounds}
-        return spark.read.format("jdbc").load(dbtable=relation, **options)
+    def _quoted(self, spark: SparkSession, name: str) -> str:
+        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url.get_secret_value()).quoteIdentifier(name)
+
+
+def _sql_literal(value: Bound | Decimal) -> str:
+    """Dates and times are written as JDBC escapes, which mean the same in every database."""
+    if isinstance(value, datetime):
+        return f"{{ts '{as_utc(value)}'}}"
+    return f"{{d '{value}'}}" if isinstance(value, date) else str(value)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.errors import SourceError
+from landfall.frames import small_frame
 from landfall.functions.times import as_utc, time_literal, utc_wall_clock
 from landfall.settings import Settings
 from landfall.storage import Location, escape_glob
@@ -39,6 +40,18 @@ class Archive(Settings):
     path: str
     max_files_per_trigger: PositiveInt | None = None
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The records of all topics, as a stream of files."""
+        location = Location(spark, self.path)
+        if not location.exists():
+            raise SourceError(f"there is no archive at {location.path}")
+        reader = spark.readStream.schema(RECORD_SCHEMA)
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        # Spark's file source takes a single file only through a pattern.
+        folder, _, name = escape_glob(location.path).rpartition("/")
+        return reader.parquet(f"{folder}/{{{name}}}")
+
 
 class Subscription(Settings):
     """Topics, and where a new stream starts in them.
@@ -75,22 +88,11 @@ class Subscription(Settings):
         """The stream of records. An archive that does not start at ``earliest`` also gives ``start_offset``."""
         if self.kafka:
             return from_kafka_columns(spark.readStream.format("kafka").options(**self.kafka_options()).load())
-        archive = Location(spark, self.archive.path)
-        if not archive.exists():
-            raise SourceError(f"there is no archive at {archive.path}")
-        # Spark's file source takes a single file only through a pattern.
-        folder, _, name = escape_glob(archive.path).rpartition("/")
-        limits = {"maxFilesPerTrigger": limit} if (limit := self.archive.max_files_per_trigger) else {}
-        records = self._subscribed(spark.readStream.schema(RECORD_SCHEMA).options(**limits).parquet(f"{folder}/{{{name}}}"))
-
-        # The start is resolved once and kept beside the checkpoint, so a restart filters exactly as the first run did.
-        saved = BronzeTable(spark, f"{checkpoint}/start_offsets")
-        if self.start != "earliest" and not (Location(spark, checkpoint) / "metadata").exists():
-            saved.write(self.start_offsets(spark), "ignore")
-        if not saved.exists():
+        records = self._subscribed(self.archive.stream(spark))
+        if (starts := self._saved_starts(spark, checkpoint)) is None:
             return records
-        records = records.join(saved.read(), PARTITION, "left")
-        return records.where(F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset")))
+        start = F.col("start_offset")
+        return records.join(starts, PARTITION, "left").where(start.isNull() | (F.col("msg_offset") >= start))
 
     def read_for_decoding(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The same stream, on all cores. For a broker, its ``minPartitions`` option does that without a shuffle."""
@@ -103,23 +105,22 @@ class Subscription(Settings):
 
     def start_offsets(self, spark: SparkSession) -> DataFrame:
         """``start_offset`` per partition of the archive. A partition that is not listed starts at its beginning."""
+        if isinstance(self.start, dict):
+            return self._listed_offsets(spark)
         offset, end = F.col("msg_offset"), F.max("msg_offset") + 1
-        partitions = self.archived(spark).groupBy(PARTITION)
         if isinstance(self.start, datetime):
-            first = F.min(F.when(F.col("msg_ts") >= time_literal(self.start), offset))
-            return partitions.agg(F.coalesce(first, end).alias("start_offset"))
-        if not isinstance(self.start, dict):
-            return partitions.agg((end if self.start == "latest" else F.min(offset)).alias("start_offset"))
-        listed = [(topic, *entry) for topic, offsets in self.start.items() for entry in offsets.items()]
-        starts = spark.createDataFrame(listed, "topic string, msg_partition int, start_offset bigint")
-        if all(start != _LATEST for *_, start in listed):
-            return starts
-        start = F.when(F.col("start_offset") == _LATEST, F.col("end")).otherwise(F.col("start_offset"))
-        return starts.join(partitions.agg(end.alias("end")), PARTITION, "left").select(*PARTITION, start.alias("start_offset"))
+            start = F.coalesce(F.min(F.when(F.col("msg_ts") >= time_literal(self.start), offset)), end)
+        else:
+            start = end if self.start == "latest" else F.min(offset)
+        return self.archived(spark).groupBy(PARTITION).agg(start.alias("start_offset"))
 
     def kafka_options(self) -> dict[str, str]:
+        """These settings as options of Spark's Kafka source."""
         options = {"kafka.bootstrap.servers": self.kafka.bootstrap_servers}
-        options.update({"subscribe": ",".join(self.topics)} if self.topics else {"subscribePattern": self.topic_pattern})
+        if self.topics:
+            options["subscribe"] = ",".join(self.topics)
+        else:
+            options["subscribePattern"] = self.topic_pattern
         if isinstance(self.start, datetime):
             options["startingTimestamp"] = str(round(as_utc(self.start).replace(tzinfo=UTC).timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = "latest"
@@ -129,9 +130,27 @@ class Subscription(Settings):
             options["maxOffsetsPerTrigger"] = str(self.kafka.max_offsets_per_trigger)
         return options | {name: value.get_secret_value() for name, value in self.kafka.options.items()}
 
+    def _saved_starts(self, spark: SparkSession, checkpoint: str) -> DataFrame | None:
+        """The start is resolved once and kept with the checkpoint, so a restart filters as the first run did."""
+        saved = BronzeTable(spark, f"{checkpoint}/start_offsets")
+        is_new = not (Location(spark, checkpoint) / "metadata").exists()
+        if is_new and (self.start != "earliest" or saved.exists()):
+            saved.write(self.start_offsets(spark), "overwrite")
+        return saved.read() if saved.exists() else None
+
+    def _listed_offsets(self, spark: SparkSession) -> DataFrame:
+        listed = [(topic, *entry) for topic, offsets in self.start.items() for entry in offsets.items()]
+        starts = small_frame(spark, listed, "topic string, msg_partition int, start_offset bigint")
+        if all(start != _LATEST for *_, start in listed):
+            return starts
+        ends = self.archived(spark).groupBy(PARTITION).agg((F.max("msg_offset") + 1).alias("end"))
+        start = F.coalesce(F.nullif("start_offset", F.lit(_LATEST)), "end")
+        return starts.join(ends, PARTITION, "left").select(*PARTITION, start.alias("start_offset"))
+
     def _subscribed(self, records: DataFrame) -> DataFrame:
-        topic = F.col("topic")
-        return records.where(topic.isin(self.topics) if self.topics else topic.rlike(rf"\A(?:{self.topic_pattern})\z"))
+        if self.topics:
+            return records.where(F.col("topic").isin(self.topics))
+        return records.where(F.col("topic").rlike(rf"\A(?:{self.topic_pattern})\z"))
 
 
 def on_all_cores(records: DataFrame, path: str) -> DataFrame:

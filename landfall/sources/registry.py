@@ -17,7 +17,7 @@ _TIMEOUT_SECONDS = 30
 
 
 def subject_versions(registry: DataFrame, subject: str) -> list[SchemaVersion]:
-    """A subject's schemas, oldest first, from a table of ``subject``, ``schema_id``, ``version_no``, ``schema_text``."""
+    """A subject's schemas, oldest first, from a table with ``subject`` and the fields of a ``SchemaVersion``."""
     rows = registry.where(F.col("subject") == subject).select(*SchemaVersion._fields).take(MAX_VERSIONS + 1)
     if not rows:
         raise SourceError(f"the registry has no schema for subject {subject}")
@@ -28,10 +28,11 @@ def subject_versions(registry: DataFrame, subject: str) -> list[SchemaVersion]:
 
 def fetch_subject_versions(url: str, subject: str) -> list[SchemaVersion]:
     """A subject's schemas, oldest first, from a schema registry's REST interface."""
+    subject_url = f"{url.rstrip('/')}/subjects/{quote(subject, safe='')}"
 
     def get(path: str) -> Any:
         try:
-            with urlopen(f"{url.rstrip('/')}/subjects/{quote(subject, safe='')}/{path}", timeout=_TIMEOUT_SECONDS) as reply:
+            with urlopen(f"{subject_url}/{path}", timeout=_TIMEOUT_SECONDS) as reply:
                 return json.load(reply)
         except (OSError, ValueError) as error:
             raise SourceError(f"the registry gave no schema for subject {subject}: {error}") from error

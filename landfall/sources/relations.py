@@ -7,17 +7,18 @@ from pydantic import model_validator
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.errors import SourceError
+from landfall.operators.cursor import Mark
 from landfall.settings import Settings
 from landfall.sources.files import FileTable, query_files
-from landfall.sources.jdbc import Database, RowFilter
+from landfall.sources.jdbc import Database
 from landfall.storage import Location
 
 # SQL that was written for Spark's dbtable option, as in "(SELECT ...) AS q".
-_ALIASED_SUBQUERY = re.compile(r"\(.*\)\s*(as\s+)?\w+", re.DOTALL | re.IGNORECASE)
+_ALIASED_SUBQUERY = re.compile(r"(\(.*\))\s*(?:as\s+)?\w+", re.DOTALL | re.IGNORECASE)
 
 
 class Relation(Settings):
-    """One of ``jdbc`` and ``files`` says where the data is; one of ``table``, ``query`` and ``query_file`` what to read."""
+    """``jdbc`` or ``files`` says where the data is; one of ``table``, ``query`` and ``query_file`` what to read."""
 
     jdbc: Database | None = None
     files: dict[str, FileTable] = {}
@@ -33,16 +34,17 @@ class Relation(Settings):
             raise ValueError(f"table {self.table} is not among files")
         return self
 
-    def read(self, spark: SparkSession, *, keep: RowFilter | None = None, database_stamp: bool = False) -> DataFrame:
-        """The rows that pass ``keep``. It is a typed filter on the result, so it is safe after any SQL."""
-        if self.jdbc and self.table:
-            return self.jdbc.read_table(spark, self.table, keep=keep, stamp=database_stamp)
+    def read(self, spark: SparkSession, *, past: Mark | None = None, database_stamp: bool = False) -> DataFrame:
+        """All rows, or those ``past`` a mark. That is a typed filter on the result, so it is safe after any SQL."""
         if self.jdbc:
-            return self.jdbc.read_query(spark, self.sql(spark), keep=keep, stamp=database_stamp)
+            # The line break ends a trailing comment.
+            relation = _without_alias(self.table) if self.table else f"({self.sql(spark)}\n)"
+            return self.jdbc.read(spark, relation, past=past, stamp=database_stamp)
         rows = self.files[self.table].read(spark) if self.table else query_files(spark, self.files, self.sql(spark))
-        return keep(rows) if keep else rows
+        return past.rows_above(rows) if past else rows
 
     def sql(self, spark: SparkSession) -> str:
+        """The query's text, in a form that can be nested in another query."""
         text = self.query
         if self.query_file:
             file = Location(spark, self.query_file)
@@ -50,3 +52,8 @@ class Relation(Settings):
         if not (text := text.strip().rstrip(";")):
             raise SourceError(f"{self.query_file or 'the query'} is missing or holds no SQL")
         return f"SELECT * FROM {text}" if _ALIASED_SUBQUERY.fullmatch(text) else text
+
+
+def _without_alias(table: str) -> str:
+    subquery = _ALIASED_SUBQUERY.fullmatch(table.strip())
+    return subquery[1] if subquery else table

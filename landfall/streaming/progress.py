@@ -1,20 +1,26 @@
 """A table that logs how far a stream has come and how far it is behind."""
 
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from landfall.frames import empty_frame
 from landfall.functions.times import time_literal, utc_now
 from landfall.sources.messages import PARTITION, Subscription
 from landfall.tables.bronze import BronzeTable, Step
 
-_SCHEMA = (
+_COLUMNS = (
     "batch_id bigint, topic string, msg_partition int, records bigint, first_offset bigint, next_offset bigint, "
-    "end_offset bigint, backlog bigint, started_at timestamp_ntz, duration_ms bigint, _newest_file_us bigint"
+    "end_offset bigint, backlog bigint, started_at timestamp_ntz, duration_ms bigint"
+)
+# What is known about a partition, from the previous entry, the batch itself or the archive.
+_FACTS = (
+    "topic string, msg_partition int, landed_offset bigint, next_offset bigint, "
+    "archived_offset bigint, end_offset bigint, newest_file_us bigint"
 )
 _POLL_SECONDS = 0.05
 
@@ -28,58 +34,68 @@ class ProgressLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, source: Subscription):
+        self.spark = spark
         self.source = source
         self.table = BronzeTable(spark, path)
-        self.table.declare(StructType.fromDDL(_SCHEMA))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("_newest_file_us")
+        """The log, which is empty until the first micro-batch has landed."""
+        empty = empty_frame(self.spark, _COLUMNS)
+        return self.table.read().select(empty.columns) if self.table.exists() else empty
 
     def record(self, batch: DataFrame, step: Step, started_at: datetime) -> None:
-        """Log a landed batch. Positions carry over from the previous entry, so no archive file is scanned twice."""
-        duration_ms = round((utc_now() - started_at).total_seconds() * 1000)
-        offset = F.col("msg_offset")
-        _, previous = self.table.last_step(step.writer) or (None, self.table.load(0))
-        facts = [
-            self.table.read_parts(previous.parts).select(*PARTITION, "next_offset", "end_offset", "_newest_file_us"),
-            batch.select(*PARTITION, offset.alias("first_offset"), (offset + 1).alias("next_offset")),
-        ]
-        combined = facts[0].unionByName(facts[1], allowMissingColumns=True).withColumn("_oldest", F.lit(None).cast("long"))
-        if self.source.archive:
-            combined = combined.unionByName(self._arrivals(previous.notes.get("newest_file_us")), allowMissingColumns=True)
-
-        position = F.coalesce(F.max("next_offset"), F.min("_oldest"))
-        entries = combined.groupBy(PARTITION).agg(
+        """Log a landed batch. Positions carry over from the previous entry, so only new archive files are scanned."""
+        duration_ms = (utc_now() - started_at) // timedelta(milliseconds=1)
+        position = F.coalesce(F.max("next_offset"), F.min("archived_offset"))
+        partitions = self._facts(batch, step.writer).groupBy(PARTITION)
+        entries = partitions.agg(
             F.lit(step.number).cast("long").alias("batch_id"),
-            F.count("first_offset").alias("records"),
-            F.min("first_offset").alias("first_offset"),
+            F.count("landed_offset").alias("records"),
+            F.min("landed_offset").alias("first_offset"),
             position.alias("next_offset"),
             F.max("end_offset").alias("end_offset"),
             (F.max("end_offset") - position).alias("backlog"),
             time_literal(started_at).alias("started_at"),
             F.lit(duration_ms).cast("long").alias("duration_ms"),
-            F.max("_newest_file_us").alias("_newest_file_us"),
+            F.max("newest_file_us").alias("newest_file_us"),
         )
-        self.table.write(entries, step=step, measures={"newest_file_us": F.max("_newest_file_us"), "backlog": F.sum("backlog")})
+        totals = {"newest_file_us": F.max("newest_file_us"), "backlog": F.sum("backlog")}
+        self.table.write(entries, step=step, measures=totals)
 
     def stop_when_caught_up(self, query: StreamingQuery) -> None:
         """Let a stream run on its trigger, and stop it as soon as a finished micro-batch leaves no backlog."""
         while query.isActive and not self._caught_up(query):
             time.sleep(_POLL_SECONDS)
         query.stop()
-        query.awaitTermination()
 
     def _caught_up(self, query: StreamingQuery) -> bool:
         status = query.status
         if status["isTriggerActive"] or not status["message"].startswith("Waiting"):
             return False
-        return not status["isDataAvailable"] or (bool(self.source.archive) and not self.table.current().notes.get("backlog"))
+        if not status["isDataAvailable"]:
+            return True
+        return bool(self.source.archive) and not self.table.current().notes["backlog"]
+
+    def _facts(self, batch: DataFrame, writer: str) -> DataFrame:
+        offset = F.col("msg_offset")
+        facts = [batch.select(*PARTITION, offset.alias("landed_offset"), (offset + 1).alias("next_offset"))]
+        if previous := self.table.last_step(writer):
+            entries = self.table.read_parts(previous.load.parts)
+            facts.append(entries.select(*PARTITION, "next_offset", "end_offset", "newest_file_us"))
+        if self.source.archive:
+            facts.append(self._arrivals(previous.load.notes["newest_file_us"] if previous else None))
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(union, facts, empty_frame(self.spark, _FACTS))
 
     def _arrivals(self, since_us: int | None) -> DataFrame:
         """The offsets in the archive files that are no older than the newest one already seen."""
-        modified, offset = F.col("_metadata.file_modification_time"), F.col("msg_offset")
-        records = self.source.archived(self.table.spark)
+        modified = F.col("_metadata.file_modification_time")
+        records = self.source.archived(self.spark)
         if since_us is not None:
             records = records.where(modified >= F.timestamp_micros(F.lit(since_us)))
-        ends = offset.alias("_oldest"), (offset + 1).alias("end_offset"), F.unix_micros(modified).alias("_newest_file_us")
-        return records.select(*PARTITION, *ends)
+        return records.select(
+            *PARTITION,
+            F.col("msg_offset").alias("archived_offset"),
+            (F.col("msg_offset") + 1).alias("end_offset"),
+            F.unix_micros(modified).alias("newest_file_us"),
+        )

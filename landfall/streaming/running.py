@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.session import runs_on_one_machine, session_settings
 from landfall.settings import Settings
 from landfall.storage import Location
-from landfall.tables.bronze import BronzeTable, Step
+from landfall.tables.bronze import Step
 
+# Takes a micro-batch and its step.
 Sink = Callable[[DataFrame, Step], object]
 
 # State lives on the executors' disks, not their heaps, and only its changes are uploaded with each micro-batch.
@@ -57,6 +58,7 @@ class Streaming(Settings):
             return query.start()
 
     def run(self, rows: DataFrame, sink: Sink) -> None:
+        """Like ``start``, and wait until the stream is stopped or drained."""
         self.start(rows, sink).awaitTermination()
 
     def _partitions(self, spark: SparkSession) -> int:
@@ -65,14 +67,3 @@ class Streaming(Settings):
         if runs_on_one_machine(spark):
             usual = min(usual, spark.sparkContext.defaultParallelism)
         return self.state_partitions or usual
-
-
-def append_to(table: BronzeTable) -> Sink:
-    """A sink that appends each micro-batch once."""
-
-    def append(batch: DataFrame, step: Step) -> None:
-        if table.write(batch, step=step) is None:
-            # The rows are already there, but stateful operators only save their state if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    return append

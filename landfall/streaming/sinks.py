@@ -1,32 +1,62 @@
 """Sinks that keep a table current. The table is the state, so no record is ever too late to count.
 
-Each reduces its micro-batch first and then rewrites only the date partitions that the result touches.
+Those that change stored rows reduce their micro-batch first, and then rewrite only the date partitions that the result
+touches. Their tables are to be partitioned by ``EVENT_DATE``.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.times import epoch_micros
+from landfall.functions.columns import is_true
 from landfall.operators.joins import skew_join, with_key_in
 from landfall.operators.ordered import latest_per_key
+from landfall.operators.sessions import find_sessions, merge_sessions
 from landfall.streaming.running import Sink
 from landfall.tables.bronze import BronzeTable, Step
-from landfall.tables.changes import CHANGE_TYPE, table_changes
 from landfall.tables.merge import accumulate, merge
 from landfall.workspace import staged
 
 EVENT_DATE = "event_date"
 
 
+def append_to(table: BronzeTable) -> Sink:
+    """Append each micro-batch once."""
+
+    def write(batch: DataFrame, step: Step) -> None:
+        if table.write(batch, step=step) is None:
+            # The rows are already there, but stateful operators only save their state if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+
+    return write
+
+
+def append_enriched(table: BronzeTable, dimension: DataFrame, key: Sequence[str]) -> Sink:
+    """Append each row with the columns of its ``dimension`` row, null without one. The dimension has unique keys.
+
+    The dimension may be far too large to broadcast or to shuffle every few seconds. It is first cut down to the
+    micro-batch's keys, which Spark broadcasts whenever their written size allows.
+    """
+
+    def write(batch: DataFrame, step: Step) -> None:
+        if not table.has_applied(step):
+            with staged(batch) as (rows, _):
+                table.write(skew_join(rows, with_key_in(dimension, rows, key), key, "left"), step=step)
+
+    return write
+
+
 def keep_latest(table: BronzeTable, key: Sequence[str], time: str, tie_break: Sequence[str]) -> Sink:
     """One row per key: the one with the greatest time, then tie-break columns. A late, older row changes nothing."""
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, key, [time, *tie_break])
+
     def write(batch: DataFrame, step: Step) -> None:
         rows = batch.dropna(subset=[*key, time]).withColumn(EVENT_DATE, F.to_date(time))
-        accumulate(table, rows, key, lambda some: latest_per_key(some, key, [time, *tie_break]), step=step)
+        accumulate(table, rows, key, latest, step=step)
 
     return write
 
@@ -39,7 +69,7 @@ def count_in_windows(table: BronzeTable, time: str, length: str, by: Sequence[st
         return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in conditions))
 
     def write(batch: DataFrame, step: Step) -> None:
-        hits = (condition.eqNullSafe(True).cast("long").alias(name) for name, condition in conditions.items())
+        hits = (is_true(condition).cast("long").alias(name) for name, condition in conditions.items())
         rows = batch.select(F.window(time, length).start.alias("window_start"), *by, *hits)
         accumulate(table, rows.withColumn(EVENT_DATE, F.to_date("window_start")), key, add_up, step=step)
 
@@ -47,73 +77,20 @@ def count_in_windows(table: BronzeTable, time: str, length: str, by: Sequence[st
 
 
 def track_sessions(table: BronzeTable, key: str, time: str, gap: timedelta) -> Sink:
-    """Per key, the stretches of rows no more than ``gap`` apart, as ``first_ts``, ``last_ts`` and ``records``.
-
-    Rows in one slot of length ``gap`` always share a session, so they are aggregated first. However busy a key is,
-    its window then holds at most one row per slot.
-    """
-    gap_us = gap // timedelta(microseconds=1)
-
-    def join_up(stretches: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(key).orderBy("first_ts")
-        reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = stretches.withColumn("_opens", F.col("first_ts") > reached + gap)
-        sessions = marked.withColumn("_session", F.count_if("_opens").over(in_order)).groupBy(key, "_session")
-        return sessions.agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("records").alias("records"),
-            F.to_date(F.max("last_ts")).alias(EVENT_DATE),
-        ).drop("_session")
+    """Per key, the stretches of rows no more than ``gap`` apart. A late row can extend a session or join two."""
 
     def within_reach(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        spans = incoming.groupBy(key).agg(F.min("first_ts").alias("_from"), F.max("last_ts").alias("_to"))
-        return stored.join(spans, key).where((F.col("last_ts") >= F.col("_from") - gap) & (F.col("first_ts") <= F.col("_to") + gap))
-
-    def write(batch: DataFrame, step: Step) -> None:
-        micros = epoch_micros(F.col(time))
-        slots = batch.dropna(subset=[key, time]).groupBy(key, (micros - F.pmod(micros, F.lit(gap_us))).alias("_slot"))
-        stretches = slots.agg(F.min(time).alias("first_ts"), F.max(time).alias("last_ts"), F.count("*").alias("records"))
-        merge(
-            table,
-            join_up(stretches),
-            affected=within_reach,
-            combine=lambda stored, incoming: join_up(stored.unionByName(incoming)),
-            step=step,
+        spans = incoming.groupBy(key).agg(
+            (F.min("first_ts") - gap).alias("reach_from"),
+            (F.max("last_ts") + gap).alias("reach_to"),
         )
+        return stored.join(spans, key).where("last_ts >= reach_from AND first_ts <= reach_to")
 
-    return write
-
-
-def append_enriched(table: BronzeTable, dimension: DataFrame, key: Sequence[str]) -> Sink:
-    """Append each row with the columns of its ``dimension`` row, null without one. The dimension has unique keys.
-
-    The dimension may be far too large to broadcast or to shuffle every few seconds. It is first cut down to the
-    micro-batch's keys, which Spark broadcasts whenever their written size allows.
-    """
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        sessions = merge_sessions(stored.drop(EVENT_DATE).unionByName(incoming), key, gap)
+        return sessions.withColumn(EVENT_DATE, F.to_date("last_ts"))
 
     def write(batch: DataFrame, step: Step) -> None:
-        if not table.has_applied(step):
-            with staged(batch) as (rows, _):
-                table.write(skew_join(rows, with_key_in(dimension, rows, key), key, "left"), step=step)
+        merge(table, find_sessions(batch, key, time, gap), affected=within_reach, combine=combine, step=step)
 
     return write
-
-
-def update_totals(totals: BronzeTable, source: BronzeTable, by: Sequence[str], **sums: Column) -> None:
-    """Add the source's unseen commits to a totals table of ``inserts``, the named sums, and ``last_read_inserts``.
-
-    The source version that has been read is saved in the same load as the totals, so no commit can count twice.
-    """
-    seen = last[0] if (last := totals.last_step(source.location.path)) else -1
-    newest = source.current().version
-    if newest == seen:
-        return
-    inserted = table_changes(source, seen + 1, newest)
-    sign = F.when(F.col(CHANGE_TYPE) == "insert", 1).otherwise(-1)
-    figures = {"inserts": sign, **{name: sign * F.coalesce(value, F.lit(0)) for name, value in sums.items()}}
-    rows = inserted.select(*by, *(value.alias(name) for name, value in figures.items()), sign.alias("last_read_inserts"))
-    if last:
-        rows = rows.unionByName(totals.read().withColumn("last_read_inserts", F.lit(0)))
-    added_up = rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in [*figures, "last_read_inserts"]))
-    totals.write(added_up, "overwrite", step=Step(source.location.path, newest))

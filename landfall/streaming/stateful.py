@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.times import epoch_micros
+from landfall.functions.times import epoch_micros, in_micros, time_bucket
 
 
 def message_digest() -> Column:
     """32 bytes that identify a message by its key and value, wherever and whenever it was delivered."""
-    halves = (F.coalesce(F.sha2(name, 256), F.lit("-")) for name in ("msg_key", "msg_value"))
-    return F.unhex(F.sha2(F.concat(*halves), 256))
+    lengths = F.concat_ws(":", *(F.coalesce(F.length(name), F.lit(-1)) for name in ("msg_key", "msg_value")), F.lit(""))
+    contents = (F.coalesce(name, F.lit(b"")) for name in ("msg_key", "msg_value"))
+    return F.unhex(F.sha2(F.concat(lengths.cast("binary"), *contents), 256))
 
 
 def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -46,16 +47,22 @@ def join_within(
     The state is keyed by key and time bucket, so a hot key is spread over tasks and a row is compared only with its
     neighbours in time. Each right row is kept in two buckets; pass the smaller stream there.
     """
-    reach = tolerance // timedelta(microseconds=1)
-    width = max(2 * reach, 1)
+    reach, width = in_micros(tolerance), 2 * tolerance
     left_us, right_us = F.col("_left_us"), F.col("_right_us")
-
-    def bucket(micros: Column) -> Column:
-        return micros - F.pmod(micros, F.lit(width))
-
-    left = left.dropna(subset=[*key, left_time]).withColumn("_left_us", epoch_micros(F.col(left_time)))
-    right = right.dropna(subset=[*key, right_time]).withColumn("_right_us", epoch_micros(F.col(right_time)))
-    buckets = F.array_distinct(F.array(bucket(right_us - reach), bucket(right_us + reach)))
-    pairs = left.withColumn("_bucket", bucket(left_us)).join(right.withColumn("_bucket", F.explode(buckets)), [*key, "_bucket"])
-    pairs = pairs.withColumn("gap_us", right_us - left_us).where(F.abs("gap_us") <= reach)
-    return pairs.drop("_bucket", "_left_us", "_right_us")
+    buckets_in_reach = F.array(time_bucket(right_us - reach, width), time_bucket(right_us + reach, width))
+    left = (
+        left.dropna(subset=[*key, left_time])
+        .withColumn("_left_us", epoch_micros(F.col(left_time)))
+        .withColumn("_bucket", time_bucket(left_us, width))
+    )
+    right = (
+        right.dropna(subset=[*key, right_time])
+        .withColumn("_right_us", epoch_micros(F.col(right_time)))
+        .withColumn("_bucket", F.explode(F.array_distinct(buckets_in_reach)))
+    )
+    return (
+        left.join(right, [*key, "_bucket"])
+        .withColumn("gap_us", right_us - left_us)
+        .where(F.abs("gap_us") <= reach)
+        .drop("_bucket", "_left_us", "_right_us")
+    )

@@ -76,10 +76,12 @@ class AppliedStep(NamedTuple):
 
 
 def load_folder_of(part: str) -> str:
+    """The folder of the load that a part belongs to."""
     return part.partition("/")[0]
 
 
 def version_of(part: str) -> int:
+    """The version that a part, or a load's folder, was written for."""
     return int(part.removeprefix(f"{LOAD_COLUMN}=").partition("-")[0])
 
 
@@ -191,13 +193,16 @@ class BronzeTable:
         return [escape_glob(f"{self.location.path}/{folder}") for folder in self.folders_of(parts)]
 
     def folders_of(self, parts: Iterable[str]) -> list[str]:
-        """The fewest folders that hold exactly these parts."""
+        """Folders that hold exactly these parts. A recent load that is wanted whole is named by its own folder."""
         by_load = defaultdict(list)
         for part in parts:
             by_load[load_folder_of(part)].append(part)
+        # Spark lists the parts of older loads faster than their markers could be read one by one.
+        first_recent = len(self._markers) - _MARKERS_PER_LISTING
         folders = []
         for folder, wanted in by_load.items():
-            is_whole = len(wanted) > 1 and len(wanted) == len(self.load(version_of(folder)).parts)
+            version = version_of(folder)
+            is_whole = len(wanted) > 1 and version >= first_recent and len(wanted) == len(self.load(version).parts)
             folders += [folder] if is_whole else wanted
         return folders
 
@@ -263,10 +268,17 @@ class BronzeTable:
     def _next_load(self, offered: StructType) -> Load:
         if (latest := self.latest()) is None:
             schema = schema_after_load(None, offered, evolve=True)
-            return Load(0, self._file_format or "parquet", self._partition_by or [], schema.json())
+            return Load(0, self._file_format or "parquet", self._partition_columns(schema), schema.json())
         if self._file_format not in (None, latest.file_format):
             raise SchemaMismatchError(f"the table is stored as {latest.file_format}, not {self._file_format}")
-        if self._partition_by not in (None, latest.partition_by):
+        if self._partition_by is not None and self._partition_columns(latest.schema) != latest.partition_by:
             raise SchemaMismatchError(f"the table is partitioned by {latest.partition_by}, not {self._partition_by}")
         schema = schema_after_load(latest.schema, offered, evolve=self.evolve_schema)
         return Load(latest.version + 1, latest.file_format, latest.partition_by, schema.json(), steps=latest.steps)
+
+    def _partition_columns(self, schema: StructType) -> list[str]:
+        """As the schema spells them, since a database may report its columns in another case than a job names them."""
+        spelling = {name.lower(): name for name in schema.names}
+        if absent := [name for name in self._partition_by or () if name.lower() not in spelling]:
+            raise SchemaMismatchError(f"partition column {', '.join(absent)} is not among {', '.join(schema.names)}")
+        return [spelling[name.lower()] for name in self._partition_by or ()]

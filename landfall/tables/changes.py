@@ -1,13 +1,13 @@
-"""A bronze table's change feed, and replicas that are kept current from a feed."""
+"""A bronze table's change feed, and the totals and replicas that are kept current from a feed."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.frames import small_frame
-from landfall.functions.columns import all_named
+from landfall.functions.columns import aliased, all_named
 from landfall.operators.extracts import Extracts
 from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, Step, load_version
 from landfall.tables.merge import upsert
@@ -41,6 +41,26 @@ def table_changes(table: BronzeTable, first: int = 0, last: int | None = None, k
     return changes.join(commits, COMMIT_VERSION).select(*all_named(changes.columns), COMMIT_TIME)
 
 
+def update_totals(totals: BronzeTable, source: BronzeTable, by: Sequence[str], **sums: Column) -> None:
+    """Add the source's unseen commits to a totals table of net ``inserts``, the named sums, and ``last_read_inserts``.
+
+    The source version that has been read is saved in the same load as the totals, so no commit can count twice.
+    """
+    read = Step(source.location.path, source.current().version)
+    if totals.has_applied(read):
+        return
+    previous = totals.last_step(read.writer)
+    changes = table_changes(source, previous.number + 1 if previous else 0, read.number)
+
+    sign = F.when(F.col(CHANGE_TYPE) == "insert", 1).otherwise(-1)
+    signed_sums = {name: sign * F.coalesce(value, F.lit(0)) for name, value in sums.items()}
+    figures = {"inserts": sign, **signed_sums, "last_read_inserts": sign}
+    rows = changes.select(*by, *aliased(figures))
+    if previous:
+        rows = rows.unionByName(totals.read().withColumn("last_read_inserts", F.lit(0)))
+    totals.write(rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in figures)), "overwrite", step=read)
+
+
 def _rewritten(table: BronzeTable, load: Load, key: Sequence[str]) -> DataFrame:
     old = table.read_parts(load.retires).drop(LOAD_COLUMN)
     new = table.read_parts(load.parts).drop(LOAD_COLUMN)

@@ -1,10 +1,13 @@
 import os
 import uuid
+from functools import partial
 
 import pytest
 
+from landfall.frames import small_frame
 from landfall.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +28,17 @@ def odd_tables(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd_tables"), seed=7)
 
 
+@pytest.fixture(params=["platform", "odd"])
+def data_dir(request, odd_tables) -> str:
+    return odd_tables if request.param == "odd" else data_folder("sf0.01")
+
+
+@pytest.fixture
+def frame(spark):
+    """Makes a DataFrame from rows and their columns as DDL."""
+    return partial(small_frame, spark)
+
+
 @pytest.fixture
 def table_name() -> str:
     return f"t_{uuid.uuid4().hex}"

@@ -20,8 +20,12 @@ TEXTS = [None, "", " ", "a", "A", "a ", "null", 'q"\\', "é/=%", "line\nbreak",
 EMAILS = [None, "", "ann@x.example", "Ann@x.example", " ann@x.example", *(f"u{n}@x.example" for n in range(14))]
 GROUPS = [None, "", "All", "all", 'R&D "é"', *(f"team {n}" for n in range(8))]
 PERMISSIONS = [None, "", "read", "READ", "read ", "écrire"]
+PLACES = [{"depot": "é", "dock": 1}, {"dock": 2**31}, {"dock": "x", "depot": 3}, {}, [], "here", None]
 BORDERS = [datetime(2025, 3, day) for day in (1, 8, 15, 22, 28, 29)]
-NUDGES = [timedelta(microseconds=n) for n in (0, 0, 1, -1)] + [timedelta(minutes=n) for n in (30, -30, 60, -60, -180, -2880)]
+NUDGES = [
+    *(timedelta(microseconds=n) for n in (0, 0, 1, -1)),
+    *(timedelta(minutes=n) for n in (30, -30, 60, -60, -180, -2880)),
+]
 
 MICROS = {"type": "long", "logicalType": "local-timestamp-micros"}
 SCAN_SCHEMA = (
@@ -40,7 +44,12 @@ def record(**fields) -> dict:
 
 
 WEIGHING = record(
-    weighing_id="long", tracking_no="string", weighed_at=MICROS, grams="int", length_cm=["null", "double"], settled="boolean"
+    weighing_id="long",
+    tracking_no="string",
+    weighed_at=MICROS,
+    grams="int",
+    length_cm=["null", "double"],
+    settled="boolean",
 )
 _READING = {"reading_id": "long", "tracking_no": "string", "measured_at": MICROS}
 READINGS = {
@@ -66,7 +75,8 @@ def write_table(file: Path, name: str, rows: list[tuple]) -> None:
     columns = SCHEMAS[name].replace("timestamp_ntz", "timestamp").replace("array<string>", "string[]")
     columns = columns.replace("array<struct<", "struct(").replace(">>", ")[]")
     with duckdb.connect() as connection:
-        schema = connection.execute(f"CREATE TABLE t ({columns}); FROM t").to_arrow_table().schema
+        connection.execute(f"CREATE TABLE t ({columns})")
+        schema = connection.sql("FROM t").to_arrow_table().schema
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), file)
 
 
@@ -101,7 +111,10 @@ class _Maker(random.Random):
             "schema_versions": [
                 ("0000000b", "parcel-scans-value", 1, "DDL", SCAN_SCHEMA),
                 ("0000002a", "dock-weights-value", 1, "AVRO", json.dumps(WEIGHING)),
-                *((id_, "parcel-sensors-value", no, "AVRO", json.dumps(READINGS[id_])) for no, id_ in enumerate(READINGS, 1)),
+                *(
+                    (schema_id, "parcel-sensors-value", version_no, "AVRO", json.dumps(READINGS[schema_id]))
+                    for version_no, schema_id in enumerate(READINGS, 1)
+                ),
             ],
             "shipment_revisions": [self.revision(number - 3) for number in range(size)],
             "account_snapshots": [row for account in range(size // 8) for row in self.account(account)],
@@ -119,10 +132,11 @@ class _Maker(random.Random):
         }
 
     def message(self, number: int) -> tuple:
-        topic = self.one("parcel-scans", "parcel-scans", "parcel-scans", "dock-weights", "parcel-sensors", "gateway-logs")
+        topic = self.one(*["parcel-scans"] * 3, "dock-weights", "parcel-sensors", "gateway-logs")
         value = self.scan() if topic in ("parcel-scans", "gateway-logs") else self.avro(topic)
         if self.random() < 0.2:
-            value = self.one(None, b"", b"\xff\xe2\x82 junk", value[: self.randrange(len(value))], value + b" x", b"[{}]")
+            cut_short = value[: self.randrange(len(value))]
+            value = self.one(None, b"", b"\xff\xe2\x82 junk", cut_short, value + b" x", b"[{}]")
         offset = number + self.one(0, 0, 0, 2**18 - 200, 2**24 - 200, 2**40)
         return offset, topic, number % 2, self.one(None, b"", b"gw", b"gw", b"\xff"), value, self.moment(), 0
 
@@ -134,7 +148,7 @@ class _Maker(random.Random):
             "Scan_Type": "ignored",
             "scanned_at": self.one(*[self.moment().isoformat()] * 6, "2025-03-01", "2025-02-30T00:00:00", 5, None),
             "weight_g": self.one(10, -5, None, 12.5, "heavy"),
-            "place": self.one({"depot": "é", "dock": 1}, {"dock": 2**31}, {"dock": "x", "depot": 3}, {}, [], "here", None),
+            "place": self.choice(PLACES),
             "flags": self.one([], ["a", None], [1], "a", None),
             "note": self.choice(TEXTS),
             "firmware": self.one(5, "4.2", {"a": [1]}),
@@ -201,7 +215,8 @@ class _Maker(random.Random):
             return self.one(None, None, "", " ", "shared", f"own {job_id}")
 
         def tag() -> dict | None:
-            return self.one(None, *[{"tag_key": self.one(None, "", "owner"), "tag_value": self.one(None, "a", "A")}] * 5)
+            pair = {"tag_key": self.one(None, "", "owner"), "tag_value": self.one(None, "a", "A")}
+            return self.one(None, *[pair] * 5)
 
         kind = self.one(None, "", "Stream", "stream", "incremental", "incremental", "snapshot")
         source = setting(), setting(), setting(), setting(), setting(), self.maybe_moment()

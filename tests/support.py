@@ -10,11 +10,21 @@ from pyspark.sql import DataFrame
 
 from landfall.queries.inputs import SCHEMAS
 
+# Without coalescing, even a few rows are cut into several slices and tasks.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def data_folder(scale: str) -> str:
+    """The platform's tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def data_files(folder: Path) -> dict[str, int]:
+    """Every data file under a folder, with the time at which it was last changed."""
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in folder.rglob("part-*")}
+
+
 def frozen(value):
     """A value as nested tuples, so that Spark's and DuckDB's rows compare and hash alike."""
     if isinstance(value, dict):
@@ -44,7 +54,8 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Columns that hold the wall clock, the only zoned timestamps, must be filled but are not compared."""
     clocks = [name for name, kind in actual.dtypes if kind == "timestamp"]
-    assert all(actual.where(actual[name].isNull()).isEmpty() for name in clocks)
+    for name in clocks:
+        assert actual.where(actual[name].isNull()).isEmpty()
     columns, rows = run_sql(sql, data_dir)
     assert actual.drop(*clocks).columns == columns
     assert_rows(actual.drop(*clocks), rows)

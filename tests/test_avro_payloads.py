@@ -17,7 +17,7 @@ from landfall.queries.streams.ingest import stream_avro_evolution, stream_ingest
 from landfall.queries.streams.sql import SCANS
 from tests.avro_codec import decode, encode, encode_long
 from tests.odd_tables import MICROS, record
-from tests.support import assert_rows, data_folder, run_sql
+from tests.support import assert_rows, run_sql
 
 EVERYTHING = record(
     flag="boolean",
@@ -53,7 +53,8 @@ SAMPLE = {
     "hops": [{"ms": [1, 2]}, None, {"ms": []}],
     "labels": {"a": 1, "": -1},
 }
-NESTED = record(id="long", name=["null", "string"], lists={"type": "array", "items": {"type": "array", "items": "string"}})
+TEXT_LIST = {"type": "array", "items": "string"}
+NESTED = record(id="long", name=["null", "string"], lists={"type": "array", "items": TEXT_LIST})
 
 
 def read(messages, writer, reader=None):
@@ -65,8 +66,10 @@ def read(messages, writer, reader=None):
 def test_every_type_survives_spark_and_every_cut_gives_null(spark):
     whole = encode(EVERYTHING, SAMPLE)
     values = [whole, whole + b"trailing", None, *(whole[:size] for size in range(len(whole)))]
-    decoded = decode_avro(spark.createDataFrame([(value,) for value in values], "msg_value binary"), json.dumps(EVERYTHING))
-    assert_rows(decoded.select("payload"), [(SAMPLE,)] * 2 + [(None,)] * (len(values) - 2))
+    messages = spark.createDataFrame([(value,) for value in values], "msg_value binary")
+    decoded = decode_avro(messages, json.dumps(EVERYTHING))
+    payloads = [row.asDict(recursive=True)["payload"] for row in decoded.collect()]
+    assert payloads == [SAMPLE] * 2 + [None] * (len(values) - 2)
 
 
 def test_the_test_encoder_agrees_with_the_java_library(spark):
@@ -152,18 +155,14 @@ def test_schemas_that_need_the_connector_are_refused():
         parse_type(record(value=["int", "string"]), {})
 
 
-@pytest.fixture(params=["platform", "odd"])
-def data_dir(request, odd_tables):
-    return odd_tables if request.param == "odd" else data_folder("sf0.01")
-
-
 def registered(data_dir, topic):
     sql = f"SELECT schema_id, version_no, schema_text FROM schema_versions WHERE subject = '{topic}-value' ORDER BY 2"
     return {schema_id: (version, json.loads(text)) for schema_id, version, text in run_sql(sql, data_dir)[1]}
 
 
 def topic_rows(data_dir, topic):
-    return run_sql(f"SELECT msg_partition, msg_offset, msg_value FROM topic_records WHERE topic = '{topic}'", data_dir)[1]
+    sql = f"SELECT msg_partition, msg_offset, msg_value FROM topic_records WHERE topic = '{topic}'"
+    return run_sql(sql, data_dir)[1]
 
 
 def weighings(data_dir):
@@ -203,7 +202,7 @@ def test_the_topic_join_matches_comparing_every_scan_and_weighing_of_a_parcel(sp
         if fields["tracking_no"] is not None:
             by_parcel.setdefault(fields["tracking_no"], {})[tuple(place)] = fields
     expected = [
-        (*scan_place, *place, parcel, (fields["weighed_at"] - time) // timedelta(microseconds=1), weight, fields["grams"])
+        (*scan_place, *place, parcel, (fields["weighed_at"] - time) // timedelta.resolution, weight, fields["grams"])
         for *scan_place, parcel, time, weight in scans
         for place, fields in by_parcel.get(parcel, {}).items()
         if abs(fields["weighed_at"] - time) <= timedelta(hours=1)

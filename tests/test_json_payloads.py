@@ -111,7 +111,8 @@ def test_filtering_on_fields_does_not_parse_again(spark):
 
 
 def test_text_replaces_each_ill_formed_sequence_once(spark):
-    values = [None, b"", b"a\nb ", b"\xff\xfd j", b"a\xe2\x82b", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf1\x80\x80\xe1\x80\xc2b"]
+    values = [None, b"", b"a\nb "]
+    values += [b"\xff\xfd j", b"a\xe2\x82b", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf1\x80\x80\xe1\x80\xc2b"]
     texts = messages(spark, values).select(payload_text(F.col("msg_value")).cast("binary"))
     assert_rows(texts, [(value and value.decode(errors="replace").encode(),) for value in values])
 

@@ -1,24 +1,19 @@
 """Every ready-made query that SQL can state returns what its SQL returns."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-import landfall.queries
+from landfall.queries import find_queries
 from landfall.session import session_settings
-from tests.support import assert_matches_sql, data_folder
+from tests.support import MANY_TASKS, assert_matches_sql, data_folder
 
 
 def queries_with_sql():
-    for found in pkgutil.walk_packages(landfall.queries.__path__, "landfall.queries."):
-        package = found.name.rpartition(".")[0]
-        if package != "landfall.queries":
-            statements = vars(importlib.import_module(f"{package}.sql"))
-            for name, query in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if query.__module__ == found.name and name.upper() in statements and not name.startswith("_"):
-                    yield pytest.param(query, statements[name.upper()], id=name)
+    for name, query in find_queries().items():
+        statements = importlib.import_module("..sql", query.__module__)
+        if sql := getattr(statements, name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
 QUERIES = list(queries_with_sql())
@@ -32,6 +27,5 @@ def test_on_the_platform_tables(spark, query, sql):
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
 def test_on_odd_tables(spark, odd_tables, query, sql):
-    # Without coalescing, even these few rows are cut into several slices and tasks.
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, MANY_TASKS):
         assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
