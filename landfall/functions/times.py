@@ -27,7 +27,7 @@ def time_literal(moment: datetime) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start``, exactly."""
-    return ((end - start).cast("decimal(20,6)") * MICROS_PER_SECOND).cast("long")
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def epoch_micros(time: Column) -> Column:

@@ -9,9 +9,10 @@ from landfall.functions.avro_payloads import decode_avro
 from landfall.functions.columns import is_true
 from landfall.functions.json_payloads import flatten_payload
 from landfall.operators.ordered import latest_per_key
+from landfall.operators.time_joins import NearInTime
 from landfall.queries.inputs import (
-    SCANS_TOPIC,
     SCAN_FIELDS,
+    SCANS_TOPIC,
     WEIGHTS_TOPIC,
     decode_scans,
     newest_schema,
@@ -20,63 +21,52 @@ from landfall.queries.inputs import (
 )
 from landfall.queries.lake import Lake
 from landfall.sources.messages import Archive, Subscription
-from landfall.streaming.running import Streaming
-from landfall.streaming.sinks import (
-    EVENT_DATE,
-    append_enriched,
-    append_to,
-    count_in_windows,
-    keep_latest,
-    track_sessions,
-)
-from landfall.streaming.stateful import drop_copies, join_within, message_digest
+from landfall.streaming import sinks
+from landfall.streaming.dedup import drop_copies, message_digest
+from landfall.streaming.pairing import StreamPairing
+from landfall.streaming.running import Sink, Streaming
 from landfall.tables.bronze import BronzeTable
+from landfall.tables.retention import Retention
 from landfall.workspace import materialize
 
 _PLACE = ["msg_partition", "msg_offset"]
+_BATCHES_PER_UPKEEP = 120
 
 
 def message_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of every record that a subscription to all topics delivers, bytes and positions unchanged."""
-    table, stream = _new_table(spark, data_dir, "records")
-    stream.run(_subscribe(spark, data_dir, stream), append_to(table))
-    return table.read()
+    feed = _Feed(spark, data_dir, "records")
+    return feed.drain(feed.records(), sinks.append_to(feed.table))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan message once, however often and however much later it was resent or redelivered."""
-    table, stream = _new_table(spark, data_dir, "distinct_scans")
-    scans = decode_scans(_subscribe(spark, data_dir, stream, SCANS_TOPIC), *SCAN_FIELDS)
-    messages = drop_copies(scans.select(message_digest().alias("digest"), *SCAN_FIELDS), ["digest"])
-    stream.run(messages.drop("digest"), append_to(table))
-    return table.read()
+    feed = _Feed(spark, data_dir, "distinct_scans")
+    scans = feed.scans(*SCAN_FIELDS).select(message_digest().alias("digest"), *SCAN_FIELDS)
+    return feed.drain(drop_copies(scans, ["digest"]).drop("digest"), sinks.append_to(feed.table))
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's latest scan by event time, which a late, older scan cannot displace."""
-    table, stream = _new_table(spark, data_dir, "latest_scans", EVENT_DATE)
+    feed = _Feed(spark, data_dir, "latest_scans", by_date=True)
     fields = ["tracking_no", "scan_id", "scan_type", "scanned_at"]
-    scans = decode_scans(_subscribe(spark, data_dir, stream, SCANS_TOPIC), *fields).select(*fields, *_PLACE)
-    stream.run(scans, keep_latest(table, ["tracking_no"], "scanned_at", _PLACE))
-    return table.read().drop(EVENT_DATE)
+    sink = sinks.keep_latest(feed.table, ["tracking_no"], "scanned_at", tie_break=_PLACE)
+    return feed.drain(feed.scans(*fields).select(*fields, *_PLACE), sink)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scans per hour of event time and type, and how many of them were sent over an hour late."""
-    table, stream = _new_table(spark, data_dir, "hourly_scans", EVENT_DATE)
-    scans = decode_scans(_subscribe(spark, data_dir, stream, SCANS_TOPIC), "scan_type", "scanned_at")
-    is_late = F.col("msg_ts") > F.col("scanned_at") + timedelta(hours=1)
-    sink = count_in_windows(table, "scanned_at", "1 hour", ["scan_type"], scans=F.lit(True), late_scans=is_late)
-    stream.run(scans.select("scan_type", "scanned_at", "msg_ts"), sink)
-    return table.read().drop(EVENT_DATE)
+    feed = _Feed(spark, data_dir, "hourly_scans", by_date=True)
+    counted = {"scans": F.lit(True), "late_scans": F.col("msg_ts") > F.col("scanned_at") + timedelta(hours=1)}
+    sink = sinks.count_in_windows(feed.table, "scanned_at", "1 hour", ["scan_type"], **counted)
+    return feed.drain(feed.scans("scan_type", "scanned_at").select("scan_type", "scanned_at", "msg_ts"), sink)
 
 
 def stream_producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gateway's stretches of activity; the silences of over 30 minutes between them are its outages."""
-    table, stream = _new_table(spark, data_dir, "gateway_sessions", EVENT_DATE)
-    records = _subscribe(spark, data_dir, stream).select(F.hex("msg_key").alias("key_hex"), "msg_ts")
-    stream.run(records, track_sessions(table, "key_hex", "msg_ts", timedelta(minutes=30)))
-    return table.read().drop(EVENT_DATE)
+    feed = _Feed(spark, data_dir, "gateway_sessions", by_date=True)
+    records = feed.records().select(F.hex("msg_key").alias("key_hex"), "msg_ts")
+    return feed.drain(records, sinks.track_sessions(feed.table, "key_hex", "msg_ts", timedelta(minutes=30)))
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,43 +76,51 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = latest_per_key(revisions, ["tracking_no"], ["last_updated", "revision_id"])
     parcels = materialize(newest.where(~is_true("is_deleted")).select(attributes))
 
-    table, stream = _new_table(spark, data_dir, "enriched_scans")
-    scans = decode_scans(_subscribe(spark, data_dir, stream, SCANS_TOPIC), "scan_id", "tracking_no")
-    stream.run(scans.select(*_PLACE, "scan_id", "tracking_no"), append_enriched(table, parcels, ["tracking_no"]))
-    return table.read().select(*_PLACE, "scan_id", *attributes)
+    feed = _Feed(spark, data_dir, "enriched_scans")
+    scans = feed.scans("scan_id", "tracking_no").select(*_PLACE, "scan_id", "tracking_no")
+    enriched = feed.drain(scans, sinks.append_enriched(feed.table, parcels, ["tracking_no"]))
+    return enriched.select(*_PLACE, "scan_id", *attributes)
 
 
 def stream_topic_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan paired with the weighings of its parcel within an hour, to compare scanned and measured weights."""
-    table, stream = _new_table(spark, data_dir, "scan_weighings")
-    scans = decode_scans(_subscribe(spark, data_dir, stream, SCANS_TOPIC), "tracking_no", "scanned_at", "weight_g")
-    schema = newest_schema(spark, data_dir, WEIGHTS_TOPIC)
-    weighings = decode_avro(_subscribe(spark, data_dir, stream, WEIGHTS_TOPIC), schema)
-
-    def once_each(records: DataFrame, kind: str, *fields: str) -> DataFrame:
-        distinct = drop_copies(records.select(*_PLACE, "tracking_no", *fields), _PLACE)
-        return distinct.withColumnsRenamed({"msg_partition": f"{kind}_partition", "msg_offset": f"{kind}_offset"})
-
-    pairs = join_within(
-        once_each(scans, "scan", "scanned_at", "weight_g"),
-        once_each(flatten_payload(weighings, _PLACE), "weighing", "weighed_at", "grams"),
-        ["tracking_no"],
-        "scanned_at",
-        "weighed_at",
-        timedelta(hours=1),
-    )
-    positions = "scan_partition", "scan_offset", "weighing_partition", "weighing_offset"
-    stream.run(pairs.select(*positions, "tracking_no", "gap_us", "weight_g", "grams"), append_to(table))
-    return table.read()
-
-
-def _new_table(spark: SparkSession, data_dir: str, name: str, *partition_by: str) -> tuple[BronzeTable, Streaming]:
-    lake = Lake(spark, data_dir, name)
-    stream = Streaming(checkpoint=f"{lake.path}/checkpoint", until_drained=True)
-    return lake.table(name, partition_by=partition_by), stream
-
-
-def _subscribe(spark: SparkSession, data_dir: str, stream: Streaming, topic: str | None = None) -> DataFrame:
-    topics = {"topics": [topic]} if topic else {"topic_pattern": "(?s).*"}
-    source = Subscription(archive=Archive(path=table_path(data_dir, "topic_records")), **topics)
-    return (source.read_for_decoding if topic == SCANS_TOPIC else source.read)(spark, stream.checkpoint)
+
+    def side(records: DataFrame, kind: str, *fields: str) -> DataFrame:
+        position = F.col("msg_partition").alias(f"{kind}_partition"), F.col("msg_offset").alias(f"{kind}_offset")
+        return records.select(*position, "tracking_no", *fields)
+
+    feed = _Feed(spark, data_dir, "scan_weighings")
+    scans = side(feed.scans("tracking_no", "scanned_at", "weight_g"), "scan", "scanned_at", "weight_g")
+    decoded = decode_avro(feed.records(WEIGHTS_TOPIC), newest_schema(spark, data_dir, WEIGHTS_TOPIC))
+    weighings = side(flatten_payload(decoded, _PLACE), "weighing", "weighed_at", "grams")
+
+    pairing = StreamPairing(feed.table, NearInTime(["tracking_no"], "scanned_at", "weighed_at", timedelta(hours=1)))
+    pairs = feed.drain(pairing.combine(scans, weighings), pairing.write, pairing.seen)
+    positions = ["scan_partition", "scan_offset", "weighing_partition", "weighing_offset"]
+    return pairs.select(*positions, "tracking_no", "gap_us", "weight_g", "grams")
+
+
+class _Feed:
+    """A stream from the archived topics into a new table."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, by_date: bool = False):
+        lake = Lake(spark, data_dir, name)
+        self.spark = spark
+        self.archive = Archive(path=table_path(data_dir, "topic_records"))
+        self.stream = Streaming(checkpoint=f"{lake.path}/checkpoint", until_drained=True)
+        self.table = lake.table(name, partition_by=[sinks.EVENT_DATE] if by_date else [])
+
+    def records(self, topic: str | None = None) -> DataFrame:
+        """The records of one topic, or of all."""
+        topics = {"topics": [topic]} if topic else {"topic_pattern": "(?s).*"}
+        return Subscription(archive=self.archive, **topics).read(self.spark, self.stream.checkpoint)
+
+    def scans(self, *fields: str) -> DataFrame:
+        """The well-formed scans, with the given fields as further columns."""
+        source = Subscription(archive=self.archive, topics=[SCANS_TOPIC])
+        return decode_scans(source.read_for_decoding(self.spark, self.stream.checkpoint), *fields)
+
+    def drain(self, rows: DataFrame, sink: Sink, *state: BronzeTable) -> DataFrame:
+        """Run until the archive has been read, and return the table. ``state`` are the sink's other tables."""
+        self.stream.run(rows, sinks.with_upkeep(sink, [self.table, *state], Retention(hours=3), _BATCHES_PER_UPKEEP))
+        return self.table.read().drop(sinks.EVENT_DATE)

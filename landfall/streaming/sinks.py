@@ -16,12 +16,27 @@ from landfall.operators.ordered import latest_per_key
 from landfall.operators.sessions import find_sessions, merge_sessions
 from landfall.streaming.running import Sink
 from landfall.tables.bronze import BronzeTable, Step
+from landfall.tables.compaction import compact
 from landfall.tables.merge import accumulate, merge
+from landfall.tables.retention import Retention, expire
 from landfall.workspace import staged
 
 EVENT_DATE = "event_date"
 
 
+def with_upkeep(sink: Sink, tables: Sequence[BronzeTable], retention: Retention, every: int) -> Sink:
+    """The sink, followed once in ``every`` micro-batches by compacting its tables and expiring what they replaced."""
+
+    def write(batch: DataFrame, step: Step) -> None:
+        sink(batch, step)
+        if (step.number + 1) % every == 0:
+            for table in tables:
+                compact(table)
+                expire(table, retention)
+
+    return write
+
+
 def append_to(table: BronzeTable) -> Sink:
     """Append each micro-batch once."""
 

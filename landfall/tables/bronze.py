@@ -27,6 +27,7 @@ from landfall.errors import SchemaMismatchError, TableExistsError, UnreadableTab
 from landfall.frames import empty_frame
 from landfall.functions.columns import aliased, all_named
 from landfall.functions.times import utc_now
+from landfall.session import session_settings
 from landfall.storage import Journal, Location, escape_glob
 from landfall.tables.formats import FILE_FORMATS
 from landfall.tables.schemas import schema_after_load
@@ -35,6 +36,8 @@ LOAD_COLUMN = "_load"
 WRITE_MODES = ("append", "overwrite", "ignore", "errorifexists")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MARKERS_PER_LISTING = 100
+# Creating a file costs far more than its few rows do, so even a small load's partitions are written side by side.
+_PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class Step(NamedTuple):
@@ -248,7 +251,8 @@ class BronzeTable:
 
         folder = self.location.new_folder(f"{LOAD_COLUMN}={load.version:08d}")
         provider, options = FILE_FORMATS[load.file_format]
-        rows.write.format(provider).options(**options).partitionBy(*load.partition_by).save(folder.path)
+        with session_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if load.partition_by else {}):
+            rows.write.format(provider).options(**options).partitionBy(*load.partition_by).save(folder.path)
 
         notes = dict(observation.get)
         if not (row_count := notes.pop("rows")):

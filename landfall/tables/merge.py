@@ -41,8 +41,7 @@ def merge(
     # The incoming rows are needed several times, and a source that is read twice may answer differently.
     with staged(incoming, **(measures or {})) as (incoming, notes):
         if parts and same_partition:
-            reached = _folder_values(incoming, table.current().partition_by)
-            parts = [part for part in parts if values_of(part)[1:] in reached]
+            parts = _parts_in_partitions_of(table, incoming)
         if parts:
             parts = _parts_holding(table, affected(table.read_parts(parts), incoming))
         stored = table.read_parts(parts).drop(LOAD_COLUMN) if parts else incoming.limit(0)
@@ -106,7 +105,8 @@ def insert_absent(
     is_numbered = isinstance(rows.select(leading).schema[0].dataType, IntegralType)
     extremes = {"least": F.min(leading)} if is_numbered else {}
     with staged(rows, **extremes) as (incoming, figures):
-        stored = table.read()
+        parts = _parts_in_partitions_of(table, incoming) if _fixes_partition(table, key) else table.live_parts()
+        stored = table.read_parts(parts)
         if figures.get("least") is not None:
             # New rows tend to have high ids, so the files' statistics rule out most of the table.
             stored = stored.where((leading >= figures["least"]) | leading.isNull())
@@ -139,7 +139,6 @@ def _merge_by_key(
     step: Step | None,
     measures: Mapping[str, Column] | None = None,
 ) -> Load | None:
-    partition_by = table.current().partition_by if table.exists() else []
     return merge(
         table,
         incoming,
@@ -147,10 +146,21 @@ def _merge_by_key(
         combine=combine,
         step=step,
         measures=measures,
-        same_partition=bool(partition_by) and set(partition_by) <= set(key),
+        same_partition=_fixes_partition(table, key),
     )
 
 
+def _fixes_partition(table: BronzeTable, key: Sequence[str]) -> bool:
+    """Whether the table is partitioned, and rows with one key always share a partition."""
+    partition_by = table.current().partition_by if table.exists() else []
+    return bool(partition_by) and set(partition_by) <= set(key)
+
+
+def _parts_in_partitions_of(table: BronzeTable, rows: DataFrame) -> list[str]:
+    partitions = _folder_values(rows, table.current().partition_by)
+    return [part for part in table.live_parts() if values_of(part)[1:] in partitions]
+
+
 def _parts_holding(table: BronzeTable, rows: DataFrame) -> list[str]:
     found = _folder_values(rows, [LOAD_COLUMN, *table.current().partition_by])
     return [part for part in table.live_parts() if values_of(part) in found]

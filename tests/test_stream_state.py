@@ -9,11 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from landfall.operators.time_joins import NearInTime
 from landfall.streaming import sinks
+from landfall.streaming.dedup import drop_copies, message_digest
+from landfall.streaming.pairing import StreamPairing
 from landfall.streaming.running import Streaming
 from landfall.streaming.sinks import EVENT_DATE
-from landfall.streaming.stateful import drop_copies, join_within, message_digest
 from landfall.tables.bronze import BronzeTable
+from landfall.tables.retention import Retention
 from tests.support import assert_rows
 
 COLUMNS = "id int, key string, time timestamp_ntz"
@@ -37,7 +40,7 @@ COMPLETE = [event for event in EVENTS if None not in event]
 def run_disturbed(spark, frame, tmp_path):
     """Stream the events in three starts. The second dies after its write, so the third gets that batch again."""
 
-    def run(sink, transform=lambda events: events):
+    def run(sink, transform=lambda events: events, resend=0):
         def dying(batch, step):
             sink(batch, step)
             raise InterruptedError("power cut")
@@ -50,7 +53,7 @@ def run_disturbed(spark, frame, tmp_path):
         start_with(EVENTS[:20], sink)
         with pytest.raises(StreamingQueryException, match="power cut"):
             start_with(EVENTS[20:40], dying)
-        start_with(EVENTS[40:], sink)
+        start_with(EVENTS[40:] + EVENTS[:resend], sink)
 
     return run
 
@@ -71,18 +74,17 @@ def test_copies_are_recognised(run_disturbed, table):
 
 
 def test_pairs_are_found_however_late_a_side_comes(run_disturbed, table):
-    def pair_up(events):
-        others = events.toDF("other_id", "key", "other_time")
-        return join_within(events, others, ["key"], "time", "other_time", HALF_HOUR).select("id", "other_id", "gap_us")
-
-    run_disturbed(sinks.append_to(table), pair_up)
+    pairing = StreamPairing(table, NearInTime(["key"], "time", "other_time", HALF_HOUR))
+    sink = sinks.with_upkeep(pairing.write, [pairing.seen], Retention(versions=1), every=2)
+    run_disturbed(sink, lambda events: pairing.combine(events, events.toDF("other_id", "key", "other_time")), resend=9)
     expected = [
         (number, other_number, (other_time - time) // timedelta.resolution)
         for number, key, time in COMPLETE
         for other_number, other_key, other_time in COMPLETE
         if key == other_key and abs(other_time - time) <= HALF_HOUR
     ]
-    assert_rows(table.read(), expected)
+    assert_rows(table.read().select("id", "other_id", "gap_us"), expected)
+    assert not pairing.seen.load(2).changes_rows
 
 
 def test_the_latest_row_wins(run_disturbed, dated_table):
