@@ -16,7 +16,8 @@ from landfall.errors import InvalidJobError, LandfallError
 from landfall.plans.destinations import BronzeDestination
 from landfall.plans.job_files import find_job_files, load_job
 from landfall.plans.runner import check_job_files, run_job_files
-from landfall.plans.spec import Job
+from landfall.plans.spec import Job, StreamJob
+from landfall.plans.stream import replay_dead_letters
 from landfall.queries import find_queries
 from landfall.session import build_session
 from landfall.sources.access_lists import read_wanted_users
@@ -55,6 +56,14 @@ def _check(options: argparse.Namespace) -> int:
     return int(bool(rejected))
 
 
+def _replay(options: argparse.Namespace) -> int:
+    """Land the dead letters of stopped streams that pass their present schema and rules."""
+    for job in _jobs(options):
+        if isinstance(job, StreamJob) and job.dead_letters:
+            _report(job_name=job.name, rows_recovered=replay_dead_letters(_session(options), job))
+    return 0
+
+
 def _compact(options: argparse.Namespace) -> int:
     """Rewrite the small files in the tables of jobs that are not running."""
     for job, destination in _bronze_targets(options):
@@ -126,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("--drain", action="store_true", help="stop streams once they have read what there is")
-    for takes_jobs in (run, command("check", _check), command("compact", _compact), command("deletable", _deletable)):
+    others = {"check": _check, "replay": _replay, "compact": _compact, "deletable": _deletable}
+    for takes_jobs in [run, *(command(name, handler) for name, handler in others.items())]:
         takes_jobs.add_argument("jobs", nargs="+", help="YAML job files or folders")
         takes_jobs.add_argument(
             "--var", action="append", default=[], type=_variable, metavar="NAME=VALUE", help="fills ${NAME} in them"
@@ -159,9 +169,12 @@ def _variable(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _jobs(options: argparse.Namespace) -> list[Job]:
+    return [load_job(file, **dict(options.var)) for file in find_job_files(options.jobs)]
+
+
 def _bronze_targets(options: argparse.Namespace) -> Iterator[tuple[Job, BronzeDestination]]:
-    for file in find_job_files(options.jobs):
-        job = load_job(file, **dict(options.var))
+    for job in _jobs(options):
         if job.target.format == "delta":
             raise InvalidJobError(f"{job.name} writes a Delta table, which is maintained with OPTIMIZE and VACUUM")
         yield job, BronzeDestination(_session(options), job.target)

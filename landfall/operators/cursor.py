@@ -1,10 +1,8 @@
-"""High-water marks: where an incremental load stands, and what it would miss.
+"""High-water marks: where an incremental load stands, and which rows lie beyond that.
 
 Marks travel as text and are cast to the cursor's own type, so neither precision nor a time zone can change them.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, TimestampType
 
 from landfall.errors import SourceError
-from landfall.functions.columns import first_label_that_holds, named
-from landfall.functions.times import time_literal, utc_wall_clock
+from landfall.functions.columns import named
+from landfall.functions.times import utc_wall_clock
 
 
 class Mark(NamedTuple):
@@ -54,30 +52,3 @@ def mark_text(mark: Column, data_type: DataType) -> Column:
 def greatest_cursor(rows: DataFrame, column: str) -> str | None:
     """The column's maximum as text, or ``None`` if it has no value."""
     return rows.agg(mark_text(F.max(named(column)), field_of(rows, column).dataType)).first()[0]
-
-
-def missed_rows(rows: DataFrame, cursor: str, visible_at: str, runs: Sequence[datetime], start: datetime) -> DataFrame:
-    """The rows that strict loading never lands, with ``first_run``, that run's ``mark``, and the ``reason``.
-
-    Each run sees the rows that became visible before its time, and one more run sees all. Marks never fall, so a row
-    lands in the first run that sees it or never, and one maximum per run stands in for replaying the loads.
-    """
-    first_run = sum(((named(visible_at) >= time_literal(run)).cast("int") for run in runs), F.lit(1))
-    rows = rows.withColumn("first_run", first_run)
-    peak_of_run = dict(rows.groupBy("first_run").agg(F.max(named(cursor))).collect())
-    marks = [start]
-    for run_no in range(1, len(runs) + 1):
-        marks.append(max(marks[-1], peak_of_run.get(run_no) or start))
-
-    value, mark = named(cursor), F.col("mark")
-    reasons = {
-        "null_cursor": value.isNull(),
-        "before_start": value <= time_literal(start),
-        "tie": value == mark,
-        "late": value < mark,
-    }
-    return (
-        rows.withColumn("mark", F.element_at(F.array(*map(time_literal, marks)), F.col("first_run")))
-        .where(value.isNull() | (value <= mark))
-        .withColumn("reason", first_label_that_holds(reasons))
-    )

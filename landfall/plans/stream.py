@@ -1,9 +1,12 @@
 """Stream jobs: subscribe, decode, stamp, append and register."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from landfall.errors import InvalidJobError
 from landfall.functions.json_payloads import PAYLOAD
 from landfall.functions.times import INGESTED_AT, utc_now
 from landfall.plans.destinations import Delivery, open_destination
@@ -12,9 +15,10 @@ from landfall.sources.messages import POSITION
 from landfall.streaming.progress import ProgressLog
 from landfall.tables.bronze import BronzeTable, Step
 from landfall.tables.ledger import RunEntry, RunLedger
+from landfall.workspace import staged
 
 _ROW = "_row"
-_DEAD_LETTER_COLUMNS = [*POSITION, "msg_ts", "msg_key", "msg_value", "reason"]
+_DEAD_LETTER_COLUMNS = [*POSITION, "msg_ts", "ts_type", "msg_key", "msg_value", "reason"]
 
 
 def run_stream(spark: SparkSession, job: StreamJob) -> RunEntry:
@@ -23,6 +27,31 @@ def run_stream(spark: SparkSession, job: StreamJob) -> RunEntry:
     return run.finish(run.start())
 
 
+def replay_dead_letters(spark: SparkSession, job: StreamJob) -> int:
+    """Check a stopped stream's dead letters against its present schema and rules, and land those that now pass.
+
+    Returns their number. Bronze notes which letters it has seen, so a replay that stops halfway can be run again.
+    """
+    if not job.dead_letters:
+        raise InvalidJobError(f"dead_letters: job {job.name} keeps none")
+    letters = BronzeTable(spark, job.dead_letters.path)
+    destination = open_destination(spark, job.target)
+    previous = letters.last_step(letters.location.path)
+    step = Step(letters.location.path, previous.number + 1 if previous else 1)
+    landed = destination.landed(step)
+    version = landed.notes["letters_version"] if landed else letters.current().version
+
+    records = letters.read(version).withColumn("start_offset", F.lit(None).cast("long"))
+    with staged(_decoded(records, job, run_no=None)) as (checked, _):
+        is_sound = F.col("reason").isNull()
+        recovered = checked.where(is_sound).select(f"{_ROW}.*")
+        landed = landed or destination.land(Delivery(recovered, step, measures={"letters_version": F.lit(version)}))
+        remaining = letters.stage(checked.where(~is_sound).select(_DEAD_LETTER_COLUMNS))
+        letters.publish(replace(remaining, retires=letters.live_parts(version)), step=step)
+    destination.maintain(job.retention)
+    return landed.rows
+
+
 class StreamRun:
     """One start of a stream job. The payload schema is loaded, and checked against the table, before any row moves."""
 
@@ -41,7 +70,7 @@ class StreamRun:
         job = self.job
         with self.ledger.recording_failure(self.entry):
             read = job.source.read_for_decoding if job.payload.format == "json" else job.source.read
-            records = self._outputs(job.payload.decode(read(self.spark, job.stream.checkpoint)))
+            records = _decoded(read(self.spark, job.stream.checkpoint), job, self.entry.run_no)
             self.destination.declare(records.schema[_ROW].dataType)
             self.destination.maintain(job.retention)
             if self.dead_letters:
@@ -77,15 +106,16 @@ class StreamRun:
         self.rows_written += self.destination.land(Delivery(records.select(f"{_ROW}.*"), step)).rows
         self.destination.maintain(self.job.retention)
 
-    def _outputs(self, decoded: DataFrame) -> DataFrame:
-        """The bronze row as one struct, beside only those record columns that the other outputs need."""
-        job = self.job
-        row = F.struct(*job.payload.keep, f"{PAYLOAD}.*")
-        if job.target.run_column:
-            row = row.withField(job.target.run_column, F.lit(self.entry.run_no))
-        if job.target.stamp == "spark":
-            row = row.withField(INGESTED_AT, F.current_timestamp())
-        if job.dead_letters:
-            checked = decoded.withColumn("reason", job.dead_letters.reason(job.payload))
-            return checked.select(row.alias(_ROW), *_DEAD_LETTER_COLUMNS)
-        return decoded.select(row.alias(_ROW), *(POSITION if job.progress_log else []))
+
+def _decoded(records: DataFrame, job: StreamJob, run_no: int | None) -> DataFrame:
+    """The bronze row as one struct, beside only those record columns that the job's other outputs need."""
+    decoded = job.payload.decode(records)
+    row = F.struct(*job.payload.keep, f"{PAYLOAD}.*")
+    if job.target.run_column:
+        row = row.withField(job.target.run_column, F.lit(run_no).cast("int"))
+    if job.target.stamp == "spark":
+        row = row.withField(INGESTED_AT, F.current_timestamp())
+    if job.dead_letters:
+        checked = decoded.withColumn("reason", job.dead_letters.reason(job.payload))
+        return checked.select(row.alias(_ROW), *_DEAD_LETTER_COLUMNS)
+    return decoded.select(row.alias(_ROW), *(POSITION if job.progress_log else []))

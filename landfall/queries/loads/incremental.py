@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import is_true
-from landfall.operators.cursor import Mark, greatest_cursor, missed_rows
+from landfall.monitoring.cursors import CursorAudit
+from landfall.operators.cursor import Mark, greatest_cursor
 from landfall.plans.batch import run_batch
 from landfall.plans.destinations import open_destination
 from landfall.plans.spec import BatchJob
@@ -76,11 +77,15 @@ def cursor_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions that strict weekly loading never lands, and why: the case for or against a lookback."""
-    revisions = read_table(spark, data_dir, "shipment_revisions")
-    missed = missed_rows(revisions, "last_updated", "committed_at", [WEEK_2, WEEK_3, WEEK_4], CURSOR_START)
+    missed = _weekly_audit(spark, data_dir).missed_rows()
     return missed.select("revision_id", "tracking_no", "last_updated", "first_run", "mark", "reason")
 
 
+def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many revisions weekly loads would land, miss and fetch with lookbacks from none to a week."""
+    return _weekly_audit(spark, data_dir).compare_lookbacks([0, 1, 6, 24, 48, 96, 168])
+
+
 def partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mid-period bronze after one week of ship dates has been reloaded without its deleted revisions."""
     revisions = read_table(spark, data_dir, "shipment_revisions")
@@ -115,6 +120,11 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.union(bronze.read().select("revision_id", "tracking_no", F.lit("bronze"), F.lit(None)))
 
 
+def _weekly_audit(spark: SparkSession, data_dir: str) -> CursorAudit:
+    revisions = read_table(spark, data_dir, "shipment_revisions")
+    return CursorAudit(revisions, "last_updated", "committed_at", [WEEK_2, WEEK_3, WEEK_4], CURSOR_START)
+
+
 def _replay(lake: Lake, job_file: str, runs: Sequence[datetime | None]) -> BatchJob:
     """Run a job once per time, each run seeing only the rows committed before it."""
     for time in runs:

@@ -76,6 +76,23 @@ INCREMENTAL_MISSED_ROWS = f"""{_runs(_WEEKLY)},
                 WHEN last_updated = mark THEN 'tie' ELSE 'late' END AS reason
     FROM marked"""
 
+
+def _with_lookback(hours: int) -> str:
+    lookback = f"- INTERVAL {hours} HOUR"
+    fetched_by_run = (
+        f"""(SELECT count(*) FROM shipment_revisions WHERE committed_at < TIMESTAMP '{day}'
+             AND last_updated > (SELECT coalesce(max(last_updated) {lookback}, {_START}) FROM after_{earlier_runs}))"""
+        for earlier_runs, day in enumerate([*_WEEKLY, "infinity"])
+    )
+    return f"""({_runs(_WEEKLY, lookback=lookback)}
+        SELECT {hours} AS lookback_hours, count(*) AS landed_rows,
+               (SELECT count(*) FROM shipment_revisions) - count(*) AS missed_rows,
+               {" + ".join(fetched_by_run)} AS fetched_rows
+        FROM bronze)"""
+
+
+LOOKBACK_TRADEOFF = " UNION ALL ".join(map(_with_lookback, [0, 1, 6, 24, 48, 96, 168]))
+
 PARTITION_BACKFILL = """
     SELECT revision_id, tracking_no, ship_date, charge, is_deleted, 1 AS load_no FROM shipment_revisions
     WHERE committed_at < '2025-03-15' AND (ship_date BETWEEN '2025-03-10' AND '2025-03-16') IS NOT TRUE

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.times import INGESTED_AT
-from landfall.plans.stream import StreamRun, run_stream
+from landfall.plans.spec import StreamJob
+from landfall.plans.stream import StreamRun, replay_dead_letters, run_stream
 from landfall.queries.lake import Lake
 from landfall.queries.streams import JOBS
 from landfall.tables.bronze import BronzeTable
@@ -46,11 +47,16 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir, "checked_scans")
     job = lake.job(JOBS / "checked_scans.yaml")
     run_stream(spark, job.drained())
-    position = ["msg_partition", "msg_offset"]
-    dead_letters = BronzeTable(spark, job.dead_letters.path).read()
-    dead = dead_letters.select(*position, F.lit("dead_letter").alias("destination"), "reason")
-    sound = lake.read(job).select(*position, F.lit("bronze").alias("destination"), "scan_id")
-    return dead.unionByName(sound, allowMissingColumns=True)
+    return _destinations(lake, job)
+
+
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each scan message is once a wrongly typed weight has been forgiven and the dead letters replayed."""
+    lake = Lake(spark, data_dir, "checked_scans")
+    run_stream(spark, lake.job(JOBS / "checked_scans.yaml").drained())
+    relaxed = lake.job(JOBS / "checked_scans.yaml", checked=["scan_id", "scanned_at"])
+    replay_dead_letters(spark, relaxed)
+    return _destinations(lake, relaxed)
 
 
 def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +90,11 @@ def _run_on_trigger(spark: SparkSession, data_dir: str) -> StreamRun:
     run.progress.stop_when_caught_up(query)
     run.finish(query)
     return run
+
+
+def _destinations(lake: Lake, job: StreamJob) -> DataFrame:
+    position = ["msg_partition", "msg_offset"]
+    dead_letters = BronzeTable(lake.spark, job.dead_letters.path).read()
+    dead = dead_letters.select(*position, F.lit("dead_letter").alias("destination"), "reason")
+    sound = lake.read(job).select(*position, F.lit("bronze").alias("destination"), "scan_id")
+    return dead.unionByName(sound, allowMissingColumns=True)

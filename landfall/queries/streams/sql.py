@@ -54,17 +54,23 @@ STREAM_START_OFFSETS = f"""
            min(msg_offset) FILTER (msg_ts >= '2025-03-15') OVER (PARTITION BY msg_partition) AS start_offset, scan_id
     FROM {SCANS} QUALIFY msg_offset >= start_offset"""
 
-STREAM_DEAD_LETTERS = f"""
+
+def _destinations(*checked_fields: str) -> str:
+    return f"""
     SELECT msg_partition, msg_offset, if(reason IS NULL, 'bronze', 'dead_letter') AS destination, reason,
            if(reason IS NULL, scan_id, NULL) AS scan_id
     FROM (
         SELECT *, CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'no_value'
                        WHEN doc IS NULL THEN 'malformed'
-                       WHEN {_wrongly_typed("scan_id")} OR {_wrongly_typed("weight_g")}
-                            OR {_wrongly_typed("scanned_at")} THEN 'wrong_type'
+                       WHEN {" OR ".join(map(_wrongly_typed, checked_fields))} THEN 'wrong_type'
                        WHEN scan_id IS NULL THEN 'no_id' END AS reason
         FROM {SCANS})"""
 
+
+STREAM_DEAD_LETTERS = _destinations("scan_id", "weight_g", "scanned_at")
+
+DEAD_LETTER_REPLAY = _destinations("scan_id", "scanned_at")
+
 STREAM_DEDUP = f"""
     SELECT DISTINCT ON (msg_key, msg_value) scan_id, tracking_no, scan_type, scanned_at, weight_g
     FROM {SCANS} WHERE doc IS NOT NULL"""

@@ -1,5 +1,6 @@
 """Catalog names and tags for bronze tables."""
 
+import hashlib
 import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.columns import quoted
+from landfall.session import session_settings
 from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, values_of
 from landfall.tables.formats import FILE_FORMATS
 
@@ -17,9 +19,12 @@ log = logging.getLogger(__name__)
 # Spark reserves property names such as "owner", so tags are stored under a prefix.
 TAG_PREFIX = "tag."
 CHANGE_FEED_PROPERTY = "landfall.changeFeed"
-_PATH_PROPERTY = "landfall.path"
+_PATH_PROPERTY = "landfall.pathDigest"
 _VERSION_PROPERTY = "landfall.version"
 _PARTITIONS_PER_STATEMENT = 1000
+# Spark hides the properties that match this setting. Its default is meant for URLs, but also catches "hourly".
+_REDACTION_SETTING = "spark.sql.redaction.options.regex"
+_NARROWED_REDACTION = {"(?i)url": "(?i)url(?!y)"}
 
 
 def sql_text(value: str | None) -> str:
@@ -31,6 +36,11 @@ def _assignments(values: Mapping[str, str]) -> str:
     return ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in values.items())
 
 
+def _path_digest(table: BronzeTable) -> str:
+    """Identifies a table in its entry's properties, where Spark would hide a path with a word such as "token"."""
+    return hashlib.sha256(table.location.path.encode()).hexdigest()
+
+
 def _partition_clause(part: str, partition_by: Sequence[str]) -> str:
     values = zip([LOAD_COLUMN, *partition_by], values_of(part), strict=True)
     return "PARTITION (" + ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in values) + ")"
@@ -47,18 +57,21 @@ class CatalogEntry:
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
+        """The rows that show under this name, partition columns last."""
         return self.spark.table(self.name).drop(LOAD_COLUMN)
 
     def properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        """All of the entry's properties, including the prefixed tags."""
+        return dict(self._property_rows().collect())
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
+        """Add or change properties in one statement."""
         if properties:
             self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_assignments(properties)})")
 
     def tags(self) -> DataFrame:
         """The tags as ``tag_key`` and ``tag_value``, without the catalog's own properties."""
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where(F.col("key").startswith(TAG_PREFIX))
+        properties = self._property_rows().where(F.col("key").startswith(TAG_PREFIX))
         tag_key = F.substr("key", F.lit(len(TAG_PREFIX) + 1))
         return properties.select(tag_key.alias("tag_key"), F.col("value").alias("tag_value"))
 
@@ -77,7 +90,7 @@ class CatalogEntry:
         if not self.exists():
             self._create(table, {})
         stored = self.properties()
-        if stored.get(_PATH_PROPERTY) != table.location.path:
+        if stored.get(_PATH_PROPERTY) != _path_digest(table):
             log.warning("%s already names another table, so %s was not registered", self.name, table.location.path)
             return False
         shown, current = int(stored[_VERSION_PROPERTY]), table.current()
@@ -97,14 +110,20 @@ class CatalogEntry:
         self.spark.catalog.refreshTable(self.name)
         return True
 
+    def _property_rows(self) -> DataFrame:
+        pattern = self.spark.conf.get(_REDACTION_SETTING)
+        with session_settings(self.spark, {_REDACTION_SETTING: _NARROWED_REDACTION.get(pattern, pattern)}):
+            return self.spark.sql(f"SHOW TBLPROPERTIES {self.name}")
+
     def _create(self, table: BronzeTable, properties: Mapping[str, str]) -> None:
         current, path = table.current(), table.location.path
         provider, options = FILE_FORMATS[current.file_format]
         partition_by = ", ".join(quoted(name) for name in [LOAD_COLUMN, *current.partition_by])
+        properties = {**properties, _PATH_PROPERTY: _path_digest(table), _VERSION_PROPERTY: "-1"}
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({current.schema.toDDL()}, {LOAD_COLUMN} STRING) "
             f"USING {provider} OPTIONS ({_assignments({**options, 'path': path})}) PARTITIONED BY ({partition_by}) "
-            f"TBLPROPERTIES ({_assignments({**properties, _PATH_PROPERTY: path, _VERSION_PROPERTY: '-1'})})"
+            f"TBLPROPERTIES ({_assignments(properties)})"
         )
 
     def _add_columns(self, schema: StructType) -> bool:

@@ -69,3 +69,12 @@ def test_a_name_that_belongs_to_another_table_is_left_alone(spark, table, entry,
     assert not entry.register(table, {"owner": "ingest"})
     assert_rows(entry.read(), [(0, "a")])
     assert entry.tags().isEmpty()
+
+
+def test_words_that_merely_contain_url_are_not_taken_for_secrets(spark, entry, frame, tmp_path):
+    table = BronzeTable(spark, f"{tmp_path}/hourly_tokens")
+    table.write(frame([(1, "a")], COLUMNS))
+    assert entry.register(table, {"schedule": "hourly", "source_url": "jdbc:made-up"})
+    tags = dict(entry.tags().collect())
+    assert tags["schedule"] == "hourly"
+    assert "made-up" not in tags["source_url"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.errors import SchemaMismatchError, SourceError
 from landfall.plans.job_files import parse_job
-from landfall.plans.stream import StreamRun, run_stream
+from landfall.plans.stream import StreamRun, replay_dead_letters, run_stream
 from landfall.session import session_settings
 from landfall.sources.messages import RECORD_SCHEMA, from_kafka_columns
 from landfall.tables.bronze import BronzeTable
@@ -90,6 +90,28 @@ def test_a_restart_lands_every_record_and_dead_letter_once(spark, deliver, targe
     assert_rows(ledger, [(1, "failed", None), (1, "succeeded", 1), (2, "succeeded", 0)])
 
 
+def test_an_interrupted_replay_lands_each_dead_letter_once(spark, deliver, target, make_job, tmp_path, monkeypatch):
+    def publish_only_to_bronze(table, load, **options):
+        if table.location.name == "dead":
+            raise InterruptedError
+        return publish(table, load, **options)
+
+    strict = make_job(dead_letters={"path": f"{tmp_path}/dead", "require": {"id": "no_id"}})
+    relaxed = make_job(dead_letters={"path": f"{tmp_path}/dead"})
+    deliver(message(1, b"{}"), message(2, b"junk"))
+    run_stream(spark, strict)
+    publish = BronzeTable.publish
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BronzeTable, "publish", publish_only_to_bronze)
+        replay_dead_letters(spark, relaxed)
+    deliver(message(3, b"{}"))
+    run_stream(spark, strict)
+
+    assert [replay_dead_letters(spark, relaxed) for _ in range(3)] == [1, 1, 0]
+    assert_rows(target.read(), [(None,), (None,)])
+    assert_rows(BronzeTable(spark, strict.dead_letters.path).read().select("msg_offset"), [(2,)])
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(spark, deliver, target, make_job, tmp_path):
     deliver(message(1))
     for checkpoint in ("first", "second"):
