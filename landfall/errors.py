@@ -25,9 +25,5 @@ class UnreadableTableError(LandfallError):
     """A path holds no bronze table, or a damaged one."""
 
 
-class DuplicateKeyError(LandfallError):
-    """A key that must be unique occurs twice."""
-
-
 class StorageError(LandfallError):
     """Storage is not set up for, or not in the state for, the requested change."""

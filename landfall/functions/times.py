@@ -31,6 +31,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
+    """The microseconds since 1970 began."""
     return micros_between(time_literal(_EPOCH), time)
 
 

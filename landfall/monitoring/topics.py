@@ -15,6 +15,16 @@ _WORD_BITS = 6
 _WINDOW_BITS = 16
 
 
+def daily_traffic(records: DataFrame) -> DataFrame:
+    """Per partition and day: its ``records``, repeats included, their ``value_bytes``, and their range of offsets."""
+    return records.groupBy(*PARTITION, F.to_date("msg_ts").alias("msg_date")).agg(
+        F.count("*").alias("records"),
+        F.sum(F.zeroifnull(F.length("msg_value"))).alias("value_bytes"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+
+
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Per partition: distinct ``records``, ``repeats``, where it starts and resumes, and the gaps in its offsets.
 

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.errors import DuplicateKeyError, SourceError
+from landfall.errors import SourceError
 from landfall.functions.columns import all_named, named
 from landfall.operators.joins import skew_join
 
@@ -15,10 +15,11 @@ MAX_EXTRACTS = 20_000
 
 
 class Extracts:
-    """Rows of several extracts, told apart by ``version_column``. Each extract holds a key at most once.
+    """Rows of several extracts, told apart by ``version_column``.
 
-    All other columns are *attributes*. They compare exactly, and null equals null. Windows here are partitioned by
-    key, so none holds more rows than there are extracts.
+    All columns but that and the key are *attributes*. They compare exactly, and null equals null. An extract that
+    holds a key twice makes the change feed and the history fail. So their windows, which are partitioned by key, hold
+    no more rows than there are extracts.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], version_column: str, versions: Sequence[Any] | None = None):
@@ -44,12 +45,6 @@ class Extracts:
             return self.rows.limit(0)
         return self.rows.where(named(self.version_column) == self.versions[position])
 
-    def require_unique_keys(self) -> None:
-        """Raise ``DuplicateKeyError`` if an extract holds a key twice."""
-        counts = self.rows.groupBy(all_named([*self.key, self.version_column])).agg(F.count("*").alias("_rows"))
-        if repeated := counts.where(F.col("_rows") > 1).drop("_rows").first():
-            raise DuplicateKeyError(f"an extract holds a key twice: {repeated.asDict()}")
-
     def change_feed(self) -> DataFrame:
         """What turns each extract into the next: ``insert``, ``delete``, ``update_preimage``, ``update_postimage``.
 
@@ -115,6 +110,9 @@ class Extracts:
             (F.array_position(self._version_list(), named(self.version_column)) - 1).alias("_number"),
             F.struct(*all_named(self.attributes)).alias("_state"),
         )
-        previous = F.when(F.lag(number).over(in_order) == number - 1, F.lag("_state").over(in_order))
+        key_text = F.to_json(F.struct(*all_named(self.key)))
+        refusal = F.raise_error(F.format_string("extract number %d holds key %s twice", number, key_text))
+        extracts_back = number - F.lag(number).over(in_order)
+        previous = F.when(extracts_back == 0, refusal).when(extracts_back == 1, F.lag("_state").over(in_order))
         vanishes = F.lead(number, 1, len(self.versions)).over(in_order) > number + 1
         return numbered.withColumns({"_previous": previous, "_vanishes": vanishes})

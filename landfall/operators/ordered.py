@@ -24,6 +24,7 @@ class Running(NamedTuple):
     after: bool = False
 
     def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The figure as a window expression."""
         # A frame that ends at the partition's last row would be evaluated in quadratic time, so sort the other way.
         ordering = [F.desc(name) if self.after else F.asc(name) for name in order]
         others = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,13 +1,22 @@
-"""Landing a folder of Avro files about which nothing else is known."""
+"""Looking into and landing a folder of Avro files about which nothing else is known."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from landfall.operators.profiling import column_profile
 from landfall.sources.files import FileTable, discover_avro_schema
 from landfall.tables.bronze import BronzeTable, Load
 
 SCHEMA_FILE = "_source_schema.json"
 
 
+def describe_avro_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile of each column that the files turn out to have, with its ``column_type``."""
+    rows = FileTable(path=folder, format="avro").read(spark)
+    type_of = F.map_from_arrays(F.lit(rows.columns), F.lit([column_type for _, column_type in rows.dtypes]))
+    return column_profile(rows).withColumn("column_type", type_of[F.col("column_name")])
+
+
 def load_avro_folder(spark: SparkSession, folder: str, table: BronzeTable, mode: str = "append") -> Load | None:
     """Take the columns from the files, save them as JSON beside the table's loads, and land all rows."""
     schema = discover_avro_schema(spark, folder, save_as=f"{table.location.path}/{SCHEMA_FILE}")

@@ -13,10 +13,8 @@ _KEY = ["account_id"]
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, deletes and updates from each extract to the next, stored to be read from any version on."""
-    extracts = read_extracts(spark, data_dir)
-    extracts.require_unique_keys()
     feed = Lake(spark, data_dir, "account_changes").table("feed", partition_by=["commit_version"])
-    feed.write(extracts.change_feed())
+    feed.write(read_extracts(spark, data_dir).change_feed())
     return feed.read()
 
 

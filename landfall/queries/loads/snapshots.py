@@ -98,8 +98,8 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders of a table of all revisions, partitioned by ship date, with the rows that lie in each."""
     table = Lake(spark, data_dir, "shipments").table("shipments", partition_by=["ship_date"])
     table.write(read_table(spark, data_dir, "shipment_revisions"))
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("folder")
-    return table.read().groupBy(folder, "ship_date").agg(F.count("*").alias("revisions"))
+    located = table.read().withColumn("folder", F.element_at(F.split(F.input_file_name(), "/"), -2))
+    return located.groupBy("folder", "ship_date").agg(F.count("*").alias("revisions"))
 
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 
 def integer_field(path: str, sql_type: str = "BIGINT") -> str:
+    """A field of ``doc``, or null unless it is an integer literal in the type's range."""
     return f"CASE WHEN json_type(doc, '$.{path}') LIKE '%BIGINT' THEN try_cast(doc ->> '$.{path}' AS {sql_type}) END"
 
 

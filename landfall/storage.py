@@ -13,6 +13,7 @@ from landfall.errors import StorageError
 
 # The folders that this process named itself, which are the only ones it may remove.
 _own_folders: set[str] = set()
+_CACHED_RECORDS = 256
 
 
 def escape_glob(path: str) -> str:
@@ -45,6 +46,7 @@ class Location:
         return self._fs.exists(self._hadoop_path)
 
     def size_bytes(self) -> int:
+        """The size of a file, or of everything in a folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
     def overlaps(self, other: "Location") -> bool:
@@ -91,11 +93,20 @@ class Location:
         return any("/".join(steps[:depth]) in _own_folders for depth in range(len(steps), 0, -1))
 
     def remove_own(self) -> None:
-        if not self.is_own():
-            raise StorageError(f"refusing to remove {self.path}, which this process did not make")
+        """Remove a folder that this process made. Any other path is refused."""
+        self._require_own()
         self._fs.delete(self._hadoop_path, True)
         _own_folders.discard(self.path)
 
+    def remove_own_at_exit(self) -> None:
+        """The same, once the application ends."""
+        self._require_own()
+        self._fs.deleteOnExit(self._hadoop_path)
+
+    def _require_own(self) -> None:
+        if not self.is_own():
+            raise StorageError(f"refusing to remove {self.path}, which this process did not make")
+
     def _on_same_file_system(self, path: str) -> "Location":
         other = copy(self)
         other.path = path
@@ -122,12 +133,17 @@ class Journal:
 
     def get(self, number: int) -> dict:
         if number not in self._records:
-            self._records[number] = json.loads(self._file(number).read_text())
+            self._cache(number, json.loads(self._file(number).read_text()))
         return self._records[number]
 
     def add(self, number: int, record: dict) -> None:
         """Fails if the number is taken."""
         self._file(number).create_text(json.dumps(record))
+        self._cache(number, record)
+
+    def _cache(self, number: int, record: dict) -> None:
+        if len(self._records) >= _CACHED_RECORDS:
+            del self._records[next(iter(self._records))]
         self._records[number] = record
 
     def _file(self, number: int) -> Location:

@@ -16,6 +16,7 @@ from landfall.tables.bronze import Step
 # Takes a micro-batch and its step.
 Sink = Callable[[DataFrame, Step], object]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # State lives on the executors' disks, not their heaps, and only its changes are uploaded with each micro-batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,17 +45,20 @@ class Streaming(Settings):
         stream that starts over with a new checkpoint is not mistaken for a repeat of the old one.
         """
         spark = rows.sparkSession
+        # Spark turns adaptive execution off for a stateful stream, but its sink's batch jobs need it for hot keys.
+        sink_settings = {"spark.sql.adaptive.enabled": "true", _PARTITIONS: spark.conf.get(_PARTITIONS)}
 
         @cache
         def writer() -> str:
             return json.loads((Location(spark, self.checkpoint) / "metadata").read_text())["id"]
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            sink(batch, Step(writer(), batch_id))
+            with session_settings(batch.sparkSession, sink_settings):
+                sink(batch, Step(writer(), batch_id))
 
         trigger = {"availableNow": True} if self.until_drained else {"processingTime": self.trigger}
         query = rows.writeStream.foreachBatch(write).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with session_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self._partitions(spark))}):
+        with session_settings(spark, {**_STATE_SETTINGS, _PARTITIONS: str(self._partitions(spark))}):
             return query.start()
 
     def run(self, rows: DataFrame, sink: Sink) -> None:
@@ -63,7 +67,7 @@ class Streaming(Settings):
 
     def _partitions(self, spark: SparkSession) -> int:
         """State partitions are never coalesced, so on one machine more of them than cores would only cost time."""
-        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        usual = int(spark.conf.get(_PARTITIONS))
         if runs_on_one_machine(spark):
             usual = min(usual, spark.sparkContext.defaultParallelism)
         return self.state_partitions or usual

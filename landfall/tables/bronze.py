@@ -36,8 +36,12 @@ LOAD_COLUMN = "_load"
 WRITE_MODES = ("append", "overwrite", "ignore", "errorifexists")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MARKERS_PER_LISTING = 100
-# Creating a file costs far more than its few rows do, so even a small load's partitions are written side by side.
-_PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_PARTITIONED_WRITE_SETTINGS = {
+    # Without this, a rebalance would send a hot partition to a single task.
+    "spark.sql.adaptive.enabled": "true",
+    # Creating a file costs far more than its few rows do, so even a small load's partitions are written side by side.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 class Step(NamedTuple):
@@ -146,6 +150,7 @@ class BronzeTable:
         return latest
 
     def load(self, version: int) -> Load:
+        """The marker of the load that made a version. Versions count from 0."""
         try:
             return Load(**self._markers.get(version))
         except (Py4JJavaError, TypeError, ValueError) as error:
@@ -157,6 +162,7 @@ class BronzeTable:
         return map(self.load, range(newest, -1, -1))
 
     def last_step(self, writer: str) -> AppliedStep | None:
+        """The newest step that the table has taken from a writer, if any."""
         latest = self.latest()
         if latest is None or writer not in latest.steps:
             return None
@@ -164,6 +170,7 @@ class BronzeTable:
         return AppliedStep(number, self.load(version))
 
     def has_applied(self, step: Step | None) -> bool:
+        """Whether the table has taken this step or a later one of its writer."""
         last = self.last_step(step.writer) if step else None
         return last is not None and last.number >= step.number
 

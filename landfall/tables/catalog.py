@@ -100,7 +100,7 @@ class CatalogEntry:
                 self.spark.sql(f"DROP TABLE {self.name}")
                 self._create(table, stored)
                 shown = -1
-            self._show([table.load(version) for version in range(shown + 1, current.version + 1)])
+            self._show(table, shown, current)
 
         wanted = {TAG_PREFIX + key: value for key, value in (tags or {}).items()}
         wanted[_VERSION_PROPERTY] = str(current.version)
@@ -133,12 +133,11 @@ class CatalogEntry:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missing).toDDL()})")
         return all(shown.get(field.name.lower(), field.dataType) == field.dataType for field in schema)
 
-    def _show(self, loads: Sequence[Load]) -> None:
+    def _show(self, table: BronzeTable, shown_version: int, current: Load) -> None:
         """Retired parts go first, so that a concurrent reader never sees a row twice."""
-        added = {part for load in loads for part in load.parts}
-        retired = {part for load in loads for part in load.retires}
-        self._alter_partitions("DROP IF EXISTS", ", ", retired, loads[-1].partition_by)
-        self._alter_partitions("ADD IF NOT EXISTS", " ", added - retired, loads[-1].partition_by)
+        shown, live = set(table.live_parts(shown_version)), set(table.live_parts(current.version))
+        self._alter_partitions("DROP IF EXISTS", ", ", shown - live, current.partition_by)
+        self._alter_partitions("ADD IF NOT EXISTS", " ", live - shown, current.partition_by)
 
     def _alter_partitions(self, action: str, separator: str, parts: Iterable[str], partition_by: Sequence[str]) -> None:
         clauses = [_partition_clause(part, partition_by) for part in sorted(parts)]

@@ -66,9 +66,7 @@ def _rewritten(table: BronzeTable, load: Load, key: Sequence[str]) -> DataFrame:
     new = table.read_parts(load.parts).drop(LOAD_COLUMN)
     if key:
         both = old.withColumn("_side", F.lit(0)).union(new.withColumn("_side", F.lit(1)))
-        sides = Extracts(both, key, "_side", versions=[0, 1])
-        sides.require_unique_keys()
-        feed = sides.change_feed().where(F.col("commit_version") == 1)
+        feed = Extracts(both, key, "_side", versions=[0, 1]).change_feed().where(F.col("commit_version") == 1)
         changes = feed.drop("commit_version", "commit_date").withColumnRenamed("change_type", CHANGE_TYPE)
     else:
         changes = old.withColumn(CHANGE_TYPE, F.lit("delete")).union(new.withColumn(CHANGE_TYPE, F.lit("insert")))

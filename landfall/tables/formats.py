@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 
 class FileFormat(NamedTuple):
+    """What to pass to Spark's reader and writer."""
+
     provider: str
     options: dict[str, str]
 

@@ -51,6 +51,7 @@ class RunLedger:
     def record_success(
         self, run: RunEntry, rows_written: int, mark_before: str | None = None, mark_after: str | None = None
     ) -> RunEntry:
+        """Save a run as succeeded, which gives the next run a new number."""
         finished_at = _now_as_text()
         if run.run_no > 1:
             # Successive runs may start on machines whose clocks differ.
@@ -81,6 +82,7 @@ class RunLedger:
         return [journal.folder.path for journal in (self._successes, self._failures) if len(journal)]
 
     def read(self) -> DataFrame:
+        """All entries, with the marks as text."""
         return read_ledgers(self.spark, self)
 
 

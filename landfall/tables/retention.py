@@ -13,6 +13,9 @@ from landfall.settings import Settings
 from landfall.storage import Journal
 from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, load_folder_of, load_version, version_of
 
+# Progress is saved this often even if nothing is freed, so that no run has to go through a long history of appends.
+_VERSIONS_PER_SAVE = 100
+
 
 class Retention(Settings):
     """How long replaced data is kept. A limit of 0 is off; data expires once it exceeds every limit that is on."""
@@ -45,7 +48,7 @@ def plan_expiry(table: BronzeTable, retention: Retention, now: datetime | None =
         load = table.load(version)
         if not retention.releases(load, newest, now):
             break
-        if load.retires:
+        if load.retires or version % _VERSIONS_PER_SAVE == 0:
             oldest = version
             parts += load.retires
     return Expiry(oldest, parts)
@@ -57,7 +60,7 @@ def expire(table: BronzeTable, retention: Retention, now: datetime | None = None
     Folders from earlier processes are left for the storage owner's own delete step; see ``deletable_folders``.
     """
     expiry = plan_expiry(table, retention, now)
-    if expiry.parts:
+    if expiry.oldest_version > _oldest_version(table):
         names, lists = table.folders_of(expiry.parts), _expiry_lists(table)
         lists.add(len(lists), {"oldest_version": expiry.oldest_version, "folders": names})
         for folder in (table.location / name for name in names):

@@ -1,4 +1,7 @@
-"""Intermediate results, written under ``spark.checkpoint.dir`` so that they outlive any executor."""
+"""Intermediate results, written under ``spark.checkpoint.dir`` so that they outlive any executor.
+
+They are removed as soon as they are known to be unneeded, and otherwise when the application ends.
+"""
 
 import tempfile
 from collections.abc import Iterator, Mapping
@@ -39,7 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame, /, **aggregates: Column) -> Measured:
     """Like ``materialize``, and take aggregates in the same pass."""
-    return _write(rows, work_folder(rows.sparkSession, "rows"), aggregates)
+    folder = work_folder(rows.sparkSession, "rows")
+    written = _write(rows, folder, aggregates)
+    folder.remove_own_at_exit()
+    return written
 
 
 @contextmanager
@@ -62,6 +68,7 @@ class LoopState:
         """Like ``measure``. The rows of the previous call cannot be read afterwards."""
         folder = work_folder(rows.sparkSession, "iteration")
         saved = _write(rows, folder, aggregates)
+        folder.remove_own_at_exit()
         if self._folder:
             self._folder.remove_own()
         self._folder = folder

@@ -12,7 +12,13 @@ from landfall.queries.inputs import SCHEMAS
 
 # Without coalescing, even a few rows are cut into several slices and tasks.
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# With these, Spark treats a megabyte as it would treat many gigabytes.
+SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+}
 
 
 def data_folder(scale: str) -> str:

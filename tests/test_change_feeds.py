@@ -1,9 +1,9 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from landfall.errors import DuplicateKeyError
 from landfall.operators.extracts import Extracts
 from landfall.tables.bronze import BronzeTable
 from landfall.tables.changes import COMMIT_TIME, Replica, table_changes, update_totals
@@ -55,10 +55,13 @@ def test_totals_count_each_commit_once(spark, table, frame, tmp_path):
         assert_rows(totals(), [("a", 3, 11, 2), (None, 1, 0, 0)])
 
 
-def test_an_extract_with_a_key_twice_is_refused(extracts):
-    extracts.require_unique_keys()
-    with pytest.raises(DuplicateKeyError, match="'day': 20"):
-        Extracts(extracts.rows.union(extracts.extract(1)), ["id"], "day").require_unique_keys()
+@pytest.mark.parametrize("position", [0, 1])
+@pytest.mark.parametrize("result", [Extracts.change_feed, Extracts.history])
+def test_an_extract_with_a_key_twice_is_refused(table, extracts, result, position):
+    repeating = Extracts(extracts.rows.union(extracts.extract(position).where("id = 3")), ["id"], "day")
+    with pytest.raises(PySparkException, match=f'extract number {position} holds key {{"id":3}} twice'):
+        table.write(result(repeating))
+    assert not table.exists()
 
 
 def test_a_replica_passes_through_every_extract_and_ignores_old_versions(table, extracts):

@@ -11,7 +11,7 @@ from landfall.operators import counting, joins
 from landfall.operators.joins import skew_join, spread_join, with_key_in, without_key_in
 from landfall.operators.ordered import SLICE, Running, slice_by_range, with_preceding, with_running
 from landfall.session import session_settings
-from tests.support import MANY_TASKS, NO_BROADCAST, assert_rows, executed_plan
+from tests.support import MANY_TASKS, SMALL_PARTITIONS, assert_rows, executed_plan
 
 
 def skewed_rows(seed, size):
@@ -32,12 +32,7 @@ def test_a_skew_join_is_an_equi_join_also_across_types(frame, how):
 
 def test_a_hot_partition_is_split_even_when_joined_with_an_aggregate(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS text")
-    small_partitions = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-    }
-    with session_settings(spark, NO_BROADCAST | small_partitions):
+    with session_settings(spark, SMALL_PARTITIONS):
         assert "skew=true" in executed_plan(skew_join(rows, rows.groupBy("key").count(), ["key"]))
 
 

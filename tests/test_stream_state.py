@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from landfall.operators.time_joins import NearInTime
+from landfall.session import session_settings
 from landfall.streaming import sinks
 from landfall.streaming.dedup import drop_copies, message_digest
 from landfall.streaming.pairing import StreamPairing
@@ -17,7 +18,7 @@ from landfall.streaming.running import Streaming
 from landfall.streaming.sinks import EVENT_DATE
 from landfall.tables.bronze import BronzeTable
 from landfall.tables.retention import Retention
-from tests.support import assert_rows
+from tests.support import SMALL_PARTITIONS, assert_rows
 
 COLUMNS = "id int, key string, time timestamp_ntz"
 HALF_HOUR = timedelta(minutes=30)
@@ -123,3 +124,14 @@ def test_a_digest_tells_apart_null_empty_and_shifted_bytes(frame):
     parts = [None, b"", b"1", b"11", b":"]
     messages = frame([(key, value) for key in parts for value in parts] * 2, "msg_key binary, msg_value binary")
     assert messages.select(message_digest()).dropna().distinct().count() == len(parts) ** 2
+
+
+def test_a_hot_key_is_split_in_the_sink_of_a_stateful_stream(spark, table, tmp_path):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "sha1(string(id)) AS text")
+    rows.write.parquet(f"{tmp_path}/events")
+    stream = Streaming(checkpoint=f"{tmp_path}/checkpoint", until_drained=True, state_partitions=8)
+    events = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/events").dropDuplicates(["text"])
+    sink = sinks.append_enriched(table, spark.range(10).toDF("key"), ["key"])
+    with session_settings(spark, SMALL_PARTITIONS):
+        stream.run(events, sink)
+    assert table.read().where("key = 0").select(F.input_file_name()).distinct().count() > 3
