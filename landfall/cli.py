@@ -67,9 +67,9 @@ def _replay(options: argparse.Namespace) -> int:
 def _compact(options: argparse.Namespace) -> int:
     """Rewrite the small files in the tables of jobs that are not running."""
     for job, destination in _bronze_targets(options):
-        load = compact(destination.table)
+        rows = compact(destination.table)
         destination.maintain(job.retention)
-        _report(job_name=job.name, rows_rewritten=load.rows if load else 0)
+        _report(job_name=job.name, rows_rewritten=rows)
     return 0
 
 

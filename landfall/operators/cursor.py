@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, TimestampType
+from pyspark.sql.types import DataType, DateType, StructField, TimestampNTZType, TimestampType
 
 from landfall.errors import SourceError
 from landfall.functions.columns import named
@@ -23,8 +23,12 @@ class Mark(NamedTuple):
 
     def threshold(self, rows: DataFrame) -> Column:
         """The mark less the lookback, as a constant of the cursor's type."""
-        value = F.lit(self.value).cast(field_of(rows, self.column).dataType)
-        return value - F.make_dt_interval(hours=F.lit(self.lookback_hours)) if self.lookback_hours else value
+        data_type = field_of(rows, self.column).dataType
+        value = F.lit(self.value).cast(data_type)
+        if not self.lookback_hours:
+            return value
+        require_time(rows, self.column)
+        return (value - F.make_dt_interval(hours=F.lit(self.lookback_hours))).cast(data_type)
 
     def rows_above(self, rows: DataFrame) -> DataFrame:
         """The rows strictly above the threshold. Ties and null cursors are left out.
@@ -42,6 +46,13 @@ def field_of(rows: DataFrame, column: str) -> StructField:
     raise SourceError(f"there is no column {column} among {', '.join(rows.columns)}")
 
 
+def require_time(rows: DataFrame, column: str) -> None:
+    """Fail unless the cursor is one that a lookback can be subtracted from."""
+    data_type = field_of(rows, column).dataType
+    if not isinstance(data_type, DateType | TimestampType | TimestampNTZType):
+        raise SourceError(f"a lookback needs a date or time, but {column} is {data_type.simpleString()}")
+
+
 def mark_text(mark: Column, data_type: DataType) -> Column:
     """A cursor value as the text that casts back to it in any session."""
     if isinstance(data_type, TimestampType):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from landfall.errors import InvalidJobError
 from landfall.functions.columns import named
-from landfall.functions.times import stamp_ingested_at
-from landfall.operators.cursor import Mark, field_of, mark_text
+from landfall.functions.times import stamp_ingested_at, utc_now
+from landfall.operators.cursor import Mark, field_of, mark_text, require_time
 from landfall.plans.destinations import MARK_AFTER, MARK_BEFORE, RAISED_CURSOR, Delivery, Landed, open_destination
 from landfall.plans.spec import BatchJob
 from landfall.storage import Location
@@ -47,11 +47,13 @@ class BatchRun:
         """The source's rows for this run, with the columns that the job adds."""
         target, mark = self.job.target, self._mark()
         rows = self.job.source.read(self.spark, past=mark, database_stamp=target.stamp == "database")
+        if mark and self.job.cursor.lookback_hours:
+            require_time(rows, mark.column)
         measures = _mark_measures(rows, mark) if mark else {}
         if target.run_column:
             rows = rows.withColumn(target.run_column, F.lit(self.step.number))
         if target.stamp == "spark":
-            rows = stamp_ingested_at(rows, self.at)
+            rows = stamp_ingested_at(rows, self.at or utc_now())
         return Delivery(rows, self.step, mark.column if mark else None, measures, self.at)
 
     def write(self) -> Landed:

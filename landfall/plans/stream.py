@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.errors import InvalidJobError
 from landfall.functions.json_payloads import PAYLOAD
-from landfall.functions.times import INGESTED_AT, utc_now
+from landfall.functions.times import INGESTED_AT, stamp_ingested_at, utc_now
 from landfall.plans.destinations import Delivery, open_destination
 from landfall.plans.spec import StreamJob
 from landfall.sources.messages import POSITION
@@ -114,7 +114,8 @@ def _decoded(records: DataFrame, job: StreamJob, run_no: int | None) -> DataFram
     if job.target.run_column:
         row = row.withField(job.target.run_column, F.lit(run_no).cast("int"))
     if job.target.stamp == "spark":
-        row = row.withField(INGESTED_AT, F.current_timestamp())
+        decoded = stamp_ingested_at(decoded)
+        row = row.withField(INGESTED_AT, F.col(INGESTED_AT))
     if job.dead_letters:
         checked = decoded.withColumn("reason", job.dead_letters.reason(job.payload))
         return checked.select(row.alias(_ROW), *_DEAD_LETTER_COLUMNS)

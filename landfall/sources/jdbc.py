@@ -6,12 +6,14 @@ from itertools import pairwise
 from typing import Self
 
 from pydantic import PositiveInt, SecretStr, StrictInt, model_validator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from landfall.errors import SourceError
 from landfall.functions.columns import named
 from landfall.functions.times import INGESTED_AT, as_utc
-from landfall.operators.cursor import Mark, field_of
+from landfall.operators.cursor import Mark, field_of, greatest_cursor
 from landfall.settings import Settings
 
 Bound = StrictInt | date | datetime
@@ -33,8 +35,8 @@ class Split(Settings):
     @model_validator(mode="after")
     def _check(self) -> Self:
         self.require_one_of("ranges", "cuts")
-        if (self.lower is None) != (self.upper is None):
-            raise ValueError("set both lower and upper, or neither")
+        if type(self.lower) is not type(self.upper):
+            raise ValueError("set both lower and upper, to values of one kind, or neither")
         return self
 
 
@@ -61,52 +63,62 @@ class Database(Settings):
         if stamp:
             relation = f"(SELECT s.*, CURRENT_TIMESTAMP AS {self._quoted(spark, INGESTED_AT)} FROM {relation} s)"
             options["customSchema"] = f"{INGESTED_AT} TIMESTAMP"
-        unsplit = self._scan(spark, relation, **options)
-        options |= self._split_options(unsplit, relation, past)
+        whole = self._scan(spark, relation, **options)
+        ranges = self._ranges(whole, relation, past)
+        wanted = self._increment(whole, relation, past) if past else F.lit(True)
 
-        twins = self._text_twins(unsplit)
+        twins = self._text_twins(whole)
         if twins:
             casts = (f"CAST(z.{self._quoted(spark, name)} AS CHAR(32)) AS {twin}" for name, twin in twins.items())
             relation = f"(SELECT z.*, {', '.join(casts)} FROM {relation} z)"
-        rows = self._scan(spark, relation, **options)
-        if past:
-            rows = past.rows_above(rows)
         from_text = {name: named(twin).cast("timestamp_ntz") for name, twin in twins.items()}
-        return rows.withColumns(from_text).drop(*twins.values())
+        return self._scan(spark, relation, ranges, **options).where(wanted).withColumns(from_text).drop(*twins.values())
 
-    def _scan(self, spark: SparkSession, relation: str, predicates: list[str] | None = None, **more) -> DataFrame:
+    def _scan(self, spark: SparkSession, relation: str, ranges: list[str] | None = None, **more: str) -> DataFrame:
         secrets = {"password": self.password, **self.options}
         options = {"driver": self.driver, "user": self.user, "fetchsize": self.fetch_size, "preferTimestampNTZ": "true"}
         options |= {name: value.get_secret_value() for name, value in secrets.items() if value is not None}
         properties = {name: str(value) for name, value in (options | more).items() if value is not None}
-        url = self.url.get_secret_value()
-        return spark.read.jdbc(url, f"{relation} r", predicates=predicates, properties=properties)
+        return spark.read.jdbc(self.url.get_secret_value(), f"{relation} r", predicates=ranges, properties=properties)
 
-    def _split_options(self, unsplit: DataFrame, relation: str, past: Mark | None) -> dict:
+    def _increment(self, whole: DataFrame, relation: str, past: Mark) -> Column:
+        """The condition for the rows past a mark.
+
+        A split read also stops at the cursor's present maximum. Its ranges are read at different moments, and a later
+        one could otherwise raise the mark above new rows that an earlier one has missed.
+        """
+        spark, cursor = whole.sparkSession, named(past.column)
+        if self.split is None:
+            return cursor > past.threshold(whole)
+        query = f"(SELECT MAX({self._column(whole, past.column)}) AS newest FROM {relation} e)"
+        newest = greatest_cursor(self.model_copy(update={"split": None}).read(spark, query), "newest")
+        ceiling = Mark(past.column, past.value if newest is None else newest)
+        return (cursor > past.threshold(whole)) & (cursor <= ceiling.threshold(whole))
+
+    def _ranges(self, whole: DataFrame, relation: str, past: Mark | None) -> list[str] | None:
+        """One SQL condition per task. Spark's own ``partitionColumn`` would not take a zoneless timestamp."""
         if (split := self.split) is None:
-            return {}
-        column = self._quoted(unsplit.sparkSession, field_of(unsplit, split.column).name)
-        if split.cuts:
-            cuts = [_sql_literal(cut) for cut in sorted(set(split.cuts))]
-            between = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
-            return {"predicates": [f"{column} <= {cuts[0]} OR {column} IS NULL", *between, f"{column} > {cuts[-1]}"]}
-        lower, upper = split.lower, split.upper
-        if lower is None:
-            lower, upper = self._extremes(unsplit, relation, column, past)
-        if lower is None:
-            return {}
-        return {"partitionColumn": column, "lowerBound": lower, "upperBound": upper, "numPartitions": split.ranges}
-
-    def _extremes(self, unsplit: DataFrame, relation: str, column: str, past: Mark | None) -> list[Bound | None]:
+            return None
+        column, cuts = self._column(whole, split.column), split.cuts
+        if split.ranges:
+            lower, upper = self._extremes(whole, relation, past) if split.lower is None else (split.lower, split.upper)
+            if lower is not None:
+                cuts = [lower + (upper - lower) * n // split.ranges for n in range(1, split.ranges)]
+        if not (literals := [_sql_literal(cut) for cut in sorted(set(cuts))]):
+            return None
+        between = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(literals)]
+        return [f"{column} <= {literals[0]} OR {column} IS NULL", *between, f"{column} > {literals[-1]}"]
+
+    def _extremes(self, whole: DataFrame, relation: str, past: Mark | None) -> list[Bound | None]:
         """Taken over the increment only. Ranges that spanned the whole table would leave all new rows to one task."""
-        spark = unsplit.sparkSession
+        spark, column = whole.sparkSession, self._column(whole, self.split.column)
         query = f"SELECT MIN({column}) AS least_value, MAX({column}) AS greatest_value FROM {relation} e"
-        if past:
-            threshold = spark.range(1).select(past.threshold(unsplit)).first()[0]
-            if isinstance(threshold, int | Decimal | date):
-                cursor = self._quoted(spark, field_of(unsplit, past.column).name)
-                query += f" WHERE {cursor} > {_sql_literal(threshold)}"
+        threshold = spark.range(1, numPartitions=1).select(past.threshold(whole)).first()[0] if past else None
+        if isinstance(threshold, int | Decimal | date):
+            query += f" WHERE {self._column(whole, past.column)} > {_sql_literal(threshold)}"
         extremes = self._scan(spark, f"({query})").first()
+        if not isinstance(extremes[0], int | float | Decimal | date | None):
+            raise SourceError(f"split column {self.split.column} must hold numbers, dates or times")
         return [int(value) if isinstance(value, float | Decimal) else value for value in extremes]
 
     def _text_twins(self, rows: DataFrame) -> dict[str, str]:
@@ -117,6 +129,10 @@ class Database(Settings):
         zoneless = (field.name for field in rows.schema if as_text and isinstance(field.dataType, TimestampNTZType))
         return {name: f"landfall_text_{number}" for number, name in enumerate(zoneless)}
 
+    def _column(self, rows: DataFrame, name: str) -> str:
+        """A column's name as the database spells and quotes it."""
+        return self._quoted(rows.sparkSession, field_of(rows, name).name)
+
     def _quoted(self, spark: SparkSession, name: str) -> str:
         dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url.get_secret_value()).quoteIdentifier(name)

@@ -7,6 +7,7 @@ from typing import Any, Literal, Self
 from pydantic import Field, PositiveInt, SecretStr, field_validator, model_validator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.errors import SourceError
 from landfall.frames import small_frame
@@ -35,7 +36,7 @@ class Broker(Settings):
 
 
 class Archive(Settings):
-    """A Parquet file, or a folder in which such files arrive."""
+    """A Parquet file, or a folder in which such files arrive. It may be partitioned, for example by topic."""
 
     path: str
     max_files_per_trigger: PositiveInt | None = None
@@ -48,6 +49,9 @@ class Archive(Settings):
         reader = spark.readStream.schema(RECORD_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        if location.is_folder():
+            records = reader.option("basePath", location.path).parquet(escape_glob(location.path))
+            return records.select(StructType.fromDDL(RECORD_SCHEMA).names)
         # Spark's file source takes a single file only through a pattern.
         folder, _, name = escape_glob(location.path).rpartition("/")
         return reader.parquet(f"{folder}/{{{name}}}")

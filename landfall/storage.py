@@ -18,7 +18,7 @@ _CACHED_RECORDS = 256
 
 def escape_glob(path: str) -> str:
     """Spark's readers take patterns. This is the pattern that matches only ``path``."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+    return re.sub(r"([\\{}\[\]*?,])", r"\\\1", path)
 
 
 class Location:
@@ -45,6 +45,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._hadoop_path).isDirectory()
+
     def size_bytes(self) -> int:
         """The size of a file, or of everything in a folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()

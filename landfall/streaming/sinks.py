@@ -99,7 +99,9 @@ def track_sessions(table: BronzeTable, key: str, time: str, gap: timedelta) -> S
             (F.min("first_ts") - gap).alias("reach_from"),
             (F.max("last_ts") + gap).alias("reach_to"),
         )
-        return stored.join(spans, key).where("last_ts >= reach_from AND first_ts <= reach_to")
+        first_day = spans.agg(F.min(F.to_date("reach_from"))).first()[0]
+        recent = stored.where(F.col(EVENT_DATE) >= F.lit(first_day))
+        return recent.join(spans, key).where("last_ts >= reach_from AND first_ts <= reach_to")
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         sessions = merge_sessions(stored.drop(EVENT_DATE).unionByName(incoming), key, gap)

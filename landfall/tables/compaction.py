@@ -3,60 +3,93 @@
 import math
 from collections import defaultdict
 from dataclasses import replace
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.errors import StorageError
-from landfall.functions.columns import all_named, quoted
+from landfall.frames import empty_frame
+from landfall.functions.columns import all_named
 from landfall.session import session_settings
-from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, values_of
+from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, values_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SPLITS_PER_FILE = 4
+_SCANS_PER_LOAD = 64
 
 
-def compact(table: BronzeTable, target_bytes: int = TARGET_FILE_BYTES) -> Load | None:
-    """Rewrite each partition's small files into files of about ``target_bytes``, changing no row.
+class _Fragments(NamedTuple):
+    """The parts of one partition that have small files, and the number of files that would hold them."""
 
-    The old files are retired only after the new ones are known to hold as many rows. Returns ``None`` if no
-    partition would gain.
+    parts: list[str]
+    target_files: int
+
+
+def compact(table: BronzeTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Rewrite each partition's small files into files of about ``target_bytes``. Returns the rows that they hold.
+
+    No row changes. The old files are retired only after the new ones are known to hold as many rows.
     """
-    parts = _fragmented_parts(table, target_bytes)
-    if not parts:
-        return None
-    rows = table.read_parts(parts).drop(LOAD_COLUMN)
-    expected = rows.count()
-    sizing = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    }
-    with session_settings(table.spark, sizing):
-        load = table.stage(rows.hint("rebalance", *all_named(table.current().partition_by)), arrange=False)
-    if load.rows != expected:
-        raise StorageError(f"compaction wrote {load.rows} of {expected} rows, so the old files stay in use")
-    return table.publish(replace(load, retires=parts, changes_rows=False))
+    partitions = _fragmented_partitions(table, target_bytes)
+    small = [partition for partition in partitions if partition.target_files == 1]
+    large = [partition for partition in partitions if partition.target_files > 1]
+    rows = _rewrite_together(table, small) if small else 0
+    for start in range(0, len(large), _SCANS_PER_LOAD):
+        rows += _rewrite_each(table, large[start : start + _SCANS_PER_LOAD], target_bytes)
+    return rows
 
 
 def list_files(table: BronzeTable) -> DataFrame:
-    """The live files with their ``path``, ``length``, load id and partition values as text. No file is opened."""
-    folders = "".join(f", {quoted(name)} string" for name in [LOAD_COLUMN, *table.current().partition_by])
-    reader = table.spark.read.format("binaryFile").schema(_LISTING_SCHEMA + folders)
-    return reader.option("basePath", table.location.path).load(table.paths_of(table.live_parts())).drop("content")
-
-
-def _fragmented_parts(table: BronzeTable, target_bytes: int) -> list[str]:
-    """The parts whose files average under half the target, in partitions where fewer files would hold them."""
-    if not (live := table.live_parts()):
-        return []
-    part = F.array(all_named([LOAD_COLUMN, *table.current().partition_by])).alias("part")
-    sizes = list_files(table).groupBy(part).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    """The live files with their ``path``, their ``length`` and the ``part`` that they lie in. No file is opened."""
+    if not (paths := table.paths_of(table.live_parts())):
+        return empty_frame(table.spark, "path string, length bigint, part string")
+    files = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    inside_table = F.substr("path", F.length(F.lit(f"{table.location.path}/")) + 1)
+    return files.select("path", "length", F.regexp_extract(inside_table, "(?s)(.*)/", 1).alias("part"))
+
+
+def _fragmented_partitions(table: BronzeTable, target_bytes: int) -> list[_Fragments]:
+    """Per partition, the parts whose files average under half the target, if fewer files would hold them."""
+    sizes = list_files(table).groupBy("part").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
     by_partition = defaultdict(list)
     for size in sizes.where(F.col("bytes") / F.col("files") < target_bytes / 2).collect():
-        by_partition[tuple(size.part[1:])].append(size)
-    chosen = set()
-    for small in by_partition.values():
-        if sum(size.files for size in small) > math.ceil(sum(size.bytes for size in small) / target_bytes):
-            chosen.update(tuple(size.part) for size in small)
-    return [part for part in live if values_of(part) in chosen]
+        by_partition[values_of(size.part)[1:]].append(size)
+    partitions = []
+    for part_sizes in by_partition.values():
+        target_files = math.ceil(sum(size.bytes for size in part_sizes) / target_bytes)
+        if sum(size.files for size in part_sizes) > target_files:
+            partitions.append(_Fragments([size.part for size in part_sizes], target_files))
+    return partitions
+
+
+def _rewrite_together(table: BronzeTable, partitions: list[_Fragments]) -> int:
+    """Partitions that fit in one file each may number thousands, so they share one scan and a shuffle."""
+    parts = _parts_of(partitions)
+    rows = table.read_parts(parts).repartition(len(partitions), *all_named(table.current().partition_by))
+    return _replace_parts(table, parts, rows)
+
+
+def _rewrite_each(table: BronzeTable, partitions: list[_Fragments], target_bytes: int) -> int:
+    """A larger partition gets a scan of its own, whose splits are shared out among its new files without a shuffle."""
+    scans = (table.read_parts(partition.parts).coalesce(partition.target_files) for partition in partitions)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes // _SPLITS_PER_FILE),
+        # A task holds one partition, so its rows need not be sorted by partition.
+        "spark.sql.maxConcurrentOutputFileWriters": "2",
+    }
+    with session_settings(table.spark, settings):
+        return _replace_parts(table, _parts_of(partitions), reduce(DataFrame.union, scans))
+
+
+def _parts_of(partitions: list[_Fragments]) -> list[str]:
+    return sorted(part for partition in partitions for part in partition.parts)
+
+
+def _replace_parts(table: BronzeTable, parts: list[str], rows: DataFrame) -> int:
+    expected = table.read_parts(parts).count()
+    load = table.stage(rows.drop(LOAD_COLUMN), arrange=False)
+    if load.rows != expected:
+        raise StorageError(f"compaction wrote {load.rows} of {expected} rows, so the old files stay in use")
+    return table.publish(replace(load, retires=parts, changes_rows=False)).rows

@@ -5,6 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from landfall.errors import InvalidJobError, SourceError, StorageError
+from landfall.functions.times import utc_now
 from landfall.plans.batch import BatchRun, run_batch
 from landfall.plans.job_files import parse_job
 from landfall.session import session_settings
@@ -150,6 +151,15 @@ def test_a_snapshot_is_stamped_registered_tagged_and_cleaned(spark, frame, sourc
     assert len(data_files(tmp_path / "target")) == 2
 
 
+def test_a_live_run_can_follow_a_replayed_one(spark, frame, source, target, make_job):
+    source.write(frame([(1, 1)], COLUMNS))
+    replayed_at, started_at = datetime(2025, 3, 1), utc_now()
+    for at in (replayed_at, None):
+        run_batch(spark, make_job(stamp="spark"), at)
+    replayed, live = sorted(row.Ingested_At for row in target.read().collect())
+    assert replayed == replayed_at and started_at <= live <= utc_now()
+
+
 def test_compaction_and_new_columns_leave_the_mark_intact(spark, frame, source, target, make_job):
     job = make_job(cursor={}, compact_every=2, evolve_schema=True)
     for rows in (frame([(1, 1)], COLUMNS), frame([(2, 2, "x")], f"{COLUMNS}, note string"), frame([(3, 2)], COLUMNS)):
@@ -164,6 +174,7 @@ def test_compaction_and_new_columns_leave_the_mark_intact(spark, frame, source,
     [
         ({"format": "delta"}, InvalidJobError, "connector"),
         ({"cursor": {"column": "modified"}}, SourceError, "no column modified"),
+        ({"cursor": {"lookback_hours": 1}, "mode": "insert_absent", "key": ["id"]}, SourceError, "date or time"),
         ({"relation": {"query_file": "absent.sql"}}, SourceError, "absent.sql"),
     ],
 )

@@ -82,6 +82,11 @@ def test_the_example_grant_list_is_published(landfall, tmp_path):
     assert len(data_files(tmp_path / "b")) == 2
 
 
+def test_every_query_is_in_the_guide():
+    guide = (EXAMPLES.parent / "docs" / "queries.md").read_text()
+    assert [name for name in find_queries() if f"`{name}`" not in guide] == []
+
+
 def test_queries_are_listed_and_run_by_name(spark, landfall, odd_tables, tmp_path):
     assert [line["name"] for line in landfall("queries")[1]] == list(find_queries())
     assert landfall("query", "storage_by_tag", "--data", odd_tables, "--out", tmp_path / "out") == (0, [])

@@ -64,6 +64,7 @@ def rows_per_task(rows):
         ({"column": "id", "ranges": 4}, 4),
         ({"column": "price", "ranges": 3}, 3),
         ({"column": "placed", "ranges": 3, "lower": date(2025, 3, 9), "upper": date(2025, 3, 15)}, 3),
+        ({"column": "changed", "ranges": 3}, 3),
         ({"column": "id", "cuts": [20, 3, 3]}, 3),
         ({"column": "placed", "cuts": [date(2025, 3, 5)]}, 2),
         ({"column": "changed", "cuts": [START + timedelta(microseconds=9)]}, 2),
@@ -91,6 +92,14 @@ def test_ranges_divide_the_increment_rather_than_the_whole_table(spark, derby):
     assert source.read(spark, past=Mark("id", "25")).isEmpty()
 
 
+def test_rows_that_arrive_while_ranges_are_read_wait_for_the_next_run(spark):
+    database = Derby(spark)
+    database.insert(ORDERS[:4])
+    rows = database.relation(split={"column": "id", "cuts": [2]}).read(spark, past=Mark("changed", str(START)))
+    database.insert(ORDERS[4:5])
+    assert_rows(rows, ORDERS[:4])
+
+
 @pytest.mark.parametrize("key", ["table", "query"])
 def test_an_aliased_subquery_is_taken_as_table_or_query(spark, derby, key):
     source = Relation(jdbc=derby.settings, **{key: "(SELECT id FROM orders WHERE id = 7) AS seventh"})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from landfall import storage
 from landfall.errors import StorageError
-from landfall.tables.bronze import BronzeTable, version_of
+from landfall.tables.bronze import BronzeTable, values_of, version_of
 from landfall.tables.compaction import compact, list_files
 from landfall.tables.merge import replace_partitions
 from landfall.tables.retention import Retention, deletable_folders, expire, plan_expiry, version_report
@@ -84,10 +84,21 @@ def fragmented(table, frame):
 
 def test_compaction_joins_small_files_and_keeps_duplicates(fragmented):
     rows = fragmented.read().collect()
-    assert compact(fragmented).rows == 6
+    assert compact(fragmented) == 6
     assert_rows(fragmented.read(), rows)
-    assert_rows(list_files(fragmented).select("part"), [("a",), (None,), ("whole",)])
-    assert compact(fragmented) is None
+    partitions = [values_of(file.part)[1] for file in list_files(fragmented).collect()]
+    assert sorted(partitions, key=str) == [None, "a", "whole"]
+    assert compact(fragmented) == 0
+
+
+def test_a_large_partition_is_compacted_to_the_target_size_once(spark, tmp_path):
+    table = BronzeTable(spark, f"{tmp_path}/é 100%", partition_by=["path"], rebalance=False)
+    columns = ["'a/b c' AS path", "hash(id) AS noise", *(f"md5(string(hash(id, {n}) % 3)) AS t{n}" for n in range(6))]
+    table.write(spark.range(160_000, numPartitions=32).selectExpr(*columns))
+    target_bytes = 200_000
+    assert compact(table, target_bytes) == 160_000
+    assert all(target_bytes / 2 < file.length < target_bytes * 1.5 for file in list_files(table).collect())
+    assert compact(table, target_bytes) == 0
 
 
 def test_old_files_stay_in_use_if_compaction_loses_a_row(fragmented, monkeypatch):

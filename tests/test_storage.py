@@ -39,7 +39,8 @@ def test_a_journal_is_found_again_and_takes_each_number_once(spark, tmp_path):
 
 def test_intermediate_rows_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(Location(spark, shared).overlaps(Location(spark, file)) for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

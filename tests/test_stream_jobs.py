@@ -199,6 +199,17 @@ def test_a_sample_file_gives_the_avro_schema(spark, deliver, target, make_job, t
     assert_rows(target.read(), [(-64,)])
 
 
+@pytest.mark.parametrize("archive", ["by topic", "by topic, [copy]", "one,{file}.parquet"])
+def test_an_archive_may_be_partitioned_or_oddly_named(spark, frame, target, make_job, tmp_path, archive):
+    records = [message(1), message(2, topic="taps")]
+    if archive.endswith(".parquet"):
+        write_table(tmp_path / archive, "topic_records", records)
+    else:
+        frame(records, RECORD_SCHEMA).write.partitionBy("topic").parquet(f"{tmp_path}/{archive}")
+    run_stream(spark, make_job(source={"archive": {"path": f"{tmp_path}/{archive}"}, "topics": ["clicks"]}))
+    assert_rows(target.read(), [(1,)])
+
+
 def test_a_missing_archive_fails_before_the_table_is_made(spark, target, make_job):
     with pytest.raises(SourceError, match="no archive"):
         run_stream(spark, make_job())
