@@ -5,9 +5,10 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.errors import InvalidJobError
+from landfall.frames import small_frame
 from landfall.plans.batch import run_batch
 from landfall.plans.destinations import open_destination
 from landfall.plans.job_files import find_job_files, load_job
@@ -79,6 +80,12 @@ def run_job_files(
     return outcomes
 
 
+def outcome_table(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
+    """The outcomes as rows, to be stored or reported."""
+    columns = "job_name string, outcome string, rows_written bigint, table_rows bigint, message string"
+    return small_frame(spark, outcomes, columns)
+
+
 def _success(spark: SparkSession, job: Job, entry: RunEntry) -> Outcome:
     log.info("%s: run %d wrote %d rows", job.name, entry.run_no, entry.rows_written)
     return Outcome(job.name, "succeeded", entry.rows_written, open_destination(spark, job.target).read().count())

@@ -22,10 +22,11 @@ class Lake:
         self.data_dir = data_dir
         self.path = folder.path
         self.table_name = folder.name.replace("-", "_")
+        self.variables = {"data": data_dir, "lake": self.path, "table": self.table_name}
 
     def job(self, file: Path, **variables: Any) -> Job:
         """A job file with ``${data}``, ``${lake}`` and ``${table}`` pointing here."""
-        return load_job(file, data=self.data_dir, lake=self.path, table=self.table_name, **variables)
+        return load_job(file, **self.variables, **variables)
 
     def table(self, name: str, **settings: Any) -> BronzeTable:
         """The table in a subfolder."""

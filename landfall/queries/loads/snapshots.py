@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.errors import TableExistsError
-from landfall.frames import small_frame
 from landfall.functions.times import stamp_ingested_at
+from landfall.operators.profiling import column_profile
 from landfall.plans.batch import run_batch
-from landfall.plans.runner import run_job_files
+from landfall.plans.runner import outcome_table, run_job_files
 from landfall.queries.inputs import WEEK_3, committed_before, read_extracts, read_table
 from landfall.queries.lake import Lake
 from landfall.queries.loads import JOBS
@@ -129,6 +129,14 @@ def register_and_tag_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry.tags()
 
 
+def set_table_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags of the registered extracts, after each column's number of nulls was added for catalog users to see."""
+    entry = _registered_extracts(spark, data_dir)
+    profile = column_profile(entry.read()).collect()
+    entry.set_tags({f"nulls.{column.column_name}": str(column.null_count) for column in profile})
+    return entry.tags()
+
+
 def create_with_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags and change-feed flag of a table of all revisions that got them as it was registered."""
     lake = Lake(spark, data_dir, "shipments")
@@ -160,14 +168,12 @@ def snapshot_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of running a folder of job files twice, one of which is invalid."""
-    variables = {"data": data_dir, "lake": Lake(spark, data_dir, "jobs").path}
-    outcomes = [
-        (outcome.job_name, pass_no, outcome.outcome, outcome.rows_written, outcome.table_rows)
-        for pass_no in (1, 2)
-        for outcome in run_job_files(spark, [JOBS / "example_folder"], variables, drain=True)
-    ]
-    columns = "job_name string, pass_no int, outcome string, rows_written bigint, table_rows bigint"
-    return small_frame(spark, outcomes, columns)
+    lake = Lake(spark, data_dir, "jobs")
+    passes = []
+    for pass_no in (1, 2):
+        outcomes = run_job_files(spark, [JOBS / "example_folder"], lake.variables, drain=True)
+        passes.append(outcome_table(spark, outcomes).withColumn("pass_no", F.lit(pass_no)))
+    return reduce(DataFrame.union, passes).select("job_name", "pass_no", "outcome", "rows_written", "table_rows")
 
 
 def _registered_extracts(spark: SparkSession, data_dir: str) -> CatalogEntry:

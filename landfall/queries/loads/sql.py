@@ -152,6 +152,11 @@ REGISTER_AND_TAG_TABLE = """
                AS tag_value
     FROM account_snapshots"""
 
+SET_TABLE_TAGS = """
+    SELECT 'nulls.' || name AS tag_key, value::VARCHAR AS tag_value
+    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM account_snapshots) ON COLUMNS(*))
+    UNION ALL VALUES ('owner', 'ingest'), ('stage', 'raw')"""
+
 CREATE_WITH_PROPERTIES = """
     SELECT unnest(['owner', 'first_load_rows']) AS tag_key, unnest(['ingest', count(*)::VARCHAR]) AS tag_value,
            true AS change_feed

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.times import INGESTED_AT
+from landfall.plans.runner import outcome_table, run_job_files
 from landfall.plans.spec import StreamJob
 from landfall.plans.stream import StreamRun, replay_dead_letters, run_stream
 from landfall.queries.lake import Lake
@@ -12,6 +13,13 @@ from landfall.tables.bronze import BronzeTable
 from landfall.tables.ledger import RunLedger
 
 
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes of a JSON, an Avro and a text stream that ran side by side in one application."""
+    lake = Lake(spark, data_dir, "topics")
+    files = [JOBS / f"{name}.yaml" for name in ("scans", "sensor_readings", "gateway_logs")]
+    return outcome_table(spark, run_job_files(spark, files, lake.variables, drain=True)).drop("message")
+
+
 def stream_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered table of scans: one stamped row per JSON message, decoded with the subject's schema."""
     return _landed(spark, data_dir, "scans")

@@ -30,6 +30,12 @@ def _wrongly_typed(name: str) -> str:
     return f"({name} IS NULL AND json_type(doc, '$.{name}') != 'NULL')"
 
 
+STREAM_INGEST = """
+    SELECT job_name, 'succeeded' AS outcome, count(msg_offset) AS rows_written, count(msg_offset) AS table_rows
+    FROM (VALUES ('scans', 'parcel-scans'), ('sensor_readings', 'parcel-sensors'), ('gateway_logs', 'gateway-logs'))
+        AS jobs(job_name, topic)
+    LEFT JOIN topic_records USING (topic) GROUP BY job_name"""
+
 # Without Ingested_At, which is the wall clock.
 STREAM_INGEST_JSON = f"SELECT {', '.join(_FIELDS)} FROM {SCANS}"
 

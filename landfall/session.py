@@ -40,8 +40,10 @@ def has_class(spark: SparkSession, class_name: str) -> bool:
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""
     earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    # Another thread may be inside a block with the same settings. Taking them for the earlier ones would keep them.
+    earlier = {name: value for name, value in earlier.items() if value != settings[name]}
+    for name in earlier:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

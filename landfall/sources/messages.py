@@ -25,6 +25,7 @@ POSITION = [*PARTITION, "msg_offset"]
 # Kafka's stand-in offset for "the end of the partition".
 _LATEST = -1
 _SPLIT_BYTES = 32 * 1024 * 1024
+_LEAST_TASK_BYTES = 256 * 1024
 
 
 class Broker(Settings):
@@ -158,13 +159,14 @@ class Subscription(Settings):
 
 
 def on_all_cores(records: DataFrame, path: str) -> DataFrame:
-    """Spread the records read from a path if it is too small to give each core a split of its own.
+    """Spread the records of a path whose files are too few and too small to give each core a split of its own.
 
-    Parsing a message costs many times more than shuffling it. A large input is left as it is.
+    Parsing a message costs many times more than shuffling it. Any larger input is left as it is.
     """
     spark = records.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return records.repartition(cores) if Location(spark, path).size_bytes() < cores * _SPLIT_BYTES else records
+    files, size = Location(spark, path).files_and_bytes()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    return records.repartition(tasks) if max(files, size // _SPLIT_BYTES) < tasks else records
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:

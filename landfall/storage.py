@@ -48,9 +48,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._hadoop_path).isDirectory()
 
-    def size_bytes(self) -> int:
-        """The size of a file, or of everything in a folder."""
-        return self._fs.getContentSummary(self._hadoop_path).getLength()
+    def files_and_bytes(self) -> tuple[int, int]:
+        """The number of files at or under this path, and their total size."""
+        summary = self._fs.getContentSummary(self._hadoop_path)
+        return summary.getFileCount(), summary.getLength()
 
     def overlaps(self, other: "Location") -> bool:
         """Whether the two paths are equal or one lies inside the other."""
