@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session(f"local[{min(8, os.cpu_count())}]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session(f"local[{min(8, os.cpu_count())},2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

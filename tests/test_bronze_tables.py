@@ -1,7 +1,9 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -65,6 +67,20 @@ def test_a_write_that_fails_or_is_never_published_shows_no_row(spark, table, fra
     assert_rows(table.read(), [(1, "a")])
 
 
+@pytest.mark.parametrize("rebalance", [True, False])
+def test_tasks_that_die_halfway_and_are_retried_count_once(spark, tmp_path, rebalance):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise SystemError("executor lost")
+            yield batch.append_column("attempt", pa.repeat(TaskContext.get().attemptNumber(), len(batch)))
+
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(die_on_first_attempt, "id long, attempt long")
+    table = BronzeTable(spark, str(tmp_path), partition_by=["attempt"], rebalance=rebalance)
+    assert table.write(rows).rows == 100_000
+    assert_rows(table.read().groupBy("attempt").agg(F.count("*"), F.count_distinct("id")), [(1, 100_000, 100_000)])
+
+
 def test_the_slower_of_two_concurrent_writers_fails(spark, table, frame, tmp_path):
     slower = table.stage(frame([(1, "a")], COLUMNS))
     BronzeTable(spark, str(tmp_path), partition_by=["part"]).write(frame([(2, "a")], COLUMNS))
