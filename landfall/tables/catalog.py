@@ -3,7 +3,7 @@
 import hashlib
 import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.columns import quoted
 from landfall.session import session_settings
-from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, values_of
+from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, values_of
 from landfall.tables.formats import FILE_FORMATS
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,6 @@ log = logging.getLogger(__name__)
 TAG_PREFIX = "tag."
 CHANGE_FEED_PROPERTY = "landfall.changeFeed"
 _PATH_PROPERTY = "landfall.pathDigest"
-_VERSION_PROPERTY = "landfall.version"
 _PARTITIONS_PER_STATEMENT = 1000
 # Spark hides the properties that match this setting. Its default is meant for URLs, but also catches "hourly".
 _REDACTION_SETTING = "spark.sql.redaction.options.regex"
@@ -42,6 +41,7 @@ def _path_digest(table: BronzeTable) -> str:
 
 
 def _partition_clause(part: str, partition_by: Sequence[str]) -> str:
+    """Takes a part, or a line of SHOW PARTITIONS, which has the same form."""
     values = zip([LOAD_COLUMN, *partition_by], values_of(part), strict=True)
     return "PARTITION (" + ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in values) + ")"
 
@@ -93,17 +93,13 @@ class CatalogEntry:
         if stored.get(_PATH_PROPERTY) != _path_digest(table):
             log.warning("%s already names another table, so %s was not registered", self.name, table.location.path)
             return False
-        shown, current = int(stored[_VERSION_PROPERTY]), table.current()
-        if shown < current.version:
-            if not self._add_columns(current.schema):
-                # A nested type cannot be widened in place. The entry is external, so dropping it removes no file.
-                self.spark.sql(f"DROP TABLE {self.name}")
-                self._create(table, stored)
-                shown = -1
-            self._show(table, shown, current)
+        if not self._add_columns(table.current().schema):
+            # A nested type cannot be widened in place. The entry is external, so dropping it removes no file.
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self._create(table, stored)
+        self._show_live_parts(table)
 
         wanted = {TAG_PREFIX + key: value for key, value in (tags or {}).items()}
-        wanted[_VERSION_PROPERTY] = str(current.version)
         if change_feed is not None:
             wanted[CHANGE_FEED_PROPERTY] = str(change_feed).lower()
         self.set_properties({key: value for key, value in wanted.items() if stored.get(key) != value})
@@ -119,7 +115,7 @@ class CatalogEntry:
         current, path = table.current(), table.location.path
         provider, options = FILE_FORMATS[current.file_format]
         partition_by = ", ".join(quoted(name) for name in [LOAD_COLUMN, *current.partition_by])
-        properties = {**properties, _PATH_PROPERTY: _path_digest(table), _VERSION_PROPERTY: "-1"}
+        properties = {**properties, _PATH_PROPERTY: _path_digest(table)}
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({current.schema.toDDL()}, {LOAD_COLUMN} STRING) "
             f"USING {provider} OPTIONS ({_assignments({**options, 'path': path})}) PARTITIONED BY ({partition_by}) "
@@ -133,14 +129,16 @@ class CatalogEntry:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missing).toDDL()})")
         return all(shown.get(field.name.lower(), field.dataType) == field.dataType for field in schema)
 
-    def _show(self, table: BronzeTable, shown_version: int, current: Load) -> None:
+    def _show_live_parts(self, table: BronzeTable) -> None:
         """Retired parts go first, so that a concurrent reader never sees a row twice."""
-        shown, live = set(table.live_parts(shown_version)), set(table.live_parts(current.version))
-        self._alter_partitions("DROP IF EXISTS", ", ", shown - live, current.partition_by)
-        self._alter_partitions("ADD IF NOT EXISTS", " ", live - shown, current.partition_by)
-
-    def _alter_partitions(self, action: str, separator: str, parts: Iterable[str], partition_by: Sequence[str]) -> None:
-        clauses = [_partition_clause(part, partition_by) for part in sorted(parts)]
+        partition_by = table.current().partition_by
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        shown = {_partition_clause(row.partition, partition_by) for row in listed}
+        live = {_partition_clause(part, partition_by) for part in table.live_parts()}
+        self._alter_partitions("DROP IF EXISTS", ", ", sorted(shown - live))
+        self._alter_partitions("ADD IF NOT EXISTS", " ", sorted(live - shown))
+
+    def _alter_partitions(self, action: str, separator: str, clauses: Sequence[str]) -> None:
         for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
             chunk = separator.join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
             self.spark.sql(f"ALTER TABLE {self.name} {action} {chunk}")

@@ -33,6 +33,19 @@ def test_the_name_follows_appends_and_overwrites_of_oddly_named_partitions(table
     assert_rows(entry.read(), [(21, "a")])
 
 
+def test_a_registration_that_stopped_halfway_leaves_no_stale_rows(table, entry, frame, monkeypatch):
+    def stop(_):
+        raise InterruptedError
+
+    table.write(frame([(1, "a")], COLUMNS))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(entry, "set_properties", stop)
+        entry.register(table)
+    table.write(frame([(2, "a")], COLUMNS), "overwrite")
+    entry.register(table)
+    assert_rows(entry.read(), [(2, "a")])
+
+
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_every_format_can_be_registered(spark, entry, frame, tmp_path, file_format):
     table = BronzeTable(spark, f"{tmp_path}/a table", file_format=file_format)
