@@ -72,9 +72,12 @@ class Location:
         with self.open() as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._fs.create(self._hadoop_path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
 
     def create_text(self, text: str) -> None:
         """Write a new file that readers see whole or not at all. An existing file is never replaced."""
