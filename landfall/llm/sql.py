@@ -13,12 +13,12 @@ WITH texts AS (
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS width,
            unnest(list_transform(range(1, greatest(len(words) - 9, 1) + 1),
-                                 first -> array_to_string(words[first:first + 9], ' '))) AS phrase
+                                 lambda first: array_to_string(words[first:first + 9], ' '))) AS phrase
     FROM split WHERE is_item AND len(words) > 0
 ), passages AS (
     SELECT number, width, unnest(range(1, len(words) - width + 2)) AS first,
            unnest(list_transform(range(1, len(words) - width + 2),
-                                 start -> array_to_string(words[start:start + width - 1], ' '))) AS phrase
+                                 lambda start: array_to_string(words[start:start + width - 1], ' '))) AS phrase
     FROM split, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
 ), hits AS (
     SELECT number, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
