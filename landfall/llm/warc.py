@@ -199,8 +199,7 @@ def _list_archives(spark: SparkSession, path: str) -> DataFrame:
         paths = spark.read.parquet(escape_glob(manifest.path)).select(F.concat(F.lit(f"{folder.path}/"), "file"))
     else:
         files = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-        escaped = F.replace("path", F.lit("+"), F.lit("%2B"))
-        paths = files.load(escape_glob(folder.path)).select(F.url_decode(escaped))
+        paths = files.load(escape_glob(folder.path)).select("path")
     return paths.toDF("path").repartition(max(1, paths.count()))
 
 
@@ -208,8 +207,8 @@ def _scan(archive: str) -> Iterator[_Record]:
     def number(text: str | None) -> int | None:
         return int(text) if text and text.removeprefix("-").isdecimal() and -(1 << 63) <= int(text) < 1 << 63 else None
 
-    with open_file(archive) as file:
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=file) if archive.endswith(".gz") else file, 1 << 16)
+    with io.BufferedReader(open_file(archive), 1 << 20) as buffered:
+        stream = gzip.GzipFile(fileobj=buffered) if archive.endswith(".gz") else buffered
         try:
             for fields, block in parse_records(stream):
                 record_id, segment = fields.get("warc-record-id"), number(fields.get("warc-segment-number"))
