@@ -71,8 +71,10 @@ def train_license_model(
     wording = [*templates, *((UNKNOWN, text) for text in license_templates.LOOKALIKES)]
     numbered = small_frame(spark, [(key, *row) for key, row in enumerate(wording)], "key long, family string, text string")
     telling = _grams(numbered).where(~(F.col("word").isin(_STOP_WORDS) & F.col("last_word").isin(_STOP_WORDS)))
-    known = telling.groupBy("key", "family").agg(F.collect_set("gram").alias("grams")).drop("key").collect()
-    vocabulary = sorted({gram for _, grams in known for gram in grams})
+    pairs = F.collect_set(F.when(F.col("is_pair"), F.col("gram"))).alias("pairs")
+    known = telling.groupBy("key", "family").agg(F.collect_set("gram").alias("grams"), pairs).collect()
+    vocabulary = sorted({gram for row in known for gram in row.grams})
+    comparable = [(row.family, row.pairs or row.grams) for row in known if row.family != UNKNOWN]
 
     made_up = [(key, classes.index(family), text) for key, (family, text) in enumerate(_examples(templates))]
     examples = small_frame(spark, made_up, "key long, label int, text string")
@@ -92,7 +94,7 @@ def train_license_model(
         classes,
         fitted.interceptVector.toArray().tolist(),
         small_frame(spark, weights, "gram long, weights array<double>"),
-        small_frame(spark, [row for row in known if row.family != UNKNOWN], "family string, template_grams array<long>"),
+        small_frame(spark, comparable, "family string, template_grams array<long>"),
     )
     held_out = examples.where(is_held_out).select("key", "label", F.explode("grams").alias("gram"))
     return _calibrated(model, _logits(held_out, ["key", "label"], model))
@@ -110,8 +112,8 @@ def scan_licenses(
     """``doc_id``, ``license``, ``families`` and ``findings`` for each input row; further columns are ignored.
 
     ``findings`` lists each ``paragraph``, numbered from 0, whose likeliest class is a ``family`` with a ``probability``
-    of at least ``min_probability``. Its ``similarity`` is the largest share of one of that family's templates that it
-    holds, and it is ``confirmed`` from ``min_similarity`` on. ``families`` are the confirmed ones, sorted. ``license``
+    of at least ``min_probability``. Its ``similarity`` is the largest share of the word pairs of one of that family's
+    templates that it holds, and it is ``confirmed`` from ``min_similarity`` on. ``families`` are the confirmed ones, sorted. ``license``
     is the most probable of them, the last by name in a tie, or ``unknown``. A null or empty text has no findings. Rows
     that share an id, or have none, are each judged by their own text.
     """
@@ -153,7 +155,7 @@ def _grams(texts: DataFrame, keep_empty: bool = False) -> DataFrame:
     both = pairs.withColumn("is_pair", F.explode(F.lit([False, True])))
     last_word = F.when(F.col("is_pair"), F.col("next_word")).otherwise(F.col("word"))
     gram = F.xxhash64("word", F.when(F.col("is_pair"), F.col("next_word")))
-    grams = both.select(*kept, "word", last_word.alias("last_word"), gram.alias("gram"))
+    grams = both.select(*kept, "word", last_word.alias("last_word"), "is_pair", gram.alias("gram"))
     return grams if keep_empty else grams.where(F.col("last_word").isNotNull())
 
 
