@@ -30,7 +30,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         fields, name = {}, ""
         while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
             if line[0] in " \t" and name:
-                fields[name] += " " + line.strip(" \t")
+                fields[name] = f"{fields[name]} {line.strip()}".strip()
             else:
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip(" \t")
