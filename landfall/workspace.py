@@ -3,9 +3,13 @@
 They are removed as soon as they are known to be unneeded, and otherwise when the application ends.
 """
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,6 +39,20 @@ def work_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, root).new_folder(purpose)
 
 
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's sources to the executors, so that it need not be installed there."""
+    package, archive = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as sources:
+        for file in package.rglob("*.py"):
+            sources.writestr(str(file.relative_to(package.parent)), file.read_bytes())
+    folder = work_folder(spark, "sources")
+    target = folder / f"{folder.name}.zip"
+    target.write_bytes(archive.getvalue())
+    folder.remove_own_at_exit()
+    spark.sparkContext.addPyFile(target.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows once and read them back. This cuts the lineage and tells the optimizer their true size."""
     return measure(rows).rows
