@@ -4,22 +4,15 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
-from landfall.functions import avro_batches
-from landfall.functions.avro_batches import parse_type, read_batch
-from landfall.functions.columns import first_label_that_holds, named
+from landfall.functions.avro_expressions import Steps, parse_type
+from landfall.functions.columns import all_named, first_label_that_holds, named
 from landfall.functions.json_payloads import PAYLOAD
 from landfall.session import has_class
 
-# Ship the helper with the task, so that executors need not have Landfall installed.
-cloudpickle.register_pickle_by_value(avro_batches)
-
 _HEADER_BYTES = 5
 _CONNECTOR_CLASS = "org.apache.spark.sql.avro.AvroDataToCatalyst"
 
@@ -58,25 +51,32 @@ def decode_framed_avro(records: DataFrame, versions: Sequence[SchemaVersion], va
 
 
 def _with_payload(records: DataFrame, body: Column, writer_no: Column, writers: list[str], reader: str) -> DataFrame:
-    decode = _decode_in_jvm if has_class(records.sparkSession, _CONNECTOR_CLASS) else _decode_in_batches
+    # The connector reports a bad message as a record of nulls, so it serves only if a sound one cannot look like that.
+    required = [field["name"] for field in json.loads(reader)["fields"] if not _may_be_null(field["type"])]
+    if required and has_class(records.sparkSession, _CONNECTOR_CLASS):
+        options = {"mode": "PERMISSIVE", "avroSchema": reader}
+        readings = (F.when(writer_no == number, from_avro(body, text, options)) for number, text in enumerate(writers))
+        record = F.coalesce(*readings)
+        prepared, sound = records, F.filter(F.array(record), lambda fields: fields[required[0]].isNotNull())
+    else:
+        bodies = records.withColumns({"_body": body, "_writer_no": writer_no})
+        prepared, record = _by_expressions(bodies, writers, reader)
+        sound = F.array(record)
     # Unlike a projection, a generator keeps later filters from being pushed down as further copies of the decoding.
-    return records.withColumn(PAYLOAD, F.explode(F.array(decode(body, writer_no, writers, reader))))
-
-
-def _decode_in_jvm(body: Column, writer_no: Column, writers: list[str], reader: str) -> Column:
-    options = {"mode": "PERMISSIVE", "avroSchema": reader}
-    record = F.coalesce(*(F.when(writer_no == no, from_avro(body, text, options)) for no, text in enumerate(writers)))
-    # The connector reports a bad message as a record of nulls.
-    return F.get(F.filter(F.array(record), lambda fields: F.to_json(fields) != "{}"), 0)
+    return prepared.select(*all_named(records.columns), F.explode_outer(sound).alias(PAYLOAD))
 
 
-def _decode_in_batches(body: Column, writer_no: Column, writers: list[str], reader: str) -> Column:
-    *writer_types, reader_type = (parse_type(json.loads(text), {}) for text in [*writers, reader])
-    schema = from_arrow_type(reader_type.arrow, prefer_timestamp_ntz=True)
-    arrow_type = to_arrow_type(schema)
+def _may_be_null(spec: object) -> bool:
+    return any(branch in ("null", {"type": "null"}) for branch in (spec if isinstance(spec, list) else [spec]))
 
-    @F.arrow_udf(schema)
-    def read_avro(values: pa.Array, writer_nos: pa.Array) -> pa.Array:
-        return read_batch(values, writer_nos, writer_types, reader_type).cast(arrow_type)
 
-    return read_avro(body, writer_no)
+def _by_expressions(records: DataFrame, writers: list[str], reader: str) -> tuple[DataFrame, Column]:
+    """The records with a column for each step of decoding, and the record that those give."""
+    steps, reader_type, readings = Steps("_body"), parse_type(json.loads(reader), {}), []
+    for number, text in enumerate(writers):
+        start = steps.bind(f"IF(_writer_no = {number}, 1, NULL)")
+        value, end = steps.read(parse_type(json.loads(text), {}), reader_type, start)
+        readings.append(F.expr(f"IF(_body IS NULL OR {end} IS NULL, NULL, {value})"))
+    for name, expression in steps.bound:
+        records = records.selectExpr("*", f"{expression} AS {name}")
+    return records, F.coalesce(*readings)

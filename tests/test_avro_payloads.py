@@ -1,23 +1,26 @@
 """All messages built here, including the corrupted ones, are made up for the tests."""
 
 import json
+import math
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from landfall.functions.avro_batches import parse_type, read_batch
-from landfall.functions.avro_payloads import decode_avro
+from landfall.frames import small_frame
+from landfall.functions import avro_payloads
+from landfall.functions.avro_expressions import parse_type
+from landfall.functions.avro_payloads import SchemaVersion, decode_avro, decode_framed_avro
 from landfall.queries.streams.decoding import decoded_weighings
 from landfall.queries.streams.derived import stream_topic_join
 from landfall.queries.streams.ingest import stream_avro_evolution, stream_ingest_avro
 from landfall.queries.streams.sql import SCANS
 from tests.avro_codec import decode, encode, encode_long
 from tests.odd_tables import MICROS, record
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, executed_plan, run_sql
 
 EVERYTHING = record(
     flag="boolean",
@@ -55,12 +58,19 @@ SAMPLE = {
 }
 TEXT_LIST = {"type": "array", "items": "string"}
 NESTED = record(id="long", name=["null", "string"], lists={"type": "array", "items": TEXT_LIST})
+# Each example is a Spark job.
+FEW_LARGE_BATCHES = settings(deadline=None, database=None, derandomize=True, max_examples=5)
 
 
-def read(messages, writer, reader=None):
-    writer_type, reader_type = parse_type(writer, {}), parse_type(reader or writer, {})
-    numbers = pa.array([0] * len(messages), pa.int32())
-    return read_batch(pa.array(messages, pa.binary()), numbers, [writer_type], reader_type).to_pylist()
+@pytest.fixture(scope="module")
+def read(spark):
+    def decoded(messages, writer, reader=None):
+        versions = [SchemaVersion("00000001", 1, json.dumps(writer))]
+        versions += [SchemaVersion("00000002", 2, json.dumps(reader))] if reader else []
+        frames = small_frame(spark, [(b"\0\0\0\0\1" + message,) for message in messages], "msg_value binary")
+        return [row.asDict(recursive=True)["payload"] for row in decode_framed_avro(frames, versions).collect()]
+
+    return decoded
 
 
 def test_every_type_survives_spark_and_every_cut_gives_null(spark):
@@ -80,7 +90,7 @@ def test_the_test_encoder_agrees_with_the_java_library(spark):
     assert json.loads(reader.read(None, decoder).toString()) == value
 
 
-@settings(deadline=None, database=None, derandomize=True)
+@FEW_LARGE_BATCHES
 @given(
     st.lists(
         st.tuples(
@@ -93,23 +103,24 @@ def test_the_test_encoder_agrees_with_the_java_library(spark):
             ),
             st.none() | st.integers(0, 30),
         ),
-        max_size=8,
+        min_size=40,
+        max_size=60,
     )
 )
-def test_a_batch_decodes_like_its_messages_one_by_one(cases):
+def test_a_batch_decodes_like_its_messages_one_by_one(read, cases):
     messages = [encode(NESTED, value)[:cut] for value, cut in cases]
     assert read(messages, NESTED) == [decode(NESTED, message) for message in messages]
 
 
-@settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(0, 80), st.binary(max_size=12)), max_size=8))
-def test_garbage_never_harms_the_other_messages(damages):
+@FEW_LARGE_BATCHES
+@given(st.lists(st.tuples(st.integers(0, 80), st.binary(max_size=12)), min_size=150, max_size=200))
+def test_garbage_never_harms_the_other_messages(spark, damages):
     whole = encode(EVERYTHING, SAMPLE)
     damaged = [whole[:place] + noise + whole[place + len(noise) :] for place, noise in damages]
-    parsed = parse_type(EVERYTHING, {})
-    batch = read_batch(pa.array([whole, *damaged, whole]), pa.array([0] * (len(damaged) + 2)), [parsed], parsed)
-    batch.validate(full=True)
-    assert batch[0].as_py() == batch[-1].as_py() == {**SAMPLE, "labels": list(SAMPLE["labels"].items())}
+    # Damaged dates and times may lie beyond the years that Python knows, so they are compared as text.
+    messages = small_frame(spark, zip([whole, *damaged, whole]), "msg_value binary")
+    first, *_, last = decode_avro(messages, json.dumps(EVERYTHING)).selectExpr("string(payload)").collect()
+    assert first == last and "-123456789012345678.90" in first[0]
 
 
 @pytest.mark.parametrize(
@@ -125,16 +136,16 @@ def test_garbage_never_harms_the_other_messages(damages):
         ({"type": "array", "items": "int"}, encode_long(2**62)),
     ],
 )
-def test_values_that_break_the_encoding_are_null(field_type, message):
+def test_values_that_break_the_encoding_are_null(read, field_type, message):
     assert read([message], record(value=field_type)) == [None]
 
 
-def test_arrays_may_come_in_several_sized_blocks():
+def test_arrays_may_come_in_several_sized_blocks(read):
     message = encode_long(-2) + encode_long(2) + b"\x02\x04" + encode_long(1) + b"\x06" + b"\x00"
     assert read([message], record(items={"type": "array", "items": "int"})) == [{"items": [1, 2, 3]}]
 
 
-def test_records_are_resolved_to_the_reader_schema():
+def test_records_are_resolved_to_the_reader_schema(read):
     colour = {"type": "enum", "name": "Colour", "symbols": ["RED", "TEAL"]}
     writer = record(dropped="string", count="int", old_name="float", colour=colour)
     reader = record(
@@ -150,6 +161,23 @@ def test_records_are_resolved_to_the_reader_schema():
     assert read([message], writer, record(count="string")) == [None]
 
 
+@pytest.mark.parametrize(("kind", "least", "most"), [("float", 2.0**-149, 2.0**127), ("double", 5e-324, 1.7e308)])
+def test_floating_point_numbers_keep_every_bit(read, kind, least, most):
+    numbers = [0.0, -0.0, least, -3 * least, most, -1.75, math.inf, -math.inf, math.nan]
+    schema = record(value=kind)
+    decoded = read([encode(schema, {"value": number}) for number in numbers], schema)
+    assert [repr(row["value"]) for row in decoded] == list(map(repr, numbers))
+
+
+def test_a_record_of_nulls_is_sound_even_where_the_connector_is_loaded(read, monkeypatch):
+    monkeypatch.setattr(avro_payloads, "has_class", lambda *_: True)
+    assert read([b"\0", b""], record(value=["null", "int"])) == [{"value": None}, None]
+
+
+def test_no_message_passes_through_python(spark, odd_tables):
+    assert not re.search("Python|Arrow|Pandas", executed_plan(decoded_weighings(spark, odd_tables)))
+
+
 def test_schemas_that_need_the_connector_are_refused():
     with pytest.raises(ValueError, match="connector"):
         parse_type(record(value=["int", "string"]), {})
