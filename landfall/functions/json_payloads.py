@@ -1,21 +1,26 @@
 """Strict JSON decoding with Spark's own parser.
 
-By itself ``from_json`` ignores text after the first value, keeps fields of a message that was cut short, and reports
-one wrongly typed field in the same way as broken syntax. Bronze needs those cases apart, so each message is parsed
-inside an envelope whose end marker is reached only if the message was exactly one value.
+By itself ``from_json`` ignores text after the first value, keeps fields of a message that was cut short, rounds numbers
+that it copies into text, and reports one wrongly typed field in the same way as broken syntax. So it is only ever asked
+for texts, which any value fits, and those are given their types afterwards.
+
+For that, a message is *marked* first: the text ``"a"`` becomes ``"|a"``, and the number ``1.50`` becomes ``"1.50|"``.
+Every value then shows its kind and keeps its digits. The message is parsed inside an envelope whose last item is
+reached only if the message was exactly one value. No message can forge that item, since only its name is unmarked.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
-    IntegralType,
     MapType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -27,9 +32,16 @@ from landfall.functions.columns import all_named, labels_that_hold, named
 
 PAYLOAD = "payload"
 WRONGLY_TYPED = "wrongly_typed"
-
-_ITEMS, _END, _ERROR = "_landfall_items", "_landfall_end", "_landfall_error"
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
+MARK = "|"
+
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_TEXT_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# An unclosed text runs to the end, so that it is not searched again from each of its quotes.
+_TEXT_OR_REAL = (
+    rf'(?s)"({_TEXT_BODY})(?:"|\\?\z)'
+    r"|(?<!\d)(-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)(?=\s*+[,\]}])"
+)
+_MARKED_VALUE = rf'(?s)(")\|({_TEXT_BODY}")|"([^"|]*+)\|"'
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = _DATE + r"T\d\d:\d\d:\d\d(\.\d{1,6})?"
 _ISO_FORMS = {DateType: _DATE, TimestampNTZType: _TIME, TimestampType: _TIME + r"(Z|[+-]\d\d:\d\d)?"}
@@ -43,32 +55,26 @@ def payload_text(value: Column) -> Column:
 def decode_json(records: DataFrame, schema: StructType, value: str = "msg_value") -> DataFrame:
     """Add ``payload``, the decoded struct, and ``wrongly_typed``, the top-level fields whose values did not fit.
 
-    ``payload`` is null unless the value is one well-formed UTF-8 JSON object. Names are case-sensitive, and the last
-    of a repeated name counts. A missing or wrongly typed field is null and spares the others. Integer fields take
-    only integer literals, dates and times only ISO text, and text fields take any value as its JSON.
+    ``payload`` is null unless the value is one well-formed UTF-8 JSON object. At any depth, names are case-sensitive,
+    the last of a repeated name counts, and a missing or wrongly typed field is null and spares the others. A list or
+    map with a wrongly typed element is wrongly typed. Integer fields take only integer literals, dates and times only
+    ISO text, and text fields take any value as its JSON.
     """
-    message = _in_envelope(named(value))
-    texts = StructType([StructField(field.name, StringType()) for field in schema])
-    first, second = F.col("_first"), F.col("_second")
-    parsed = records.withColumn("_first", _parse(message, _times_as_text(schema)))
-    # Any value fits a text field, so only syntax can fail the second parse. It runs just where the first one failed.
-    parsed = parsed.withColumn("_second", F.when(first[_ERROR].isNotNull(), _parse(message, texts)))
-    readings = F.struct(F.get(first[_ITEMS], 0).alias("_typed"), F.get(second[_ITEMS], 0).alias("_text"))
+    item = _as_texts(schema).add("end", StringType())
+    envelope = StructType([StructField("items", ArrayType(item)), StructField("error", StringType())])
+    message = F.concat(F.lit('{"items":['), marked(named(value)), F.lit(',{"end":1}]}'))
     # Unlike a projection, a generator keeps later filters from being pushed down as further copies of the parse.
-    parsed = parsed.select("*", F.inline_outer(F.when(_is_whole(first) | _is_whole(second), F.array(readings))))
-
-    values, misfits = [], {}
-    for field in distinct_names(schema):
-        typed, text = F.col("_typed")[field.name], F.col("_text")[field.name]
-        decoded = F.when(text.isNull() | _agree(typed, text, field.dataType), _read_times(typed, field.dataType))
-        values.append(decoded.alias(field.name))
-        misfits[field.name] = decoded.isNull() & (typed.isNotNull() | text.isNotNull())
-    is_object = F.col("_typed").isNotNull()
-    return parsed.select(
-        *all_named(records.columns),
-        F.when(is_object, F.struct(*values)).alias(PAYLOAD),
-        F.when(is_object, labels_that_hold(misfits)).alias(WRONGLY_TYPED),
-    )
+    parsed = records.withColumn("_parsed", F.explode_outer(F.array(F.from_json(message, envelope, _OPTIONS))))
+
+    items = F.col("_parsed.items").cast(ArrayType(distinct_names(item)))
+    texts = F.get(items, 0)
+    is_object = F.col("_parsed.error").isNull() & (F.size(items) == 2) & texts.isNotNull()
+    is_object &= F.get(items, 1)["end"].isNotNull()
+    decoded = parsed.withColumn(PAYLOAD, F.when(is_object, _typed_fields(texts, schema)))
+    names = distinct_names(schema).names
+    misfits = {name: F.col(PAYLOAD)[name].isNull() & texts[MARK + name].isNotNull() for name in names}
+    wrongly_typed = F.when(is_object, labels_that_hold(misfits)).alias(WRONGLY_TYPED)
+    return decoded.select(*all_named(records.columns), PAYLOAD, wrongly_typed)
 
 
 def only_json_objects(records: DataFrame, value: str = "msg_value") -> DataFrame:
@@ -76,74 +82,112 @@ def only_json_objects(records: DataFrame, value: str = "msg_value") -> DataFrame
     return decode_json(records, StructType(), value).where(F.col(PAYLOAD).isNotNull()).drop(PAYLOAD, WRONGLY_TYPED)
 
 
+def with_text_field(records: DataFrame, name: str, value: str = "msg_value") -> DataFrame:
+    """Add a column for one top-level field. It is null unless the field is a JSON string in a well-formed object."""
+    entries = F.filter(object_entries(marked(named(value))), lambda entry: entry["key"] == name)
+    text = _using(F.get(entries, 0)["value"], lambda found: F.when(found.startswith(MARK), _unmarked_text(found)))
+    checked = decode_json(records, StructType(), value)
+    return checked.withColumn(name, F.when(F.col(PAYLOAD).isNotNull(), text)).drop(PAYLOAD, WRONGLY_TYPED)
+
+
 def flatten_payload(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, then the payload's top-level fields as columns. Deeper nesting stays."""
     return decoded.select(*keep, f"{PAYLOAD}.*")
 
 
+def marked(value: Column) -> Column:
+    """Message bytes as marked JSON, or null if they are not UTF-8."""
+    return F.regexp_replace(F.try_validate_utf8(value.cast("string")), _TEXT_OR_REAL, '"$2|$1"')
+
+
+def object_entries(text: Column) -> Column:
+    """A marked object's ``key`` and marked ``value`` pairs, the last of each name. Null for any other value."""
+
+    def last_of_each_name(entries: Column) -> Column:
+        def is_last(entry: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(entries["key"], place + 2, F.size(entries)), entry["key"])
+
+        has_repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
+        distinct = F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+        return F.transform(distinct, lambda entry: entry.withField("key", _unmarked_text(entry["key"])))
+
+    parsed = F.when(text.startswith("{"), F.from_json(text, MapType(StringType(), StringType()), _OPTIONS))
+    return _using(F.map_entries(parsed), last_of_each_name)
+
+
+def array_elements(text: Column) -> Column:
+    """A marked list's marked elements. Null for any other value."""
+    return F.when(text.startswith("["), F.from_json(text, ArrayType(StringType()), _OPTIONS))
+
+
 def distinct_names(data_type: DataType) -> DataType:
     """Number the fields that differ from an earlier one only in case, which Spark could not tell apart."""
-    if isinstance(data_type, StructType):
-        fields, taken = [], set()
-        for field in data_type:
-            name, number = field.name, 1
-            while name.lower() in taken:
-                number += 1
-                name = f"{field.name}_{number}"
-            taken.add(name.lower())
-            fields.append(StructField(name, field.dataType))
-        data_type = StructType(fields)
-    return _map_children(data_type, distinct_names)
-
-
-def _in_envelope(value: Column) -> Column:
-    text = F.try_validate_utf8(value.cast("string"))
-    return F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-
-
-def _parse(message: Column, schema: StructType) -> Column:
-    item = StructType([*schema, StructField(_END, BooleanType())])
-    envelope = StructType([StructField(_ITEMS, ArrayType(item)), StructField(_ERROR, StringType())])
-    return F.from_json(message, envelope, _OPTIONS).cast(distinct_names(envelope))
-
-
-def _is_whole(parsed: Column) -> Column:
-    items = parsed[_ITEMS]
-    return parsed[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 0).isNotNull() & F.get(items, 1)[_END]
-
-
-def _agree(typed: Column, text: Column, data_type: DataType) -> Column:
-    """False where the typed parse kept an earlier value of a repeated name because the last one did not fit."""
-    if isinstance(data_type, IntegralType | BooleanType):
-        return typed.cast("string") == text
-    if isinstance(data_type, ArrayType | StructType | MapType):
-        return text.startswith("[" if isinstance(data_type, ArrayType) else "{")
-    return F.lit(True)
-
-
-def _times_as_text(data_type: DataType) -> DataType:
-    return StringType() if type(data_type) in _ISO_FORMS else _map_children(data_type, _times_as_text)
-
-
-def _read_times(value: Column, data_type: DataType) -> Column:
-    """Turn the ISO texts in a parsed value into dates and times. Spark's own reading would also take numbers."""
-    if _times_as_text(data_type) == data_type:
-        return value
-    if isinstance(data_type, StructType):
-        fields = [_read_times(value[field.name], field.dataType).alias(field.name) for field in data_type]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda item: _read_times(item, data_type.elementType))
-    if isinstance(data_type, MapType):
-        return F.transform_values(value, lambda _, item: _read_times(item, data_type.valueType))
-    return F.when(value.rlike(rf"\A{_ISO_FORMS[type(data_type)]}\z"), value.try_cast(data_type))
-
-
-def _map_children(data_type: DataType, change) -> DataType:
-    if isinstance(data_type, StructType):
-        return StructType([StructField(field.name, change(field.dataType)) for field in data_type])
-    if isinstance(data_type, ArrayType):
-        return ArrayType(change(data_type.elementType))
-    if isinstance(data_type, MapType):
-        return MapType(data_type.keyType, change(data_type.valueType))
+    match data_type:
+        case ArrayType():
+            return ArrayType(distinct_names(data_type.elementType))
+        case MapType():
+            return MapType(data_type.keyType, distinct_names(data_type.valueType))
+        case StructType():
+            renamed, taken = StructType(), set()
+            for field in data_type:
+                name, number = field.name, 1
+                while name.lower() in taken:
+                    number += 1
+                    name = f"{field.name}_{number}"
+                taken.add(name.lower())
+                renamed.add(name, distinct_names(field.dataType))
+            return renamed
     return data_type
+
+
+def _as_texts(schema: StructType) -> StructType:
+    return StructType([StructField(MARK + name, StringType()) for name in schema.names])
+
+
+def _typed_fields(texts: Column, schema: StructType) -> Column:
+    fields = zip(distinct_names(schema).names, schema, strict=True)
+    return F.struct(*(_typed(texts[MARK + name], field.dataType).alias(name) for name, field in fields))
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    """A marked value in a type, or null if it does not fit."""
+    match data_type:
+        case StringType():
+            as_json = F.regexp_replace(F.rtrim(text, F.lit(MARK)), _MARKED_VALUE, "$1$2$3")
+            return F.when(text.startswith(MARK), _unmarked_text(text)).otherwise(as_json)
+        case NumericType():
+            return F.substring_index(text, MARK, 1).try_cast(data_type)
+        case BooleanType():
+            return F.when(text.isin("true", "false"), text == "true")
+        case BinaryType():
+            return F.when(text.startswith(MARK), F.try_to_binary(_unmarked_text(text), F.lit("base64")))
+        case DateType() | TimestampType() | TimestampNTZType():
+            return F.when(text.rlike(rf"\A\|{_ISO_FORMS[type(data_type)]}\z"), _unmarked_text(text).try_cast(data_type))
+        case StructType():
+            parsed = F.from_json(text, _as_texts(data_type), _OPTIONS).cast(distinct_names(_as_texts(data_type)))
+            return F.when(text.startswith("{"), _using(parsed, lambda texts: _typed_fields(texts, data_type)))
+        case ArrayType():
+            return _using(array_elements(text), lambda elements: _all_typed(elements, data_type.elementType))
+        case MapType(keyType=StringType()):
+            return _using(
+                object_entries(text),
+                lambda entries: F.map_from_arrays(entries["key"], _all_typed(entries["value"], data_type.valueType)),
+            )
+    raise ValueError(f"a JSON payload cannot have the type {data_type.simpleString()}")
+
+
+def _all_typed(elements: Column, data_type: DataType) -> Column:
+    """A list of marked values in a type, or null if one of them does not fit."""
+    typed = F.transform(elements, lambda element: _typed(element, data_type))
+    if isinstance(data_type, StringType):
+        return typed
+    return _using(typed, lambda done: F.when(F.size(F.array_compact(done)) == F.size(F.array_compact(elements)), done))
+
+
+def _unmarked_text(text: Column) -> Column:
+    return F.substr(text, F.lit(len(MARK) + 1))
+
+
+def _using(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), result)[0]

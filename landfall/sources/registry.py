@@ -12,17 +12,14 @@ from pyspark.sql.types import StructType
 from landfall.errors import SourceError
 from landfall.functions.avro_payloads import SchemaVersion
 
-MAX_VERSIONS = 1000
 _TIMEOUT_SECONDS = 30
 
 
 def subject_versions(registry: DataFrame, subject: str) -> list[SchemaVersion]:
     """A subject's schemas, oldest first, from a table with ``subject`` and the fields of a ``SchemaVersion``."""
-    rows = registry.where(F.col("subject") == subject).select(*SchemaVersion._fields).take(MAX_VERSIONS + 1)
+    rows = registry.where(F.col("subject") == subject).select(*SchemaVersion._fields).collect()
     if not rows:
         raise SourceError(f"the registry has no schema for subject {subject}")
-    if len(rows) > MAX_VERSIONS:
-        raise SourceError(f"subject {subject} has more than {MAX_VERSIONS} versions")
     return sorted((SchemaVersion(*row) for row in rows), key=lambda version: version.version_no)
 
 

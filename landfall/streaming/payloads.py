@@ -67,6 +67,8 @@ class Payload(Settings):
         file = Location(spark, self.schema_file)
         if not file.exists():
             raise SourceError(f"there is no schema file at {file.path}")
+        if file.is_folder():
+            return "".join((file / part).read_text() for part in file.glob("part-*"))
         return avro_writer_schema(file) if file.path.endswith(".avro") else file.read_text()
 
 

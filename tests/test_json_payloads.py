@@ -36,6 +36,11 @@ NOT_OBJECTS = [
     b'{"n":1,"x":"raw\ttab"}',
     b'{"n":1,"s":"\xff"}',
     b'{"n":"wrong type, and cut short"',
+    b'{"n":1,"s":"never closed}',
+    b'{"n":1},{"end":1}]} junk',
+    b'{"n":1},{"_landfall_end":true}]} junk',
+    b'{"n":1,"x":01.5}',
+    b'{1.5:2}',
 ]
 # A message, the fields that it gives, and the fields that are reported as wrongly typed.
 OBJECTS = [
@@ -55,6 +60,12 @@ OBJECTS = [
     ('{"n":"x","n":1}', {"n": 1}, []),
     ('{"s":"\\u00e9\\n\\ud83d\\udce6"}', {"s": "é\n📦"}, []),
     ('{"s":5}', {"s": "5"}, []),
+    ('{"n":5,"end":"x","error":1,"_landfall_end":"x"}', {"n": 5}, []),
+    ('{"p":{"k":1,"k":"x"}}', {"p": (None, None)}, []),
+    ('{"s":1e400,"n":-0}', {"s": "1e400", "n": 0}, []),
+    ('{"s":12345678901234567890.123456789}', {"s": "12345678901234567890.123456789"}, []),
+    ('{"s":[1.50, "1.50|", {"|\\"": -0.0}]}', {"s": '[1.50,"1.50|",{"|\\"":-0.0}]'}, []),
+    ('{"s":"|x 1.5, y","p":"{}","l":"[]"}', {"s": "|x 1.5, y"}, ["p", "l"]),
     ('{"s":{"b": [true, null], "a": 1}}', {"s": '{"b":[true,null],"a":1}'}, []),
     ('{"t":"2025-03-09T02:30:00.000001"}', {"t": datetime(2025, 3, 9, 2, 30, 0, 1)}, []),
     ('{"t":"2025-03-09T02:30:00.5"}', {"t": datetime(2025, 3, 9, 2, 30, 0, 500000)}, []),
@@ -107,7 +118,7 @@ def test_fields_that_differ_only_in_case_get_columns_of_their_own(spark):
 def test_filtering_on_fields_does_not_parse_again(spark):
     flat = flatten_payload(decode_json(messages(spark, ["{}"]), StructType.fromDDL(SCHEMA)))
     plan = flat.where("n > 0 AND t IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 2
+    assert plan.count("from_json(StructField(items") == 1
 
 
 def test_text_replaces_each_ill_formed_sequence_once(spark):
