@@ -9,16 +9,18 @@ from landfall.access.directory import Directory
 from landfall.operators.graphs import connected_components, rings, shortest_paths
 from landfall.operators.joins import skew_join, spread_join, with_group_size
 from landfall.operators.similarity import similar_sets
+from landfall.workspace import materialize
 
 
 def nested_members(directory: Directory) -> DataFrame:
     """Each group's users at any depth, with the ``depth`` of the shortest chain: 1 for a direct member.
 
-    Only the groups take part in the iteration; their far more numerous users are joined in once, at the end.
+    Paths are followed upwards from the groups that have users. The far more numerous users are joined in at the end.
     """
-    members = directory.user_memberships().select("group_id", "user_id")
-    paths = shortest_paths(directory.nesting()).withColumnRenamed("dst", "group_id")
-    nested = spread_join(members, paths, ["group_id"]).select("src", "user_id", F.col("hops") + 1)
+    members = materialize(directory.user_memberships().select("group_id", "user_id"))
+    upwards = directory.nesting().toDF("dst", "src")
+    paths = shortest_paths(upwards, members.withColumnRenamed("group_id", "src")).withColumnRenamed("src", "group_id")
+    nested = spread_join(members, paths, ["group_id"]).select("dst", "user_id", F.col("hops") + 1)
     chains = members.withColumn("depth", F.lit(1)).union(nested)
     return chains.groupBy("group_id", "user_id").agg(F.min("depth").alias("depth"))
 

@@ -10,7 +10,7 @@ from landfall.access.acl import usable_grants
 from landfall.access.directory import Directory, missing_pairs
 from landfall.functions.columns import is_true, labels_that_hold
 from landfall.operators.counting import count_reached
-from landfall.operators.graphs import PATHS_PER_EDGE, reachability
+from landfall.operators.graphs import merge_rings, rings, shortest_paths
 from landfall.operators.joins import skew_join, spread_join, with_key_in
 from landfall.workspace import materialize
 
@@ -64,7 +64,7 @@ def access_gained(wanted: DataFrame, entries: DataFrame, directory: Directory) -
     )
 
 
-def nested_object_access(entries: DataFrame, directory: Directory, paths_per_edge: int = PATHS_PER_EDGE) -> DataFrame:
+def nested_object_access(entries: DataFrame, directory: Directory) -> DataFrame:
     """Per user, the ``reachable_objects`` at any depth of nesting, and how many of them are reached ``nested_only``."""
     holder, target = F.col("user_id").alias("holder"), F.col("object_name").alias("target")
     holders = materialize(_by_via(directory.user_memberships(), directory.users, holder))
@@ -72,9 +72,11 @@ def nested_object_access(entries: DataFrame, directory: Directory, paths_per_edg
     directly = count_reached(holders, targets).toDF("user_id", "directly")
 
     edges = directory.nesting().select(_via("group", "src").alias("src"), _via("group", "dst").alias("dst"))
-    nesting = reachability(edges, paths_per_edge)
-    holders, targets = nesting.merged(holders, "via"), nesting.merged(targets, "via")
-    granted_above = with_key_in(nesting.pairs, targets.withColumnRenamed("via", "src"), ["src"])
+    # All groups of a ring reach the same objects, so each ring counts as one group.
+    ring_of = materialize(rings(edges))
+    holders, targets = (materialize(merge_rings(rows, "via", ring_of).distinct()) for rows in (holders, targets))
+    between_rings = merge_rings(merge_rings(edges, "src", ring_of), "dst", ring_of)
+    granted_above = shortest_paths(between_rings, targets.withColumnRenamed("via", "src"))
     inherited = spread_join(holders, granted_above.withColumnRenamed("dst", "via"), ["via"]).select("src", "holder")
     anyhow = count_reached(materialize(holders.union(inherited).distinct()), targets)
 

@@ -1,34 +1,36 @@
 """Counting the distinct results of a many-to-many join without listing them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import PAIRS_PER_TASK, key_sizes, skew_join, spread_join
-
-_MASK_BITS = 62
+from landfall.functions.columns import is_true
+from landfall.operators.joins import PAIRS_PER_TASK, key_sizes, skew_join, spread_join, with_key_in, without_key_in
+from landfall.workspace import materialize, measure
 
 
 def count_reached(holders: DataFrame, targets: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """For ``(holder, via)`` and ``(via, target)`` rows, the exact number of distinct targets ``reached`` per holder.
 
-    Listing the pairs behind a ``via`` that many holders and many targets share would be quadratic. The heaviest ones
-    become bits of a mask instead, and are counted between classes of equal masks; only the others' pairs are listed.
+    Listing the pairs behind a *heavy* ``via``, which many holders and many targets share, would be quadratic. So
+    holders with the same heavy ones form a class, as do targets, and what they reach is counted between classes. Only
+    the other pairs are listed.
     """
-    sizes = key_sizes(holders, targets, ["via"]).where(F.col("pairs") > pairs_per_task)
-    heavy = [size.via for size in sizes.orderBy(F.desc("pairs")).take(_MASK_BITS)]
-    if not heavy:
+    sizes = key_sizes(holders, targets, ["via"])
+    heavy, counts = measure(sizes.where(F.col("pairs") > pairs_per_task).select("via").dropna(), vias=F.count("*"))
+    if not counts["vias"]:
         return _distinct_targets(skew_join(holders, targets, ["via"]))
 
-    bits = F.lit([1 << position for position in range(len(heavy))]).cast("array<bigint>")
-    bit = F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(heavy), bits), "via"), F.lit(0))
-    holder_masks = holders.groupBy("holder").agg(F.bit_or(bit).alias("holder_mask"))
-    target_masks = targets.groupBy("target").agg(F.bit_or(bit).alias("target_mask"))
-    through_heavy = _count_by_masks(holder_masks, target_masks, bits, pairs_per_task)
+    def classes_and_light_rows(rows: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
+        heavy_vias = F.array_sort(F.collect_set("via")).alias(f"{side}_class")
+        classes = materialize(with_key_in(rows, heavy, ["via"], unique=True).groupBy(side).agg(heavy_vias))
+        return classes, skew_join(without_key_in(rows, heavy, ["via"], unique=True), classes, [side], "left")
 
-    light_holders = skew_join(holders.where(bit == 0), holder_masks, ["holder"])
-    light_targets = skew_join(targets.where(bit == 0), target_masks, ["target"])
+    holder_classes, light_holders = classes_and_light_rows(holders, "holder")
+    target_classes, light_targets = classes_and_light_rows(targets, "target")
+    through_heavy = _count_between_classes(holder_classes, target_classes, pairs_per_task)
     light_pairs = spread_join(light_holders, light_targets, ["via"], pairs_per_task)
-    only_through_light = _distinct_targets(light_pairs.where(_shared_bits() == 0))
+    is_counted = is_true(F.arrays_overlap("holder_class", "target_class"))
+    only_through_light = _distinct_targets(light_pairs.where(~is_counted))
     return through_heavy.union(only_through_light).groupBy("holder").agg(F.sum("reached").alias("reached"))
 
 
@@ -36,24 +38,15 @@ def _distinct_targets(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("holder").agg(F.count_distinct("target").alias("reached"))
 
 
-def _shared_bits() -> Column:
-    return F.col("holder_mask").bitwiseAND(F.col("target_mask"))
-
-
-def _count_by_masks(holder_masks: DataFrame, target_masks: DataFrame, bits: Column, pairs_per_task: int) -> DataFrame:
-    """Per holder, the number of targets whose mask shares a bit with its own."""
-
-    def once_per_bit(classes: DataFrame, mask: str) -> DataFrame:
-        return classes.withColumn("bit", F.explode(F.filter(bits, lambda bit: bit.bitwiseAND(F.col(mask)) != 0)))
-
-    holder_classes = once_per_bit(holder_masks.select("holder_mask").distinct(), "holder_mask")
-    target_classes = once_per_bit(target_masks.groupBy("target_mask").count(), "target_mask")
-    # Two classes that share several bits meet once for each, and are counted at the lowest.
-    lowest_shared = _shared_bits().bitwiseAND(-_shared_bits())
+def _count_between_classes(holders: DataFrame, targets: DataFrame, pairs_per_task: int) -> DataFrame:
+    """Per holder, the number of targets whose class shares a ``via`` with its own."""
+    holder_classes = holders.select("holder_class").distinct().withColumn("via", F.explode("holder_class"))
+    target_classes = targets.groupBy("target_class").count().withColumn("via", F.explode("target_class"))
+    # Two classes that share several meet once for each, and are counted at the least.
     per_class = (
-        spread_join(holder_classes, target_classes, ["bit"], pairs_per_task)
-        .where(F.col("bit") == lowest_shared)
-        .groupBy("holder_mask")
+        spread_join(holder_classes, target_classes, ["via"], pairs_per_task)
+        .where(F.col("via") == F.array_min(F.array_intersect("holder_class", "target_class")))
+        .groupBy("holder_class")
         .agg(F.sum("count").alias("reached"))
     )
-    return skew_join(holder_masks, per_class, ["holder_mask"]).select("holder", "reached")
+    return skew_join(holders, per_class, ["holder_class"]).select("holder", "reached")

@@ -7,11 +7,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.errors import SourceError
+from landfall.frames import small_frame
 from landfall.functions.columns import all_named, named
 from landfall.operators.joins import skew_join
-
-MAX_EXTRACTS = 20_000
+from landfall.operators.ordered import Running, slice_by_range, with_running
+from landfall.workspace import materialize
 
 
 class Extracts:
@@ -34,10 +34,7 @@ class Extracts:
         """The version column's values, oldest first. Pass them in where an extract may be empty."""
         if self._given_versions is not None:
             return list(self._given_versions)
-        found = self.rows.select(named(self.version_column)).distinct().take(MAX_EXTRACTS + 1)
-        if len(found) > MAX_EXTRACTS:
-            raise SourceError(f"{self.version_column} has over {MAX_EXTRACTS} values, so it does not name extracts")
-        return sorted(version for (version,) in found)
+        return sorted(version for (version,) in self._distinct_versions().collect())
 
     def extract(self, position: int) -> DataFrame:
         """One extract by position, from 0 for the oldest or from -1 for the newest. Empty if there is none."""
@@ -53,33 +50,33 @@ class Extracts:
         """
         number, state, previous = F.col("_number"), F.col("_state"), F.col("_previous")
 
-        def change(condition: Column, kind: str, version: Column, values: Column) -> Column:
-            fields = version.alias("commit_version"), F.lit(kind).alias("change_type"), values.alias("_values")
-            return F.when(condition, F.struct(*fields))
+        def change(condition: Column, kind: str, values: Column, in_next: bool = False) -> Column:
+            commit = (number + 1, F.col("_next_version")) if in_next else (number, F.col("_version"))
+            fields = zip((*commit, F.lit(kind), values), ("commit_version", "commit_date", "change_type", "_values"))
+            return F.when(condition, F.struct(*(value.alias(name) for value, name in fields)))
 
         changes = F.array(
-            change(previous.isNull(), "insert", number, state),
-            change(previous != state, "update_preimage", number, previous),
-            change(previous != state, "update_postimage", number, state),
-            change(F.col("_vanishes"), "delete", number + 1, state),
+            change(previous.isNull(), "insert", state),
+            change(previous != state, "update_preimage", previous),
+            change(previous != state, "update_postimage", state),
+            change(F.col("_vanishes"), "delete", state, in_next=True),
         )
         feed = self._with_neighbours().select(*all_named(self.key), F.inline(changes)).where("change_type IS NOT NULL")
-        commit_date = self._version_at(F.col("commit_version")).alias("commit_date")
-        return feed.select(*all_named(self.key), "commit_version", commit_date, "change_type", "_values.*")
+        return feed.select(*all_named(self.key), "commit_version", "commit_date", "change_type", "_values.*")
 
     def history(self) -> DataFrame:
         """One row per key and stretch of consecutive extracts without a change; ``valid_to`` is exclusive."""
-        number = F.col("_number")
+        version, following = F.col("_version"), F.col("_next_version")
         starts = ~F.col("_previous").eqNullSafe(F.col("_state"))
-        in_order = Window.partitionBy(all_named(self.key)).orderBy(number)
+        in_order = Window.partitionBy(all_named(self.key)).orderBy("_number")
         # Keep the rows at which a stretch starts or after which the key vanishes: the next such row ends a stretch.
         events = self._with_neighbours().withColumn("_starts", starts).where(F.col("_starts") | F.col("_vanishes"))
-        ended_by_next = F.lead(F.when(F.col("_starts"), number).otherwise(number + 1)).over(in_order)
-        stretches = events.withColumn("_end", F.when(F.col("_vanishes"), number + 1).otherwise(ended_by_next))
+        ended_by_next = F.lead(F.when(F.col("_starts"), version).otherwise(following)).over(in_order)
+        stretches = events.withColumn("_end", F.when(F.col("_vanishes"), following).otherwise(ended_by_next))
         return stretches.where("_starts").select(
             *all_named(self.key),
-            self._version_at(number).alias("valid_from"),
-            self._version_at(F.col("_end")).alias("valid_to"),
+            version.alias("valid_from"),
+            F.col("_end").alias("valid_to"),
             F.col("_end").isNull().alias("is_current"),
             "_state.*",
         )
@@ -87,32 +84,48 @@ class Extracts:
     def as_of(self, events: DataFrame, time: Column, attributes: Sequence[str], found: str = "found") -> DataFrame:
         """Give each event the extract in force at its time, whether that holds its key, and the key's attributes.
 
-        The extract is worked out per row, which turns the as-of join into an equi-join.
+        The extract is worked out once per distinct time, which turns the as-of join into two equi-joins.
         """
-        in_force = F.array_max(F.filter(self._version_list(), lambda version: version <= time))
+        timed = events.withColumn("_time", time)
+        moments = timed.select("_time").dropna().unionByName(
+            self._distinct_versions().withColumn("_time", F.col("_version")), allowMissingColumns=True
+        )
+        moments = materialize(moments.groupBy("_time").agg(F.max("_version").alias("_own")))
+        moments = slice_by_range(moments, [], ["_time"])
+        moments = with_running(moments, [], ["_time"], _earlier=Running(F.max, F.col("_own")))
+        in_force = materialize(moments.select("_time", F.coalesce("_own", "_earlier").alias(self.version_column)))
+
         on = [*self.key, self.version_column]
         states = self.rows.select(*all_named([*on, *attributes]), F.lit(True).alias(found))
-        joined = skew_join(events.withColumn(self.version_column, in_force), states, on, "left")
+        joined = skew_join(skew_join(timed, in_force, ["_time"], "left").drop("_time"), states, on, "left")
         return joined.withColumn(found, F.col(found).isNotNull())
 
-    def _version_list(self) -> Column:
-        return F.lit(self.versions).cast(f"array<{self.rows.schema[self.version_column].dataType.simpleString()}>")
+    def _distinct_versions(self) -> DataFrame:
+        found = self.rows.select(named(self.version_column).alias("_version"))
+        if self._given_versions is None:
+            return found.distinct()
+        return small_frame(self.rows.sparkSession, zip(self._given_versions), found.schema.toDDL())
 
-    def _version_at(self, number: Column) -> Column:
-        return F.get(self._version_list(), number.cast("int"))
+    def _calendar(self) -> DataFrame:
+        """One row per extract: its ``_version``, ``_number`` and ``_next_version``. Stored, so its size is known."""
+        in_order = Window.partitionBy(F.col("_version").isNull()).orderBy("_version")
+        number = F.row_number().over(in_order).cast("long") - 1
+        places = {"_number": number, "_next_version": F.lead("_version").over(in_order)}
+        return materialize(self._distinct_versions().withColumns(places))
 
     def _with_neighbours(self) -> DataFrame:
         """Each row's ``_state``, its key's ``_previous`` one in the extract before, and whether it ``_vanishes``."""
         number = F.col("_number")
         in_order = Window.partitionBy(all_named(self.key)).orderBy(number)
-        numbered = self.rows.select(
+        states = self.rows.select(
             *all_named(self.key),
-            (F.array_position(self._version_list(), named(self.version_column)) - 1).alias("_number"),
+            named(self.version_column).alias("_version"),
             F.struct(*all_named(self.attributes)).alias("_state"),
         )
+        numbered = skew_join(states, self._calendar(), ["_version"])
         key_text = F.to_json(F.struct(*all_named(self.key)))
         refusal = F.raise_error(F.format_string("extract number %d holds key %s twice", number, key_text))
         extracts_back = number - F.lag(number).over(in_order)
         previous = F.when(extracts_back == 0, refusal).when(extracts_back == 1, F.lag("_state").over(in_order))
-        vanishes = F.lead(number, 1, len(self.versions)).over(in_order) > number + 1
+        vanishes = ~F.lead("_version").over(in_order).eqNullSafe(F.col("_next_version"))
         return numbered.withColumns({"_previous": previous, "_vanishes": vanishes})

@@ -4,27 +4,13 @@ Every iteration is written to the workspace, which cuts the lineage, lets a lost
 and yields the figures that decide when to stop.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import PAIRS_PER_TASK, key_sizes, skew_join, spread_join
-from landfall.workspace import LoopState, Measured, materialize
-
-# How many paths per edge may be listed before a graph counts as too densely connected for that.
-PATHS_PER_EDGE = 64
-
-
-class Reachability(NamedTuple):
-    """``pairs`` says which ``src`` reaches which ``dst``. In it, a node of ``rings`` goes by the name of its ring."""
+from landfall.operators.joins import PAIRS_PER_TASK, skew_join, spread_join, with_key_in
+from landfall.workspace import LoopState, measure
 
-    rings: DataFrame | None
-    pairs: DataFrame
-
-    def merged(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows with the nodes of one column named as they are in ``pairs``."""
-        return rows if self.rings is None else _merge_nodes(rows, column, self.rings)
+_HOPS_PER_ITERATION = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,76 +35,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select(dst, dst).distinct()).toDF("node", "component")
 
 
-def shortest_paths(edges: DataFrame, paths_per_edge: int | None = None) -> DataFrame | None:
-    """``src``, ``dst`` and the fewest ``hops``, at least one, for every pair that a path connects.
-
-    Each iteration doubles the length covered by extending only the longest known paths. With ``paths_per_edge``, it
-    returns ``None`` rather than start an iteration that would list more paths than that.
-    """
-    state, hops = LoopState(), F.col("hops")
-
-    def keep_shortest(paths: DataFrame, span: int) -> Measured:
-        shortest = paths.groupBy("src", "dst").agg(F.min(hops).alias("hops"))
-        return state.save(shortest, paths=F.count("*"), longest=F.count_if(hops == span))
-
-    span = 1
-    paths, counts = keep_shortest(edges.select("src", "dst", F.lit(1).alias("hops")), span)
-    budget = float("inf") if paths_per_edge is None else paths_per_edge * counts["paths"]
-    while counts["longest"]:
-        heads = paths.where(hops == span).select("src", F.col("dst").alias("via"))
-        tails = paths.withColumnRenamed("src", "via")
-        # The counts bound the join's size for free. Only where that bound is too loose is the size worked out.
-        at_most = counts["longest"] * counts["paths"]
-        if counts["paths"] + at_most > budget:
-            at_most = key_sizes(heads, tails, ["via"]).agg(F.sum("pairs")).first()[0]
-        if counts["paths"] + at_most > budget:
-            return None
-        joined = spread_join(heads, tails, ["via"]) if at_most > PAIRS_PER_TASK else heads.join(tails, "via")
-        paths, counts = keep_shortest(paths.union(joined.select("src", "dst", hops + span)), 2 * span)
-        span *= 2
-    return paths
-
-
-def rings(edges: DataFrame, paths_per_edge: int = PATHS_PER_EDGE) -> DataFrame:
-    """``node`` and ``ring`` for every node on a cycle; ``ring`` is the smallest node that it mutually reaches.
+def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """``src``, ``dst`` and the fewest ``hops``, at least one, for every path from a ``src`` of ``sources``.
 
-    A sparse hierarchy's paths are listed in a few iterations. Where that would be quadratic, as in one huge ring,
-    labels are propagated instead, which takes more iterations but only linear space. Both ways are exact.
+    A frontier of the newest paths is extended along the edges, so the work follows what those sources reach. Where
+    no join can be large, several hops share an iteration.
     """
-    paths = shortest_paths(edges, paths_per_edge)
-    if paths is None:
-        return _rings_by_labels(edges)
-    backward = paths.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = paths.join(backward, ["src", "dst"], "left_semi")
-    return mutual.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("ring"))
-
-
-def reachability(edges: DataFrame, paths_per_edge: int = PATHS_PER_EDGE) -> Reachability:
-    """Who reaches whom. If that takes too many pairs, each ring is first merged into one node."""
-    if (paths := shortest_paths(edges, paths_per_edge)) is not None:
-        return Reachability(None, paths.drop("hops"))
-    found = materialize(_rings_by_labels(edges))
-    between_rings = _merge_nodes(_merge_nodes(edges, "src", found), "dst", found)
-    return Reachability(found, shortest_paths(between_rings).drop("hops"))
-
-
-def _merge_nodes(rows: DataFrame, column: str, ring_of: DataFrame) -> DataFrame:
+    steps, sizes = measure(edges.select(F.col("src").alias("via"), "dst").distinct(), edges=F.count("*"))
+    most_successors = steps.groupBy("via").count().agg(F.max("count")).first()[0] if sizes["edges"] else 0
+    first = with_key_in(steps.toDF("src", "dst"), sources, ["src"]).withColumn("hops", F.lit(1))
+    known, counts = measure(first, frontier=F.count("*"))
+    frontier, hops = known, 1
+    while most_paths := counts["frontier"]:
+        found = known.limit(0)
+        for _ in range(_HOPS_PER_ITERATION):
+            most_paths, hops = most_paths * most_successors, hops + 1
+            join = spread_join if most_paths > PAIRS_PER_TASK else DataFrame.join
+            longer = join(frontier.select("src", F.col("dst").alias("via")), steps, ["via"])
+            frontier = longer.select("src", "dst").distinct().withColumn("hops", F.lit(hops))
+            found = found.union(frontier)
+            if most_paths * most_successors > PAIRS_PER_TASK:
+                break
+        new = found.groupBy("src", "dst").agg(F.min("hops").alias("hops")).join(known, ["src", "dst"], "left_anti")
+        new, counts = measure(new, frontier=F.count_if(F.col("hops") == hops))
+        frontier, known = new.where(F.col("hops") == hops), known.union(new)
+    return known
+
+
+def merge_rings(rows: DataFrame, column: str, ring_of: DataFrame) -> DataFrame:
+    """The rows with each node of one column that lies on a ring, as ``rings`` finds them, renamed to that ring."""
     joined = skew_join(rows, ring_of.withColumnRenamed("node", column), [column], "left")
     return joined.withColumn(column, F.coalesce("ring", column)).select(rows.columns)
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to another has no further edge."""
-    ends = edges.select("src", F.lit(True)).union(edges.select("dst", F.lit(False))).toDF("node", "points")
-    nodes = ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("unsettled"))
-    return nodes.where("unsettled").isEmpty()
-
-
-def _rings_by_labels(edges: DataFrame) -> DataFrame:
-    """Label each node with the first node, in a hashed order, that it reaches and the first that reaches it.
+def rings(edges: DataFrame) -> DataFrame:
+    """``node`` and ``ring`` for every node on a cycle; ``ring`` is the smallest node that it mutually reaches.
 
+    Each node is labelled with the first node, in a hashed order, that it reaches and the first that reaches it.
     Where both are one node, it lies on that node's ring. An edge between different labels lies on no ring. Dropping
-    both kinds splits the graph, and the rest is labelled again.
+    both kinds splits the graph, and the rest is labelled again. This takes only linear space.
     """
     src, dst, ahead, behind = F.col("src"), F.col("dst"), F.col("ahead"), F.col("behind")
     no_label = F.lit(None).cast(edges.schema["src"].dataType)
@@ -139,6 +94,13 @@ def _rings_by_labels(edges: DataFrame) -> DataFrame:
     return skew_join(members, members.groupBy("label").agg(F.min("node").alias("ring")), ["label"]).drop("label")
 
 
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to another has no further edge."""
+    ends = edges.select("src", F.lit(True)).union(edges.select("dst", F.lit(False))).toDF("node", "points")
+    nodes = ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
+
+
 def _first_reached(edges: DataFrame) -> DataFrame:
     """Per ``node``, the first node in hashed order ``ahead`` of it and ``behind`` it. Either may be itself."""
     label = F.col("label")

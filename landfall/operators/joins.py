@@ -1,17 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.frames import small_frame
 from landfall.functions.columns import all_named, named
+from landfall.workspace import measure
 
 PAIRS_PER_TASK = 5_000_000
-MAX_HOT_KEYS = 10_000
-_MAX_TASKS = 100_000
 _KEY_HASH = "_key_hash"
 
 
@@ -55,39 +52,26 @@ def spread_join(
     """An inner many-to-many join whose output is spread over tasks.
 
     Adaptive execution sees only a join's input, and a key with few rows can still give a huge number of pairs. So
-    keys are counted first, and each hot key's rectangle of pairs is cut into tiles that go to different tasks. Only the
-    ``MAX_HOT_KEYS`` hottest are tiled, which bounds the broadcast; all other keys are joined whole.
+    keys are counted first, and each hot key's rectangle of pairs is cut into tiles that go to different tasks.
     """
-    spark = left.sparkSession
     hashed_left, hashed_right = _with_key_hash(left, right, on)
-    hot_keys = (
-        key_sizes(hashed_left, hashed_right, [_KEY_HASH])
-        .withColumn("work", F.greatest("pairs", "left_rows", "right_rows"))
-        .where(F.col("work") > pairs_per_task)
-        .orderBy(F.desc("work"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not hot_keys:
+    tiles = F.ceil(F.greatest("pairs", "left_rows", "right_rows") / pairs_per_task)
+    # Square tiles copy the fewest input rows.
+    aspect = F.greatest("left_rows", F.lit(1)) / F.greatest("right_rows", F.lit(1))
+    rows = F.least(tiles, F.ceil(F.sqrt(tiles * aspect)))
+    hot_keys = key_sizes(hashed_left, hashed_right, [_KEY_HASH]).where(tiles > 1)
+    shapes = hot_keys.select(_KEY_HASH, rows.alias("_row_count"), F.ceil(tiles / rows).alias("_column_count"))
+    grids, totals = measure(shapes, tiles=F.sum(F.col("_row_count") * F.col("_column_count")))
+    if not totals["tiles"]:
         return skew_join(left, right, on)
 
-    shapes = [(size[_KEY_HASH], *_grid_shape(size, pairs_per_task)) for size in hot_keys]
-    grids = F.broadcast(small_frame(spark, shapes, f"{_KEY_HASH} long, _row_count long, _column_count long"))
-    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(usual_tasks, min(_MAX_TASKS, sum(rows * columns for _, rows, columns in shapes)))
-
+    tasks = max(totals["tiles"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     tile = [*on, "_row", "_column"]
     left_tiles = _tiled(hashed_left, grids, own="_row", other="_column").repartition(tasks, *tile)
     right_tiles = _tiled(hashed_right, grids, own="_column", other="_row").repartition(tasks, *tile)
     return left_tiles.join(right_tiles, tile).drop("_row", "_column")
 
 
-def _grid_shape(size: Row, pairs_per_task: int) -> tuple[int, int]:
-    """The rows and columns of a hot key's grid. Square tiles copy the fewest input rows."""
-    tiles = math.ceil(size.work / pairs_per_task)
-    rows = min(tiles, math.ceil(math.sqrt(tiles * max(size.left_rows, 1) / max(size.right_rows, 1))))
-    return rows, math.ceil(tiles / rows)
-
-
 def _tiled(side: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame:
     """Each row goes to one strip of its key's grid, and is copied to every tile of that strip."""
     strips = F.coalesce(f"{own}_count", F.lit(1))

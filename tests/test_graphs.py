@@ -47,13 +47,17 @@ def test_components(edges):
 
 
 def test_shortest_paths(edges):
-    assert_rows(shortest_paths(edges), [(*pair, hops) for pair, hops in hops_between(EDGES).items()])
-    assert shortest_paths(edges, paths_per_edge=1) is None
+    assert_rows(shortest_paths(edges, edges), [(*pair, hops) for pair, hops in hops_between(EDGES).items()])
 
 
-@pytest.mark.parametrize("paths_per_edge", [64, 1], ids=["by paths", "by labels"])
-def test_rings(edges, paths_per_edge):
-    assert_rows(rings(edges, paths_per_edge), smallest_mutual_neighbours(EDGES))
+def test_paths_around_a_hub_are_listed_only_from_the_sources(frame):
+    spokes = range(1, 5001)
+    hub = frame([edge for spoke in spokes for edge in ((0, spoke), (spoke, 0))], "src int, dst int")
+    assert_rows(shortest_paths(hub, frame([(1,)], "src int")), [(1, 0, 1), *((1, spoke, 2) for spoke in spokes)])
+
+
+def test_rings(edges):
+    assert_rows(rings(edges), smallest_mutual_neighbours(EDGES))
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)], ids=str)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from landfall.operators import counting, joins
+from landfall.operators import counting
 from landfall.operators.joins import skew_join, spread_join, with_key_in, without_key_in
 from landfall.operators.ordered import SLICE, Running, slice_by_range, with_preceding, with_running
 from landfall.session import session_settings
@@ -42,19 +42,17 @@ def test_key_filters_treat_null_as_a_value(frame):
     assert_rows(without_key_in(rows, others, ["a", "b"]), [(1, 2), (None, None)])
 
 
-@pytest.mark.parametrize("tiled_keys", [1, joins.MAX_HOT_KEYS])
-def test_a_spread_join_gives_every_pair_once_and_shares_out_the_hot_key(frame, monkeypatch, tiled_keys):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", tiled_keys)
+def test_a_spread_join_gives_every_pair_once_and_shares_out_every_hot_key(frame):
     left, right = frame(skewed_rows(1, 200), "key int, a int"), frame(skewed_rows(2, 60), "key int, b int")
     plain, spread = left.join(right, "key"), spread_join(left, right, ["key"], pairs_per_task=100)
     assert_rows(spread, plain.collect())
-    hot_pairs = spread.withColumn("task", F.spark_partition_id()).where("key = 0")
-    assert largest_share(hot_pairs, "task") < 0.3
+    for key, share in ((0, 0.3), (1, 0.5)):
+        hot_pairs = spread.withColumn("task", F.spark_partition_id()).where(F.col("key") == key)
+        assert largest_share(hot_pairs, "task") < share
 
 
-@pytest.mark.parametrize(("pairs_per_task", "mask_bits"), [(10**6, 62), (50, 62), (50, 1)])
-def test_reached_targets_are_counted_exactly(frame, monkeypatch, pairs_per_task, mask_bits):
-    monkeypatch.setattr(counting, "_MASK_BITS", mask_bits)
+@pytest.mark.parametrize("pairs_per_task", [10**6, 600, 50])
+def test_reached_targets_are_counted_exactly(frame, pairs_per_task):
     holders, targets = ([row for row in skewed_rows(seed, 80) if row[0] is not None] for seed in (1, 2))
     reached = defaultdict(set)
     for via, holder in holders:
@@ -65,6 +63,12 @@ def test_reached_targets_are_counted_exactly(frame, monkeypatch, pairs_per_task,
     assert_rows(counts, [(holder, len(found)) for holder, found in reached.items() if found])
 
 
+def test_any_number_of_heavy_keys_is_counted_without_listing_their_pairs(spark):
+    rows = spark.range(70 * 6000).selectExpr("id % 70 AS via", "id")
+    counts = counting.count_reached(rows.toDF("via", "holder"), rows.toDF("via", "target"))
+    assert_rows(counts.groupBy("reached").count(), [(6000, 70 * 6000)])
+
+
 @pytest.fixture
 def sliced(spark, frame):
     rows = [(key or 0, place, value if value % 4 else None) for place, (key, value) in enumerate(skewed_rows(3, 40))]
