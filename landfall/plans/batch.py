@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from landfall.errors import InvalidJobError
 from landfall.functions.columns import named
 from landfall.functions.times import stamp_ingested_at, utc_now
-from landfall.operators.cursor import Mark, field_of, mark_text, require_time
-from landfall.plans.destinations import MARK_AFTER, MARK_BEFORE, RAISED_CURSOR, Delivery, Landed, open_destination
+from landfall.operators.cursor import field_of, mark_text, require_time
+from landfall.plans.destinations import (
+    CURSOR,
+    LOAD_PEAK,
+    MARK_AFTER,
+    MARK_BEFORE,
+    TABLE_PEAK,
+    Delivery,
+    Landed,
+    open_destination,
+)
 from landfall.plans.spec import BatchJob
 from landfall.storage import Location
-from landfall.tables.bronze import Step
 from landfall.tables.ledger import RunEntry, RunLedger
+from landfall.tables.loads import Step
+from landfall.tables.state import StateTable
 
 
 def run_batch(spark: SparkSession, job: BatchJob, at: datetime | None = None) -> RunEntry:
@@ -23,6 +33,11 @@ def run_batch(spark: SparkSession, job: BatchJob, at: datetime | None = None) ->
         return run.finish(run.write())
 
 
+def open_state(spark: SparkSession, job: BatchJob) -> StateTable | None:
+    """The table that holds a job's mark, unless the job takes its mark from bronze."""
+    return StateTable(spark, job.state_path, job.cursor.state.column) if job.state_path else None
+
+
 class BatchRun:
     """One run of a batch job, which can stop at any point and simply be started again.
 
@@ -39,47 +54,56 @@ class BatchRun:
         self.job = job
         self.at = at
         self.destination = open_destination(spark, job.target)
+        self.state = open_state(spark, job)
         self.ledger = RunLedger(spark, job.ledger_path)
         self.entry = self.ledger.begin(job.name, job.target.mode)
         self.step = Step(job.name, self.entry.run_no)
 
     def extract(self) -> Delivery:
         """The source's rows for this run, with the columns that the job adds."""
-        target, mark = self.job.target, self._mark()
+        target, cursor = self.job.target, self.job.cursor
+        reached = self._reached()
+        mark = cursor and cursor.mark(reached)
         rows = self.job.source.read(self.spark, past=mark, database_stamp=target.stamp == "database")
-        if mark and self.job.cursor.lookback_hours:
-            require_time(rows, mark.column)
-        measures = _mark_measures(rows, mark) if mark else {}
+        if cursor and cursor.lookback_hours:
+            require_time(rows, cursor.column)
+        measures = _mark_measures(rows, cursor.column, mark and mark.value, reached) if cursor else {}
+        if self.state or target.mode == "upsert":
+            # There the mark that was reached need not be the table's greatest value.
+            del measures[TABLE_PEAK]
         if target.run_column:
             rows = rows.withColumn(target.run_column, F.lit(self.step.number))
         if target.stamp == "spark":
             rows = stamp_ingested_at(rows, self.at or utc_now())
-        return Delivery(rows, self.step, mark.column if mark else None, measures, self.at)
+        return Delivery(rows, self.step, cursor and cursor.column, measures, self.at)
 
     def write(self) -> Landed:
         """Land this run's rows, unless an earlier attempt already has."""
         return self.destination.landed(self.step) or self.destination.land(self.extract())
 
     def finish(self, landed: Landed) -> RunEntry:
-        """Register, tag and expire, then record the run as succeeded."""
-        self.destination.maintain(self.job.retention, self.at)
+        """Save the mark, register, tag and expire, then record the run as succeeded."""
         notes = landed.notes
-        return self.ledger.record_success(self.entry, landed.rows, notes.get(MARK_BEFORE), notes.get(MARK_AFTER))
+        if self.state and notes.get(LOAD_PEAK) is not None:
+            self.state.save(notes[MARK_AFTER], self.step)
+        cleanup = self.destination.maintain(self.job.retention, self.at)
+        marks = notes.get(MARK_BEFORE), notes.get(MARK_AFTER)
+        return self.ledger.record_success(self.entry, landed.rows, cleanup, *marks)
 
-    def _mark(self) -> Mark | None:
+    def _reached(self) -> str | None:
         if (cursor := self.job.cursor) is None:
             return None
-        if (reached := self.destination.mark(self.job.name, cursor.column)) is None:
-            return Mark(cursor.column, cursor.start)
-        return Mark(cursor.column, reached, cursor.lookback_hours)
-
-
-def _mark_measures(rows: DataFrame, mark: Mark) -> dict[str, Column]:
-    data_type = field_of(rows, mark.column).dataType
-    before = F.lit(mark.value).cast(data_type)
-    peak = F.max(named(mark.column))
-    return {
-        MARK_BEFORE: mark_text(before, data_type),
-        MARK_AFTER: mark_text(F.greatest(before, peak), data_type),
-        RAISED_CURSOR: F.when(peak > before, mark.column),
+        return self.state.mark() if self.state else self.destination.mark(self.job.name, cursor.column)
+
+
+def _mark_measures(rows: DataFrame, column: str, start: str | None, reached: str | None) -> dict[str, Column]:
+    data_type = field_of(rows, column).dataType
+    before, stored = (F.lit(value).cast(data_type) for value in (start, reached))
+    peak = F.max(named(column))
+    marks = {
+        MARK_BEFORE: before,
+        MARK_AFTER: F.greatest(before, peak),
+        LOAD_PEAK: peak,
+        TABLE_PEAK: F.greatest(stored, peak),
     }
+    return {CURSOR: F.lit(column)} | {name: mark_text(mark, data_type) for name, mark in marks.items()}

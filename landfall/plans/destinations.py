@@ -12,23 +12,26 @@ from pyspark.sql.types import StructType
 
 from landfall.errors import InvalidJobError, StorageError
 from landfall.frames import empty_frame
-from landfall.functions.columns import aliased, all_named, named, quoted
+from landfall.functions.columns import aliased, all_named, named, quoted, sql_text
 from landfall.operators.cursor import greatest_cursor
 from landfall.operators.ordered import latest_per_key
 from landfall.plans.spec import Target
 from landfall.session import has_class
 from landfall.storage import Location
-from landfall.tables.bronze import BronzeTable, Load, Step
-from landfall.tables.catalog import TAG_PREFIX, CatalogEntry, sql_text
+from landfall.tables.bronze import BronzeTable
+from landfall.tables.catalog import TAG_PREFIX, CatalogEntry
 from landfall.tables.compaction import compact
+from landfall.tables.loads import AppliedStep, Load, Step
 from landfall.tables.merge import insert_absent, upsert
-from landfall.tables.retention import Retention, expire
+from landfall.tables.retention import Cleanup, Retention, expire
 
-# What an incremental run notes with its load: its marks, and the cursor column if it raised the table's maximum.
+# What an incremental run notes with its load: its marks, its cursor column, and that column's greatest value
+# among the rows that the run wrote and in the whole table.
 MARK_BEFORE = "mark_before"
 MARK_AFTER = "mark_after"
-RAISED_CURSOR = "raised_cursor"
-_CHANGES = "changes"
+CURSOR = "cursor"
+LOAD_PEAK = "load_peak"
+TABLE_PEAK = "table_peak"
 
 
 @dataclass(frozen=True)
@@ -80,9 +83,16 @@ class Destination(ABC):
         """Write all of the rows or none. A step that the table has already taken changes nothing."""
 
     @abstractmethod
-    def maintain(self, retention: Retention, now: datetime | None = None) -> None:
+    def maintain(self, retention: Retention, now: datetime | None = None) -> Cleanup:
         """Bring the catalog up to date and apply the retention settings."""
 
+    def count(self) -> int:
+        """The table's number of rows."""
+        return self.read().count()
+
+    def after_batch(self, step: Step, retention: Retention) -> None:
+        """What a stream has to do once a micro-batch has landed, which costs the same at any age of the stream."""
+
 
 class BronzeDestination(Destination):
     """A bronze table on plain files."""
@@ -109,7 +119,7 @@ class BronzeDestination(Destination):
             return high_water_mark(self.table, column)
         # Deleted rows leave an upserted table, so its mark is the one saved with the writer's last load.
         last = self.table.last_step(writer)
-        return last.load.notes.get(MARK_AFTER) if last else None
+        return last.notes.get(MARK_AFTER) if last else None
 
     def landed(self, step: Step) -> Landed | None:
         last = self.table.last_step(step.writer)
@@ -117,38 +127,51 @@ class BronzeDestination(Destination):
             return None
         if last.number > step.number:
             raise StorageError(f"the table holds run {last.number} of {step.writer}, which its ledger has not reached")
-        return _landed_by(last.load)
+        return Landed(last.rows, last.notes)
 
     def land(self, delivery: Delivery) -> Landed:
         load = self._write(delivery)
-        if self.target.compact_every and delivery.step.number % self.target.compact_every == 0:
+        if self._compacts_at(delivery.step):
             compact(self.table)
-        return _landed_by(load) if load else NOTHING
+        return Landed(load.rows, load.notes) if load else NOTHING
 
-    def maintain(self, retention: Retention, now: datetime | None = None) -> None:
+    def maintain(self, retention: Retention, now: datetime | None = None) -> Cleanup:
         # The catalog has to show the newest load before what that replaced may go.
         if entry := catalog_entry(self.spark, self.target):
             entry.register(self.table, self.target.catalog.tags, self.target.catalog.change_feed)
-        expire(self.table, retention, now)
+        return expire(self.table, retention, now)
+
+    def count(self) -> int:
+        return self.table.count()
+
+    def after_batch(self, step: Step, retention: Retention) -> None:
+        if self._compacts_at(step):
+            self.maintain(retention)
+        elif entry := catalog_entry(self.spark, self.target):
+            entry.refresh(self.table)
+
+    def _compacts_at(self, step: Step) -> bool:
+        return bool(self.target.compact_every and step.number) and step.number % self.target.compact_every == 0
 
     def _write(self, delivery: Delivery) -> Load | None:
         target, step, measures = self.target, delivery.step, delivery.measures
         if not target.key:
             return self.table.write(delivery.rows, target.mode, step=step, at=delivery.at, measures=measures)
         if target.mode == "insert_absent":
-            return insert_absent(self.table, delivery.rows, target.key, step=step, measures=measures)
+            rows = latest_per_key(delivery.rows, target.key, [delivery.cursor] if delivery.cursor else target.key)
+            return insert_absent(self.table, rows, target.key, step=step, measures=measures)
         return upsert(
             self.table,
             latest_per_key(delivery.rows, target.key, [delivery.cursor, *target.tie_break]),
             target.key,
             deleted=named(target.deleted_flag) if target.deleted_flag else None,
             step=step,
-            measures={**measures, _CHANGES: F.count("*")},
+            measures=measures,
         )
 
 
 class DeltaDestination(Destination):
-    """A Delta Lake table. Its connector does the transactions and schema checks; VACUUM is left to its owner."""
+    """A Delta Lake table. Its connector does the transactions and schema checks."""
 
     provider = "delta"
 
@@ -174,10 +197,15 @@ class DeltaDestination(Destination):
         # A write that the connector skipped never computes the rows, so their figures would be awaited forever.
         return NOTHING if self.version() == before else Landed(observation.get["rows"], observation.get)
 
-    def maintain(self, retention: Retention, now: datetime | None = None) -> None:
-        if not (entry := catalog_entry(self.spark, self.target)):
-            return
-        location = sql_text(Location(self.spark, self.target.path).path)
+    def maintain(self, retention: Retention, now: datetime | None = None) -> Cleanup:
+        """``VACUUM`` deletes files that other runs wrote, so it is reported as pending for the table's owner to run."""
+        path = Location(self.spark, self.target.path).path
+        if entry := catalog_entry(self.spark, self.target):
+            self._register(entry, sql_text(path), retention)
+        vacuum = f"VACUUM delta.{quoted(path)} RETAIN {retention.hours} HOURS"
+        return Cleanup(pending=[vacuum] if retention.hours else [])
+
+    def _register(self, entry: CatalogEntry, location: str, retention: Retention) -> None:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {entry.name} USING {self.provider} LOCATION {location}")
         properties = {TAG_PREFIX + key: value for key, value in self.target.catalog.tags.items()}
         if (change_feed := self.target.catalog.change_feed) is not None:
@@ -216,21 +244,11 @@ def catalog_entry(spark: SparkSession, target: Target) -> CatalogEntry | None:
 def high_water_mark(table: BronzeTable, column: str) -> str | None:
     """The column's greatest value in the table, or ``None`` if the table is absent or has none.
 
-    Loads before the last one that raised the mark cannot hold it, so a growing table is not scanned whole.
+    If an incremental run made the table's last change, its load has noted that value, and nothing is scanned.
     """
-    if not table.exists():
+    if (latest := table.latest()) is None:
         return None
-    parts = []
-    for load in table.history():
-        if load.retires:
-            parts = table.live_parts()
-            break
-        parts += load.parts
-        if load.notes.get(RAISED_CURSOR) == column:
-            break
-    return greatest_cursor(table.read_parts(parts), column) if parts else None
-
-
-def _landed_by(load: Load) -> Landed:
-    """A merge also rewrites the neighbours of the rows that it changes, which do not count."""
-    return Landed(load.notes.get(_CHANGES, load.rows), load.notes)
+    for step in map(AppliedStep._make, latest.steps.values()):
+        if step.version == latest.last_change and step.notes.get(CURSOR) == column and TABLE_PEAK in step.notes:
+            return step.notes[TABLE_PEAK]
+    return greatest_cursor(table.read(), column)

@@ -38,6 +38,7 @@ _TABLE_LAYOUT = {
     "database.type": None,
     "database.jdbc_url": "source.jdbc.url",
     **_CONNECTION,
+    "database.files": "source.files",
     "database.table": "source.table",
     "table.name": "source.table",
     "table.unity_catalog_table": "target.catalog.table",
@@ -49,14 +50,15 @@ _TABLE_LAYOUT = {
     "table.create_table": "target.catalog.enabled",
     "table.file_format": "target.format",
     "table.partition_by": "target.partition_by",
+    "table.run_column": "target.run_column",
     "table.tags": "target.catalog.tags",
     "query.use_query": None,
     "query.query_text": "source.query",
     "query.query_file": "source.query_file",
     "incremental.column": "cursor.column",
     "incremental.start": "cursor.start",
-    "incremental.last_value_table": None,
-    "incremental.last_value_column": None,
+    "incremental.last_value_table": "cursor.state.table",
+    "incremental.last_value_column": "cursor.state.column",
 }
 _STREAM_LAYOUT = {
     "kafka.bootstrap_servers": "source.kafka.bootstrap_servers",
@@ -111,7 +113,7 @@ def _batch_switches(given: Mapping[str, Any]) -> _Switches:
         implied={
             "kind": "incremental" if incremental else "snapshot",
             "target.mode": "overwrite" if given.get("table.overwrite") else "append",
-            "target.stamp": "database" if "table.delta_path" in given and not use_query else "none",
+            "target.stamp": "database" if "database.jdbc_url" in given and not use_query else "none",
         },
         groups={
             "cursor.": incremental,

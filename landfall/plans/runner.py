@@ -1,7 +1,7 @@
 """Checking and running many job files from one entry point."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 from typing import Any, NamedTuple
 
@@ -20,13 +20,18 @@ log = logging.getLogger(__name__)
 
 
 class Outcome(NamedTuple):
-    """``outcome`` is ``succeeded``, ``rejected`` for invalid settings, or ``failed`` for an error while running."""
+    """``outcome`` is ``succeeded``, ``rejected`` for invalid settings, or ``failed`` for an error while running.
+
+    ``pending_cleanup`` is what has expired but is not this run's to remove: folders, or the statement that does it.
+    """
 
     job_name: str
     outcome: str
     rows_written: int = 0
     table_rows: int = 0
     message: str = ""
+    pending_cleanup: Sequence[str] = ()
+    pending_bytes: int = 0
 
 
 class CheckedJobs(NamedTuple):
@@ -82,13 +87,19 @@ def run_job_files(
 
 def outcome_table(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
     """The outcomes as rows, to be stored or reported."""
-    columns = "job_name string, outcome string, rows_written bigint, table_rows bigint, message string"
+    columns = (
+        "job_name string, outcome string, rows_written bigint, table_rows bigint, message string, "
+        "pending_cleanup array<string>, pending_bytes bigint"
+    )
     return small_frame(spark, outcomes, columns)
 
 
 def _success(spark: SparkSession, job: Job, entry: RunEntry) -> Outcome:
     log.info("%s: run %d wrote %d rows", job.name, entry.run_no, entry.rows_written)
-    return Outcome(job.name, "succeeded", entry.rows_written, open_destination(spark, job.target).read().count())
+    table_rows = open_destination(spark, job.target).count()
+    message = "expired data is still in storage; see pending_cleanup" if entry.pending_cleanup else ""
+    pending = entry.pending_cleanup, entry.pending_bytes
+    return Outcome(job.name, "succeeded", entry.rows_written, table_rows, message, *pending)
 
 
 def _failure(job: Job, error: Exception) -> Outcome:

@@ -4,6 +4,7 @@ from typing import Annotated, Any, Literal, Self
 
 from pydantic import BeforeValidator, Field, NonNegativeInt, model_validator
 
+from landfall.operators.cursor import Mark
 from landfall.settings import Settings
 from landfall.sources.messages import Subscription
 from landfall.sources.relations import Relation
@@ -43,7 +44,7 @@ class Target(Settings):
     """The bronze table, and the columns that a job adds to its rows.
 
     ``upsert`` keeps one row per ``key``: the one with the greatest cursor, then the greatest ``tie_break``, unless its
-    ``deleted_flag`` is true. ``insert_absent`` appends only rows whose ``key`` is new. ``stamp`` says whose clock fills
+    ``deleted_flag`` is true. ``insert_absent`` appends one row for each new ``key``. ``stamp`` says whose clock fills
     ``Ingested_At``, and ``run_column`` names a column for the run's number. With ``compact_every``, small files are
     rewritten after that many runs or micro-batches.
     """
@@ -73,13 +74,37 @@ class Target(Settings):
         return self
 
 
+class State(Settings):
+    """The ``table`` and ``column`` that hold a mark. A table without a slash in its name lies with the target."""
+
+    table: Filled
+    column: Filled = "last_value"
+
+
 class Cursor(Settings):
-    """``start`` is the mark while bronze has none. ``lookback_hours`` also fetches that far behind bronze's mark."""
+    """The mark is the column's greatest value in bronze, or with ``state`` whatever that table says.
+
+    ``start`` stands in while there is none; without it, such a run takes all rows, even those with a null cursor.
+    ``lookback_hours`` also fetches that far behind a mark that was reached.
+    """
 
     column: Filled
-    start: Annotated[Text, Field(min_length=1)]
+    start: Annotated[Text, Field(min_length=1)] | None = None
+    state: State | None = None
     lookback_hours: NonNegativeInt = 0
 
+    @model_validator(mode="after")
+    def _check(self) -> Self:
+        if self.start is None and self.state is None:
+            raise ValueError("start is needed unless the mark is kept in a state table")
+        return self
+
+    def mark(self, reached: str | None) -> Mark | None:
+        """Where a run starts, given the value that earlier ones have reached."""
+        if reached is not None:
+            return Mark(self.column, reached, self.lookback_hours)
+        return None if self.start is None else Mark(self.column, self.start)
+
 
 class _Job(Settings):
     name: Filled
@@ -100,7 +125,9 @@ class _Job(Settings):
         return {"target.path": self.target.path, "ledger": self.ledger}
 
     @model_validator(mode="after")
-    def _check_paths(self) -> Self:
+    def _check_target(self) -> Self:
+        if self.target.format == "delta" and self.retention.versions:
+            raise ValueError("retention.versions would have no effect on format delta, which expires by age; set hours")
         key_of = {}
         for key, path in self.written_paths().items():
             if key_of.setdefault(path, key) != key:
@@ -130,6 +157,16 @@ class BatchJob(_Job):
             raise ValueError("stamp database needs a jdbc source")
         return self
 
+    @property
+    def state_path(self) -> str | None:
+        """Where the job's state table lies, if it has one."""
+        if not (state := self.cursor and self.cursor.state):
+            return None
+        return state.table if "/" in state.table else f"{self.target.path}/_state/{state.table}"
+
+    def _path_settings(self) -> dict[str, str | None]:
+        return {**super()._path_settings(), "cursor.state.table": self.state_path}
+
 
 class StreamJob(_Job):
     """Appends a subscription's decoded messages. ``progress_log`` is the path of a table that logs each micro-batch."""

@@ -1,7 +1,5 @@
 """Stream jobs: subscribe, decode, stamp, append and register."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +11,9 @@ from landfall.plans.destinations import Delivery, open_destination
 from landfall.plans.spec import StreamJob
 from landfall.sources.messages import POSITION
 from landfall.streaming.progress import ProgressLog
-from landfall.tables.bronze import BronzeTable, Step
+from landfall.tables.bronze import BronzeTable
 from landfall.tables.ledger import RunEntry, RunLedger
+from landfall.tables.loads import LOAD_COLUMN, Step
 from landfall.workspace import staged
 
 _ROW = "_row"
@@ -47,7 +46,7 @@ def replay_dead_letters(spark: SparkSession, job: StreamJob) -> int:
         recovered = checked.where(is_sound).select(f"{_ROW}.*")
         landed = landed or destination.land(Delivery(recovered, step, measures={"letters_version": F.lit(version)}))
         remaining = letters.stage(checked.where(~is_sound).select(_DEAD_LETTER_COLUMNS))
-        letters.publish(replace(remaining, retires=letters.live_parts(version)), step=step)
+        letters.publish(remaining, "replace", hides=f"{LOAD_COLUMN} <= {version}", step=step)
     destination.maintain(job.retention)
     return landed.rows
 
@@ -69,8 +68,7 @@ class StreamRun:
         """Create and register the tables, so that they can be queried at once, and start the stream."""
         job = self.job
         with self.ledger.recording_failure(self.entry):
-            read = job.source.read_for_decoding if job.payload.format == "json" else job.source.read
-            records = _decoded(read(self.spark, job.stream.checkpoint), job, self.entry.run_no)
+            records = _decoded(job.source.read(self.spark, job.stream.checkpoint), job, self.entry.run_no)
             self.destination.declare(records.schema[_ROW].dataType)
             self.destination.maintain(job.retention)
             if self.dead_letters:
@@ -81,7 +79,14 @@ class StreamRun:
         """Wait for the stream to end, and record how it did."""
         with self.ledger.recording_failure(self.entry):
             query.awaitTermination()
-        return self.ledger.record_success(self.entry, self.rows_written)
+            cleanup = self.destination.maintain(self.job.retention)
+        return self.ledger.record_success(self.entry, self.rows_written, cleanup)
+
+    def catch_up(self) -> RunEntry:
+        """Run a job that keeps a progress log on its trigger, and stop it once it has no backlog."""
+        query = self.start()
+        self.progress.stop_when_caught_up(query)
+        return self.finish(query)
 
     def write_batch(self, batch: DataFrame, step: Step) -> None:
         """Land one micro-batch. Each table takes a step once, so a batch that is run again adds nothing twice."""
@@ -104,7 +109,7 @@ class StreamRun:
 
     def _land(self, records: DataFrame, step: Step) -> None:
         self.rows_written += self.destination.land(Delivery(records.select(f"{_ROW}.*"), step)).rows
-        self.destination.maintain(self.job.retention)
+        self.destination.after_batch(step, self.job.retention)
 
 
 def _decoded(records: DataFrame, job: StreamJob, run_no: int | None) -> DataFrame:

@@ -10,7 +10,7 @@ from landfall.access.directory import Directory
 from landfall.functions.json_payloads import PAYLOAD, decode_json
 from landfall.operators.extracts import Extracts
 from landfall.sources.access_lists import GROUP_PERMISSIONS, OBJECT_GRANTS, WANTED_USERS
-from landfall.sources.messages import RECORD_SCHEMA, on_all_cores
+from landfall.sources.messages import RECORD_SCHEMA
 from landfall.sources.registry import subject_versions
 
 SCHEMAS = {
@@ -84,9 +84,8 @@ def read_directory(spark: SparkSession, data_dir: str) -> Directory:
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """A topic's archived records, ready to be decoded."""
-    records = read_table(spark, data_dir, "topic_records").where(F.col("topic") == topic)
-    return on_all_cores(records, table_path(data_dir, "topic_records"))
+    """A topic's archived records."""
+    return read_table(spark, data_dir, "topic_records").where(F.col("topic") == topic)
 
 
 def newest_schema(spark: SparkSession, data_dir: str, topic: str) -> str:

@@ -5,7 +5,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.columns import all_named
 from landfall.plans.destinations import catalog_entry
 from landfall.plans.job_files import load_job
 from landfall.plans.spec import Job
@@ -33,8 +32,5 @@ class Lake:
         return BronzeTable(self.spark, f"{self.path}/{name}", **settings)
 
     def read(self, job: Job) -> DataFrame:
-        """A job's target with its columns in their written order, by its catalog name if it has one."""
-        table = BronzeTable(self.spark, job.target.path)
-        if entry := catalog_entry(self.spark, job.target):
-            return entry.read().select(all_named(table.current().schema.names))
-        return table.read()
+        """A job's target, by its catalog name if it has one."""
+        return (catalog_entry(self.spark, job.target) or BronzeTable(self.spark, job.target.path)).read()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import is_true
 from landfall.monitoring.cursors import CursorAudit
 from landfall.operators.cursor import Mark, greatest_cursor
-from landfall.plans.batch import run_batch
+from landfall.operators.joins import skew_join
+from landfall.plans.batch import open_state, run_batch
 from landfall.plans.destinations import open_destination
 from landfall.plans.spec import BatchJob
 from landfall.queries.inputs import CURSOR_START, WEEK_1, WEEK_2, WEEK_3, WEEK_4, committed_before, read_table
@@ -48,6 +49,17 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, "current_parcels.yaml", WEEKLY_RUNS).drop("is_deleted")
 
 
+def state_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after a full load and three from a mark in a state table, which an operator sets back after the second."""
+    lake = Lake(spark, data_dir, "shipments")
+    job = _replay(lake, "shipments_with_state.yaml", WEEKLY_RUNS[:2])
+    open_state(spark, job).save("2025-03-10T00:00:00")
+    _replay(lake, "shipments_with_state.yaml", WEEKLY_RUNS[2:])
+    mark_used = F.col("mark_before").cast("timestamp_ntz").alias("mark_used")
+    landed = skew_join(lake.read(job), RunLedger(spark, job.ledger_path).read().select("run_no", mark_used), ["run_no"])
+    return landed.select("revision_id", "run_no", "tracking_no", "ship_date", "charge", "last_updated", "mark_used")
+
+
 def bronze_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions and charges per ship date and status, from bronze after two incremental loads."""
     days = _replayed(spark, data_dir, "shipments.yaml", [WEEK_3, None]).groupBy("ship_date", "status")

@@ -3,21 +3,26 @@
 import logging
 from datetime import date, datetime, timedelta
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.errors import TableExistsError
+from landfall.errors import InvalidJobError, TableExistsError
+from landfall.frames import small_frame
 from landfall.functions.times import stamp_ingested_at
 from landfall.operators.profiling import column_profile
 from landfall.plans.batch import run_batch
+from landfall.plans.destinations import open_destination
 from landfall.plans.runner import outcome_table, run_job_files
 from landfall.queries.inputs import WEEK_3, committed_before, read_extracts, read_table
 from landfall.queries.lake import Lake
 from landfall.queries.loads import JOBS
+from landfall.storage import Location
 from landfall.tables.bronze import BronzeTable
 from landfall.tables.catalog import CHANGE_FEED_PROPERTY, CatalogEntry
-from landfall.tables.retention import Retention, expire, version_report
+from landfall.tables.retention import Retention, expire, rows_in_storage
+from landfall.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -157,8 +162,11 @@ def snapshot_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
         table = lake.table(policy)
         for position, day in enumerate(days):
             table.write(extracts.extract(position), "overwrite", at=_midnight(day))
+        versions = materialize(table.history().withColumnRenamed("rows", "rows_written"))
         expire(table, retention, now=_midnight(days[-1]) + timedelta(hours=2))
-        reports.append(version_report(table).withColumn("policy", F.lit(policy)))
+        kept = table.history().select("version", F.lit(False).alias("expired"))
+        report = versions.join(kept, "version", "left").join(rows_in_storage(table), "version", "left")
+        reports.append(report.fillna({"expired": True, "rows_left": 0}).withColumn("policy", F.lit(policy)))
     return (
         reduce(DataFrame.union, reports)
         .where(F.col("rows_written") > 0)
@@ -166,6 +174,28 @@ def snapshot_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transactional_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each retention setting on each kind of all-or-nothing target, once all extracts were loaded.
+
+    Its clean-up is ``done`` or ``pending``. Or the job is ``rejected``, because the setting would have no effect or
+    the format's connector is missing.
+    """
+    lake, days, reports = Lake(spark, data_dir, "accounts"), _extract_dates(spark, data_dir), []
+    for file_format, limit in product(("parquet", "delta"), ("hours", "versions")):
+        try:
+            for day in days:
+                settings = {"file_format": file_format, "limit": limit, limit: 3, "extract": _taken_on(day)}
+                job = lake.job(JOBS / "accounts_retained.yaml", **settings)
+                pending = run_batch(spark, job, at=_midnight(day)).pending_cleanup
+        except InvalidJobError as refusal:
+            reports.append((file_format, limit, "rejected", None, None, str(refusal)))
+            continue
+        stored = open_destination(spark, job.target).count(), Location(spark, job.target.path).total_bytes()
+        reports.append((file_format, limit, "pending" if pending else "done", *stored, "; ".join(pending) or None))
+    columns = "target_format string, setting string, cleanup string, table_rows long, stored_bytes long, detail string"
+    return small_frame(spark, reports, columns)
+
+
 def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of running a folder of job files twice, one of which is invalid."""
     lake = Lake(spark, data_dir, "jobs")

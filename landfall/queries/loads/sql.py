@@ -1,5 +1,7 @@
 """What the loads return, stated in DuckDB's SQL over the input tables. Each constant is named after its query."""
 
+from landfall.queries.streams.sql import SCANS
+
 _START = "TIMESTAMP '2021-01-01'"
 _WEEKLY = ("2025-03-08", "2025-03-15", "2025-03-22")
 _ATTRIBUTES = "account_name, region_code, renewal_date, tier, balance, is_active, notes"
@@ -234,3 +236,32 @@ SOURCE_BRONZE_RECONCILIATION = f"""
                count(*) FILTER (b.place IS NULL) AS missing, count(*) FILTER (s.place IS NULL) AS extra,
                count(s.place) FILTER (b.place IS NOT NULL AND s.state IS DISTINCT FROM b.state) AS differing
         FROM source s FULL JOIN bronze b ON s.place IS NOT DISTINCT FROM b.place GROUP BY ALL)"""
+
+
+def _run_from_state(number: int, day: str, mark: str) -> str:
+    return f"""run_{number} AS (
+        SELECT *, {number} AS run_no, ({mark})::TIMESTAMP AS mark_used FROM shipment_revisions
+        WHERE committed_at < TIMESTAMP '{day}' AND (mark_used IS NULL OR last_updated > mark_used))"""
+
+
+STATE_TABLE_LOAD = f"""
+    WITH {_run_from_state(1, "2025-03-08", "NULL")},
+    {_run_from_state(2, "2025-03-15", "SELECT max(last_updated) FROM run_1")},
+    {_run_from_state(3, "2025-03-22", "'2025-03-10'")},
+    {_run_from_state(4, "infinity", "SELECT coalesce(max(last_updated), '2025-03-10') FROM run_3")}
+    SELECT revision_id, run_no, tracking_no, ship_date, charge, last_updated, mark_used
+    FROM (FROM run_1 UNION ALL FROM run_2 UNION ALL FROM run_3 UNION ALL FROM run_4)"""
+
+ACCOUNT_ERASURE = f"""
+    WITH closed AS (SELECT account_id FROM account_snapshots EXCEPT SELECT account_id FROM {_NEWEST}),
+    parcels AS (SELECT tracking_no FROM shipment_revisions SEMI JOIN closed USING (account_id)),
+    landed(table_name, partition_date, erased) AS (
+        SELECT 'accounts', snapshot_date, account_id IN (FROM closed) FROM account_snapshots
+        UNION ALL
+        SELECT 'shipments', ship_date, tracking_no IN (FROM parcels) FROM shipment_revisions
+        UNION ALL
+        SELECT 'scans', msg_ts::DATE, json_type(doc, 'tracking_no') = 'VARCHAR' AND tracking_no IN (FROM parcels)
+        FROM {SCANS})
+    SELECT table_name, partition_date, count(*) FILTER (erased) AS rows_erased,
+           count(*) FILTER (erased IS NOT TRUE) AS rows_left
+    FROM landed GROUP BY ALL"""

@@ -26,8 +26,8 @@ from landfall.streaming.dedup import drop_copies, message_digest
 from landfall.streaming.pairing import StreamPairing
 from landfall.streaming.running import Sink, Streaming
 from landfall.tables.bronze import BronzeTable
+from landfall.tables.lookup import LookupTable
 from landfall.tables.retention import Retention
-from landfall.workspace import materialize
 
 _PLACE = ["msg_partition", "msg_offset"]
 _BATCHES_PER_UPKEEP = 120
@@ -74,11 +74,12 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     attributes = ["tracking_no", "revision_id", "account_id", "status"]
     revisions = read_table(spark, data_dir, "shipment_revisions").select(*attributes, "last_updated", "is_deleted")
     newest = latest_per_key(revisions, ["tracking_no"], ["last_updated", "revision_id"])
-    parcels = materialize(newest.where(~is_true("is_deleted")).select(attributes))
+    parcels = LookupTable(spark, Lake(spark, data_dir, "parcels").path, "tracking_no")
+    parcels.replace(newest.where(~is_true("is_deleted")).select(attributes))
 
     feed = _Feed(spark, data_dir, "enriched_scans")
     scans = feed.scans("scan_id", "tracking_no").select(*_PLACE, "scan_id", "tracking_no")
-    enriched = feed.drain(scans, sinks.append_enriched(feed.table, parcels, ["tracking_no"]))
+    enriched = feed.drain(scans, sinks.append_enriched(feed.table, parcels))
     return enriched.select(*_PLACE, "scan_id", *attributes)
 
 
@@ -117,8 +118,8 @@ class _Feed:
 
     def scans(self, *fields: str) -> DataFrame:
         """The well-formed scans, with the given fields as further columns."""
-        source = Subscription(archive=self.archive, topics=[SCANS_TOPIC])
-        return decode_scans(source.read_for_decoding(self.spark, self.stream.checkpoint), *fields)
+        source = Subscription(archive=Archive(path=self.archive.path, spread=True), topics=[SCANS_TOPIC])
+        return decode_scans(source.read(self.spark, self.stream.checkpoint), *fields)
 
     def drain(self, rows: DataFrame, sink: Sink, *state: BronzeTable) -> DataFrame:
         """Run until the archive has been read, and return the table. ``state`` are the sink's other tables."""

@@ -17,7 +17,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of a JSON, an Avro and a text stream that ran side by side in one application."""
     lake = Lake(spark, data_dir, "topics")
     files = [JOBS / f"{name}.yaml" for name in ("scans", "sensor_readings", "gateway_logs")]
-    return outcome_table(spark, run_job_files(spark, files, lake.variables, drain=True)).drop("message")
+    outcomes = outcome_table(spark, run_job_files(spark, files, lake.variables, drain=True))
+    return outcomes.select("job_name", "outcome", "rows_written", "table_rows")
 
 
 def stream_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +76,11 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return RunLedger(spark, job.ledger_path).read().select("run_no", "rows_written")
 
 
-def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offsets, rows, duration and backlog per micro-batch and partition of the scans stream on its 30 s trigger."""
-    return _run_on_trigger(spark, data_dir).progress.read()
-
-
 def stream_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scans landed by a stream that ran on its 30-second trigger and was stopped once it had caught up."""
-    return _run_on_trigger(spark, data_dir).destination.read().drop(INGESTED_AT)
+    run = StreamRun(spark, Lake(spark, data_dir, "logged_scans").job(JOBS / "logged_scans.yaml"))
+    run.catch_up()
+    return run.destination.read().drop(INGESTED_AT)
 
 
 def _landed(spark: SparkSession, data_dir: str, job_name: str) -> DataFrame:
@@ -92,14 +90,6 @@ def _landed(spark: SparkSession, data_dir: str, job_name: str) -> DataFrame:
     return lake.read(job)
 
 
-def _run_on_trigger(spark: SparkSession, data_dir: str) -> StreamRun:
-    run = StreamRun(spark, Lake(spark, data_dir, "logged_scans").job(JOBS / "logged_scans.yaml"))
-    query = run.start()
-    run.progress.stop_when_caught_up(query)
-    run.finish(query)
-    return run
-
-
 def _destinations(lake: Lake, job: StreamJob) -> DataFrame:
     position = ["msg_partition", "msg_offset"]
     dead_letters = BronzeTable(lake.spark, job.dead_letters.path).read()

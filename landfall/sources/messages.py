@@ -24,8 +24,6 @@ PARTITION = ["topic", "msg_partition"]
 POSITION = [*PARTITION, "msg_offset"]
 # Kafka's stand-in offset for "the end of the partition".
 _LATEST = -1
-_SPLIT_BYTES = 32 * 1024 * 1024
-_LEAST_TASK_BYTES = 256 * 1024
 
 
 class Broker(Settings):
@@ -37,10 +35,14 @@ class Broker(Settings):
 
 
 class Archive(Settings):
-    """A Parquet file, or a folder in which such files arrive. It may be partitioned, for example by topic."""
+    """A Parquet file, or a folder in which such files arrive. It may be partitioned, for example by topic.
+
+    ``spread`` shuffles each micro-batch over all cores before it is decoded, which pays where few files arrive at once.
+    """
 
     path: str
     max_files_per_trigger: PositiveInt | None = None
+    spread: bool = False
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records of all topics, as a stream of files."""
@@ -94,16 +96,13 @@ class Subscription(Settings):
         if self.kafka:
             return from_kafka_columns(spark.readStream.format("kafka").options(**self.kafka_options()).load())
         records = self._subscribed(self.archive.stream(spark))
+        if self.archive.spread:
+            records = records.repartition(spark.sparkContext.defaultParallelism)
         if (starts := self._saved_starts(spark, checkpoint)) is None:
             return records
         start = F.col("start_offset")
         return records.join(starts, PARTITION, "left").where(start.isNull() | (F.col("msg_offset") >= start))
 
-    def read_for_decoding(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The same stream, on all cores. For a broker, its ``minPartitions`` option does that without a shuffle."""
-        records = self.read(spark, checkpoint)
-        return on_all_cores(records, self.archive.path) if self.archive else records
-
     def archived(self, spark: SparkSession) -> DataFrame:
         """The subscribed records that the archive holds now, as a batch."""
         return self._subscribed(spark.read.schema(RECORD_SCHEMA).parquet(escape_glob(self.archive.path)))
@@ -158,17 +157,6 @@ class Subscription(Settings):
         return records.where(F.col("topic").rlike(rf"\A(?:{self.topic_pattern})\z"))
 
 
-def on_all_cores(records: DataFrame, path: str) -> DataFrame:
-    """Spread the records of a path whose files are too few and too small to give each core a split of its own.
-
-    Parsing a message costs many times more than shuffling it. Any larger input is left as it is.
-    """
-    spark = records.sparkSession
-    files, size = Location(spark, path).files_and_bytes()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-    return records.repartition(tasks) if max(files, size // _SPLIT_BYTES) < tasks else records
-
-
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of an archived record."""
     return records.select(

@@ -48,10 +48,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._hadoop_path).isDirectory()
 
-    def files_and_bytes(self) -> tuple[int, int]:
-        """The number of files at or under this path, and their total size."""
-        summary = self._fs.getContentSummary(self._hadoop_path)
-        return summary.getFileCount(), summary.getLength()
+    def total_bytes(self) -> int:
+        """The size of the files at or under this path."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
 
     def overlaps(self, other: "Location") -> bool:
         """Whether the two paths are equal or one lies inside the other."""
@@ -61,8 +60,12 @@ class Location:
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, relative to this folder and sorted."""
         folder = f"{self.path.rstrip('/')}/"
-        found = self._fs.globStatus(self._to_hadoop_path(escape_glob(folder) + pattern))
-        return sorted(status.getPath().toString().removeprefix(folder) for status in found or ())
+        return sorted(status.getPath().toString().removeprefix(folder) for status in self._matches(pattern))
+
+    def last(self, pattern: str) -> str | None:
+        """The last name in this folder that matches, if any. The others are not fetched from the JVM."""
+        found = self._matches(pattern)
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def open(self) -> closing:
         """The file as a Java input stream, for use in a ``with`` block."""
@@ -92,6 +95,23 @@ class Location:
         _own_folders.add(folder.path)
         return folder
 
+    def move_own(self, target: "Location", *holding: str) -> None:
+        """Rename a folder that this process made, with the named ones that it moved into it, to a path that is free."""
+        self._require_own()
+        self._fs.mkdirs(target._hadoop_path.getParent())
+        moved = not target.exists() and self._fs.rename(self._hadoop_path, target._hadoop_path)
+        # If another job took the path in between, the folder has been moved into it instead.
+        if not moved or (target / self.name).exists():
+            raise StorageError(f"{target.path} was written by another job; a table takes one writer at a time")
+        for old, new in [(self, target), *((self / name, target / name) for name in holding)]:
+            if old.was_made_here():
+                _own_folders.remove(old.path)
+                _own_folders.add(new.path)
+
+    def was_made_here(self) -> bool:
+        """Whether this very folder is one that this process made with ``new_folder``."""
+        return self.path in _own_folders
+
     def is_own(self) -> bool:
         """Whether this is, or lies inside, a folder that this process made with ``new_folder``."""
         steps = self.path.split("/")
@@ -110,6 +130,10 @@ class Location:
         self._require_own()
         self._fs.deleteOnExit(self._hadoop_path)
 
+    def _matches(self, pattern: str):
+        """Hadoop's file statuses, which it sorts by path."""
+        return self._fs.globStatus(self._to_hadoop_path(f"{escape_glob(self.path.rstrip('/'))}/{pattern}")) or ()
+
     def _require_own(self) -> None:
         if not self.is_own():
             raise StorageError(f"refusing to remove {self.path}, which this process did not make")

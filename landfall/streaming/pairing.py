@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from landfall.operators.time_joins import NearInTime
 from landfall.streaming.sinks import EVENT_DATE
-from landfall.tables.bronze import BronzeTable, Step, values_of
+from landfall.tables.bronze import BronzeTable
+from landfall.tables.loads import LOAD_COLUMN, Step
 from landfall.tables.merge import insert_absent
 
 
@@ -42,10 +43,10 @@ class StreamPairing:
         if self.pairs.has_applied(step):
             return
         insert_absent(self.seen, batch.distinct(), batch.columns, step=step)
-        new_parts = self.seen.last_step(step.writer).load.parts
-        new = self.seen.read_parts(new_parts)
-        if earlier_parts := set(self.seen.live_parts()) - set(new_parts):
-            earlier = self.seen.read_parts(sorted(earlier_parts)).where(self._is_near(new_parts))
+        version = self.seen.last_step(step.writer).version
+        new = self.seen.written_by([version]).drop(LOAD_COLUMN)
+        if version:
+            earlier = self.seen.read(version - 1).where(self._is_near(new))
             found = self._join(new, earlier.union(new)).union(self._join(earlier, new))
         else:
             found = self._join(new, new)
@@ -54,8 +55,8 @@ class StreamPairing:
     def _join(self, lefts: DataFrame, rights: DataFrame) -> DataFrame:
         return self.rule.join(lefts.select("left.*"), rights.select("right.*"))
 
-    def _is_near(self, parts: list[str]) -> Column:
-        """A condition that prunes the scan to the dates on which rows of these parts can have partners."""
+    def _is_near(self, rows: DataFrame) -> Column:
+        """A condition that prunes the scan to the dates on which these rows can have partners."""
         days = math.ceil(self.rule.tolerance / timedelta(days=1))
-        dates = (F.lit(values_of(part)[-1]).cast("date") for part in parts)
-        return F.col(EVENT_DATE).isin([F.date_add(date, shift) for date in dates for shift in range(-days, days + 1)])
+        dates = rows.select(F.unix_date(EVENT_DATE)).distinct().collect()
+        return F.unix_date(EVENT_DATE).isin([date + shift for (date,) in dates for shift in range(-days, days + 1)])

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.frames import empty_frame
 from landfall.functions.times import time_literal, utc_now
 from landfall.sources.messages import PARTITION, Subscription
-from landfall.tables.bronze import BronzeTable, Step
+from landfall.tables.bronze import BronzeTable
+from landfall.tables.loads import Step
 
 _COLUMNS = (
     "batch_id bigint, topic string, msg_partition int, records bigint, first_offset bigint, next_offset bigint, "
@@ -80,10 +81,10 @@ class ProgressLog:
         offset = F.col("msg_offset")
         facts = [batch.select(*PARTITION, offset.alias("landed_offset"), (offset + 1).alias("next_offset"))]
         if previous := self.table.last_step(writer):
-            entries = self.table.read_parts(previous.load.parts)
+            entries = self.table.written_by([previous.version])
             facts.append(entries.select(*PARTITION, "next_offset", "end_offset", "newest_file_us"))
         if self.source.archive:
-            facts.append(self._arrivals(previous.load.notes["newest_file_us"] if previous else None))
+            facts.append(self._arrivals(previous.notes["newest_file_us"] if previous else None))
         union = partial(DataFrame.unionByName, allowMissingColumns=True)
         return reduce(union, facts, empty_frame(self.spark, _FACTS))
 

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from functools import cache
 
 from pydantic import Field, PositiveInt
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.session import runs_on_one_machine, session_settings
+from landfall.session import session_settings
 from landfall.settings import Settings
 from landfall.storage import Location
 from landfall.tables.bronze import Step
@@ -30,7 +30,8 @@ _STATE_SETTINGS = {
 class Streaming(Settings):
     """How a stream runs: a micro-batch every ``trigger`` until stopped, or back to back ``until_drained``.
 
-    Each stream needs a ``checkpoint`` folder of its own. ``state_partitions`` is fixed by the first start.
+    Each stream needs a ``checkpoint`` folder of its own. ``state_partitions``, by default one per core, is fixed
+    by the first start.
     """
 
     checkpoint: str = Field(min_length=1)
@@ -58,16 +59,10 @@ class Streaming(Settings):
 
         trigger = {"availableNow": True} if self.until_drained else {"processingTime": self.trigger}
         query = rows.writeStream.foreachBatch(write).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with session_settings(spark, {**_STATE_SETTINGS, _PARTITIONS: str(self._partitions(spark))}):
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        with session_settings(spark, {**_STATE_SETTINGS, _PARTITIONS: str(partitions)}):
             return query.start()
 
     def run(self, rows: DataFrame, sink: Sink) -> None:
         """Like ``start``, and wait until the stream is stopped or drained."""
         self.start(rows, sink).awaitTermination()
-
-    def _partitions(self, spark: SparkSession) -> int:
-        """State partitions are never coalesced, so on one machine more of them than cores would only cost time."""
-        usual = int(spark.conf.get(_PARTITIONS))
-        if runs_on_one_machine(spark):
-            usual = min(usual, spark.sparkContext.defaultParallelism)
-        return self.state_partitions or usual

@@ -1,7 +1,7 @@
 """Sinks that keep a table current. The table is the state, so no record is ever too late to count.
 
-Those that change stored rows reduce their micro-batch first, and then rewrite only the date partitions that the result
-touches. Their tables are to be partitioned by ``EVENT_DATE``.
+Those that change stored rows reduce their micro-batch first, and then write only the rows that change. Their
+tables are to be partitioned by ``EVENT_DATE``.
 """
 
 from collections.abc import Sequence
@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import is_true
-from landfall.operators.joins import skew_join, with_key_in
+from landfall.operators.joins import without_key_in
 from landfall.operators.ordered import latest_per_key
 from landfall.operators.sessions import find_sessions, merge_sessions
 from landfall.streaming.running import Sink
-from landfall.tables.bronze import BronzeTable, Step
+from landfall.tables.bronze import BronzeTable
 from landfall.tables.compaction import compact
-from landfall.tables.merge import accumulate, merge
+from landfall.tables.loads import Step
+from landfall.tables.lookup import LookupTable
+from landfall.tables.merge import accumulate, upsert
 from landfall.tables.retention import Retention, expire
 from landfall.workspace import staged
 
@@ -48,30 +50,24 @@ def append_to(table: BronzeTable) -> Sink:
     return write
 
 
-def append_enriched(table: BronzeTable, dimension: DataFrame, key: Sequence[str]) -> Sink:
-    """Append each row with the columns of its ``dimension`` row, null without one. The dimension has unique keys.
-
-    The dimension may be far too large to broadcast or to shuffle every few seconds. It is first cut down to the
-    micro-batch's keys, which Spark broadcasts whenever their written size allows.
-    """
+def append_enriched(table: BronzeTable, dimension: LookupTable) -> Sink:
+    """Append each row with the columns of its row in the dimension as that is now, null without one."""
 
     def write(batch: DataFrame, step: Step) -> None:
         if not table.has_applied(step):
             with staged(batch) as (rows, _):
-                table.write(skew_join(rows, with_key_in(dimension, rows, key), key, "left"), step=step)
+                table.write(dimension.look_up(rows), step=step)
 
     return write
 
 
 def keep_latest(table: BronzeTable, key: Sequence[str], time: str, tie_break: Sequence[str]) -> Sink:
     """One row per key: the one with the greatest time, then tie-break columns. A late, older row changes nothing."""
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, key, [time, *tie_break])
+    order = [time, *tie_break]
 
     def write(batch: DataFrame, step: Step) -> None:
         rows = batch.dropna(subset=[*key, time]).withColumn(EVENT_DATE, F.to_date(time))
-        accumulate(table, rows, key, latest, step=step)
+        upsert(table, latest_per_key(rows, key, order), key, order=order, step=step)
 
     return write
 
@@ -101,13 +97,17 @@ def track_sessions(table: BronzeTable, key: str, time: str, gap: timedelta) -> S
         )
         first_day = spans.agg(F.min(F.to_date("reach_from"))).first()[0]
         recent = stored.where(F.col(EVENT_DATE) >= F.lit(first_day))
-        return recent.join(spans, key).where("last_ts >= reach_from AND first_ts <= reach_to")
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        sessions = merge_sessions(stored.drop(EVENT_DATE).unionByName(incoming), key, gap)
-        return sessions.withColumn(EVENT_DATE, F.to_date("last_ts"))
+        return recent.join(spans, key).where("last_ts >= reach_from AND first_ts <= reach_to").select(incoming.columns)
 
     def write(batch: DataFrame, step: Step) -> None:
-        merge(table, find_sessions(batch, key, time, gap), affected=within_reach, combine=combine, step=step)
+        if table.has_applied(step):
+            return
+        with staged(find_sessions(batch, key, time, gap)) as (incoming, _):
+            near = within_reach(table.read(), incoming) if table.exists() else incoming.limit(0)
+            merged = merge_sessions(near.unionByName(incoming), key, gap)
+            absorbed = without_key_in(near, merged, [key, "first_ts"], unique=True).withColumn("gone", F.lit(True))
+            changes = merged.unionByName(absorbed, allowMissingColumns=True)
+            changes = changes.withColumn(EVENT_DATE, F.to_date("last_ts"))
+            upsert(table, changes, [key, "first_ts"], deleted=F.col("gone"), drop=["gone"], step=step)
 
     return write

@@ -1,106 +1,42 @@
 """Bronze tables on plain files.
 
 Spark's file writers are not atomic, and their overwrite destroys the old rows first. So every load is an ordinary
-``DataFrame.write`` into a folder of its own, and counts only once a small marker has been written after it::
+``DataFrame.write`` into a hidden folder, and one rename of that folder commits it together with its marker::
 
-    <table>/_load=00000003-<attempt>/ship_date=2025-03-01/part-*.parquet
-    <table>/_loads/00000003.json
+    <table>/generation-00000002/_load=00000003/_kind=append/ship_date=2025-03-01/part-*.parquet
+    <table>/generation-00000002/_load=00000003/_marker/load.json
 
-A *part* is one load's folder for one partition. A marker names the parts that its load adds and the earlier parts
-that it retires; the table is the parts that nothing has retired. A crash leaves at most a folder that nobody reads.
+A *generation* is an ordinary partitioned folder, to which each append adds a partition. An overwrite starts a new
+one, and the table is the newest. A crash leaves at most a hidden folder that nobody reads.
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from bisect import bisect_right
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, replace
 from datetime import datetime
-from typing import Any, NamedTuple
-from urllib.parse import unquote
+from functools import reduce
+from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from landfall.errors import SchemaMismatchError, TableExistsError, UnreadableTableError
+from landfall.errors import SchemaMismatchError, StorageError, TableExistsError, UnreadableTableError
 from landfall.frames import empty_frame
 from landfall.functions.columns import aliased, all_named
 from landfall.functions.times import utc_now
-from landfall.session import session_settings
-from landfall.storage import Journal, Location, escape_glob
+from landfall.storage import Location, escape_glob
 from landfall.tables.formats import FILE_FORMATS
+from landfall.tables.loads import DELETED_COLUMN, KIND_COLUMN, LOAD_COLUMN, REWRITES, AppliedStep, Kind, Load, Step
 from landfall.tables.schemas import schema_after_load
 
-LOAD_COLUMN = "_load"
 WRITE_MODES = ("append", "overwrite", "ignore", "errorifexists")
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_MARKERS_PER_LISTING = 100
-_PARTITIONED_WRITE_SETTINGS = {
-    # Without this, a rebalance would send a hot partition to a single task.
-    "spark.sql.adaptive.enabled": "true",
-    # Creating a file costs far more than its few rows do, so even a small load's partitions are written side by side.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
-
-
-class Step(NamedTuple):
-    """A numbered piece of one writer's work, such as a run or a micro-batch. A table takes each step once."""
-
-    writer: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Load:
-    """The marker of one load."""
-
-    version: int
-    file_format: str
-    partition_by: list[str]
-    schema_json: str
-    rows: int = 0
-    parts: list[str] = field(default_factory=list)
-    retires: list[str] = field(default_factory=list)
-    # The earlier parts that stay live. Where this is known, readers need no earlier marker.
-    keeps: list[str] | None = None
-    changes_rows: bool = True
-    written_at: str = ""
-    # Per writer, its last step's number and the version that step made.
-    steps: dict[str, list[int]] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self.schema_json))
-
-
-class AppliedStep(NamedTuple):
-    """A step's number, and the load that it made."""
-
-    number: int
-    load: Load
-
-
-def load_folder_of(part: str) -> str:
-    """The folder of the load that a part belongs to."""
-    return part.partition("/")[0]
-
-
-def version_of(part: str) -> int:
-    """The version that a part, or a load's folder, was written for."""
-    return int(part.removeprefix(f"{LOAD_COLUMN}=").partition("-")[0])
-
-
-def load_version() -> Column:
-    """The version that wrote each row of ``read_parts``."""
-    return F.substring_index(LOAD_COLUMN, "-", 1).cast("long")
-
-
-def values_of(part: str) -> tuple[str | None, ...]:
-    """A part's load id and partition values, as text."""
-    values = (folder.partition("=")[2] for folder in part.split("/"))
-    return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
+STAGING_PREFIX = "_staging-"
+_GENERATION_PREFIX = "generation-"
+_STAGED_ROWS = "rows"
+_MARKER = "_marker/load.json"
 
 
 class BronzeTable:
@@ -128,93 +64,85 @@ class BronzeTable:
         self.rebalance = rebalance
         self._file_format = file_format
         self._partition_by = None if partition_by is None else list(partition_by)
-        self._markers = Journal(self.location / "_loads")
+        self._latest: Load | None = None
 
     def latest(self) -> Load | None:
-        """The newest finished load, or ``None`` if the table is absent. Anything else at the path is an error."""
-        if count := len(self._markers):
-            return self.load(count - 1)
-        for name in self.location.glob("*"):
-            later_load = name.startswith(f"{LOAD_COLUMN}=") and version_of(name) > 0
-            if later_load or not name.startswith(("_", ".")):
-                raise UnreadableTableError(f"{self.location.path} holds {name}, but no record of a finished load")
+        """The newest load, or ``None`` if the table is absent. Anything else at the path is an error."""
+        if self._latest and self._is_newest(self._latest):
+            return self._latest
+        if generations := self.generations():
+            newest = self.generation_folder(generations[-1]).last(f"{LOAD_COLUMN}=*")
+            self._latest = self.load(int(newest.partition("=")[2]) if newest else generations[-1])
+            return self._latest
+        if foreign := self.location.last("[^_.]*"):
+            raise UnreadableTableError(f"{self.location.path} holds {foreign}, but no bronze table")
         return None
 
     def exists(self) -> bool:
         return self.latest() is not None
 
     def current(self) -> Load:
-        """The newest finished load of a table that has to exist."""
+        """The newest load of a table that has to exist."""
         if (latest := self.latest()) is None:
             raise UnreadableTableError(f"there is no table at {self.location.path}")
         return latest
 
     def load(self, version: int) -> Load:
         """The marker of the load that made a version. Versions count from 0."""
+        ((_, folder),) = self._load_folders([version])
         try:
-            return Load(**self._markers.get(version))
+            return Load(**json.loads((folder / _MARKER).read_text()))
         except (Py4JJavaError, TypeError, ValueError) as error:
             raise UnreadableTableError(f"version {version} of {self.location.path} cannot be read") from error
 
-    def history(self, version: int | None = None) -> Iterator[Load]:
-        """The loads up to a version, newest first."""
-        newest = len(self._markers) - 1 if version is None else version
-        return map(self.load, range(newest, -1, -1))
+    def history(self, versions: Iterable[int] | None = None) -> DataFrame:
+        """``version``, ``kind``, ``rows`` and ``written_at`` of the given loads, or of all that are in storage."""
+        everything = [f"{escape_glob(self.location.path)}/{_GENERATION_PREFIX}*/{LOAD_COLUMN}=*"]
+        folders = everything if versions is None else [escape_glob(at.path) for _, at in self._load_folders(versions)]
+        columns = "version bigint, kind string, rows bigint, written_at timestamp_ntz"
+        return self.spark.read.schema(columns).json([f"{folder}/{_MARKER}" for folder in folders], mode="FAILFAST")
+
+    def generations(self) -> list[int]:
+        """The first versions of the generations that are in storage, oldest first."""
+        return [int(name.removeprefix(_GENERATION_PREFIX)) for name in self.location.glob(f"{_GENERATION_PREFIX}*")]
+
+    def generation_folder(self, generation: int) -> Location:
+        return self.location / f"{_GENERATION_PREFIX}{generation:08d}"
 
     def last_step(self, writer: str) -> AppliedStep | None:
         """The newest step that the table has taken from a writer, if any."""
         latest = self.latest()
-        if latest is None or writer not in latest.steps:
-            return None
-        number, version = latest.steps[writer]
-        return AppliedStep(number, self.load(version))
+        return AppliedStep(*latest.steps[writer]) if latest and writer in latest.steps else None
 
     def has_applied(self, step: Step | None) -> bool:
         """Whether the table has taken this step or a later one of its writer."""
         last = self.last_step(step.writer) if step else None
         return last is not None and last.number >= step.number
 
-    def live_parts(self, version: int | None = None) -> list[str]:
-        """The parts that make up the table, now or at an earlier version."""
-        live, retired = [], set()
-        for load in self.history(version):
-            live += (part for part in [*load.parts, *(load.keeps or [])] if part not in retired)
-            if load.keeps is not None:
-                break
-            retired.update(load.retires)
-        return live
-
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as it was at an earlier version that has not expired."""
-        return self.read_parts(self.live_parts(version), version).drop(LOAD_COLUMN)
-
-    def read_parts(self, parts: Iterable[str], version: int | None = None) -> DataFrame:
-        """The rows of some parts, with the id of the load that wrote each."""
-        layout = self.current() if version is None else self.load(version)
-        schema = StructType([*layout.schema, StructField(LOAD_COLUMN, StringType())])
-        if not (paths := self.paths_of(parts)):
-            return empty_frame(self.spark, schema)
-        provider, options = FILE_FORMATS[layout.file_format]
-        reader = self.spark.read.format(provider).schema(schema).options(basePath=self.location.path, **options)
-        return reader.load(paths).select(all_named(schema.names))
-
-    def paths_of(self, parts: Iterable[str]) -> list[str]:
-        """What to give a Spark reader so that it finds exactly these parts."""
-        return [escape_glob(f"{self.location.path}/{folder}") for folder in self.folders_of(parts)]
-
-    def folders_of(self, parts: Iterable[str]) -> list[str]:
-        """Folders that hold exactly these parts. A recent load that is wanted whole is named by its own folder."""
-        by_load = defaultdict(list)
-        for part in parts:
-            by_load[load_folder_of(part)].append(part)
-        # Spark lists the parts of older loads faster than their markers could be read one by one.
-        first_recent = len(self._markers) - _MARKERS_PER_LISTING
-        folders = []
-        for folder, wanted in by_load.items():
-            version = version_of(folder)
-            is_whole = len(wanted) > 1 and version >= first_recent and len(wanted) == len(self.load(version).parts)
-            folders += [folder] if is_whole else wanted
-        return folders
+        load = self.current() if version is None else self.load(version)
+        stored = self.stored_rows(load)
+        if not load.changes:
+            return stored.drop(LOAD_COLUMN)
+        query = load.select_sql("\0").replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(query.replace("FROM \0", "FROM {stored}"), stored=stored)
+
+    def count(self) -> int:
+        """The number of rows, from the marker where that has it."""
+        known = self.current().table_rows
+        return self.read().count() if known is None else known
+
+    def stored_rows(self, load: Load) -> DataFrame:
+        """The rows that were live after a load, with the version that wrote each. Pending changes are not applied."""
+        rows = self._scan(load, load.generation, [self.generation_folder(load.generation)])
+        return rows.where(f"{LOAD_COLUMN} <= {load.version} AND {load.is_live}")
+
+    def written_by(self, versions: Iterable[int]) -> DataFrame:
+        """The rows that some loads wrote, with the version of each. No other folder is listed."""
+        layout, by_generation = self.current(), groupby(self._load_folders(versions), key=lambda pair: pair[0])
+        scans = (self._scan(layout, generation, [at for _, at in pairs]) for generation, pairs in by_generation)
+        return reduce(DataFrame.union, scans, empty_frame(self.spark, layout.stored_schema)).drop(DELETED_COLUMN)
 
     def write(
         self,
@@ -232,10 +160,14 @@ class BronzeTable:
             return None
         if mode == "errorifexists" and self.exists():
             raise TableExistsError(f"there is already a table at {self.location.path}")
-        load = self.stage(rows, measures)
-        if mode == "overwrite":
-            load = replace(load, retires=self.live_parts(), keeps=[])
-        return self.publish(load, step=step, at=at)
+        if mode != "overwrite":
+            self.fold()
+        return self.publish(self.stage(rows, measures), mode if mode == "overwrite" else "append", step=step, at=at)
+
+    def fold(self) -> None:
+        """If upserts have left changes pending, write the table anew with them applied."""
+        if (latest := self.latest()) and latest.changes:
+            self.publish(self.stage(self.read()), "fold")
 
     def declare(self, schema: StructType) -> None:
         """Create the table empty, or check and extend its columns, ahead of the first rows."""
@@ -244,48 +176,88 @@ class BronzeTable:
             self.publish(load)
 
     def stage(self, rows: DataFrame, measures: Mapping[str, Column] | None = None, *, arrange: bool = True) -> Load:
-        """Write rows into a new load folder, which stays invisible until it is published.
+        """Write rows into a hidden folder, where they stay until the load is published.
 
         ``measures`` are aggregates, taken during the write, that become the load's notes. Turn ``arrange`` off for
         rows that are already spread over tasks as they should be written.
         """
-        load = self._next_load(rows.schema)
-        rows = rows.to(load.schema)
+        load = self._next_load(StructType([field for field in rows.schema if field.name != DELETED_COLUMN]))
+        rows = rows.to(StructType([*load.schema, *(field for field in rows.schema if field.name == DELETED_COLUMN)]))
         if load.partition_by and arrange and self.rebalance:
             rows = rows.hint("rebalance", *all_named(load.partition_by))
         observation = Observation()
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *aliased(measures or {}))
 
-        folder = self.location.new_folder(f"{LOAD_COLUMN}={load.version:08d}")
         provider, options = FILE_FORMATS[load.file_format]
-        with session_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if load.partition_by else {}):
-            rows.write.format(provider).options(**options).partitionBy(*load.partition_by).save(folder.path)
-
+        writer = rows.write.format(provider).options(**options).partitionBy(*load.partition_by)
+        folder = self.location / load.staged_in / _STAGED_ROWS
+        writer.save(folder.path)
         notes = dict(observation.get)
         if not (row_count := notes.pop("rows")):
             folder.remove_own()
-        parts = self.location.glob(folder.name + "/*=*" * len(load.partition_by))
-        return replace(load, rows=row_count, notes=notes, parts=parts)
-
-    def publish(self, load: Load, *, step: Step | None = None, at: datetime | None = None) -> Load:
-        """Make a staged load count. Fails if another load was published since it was staged."""
-        if load.keeps is None and load.version % _MARKERS_PER_LISTING == 0:
-            load = replace(load, keeps=sorted(set(self.live_parts()) - set(load.retires)))
-        steps = {**load.steps, step.writer: [step.number, load.version]} if step else load.steps
-        load = replace(load, steps=steps, written_at=(at or utc_now()).isoformat())
-        self._markers.add(load.version, asdict(load))
+        return replace(load, rows=row_count, notes=notes)
+
+    def publish(
+        self,
+        load: Load,
+        kind: Kind = "append",
+        *,
+        hides: str | None = None,
+        step: Step | None = None,
+        at: datetime | None = None,
+    ) -> Load:
+        """Commit a staged load. Fails if another load was published since it was staged.
+
+        ``hides`` is a SQL condition on the load and partition columns, for the earlier folders that the load replaces.
+        """
+        load = _completed(load, kind, hides, step, at or utc_now())
+        latest = self.latest()
+        if load.version != (latest.version + 1 if latest else 0):
+            raise StorageError(f"{self.location.path} was written by another job; a table takes one writer at a time")
+        staged, generation = self.location / load.staged_in, self.generation_folder(load.generation)
+        (staged / _MARKER).write_text(json.dumps(asdict(load)))
+        if (staged / _STAGED_ROWS).exists():
+            (staged / _STAGED_ROWS).move_own(staged / f"{KIND_COLUMN}={kind}")
+        if load.generation == load.version:
+            around = self.location.new_folder(f"{STAGING_PREFIX}{load.version:08d}")
+            staged.move_own(around / _load_name(load.version))
+            around.move_own(generation, _load_name(load.version))
+        else:
+            staged.move_own(generation / _load_name(load.version))
+        self._latest = load
         return load
 
+    def _is_newest(self, load: Load) -> bool:
+        """Three probes, so that a stream's commits cost the same however long it has run."""
+        generation = self.generation_folder(load.generation)
+        successors = (generation / _load_name(load.version + 1), self.generation_folder(load.version + 1))
+        return (generation / _load_name(load.version)).exists() and not any(map(Location.exists, successors))
+
+    def _load_folders(self, versions: Iterable[int]) -> list[tuple[int, Location]]:
+        """Each version's generation and folder."""
+        generations = [0, *self.generations()]
+        located = ((generations[bisect_right(generations, version) - 1], version) for version in versions)
+        return [(first, self.generation_folder(first) / _load_name(version)) for first, version in located]
+
+    def _scan(self, layout: Load, generation: int, folders: Sequence[Location]) -> DataFrame:
+        provider, options = FILE_FORMATS[layout.file_format]
+        schema, base = layout.stored_schema, self.generation_folder(generation).path
+        reader = self.spark.read.format(provider).schema(schema).options(basePath=base, **options)
+        return reader.load([escape_glob(folder.path) for folder in folders]).select(all_named(schema.names))
+
     def _next_load(self, offered: StructType) -> Load:
         if (latest := self.latest()) is None:
             schema = schema_after_load(None, offered, evolve=True)
-            return Load(0, self._file_format or "parquet", self._partition_columns(schema), schema.json())
-        if self._file_format not in (None, latest.file_format):
-            raise SchemaMismatchError(f"the table is stored as {latest.file_format}, not {self._file_format}")
-        if self._partition_by is not None and self._partition_columns(latest.schema) != latest.partition_by:
-            raise SchemaMismatchError(f"the table is partitioned by {latest.partition_by}, not {self._partition_by}")
-        schema = schema_after_load(latest.schema, offered, evolve=self.evolve_schema)
-        return Load(latest.version + 1, latest.file_format, latest.partition_by, schema.json(), steps=latest.steps)
+            load = Load(0, self._file_format or "parquet", self._partition_columns(schema), schema.json())
+        else:
+            if self._file_format not in (None, latest.file_format):
+                raise SchemaMismatchError(f"the table is stored as {latest.file_format}, not {self._file_format}")
+            if self._partition_by is not None and self._partition_columns(latest.schema) != latest.partition_by:
+                wanted = self._partition_by
+                raise SchemaMismatchError(f"the table is partitioned by {latest.partition_by}, not {wanted}")
+            schema = schema_after_load(latest.schema, offered, evolve=self.evolve_schema)
+            load = replace(latest, version=latest.version + 1, schema_json=schema.json(), rows=0, notes={})
+        return replace(load, staged_in=self.location.new_folder(f"{STAGING_PREFIX}{load.version:08d}").name)
 
     def _partition_columns(self, schema: StructType) -> list[str]:
         """As the schema spells them, since a database may report its columns in another case than a job names them."""
@@ -293,3 +265,27 @@ class BronzeTable:
         if absent := [name for name in self._partition_by or () if name.lower() not in spelling]:
             raise SchemaMismatchError(f"partition column {', '.join(absent)} is not among {', '.join(schema.names)}")
         return [spelling[name.lower()] for name in self._partition_by or ()]
+
+
+def _load_name(version: int) -> str:
+    return f"{LOAD_COLUMN}={version:08d}"
+
+
+def _completed(load: Load, kind: Kind, hides: str | None, step: Step | None, at: datetime) -> Load:
+    """A staged load's marker, which still describes the table before it, brought up to date."""
+    load = replace(load, kind=kind, written_at=at.isoformat())
+    if kind in ("overwrite", "fold"):
+        load = replace(load, generation=load.version, hidden=[], changes=None, table_rows=load.rows)
+    elif kind != "compaction":
+        is_known = kind == "append" and load.table_rows is not None
+        load = replace(load, table_rows=load.table_rows + load.rows if is_known else None)
+    if kind not in REWRITES:
+        load = replace(load, last_change=load.version)
+    if kind != "append":
+        load = replace(load, last_non_append=load.version)
+    if hides:
+        load = replace(load, hidden=[*load.hidden, f"{LOAD_COLUMN} < {load.version} AND {hides}"])
+    if step:
+        applied = AppliedStep(step.number, load.version, load.rows, load.notes)
+        load = replace(load, steps={**load.steps, step.writer: applied})
+    return load

@@ -1,79 +1,71 @@
-"""Catalog names and tags for bronze tables."""
+"""Catalog names and tags for bronze tables.
+
+A name is a view over an external table of the current generation's files. That table finds its partitions by itself,
+so an append needs no change to the catalog, and anything else switches the view in a single statement.
+"""
 
 import hashlib
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from landfall.functions.columns import quoted
+from landfall.frames import small_frame
+from landfall.functions.columns import quoted, sql_text
 from landfall.session import session_settings
-from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, values_of
+from landfall.storage import escape_glob
+from landfall.tables.bronze import BronzeTable
 from landfall.tables.formats import FILE_FORMATS
+from landfall.tables.loads import KIND_COLUMN, LOAD_COLUMN, Load
 
 log = logging.getLogger(__name__)
 
 # Spark reserves property names such as "owner", so tags are stored under a prefix.
 TAG_PREFIX = "tag."
 CHANGE_FEED_PROPERTY = "landfall.changeFeed"
-_PATH_PROPERTY = "landfall.pathDigest"
-_PARTITIONS_PER_STATEMENT = 1000
-# Spark hides the properties that match this setting. Its default is meant for URLs, but also catches "hourly".
-_REDACTION_SETTING = "spark.sql.redaction.options.regex"
-_NARROWED_REDACTION = {"(?i)url": "(?i)url(?!y)"}
-
-
-def sql_text(value: str | None) -> str:
-    """A Spark SQL literal. Braces are escaped too, or Spark would substitute ``${...}`` inside the text."""
-    return "NULL" if value is None else "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
+PATH_PROPERTY = "landfall.path"
+_FILES_SUFFIX = "__files_"
 
 
 def _assignments(values: Mapping[str, str]) -> str:
     return ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in values.items())
 
 
-def _path_digest(table: BronzeTable) -> str:
-    """Identifies a table in its entry's properties, where Spark would hide a path with a word such as "token"."""
-    return hashlib.sha256(table.location.path.encode()).hexdigest()
-
-
-def _partition_clause(part: str, partition_by: Sequence[str]) -> str:
-    """Takes a part, or a line of SHOW PARTITIONS, which has the same form."""
-    values = zip([LOAD_COLUMN, *partition_by], values_of(part), strict=True)
-    return "PARTITION (" + ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in values) + ")"
-
-
 class CatalogEntry:
     """A table name in the session's catalog."""
 
     def __init__(self, spark: SparkSession, table: str, database: str = "default"):
         self.spark = spark
-        self.name = ".".join(quoted(step) for step in [*database.split("."), table])
+        self.name = f"{quoted(database)}.{quoted(table)}"
+        self._state = spark._jsparkSession.sessionState()
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        return self._state.catalog().tableExists(self._identifier(self.name))
 
     def read(self) -> DataFrame:
-        """The rows that show under this name, partition columns last."""
-        return self.spark.table(self.name).drop(LOAD_COLUMN)
+        """The rows that show under this name."""
+        return self.spark.table(self.name)
 
     def properties(self) -> dict[str, str]:
-        """All of the entry's properties, including the prefixed tags."""
-        return dict(self._property_rows().collect())
+        """The entry's properties, including the prefixed tags.
+
+        They come from the entry's metadata, since ``SHOW TBLPROPERTIES`` blanks out whatever looks like a secret.
+        """
+        stored = self.spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(self._metadata().properties())
+        return {key: stored[key] for key in stored if not key.startswith("view.")}
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Add or change properties in one statement."""
         if properties:
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_assignments(properties)})")
+            kind = "VIEW" if self._metadata().viewText().isDefined() else "TABLE"
+            self.spark.sql(f"ALTER {kind} {self.name} SET TBLPROPERTIES ({_assignments(properties)})")
 
     def tags(self) -> DataFrame:
         """The tags as ``tag_key`` and ``tag_value``, without the catalog's own properties."""
-        properties = self._property_rows().where(F.col("key").startswith(TAG_PREFIX))
-        tag_key = F.substr("key", F.lit(len(TAG_PREFIX) + 1))
-        return properties.select(tag_key.alias("tag_key"), F.col("value").alias("tag_value"))
+        properties = self.properties().items()
+        tags = [(key.removeprefix(TAG_PREFIX), value) for key, value in properties if key.startswith(TAG_PREFIX)]
+        return small_frame(self.spark, tags, "tag_key string, tag_value string")
 
     def set_tags(self, tags: Mapping[str, str]) -> None:
         """Add or change tags in one statement. Other tags and properties stay as they are."""
@@ -82,63 +74,63 @@ class CatalogEntry:
     def register(
         self, table: BronzeTable, tags: Mapping[str, str] | None = None, change_feed: bool | None = None
     ) -> bool:
-        """Give the table this name unless the name exists, and bring its columns, partitions and tags up to date.
+        """Give the table this name unless the name exists, and bring its rows, columns and tags up to date.
 
-        The entry is an external table whose partitions are exactly the live parts. A name that already belongs to
-        something else is left alone, and ``False`` is returned.
+        A name that already belongs to something else is left alone, and ``False`` is returned.
         """
+        load = table.current()
+        wanted = {PATH_PROPERTY: table.location.path} | {TAG_PREFIX + key: value for key, value in (tags or {}).items()}
+        if change_feed is not None:
+            wanted[CHANGE_FEED_PROPERTY] = str(change_feed).lower()
+        files = self._files_name(_layout_digest(table, load))
+        # A later load of another kind needs another query, and stays out of sight until that is registered.
+        understood = f"{LOAD_COLUMN} <= {load.last_non_append} OR {KIND_COLUMN} = 'append'"
+        query = load.select_sql(f"(SELECT * FROM {files} WHERE {understood})")
         if not self.exists():
-            self._create(table, {})
+            self._create_files_table(files, table, load)
+            self.spark.sql(f"CREATE VIEW {self.name} TBLPROPERTIES ({_assignments(wanted)}) AS {query}")
+            return True
+
         stored = self.properties()
-        if stored.get(_PATH_PROPERTY) != _path_digest(table):
+        if stored.get(PATH_PROPERTY) != table.location.path:
             log.warning("%s already names another table, so %s was not registered", self.name, table.location.path)
             return False
-        if not self._add_columns(table.current().schema):
-            # A nested type cannot be widened in place. The entry is external, so dropping it removes no file.
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._create(table, stored)
-        self._show_live_parts(table)
-
-        wanted = {TAG_PREFIX + key: value for key, value in (tags or {}).items()}
-        if change_feed is not None:
-            wanted[CHANGE_FEED_PROPERTY] = str(change_feed).lower()
-        self.set_properties({key: value for key, value in wanted.items() if stored.get(key) != value})
-        self.spark.catalog.refreshTable(self.name)
+        self.refresh(table)
+        if (shown := self._metadata().viewText().get()) != query:
+            self._create_files_table(files, table, load)
+            self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
+            if (earlier_files := self._files_name(re.search(rf"{_FILES_SUFFIX}(\w+)` WHERE", shown)[1])) != files:
+                # The table is external, so dropping it removes no file.
+                self.spark.sql(f"DROP TABLE IF EXISTS {earlier_files}")
+        self.set_properties(dict(wanted.items() - stored.items()))
         return True
 
-    def _property_rows(self) -> DataFrame:
-        pattern = self.spark.conf.get(_REDACTION_SETTING)
-        with session_settings(self.spark, {_REDACTION_SETTING: _NARROWED_REDACTION.get(pattern, pattern)}):
-            return self.spark.sql(f"SHOW TBLPROPERTIES {self.name}")
-
-    def _create(self, table: BronzeTable, properties: Mapping[str, str]) -> None:
-        current, path = table.current(), table.location.path
-        provider, options = FILE_FORMATS[current.file_format]
-        partition_by = ", ".join(quoted(name) for name in [LOAD_COLUMN, *current.partition_by])
-        properties = {**properties, _PATH_PROPERTY: _path_digest(table)}
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({current.schema.toDDL()}, {LOAD_COLUMN} STRING) "
-            f"USING {provider} OPTIONS ({_assignments({**options, 'path': path})}) PARTITIONED BY ({partition_by}) "
-            f"TBLPROPERTIES ({_assignments(properties)})"
-        )
-
-    def _add_columns(self, schema: StructType) -> bool:
-        """Add the missing columns. Returns whether the entry then has the table's types."""
-        shown = {field.name.lower(): field.dataType for field in self.spark.table(self.name).schema}
-        if missing := [field for field in schema if field.name.lower() not in shown]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missing).toDDL()})")
-        return all(shown.get(field.name.lower(), field.dataType) == field.dataType for field in schema)
-
-    def _show_live_parts(self, table: BronzeTable) -> None:
-        """Retired parts go first, so that a concurrent reader never sees a row twice."""
-        partition_by = table.current().partition_by
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        shown = {_partition_clause(row.partition, partition_by) for row in listed}
-        live = {_partition_clause(part, partition_by) for part in table.live_parts()}
-        self._alter_partitions("DROP IF EXISTS", ", ", sorted(shown - live))
-        self._alter_partitions("ADD IF NOT EXISTS", " ", sorted(live - shown))
-
-    def _alter_partitions(self, action: str, separator: str, clauses: Sequence[str]) -> None:
-        for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
-            chunk = separator.join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
-            self.spark.sql(f"ALTER TABLE {self.name} {action} {chunk}")
+    def refresh(self, table: BronzeTable) -> None:
+        """Make this session forget its list of the table's files, so that appends show. The catalog is not asked."""
+        files = self._files_name(_layout_digest(table, table.current()))
+        self._state.catalog().invalidateCachedTable(self._identifier(files))
+
+    def _identifier(self, name: str):
+        return self._state.sqlParser().parseTableIdentifier(name)
+
+    def _metadata(self):
+        return self._state.catalog().getTableMetadata(self._identifier(self.name))
+
+    def _files_name(self, digest: str) -> str:
+        return f"{self.name[:-1]}{_FILES_SUFFIX}{digest}`"
+
+    def _create_files_table(self, name: str, table: BronzeTable, load: Load) -> None:
+        provider, options = FILE_FORMATS[load.file_format]
+        options = {**options, "path": escape_glob(table.generation_folder(load.generation).path)}
+        partition_by = ", ".join(map(quoted, [LOAD_COLUMN, KIND_COLUMN, *load.partition_by]))
+        # A table that is created without this setting keeps no partitions in the catalog.
+        with session_settings(self.spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({load.stored_schema.toDDL()}, {KIND_COLUMN} STRING) "
+                f"USING {provider} OPTIONS ({_assignments(options)}) PARTITIONED BY ({partition_by})"
+            )
+
+
+def _layout_digest(table: BronzeTable, load: Load) -> str:
+    layout = table.generation_folder(load.generation).path + load.stored_schema.json()
+    return hashlib.sha256(layout.encode()).hexdigest()[:12]

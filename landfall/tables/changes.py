@@ -1,15 +1,15 @@
 """A bronze table's change feed, and the totals and replicas that are kept current from a feed."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.frames import small_frame
 from landfall.functions.columns import aliased, all_named
 from landfall.operators.extracts import Extracts
-from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, Step, load_version
+from landfall.operators.joins import with_key_in
+from landfall.tables.bronze import BronzeTable
+from landfall.tables.loads import LOAD_COLUMN, REWRITES, Load, Step
 from landfall.tables.merge import upsert
 
 CHANGE_TYPE = "_change_type"
@@ -24,21 +24,18 @@ def table_changes(table: BronzeTable, first: int = 0, last: int | None = None, k
     by ``key`` into inserts, deletes and both images of updates, or without one as deletes of all that it retired and
     inserts of all that it wrote. Compaction changes nothing.
     """
-    last = table.current().version if last is None else last
-    loads = [load for load in map(table.load, range(first, last + 1)) if load.changes_rows]
+    versions = range(first, (table.current().version if last is None else last) + 1)
+    commits = table.history(versions)
+    others = dict(commits.where(F.col("kind") != "append").select("version", "kind").collect())
 
-    appended = table.read_parts(part for load in loads if not load.retires for part in load.parts)
-    changes = appended.withColumns({CHANGE_TYPE: F.lit("insert"), COMMIT_VERSION: load_version()}).drop(LOAD_COLUMN)
-    for load in loads:
-        if load.retires:
-            changes = changes.unionByName(_rewritten(table, load, key))
+    appended = table.written_by(version for version in versions if version not in others)
+    changes = appended.withColumns({CHANGE_TYPE: F.lit("insert"), COMMIT_VERSION: F.col(LOAD_COLUMN)}).drop(LOAD_COLUMN)
+    for version, kind in others.items():
+        if kind not in REWRITES:
+            changes = changes.unionByName(_compared(table, table.load(version), key))
 
-    commits = small_frame(
-        table.spark,
-        [(load.version, datetime.fromisoformat(load.written_at)) for load in loads],
-        f"{COMMIT_VERSION} bigint, {COMMIT_TIME} timestamp_ntz",
-    )
-    return changes.join(commits, COMMIT_VERSION).select(*all_named(changes.columns), COMMIT_TIME)
+    times = commits.select(F.col("version").alias(COMMIT_VERSION), F.col("written_at").alias(COMMIT_TIME))
+    return changes.join(times, COMMIT_VERSION).select(*all_named(changes.columns), COMMIT_TIME)
 
 
 def update_totals(totals: BronzeTable, source: BronzeTable, by: Sequence[str], **sums: Column) -> None:
@@ -61,9 +58,15 @@ def update_totals(totals: BronzeTable, source: BronzeTable, by: Sequence[str], *
     totals.write(rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in figures)), "overwrite", step=read)
 
 
-def _rewritten(table: BronzeTable, load: Load, key: Sequence[str]) -> DataFrame:
-    old = table.read_parts(load.retires).drop(LOAD_COLUMN)
-    new = table.read_parts(load.parts).drop(LOAD_COLUMN)
+def _compared(table: BronzeTable, load: Load, key: Sequence[str]) -> DataFrame:
+    """The changes of a load that did more than append, from the rows that it touched as they were and as they are."""
+    new = table.written_by([load.version])
+    old = table.read(load.version - 1) if load.version else new.limit(0)
+    if load.kind == "replace":
+        old = table.stored_rows(table.load(load.version - 1)).where(load.hidden[-1])
+    elif load.kind == "upsert":
+        old, new = (with_key_in(rows, new, load.pending.key) for rows in (old, table.read(load.version)))
+    old, new = (rows.to(table.current().schema) for rows in (old, new))
     if key:
         both = old.withColumn("_side", F.lit(0)).union(new.withColumn("_side", F.lit(1)))
         feed = Extracts(both, key, "_side", versions=[0, 1]).change_feed().where(F.col("commit_version") == 1)

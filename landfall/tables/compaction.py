@@ -1,95 +1,95 @@
-"""Rewriting the small files that frequent appends leave behind."""
+"""Rewriting the small files that frequent appends and upserts leave behind."""
 
-import math
 from collections import defaultdict
-from dataclasses import replace
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.errors import StorageError
-from landfall.frames import empty_frame
 from landfall.functions.columns import all_named
+from landfall.operators.ordered import latest_per_key
 from landfall.session import session_settings
-from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, values_of
+from landfall.tables.bronze import BronzeTable
+from landfall.tables.listing import FILE, live_files
+from landfall.tables.loads import LOAD_COLUMN, Load, any_holds, in_partitions, partition_key
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _SPLITS_PER_FILE = 4
 _SCANS_PER_LOAD = 64
 
 
-class _Fragments(NamedTuple):
-    """The parts of one partition that have small files, and the number of files that would hold them."""
-
-    parts: list[str]
-    target_files: int
-
-
 def compact(table: BronzeTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite each partition's small files into files of about ``target_bytes``. Returns the rows that they hold.
 
-    No row changes. The old files are retired only after the new ones are known to hold as many rows.
+    No row changes. The old files are retired only after the new ones are known to hold as many rows. Of a table with
+    pending changes, only those are rewritten.
     """
-    partitions = _fragmented_partitions(table, target_bytes)
-    small = [partition for partition in partitions if partition.target_files == 1]
+    load = table.current()
+    if load.pending:
+        return _collapse_changes(table, load)
+    stored, partitions = table.stored_rows(load), _fragmented_partitions(table, target_bytes)
+    rows = 0
+
+    # Partitions that fit in one file each may number thousands, so they share one scan and a shuffle.
+    if small := [partition for partition in partitions if partition.target_files == 1]:
+        fragments = stored.where(_folders_of(load, small))
+        arranged = fragments.repartition(len(small), *all_named(load.partition_by))
+        rows += _replace(table, _folders_of(load, small), arranged, fragments.count())
+
+    # A larger partition gets a scan of its own, whose splits are shared out among its new files without a shuffle.
     large = [partition for partition in partitions if partition.target_files > 1]
-    rows = _rewrite_together(table, small) if small else 0
-    for start in range(0, len(large), _SCANS_PER_LOAD):
-        rows += _rewrite_each(table, large[start : start + _SCANS_PER_LOAD], target_bytes)
-    return rows
-
-
-def list_files(table: BronzeTable) -> DataFrame:
-    """The live files with their ``path``, their ``length`` and the ``part`` that they lie in. No file is opened."""
-    if not (paths := table.paths_of(table.live_parts())):
-        return empty_frame(table.spark, "path string, length bigint, part string")
-    files = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    inside_table = F.substr("path", F.length(F.lit(f"{table.location.path}/")) + 1)
-    return files.select("path", "length", F.regexp_extract(inside_table, "(?s)(.*)/", 1).alias("part"))
-
-
-def _fragmented_partitions(table: BronzeTable, target_bytes: int) -> list[_Fragments]:
-    """Per partition, the parts whose files average under half the target, if fewer files would hold them."""
-    sizes = list_files(table).groupBy("part").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-    by_partition = defaultdict(list)
-    for size in sizes.where(F.col("bytes") / F.col("files") < target_bytes / 2).collect():
-        by_partition[values_of(size.part)[1:]].append(size)
-    partitions = []
-    for part_sizes in by_partition.values():
-        target_files = math.ceil(sum(size.bytes for size in part_sizes) / target_bytes)
-        if sum(size.files for size in part_sizes) > target_files:
-            partitions.append(_Fragments([size.part for size in part_sizes], target_files))
-    return partitions
-
-
-def _rewrite_together(table: BronzeTable, partitions: list[_Fragments]) -> int:
-    """Partitions that fit in one file each may number thousands, so they share one scan and a shuffle."""
-    parts = _parts_of(partitions)
-    rows = table.read_parts(parts).repartition(len(partitions), *all_named(table.current().partition_by))
-    return _replace_parts(table, parts, rows)
-
-
-def _rewrite_each(table: BronzeTable, partitions: list[_Fragments], target_bytes: int) -> int:
-    """A larger partition gets a scan of its own, whose splits are shared out among its new files without a shuffle."""
-    scans = (table.read_parts(partition.parts).coalesce(partition.target_files) for partition in partitions)
     settings = {
         "spark.sql.files.maxPartitionBytes": str(target_bytes // _SPLITS_PER_FILE),
         # A task holds one partition, so its rows need not be sorted by partition.
         "spark.sql.maxConcurrentOutputFileWriters": "2",
     }
-    with session_settings(table.spark, settings):
-        return _replace_parts(table, _parts_of(partitions), reduce(DataFrame.union, scans))
-
-
-def _parts_of(partitions: list[_Fragments]) -> list[str]:
-    return sorted(part for partition in partitions for part in partition.parts)
+    for start in range(0, len(large), _SCANS_PER_LOAD):
+        some = large[start : start + _SCANS_PER_LOAD]
+        scans = (stored.where(_folders_of(load, [partition])).coalesce(partition.target_files) for partition in some)
+        folders = _folders_of(load, some)
+        with session_settings(table.spark, settings):
+            rows += _replace(table, folders, reduce(DataFrame.union, scans), stored.where(folders).count())
+    return rows
 
 
-def _replace_parts(table: BronzeTable, parts: list[str], rows: DataFrame) -> int:
-    expected = table.read_parts(parts).count()
+def _fragmented_partitions(table: BronzeTable, target_bytes: int) -> list[Row]:
+    """The partitions whose small folders, with files that average under half the target, would fit in fewer files."""
+    partition = F.expr(partition_key(table.current().partition_by)).alias("partition")
+    sizes = F.count("*").alias("files"), F.sum(f"{FILE}.length").alias("bytes")
+    folders = live_files(table).groupBy(partition, LOAD_COLUMN).agg(*sizes)
+    is_small, load = F.col("bytes") / F.col("files") < target_bytes / 2, F.col(LOAD_COLUMN)
+    partitions = folders.groupBy("partition").agg(
+        F.sum(F.when(is_small, F.col("files"))).alias("files"),
+        F.ceil(F.sum(F.when(is_small, F.col("bytes"))) / target_bytes).alias("target_files"),
+        F.min(F.when(is_small, load)).alias("first_load"),
+        F.array_sort(F.collect_list(F.when(~is_small, load))).alias("large_loads"),
+    )
+    later_large_loads = F.filter("large_loads", lambda number: number > F.col("first_load"))
+    return partitions.where("files > target_files").withColumn("large_loads", later_large_loads).collect()
+
+
+def _folders_of(load: Load, partitions: list[Row]) -> str:
+    """The SQL condition for these partitions' small folders."""
+    alike = defaultdict(list)
+    for partition in partitions:
+        exceptions = "".join(f" AND {LOAD_COLUMN} != {number}" for number in partition.large_loads)
+        alike[f"{LOAD_COLUMN} >= {partition.first_load}{exceptions}"].append(partition.partition)
+    return any_holds([f"{loads} AND {in_partitions(load.partition_by, keys)}" for loads, keys in alike.items()])
+
+
+def _replace(table: BronzeTable, folders: str, rows: DataFrame, expected: int) -> int:
     load = table.stage(rows.drop(LOAD_COLUMN), arrange=False)
     if load.rows != expected:
         raise StorageError(f"compaction wrote {load.rows} of {expected} rows, so the old files stay in use")
-    return table.publish(replace(load, retires=parts, changes_rows=False)).rows
+    return table.publish(load, "compaction", hides=folders).rows
+
+
+def _collapse_changes(table: BronzeTable, load: Load) -> int:
+    """Keep each key's winning change in a single load."""
+    key, order, first_load, *_ = load.pending
+    if load.version <= first_load or load.kind == "compaction":
+        return 0
+    folders = f"{LOAD_COLUMN} >= {first_load}"
+    winners = latest_per_key(table.stored_rows(load).where(folders), key, [*order, LOAD_COLUMN])
+    return table.publish(table.stage(winners.drop(LOAD_COLUMN)), "compaction", hides=folders).rows

@@ -1,6 +1,6 @@
 """The ledger of a job's runs. It holds no settings or error messages, so no credential can reach it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.frames import empty_frame
 from landfall.functions.times import utc_now
 from landfall.storage import Journal, Location, escape_glob
+from landfall.tables.retention import Cleanup
 
 _COLUMNS = (
     "job_name string, run_no int, write_mode string, outcome string, started_at timestamp, finished_at timestamp, "
-    "rows_written bigint, mark_before string, mark_after string"
+    "rows_written bigint, mark_before string, mark_after string, pending_cleanup array<string>, pending_bytes bigint"
 )
 
 
@@ -33,6 +34,8 @@ class RunEntry:
     rows_written: int | None = None
     mark_before: str | None = None
     mark_after: str | None = None
+    pending_cleanup: Sequence[str] = ()
+    pending_bytes: int = 0
 
 
 class RunLedger:
@@ -49,7 +52,12 @@ class RunLedger:
         return RunEntry(job_name, len(self._successes) + 1, write_mode)
 
     def record_success(
-        self, run: RunEntry, rows_written: int, mark_before: str | None = None, mark_after: str | None = None
+        self,
+        run: RunEntry,
+        rows_written: int,
+        cleanup: Cleanup,
+        mark_before: str | None = None,
+        mark_after: str | None = None,
     ) -> RunEntry:
         """Save a run as succeeded, which gives the next run a new number."""
         finished_at = _now_as_text()
@@ -63,6 +71,8 @@ class RunLedger:
             rows_written=rows_written,
             mark_before=mark_before,
             mark_after=mark_after,
+            pending_cleanup=cleanup.pending,
+            pending_bytes=cleanup.pending_bytes,
         )
         self._successes.add(run.run_no - 1, asdict(entry))
         return entry

@@ -1,4 +1,8 @@
-"""Changing stored rows. Each operation rewrites only the parts that it affects and publishes them as one load."""
+"""Changing stored rows at a cost that follows the change, not the table.
+
+An upsert only appends its changes, and readers apply them with a join. Once they amount to ``FOLD_SHARE`` of the
+table, it is written anew with them folded in, so that a change costs a constant number of written rows on average.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
@@ -10,43 +14,12 @@ from pyspark.sql.types import IntegralType
 from landfall.errors import SchemaMismatchError
 from landfall.functions.columns import all_named, is_true, named
 from landfall.operators.joins import with_key_in, without_key_in
-from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, Step, values_of
+from landfall.tables.bronze import BronzeTable
+from landfall.tables.listing import live_files
+from landfall.tables.loads import DELETED_COLUMN, Load, PendingChanges, Step, in_partitions, partition_key
 from landfall.workspace import staged
 
-# Takes the stored rows and the incoming ones.
-MergeStage = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def merge(
-    table: BronzeTable,
-    incoming: DataFrame,
-    *,
-    affected: MergeStage,
-    combine: MergeStage,
-    step: Step | None = None,
-    measures: Mapping[str, Column] | None = None,
-    same_partition: bool = False,
-) -> Load | None:
-    """Merge rows into a table. Returns ``None`` if the table has already taken the step.
-
-    ``affected(stored, incoming)`` selects the stored rows that may change. The parts that hold them are replaced by
-    ``combine(rows of those parts, incoming)``. With ``same_partition``, a row can affect only its own partition, and
-    no other is read. ``measures`` are taken over the incoming rows and noted with the load.
-    """
-    if table.has_applied(step):
-        return None
-    parts = table.live_parts()
-    if not parts and not measures:
-        return table.write(combine(incoming.limit(0), incoming), step=step)
-    # The incoming rows are needed several times, and a source that is read twice may answer differently.
-    with staged(incoming, **(measures or {})) as (incoming, notes):
-        if parts and same_partition:
-            parts = _parts_in_partitions_of(table, incoming)
-        if parts:
-            parts = _parts_holding(table, affected(table.read_parts(parts), incoming))
-        stored = table.read_parts(parts).drop(LOAD_COLUMN) if parts else incoming.limit(0)
-        load = table.stage(combine(stored, incoming))
-        return table.publish(replace(load, retires=parts, notes=notes), step=step)
+FOLD_SHARE = 0.5
 
 
 def upsert(
@@ -55,39 +28,50 @@ def upsert(
     key: Sequence[str],
     *,
     deleted: Column | None = None,
+    order: Sequence[str] = (),
     drop: Sequence[str] = (),
     step: Step | None = None,
     measures: Mapping[str, Column] | None = None,
 ) -> Load | None:
     """Apply at most one change per key: remove the row where ``deleted`` is true, else insert or replace it whole.
 
-    Columns named in ``drop`` only describe the change and are not stored.
+    With ``order``, a change loses to a stored row that is greater in those columns. Columns named in ``drop`` only
+    describe the change and are not stored. No stored row is read. Returns ``None`` if the table has taken the step.
     """
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        untouched = without_key_in(stored, incoming, key, unique=True)
-        kept = incoming if deleted is None else incoming.where(~is_true(deleted))
-        return untouched.unionByName(kept, allowMissingColumns=True).drop(*drop)
-
-    return _merge_by_key(table, changes, key, combine, step, measures)
+    if table.has_applied(step):
+        return None
+    key, order = list(key), list(order)
+    if (latest := table.latest()) and latest.pending and (latest.pending.key, latest.pending.order) != (key, order):
+        table.fold()
+    flagged = changes.withColumn(DELETED_COLUMN, F.lit(False) if deleted is None else is_true(deleted))
+    load = table.stage(flagged.drop(*drop), measures)
+
+    if load.pending:
+        pending = load.pending._replace(rows=load.pending.rows + load.rows)
+    elif load.table_rows == 0:
+        pending = PendingChanges(key, order, load.version + 1, 0, load.rows)
+    else:
+        pending = PendingChanges(key, order, load.version, load.rows, table.count())
+    load = table.publish(replace(load, changes=pending), "upsert", step=step)
+    if pending.rows > FOLD_SHARE * pending.base_rows:
+        table.fold()
+    return load
 
 
 def accumulate(
     table: BronzeTable,
     rows: DataFrame,
     key: Sequence[str],
-    fold: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
     *,
     step: Step | None = None,
 ) -> Load | None:
-    """Fold rows into a table of one row per key. ``fold`` reduces any rows to that form, as a sum or maximum does."""
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return fold(stored.unionByName(incoming))
-
-    if not table.exists():
-        return table.write(fold(rows), step=step)
-    return _merge_by_key(table, fold(rows), key, combine, step)
+    """Add rows to a table of one row per key. ``combine`` reduces any rows to that form, as a sum does."""
+    if table.has_applied(step) or not table.exists():
+        return upsert(table, combine(rows), key, step=step)
+    with staged(combine(rows)) as (incoming, _):
+        stored = with_key_in(_rows_near(table, incoming, key), incoming, key, unique=True)
+        return upsert(table, combine(stored.unionByName(incoming)), key, step=step)
 
 
 def insert_absent(
@@ -98,15 +82,14 @@ def insert_absent(
     step: Step | None = None,
     measures: Mapping[str, Column] | None = None,
 ) -> Load | None:
-    """Of rows with one per key, append those whose key the table lacks. No stored file is rewritten."""
-    if table.has_applied(step) or not table.live_parts():
+    """Of rows with one per key, append those whose key the table lacks."""
+    if table.has_applied(step) or not table.exists():
         return table.write(rows, step=step, measures=measures)
     leading = named(key[0])
     is_numbered = isinstance(rows.select(leading).schema[0].dataType, IntegralType)
     extremes = {"least": F.min(leading)} if is_numbered else {}
     with staged(rows, **extremes) as (incoming, figures):
-        parts = _parts_in_partitions_of(table, incoming) if _fixes_partition(table, key) else table.live_parts()
-        stored = table.read_parts(parts)
+        stored = _rows_near(table, incoming, key)
         if figures.get("least") is not None:
             # New rows tend to have high ids, so the files' statistics rule out most of the table.
             stored = stored.where((leading >= figures["least"]) | leading.isNull())
@@ -122,55 +105,23 @@ def replace_partitions(table: BronzeTable, rows: DataFrame, where: Column, *, st
     """
     if table.has_applied(step):
         return None
-    folders = table.read_parts(table.live_parts()).select(all_named([LOAD_COLUMN, *table.current().partition_by]))
-    # The alias hides the data columns, so that a condition on one of them fails instead of retiring its neighbours.
-    parts = _parts_holding(table, folders.alias("folders").where(where))
+    table.fold()
+    replaced = partitions_of(table, live_files(table).where(where))
     load = table.stage(rows, {"strays": F.count_if(~is_true(where))})
     if load.notes["strays"]:
         raise SchemaMismatchError(f"{load.notes['strays']} rows lie outside the partitions to replace")
-    return table.publish(replace(load, retires=parts, notes={}), step=step)
-
+    return table.publish(replace(load, notes={}), "replace", hides=replaced, step=step)
 
-def _merge_by_key(
-    table: BronzeTable,
-    incoming: DataFrame,
-    key: Sequence[str],
-    combine: MergeStage,
-    step: Step | None,
-    measures: Mapping[str, Column] | None = None,
-) -> Load | None:
-    return merge(
-        table,
-        incoming,
-        affected=lambda stored, rows: with_key_in(stored, rows, key, unique=True),
-        combine=combine,
-        step=step,
-        measures=measures,
-        same_partition=_fixes_partition(table, key),
-    )
 
+def partitions_of(table: BronzeTable, rows: DataFrame) -> str:
+    """The SQL condition for the table's partitions that rows fall into. One text per partition is collected."""
+    partition_by = table.current().partition_by
+    keys = rows.selectExpr(partition_key(partition_by)).distinct().collect()
+    return in_partitions(partition_by, [key for (key,) in keys])
 
-def _fixes_partition(table: BronzeTable, key: Sequence[str]) -> bool:
-    """Whether the table is partitioned, and rows with one key always share a partition."""
-    partition_by = table.current().partition_by if table.exists() else []
-    return bool(partition_by) and set(partition_by) <= set(key)
 
-
-def _parts_in_partitions_of(table: BronzeTable, rows: DataFrame) -> list[str]:
-    partitions = _folder_values(rows, table.current().partition_by)
-    return [part for part in table.live_parts() if values_of(part)[1:] in partitions]
-
-
-def _parts_holding(table: BronzeTable, rows: DataFrame) -> list[str]:
-    found = _folder_values(rows, [LOAD_COLUMN, *table.current().partition_by])
-    return [part for part in table.live_parts() if values_of(part) in found]
-
-
-def _folder_values(rows: DataFrame, columns: Sequence[str]) -> set[tuple[str | None, ...]]:
-    """The folders that rows fall into, as text, with empty text as null like Spark's writer.
-
-    Only one value per folder is collected, which is less than Spark itself holds when it lists the table.
-    """
-    folders = rows.select(all_named(columns)).distinct()
-    texts = [F.nullif(column.cast("string"), F.lit("")) for column in all_named(columns)]
-    return {tuple(row) for row in folders.select(texts).collect()}
+def _rows_near(table: BronzeTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table, or only the partitions of ``rows`` if the key decides the partition."""
+    partition_by = table.current().partition_by
+    is_fixed = partition_by and set(partition_by) <= set(key)
+    return table.read().where(partitions_of(table, rows)) if is_fixed else table.read()

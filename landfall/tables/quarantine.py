@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import all_named
 from landfall.operators.joins import skew_join
-from landfall.tables.bronze import BronzeTable, Step
+from landfall.tables.bronze import BronzeTable
+from landfall.tables.loads import Step
 from landfall.workspace import staged
 
 FAULTS = "faults"

@@ -1,118 +1,121 @@
-"""Expiring a bronze table's old versions."""
+"""Expiring what later loads have replaced in a bronze table."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pydantic import NonNegativeInt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.frames import small_frame
-from landfall.functions.times import utc_now
+from landfall.frames import empty_frame, small_frame
+from landfall.functions.times import time_literal, utc_now
 from landfall.settings import Settings
-from landfall.storage import Journal
-from landfall.tables.bronze import LOAD_COLUMN, BronzeTable, Load, load_folder_of, load_version, version_of
+from landfall.storage import escape_glob
+from landfall.tables.bronze import STAGING_PREFIX, BronzeTable
+from landfall.tables.formats import FILE_FORMATS
+from landfall.tables.listing import FILE, stored_files
+from landfall.tables.loads import LOAD_COLUMN, REWRITES, Load
 
-# Progress is saved this often even if nothing is freed, so that no run has to go through a long history of appends.
-_VERSIONS_PER_SAVE = 100
+_FOLDER_COLUMNS = "folder string"
 
 
 class Retention(Settings):
-    """How long replaced data is kept. A limit of 0 is off; data expires once it exceeds every limit that is on."""
+    """How long replaced data is kept. A limit of 0 is off; data expires once it exceeds every limit that is on.
+
+    Only loads that change rows count as ``versions``, so compaction never uses one up.
+    """
 
     hours: NonNegativeInt = 0
     versions: NonNegativeInt = 0
 
-    def releases(self, replacement: Load, newest_version: int, now: datetime) -> bool:
-        """Whether the data that a load replaced may go."""
-        age = now - datetime.fromisoformat(replacement.written_at)
-        later_versions = newest_version - replacement.version + 1
-        old_enough = not self.hours or age > timedelta(hours=self.hours)
-        return bool(self.hours or self.versions) and old_enough and later_versions >= self.versions
+    @property
+    def is_on(self) -> bool:
+        return bool(self.hours or self.versions)
 
 
-@dataclass(frozen=True)
-class Expiry:
-    """The versions before ``oldest_version`` are given up, which frees ``parts``."""
+class Cleanup(NamedTuple):
+    """How many expired folders were ``removed``, and what is ``pending``: folders to delete, or a statement to run."""
 
-    oldest_version: int
-    parts: list[str]
+    removed: int = 0
+    pending: Sequence[str] = ()
+    pending_bytes: int = 0
 
 
-def plan_expiry(table: BronzeTable, retention: Retention, now: datetime | None = None) -> Expiry:
-    """List what has newly expired, without touching it. Rows that no load replaced never expire."""
-    oldest, newest = _oldest_version(table), table.current().version
-    now = now or utc_now()
-    parts = []
-    for version in range(oldest + 1, newest + 1):
-        load = table.load(version)
-        if not retention.releases(load, newest, now):
-            break
-        if load.retires or version % _VERSIONS_PER_SAVE == 0:
-            oldest = version
-            parts += load.retires
-    return Expiry(oldest, parts)
+def plan_expiry(table: BronzeTable, retention: Retention, now: datetime | None = None) -> DataFrame:
+    """Each expired ``folder`` that is still in storage, untouched. Rows that no load replaced never expire."""
+    anything_replaced = retention.is_on and (table.current().hidden or len(table.generations()) > 1)
+    oldest_kept = _oldest_kept_version(table.history(), retention, now or utc_now()) if anything_replaced else None
+    if oldest_kept is None:
+        return empty_frame(table.spark, _FOLDER_COLUMNS)
+    return folders_replaced_by(table, table.load(oldest_kept))
 
 
-def expire(table: BronzeTable, retention: Retention, now: datetime | None = None) -> Expiry:
-    """Save the list of expired folders under ``<table>/_expired``, then remove those that this process wrote.
+def folders_replaced_by(table: BronzeTable, load: Load) -> DataFrame:
+    """Each ``folder`` that neither this load's version nor a later one needs. Markers stay with their generation."""
+    older = [(table.generation_folder(first).path,) for first in table.generations() if first < load.generation]
+    folders = small_frame(table.spark, older, _FOLDER_COLUMNS)
+    if not load.hidden:
+        return folders
+    hidden = stored_files(table, load).where(f"NOT ({load.is_live})")
+    return folders.union(hidden.select(f"{FILE}.folder").distinct())
 
-    Folders from earlier processes are left for the storage owner's own delete step; see ``deletable_folders``.
-    """
-    expiry = plan_expiry(table, retention, now)
-    if expiry.oldest_version > _oldest_version(table):
-        names, lists = table.folders_of(expiry.parts), _expiry_lists(table)
-        lists.add(len(lists), {"oldest_version": expiry.oldest_version, "folders": names})
-        for folder in (table.location / name for name in names):
-            if folder.is_own():
-                folder.remove_own()
-    return expiry
+
+def expire(table: BronzeTable, retention: Retention, now: datetime | None = None) -> Cleanup:
+    """Carry out ``plan_expiry`` with ``remove_folders``."""
+    return remove_folders(table, plan_expiry(table, retention, now)) if retention.is_on else Cleanup()
+
+
+def remove_folders(table: BronzeTable, folders: DataFrame) -> Cleanup:
+    """Remove those of the table's folders that this process wrote. The others are pending, for the storage's owner."""
+    removed, pending = 0, []
+    for (path,) in sorted(folders.collect()):
+        folder = table.location / path.removeprefix(f"{table.location.path}/")
+        if _was_written_here(table, folder.path):
+            folder.remove_own()
+            removed += 1
+        else:
+            pending.append(folder)
+    return Cleanup(removed, [folder.path for folder in pending], sum(folder.total_bytes() for folder in pending))
 
 
-def deletable_folders(table: BronzeTable) -> list[str]:
-    """The folders still in storage that no kept version needs: expired ones, and those of attempts that crashed.
+def deletable_folders(table: BronzeTable, retention: Retention, now: datetime | None = None) -> list[str]:
+    """The expired folders, and those of attempts that crashed.
 
     A folder that is being written, or waits to be published, has a later version than the table and is never listed.
     """
     if not table.exists():
         return []
-    oldest, current = _oldest_version(table), table.current()
-    needed = set(table.live_parts(oldest))
-    for version in range(oldest + 1, current.version + 1):
-        needed.update(table.load(version).parts)
-    partly_needed = {load_folder_of(part) for part in needed}
-
-    deletable = []
-    for folder in table.location.glob(f"{LOAD_COLUMN}=*"):
-        if folder in partly_needed:
-            expired = set(table.load(version_of(folder)).parts) - needed
-            deletable += (part for part in sorted(expired) if (table.location / part).exists())
-        elif version_of(folder) <= current.version:
-            deletable.append(folder)
-    return [(table.location / folder).path for folder in deletable]
-
-
-def version_report(table: BronzeTable) -> DataFrame:
-    """Per version: when it was written, its ``rows_written``, whether it has ``expired``, and its load's ``rows_left``.
-
-    ``rows_left`` is counted from the files that are still in storage, whatever the table's records say.
-    """
-    oldest, loads = _oldest_version(table), list(table.history())
-    versions = small_frame(
-        table.spark,
-        [(load.version, datetime.fromisoformat(load.written_at), load.rows, load.version < oldest) for load in loads],
-        "version bigint, written_at timestamp_ntz, rows_written bigint, expired boolean",
-    )
-    stored = set(table.location.glob(f"{LOAD_COLUMN}=*" + "/*=*" * len(loads[0].partition_by)))
-    rows = table.read_parts(part for load in loads for part in load.parts if part in stored)
-    left = rows.groupBy(load_version().alias("version")).agg(F.count("*").alias("rows_left"))
-    return versions.join(left, "version", "left").fillna({"rows_left": 0})
-
-
-def _oldest_version(table: BronzeTable) -> int:
-    lists = _expiry_lists(table)
-    return lists.get(count - 1)["oldest_version"] if (count := len(lists)) else 0
-
-
-def _expiry_lists(table: BronzeTable) -> Journal:
-    return Journal(table.location / "_expired")
+    first_open = f"{STAGING_PREFIX}{table.current().version + 1:08d}"
+    crashed = [(table.location / name).path for name in table.location.glob(f"{STAGING_PREFIX}*") if name < first_open]
+    return sorted(folder for (folder,) in plan_expiry(table, retention, now).collect()) + crashed
+
+
+def rows_in_storage(table: BronzeTable) -> DataFrame:
+    """Per ``version``, the ``rows_left`` in its load's files, whatever the markers say."""
+    layout = table.current()
+    provider, options = FILE_FORMATS[layout.file_format]
+    reader = table.spark.read.format(provider).schema(layout.schema).options(recursiveFileLookup=True, **options)
+    rows = reader.load([escape_glob(table.generation_folder(first).path) for first in table.generations()])
+    version = F.regexp_extract(rows.metadataColumn("_metadata").file_path, rf".*/{LOAD_COLUMN}=(\d+)/", 1)
+    return rows.groupBy(version.cast("long").alias("version")).agg(F.count("*").alias("rows_left"))
+
+
+def _oldest_kept_version(history: DataFrame, retention: Retention, now: datetime) -> int | None:
+    """The newest load whose predecessors exceed every limit that is on, if there is one."""
+    limits = []
+    if retention.versions:
+        newest = history.where(~F.col("kind").isin(*REWRITES)).orderBy(F.desc("version")).limit(retention.versions)
+        limits += newest.agg(F.when(F.count("*") == retention.versions, F.min("version"))).first()
+    if retention.hours:
+        is_old = F.col("written_at") < time_literal(now - timedelta(hours=retention.hours))
+        limits += history.where(is_old).agg(F.max("version")).first()
+    return None if None in limits else min(limits)
+
+
+def _was_written_here(table: BronzeTable, path: str) -> bool:
+    """Other processes may have added loads to a generation that this one began, so each load counts by itself."""
+    name, *inside = path.removeprefix(f"{table.location.path}/").split("/")
+    generation = table.location / name
+    loads = inside[:1] or generation.glob("*")
+    return (bool(inside) or generation.was_made_here()) and all((generation / load).was_made_here() for load in loads)

@@ -4,15 +4,16 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from landfall import storage
 from landfall.errors import InvalidJobError, SourceError, StorageError
 from landfall.functions.times import utc_now
-from landfall.plans.batch import BatchRun, run_batch
+from landfall.plans.batch import BatchRun, open_state, run_batch
 from landfall.plans.job_files import parse_job
 from landfall.session import session_settings
 from landfall.tables.bronze import BronzeTable
 from landfall.tables.catalog import CatalogEntry
-from landfall.tables.compaction import list_files
 from landfall.tables.ledger import RunLedger
+from landfall.tables.listing import live_files
 from tests.support import assert_rows, data_files
 
 COLUMNS = "id int, changed int"
@@ -98,10 +99,12 @@ def test_an_unfinished_write_does_not_move_the_mark(spark, frame, source, target
     assert_rows(target.read(), source.read().collect())
 
 
-def test_an_unreadable_table_fails_the_run_instead_of_starting_over(spark, frame, source, make_job, tmp_path):
+def test_an_unreadable_table_fails_the_run_instead_of_starting_over(spark, frame, source, target, make_job, tmp_path):
     job = make_job(cursor={})
     source.write(frame([(1, 1)], COLUMNS))
     run_batch(spark, job)
+    # After another writer's load, the mark has to be read from the files.
+    target.write(frame([(2, 2)], COLUMNS))
     for name in data_files(tmp_path / "target"):
         (tmp_path / "target" / name).write_text("damaged for the test")
     with pytest.raises(Py4JJavaError):
@@ -109,6 +112,40 @@ def test_an_unreadable_table_fails_the_run_instead_of_starting_over(spark, frame
     assert_rows(ledger(spark, job, "outcome", "mark_after"), [(1, "succeeded", "1"), (2, "failed", None)])
 
 
+def test_a_state_table_alone_decides_the_mark_and_must_be_readable(spark, frame, source, target, make_job, tmp_path):
+    job = make_job(cursor={"start": None, "state": {"table": "marks"}}, run_column="run_no")
+    source.write(frame([(1, None), (2, 5), (3, 10)], COLUMNS))
+    BatchRun(spark, job).write()
+    assert open_state(spark, job).mark() is None
+    for _ in range(2):
+        run_batch(spark, job)
+    open_state(spark, job).save("7")
+    run_batch(spark, job)
+    assert_rows(target.read(), [(1, None, 1), (2, 5, 1), (3, 10, 1), (3, 10, 3)])
+    assert open_state(spark, job).mark() == "10"
+
+    for name in data_files(tmp_path / "target" / "_state"):
+        (tmp_path / "target" / "_state" / name).write_text("damaged for the test")
+    with pytest.raises(Py4JJavaError):
+        run_batch(spark, job)
+
+
+def test_a_key_that_one_increment_holds_twice_lands_once(spark, frame, source, target, make_job):
+    source.write(frame([(1, 1), (1, 2), (2, 2), (2, 2)], COLUMNS))
+    run_batch(spark, make_job(cursor={}, mode="insert_absent", key=["id"]))
+    assert_rows(target.read(), [(1, 2), (2, 2)])
+
+
+def test_a_later_process_names_what_has_expired(spark, frame, source, target, make_job, monkeypatch):
+    job = make_job(mode="overwrite", retention={"hours": 3})
+    source.write(frame([(1, 1)], COLUMNS))
+    for day in (1, 2, 3):
+        monkeypatch.setattr(storage, "_own_folders", set())
+        entry = run_batch(spark, job, at=datetime(2025, 3, day))
+    assert entry.pending_bytes == target.generation_folder(0).total_bytes()
+    assert_rows(ledger(spark, job, "pending_cleanup"), [(1, []), (2, []), (3, [target.generation_folder(0).path])])
+
+
 def test_a_lost_ledger_is_noticed(spark, frame, source, make_job, tmp_path):
     job = make_job()
     source.write(frame([(1, 1)], COLUMNS))
@@ -166,7 +203,7 @@ def test_compaction_and_new_columns_leave_the_mark_intact(spark, frame, source,
         source.write(rows)
         run_batch(spark, job)
     assert_rows(target.read(), [(1, 1, None), (2, 2, "x")])
-    assert list_files(target).count() == 1
+    assert live_files(target).count() == 1
 
 
 @pytest.mark.parametrize(

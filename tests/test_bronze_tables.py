@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from landfall.errors import SchemaMismatchError, StorageError, TableExistsError, UnreadableTableError
 from landfall.session import session_settings
-from landfall.tables import bronze
-from landfall.tables.bronze import BronzeTable, Step
+from landfall.tables.bronze import BronzeTable
 from landfall.tables.formats import FILE_FORMATS
+from landfall.tables.loads import Step
 from tests.support import assert_rows, data_files, executed_plan
 
 COLUMNS = "id int, part string"
@@ -96,22 +97,32 @@ def test_other_files_are_not_mistaken_for_an_absent_table(table, tmp_path):
 
 
 def test_a_damaged_marker_is_an_error(table, tmp_path):
-    (tmp_path / "_loads").mkdir()
+    folder = tmp_path / "generation-00000000" / "_load=00000000" / "_marker"
+    folder.mkdir(parents=True)
     # Cut short on purpose, for the test.
-    (tmp_path / "_loads" / "00000000.json").write_text('{"version": 0, "file_')
+    (folder / "load.json").write_text('{"version": 0, "file_')
     with pytest.raises(UnreadableTableError, match="version 0"):
         table.read()
 
 
-def test_readers_need_only_the_markers_since_the_last_listing(spark, table, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(bronze, "_MARKERS_PER_LISTING", 2)
+def test_readers_need_only_the_newest_marker(spark, table, frame, tmp_path):
     rows = [[(number, "a"), (number, "b")] for number in range(4)]
     for load in rows:
         table.write(frame(load, COLUMNS))
-    (tmp_path / "_loads" / "00000000.json").write_text("")
+    for marker in sorted(tmp_path.rglob("load.json"))[:-1]:
+        marker.write_text("")
     assert_rows(BronzeTable(spark, str(tmp_path)).read(), sum(rows, []))
 
 
+def test_a_plain_reader_of_the_folder_never_mixes_replaced_rows_in(spark, table, frame, tmp_path):
+    table.write(frame([(1, "a")], COLUMNS))
+    table.stage(frame([(2, "a")], COLUMNS))
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+    table.write(frame([(3, "a")], COLUMNS), "overwrite")
+    with pytest.raises(PySparkException, match="CONFLICTING_DIRECTORY_STRUCTURES"):
+        spark.read.parquet(str(tmp_path))
+
+
 def test_columns_match_by_name_and_missing_ones_are_null(table, frame):
     table.write(frame([(1, "a", "x")], f"{COLUMNS}, note string"))
     table.write(frame([("b", 2)], "part string, ID int"))
@@ -173,7 +184,7 @@ def test_every_format_keeps_values_and_types(spark, frame, tmp_path, file_format
 def test_reads_prune_partitions_and_push_filters_down(table, frame):
     table.write(frame([(1, "a"), (2, "b")], COLUMNS))
     plan = executed_plan(table.read().where("part = 'a' AND id > 0"))
-    assert "PartitionFilters: [isnotnull(part" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*\(part#\d+ = a\)", plan)
     assert "GreaterThan(id,0)" in plan
 
 
@@ -181,6 +192,6 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
     rows = spark.range(200_000, numPartitions=8).selectExpr("hash(id) AS id", "if(id % 5000 = 0, 'a', 'hot') AS part")
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
         table.write(rows)
-    folders = [name.split("/")[1] for name in data_files(tmp_path)]
+    folders = [name.split("/")[-2] for name in data_files(tmp_path)]
     assert folders.count("part=a") == 1
     assert folders.count("part=hot") > 3

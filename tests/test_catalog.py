@@ -1,8 +1,12 @@
+from itertools import groupby
+
 import pytest
 
 from landfall.tables.bronze import BronzeTable
 from landfall.tables.catalog import CHANGE_FEED_PROPERTY, CatalogEntry
+from landfall.tables.compaction import compact
 from landfall.tables.formats import FILE_FORMATS
+from landfall.tables.merge import upsert
 from tests.support import assert_rows
 
 COLUMNS = "id int, part string"
@@ -37,7 +41,9 @@ def test_a_registration_that_stopped_halfway_leaves_no_stale_rows(table, entry,
     def stop(_):
         raise InterruptedError
 
-    table.write(frame([(1, "a")], COLUMNS))
+    table.write(frame([(0, "a")], COLUMNS))
+    entry.register(table)
+    table.write(frame([(1, "a")], COLUMNS), "overwrite")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(entry, "set_properties", stop)
         entry.register(table)
@@ -84,10 +90,39 @@ def test_a_name_that_belongs_to_another_table_is_left_alone(spark, table, entry,
     assert entry.tags().isEmpty()
 
 
-def test_words_that_merely_contain_url_are_not_taken_for_secrets(spark, entry, frame, tmp_path):
-    table = BronzeTable(spark, f"{tmp_path}/hourly_tokens")
+def test_tags_that_look_like_secrets_read_back_exactly(spark, entry, frame, tmp_path):
+    table = BronzeTable(spark, f"{tmp_path}/hourly_tokens [1]")
+    table.write(frame([(1, "a")], COLUMNS))
+    tags = {"classification": "secret", "team": "token-service", "docs_url": "wiki"}
+    assert entry.register(table, tags) and entry.register(table)
+    assert_rows(entry.tags(), tags.items())
+    assert_rows(entry.read(), [(1, "a")])
+
+
+def test_a_reader_by_name_sees_the_old_rows_or_the_new_after_every_statement(spark, table, entry, frame, monkeypatch):
+    def run_and_look(statement, run=spark.sql):
+        result = run(statement)
+        seen.append([row.asDict() for row in spark.table(entry.name).collect()])
+        return result
+
+    seen = []
     table.write(frame([(1, "a")], COLUMNS))
-    assert entry.register(table, {"schedule": "hourly", "source_url": "jdbc:made-up"})
-    tags = dict(entry.tags().collect())
-    assert tags["schedule"] == "hourly"
-    assert "made-up" not in tags["source_url"]
+    entry.register(table)
+    table.write(frame([(2, "b")], COLUMNS), "overwrite")
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    entry.register(table)
+    assert [rows for rows, _ in groupby(seen)] == [[{"id": 1, "part": "a"}], [{"id": 2, "part": "b"}]]
+
+
+def test_the_name_never_shows_a_load_that_it_would_misread(table, entry, frame):
+    rows = [(number, "a") for number in range(8)]
+    for half in (rows[:4], rows[4:]):
+        table.write(frame(half, COLUMNS))
+    for change in (lambda: compact(table), lambda: upsert(table, frame([(0, "b")], COLUMNS), ["id"])):
+        entry.register(table)
+        assert change()
+        entry.spark.catalog.refreshTable(entry.name)
+        entry.refresh(table)
+        assert_rows(entry.read(), rows)
+    entry.register(table)
+    assert_rows(entry.read(), [(0, "b"), *rows[1:]])

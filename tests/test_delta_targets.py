@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from landfall.plans.destinations import NOTHING, Delivery, DeltaDestination
 from landfall.plans.spec import Target
-from landfall.tables.bronze import Step
+from landfall.queries.loads.snapshots import transactional_retention
 from landfall.tables.catalog import CatalogEntry
+from landfall.tables.loads import Step
 from landfall.tables.retention import Retention
 from tests.support import data_files
 
@@ -33,9 +34,17 @@ def test_a_write_is_measured_and_a_skipped_one_is_not_waited_for(spark, destinat
 
 def test_tags_change_feed_and_retention_become_table_properties(spark, destination, table_name):
     destination.declare(spark.range(0).schema)
-    destination.maintain(Retention(hours=200))
+    (statement,) = destination.maintain(Retention(hours=200)).pending
+    assert statement == f"VACUUM delta.`file:{destination.target.path}` RETAIN 200 HOURS"
     assert CatalogEntry(spark, table_name).properties() == {
         "tag.owner": "ingest",
         "delta.enableChangeDataFeed": "true",
         "delta.deletedFileRetentionDuration": "interval 200 hours",
     }
+
+
+def test_retention_is_reported_as_done_or_as_rejected_with_the_reason(spark, odd_tables):
+    reports = {row[:2]: row for row in transactional_retention(spark, odd_tables).collect()}
+    assert reports["parquet", "hours"].cleanup == reports["parquet", "versions"].cleanup == "done"
+    assert reports["parquet", "hours"].stored_bytes < reports["parquet", "versions"].stored_bytes
+    assert "would have no effect" in reports["delta", "versions"].detail

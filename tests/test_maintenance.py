@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from landfall import storage
 from landfall.errors import StorageError
-from landfall.tables.bronze import BronzeTable, values_of, version_of
-from landfall.tables.compaction import compact, list_files
+from landfall.tables.bronze import BronzeTable
+from landfall.tables.compaction import compact
+from landfall.tables.erasure import ERASE, Erasure
+from landfall.tables.listing import FILE, live_files
 from landfall.tables.merge import replace_partitions
-from landfall.tables.retention import Retention, deletable_folders, expire, plan_expiry, version_report
+from landfall.tables.retention import Cleanup, Retention, deletable_folders, expire, plan_expiry, rows_in_storage
 from tests.support import assert_rows, data_files
 
 COLUMNS = "id int, part string"
@@ -33,7 +35,7 @@ def snapshots(table, frame):
 
 def test_a_version_expires_once_it_exceeds_every_limit_that_is_on(snapshots, tmp_path):
     def expired(**limits):
-        return {version_of(part) for part in plan_expiry(snapshots, Retention(**limits), at(12)).parts}
+        return {int(folder[-8:]) for (folder,) in plan_expiry(snapshots, Retention(**limits), at(12)).collect()}
 
     files = data_files(tmp_path)
     assert expired() == set()
@@ -46,32 +48,61 @@ def test_a_version_expires_once_it_exceeds_every_limit_that_is_on(snapshots, tmp
 
 
 def test_expiry_removes_old_versions_and_keeps_the_others_readable(snapshots):
-    expire(snapshots, Retention(versions=3))
-    report = version_report(snapshots).select("version", "expired", "rows_left")
-    assert_rows(report, [(0, True, 0), (1, True, 0), (2, False, 2), (3, False, 2), (4, False, 2)])
+    assert expire(snapshots, Retention(versions=3)) == Cleanup(2, [], 0)
+    assert_rows(rows_in_storage(snapshots), [(2, 2), (3, 2), (4, 2)])
     assert_rows(snapshots.read(version=2), [(4, "a"), (4, "b")])
-    assert expire(snapshots, Retention(versions=3)).parts == deletable_folders(snapshots) == []
+    assert deletable_folders(snapshots, Retention(versions=3)) == []
 
 
 def test_appended_rows_never_expire(table, frame):
     for hour in range(3):
         table.write(frame([(hour, "a")], COLUMNS), at=at(hour))
-    assert expire(table, Retention(hours=1, versions=1), at(23)).parts == []
+    assert expire(table, Retention(hours=1, versions=1), at(23)) == Cleanup(0, [], 0)
     assert table.read().count() == 3
 
 
-def test_what_earlier_processes_wrote_is_listed_for_deletion_but_not_removed(table, frame, tmp_path, monkeypatch):
-    first = table.write(frame([(1, "a"), (2, "b")], COLUMNS))
+def test_compaction_uses_up_no_kept_version(spark, tmp_path):
+    table = BronzeTable(spark, str(tmp_path))
+    for size in (4, 5, 6):
+        table.write(spark.range(size, numPartitions=2), "overwrite")
+        assert compact(table) == size
+    assert expire(table, Retention(versions=3)).removed == 0
+    assert table.read(version=0).count() == 4
+
+
+def test_what_earlier_processes_wrote_is_reported_but_not_removed(table, frame, tmp_path, monkeypatch):
+    table.write(frame([(1, "a"), (2, "b")], COLUMNS))
     crashed = table.stage(frame([(3, "a")], COLUMNS))
     replace_partitions(table, frame([(4, "a")], COLUMNS), F.col("part") == "a")
     table.stage(frame([(5, "still being written")], COLUMNS))
     files = data_files(tmp_path)
 
     monkeypatch.setattr(storage, "_own_folders", set())
-    expire(table, Retention(versions=1))
+    cleanup = expire(table, Retention(versions=1))
     assert data_files(tmp_path) == files
-    expected = [first.parts[0], crashed.parts[0].removesuffix("/part=a")]
-    assert deletable_folders(table) == [f"{table.location.path}/{folder}" for folder in expected]
+    replaced = f"{table.location.path}/generation-00000000/_load=00000000/part=a"
+    assert cleanup.pending == [replaced] and cleanup.pending_bytes > 0
+    assert deletable_folders(table, Retention(versions=1)) == [replaced, f"{table.location.path}/{crashed.staged_in}"]
+
+
+def test_a_generation_that_another_process_appended_to_is_not_removed(table, frame, monkeypatch):
+    table.write(frame([(1, "a")], COLUMNS))
+    with monkeypatch.context() as other_process:
+        other_process.setattr(storage, "_own_folders", set())
+        table.write(frame([(2, "a")], COLUMNS))
+    table.write(frame([(3, "a")], COLUMNS), "overwrite")
+    assert expire(table, Retention(versions=1))[:2] == (0, [table.generation_folder(0).path])
+
+
+def test_an_erasure_leaves_its_rows_in_no_file_and_can_be_repeated(table, frame, tmp_path):
+    table.write(frame([(1, "a"), (2, "a"), (3, None), (4, "b")], COLUMNS))
+    untouched = {name: time for name, time in data_files(tmp_path).items() if "part=b" in name}
+    for _ in range(2):
+        erasure = Erasure(table, "odd", lambda rows: rows.withColumn(ERASE, F.col("id") % 2 == 1))
+        assert not erasure.run().pending
+        assert_rows(erasure.receipt(), [("a", 1, 1), (None, 1, 0), ("b", 0, 1)])
+    assert_rows(rows_in_storage(table), [(0, 1), (1, 1)])
+    assert untouched.items() <= data_files(tmp_path).items()
 
 
 @pytest.fixture
@@ -86,7 +117,7 @@ def test_compaction_joins_small_files_and_keeps_duplicates(fragmented):
     rows = fragmented.read().collect()
     assert compact(fragmented) == 6
     assert_rows(fragmented.read(), rows)
-    partitions = [values_of(file.part)[1] for file in list_files(fragmented).collect()]
+    partitions = [file.part for file in live_files(fragmented).collect()]
     assert sorted(partitions, key=str) == [None, "a", "whole"]
     assert compact(fragmented) == 0
 
@@ -97,13 +128,13 @@ def test_a_large_partition_is_compacted_to_the_target_size_once(spark, tmp_path)
     table.write(spark.range(160_000, numPartitions=32).selectExpr(*columns))
     target_bytes = 200_000
     assert compact(table, target_bytes) == 160_000
-    assert all(target_bytes / 2 < file.length < target_bytes * 1.5 for file in list_files(table).collect())
+    assert all(target_bytes / 2 < file[FILE].length < target_bytes * 1.5 for file in live_files(table).collect())
     assert compact(table, target_bytes) == 0
 
 
 def test_old_files_stay_in_use_if_compaction_loses_a_row(fragmented, monkeypatch):
-    parts, stage = fragmented.live_parts(), fragmented.stage
+    before, stage = fragmented.current(), fragmented.stage
     monkeypatch.setattr(fragmented, "stage", lambda rows, **options: replace(stage(rows, **options), rows=5))
     with pytest.raises(StorageError, match="5 of 6 rows"):
         compact(fragmented)
-    assert fragmented.live_parts() == parts
+    assert fragmented.current() == before

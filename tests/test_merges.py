@@ -3,10 +3,12 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from landfall.errors import SchemaMismatchError
-from landfall.tables.bronze import BronzeTable, Step, values_of
-from landfall.tables.merge import insert_absent, merge, replace_partitions, upsert
+from landfall.tables.bronze import BronzeTable
+from landfall.tables.compaction import compact
+from landfall.tables.loads import Step
+from landfall.tables.merge import insert_absent, replace_partitions, upsert
 from landfall.tables.quarantine import flag_unknown_keys, land_or_quarantine, with_faults
-from tests.support import assert_rows
+from tests.support import assert_rows, data_files
 
 COLUMNS = "id int, note string, day int"
 STORED = [(1, "one", 1), (2, "two", 1), (3, "three", 2), (None, "no id", None)]
@@ -19,15 +21,29 @@ def table(spark, frame, tmp_path):
     return table
 
 
-def retired_days(load):
-    return {values_of(part)[1] for part in load.retires}
-
-
-def test_an_upsert_moves_deletes_and_inserts_and_rewrites_only_affected_partitions(table, frame):
+def test_an_upsert_moves_deletes_and_inserts(table, frame):
     changes = [(1, None, 9, None), (2, "", 1, True), (4, "four", 2, False), (5, "", 1, True), (None, "new", 9, False)]
     load = upsert(table, frame(changes, f"{COLUMNS}, gone boolean"), ["id"], deleted=F.col("gone"), drop=["gone"])
-    assert_rows(table.read(), [(1, None, 9), (3, "three", 2), (4, "four", 2), (None, "new", 9)])
-    assert retired_days(load) == {"1", None}
+    assert table.current().kind == "fold"
+    for version in (load.version, None):
+        assert_rows(table.read(version), [(1, None, 9), (3, "three", 2), (4, "four", 2), (None, "new", 9)])
+
+
+def test_changing_a_few_keys_of_a_large_partition_writes_only_those(spark, frame, tmp_path):
+    table = BronzeTable(spark, str(tmp_path), partition_by=["day"])
+    rows = {number: (number, "old", 1) for number in range(1000)}
+    table.write(frame(rows.values(), COLUMNS))
+    files = data_files(tmp_path)
+    for change in [(7, "first", 1), (8, None, 1), (7, "second", 2), (9, None, 1), (9, "back", 1)]:
+        upsert(table, frame([change], COLUMNS), ["id"], deleted=F.col("note").isNull())
+        rows[change[0]] = change
+    assert compact(table) == 3
+    assert_rows(table.read(), [row for row in rows.values() if row[1]])
+    assert_rows(table.history().select("rows"), zip([1000, 1, 1, 1, 1, 1, 3]))
+    assert files.items() <= data_files(tmp_path).items()
+
+    table.write(frame([(7, "appended", 1)], COLUMNS))
+    assert_rows(table.read().where("id IN (7, 8)"), [(7, "second", 2), (7, "appended", 1)])
 
 
 def test_a_merge_that_is_applied_twice_changes_nothing(table, frame):
@@ -37,27 +53,22 @@ def test_a_merge_that_is_applied_twice_changes_nothing(table, frame):
     assert_rows(table.read().where("id = 1"), [(1, "first", 1)])
 
 
-def test_a_failed_merge_leaves_the_previous_state(table, frame):
+def test_a_failed_merge_leaves_the_previous_state(table):
     with pytest.raises(PySparkException, match="disk full"):
-        merge(
-            table,
-            frame([(1, "new", 1)], COLUMNS),
-            affected=lambda stored, _: stored,
-            combine=lambda stored, _: stored.withColumn("note", F.raise_error("disk full").cast("string")),
-        )
+        upsert(table, table.read().withColumn("note", F.raise_error("disk full").cast("string")), ["id"])
     assert_rows(table.read(), STORED)
 
 
 def test_only_absent_keys_are_inserted(table, frame):
     load = insert_absent(table, frame([(3, "again", 7), (None, "again", 7), (4, "four", 7)], COLUMNS), ["id"])
-    assert (load.rows, load.retires) == (1, [])
+    assert (load.rows, load.kind) == (1, "append")
     assert_rows(table.read(), [*STORED, (4, "four", 7)])
 
 
 def test_a_backfill_empties_partitions_that_it_has_no_rows_for(table, frame):
-    load = replace_partitions(table, frame([(7, "seven", 3)], COLUMNS), F.col("day") >= 2)
+    replace_partitions(table, frame([(7, "seven", 3)], COLUMNS), F.col("day") >= 2)
     assert_rows(table.read(), [(1, "one", 1), (2, "two", 1), (None, "no id", None), (7, "seven", 3)])
-    assert retired_days(load) == {"2"}
+    assert_rows(table.stored_rows(table.current()).select("day", "_load").distinct(), [(1, 0), (None, 0), (3, 1)])
 
 
 def test_a_backfill_refuses_stray_rows_and_conditions_on_data_columns(table, frame):

@@ -12,6 +12,7 @@ from landfall.plans.job_files import parse_job
 from landfall.plans.stream import StreamRun, replay_dead_letters, run_stream
 from landfall.session import session_settings
 from landfall.sources.messages import RECORD_SCHEMA, from_kafka_columns
+from landfall.storage import Location
 from landfall.tables.bronze import BronzeTable
 from landfall.tables.catalog import CHANGE_FEED_PROPERTY, CatalogEntry
 from landfall.tables.formats import FILE_FORMATS
@@ -91,10 +92,10 @@ def test_a_restart_lands_every_record_and_dead_letter_once(spark, deliver, targe
 
 
 def test_an_interrupted_replay_lands_each_dead_letter_once(spark, deliver, target, make_job, tmp_path, monkeypatch):
-    def publish_only_to_bronze(table, load, **options):
+    def publish_only_to_bronze(table, *arguments, **options):
         if table.location.name == "dead":
             raise InterruptedError
-        return publish(table, load, **options)
+        return publish(table, *arguments, **options)
 
     strict = make_job(dead_letters={"path": f"{tmp_path}/dead", "require": {"id": "no_id"}})
     relaxed = make_job(dead_letters={"path": f"{tmp_path}/dead"})
@@ -225,3 +226,30 @@ def test_kafka_records_get_the_columns_of_archived_ones(spark, frame):
         records = from_kafka_columns(from_broker)
         assert records.dtypes == frame([], RECORD_SCHEMA).dtypes
         assert_rows(records, [(4, "clicks", 3, b"\x01", b"\x02", NOON, 1)])
+
+
+def test_a_late_micro_batch_costs_no_more_than_an_early_one(spark, deliver, make_job, table_name, monkeypatch):
+    def counted(method):
+        def call(*arguments, **options):
+            calls.append(method.__name__)
+            return method(*arguments, **options)
+
+        return call
+
+    class CountingRun(StreamRun):
+        def write_batch(self, batch, step):
+            calls.clear()
+            super().write_batch(batch, step)
+            costs.append(list(calls))
+            shown.append(spark.table(table_name).count())
+
+    calls, costs, shown = [], [], []
+    watched = {type(spark): ["sql"], type(spark.range(0)): ["collect"], Location: ["exists", "_matches"]}
+    for owner, names in watched.items():
+        for name in names:
+            monkeypatch.setattr(owner, name, counted(getattr(owner, name)))
+    for offset in range(6):
+        deliver(message(offset))
+    CountingRun(spark, make_job(target={"catalog": {"table": table_name}})).start().awaitTermination()
+    assert costs == [costs[0]] * 6 and "collect" not in costs[0] and "_matches" not in costs[0]
+    assert shown == [1, 2, 3, 4, 5, 6]

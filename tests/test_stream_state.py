@@ -17,8 +17,9 @@ from landfall.streaming.pairing import StreamPairing
 from landfall.streaming.running import Streaming
 from landfall.streaming.sinks import EVENT_DATE
 from landfall.tables.bronze import BronzeTable
+from landfall.tables.lookup import LookupTable
 from landfall.tables.retention import Retention
-from tests.support import SMALL_PARTITIONS, assert_rows
+from tests.support import MANY_TASKS, SMALL_PARTITIONS, assert_rows, data_files
 
 COLUMNS = "id int, key string, time timestamp_ntz"
 HALF_HOUR = timedelta(minutes=30)
@@ -85,7 +86,7 @@ def test_pairs_are_found_however_late_a_side_comes(run_disturbed, table):
         if key == other_key and abs(other_time - time) <= HALF_HOUR
     ]
     assert_rows(table.read().select("id", "other_id", "gap_us"), expected)
-    assert not pairing.seen.load(2).changes_rows
+    assert pairing.seen.load(2).kind == "compaction"
 
 
 def test_the_latest_row_wins(run_disturbed, dated_table):
@@ -113,13 +114,25 @@ def test_late_rows_join_sessions_up(run_disturbed, dated_table):
     assert_rows(dated_table.read().drop(EVENT_DATE), expected)
 
 
-def test_enrichment_neither_drops_nor_multiplies_rows(run_disturbed, table, frame):
-    dimension = frame([("hot", 1), ("", 2), (None, 3), ("unused", 4)], "key string, size int")
-    run_disturbed(sinks.append_enriched(table, dimension, ["key"]))
+def test_enrichment_neither_drops_nor_multiplies_rows(spark, run_disturbed, table, frame, tmp_path):
+    dimension = LookupTable(spark, f"{tmp_path}/sizes", "key")
+    dimension.replace(frame([("hot", 1), ("", 2), (None, 3), ("unused", 4)], "key string, size int"))
+    run_disturbed(sinks.append_enriched(table, dimension))
     expected = [(number, {"hot": 1, "": 2}.get(key)) for number, key, _ in EVENTS]
     assert_rows(table.read().select("id", "size"), expected)
 
 
+def test_a_lookup_sees_the_newest_state_and_reads_only_its_keys_ranges(spark, frame, tmp_path):
+    reader, asked = LookupTable(spark, str(tmp_path), "id"), frame([(0,), (-1,), (None,), (10**6,)], "id long")
+    for state in ("old", "new"):
+        with session_settings(spark, MANY_TASKS):
+            LookupTable(spark, str(tmp_path), "id").replace(spark.range(800).withColumn("state", F.lit(state)))
+        for name in data_files(tmp_path):
+            if "key_range=3" in name:
+                (tmp_path / name).write_text("damaged for the test")
+        assert_rows(reader.look_up(asked), [(0, state), (-1, None), (None, None), (10**6, None)])
+
+
 def test_a_digest_tells_apart_null_empty_and_shifted_bytes(frame):
     parts = [None, b"", b"1", b"11", b":"]
     messages = frame([(key, value) for key in parts for value in parts] * 2, "msg_key binary, msg_value binary")
@@ -131,7 +144,9 @@ def test_a_hot_key_is_split_in_the_sink_of_a_stateful_stream(spark, table, tmp_p
     rows.write.parquet(f"{tmp_path}/events")
     stream = Streaming(checkpoint=f"{tmp_path}/checkpoint", until_drained=True, state_partitions=8)
     events = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/events").dropDuplicates(["text"])
-    sink = sinks.append_enriched(table, spark.range(10).toDF("key"), ["key"])
+    dimension = LookupTable(spark, f"{tmp_path}/keys", "key")
+    dimension.replace(spark.range(10).toDF("key"))
+    sink = sinks.append_enriched(table, dimension)
     with session_settings(spark, SMALL_PARTITIONS):
         stream.run(events, sink)
     assert table.read().where("key = 0").select(F.input_file_name()).distinct().count() > 3
