@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.ordered import SLICE, Running, in_range_slices, slice_by_range, with_running
+from landfall.operators.ordered import SLICE, Running, slice_by_range, with_running
 
 _OBJECT = ["object_name"]
 # Groups come before users, as the two words sort.
@@ -18,12 +18,7 @@ def explode_grants(entries: DataFrame) -> DataFrame:
     A grant that names both a user and a group goes to the user.
     """
     grants = entries.select("object_name", F.inline("permissions"))
-    return grants.select(
-        "object_name",
-        F.when(F.col("user_name").isNotNull(), "user").otherwise("group").alias("kind"),
-        F.coalesce("user_name", "group_name").alias("principal"),
-        "permission",
-    ).dropna(subset=["principal"])
+    return grants.select("object_name", *_kind_and_principal(), "permission").dropna(subset=["principal"])
 
 
 def permission_level(permission: Column) -> Column:
@@ -33,8 +28,7 @@ def permission_level(permission: Column) -> Column:
 
 def usable_grants(entries: DataFrame) -> DataFrame:
     """The distinct ``(object_name, kind, principal, permission_level)`` of the grants that have all four."""
-    grants = explode_grants(entries).dropna(subset=["object_name", "permission"])
-    return grants.withColumn("permission_level", permission_level(F.col("permission"))).drop("permission").distinct()
+    return _levelled(entries).distinct()
 
 
 def access_lists(entries: DataFrame) -> DataFrame:
@@ -44,12 +38,18 @@ def access_lists(entries: DataFrame) -> DataFrame:
 
 
 def acl_documents(entries: DataFrame) -> DataFrame:
-    """Per object, its ``grant_count`` and the document ``acl_json``: groups before users, then by name and level.
+    """Per object, its ``grant_count`` and the document ``acl_json``: groups before users, then by name and level."""
+    return documents_of(_levelled(entries))
+
+
+def documents_of(grants: DataFrame) -> DataFrame:
+    """The same for rows like those of ``usable_grants``. Equal ones share a slice, and count once.
 
     An object with very many grants spans several slices, which are sorted and rendered side by side. Only the finished
     pieces of text meet in one task, as they must to make one value.
     """
-    grants = in_range_slices(usable_grants(entries), _OBJECT, _DOCUMENT_ORDER).withColumn("text", _grant_json())
+    grants = grants.repartitionByRange(*_OBJECT, *_DOCUMENT_ORDER).distinct()
+    grants = grants.withColumns({SLICE: F.spark_partition_id(), "text": _grant_json()})
     pieces = grants.groupBy(*_OBJECT, SLICE).agg(F.count("*").alias("grants"), _joined_texts(_DOCUMENT_ORDER))
     return pieces.groupBy(_OBJECT).agg(
         F.sum("grants").alias("grant_count"),
@@ -57,6 +57,23 @@ def acl_documents(entries: DataFrame) -> DataFrame:
     )
 
 
+def grants_in(documents: DataFrame) -> DataFrame:
+    """The grants that documents hold, as rows like those of ``usable_grants``."""
+    schema = "access_control_list array<struct<user_name string, group_name string, permission_level string>>"
+    elements = documents.select("object_name", F.inline(F.from_json("acl_json", schema)["access_control_list"]))
+    return elements.select("object_name", *_kind_and_principal(), "permission_level")
+
+
+def _kind_and_principal() -> tuple[Column, Column]:
+    kind = F.when(F.col("user_name").isNotNull(), "user").otherwise("group")
+    return kind.alias("kind"), F.coalesce("user_name", "group_name").alias("principal")
+
+
+def _levelled(entries: DataFrame) -> DataFrame:
+    grants = explode_grants(entries).dropna(subset=["object_name", "permission"])
+    return grants.withColumn("permission_level", permission_level(F.col("permission"))).drop("permission")
+
+
 def _grant_json() -> Column:
     names = (F.when(F.col("kind") == kind, F.col("principal")).alias(f"{kind}_name") for kind in ("user", "group"))
     return F.to_json(F.struct(*names, "permission_level"), {"ignoreNullFields": "true"})

@@ -5,10 +5,13 @@ Names compare exactly. Where several entries share a name, the name means the on
 
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import skew_join, spread_join
+from landfall.workspace import materialize
+
+_PAIR_COLUMNS = ["email", "group_name", "user_id", "group_id"]
 
 
 class Directory(NamedTuple):
@@ -63,9 +66,7 @@ def resolve_groups(wanted: DataFrame, directory: Directory) -> DataFrame:
 
 def resolve_pairs(wanted: DataFrame, directory: Directory) -> DataFrame:
     """The wanted pairs with ``user_id`` and ``group_id``, each null for a name that the directory lacks."""
-    pairs = skew_join(wanted_pairs(wanted), directory.user_ids(), ["email"], "left")
-    pairs = skew_join(pairs, directory.group_ids(), ["group_name"], "left")
-    return pairs.select("email", "group_name", "user_id", "group_id")
+    return _with_ids(wanted_pairs(wanted), directory)
 
 
 def present_pairs(wanted: DataFrame, directory: Directory) -> DataFrame:
@@ -83,15 +84,22 @@ def needed_changes(wanted: DataFrame, directory: Directory) -> DataFrame:
 
     The other columns are those of ``resolve_pairs``, null where they do not apply.
     """
-
-    def creations(action: str, resolved: DataFrame, name_column: str) -> DataFrame:
-        absent = resolved.where("to_create")
-        return absent.select(F.lit(action).alias("action"), F.col("principal_name").alias(name_column))
-
-    users = creations("create_user", resolve_users(wanted, directory), "email")
-    groups = creations("create_group", resolve_groups(wanted, directory), "group_name")
-    additions = missing_pairs(wanted, directory).withColumn("action", F.lit("add_member"))
-    return additions.unionByName(users, allowMissingColumns=True).unionByName(groups, allowMissingColumns=True)
+    email, group_name, no_text = F.col("email"), F.col("group_name"), F.lit(None).cast("string")
+    pairs = wanted.dropna(subset=["email"]).select(email, F.explode_outer("group_names").alias("group_name")).distinct()
+    members = directory.memberships.select("group_id", "member_id", F.lit(True))
+    members = members.toDF("group_id", "user_id", "is_member")
+    resolved = skew_join(_with_ids(pairs, directory), members, ["group_id", "user_id"], "left")
+
+    def change(action: str, condition: Column, *applying: str) -> Column:
+        values = ((F.col(name) if name in applying else no_text).alias(name) for name in _PAIR_COLUMNS)
+        return F.when(condition, F.struct(*values, F.lit(action).alias("action")))
+
+    changes = F.array(
+        change("create_user", F.col("user_id").isNull(), "email"),
+        change("create_group", group_name.isNotNull() & F.col("group_id").isNull(), "group_name"),
+        change("add_member", group_name.isNotNull() & F.col("is_member").isNull(), *_PAIR_COLUMNS),
+    )
+    return resolved.select(F.inline(changes)).dropna(subset=["action"]).distinct()
 
 
 def membership_drift(wanted: DataFrame, directory: Directory) -> DataFrame:
@@ -107,14 +115,39 @@ def membership_drift(wanted: DataFrame, directory: Directory) -> DataFrame:
 
 def effective_permissions(wanted: DataFrame, group_permissions: DataFrame) -> DataFrame:
     """Per email and inherited permission, how many of the user's groups carry it and the first of them by name."""
-    carried = group_permissions.select("group_name", F.explode("permissions").alias("permission")).dropna().distinct()
     return (
-        spread_join(wanted_pairs(wanted), carried, ["group_name"])
+        spread_join(wanted_pairs(wanted), _carried(group_permissions), ["group_name"])
         .groupBy("email", "permission")
         .agg(F.count("*").alias("via_groups"), F.min("group_name").alias("first_group"))
     )
 
 
+def held_permissions(wanted: DataFrame, group_permissions: DataFrame, synced: Directory) -> DataFrame:
+    """What every direct member of a synced directory's groups may do, whether or not the wanted list names them.
+
+    Per user and ``permission``: through how many groups, and whether one of those memberships ``is_listed``. The
+    ``user_id`` is null for a user whom a sync has created and the directory has not yet given an id.
+    """
+    listed = resolve_pairs(wanted, synced).select("group_id", "user_id", F.lit(True).alias("is_listed"))
+    members = synced.memberships.select("group_id", F.col("member_id").alias("user_id"))
+    members = skew_join(skew_join(members, synced.users, ["user_id"]), listed, ["group_id", "user_id"], "left")
+    carried = skew_join(_carried(group_permissions), synced.group_ids(), ["group_name"])
+    return (
+        spread_join(materialize(members), materialize(carried), ["group_id"])
+        .groupBy(F.when(~F.col("added"), F.col("user_id")).alias("user_id"), "user_name", "permission")
+        .agg(F.count("*").alias("via_groups"), (F.count("is_listed") > 0).alias("is_listed"))
+    )
+
+
+def _carried(group_permissions: DataFrame) -> DataFrame:
+    return group_permissions.select("group_name", F.explode("permissions").alias("permission")).dropna().distinct()
+
+
+def _with_ids(pairs: DataFrame, directory: Directory) -> DataFrame:
+    with_users = skew_join(pairs, directory.user_ids(), ["email"], "left")
+    return skew_join(with_users, directory.group_ids(), ["group_name"], "left").select(_PAIR_COLUMNS)
+
+
 def _resolve(names: DataFrame, entries: DataFrame) -> DataFrame:
     """Look up a column of names among ``(name, id)`` entries."""
     found = (

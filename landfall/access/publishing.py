@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.access.acl import acl_documents
+from landfall.access.acl import acl_documents, documents_of, grants_in
 from landfall.frames import empty_frame
+from landfall.functions.columns import first_label_that_holds
+from landfall.operators.joins import with_key_in, without_key_in
 from landfall.sources.access_lists import read_object_grants
 from landfall.tables.bronze import BronzeTable
 from landfall.tables.merge import upsert
-from landfall.workspace import measure
+from landfall.workspace import materialize, measure
 
 _COLUMNS = "object_name string, grant_count bigint, acl_json string, published_at timestamp"
 # Spark escapes the percent signs once more, and a folder's name may have 255 bytes.
@@ -42,23 +44,28 @@ class AclStore:
         return found.acl_json if found else None
 
     def publish(self, entries: DataFrame) -> DataFrame:
-        """Write the documents that are new or changed, and leave all others as they were published.
+        """Write the documents that are new or changed, and withdraw those that the list leaves without a grant.
 
-        Returns, per listed object, the ``action`` taken and its ``grants_before`` and ``grants_after``. A list without
-        a usable grant publishes nothing.
+        All others stay as they were published. Returns, per object, the ``action`` taken and its ``grants_before`` and
+        ``grants_after``. A list without any entry is taken for a mistake, and changes nothing.
         """
-        is_change = F.col("action") != "unchanged"
-        compared, counts = measure(self._compare(acl_documents(entries)), changes=F.count_if(is_change))
-        if counts["changes"]:
-            changes = compared.where(is_change).select(
-                "object_name",
-                "grant_count",
-                "acl_json",
-                F.current_timestamp().alias("published_at"),
-                self._shard(F.col("object_name")).alias(self._shard_column),
-            )
-            upsert(self.table, changes, [self._shard_column, "object_name"])
-        return compared.select("object_name", "action", "grants_before", F.col("grant_count").alias("grants_after"))
+        stored = self.documents()
+        if self.table.exists() and entries.isEmpty():
+            stored = stored.limit(0)
+        return self._bring_in_line(stored, acl_documents(entries))
+
+    def revoke(self, users: DataFrame) -> DataFrame:
+        """Take the personal grants of each ``user_name`` out of the published documents, withdrawing emptied ones.
+
+        Returns, per changed ``object_name``, how many grants were ``removed`` and are ``remaining`` in the store.
+        """
+        whom = ["kind", "principal"]
+        revoked = users.select(F.lit("user"), "user_name").toDF(*whom)
+        stored = self.documents()
+        affected = materialize(with_key_in(stored, with_key_in(grants_in(stored), revoked, whom), ["object_name"]))
+        changed = self._bring_in_line(affected, documents_of(without_key_in(grants_in(affected), revoked, whom)))
+        now = changed.join(self.documents(), "object_name", "left").withColumn("remaining", F.zeroifnull("grant_count"))
+        return now.select("object_name", (F.col("grants_before") - F.col("remaining")).alias("removed"), "remaining")
 
     def export(self, folder: str) -> None:
         """Copy the documents into a new folder, each as the one text file under ``object=<key>``.
@@ -70,15 +77,26 @@ class AclStore:
         key = F.when(F.length(encoded).between(1, _LONGEST_FOLDER_KEY), encoded).otherwise(digest)
         self.documents().select(key.alias("object"), "acl_json").write.partitionBy("object").text(folder)
 
-    def _compare(self, documents: DataFrame) -> DataFrame:
-        """Add ``action`` and ``grants_before``. Of a stored document only the digest is shuffled."""
-        digest, stored_digest = F.sha2("acl_json", 256), F.col("stored_digest")
-        stored = self.documents().select(
-            "object_name", F.col("grant_count").alias("grants_before"), digest.alias("stored_digest")
-        )
-        action = F.when(stored_digest.isNull(), "created").when(stored_digest != digest, "replaced")
-        compared = documents.join(stored, "object_name", "left").withColumn("action", action.otherwise("unchanged"))
-        return compared.fillna({"grants_before": 0}).drop("stored_digest")
+    def _bring_in_line(self, stored: DataFrame, documents: DataFrame) -> DataFrame:
+        """Replace some stored documents by others. Of a stored one only the digest is shuffled."""
+        digest, stored_digest, action = F.sha2("acl_json", 256), F.col("stored_digest"), F.col("action")
+        stored = stored.select("object_name", "grant_count", digest.alias("stored_digest"))
+        stored = stored.withColumnRenamed("grant_count", "grants_before")
+        actions = {
+            "created": stored_digest.isNull(),
+            "withdrawn": F.col("acl_json").isNull(),
+            "replaced": stored_digest != digest,
+            "unchanged": F.lit(True),
+        }
+        is_change = action != "unchanged"
+        compared = documents.join(stored, "object_name", "full").withColumn("action", first_label_that_holds(actions))
+        compared = compared.withColumn("acl_json", F.when(is_change, F.col("acl_json"))).drop("stored_digest")
+        compared, counts = measure(compared.fillna(0), changes=F.count_if(is_change))
+        if counts["changes"]:
+            added = {"published_at": F.current_timestamp(), self._shard_column: self._shard(F.col("object_name"))}
+            changes, key = compared.where(is_change).withColumns(added), [self._shard_column, "object_name"]
+            upsert(self.table, changes, key, deleted=action == "withdrawn", drop=["action", "grants_before"])
+        return compared.select("object_name", "action", "grants_before", F.col("grant_count").alias("grants_after"))
 
     def _shard(self, object_name: Column) -> Column:
         return F.pmod(F.xxhash64(object_name), F.lit(self.shards))

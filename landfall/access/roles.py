@@ -7,16 +7,17 @@ entitlements. Granting them to the role instead therefore changes nobody's acces
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.access.directory import Directory
 from landfall.access.reach import ENTITLEMENT, user_grants
 from landfall.operators.joins import skew_join, with_group_size
 from landfall.operators.ordered import Running, latest_per_key, slice_by_range, with_running
-from landfall.workspace import materialize, measure
+from landfall.workspace import LoopState, materialize, measure
 
 _USER = ["user_id"]
+_GRANT = [*_USER, *ENTITLEMENT]
 
 
 class MinedRoles(NamedTuple):
@@ -26,70 +27,74 @@ class MinedRoles(NamedTuple):
     replaced: DataFrame
 
 
-def mine_roles(
-    entries: DataFrame, directory: Directory, *, max_roles: int = 50, min_users: int = 3, roles_per_user: int = 3
-) -> MinedRoles:
-    """Propose the ``max_roles`` roles that save the most grants.
+def mine_roles(entries: DataFrame, directory: Directory, *, min_saving: int = 2) -> MinedRoles:
+    """Propose roles until no further one would save ``min_saving`` grants.
 
-    Each role has its number of ``users`` and ``entitlements``, the ``grants_saved``, and the existing group whose
+    A role replaces a grant per user and entitlement by one per entitlement, and the difference is its
+    ``grants_saved``. Each role also has its number of ``users`` and ``entitlements``, and the existing group whose
     members are most like its own, with their Jaccard ``group_similarity``; at 1 that group can serve as the role.
     """
-    open_grants = materialize(user_grants(entries, directory))
-    layers = []
-    for _ in range(roles_per_user):
-        layer, counts = measure(_covered_by_best_bundle(open_grants, min_users), grants=F.count("*"))
+    state, layers = LoopState(), []
+    open_grants = state.save(user_grants(entries, directory)).rows
+    while True:
+        layer, counts = measure(_covered_by_best_bundles(open_grants, max(min_saving, 1)), grants=F.count("*"))
         layers.append(layer)
         if not counts["grants"]:
             break
-        open_grants = open_grants.join(layer, [*_USER, *ENTITLEMENT], "left_anti")
-    covered = reduce(DataFrame.union, layers)
+        open_grants = state.save(open_grants.join(layer, _GRANT, "left_anti")).rows
+    replaced = reduce(DataFrame.union, layers)
 
     roles = materialize(
-        covered.groupBy("role_id")
+        replaced.groupBy("role_id")
         .agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("grants"))
         .withColumn("entitlements", F.expr("grants div users"))
         .withColumn("grants_saved", F.col("grants") - F.col("entitlements"))
         .drop("grants")
-        .orderBy(F.desc("grants_saved"), "role_id")
-        .limit(max_roles)
     )
-    replaced = covered.join(F.broadcast(roles.select("role_id")), "role_id")
     return MinedRoles(roles.join(_closest_groups(roles, replaced, directory), "role_id", "left"), replaced)
 
 
-def _covered_by_best_bundle(grants: DataFrame, min_users: int) -> DataFrame:
-    """Give each user the one bundle that saves the most, and return the grants that this covers, with ``role_id``."""
-    candidates = materialize(_candidate_bundles(grants, min_users))
-    offers = _held_by_enough(candidates.select(*_USER, "bundle", "length"), ["bundle"], min_users)
-    offers = offers.withColumn("saving_per_user", F.col("length") * (1 - 1 / F.col("holders"))).drop("holders")
-    chosen = _held_by_enough(latest_per_key(offers, _USER, ["saving_per_user", "length"]), ["bundle"], min_users)
-
-    role_id = F.concat(F.lit("role-"), F.lower(F.hex(F.xxhash64("bundle"))))
-    choices = chosen.select(*_USER, role_id.alias("role_id"), F.col("length").alias("role_length"))
-    return skew_join(candidates, choices, _USER).where("length <= role_length").select("role_id", *_USER, *ENTITLEMENT)
+def _covered_by_best_bundles(grants: DataFrame, min_saving: int) -> DataFrame:
+    """One parallel greedy step: the grants that it covers, with their ``role_id``.
 
+    Each grant votes for the candidate bundle of its user that includes it and saves the most. A user gets every bundle
+    that all of its grants voted for, so the best bundle of all is always formed. There are two kinds of candidate, and
+    only one of each per grant, so no pairs of users or entitlements are listed:
 
-def _candidate_bundles(grants: DataFrame, min_users: int) -> DataFrame:
-    """Add to each grant the ``bundle`` that ends with it, and that bundle's ``length``.
-
-    With a user's entitlements ordered from the most widely held down, each leading run of them is a candidate, as in a
-    frequent-pattern tree. That is one candidate per grant, so no pairs of users or entitlements are listed.
+    - the entitlements that have exactly the same holders;
+    - each leading run of a user's entitlements, ordered from the most widely held down.
     """
-    order = ["rarity", *ENTITLEMENT]
-    common = _held_by_enough(grants, ENTITLEMENT, min_users).withColumn("rarity", -F.col("holders"))
-    # A sum of hashes names a set of entitlements whatever their order.
-    token = F.xxhash64(*ENTITLEMENT).cast("decimal(20,0)")
-    earlier = {"earlier_tokens": Running(F.sum, token), "earlier_grants": Running(F.sum, F.lit(1))}
-    return with_running(slice_by_range(common, _USER, order), _USER, order, **earlier).select(
-        *_USER,
-        *ENTITLEMENT,
-        (F.zeroifnull("earlier_tokens") + token).alias("bundle"),
-        (F.zeroifnull("earlier_grants") + 1).alias("length"),
+    holders = grants.groupBy(ENTITLEMENT).agg(F.count("*").alias("holders"), F.sum(_token(_USER)).alias("holder_set"))
+    holders = holders.where("holders > 1")
+    twins = holders.groupBy("holder_set").agg(F.count("*").alias("length"), F.sum(_token(ENTITLEMENT)).alias("bundle"))
+    shared = skew_join(holders, twins, ["holder_set"]).select(
+        *ENTITLEMENT, (-F.col("holders")).alias("rarity"), "holder_set", _offer().alias("twin_offer")
     )
 
+    order = ["rarity", "holder_set", *ENTITLEMENT]
+    earlier = {"bundle": Running(F.sum, _token(ENTITLEMENT)), "length": Running(F.sum, F.lit(1))}
+    runs = with_running(slice_by_range(skew_join(grants, shared, ENTITLEMENT), _USER, order), _USER, order, **earlier)
+    runs = runs.withColumns({name: F.zeroifnull(name) + figure.value for name, figure in earlier.items()})
+    offers = with_group_size(materialize(runs), ["bundle"], "holders").withColumn("run_offer", _offer())
+
+    longer = Running(F.max, F.col("run_offer"), after=True)
+    offers = with_running(slice_by_range(offers, _USER, ["length"]), _USER, ["length"], longer_offer=longer)
+    best_offer = F.greatest("twin_offer", "run_offer", "longer_offer")
+    votes = materialize(offers.select(*_GRANT, F.inline(F.array(best_offer))))
+    won = votes.groupBy(*_USER, "bundle", "length").count().where("count = length")
+    formed = with_group_size(won, ["bundle"], "holders").where(_offer()["saving"] >= min_saving)
+    role_id = F.concat(F.lit("role-"), F.lower(F.hex(F.xxhash64("bundle"))))
+    return skew_join(votes, formed, [*_USER, "bundle"], "left_semi").select(role_id.alias("role_id"), *_GRANT)
+
+
+def _token(columns: list[str]) -> Column:
+    """A sum of these names a set, whatever its order."""
+    return F.xxhash64(*columns).cast("decimal(20,0)")
+
 
-def _held_by_enough(rows: DataFrame, key: list[str], min_users: int) -> DataFrame:
-    return with_group_size(rows, key, "holders").where(F.col("holders") >= min_users)
+def _offer() -> Column:
+    saving = F.col("length") * (F.col("holders") - 1)
+    return F.struct(saving.alias("saving"), "length", F.col("bundle").cast("decimal(38,0)").alias("bundle"))
 
 
 def _closest_groups(roles: DataFrame, replaced: DataFrame, directory: Directory) -> DataFrame:
@@ -101,7 +106,7 @@ def _closest_groups(roles: DataFrame, replaced: DataFrame, directory: Directory)
         .groupBy("role_id", "group_id")
         .agg(F.count("*").alias("shared"))
         .join(group_sizes, "group_id")
-        .join(F.broadcast(roles), "role_id")
+        .join(roles, "role_id")
         .select("role_id", F.col("group_id").alias("closest_group_id"), similarity.alias("group_similarity"))
     )
     return latest_per_key(scored, ["role_id"], ["group_similarity", "closest_group_id"])

@@ -42,6 +42,14 @@ def change_requests(changes: DataFrame) -> DataFrame:
     )
 
 
+def removal_requests(memberships: DataFrame) -> DataFrame:
+    """Give each ``group_id`` and ``member_id`` the ``endpoint`` and ``body`` of the request that parts them."""
+    quoted_id = F.btrim(F.to_json(F.array("member_id")), F.lit("[]"))
+    removal = F.struct(F.lit("remove").alias("op"), F.format_string("members[value eq %s]", quoted_id).alias("path"))
+    endpoint, body = F.concat(F.lit("Groups/"), "group_id"), _body(PATCH_SCHEMA, Operations=F.array(removal))
+    return memberships.select("group_id", "member_id", endpoint.alias("endpoint"), body.alias("body"))
+
+
 def _by_action(**choices: Column) -> Column:
     return F.coalesce(*(F.when(F.col("action") == action, choice) for action, choice in choices.items()))
 

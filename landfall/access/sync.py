@@ -1,28 +1,35 @@
-"""The directory sync, which only ever adds."""
+"""The directory as tables, and the sync, which only ever adds to it."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.access.directory import Directory, needed_changes
-from landfall.access.scim import change_requests
-from landfall.sources.access_lists import read_wanted_users
+from landfall.access.directory import Directory, held_permissions, needed_changes
+from landfall.access.scim import change_requests, removal_requests
+from landfall.operators.joins import skew_join, with_key_in, without_key_in
+from landfall.sources.access_lists import read_access_files, read_wanted_users
 from landfall.tables.bronze import BronzeTable
-from landfall.tables.merge import insert_absent
-from landfall.workspace import staged
+from landfall.tables.merge import insert_absent, upsert
+from landfall.workspace import materialize, measure, staged
+
+_PAIR = ["group_id", "member_id"]
 
 
 class DirectoryStore:
-    """The synced directory as tables in one folder: ``users``, ``groups``, ``memberships`` and the ``outbox``.
+    """The synced directory as tables in one folder: ``users``, ``groups``, ``memberships`` and ``permissions``.
 
-    Rows that a sync made are flagged ``added``. The outbox holds the SCIM requests that the newest export still needs.
-    Nothing is sent anywhere: a connector delivers them.
+    Rows that a sync made are flagged ``added``. The ``outbox`` holds the SCIM requests that add what the newest export
+    still lacks, and ``removals`` those that take its leavers out. Nothing is sent anywhere: a connector delivers them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.users = BronzeTable(spark, f"{path}/users")
         self.groups = BronzeTable(spark, f"{path}/groups")
         self.memberships = BronzeTable(spark, f"{path}/memberships")
+        self.permissions = BronzeTable(spark, f"{path}/permissions")
         self.outbox = BronzeTable(spark, f"{path}/outbox", partition_by=["phase"], rebalance=False)
+        self.removals = BronzeTable(spark, f"{path}/removals")
 
     def read(self) -> Directory:
         """The directory as the syncs have left it."""
@@ -35,37 +42,85 @@ class DirectoryStore:
     def sync(self, wanted: DataFrame, export: Directory) -> None:
         """Take in a directory export, and add the wanted users, groups and memberships that it lacks.
 
-        New ids are digests of the names, and each table takes only the rows that it lacks. So a sync that stopped
-        anywhere is completed by running it again, and a second full run adds nothing.
+        A new user or group has a digest of its name for an id, until an export supplies the real one. Each table takes
+        only the rows that it lacks. So a sync that stopped anywhere is completed by running it again, and a second full
+        run adds nothing.
         """
+        self._adopt_real_ids(export)
         with staged(needed_changes(wanted, export)) as (changes, _):
             self.outbox.write(change_requests(changes), "overwrite")
-            ids = {"user_id": _id_or_new("user", "email"), "group_id": _id_or_new("group", "group_name")}
-            changes = changes.withColumns(ids)
+            user_id = F.coalesce("user_id", _placeholder("user", "email"))
+            group_id = F.coalesce("group_id", _placeholder("group", "group_name"))
 
-            def made_by(action: str, *columns: str) -> DataFrame:
+            def made_by(action: str, *columns: Column | str) -> DataFrame:
                 return changes.where(F.col("action") == action).select(*columns, F.lit(True))
 
             users = _as_found(export.users, "user_id", "user_name")
-            insert_absent(self.users, users.union(made_by("create_user", "user_id", "email")), ["user_id"])
+            insert_absent(self.users, users.union(made_by("create_user", user_id, "email")), ["user_id"])
 
             groups = _as_found(export.groups, "group_id", "group_name")
-            insert_absent(self.groups, groups.union(made_by("create_group", "group_id", "group_name")), ["group_id"])
+            insert_absent(self.groups, groups.union(made_by("create_group", group_id, "group_name")), ["group_id"])
+
+            memberships = _as_found(export.memberships, *_PAIR)
+            insert_absent(self.memberships, memberships.union(made_by("add_member", group_id, user_id)), _PAIR)
 
-            pair = ["group_id", "member_id"]
-            memberships = _as_found(export.memberships, *pair)
-            insert_absent(self.memberships, memberships.union(made_by("add_member", "group_id", "user_id")), pair)
+    def remove_members(self, leavers: DataFrame, export: Directory) -> DataFrame:
+        """Take each ``user_id`` out of all groups, which stay even if they end up empty.
+
+        Returns, per changed ``group_id``, how many members were ``removed`` and are ``remaining``.
+        """
+        ids = leavers.select(F.col("user_id").alias("member_id"))
+        self.removals.write(removal_requests(with_key_in(export.memberships, ids, ["member_id"])), "overwrite")
+        gone, counts = measure(with_key_in(self.memberships.read(), ids, ["member_id"]), members=F.count("*"))
+        if counts["members"]:
+            upsert(self.memberships, gone, _PAIR, deleted=F.lit(True))
+        left = self.memberships.read().groupBy("group_id").agg(F.count("*").alias("remaining"))
+        return gone.groupBy("group_id").agg(F.count("*").alias("removed")).join(left, "group_id", "left").fillna(0)
+
+    def _adopt_real_ids(self, export: Directory) -> None:
+        """Drop the placeholders whose names the export now has. Their memberships first move to the real ids."""
+        if not self.users.exists():
+            return
+        real_ids = export.user_ids().select(_placeholder("user", "email"), "user_id")
+        real_ids = real_ids.union(export.group_ids().select(_placeholder("group", "group_name"), "group_id"))
+        tables = [table for table in (self.users, self.groups) if table.exists()]
+        stored = reduce(DataFrame.union, map(BronzeTable.read, tables))
+        made = stored.toDF("placeholder", "name", "added").where("added")
+        delivered = materialize(with_key_in(real_ids.toDF("placeholder", "real_id"), made, ["placeholder"]))
+        if delivered.isEmpty():
+            return
+        if self.memberships.exists():
+            moved = self.memberships.read()
+            for column in _PAIR:
+                moved = skew_join(moved, delivered.toDF(column, "real_id"), [column], "left")
+                moved = moved.withColumn(column, F.coalesce("real_id", column)).drop("real_id")
+            self.memberships.write(moved.groupBy(_PAIR).agg(F.bool_or("added").alias("added")), "overwrite")
+        for table in tables:
+            rows = table.read()
+            table.write(without_key_in(rows, delivered.toDF(rows.columns[0], "real_id"), rows.columns[:1]), "overwrite")
 
 
 def sync_directory(spark: SparkSession, access_list: str, export: Directory, store_path: str) -> DirectoryStore:
-    """Sync the store at ``store_path`` with the access list at a location: a YAML file or a Parquet table."""
+    """Sync the store at ``store_path`` with the access list at a location: YAML files or a Parquet table."""
     store = DirectoryStore(spark, store_path)
     store.sync(read_wanted_users(spark, access_list), export)
     return store
 
 
-def _id_or_new(kind: str, name_column: str) -> Column:
-    return F.coalesce(f"{kind}_id", F.concat(F.lit(f"{kind}-"), F.sha2(name_column, 256)))
+def apply_access_files(spark: SparkSession, location: str, export: Directory, store_path: str) -> DirectoryStore:
+    """Sync with the ``users`` of YAML access files, then store the permissions that their ``groups`` give to members.
+
+    All files are read first, so nothing changes if one of them cannot be.
+    """
+    wanted, group_permissions = read_access_files(spark, location)
+    store = DirectoryStore(spark, store_path)
+    store.sync(wanted, export)
+    store.permissions.write(held_permissions(wanted, group_permissions, store.read()), "overwrite")
+    return store
+
+
+def _placeholder(kind: str, name_column: str) -> Column:
+    return F.concat(F.lit(f"{kind}-"), F.sha2(name_column, 256))
 
 
 def _as_found(exported: DataFrame, *columns: str) -> DataFrame:

@@ -10,13 +10,15 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import SparkSession
 
 from landfall.access.directory import Directory
-from landfall.access.publishing import publish_acls
-from landfall.access.sync import DirectoryStore
+from landfall.access.offboarding import offboard
+from landfall.access.publishing import AclStore, publish_acls
+from landfall.access.sync import DirectoryStore, apply_access_files
 from landfall.errors import InvalidJobError, LandfallError
+from landfall.plans.batch import open_state
 from landfall.plans.destinations import BronzeDestination
 from landfall.plans.job_files import find_job_files, load_job
 from landfall.plans.runner import check_job_files, run_job_files
-from landfall.plans.spec import Job, StreamJob
+from landfall.plans.spec import BatchJob, Job, StreamJob
 from landfall.plans.stream import replay_dead_letters
 from landfall.queries import find_queries
 from landfall.session import build_session
@@ -76,17 +78,26 @@ def _compact(options: argparse.Namespace) -> int:
 def _deletable(options: argparse.Namespace) -> int:
     """List the folders in the jobs' tables that have expired or were left by a crash. Nothing is deleted."""
     for job, destination in _bronze_targets(options):
-        for folder in deletable_folders(destination.table):
+        for folder in deletable_folders(destination.table, job.retention):
             _report(job_name=job.name, folder=folder)
     return 0
 
 
+def _set_mark(options: argparse.Namespace) -> int:
+    """Set the mark of jobs that keep it in a state table, so that their next run loads from there."""
+    for job in _jobs(options):
+        if not (isinstance(job, BatchJob) and job.state_path):
+            raise InvalidJobError(f"{job.name} keeps no state table")
+        open_state(_session(options), job).save(options.to)
+        _report(job_name=job.name, mark=options.to)
+    return 0
+
+
 def _sync_directory(options: argparse.Namespace) -> int:
     """Add the wanted users, groups and memberships that the directory lacks."""
     spark = _session(options)
     wanted = read_wanted_users(spark, options.access_list)
-    export = Directory.from_export(*(FileTable(path=path).read(spark) for path in (options.users, options.groups)))
-    store = DirectoryStore(spark, options.store)
+    export, store = _export(options), DirectoryStore(spark, options.store)
     if options.dry_run:
         store.plan(wanted, export)
     else:
@@ -95,6 +106,23 @@ def _sync_directory(options: argparse.Namespace) -> int:
     return 0
 
 
+def _apply_access(options: argparse.Namespace) -> int:
+    """Sync the directory with YAML access files, and store the permissions that their groups give."""
+    store = apply_access_files(_session(options), options.access_list, _export(options), options.store)
+    _report(requests=store.outbox.count(), permissions=store.permissions.count())
+    return 0
+
+
+def _offboard(options: argparse.Namespace) -> int:
+    """Take inactive and unlisted users out of the synced groups and the published documents."""
+    spark = _session(options)
+    stores = DirectoryStore(spark, options.store), AclStore(spark, options.acls)
+    changes = offboard(read_wanted_users(spark, options.access_list), _export(options), *stores)
+    for summary in changes.groupBy("target_kind", "action").count().collect():
+        _report(**summary.asDict())
+    return 0
+
+
 def _publish_acls(options: argparse.Namespace) -> int:
     """Publish one access-control document per object of a grant list."""
     store = publish_acls(_session(options), options.grant_list, options.store)
@@ -135,19 +163,24 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("--drain", action="store_true", help="stop streams once they have read what there is")
+    set_mark = command("set-mark", _set_mark)
+    set_mark.add_argument("--to", required=True, help="the new mark, such as 2025-03-10T00:00:00")
     others = {"check": _check, "replay": _replay, "compact": _compact, "deletable": _deletable}
-    for takes_jobs in [run, *(command(name, handler) for name, handler in others.items())]:
+    for takes_jobs in [run, set_mark, *(command(name, handler) for name, handler in others.items())]:
         takes_jobs.add_argument("jobs", nargs="+", help="YAML job files or folders")
         takes_jobs.add_argument(
             "--var", action="append", default=[], type=_variable, metavar="NAME=VALUE", help="fills ${NAME} in them"
         )
 
     sync = command("sync-directory", _sync_directory)
-    sync.add_argument("access_list", help="a YAML file or Parquet table of wanted users")
-    sync.add_argument("--users", required=True, help="the directory's exported users, as Parquet")
-    sync.add_argument("--groups", required=True, help="the directory's exported groups, as Parquet")
-    sync.add_argument("--store", required=True, help="the folder for the synced tables and the outbox")
     sync.add_argument("--dry-run", action="store_true", help="write only the outbox")
+    leave = command("offboard", _offboard)
+    leave.add_argument("--acls", required=True, help="the folder of the published documents")
+    for takes_list in (sync, leave, command("apply-access", _apply_access)):
+        takes_list.add_argument("access_list", help="a YAML file; or a folder of them to apply, else a Parquet table")
+        takes_list.add_argument("--users", required=True, help="the directory's exported users, as Parquet")
+        takes_list.add_argument("--groups", required=True, help="the directory's exported groups, as Parquet")
+        takes_list.add_argument("--store", required=True, help="the folder for the synced tables and the outbox")
 
     publish = command("publish-acls", _publish_acls)
     publish.add_argument("grant_list", help="a YAML file or Parquet table of grants")
@@ -180,6 +213,11 @@ def _bronze_targets(options: argparse.Namespace) -> Iterator[tuple[Job, BronzeDe
         yield job, BronzeDestination(_session(options), job.target)
 
 
+def _export(options: argparse.Namespace) -> Directory:
+    users, groups = (FileTable(path=path).read(_session(options)) for path in (options.users, options.groups))
+    return Directory.from_export(users, groups)
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 

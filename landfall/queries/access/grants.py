@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.access import acl, reach
+from landfall.access.offboarding import offboard
 from landfall.access.publishing import AclStore, publish_acls
 from landfall.access.roles import mine_roles
+from landfall.access.sync import DirectoryStore
 from landfall.functions.times import time_literal
+from landfall.operators.joins import skew_join
 from landfall.queries.inputs import WEEK_3, read_directory, read_table, table_path
 from landfall.queries.lake import Lake
 
@@ -69,9 +72,19 @@ def nested_object_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal grants that the fifty most useful roles could replace, each with its role's size and saving."""
+    """The personal grants that roles could replace, each with its role's size and saving."""
     roles, replaced = mine_roles(_entries(spark, data_dir), read_directory(spark, data_dir))
-    return replaced.join(F.broadcast(roles), "role_id")
+    return skew_join(replaced, roles, ["role_id"])
+
+
+def user_offboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups and published documents that change when inactive and unlisted users are taken out of them."""
+    lake, export = Lake(spark, data_dir, "offboarding"), read_directory(spark, data_dir)
+    wanted = read_table(spark, data_dir, "wanted_users")
+    directory, acls = DirectoryStore(spark, f"{lake.path}/directory"), AclStore(spark, f"{lake.path}/acls")
+    directory.sync(wanted.limit(0), export)
+    acls.publish(_entries(spark, data_dir))
+    return offboard(wanted, export, directory, acls)
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:

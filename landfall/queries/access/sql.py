@@ -192,3 +192,18 @@ NESTED_OBJECT_ACCESS = f"""{_WITH},
         GROUP BY ALL)
     SELECT user_id, count(object_name) AS reachable_objects, count(*) FILTER (hops > 0) AS nested_only
     FROM directory_users LEFT JOIN reached USING (user_id) GROUP BY ALL"""
+
+USER_OFFBOARDING = f"""{_WITH},
+    emails AS (SELECT email FROM wanted_users WHERE email IS NOT NULL),
+    users AS (
+        SELECT *, EXISTS (FROM emails) AND (is_active IS FALSE OR user_name NOT IN (FROM emails)) AS leaves
+        FROM directory_users),
+    held(target_kind, target, goes) AS (
+        SELECT 'group', group_id, member_id IN (SELECT user_id FROM users WHERE leaves) FROM members
+        UNION ALL
+        SELECT 'object', object_name,
+               kind = 'user' AND principal IN (SELECT user_name FROM users GROUP BY ALL HAVING bool_and(leaves))
+        FROM grants)
+    SELECT target_kind, target, if(target_kind = 'object' AND bool_and(goes), 'withdrawn', 'updated') AS action,
+           count(*) FILTER (goes) AS removed, count(*) FILTER (NOT goes) AS remaining
+    FROM held GROUP BY target_kind, target HAVING bool_or(goes)"""

@@ -1,20 +1,26 @@
 """The hand-kept access lists, as tables or as YAML files."""
 
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, NamedTuple
 
+import pyarrow as pa
 import yaml
 from pydantic import BaseModel, ConfigDict, TypeAdapter, ValidationError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.errors import SourceError
 from landfall.frames import small_frame
 from landfall.sources.files import FileTable
-from landfall.storage import Location
+from landfall.storage import Location, escape_glob
+from landfall.workspace import measure, ship_library
 
 WANTED_USERS = "email string, group_names array<string>"
 GROUP_PERMISSIONS = "group_name string, permissions array<string>"
 OBJECT_GRANTS = "object_name string, permissions array<struct<user_name string, group_name string, permission string>>"
+_ENTRIES = pa.schema({"section": pa.string(), "name": pa.string(), "items": pa.list_(pa.string())})
 
 
 class _Entry(BaseModel):
@@ -47,20 +53,35 @@ class _Object(_Entry):
     permissions: list[_Grant] | None = None
 
 
-def read_wanted_users(spark: SparkSession, path: str) -> DataFrame:
-    """Who should be in which group: a Parquet table, or YAML with ``users: [{email, groups}]``."""
-    if not _is_yaml(path):
-        return _read_table(spark, path, WANTED_USERS)
-    users = _read_yaml(spark, path, _AccessList).users or []
-    return small_frame(spark, [(user.email, user.groups) for user in users], WANTED_USERS)
+class AccessLists(NamedTuple):
+    """The two sections of access files, with the columns ``WANTED_USERS`` and ``GROUP_PERMISSIONS``."""
 
+    wanted_users: DataFrame
+    group_permissions: DataFrame
 
-def read_group_permissions(spark: SparkSession, path: str) -> DataFrame:
-    """What each group may do: a Parquet table, or YAML with ``groups: [{name, permissions}]``."""
-    if not _is_yaml(path):
-        return _read_table(spark, path, GROUP_PERMISSIONS)
-    groups = _read_yaml(spark, path, _AccessList).groups or []
-    return small_frame(spark, [(group.name, group.permissions) for group in groups], GROUP_PERMISSIONS)
+
+def read_access_files(spark: SparkSession, path: str) -> AccessLists:
+    """Read a YAML file, or a folder of them, with ``users: [{email, groups}]`` and ``groups: [{name, permissions}]``.
+
+    Files are parsed side by side, one to a task. A file may hold several documents and either section.
+    """
+    location = Location(spark, path)
+    if not location.exists():
+        raise SourceError(f"there is no access list at {path}")
+    ship_library(spark)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(location.path))
+    parsed = files.select("path", "content").mapInArrow(_parse_access_files, from_arrow_schema(_ENTRIES))
+    section = F.col("section")
+    entries, found = measure(parsed, fault=F.min(F.when(section == "fault", F.col("name"))))
+    if found["fault"]:
+        raise SourceError(found["fault"])
+    users, groups = (entries.where(section == name).drop("section") for name in ("users", "groups"))
+    return AccessLists(users.toDF("email", "group_names"), groups.toDF("group_name", "permissions"))
+
+
+def read_wanted_users(spark: SparkSession, path: str) -> DataFrame:
+    """Who should be in which group: a Parquet table, or the ``users`` of a YAML access file."""
+    return read_access_files(spark, path).wanted_users if _is_yaml(path) else _read_table(spark, path, WANTED_USERS)
 
 
 def read_object_grants(spark: SparkSession, path: str) -> DataFrame:
@@ -74,6 +95,19 @@ def read_object_grants(spark: SparkSession, path: str) -> DataFrame:
     return small_frame(spark, entries, OBJECT_GRANTS)
 
 
+def _parse_access_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        entries = []
+        try:
+            for document in filter(None, yaml.safe_load_all(file["content"])):
+                listed = _AccessList.model_validate(document)
+                entries += (("users", user.email, user.groups) for user in listed.users or ())
+                entries += (("groups", group.name, group.permissions) for group in listed.groups or ())
+        except (yaml.YAMLError, ValidationError) as error:
+            entries = [("fault", f"{file['path']} is not a valid access list: {error}", None)]
+        yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
+
+
 def _is_yaml(path: str) -> bool:
     return path.endswith((".yaml", ".yml"))
 

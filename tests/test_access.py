@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from landfall.access.acl import acl_documents
 from landfall.access.directory import Directory, effective_permissions, needed_changes
+from landfall.access.offboarding import offboard
 from landfall.access.publishing import AclStore, publish_acls
-from landfall.access.reach import nested_object_access, user_grants
+from landfall.access.reach import user_grants
 from landfall.access.roles import mine_roles
-from landfall.access.sync import DirectoryStore
+from landfall.access.sync import DirectoryStore, apply_access_files
 from landfall.errors import SourceError
 from landfall.queries.access.grants import role_mining
-from landfall.queries.access.sql import NESTED_OBJECT_ACCESS
 from landfall.queries.inputs import SCHEMAS, read_directory, read_table
 from landfall.session import session_settings
-from landfall.sources.access_lists import OBJECT_GRANTS, WANTED_USERS, read_group_permissions, read_wanted_users
-from tests.support import MANY_TASKS, assert_matches_sql, assert_rows, data_files, data_folder
+from landfall.sources.access_lists import OBJECT_GRANTS, WANTED_USERS, read_access_files
+from tests.support import MANY_TASKS, assert_rows, data_files, data_folder
 
 WANTED = [("ann@x.example", ["Staff", "Empty"]), ("new@x.example", ["Fresh", "Fresh"]), ("lone@x.example", None)]
 
@@ -78,6 +78,43 @@ def test_a_stopped_or_repeated_sync_ends_like_an_undisturbed_one(spark, wanted,
         assert contents(restarted) == contents(undisturbed)
 
 
+def test_placeholders_give_way_to_the_ids_of_a_later_export(spark, frame, tmp_path):
+    def exported(users, groups):
+        users = frame(users, "user_id string, user_name string")
+        return Directory.from_export(users, frame(groups, SCHEMAS["directory_groups"]))
+
+    store, wanted = DirectoryStore(spark, str(tmp_path)), frame([("new@x.example", ["Fresh"])], WANTED_USERS)
+    store.sync(wanted, exported([], []))
+    store.sync(wanted, exported([("u9", "new@x.example")], [("g9", "Fresh", [("u9",)])]))
+    assert contents(store) == [[("u9", "new@x.example", False)], [("g9", "Fresh", False)], [("g9", "u9", True)], []]
+
+
+def test_one_unreadable_access_file_changes_nothing(spark, export, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "sound.yaml").write_text("users: [{email: ann@x.example}]")
+    (tmp_path / "files" / "unsound.yaml").write_text("groups: [{nane: Staff}]")
+    with pytest.raises(SourceError, match="unsound.yaml"):
+        apply_access_files(spark, f"{tmp_path}/files", export, f"{tmp_path}/store")
+    assert not (tmp_path / "store").exists()
+
+
+def test_leavers_lose_their_groups_and_documents_once(spark, frame, export, tmp_path):
+    export = export._replace(users=export.users.withColumn("is_active", F.lit(True)))
+    directory, acls = DirectoryStore(spark, f"{tmp_path}/directory"), AclStore(spark, f"{tmp_path}/acls")
+    wanted = frame([("ann@x.example", None)], WANTED_USERS)
+    directory.sync(wanted, export)
+    entries = [("own", [("bob@x.example", None, "read")]), ("kept", [(None, "Staff", "read")])]
+    acls.publish(frame(entries, OBJECT_GRANTS))
+
+    assert offboard(frame([(None, None)], WANTED_USERS), export, directory, acls).isEmpty()
+    changes = offboard(wanted, export, directory, acls)
+    assert_rows(changes, [("group", "g1", "updated", 1, 1), ("object", "own", "withdrawn", 1, 0)])
+    assert offboard(wanted, export, directory, acls).isEmpty()
+    assert acls.fetch("own") is None
+    request = directory.removals.read().first()
+    assert json.loads(request.body)["Operations"] == [{"op": "remove", "path": 'members[value eq "u3"]'}]
+
+
 def test_a_dry_run_writes_only_the_outbox(spark, wanted, export, tmp_path):
     store = DirectoryStore(spark, str(tmp_path))
     store.plan(wanted, export)
@@ -92,7 +129,7 @@ def test_one_yaml_file_gives_users_and_their_groups_permissions(spark, tmp_path)
         "users: [{email: ann@x.example, groups: [Staff, 2025]}, {email: lone@x.example}]\n"
         "groups: [{name: Staff, permissions: [view]}, {name: 2025, permissions: [view, plan]}, {name: Idle}]"
     )
-    inherited = effective_permissions(read_wanted_users(spark, str(file)), read_group_permissions(spark, str(file)))
+    inherited = effective_permissions(*read_access_files(spark, str(file)))
     assert_rows(inherited, [("ann@x.example", "view", 2, "2025"), ("ann@x.example", "plan", 1, "2025")])
 
 
@@ -124,6 +161,15 @@ def test_republishing_touches_only_changed_documents(spark, frame, tmp_path):
     assert data_files(tmp_path) == files
 
 
+def test_an_object_that_lost_its_last_grant_has_no_document(spark, frame, tmp_path):
+    store = AclStore(spark, str(tmp_path))
+    store.publish(frame([(name, [("bob", None, "admin")]) for name in "abc"], OBJECT_GRANTS))
+    assert store.publish(frame([], OBJECT_GRANTS)).isEmpty()
+    report = store.publish(frame([("a", [("bob", None, "admin")]), ("b", [])], OBJECT_GRANTS))
+    assert_rows(report, [("a", "unchanged", 1, 1), ("b", "withdrawn", 1, 0), ("c", "withdrawn", 1, 0)])
+    assert [store.fetch(name) is None for name in "abc"] == [False, True, True]
+
+
 def test_any_name_can_be_fetched_and_exported_without_leaving_the_folder(spark, frame, tmp_path):
     plain, hashed = ["../../up", "/root", "a b/é=%", ".."], ["", "é" * 200]
     store = AclStore(spark, f"{tmp_path}/store")
@@ -153,11 +199,6 @@ def test_an_empty_grant_list_publishes_nothing(spark, tmp_path):
     assert not (tmp_path / "store").exists()
 
 
-def test_nested_access_is_the_same_when_rings_have_to_be_merged(spark, odd_tables):
-    entries, directory = read_table(spark, odd_tables, "object_grants"), read_directory(spark, odd_tables)
-    assert_matches_sql(nested_object_access(entries, directory, paths_per_edge=1), NESTED_OBJECT_ACCESS, odd_tables)
-
-
 def test_planted_roles_are_found_among_stray_grants(frame):
     planted = {("a", "b", "c"): range(6), ("d", "e"): range(6, 10)}
     held = [(name, user) for names, users in planted.items() for name in names for user in users]
@@ -171,6 +212,19 @@ def test_planted_roles_are_found_among_stray_grants(frame):
     assert replaced.count() == 6 * 3 + 4 * 2
 
 
+def test_sixty_roles_are_found_although_they_overlap_in_users_and_follow_other_grants(frame):
+    # Each role has three users. One of them is in four roles, and the other two first hold different common grants.
+    members = {role: [f"busy {role // 4}", f"left {role}", f"right {role}"] for role in range(60)}
+    held = [(f"{role} {part}", user) for role, users in members.items() for user in users for part in "xyz"]
+    held += [(f"common {side}", f"{side} {role}") for role in members for side in ("left", "right")]
+    entries = frame([(name, [(user, None, "read")]) for name, user in held], OBJECT_GRANTS)
+    users = frame([(user, user) for user in {user for _, user in held}], "user_id string, user_name string")
+
+    roles, replaced = mine_roles(entries, Directory.from_export(users, frame([], SCHEMAS["directory_groups"])))
+    assert_rows(roles.select("users", "entitlements"), [(3, 3)] * 60 + [(60, 1)] * 2)
+    assert_rows(replaced.select("object_name", "user_id"), held)
+
+
 def test_mined_roles_give_nobody_new_access(spark):
     data_dir = data_folder("sf0.01")
     replaced = role_mining(spark, data_dir)

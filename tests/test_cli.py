@@ -8,6 +8,7 @@ import yaml
 
 from landfall.cli import main
 from landfall.queries import find_queries
+from landfall.queries.loads import JOBS
 from tests.support import data_files
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -60,7 +61,7 @@ def test_a_table_is_compacted_and_leftovers_are_listed(landfall, jobs, tmp_path)
     job = [jobs / "c_sound.yaml", "--var", f"lake={tmp_path}"]
     for _ in range(2):
         assert landfall("run", *job)[0] == 0
-    leftover = tmp_path / "c_sound" / "_load=00000001-crashed"
+    leftover = tmp_path / "c_sound" / "_staging-00000001-crashed"
     leftover.mkdir()
     assert landfall("compact", *job) == (0, [{"job_name": "c_sound", "rows_rewritten": 30}])
     assert landfall("deletable", *job) == (0, [{"job_name": "c_sound", "folder": f"file:{leftover}"}])
@@ -75,6 +76,18 @@ def test_the_example_access_list_is_synced(landfall, odd_tables, tmp_path):
     assert landfall(*command) == (0, [{"requests": 8}])
     assert data_files(tmp_path / "users")
 
+    status, (applied,) = landfall("apply-access", *command[1:])
+    assert status == 0 and applied["permissions"] > 0
+    status, (removed,) = landfall("offboard", *command[1:], "--acls", tmp_path / "acls")
+    assert (status, removed["target_kind"]) == (0, "group")
+
+
+def test_an_operator_sets_a_mark_back(landfall, odd_tables, tmp_path):
+    job = [JOBS / "shipments_with_state.yaml", "--var", f"lake={tmp_path}", "--var", f"data={odd_tables}"]
+    everything, nothing = (landfall("run", *job)[1][0]["rows_written"] for _ in range(2))
+    assert landfall("set-mark", *job, "--to", "2025-03-10T00:00:00")[0] == 0
+    assert everything > landfall("run", *job)[1][0]["rows_written"] > nothing == 0
+
 
 def test_the_example_grant_list_is_published(landfall, tmp_path):
     result = landfall("publish-acls", EXAMPLES / "grants.yaml", "--store", tmp_path / "a", "--export", tmp_path / "b")
