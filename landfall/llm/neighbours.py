@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
 from landfall.llm.rows import bounded_sample, rank_globally, store
-from landfall.llm.tasks import map_rows, ship_library
+from landfall.llm.tasks import map_rows
+from landfall.workspace import ship_library
 
 PIVOTS = 1024
 PIVOTS_PER_VECTOR = 64

@@ -51,16 +51,6 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws(":", text_digest, named(id_column).cast("string")), 256), 1, 32))
 
 
-def cuts_passed(value: Column, cuts: Column, count: int) -> Column:
-    """How many of ``count`` ascending cuts are at most the value, by binary search. Null passes none."""
-    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))]).cast("array<int>")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= value, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
 @contextmanager
 def releasing_shuffles(rows: DataFrame) -> Iterator[None]:
     """Inside the block, a job's shuffle files go when it ends, and not when the JVM next collects its garbage."""

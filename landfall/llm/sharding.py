@@ -11,8 +11,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import all_named, named
-from landfall.llm.rows import Ranked, cuts_passed, rank_globally, releasing_shuffles, spare_name, store
+from landfall.functions.columns import all_named, cuts_passed, named
+from landfall.llm.rows import Ranked, rank_globally, releasing_shuffles, spare_name, store
 from landfall.operators.ordered import SLICE, Running, slice_by_range, with_running
 from landfall.storage import escape_glob
 
