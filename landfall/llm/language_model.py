@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.attention import Adam, AttentionNetwork
-from landfall.llm.rows import utf8_of
 from landfall.llm.subwords import Vocabulary
 from landfall.llm.tasks import map_rows, with_computed
 
@@ -83,16 +82,6 @@ class LanguageModel:
         return self.input_rows.take(ids[:, :-1]), self.classes.take(ids[:, 1:])
 
 
-def with_subwords(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
-    """Add ``subwords``, each text's packed ids; none for null. Store the result, since training reads it repeatedly."""
-
-    def prepare() -> Callable[[bytes], tuple[bytes]]:
-        encode = vocabulary.encoder()
-        return lambda text: (encode(text),)
-
-    return with_computed(documents, [utf8_of(text_column)], prepare, "subwords binary")
-
-
 def train_language_model(
     encoded: DataFrame,
     vocabulary: Vocabulary,

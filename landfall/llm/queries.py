@@ -15,14 +15,14 @@ from landfall.llm.corpus import (
     tokenizer_file,
 )
 from landfall.llm.decontamination import find_contamination
-from landfall.llm.language_model import score_texts, train_language_model, with_subwords
+from landfall.llm.language_model import score_texts, train_language_model
 from landfall.llm.licenses import scan_licenses, train_license_model
 from landfall.llm.neighbours import build_index
 from landfall.llm.quality import score_quality
 from landfall.llm.rows import document_key, store, utf8_of
 from landfall.llm.sharding import write_shards
 from landfall.llm.simhash import near_duplicate_groups
-from landfall.llm.subwords import Vocabulary
+from landfall.llm.subwords import Vocabulary, with_subwords
 from landfall.llm.token_store import TokenStore
 from landfall.llm.warc import read_warc, resolve_revisits, write_warc
 from landfall.llm.word_counts import unigram_scores

@@ -1,16 +1,22 @@
 """Subword ids from a file of the tokenizers library, computed inside tasks."""
 
-from collections.abc import Callable
+import os
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-# Each Python worker remembers at most so many words of at most so many bytes, in some 150 MB.
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_WORD_BYTES = 40
+from landfall.llm.rows import utf8_of
+from landfall.llm.tasks import concatenated, packed, with_computed_in_batches
+
+# Each Python worker remembers the ids of at most so many bytes of words.
+_REMEMBERED_BYTES = 24 << 20
+_WORDS_PER_CALL = 500
+_SEPARATOR = "\a"
 _PROBE = "It's 12  words,\tor\nfewer:  naïve ( ones ) "
 
 
@@ -19,35 +25,68 @@ class Vocabulary:
 
     def __init__(self, spark: SparkSession, tokenizer_path: str):
         settings = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._settings = spark.sparkContext.broadcast(settings)
+        self.settings = spark.sparkContext.broadcast(settings)
         self.size = _load(settings).get_vocab_size()
         self.id_type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
 
     def pieces(self) -> list[str]:
         """Each id's spelling."""
-        return list(map(_load(self._settings.value).id_to_token, range(self.size)))
+        return list(map(_load(self.settings.value).id_to_token, range(self.size)))
+
 
-    def encoder(self) -> Callable[[bytes], bytes]:
-        """The function from a UTF-8 text to its packed ids, without added special tokens, truncation or padding."""
-        return _encoder(self._settings.value, self.id_type)
+def with_subwords(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """Add ``subwords``: each text's packed ids, without added special tokens, truncation or padding. Null has none."""
 
+    def prepare():
+        encoder = _encoder(vocabulary.settings.value, vocabulary.id_type)
+        return lambda texts: [encoder.encode(texts)]
 
-class _WordIds(dict):
-    """The ids of the words seen lately."""
+    return with_computed_in_batches(documents, [utf8_of(text_column)], prepare, "subwords binary")
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(word) <= _REMEMBERED_WORD_BYTES:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+class _Encoder:
+    """A tokenizer that marks word ends and drops white space encodes each word by itself, so words can be remembered."""
 
-    def encode_text(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
+        self._tokenizer, self._id_type = tokenizer, id_type
+        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+        self._goes_by_words = bool(getattr(tokenizer.model, "end_of_word_suffix", None)) and np.array_equal(
+            self._ids(_PROBE.encode()), np.concatenate([self._ids(word) for word in _PROBE.encode().split()])
+        )
+
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        if not self._goes_by_words:
+            return self._one_by_one(texts)
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        sources = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        new = words.dictionary.filter(sources < 0)
+        sources[sources < 0] = len(self._words) + np.arange(len(new))
+        pieces = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._in_one_call, pieces)])
+
+        ids = word_ids.take(sources)
+        if self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        else:
+            self._words, self._word_ids = words.dictionary, ids
+        return concatenated(ids.take(words.indices), split)
+
+    def _in_one_call(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """A call costs as much as a word, so words are encoded as one text, each followed by a separator."""
+        separator = f" {_SEPARATOR} ".encode()
+        ids = self._ids(separator.join(words.to_numpy(zero_copy_only=False)) + separator)
+        is_separator = np.isin(ids, self._ids(separator))
+        if is_separator.sum() != len(words):
+            return self._one_by_one(words)
+        return packed(ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1)
+
+    def _one_by_one(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        return pa.array((self._ids(text.as_py()).tobytes() for text in texts), pa.binary())
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, self._id_type)
 
 
 @lru_cache(maxsize=1)
@@ -59,13 +98,7 @@ def _load(settings: str) -> Tokenizer:
 
 
 @lru_cache(maxsize=1)
-def _encoder(settings: str, id_type: np.dtype) -> Callable[[bytes], bytes]:
-    """A tokenizer that marks word ends and drops white space encodes each word by itself, so words can be remembered."""
-    tokenizer = _load(settings)
-
-    def encode(text: bytes) -> bytes:
-        return np.array(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, id_type).tobytes()
-
-    by_words = _WordIds(encode).encode_text
-    marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-    return by_words if marks_word_ends and by_words(_PROBE.encode()) == encode(_PROBE.encode()) else encode
+def _encoder(settings: str, id_type: np.dtype) -> _Encoder:
+    # Spark already runs a task per core, so the library's own threads would only get in the way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return _Encoder(_load(settings), id_type)

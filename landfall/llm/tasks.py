@@ -1,41 +1,24 @@
 """Running this package's Python inside Spark tasks, on Arrow batches."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
-from pathlib import Path
+from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-import landfall
 from landfall.llm.rows import spare_name
-from landfall.workspace import work_folder
+from landfall.workspace import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 _BATCH_BYTES = 8 << 20
 _ROWS_AT_ONCE = 256
 
 
-@cache
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's sources to the executors, so that it need not be installed there."""
-    package, archive = Path(landfall.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as sources:
-        for file in package.rglob("*.py"):
-            sources.writestr(str(file.relative_to(package.parent)), file.read_bytes())
-    folder = work_folder(spark, "sources")
-    target = folder / f"{folder.name}.zip"
-    target.write_bytes(archive.getvalue())
-    folder.remove_own_at_exit()
-    spark.sparkContext.addPyFile(target.path)
-
-
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], columns: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
     ship_library(rows.sparkSession)
@@ -68,17 +51,25 @@ def with_computed(
 
     Only the inputs travel to Python; all other columns stay in the JVM.
     """
+    result_type = to_arrow_type(StructType.fromDDL(columns))
+
+    def row_by_row(compute: Callable[..., tuple], *arrays: pa.Array) -> list[pa.Array]:
+        return pa.array(starmap(compute, _tuples(arrays)), result_type).flatten()
+
+    return with_computed_in_batches(rows, inputs, lambda: partial(row_by_row, prepare()), columns)
+
+
+def with_computed_in_batches(
+    rows: DataFrame, inputs: Sequence[Column], prepare: Callable[[], Callable[..., Sequence[pa.Array]]], columns: str
+) -> DataFrame:
+    """The same for a function from the arrays of a batch's inputs to the arrays of its values."""
     ship_library(rows.sparkSession)
     schema = StructType.fromDDL(columns)
-    result_type = to_arrow_type(schema)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for arguments in batches:
-            pieces = (arguments.slice(start, _ROWS_AT_ONCE) for start in range(0, len(arguments), _ROWS_AT_ONCE))
-            yield pa.concat_arrays(
-                [pa.array([compute(*row) for row in _tuples(piece.flatten())], result_type) for piece in pieces]
-            )
+            yield pa.StructArray.from_arrays(compute(*arguments.flatten()), schema.names).cast(to_arrow_type(schema))
 
     # The mark keeps the optimizer from copying the function into a later filter, which would run it twice.
     function = F.arrow_udf(evaluate, schema).asNondeterministic()
@@ -94,6 +85,23 @@ def packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
+def unpacked(elements: pa.BinaryArray, kind: np.dtype) -> pa.ListArray:
+    """The reverse: each element's values as a list, which is empty for null."""
+    offsets = _offsets(elements)
+    values = np.frombuffer(elements.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].view(kind)
+    return pa.ListArray.from_arrays((offsets - offsets[0]) // kind.itemsize, values)
+
+
+def concatenated(parts: pa.BinaryArray, lists: pa.ListArray) -> pa.BinaryArray:
+    """Put together the parts of each list's elements. They lie end to end already, so only offsets are dropped."""
+    offsets = _offsets(parts)[np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))]
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), parts.buffers()[2]])
+
+
+def _offsets(elements: pa.BinaryArray) -> np.ndarray:
+    return np.frombuffer(elements.buffers()[1], np.int32, len(elements) + 1, 4 * elements.offset)
+
+
 def _tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
         yield from zip(*(column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns), strict=True)

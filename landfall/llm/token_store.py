@@ -30,7 +30,7 @@ from landfall.functions.columns import named
 from landfall.llm import perfect_hash
 from landfall.llm.files import create_file, open_file, unique_name
 from landfall.llm.rows import store, utf8_of
-from landfall.llm.subwords import Vocabulary
+from landfall.llm.subwords import Vocabulary, with_subwords
 from landfall.llm.tasks import map_rows
 from landfall.operators.joins import skew_join
 from landfall.storage import Location, escape_glob
@@ -170,12 +170,12 @@ class TokenStore:
         end = np.array([end_id], vocabulary.id_type).tobytes()
 
         def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-            encode, task = vocabulary.encoder(), TaskContext.get().partitionId()
+            task = TaskContext.get().partitionId()
             for sequence, first_row in enumerate(rows):
                 name, size = unique_name(f"shards/{task:08d}-{sequence:08d}", ".bin"), 0
                 with create_file(f"{path}/{name}") as shard:
-                    for number, (key, text) in enumerate(chain([first_row], rows)):
-                        written = shard.write(encode(text) + end)
+                    for number, (key, ids) in enumerate(chain([first_row], rows)):
+                        written = shard.write(ids + end)
                         yield key, name, number, size // width, written // width
                         size += written
                         if size >= shard_bytes:
@@ -184,7 +184,7 @@ class TokenStore:
         order = [F.col("key"), F.xxhash64("text")]
         in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         columns = f"key {texts.dtypes[0][1]}, file string, number long, offset long, length long"
-        placed = store(map_rows(in_order, write, columns)).rows
+        placed = store(map_rows(with_subwords(in_order, vocabulary).drop("text"), write, columns)).rows
 
         totals = sorted(placed.groupBy("file").agg(F.count("*").alias("rows"), F.sum("length").alias("ids")).collect())
         files = [total.file for total in totals]
