@@ -25,23 +25,35 @@ class AttentionNetwork:
         parameters[-self.outputs :] = output_bias
         return parameters
 
-    def log_probabilities(self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability, given its window's inputs up to its own position."""
-        *_, odds = self._forward(self._split(parameters), inputs)
-        chosen = odds.ravel()[np.arange(0, odds.size, self.outputs) + targets.ravel()]
-        return np.log(chosen / _row_sums(odds)).reshape(targets.shape)
-
-    def gradient(self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log probability of the targets for which ``counts`` is true."""
-        parts = self._split(parameters)
-        _, _, to_query, to_key, to_value, to_output, _ = parts
-        embedded, queries, keys, values, attention, mixed, odds = self._forward(parts, inputs)
-
-        # Each "by_" array is the loss's derivative by the array of that name.
-        weights = (counts.ravel() / max(counts.sum(), 1)).astype(parameters.dtype)
-        by_logits = np.multiply(odds, (weights / _row_sums(odds))[:, None], out=odds)
-        by_logits.ravel()[np.arange(0, odds.size, self.outputs) + targets.ravel()] -= weights
-        by_embedded = by_logits @ to_output.T
+    def log_probabilities(
+        self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """For the targets at which ``counts`` is true: the log probability, given the window's inputs up to there."""
+        *lower, to_output, bias = self._split(parameters)
+        *_, mixed = self._attend(lower, inputs)
+        logits, wanted = _clipped(mixed.compress(counts.ravel(), axis=0) @ to_output), targets[counts]
+        chosen = logits.take(np.arange(0, logits.size, self.outputs) + wanted) + bias.take(wanted)
+        return chosen - np.log(np.exp(logits, out=logits) @ np.exp(bias))
+
+    def gradient(
+        self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """The gradient of the negative mean of ``log_probabilities``."""
+        *lower, to_output, bias = self._split(parameters)
+        _, _, to_query, to_key, to_value = lower
+        embedded, queries, keys, values, attention, mixed = self._attend(lower, inputs)
+
+        # The derivative by the logits is ``errors`` times a factor per row and one per column. Those are applied to
+        # the narrow matrices that it is multiplied with, which saves two passes over the widest array.
+        errors, per_column = _clipped(mixed @ to_output), np.exp(bias)
+        totals = np.exp(errors, out=errors) @ per_column
+        errors.ravel()[np.arange(0, errors.size, self.outputs) + targets.ravel()] -= totals / per_column[targets.ravel()]
+        per_row = counts.ravel() / (totals * max(int(counts.sum()), 1))
+        by_output, by_bias = (mixed * per_row[:, None]).T @ errors * per_column, per_row @ errors * per_column
+
+        # Each "by_" array is the derivative by the array of that name.
+        by_embedded = errors @ np.ascontiguousarray((to_output * per_column).T)
+        by_embedded *= per_row[:, None]
         by_mixed = by_embedded.reshape(values.shape)
         by_values = attention.mT @ by_mixed
         by_scores = by_mixed @ values.mT
@@ -55,8 +67,7 @@ class AttentionNetwork:
         by_table = np.stack([np.bincount(rows, column, self.inputs) for column in by_embedded.T], axis=1)
         by_positions = by_embedded.reshape(len(inputs), -1).sum(axis=0)
         by_projections = (embedded.T @ by_part for by_part in by_projected)
-        by_bias = np.ones(len(by_logits), by_logits.dtype) @ by_logits
-        gradients = (by_table, by_positions, *by_projections, mixed.T @ by_logits, by_bias)
+        gradients = (by_table, by_positions, *by_projections, by_output, by_bias)
         return np.concatenate([gradient.ravel() for gradient in gradients], dtype=parameters.dtype)
 
     @property
@@ -71,22 +82,19 @@ class AttentionNetwork:
             parts.append(parameters[start : (start := start + math.prod(shape))].reshape(shape))
         return parts
 
-    def _forward(self, parts: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        table, positions, to_query, to_key, to_value, to_output, bias = parts
+    def _attend(self, parts: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        table, positions, to_query, to_key, to_value = parts
         in_windows = table.take(inputs, axis=0)
         in_windows += positions
         embedded = in_windows.reshape(-1, self.width)
         queries, keys, values = ((embedded @ part).reshape(in_windows.shape) for part in (to_query, to_key, to_value))
 
-        attention = _bounded_exp(queries @ keys.mT)
+        attention = np.exp(_clipped(queries @ keys.mT))
         attention *= np.tri(self.context, dtype=attention.dtype)
         attention /= _row_sums(attention)[..., None]
         mixed = (attention @ values).reshape(-1, self.width)
         mixed += embedded
-
-        logits = mixed @ to_output
-        logits += bias
-        return embedded, queries, keys, values, attention, mixed, _bounded_exp(logits)
+        return embedded, queries, keys, values, attention, mixed
 
 
 class Adam:
@@ -106,8 +114,8 @@ class Adam:
         self.parameters -= unbiased * self._mean / (np.sqrt(self._square) + 1e-6)
 
 
-def _bounded_exp(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_CLIP, _CLIP, out=scores), out=scores)
+def _clipped(scores: np.ndarray) -> np.ndarray:
+    return np.clip(scores, -_CLIP, _CLIP, out=scores)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -9,18 +9,20 @@ Over all phases each training token is a target exactly once.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.attention import Adam, AttentionNetwork
 from landfall.llm.subwords import Vocabulary
-from landfall.llm.tasks import map_rows, with_computed
+from landfall.llm.tasks import map_rows, with_computed_in_batches
 
 CONTEXT = 16
 OVERLAP = 4
@@ -37,10 +39,11 @@ _PARTIAL_SUMS = 16
 
 
 class Windows(NamedTuple):
-    """Rows of subword ids, each one longer than the context, and which of the ids after the first are to be scored."""
+    """Rows of subword ids, each one longer than the context; which ids after the first are scored; and each row's text."""
 
     ids: np.ndarray
     scored: np.ndarray
+    owners: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -58,25 +61,29 @@ class LanguageModel:
     def boundary(self) -> int:
         return len(self.classes) - 1
 
-    def windows(self, subwords: bytes, overlap: int) -> Windows:
-        """Cover a text so that each subword, and the end, is scored once. The overlap serves only as context."""
-        ids, context = np.frombuffer(subwords, self.id_type), self.network.context
-        targets, stride = len(ids) + 1, context - overlap
-        count = max(1, math.ceil((targets - overlap) / stride))
-        padded = np.full(count * stride + overlap + 1, self.boundary, np.int32)
-        padded[1:targets] = ids
-        scored = np.ones((count, context), bool)
-        scored[1:, :overlap] = False
-        scored[-1, targets - (count - 1) * stride :] = False
-        return Windows(as_strided(padded, (count, context + 1), (stride * padded.itemsize, padded.itemsize)), scored)
-
-    def log10_probability(self, subwords: bytes, overlap: int = OVERLAP) -> float:
-        """Of a text's subwords followed by its end."""
-        total = 0.0
-        for ids, scored in _batches(self.windows(subwords, overlap)):
-            of_class = self.network.log_probabilities(self.parameters, *self.inputs_and_targets(ids))
-            total += (of_class + self.log_share_of_class.take(ids[:, 1:]))[scored].sum()
-        return float(total) / math.log(10)
+    def windows(self, texts: Sequence[bytes], overlap: int) -> Windows:
+        """Cover texts so that each subword, and each end, is scored once. The overlap serves only as context."""
+        context, stride = self.network.context, self.network.context - overlap
+        targets = np.array([len(text) // self.id_type.itemsize + 1 for text in texts])
+        starts = np.cumsum(targets) - targets
+        subwords = np.frombuffer(b"".join(texts), self.id_type).astype(np.int32)
+        sequence = np.append(np.insert(subwords, starts - np.arange(len(texts)), self.boundary), [self.boundary] * context)
+
+        counts = np.maximum(1, -((overlap - targets) // stride))
+        owners = np.repeat(np.arange(len(texts)), counts)
+        offsets = (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * stride
+        columns = np.arange(context)
+        scored = (columns >= np.minimum(offsets, 1)[:, None] * overlap) & (columns < (targets[owners] - offsets)[:, None])
+        return Windows(sliding_window_view(sequence, context + 1)[starts[owners] + offsets], scored, owners)
+
+    def log10_probabilities(self, texts: Sequence[bytes], overlap: int = OVERLAP) -> np.ndarray:
+        """Of each text's subwords followed by its end."""
+        totals = np.zeros(len(texts))
+        for ids, scored, owners in _batches(self.windows(texts, overlap)):
+            terms = self.log_share_of_class.take(ids[:, 1:]) * scored
+            terms[scored] += self.network.log_probabilities(self.parameters, *self.inputs_and_targets(ids), scored)
+            np.add.at(totals, owners, terms.sum(axis=1))
+        return totals / math.log(10)
 
     def inputs_and_targets(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.input_rows.take(ids[:, :-1]), self.classes.take(ids[:, 1:])
@@ -93,6 +100,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Train on every token of the ``subwords`` of all rows. Without rows, all subwords come out about equally likely.
 
+    ``encoded`` is read several times, so it is best stored first.
     The ``embedded_subwords`` most frequent ones get input embeddings of their own; the others share their class's.
     """
     texts = encoded.select(F.coalesce("subwords", F.lit(b"")).alias("subwords"))
@@ -113,10 +121,14 @@ def score_texts(encoded: DataFrame, model: LanguageModel, overlap: int = OVERLAP
         raise ValueError("the overlap must be shorter than the context")
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
-    def score(subwords: bytes) -> tuple[int, float]:
-        return len(subwords) // shared.value.id_type.itemsize + 1, shared.value.log10_probability(subwords, overlap)
+    def score(subwords: pa.BinaryArray) -> list[pa.Array]:
+        id_type = shared.value.id_type
+        blocks = _blocks(((text.as_py(),) for text in subwords), id_type)
+        scores = np.concatenate([shared.value.log10_probabilities(block, overlap) for block in blocks])
+        return [pa.array(pc.binary_length(subwords).to_numpy() // id_type.itemsize + 1), pa.array(scores)]
 
-    scored = with_computed(encoded, [F.coalesce("subwords", F.lit(b""))], lambda: score, "n_subwords long, score double")
+    inputs = [F.coalesce("subwords", F.lit(b""))]
+    scored = with_computed_in_batches(encoded, inputs, lambda: score, "n_subwords long, score double")
     return scored.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_subwords")))
 
 
@@ -164,12 +176,12 @@ def _train_phase(model: LanguageModel, texts: DataFrame, step_size: float) -> La
         start, random, tokens = shared.value, np.random.default_rng(0), 0
         optimiser = Adam(start.parameters, step_size)
         for block in _blocks(rows, start.id_type):
-            ids, scored = map(np.concatenate, zip(*(start.windows(text, overlap=0) for text in block), strict=True))
-            order = random.permutation(len(ids))
-            for batch in _batches(Windows(ids[order], scored[order])):
+            windows = start.windows(block, overlap=0)
+            order = random.permutation(len(windows.ids))
+            for batch in _batches(Windows(*(part.take(order, axis=0) for part in windows))):
                 inputs, targets = start.inputs_and_targets(batch.ids)
                 optimiser.step(start.network.gradient(optimiser.parameters, inputs, targets, batch.scored))
-            tokens += int(scored.sum())
+            tokens += int(windows.scored.sum())
         return np.append(optimiser.parameters.astype(np.float64), 1) * tokens
 
     totals = _sum_over_tasks(texts, train, len(model.parameters) + 1)
@@ -202,4 +214,4 @@ def _blocks(rows: Iterator[tuple], id_type: np.dtype) -> Iterator[list[bytes]]:
 def _batches(windows: Windows) -> Iterator[Windows]:
     step = max(1, _TOKENS_PER_STEP // windows.scored.shape[1])
     for start in range(0, len(windows.ids), step):
-        yield Windows(windows.ids[start : start + step], windows.scored[start : start + step])
+        yield Windows(*(part[start : start + step] for part in windows))

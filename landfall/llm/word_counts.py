@@ -1,24 +1,20 @@
 """A smoothed unigram model of whole words: the baseline that a language model's scores are read against."""
 
 import math
-from collections import Counter
-from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.rows import most_frequent, store, utf8_of
-from landfall.llm.tasks import Batches, map_batches, with_computed
+from landfall.llm.tasks import Batches, map_batches, with_computed_in_batches
 from landfall.operators.joins import skew_join
 
 FREQUENT_WORDS = 300_000
 SMOOTHING = 0.5
 
-_WORDS_COUNTED_AT_ONCE = 700_000
-# No word is empty, so the empty string can stand for the end of a text.
-_END = b""
-
 
 def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Each ``word``, as bytes, with its ``count``.
@@ -26,21 +22,12 @@ def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
     ASCII white space separates words, A-Z is lower-cased, and every text, even a null one, ends with the empty word.
     """
 
-    def as_batch(counts: Counter) -> pa.RecordBatch:
-        columns = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-        return pa.record_batch(columns, names=["word", "count"])
-
     def count(batches: Batches) -> Batches:
-        counts = Counter()
-        for text in (text.as_py() for batch in batches for text in batch.column(0)):
-            counts.update(_tokens(text))
-            if len(counts) >= _WORDS_COUNTED_AT_ONCE:
-                yield as_batch(counts)
-                counts.clear()
-        yield as_batch(counts)
+        for batch in batches:
+            yield pa.record_batch(pc.value_counts(_tokens(batch["text"]).flatten()).flatten(), names=["word", "count"])
 
-    per_task = map_batches(documents.select(utf8_of(text_column).alias("text")), count, "word binary, count long")
-    return per_task.groupBy("word").agg(F.sum("count").alias("count"))
+    per_batch = map_batches(documents.select(utf8_of(text_column).alias("text")), count, "word binary, count long")
+    return per_batch.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def unigram_scores(
@@ -59,19 +46,17 @@ def unigram_scores(
     frequent = most_frequent(counts, frequent_words).select("word", log_count).toArrow()
     shared = documents.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
 
-    def prepare() -> Callable[[bytes], tuple]:
-        log_counts = dict(zip(*(column.to_numpy().tolist() for column in shared.value.columns), strict=True))
-
-        def score(text: bytes) -> tuple[int, float, list[bytes]]:
-            words = _tokens(text)
-            found = list(map(log_counts.get, words))
-            others = [word for word, value in zip(words, found, strict=True) if value is None]
-            return len(words), sum(filter(None, found), 0.0), others
-
-        return score
+    def score(texts: pa.BinaryArray) -> list[pa.Array]:
+        known_words, log_counts = (column.combine_chunks() for column in shared.value.columns)
+        split = _tokens(texts)
+        words, starts = split.flatten(), split.offsets.to_numpy()
+        found = log_counts.take(pc.index_in(words, known_words))
+        missing = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+        others = pa.ListArray.from_arrays(np.searchsorted(missing, starts), words.take(missing))
+        return [split.value_lengths(), pa.array(np.add.reduceat(found.fill_null(0).to_numpy(), starts[:-1])), others]
 
     texts = documents.select(key.alias("key"), utf8_of(text_column).alias("text"))
-    partly = with_computed(texts, [F.col("text")], prepare, "n_tokens long, frequent_sum double, others array<binary>")
+    partly = with_computed_in_batches(texts, [F.col("text")], lambda: score, "n_tokens long, frequent_sum double, others array<binary>")
     partly = store(partly.drop("text").dropDuplicates(["key"])).rows
     rare = skew_join(partly.select("key", F.explode("others").alias("word")), counts, ["word"])
     rare = rare.groupBy("key").agg(F.count("*").alias("n_rare"), F.sum(log_count).alias("rare_sum"))
@@ -89,7 +74,7 @@ def unigram_scores(
     )
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    words = text.lower().split()
-    words.append(_END)
-    return words
+def _tokens(texts: pa.BinaryArray) -> pa.ListArray:
+    """Splitting at a space after the last word leaves the empty word, which stands for the end."""
+    spaced = pc.binary_join_element_wise(texts, b"", b" ").view(pa.string())
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(spaced))).view(pa.list_(pa.binary()))
