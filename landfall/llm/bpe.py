@@ -1,15 +1,15 @@
 """Byte-level BPE as joins: each distinct word of a corpus is encoded once, and its ids are joined back by position.
 
-Texts are cut into words only where the tokenizer's own pattern always cuts, so the words' ids, put together, are the ids
-of the whole text. Decoding joins each id to the bytes of its piece.
+Texts are cut into words only where the tokenizer's own pattern always cuts, so the words' ids, put together, are the
+ids of the whole text. Decoding joins each id to the bytes of its piece.
 
 The frequent words, a bounded number, are joined by broadcast, which also takes every hot key out of the shuffle. The
 rare ones are joined by a shuffle and gathered per document. So the corpus itself is shuffled once, as whole texts.
+Frequent words and ids stay in their documents' lists, since a row for each would cost several times all the rest.
 """
 
 import json
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -17,32 +17,35 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from landfall.frames import small_frame
-from landfall.functions.columns import named, quoted
-from landfall.llm.rows import document_key, most_frequent, store, text_of
-from landfall.llm.tasks import Batches, map_batches, packed, ship_library, with_computed
+from landfall.functions.columns import all_named, named
+from landfall.llm.rows import document_key, most_frequent, releasing_shuffles, spare_name, store, text_of
+from landfall.llm.tasks import Batches, concatenated, map_batches, packed, unpacked, with_computed
+from landfall.workspace import staged
 
 FREQUENT_WORDS = 400_000
 
 # White space with the letters after it, if ASCII punctuation or white space ends them; or with all that follows up to
 # the next white space; or white space at the end. This never cuts inside a special token such as <|endoftext|>.
 _WORD = r"(?U)\s*+(?:\p{L}++(?=[\s!-/:-@])|\S++)|\s++"
-_PARTS_AT_ONCE = 500_000
+_PACKED_ID = np.dtype("<i4")
+_ELEMENTS_AT_ONCE = 500_000
 
 
 def word_table(documents: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
-    """Each distinct ``word`` of the texts, with its ``count`` and its ``ids``."""
-    settings = documents.sparkSession.sparkContext.broadcast(json.dumps(_read_settings(tokenizer_path)))
+    """Each distinct ``word`` of the texts, with its ``count`` and its ``ids``, packed as narrowly as they fit."""
+    settings = _read_settings(tokenizer_path)
+    shared, id_type = documents.sparkSession.sparkContext.broadcast(json.dumps(settings)), _id_type(settings)
 
-    def prepare():
-        tokenizer = _tokenizer(settings.value)
-        return lambda word: (tokenizer.encode(word, add_special_tokens=False).ids,)
+    def prepare() -> Callable[[str], tuple[bytes]]:
+        tokenizer = Tokenizer.from_str(shared.value)
+        return lambda word: (np.array(tokenizer.encode(word, add_special_tokens=False).ids, id_type).tobytes(),)
 
     counts = documents.select(F.explode(_words(text_of(text_column))).alias("word")).groupBy("word").count()
-    return with_computed(counts, [F.col("word")], prepare, "ids array<int>")
+    return with_computed(counts, [F.col("word")], prepare, "ids binary")
 
 
 def encode(
@@ -52,52 +55,55 @@ def encode(
     id_column: str = "doc_id",
     text_column: str = "text",
     keep_text: bool = True,
+    as_bytes: bool = False,
     frequent_words: int = FREQUENT_WORDS,
 ) -> DataFrame:
     """Add ``ids``, as the tokenizers library encodes the text without added special tokens, truncation or padding.
 
-    A null or empty text has no ids. ``id_column`` only spreads copies of a text over tasks; it may repeat or be null.
-    ``frequent_words`` bounds the broadcast and has no effect on the result.
+    They are a list, or with ``as_bytes`` little-endian 32-bit integers. A null or empty text has none. ``id_column``
+    only spreads copies of a text over tasks; it may repeat or be null. ``frequent_words`` bounds the broadcast and has
+    no effect on the result.
     """
-    table = store(word_table(documents, tokenizer_path, text_column)).rows
-    frequent = F.broadcast(most_frequent(table, frequent_words).drop("count"))
-    keyed = documents.select(document_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
-    words = F.posexplode_outer(_words(F.col("row")[text_column].cast("string"))).alias("position", "word")
-
-    rare = keyed.select("key", words).join(frequent, "word", "left_anti").join(table.hint("merge"), "word")
-    # A set, since a repeated row lists its rare words once more.
-    in_order = F.array_sort(F.collect_set(F.struct("position", "ids"))).getField("ids")
-    rare = store(rare.repartition("key").groupBy("key").agg(in_order.alias("missing"))).rows
-
-    placed = keyed.join(rare.hint("merge"), "key", "left").select("row", "missing", words)
-    parts = placed.join(frequent, "word", "left").withColumnRenamed("ids", "part")
-    return _with_concatenated(parts, "ids", None if keep_text else text_column)
+    id_type = _id_type(_read_settings(tokenizer_path))
+    row = _other_columns(documents, "ids", None if keep_text else text_column)
+    keyed = documents.select(document_key(id_column, text_column).alias("key"), row, text_of(text_column).alias("text"))
+    with releasing_shuffles(documents), staged(word_table(documents, tokenizer_path, text_column)) as (table, _):
+        frequent = most_frequent(table, frequent_words).select("word", "ids")
+        rare = store(_rare_ids(keyed, table, frequent)).rows
+        shared = documents.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+
+    def join_ids(batches: Batches) -> Batches:
+        known_words, known_ids = (column.combine_chunks() for column in shared.value.columns)
+        for batch in _bounded(batches, lambda whole: whole["words"]):
+            rare_ids = packed(unpacked(batch["ids"], np.dtype("u1")).values.to_numpy(), batch["sizes"].flatten())
+            # The positions that find no frequent word take the rare words' ids, which come in the same order.
+            sources = pc.index_in(batch["words"].flatten(), known_words).fill_null(-1).to_numpy().copy()
+            sources[sources < 0] = len(known_ids) + np.arange(len(rare_ids))
+            ids = unpacked(concatenated(pa.concat_arrays([known_ids, rare_ids]).take(sources), batch["words"]), id_type)
+            ids = ids.cast(pa.list_(pa.int32()))
+            result = packed(ids.values.to_numpy(), ids.value_lengths()) if as_bytes else ids
+            yield pa.record_batch([batch["row"], result], names=["row", "ids"])
+
+    placed = keyed.join(rare.hint("merge"), "key", "left")
+    placed = placed.select("row", _words(F.col("text")).alias("words"), "ids", "sizes")
+    return _with_result(placed, join_ids, "ids binary" if as_bytes else "ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, *, ids_column: str = "ids", keep_ids: bool = True) -> DataFrame:
-    """Add ``decoded``, the text that the ids stand for, special tokens included.
+    """Add ``decoded``, the text that ids in either form of ``encode`` stand for, special tokens included.
 
     Null and empty lists give the empty text. As in the tokenizers library, an id outside the vocabulary is skipped, as
     is a null one, and bytes that are no UTF-8 become U+FFFD.
     """
-    ids = F.posexplode_outer(F.col("row")[ids_column]).alias("position", "id")
-    placed = encoded.select(F.struct("*").alias("row")).select("row", ids)
-    parts = placed.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
-    decoded = _with_concatenated(parts.withColumnRenamed("piece", "part"), "decoded", None if keep_ids else ids_column)
+    row, ids = _other_columns(encoded, "decoded", None if keep_ids else ids_column), named(ids_column)
+    is_packed = encoded.select(ids).dtypes[0][1] == "binary"
+    rows = encoded.select(row, (ids if is_packed else ids.cast("array<int>")).alias("ids"))
+    announced = map_batches(rows, _announce_ids, StructType([*rows.schema]).add("id", "integer").toNullable())
+    joined = announced.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
+    decoded = _with_result(joined, _spell_out, "decoded binary")
     return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
-def with_packed_ids(encoded: DataFrame, ids_column: str = "ids") -> DataFrame:
-    """Add ``packed_ids``: the ids of ``encode`` as little-endian unsigned 32-bit integers."""
-    ship_library(encoded.sparkSession)
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        return packed(lists.flatten().to_numpy().astype("<u4"), lists.value_lengths().fill_null(0).to_numpy())
-
-    return encoded.withColumn("packed_ids", pack(named(ids_column)))
-
-
 def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
     """Each ``id`` of the vocabulary with the bytes of its ``piece``."""
     settings = _read_settings(tokenizer_path)
@@ -123,68 +129,67 @@ def _read_settings(tokenizer_path: str) -> dict:
     return settings | {"truncation": None, "padding": None}
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(settings: str) -> Tokenizer:
-    return Tokenizer.from_str(settings)
+def _id_type(settings: dict) -> np.dtype:
+    return np.min_scalar_type(max(*settings["model"]["vocab"].values(), *(t["id"] for t in settings["added_tokens"])))
+
 
+def _rare_ids(keyed: DataFrame, table: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Per document ``key``, the ``ids`` of its rare words by position, end to end, and their ``sizes`` in bytes."""
+    words = keyed.select("key", F.posexplode_outer(_words(F.col("text"))).alias("position", "word"))
+    rare = words.join(F.broadcast(frequent), "word", "left_anti").join(table.hint("merge"), "word")
+    # A set, since a repeated row lists its rare words once more.
+    in_order = F.array_sort(F.collect_set(F.struct("position", F.col("ids").cast("string").alias("ids"))))["ids"]
+    gathered = rare.repartition("key").groupBy("key").agg(in_order.alias("parts"))
+    sizes = F.transform("parts", F.octet_length)
+    return gathered.select("key", F.array_join("parts", "").cast("binary").alias("ids"), sizes.alias("sizes"))
 
-def _with_concatenated(parts: DataFrame, name: str, dropped: str | None) -> DataFrame:
-    """Each ``row``, less its field ``dropped``, with its ``part`` values put together by ``position`` as ``name``.
 
-    Neither exploding nor a broadcast join moves rows, so a document's parts still follow each other and need no
-    shuffle. If there is a list ``missing``, it fills the null parts in order. Other null parts are empty.
-    """
-    if dropped:
-        parts = parts.withColumn("row", F.col("row").withField(quoted(dropped), F.lit(False)))
-    position = F.coalesce("position", F.lit(0))
-    per_document = (column for column in ("row", "missing") if column in parts.columns)
-    on_first_part = (F.when(position == 0, F.col(column)).alias(column) for column in per_document)
-    stream = parts.select(position.alias("position"), "part", *on_first_part)
-    schema = StructType([parts.schema["row"], StructField("whole", parts.schema["part"].dataType)])
-    joined = map_batches(stream, lambda batches: map(_concatenate, _whole_documents(batches)), schema.toNullable())
-    kept = (field for field in schema["row"].dataType.names if field.lower() != name and field != dropped)
-    return joined.select(*(F.col("row")[field].alias(field) for field in kept), F.col("whole").alias(name))
-
-
-def _whole_documents(batches: Batches) -> Iterator[tuple[np.ndarray, pa.Array, pa.RecordBatch]]:
-    """Regroup the stream into positions, parts and the documents' first rows, never cutting through a document."""
-    positions, parts, firsts, size = [], [], [], 0
-
-    def take(batch: pa.RecordBatch) -> None:
-        positions.append(batch["position"].to_numpy())
-        parts.append(batch["part"])
-        firsts.append(batch.drop_columns(["position", "part"]).take(np.flatnonzero(positions[-1] == 0)))
+def _other_columns(rows: DataFrame, added: str, dropped: str | None) -> Column:
+    """The columns that stay, as the struct ``row``. Its first field is only there because a struct needs one."""
+    kept = (name for name in rows.columns if name.lower() != added and name != dropped)
+    return F.struct(F.lit(True).alias(spare_name("filler")), *all_named(kept)).alias("row")
+
+
+def _with_result(rows: DataFrame, transform: Callable[[Batches], Batches], added: str) -> DataFrame:
+    """The columns in ``row``, and the DDL column that ``transform`` puts beside it."""
+    row, result = rows.schema["row"], StructType.fromDDL(added)[0]
+    transformed = map_batches(rows, transform, StructType([row, result]).toNullable())
+    return transformed.select("row.*", result.name).drop(row.dataType.names[0])
+
 
+def _id_lists(batch: pa.RecordBatch) -> pa.ListArray:
+    return unpacked(batch["ids"], _PACKED_ID) if batch["ids"].type == pa.binary() else batch["ids"]
+
+
+def _announce_ids(batches: Batches) -> Batches:
+    """Ahead of the documents, put a row for each id that they are the first in their task to hold.
+
+    A broadcast join moves no row, so each id's piece reaches ``_spell_out`` before the documents that need it.
+    """
+    seen = pa.array([], pa.int32())
+    for batch in _bounded(batches, _id_lists):
+        ids = pc.unique(_id_lists(batch).flatten())
+        new = ids.filter(pc.invert(pc.is_in(ids, seen)))
+        seen = pa.concat_arrays([seen, new])
+        yield batch.take(pa.nulls(len(new), pa.int32())).append_column("id", new)
+        yield batch.append_column("id", pa.nulls(len(batch), pa.int32()))
+
+
+def _spell_out(batches: Batches) -> Batches:
+    ids, pieces = pa.array([], pa.int32()), pa.array([], pa.binary())
+    for batch in _bounded(batches, _id_lists):
+        joined, documents = batch.filter(batch["row"].is_null()), batch.filter(batch["row"].is_valid())
+        ids, pieces = pa.concat_arrays([ids, joined["id"]]), pa.concat_arrays([pieces, joined["piece"].fill_null(b"")])
+        lists = _id_lists(documents)
+        sources = pc.index_in(lists.flatten(), ids)
+        if sources.null_count:
+            raise RuntimeError("a document overtook the pieces of its ids")
+        yield pa.record_batch([documents["row"], concatenated(pieces.take(sources), lists)], names=["row", "decoded"])
+
+
+def _bounded(batches: Batches, lists_of: Callable[[pa.RecordBatch], pa.ListArray]) -> Batches:
+    """Cut batches between documents, so that each holds about as many list elements."""
     for batch in batches:
-        size += batch.num_rows
-        if size > _PARTS_AT_ONCE and (cut := pc.index(batch["position"], 0).as_py()) >= 0:
-            take(batch.slice(0, cut))
-            yield np.concatenate(positions), pa.concat_arrays(parts), pa.concat_batches(firsts)
-            positions, parts, firsts, size, batch = [], [], [], 0, batch.slice(cut)
-        take(batch)
-    if positions:
-        yield np.concatenate(positions), pa.concat_arrays(parts), pa.concat_batches(firsts)
-
-
-def _concatenate(documents: tuple[np.ndarray, pa.Array, pa.RecordBatch]) -> pa.RecordBatch:
-    positions, parts, firsts = documents
-    if np.any((np.diff(positions, prepend=-1) != 1) & (positions != 0)):
-        raise RuntimeError("a document's parts did not arrive in the order of their positions")
-    bounds = np.append(np.flatnonzero(positions == 0), len(positions))
-
-    if "missing" in firsts.schema.names:
-        # A document without words has one null part and nothing to fill it with.
-        has_missing = np.repeat(firsts["missing"].is_valid().to_numpy(zero_copy_only=False), np.diff(bounds))
-        holes = np.flatnonzero(parts.is_null().to_numpy(zero_copy_only=False) & has_missing)
-        fillers = firsts["missing"].flatten()
-        sources = np.arange(len(parts))
-        sources[holes] = len(parts) + np.arange(len(fillers))
-        parts = pa.concat_arrays([parts, fillers.cast(parts.type)]).take(sources)
-
-    # The parts' values lie end to end in one buffer, so putting them together only drops the offsets between them.
-    offsets = np.frombuffer(parts.buffers()[1], np.int32, len(parts) + 1)[bounds]
-    if pa.types.is_list(parts.type):
-        wholes = pa.ListArray.from_arrays(offsets, parts.values, parts.type)
-    else:
-        wholes = pa.Array.from_buffers(parts.type, len(firsts), [None, pa.py_buffer(offsets), parts.buffers()[2]])
-    return pa.record_batch([firsts["row"], wholes], names=["row", "whole"])
+        groups = np.cumsum(lists_of(batch).value_lengths().fill_null(0).to_numpy()) // _ELEMENTS_AT_ONCE
+        for start, size in zip(*np.unique(groups, return_index=True, return_counts=True)[1:], strict=True):
+            yield batch.slice(start, size)

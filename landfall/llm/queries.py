@@ -62,9 +62,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with byte-level BPE and decoded again."""
     tokenizer = tokenizer_file(BYTE_LEVEL_TOKENIZER)
-    encoded = bpe.with_packed_ids(bpe.encode(_texts(spark, data_dir), tokenizer, keep_text=False))
-    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2("packed_ids", 256)}
-    decoded = bpe.decode(encoded.withColumns(digests).drop("packed_ids"), tokenizer, keep_ids=False)
+    encoded = bpe.encode(_texts(spark, data_dir), tokenizer, keep_text=False, as_bytes=True)
+    digests = {"n_tokens": (F.length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256)}
+    decoded = bpe.decode(encoded.withColumns(digests), tokenizer, keep_ids=False)
     return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
