@@ -35,8 +35,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_and_verify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row, ``doc_id``, ``n_tokens``, ``ids``, and whether those decode to the text. A null text has no ids."""
     tokenizer = tokenizer_file(BYTE_LEVEL_TOKENIZER)
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer)
-    decoded = bpe.decode(encoded.select("doc_id", "ids", F.sha2(text_of("text"), 256).alias("digest")), tokenizer)
+    texts = docs.select("doc_id", "text", F.sha2(text_of("text"), 256).alias("digest"))
+    decoded = bpe.decode(bpe.encode(texts, tokenizer, keep_text=False), tokenizer)
     round_trips = (F.sha2("decoded", 256) == F.col("digest")).alias("round_trips")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trips)
 
