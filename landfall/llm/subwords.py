@@ -57,20 +57,28 @@ class _Encoder:
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         if not self._goes_by_words:
             return self._one_by_one(texts)
+        # Only each word's number among the batch's distinct words is kept, which takes less memory than the words.
         split = pc.ascii_split_whitespace(texts.view(pa.string()))
-        words = split.flatten().view(pa.binary()).dictionary_encode()
-        sources = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        new = words.dictionary.filter(sources < 0)
+        split = pa.ListArray.from_arrays(split.offsets, split.values.view(pa.binary()).dictionary_encode())
+        return concatenated(self._ids_of_distinct(split.values.dictionary).take(split.values.indices), split)
+
+    def _ids_of_distinct(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        # The remembered words are looked up among the given ones, which are fewer and so make the smaller hash table.
+        places = pc.index_in(self._words, words)
+        sources = np.full(len(words), -1)
+        sources[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = words.filter(sources < 0)
         sources[sources < 0] = len(self._words) + np.arange(len(new))
+
         pieces = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._in_one_call, pieces)])
-
-        ids = word_ids.take(sources)
-        if self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        else:
-            self._words, self._word_ids = words.dictionary, ids
-        return concatenated(ids.take(words.indices), split)
+        self._word_ids, self._words = (
+            pa.concat_arrays([self._word_ids, *map(self._in_one_call, pieces)]),
+            pa.concat_arrays([self._words, new]),
+        )
+        ids = self._word_ids.take(sources)
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._words, self._word_ids = words, ids
+        return ids
 
     def _in_one_call(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """A call costs as much as a word, so words are encoded as one text, each followed by a separator."""

@@ -1,5 +1,6 @@
 """Running this package's Python inside Spark tasks, on Arrow batches."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import starmap
@@ -15,14 +16,19 @@ from landfall.llm.rows import spare_name
 from landfall.workspace import ship_library
 
 Batches = Iterator[pa.RecordBatch]
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 10 << 20
 _ROWS_AT_ONCE = 256
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], columns: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(transform, columns)
+
+    def run(batches: Batches) -> Batches:
+        yield from transform(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, columns)
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
@@ -68,8 +74,12 @@ def with_computed_in_batches(
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
-        for arguments in batches:
-            yield pa.StructArray.from_arrays(compute(*arguments.flatten()), schema.names).cast(to_arrow_type(schema))
+        for batch in batches:
+            step = math.ceil(len(batch) / math.ceil(max(batch.nbytes, 1) / _BATCH_BYTES))
+            for start in range(0, len(batch), step):
+                results = compute(*batch.slice(start, step).flatten())
+                yield pa.StructArray.from_arrays(results, schema.names).cast(to_arrow_type(schema))
+        _release_memory()
 
     # The mark keeps the optimizer from copying the function into a later filter, which would run it twice.
     function = F.arrow_udf(evaluate, schema).asNondeterministic()
@@ -98,6 +108,11 @@ def concatenated(parts: pa.BinaryArray, lists: pa.ListArray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), parts.buffers()[2]])
 
 
+def _release_memory() -> None:
+    """An idle Python worker would otherwise hold on to as much as its largest task needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _offsets(elements: pa.BinaryArray) -> np.ndarray:
     return np.frombuffer(elements.buffers()[1], np.int32, len(elements) + 1, 4 * elements.offset)
 
