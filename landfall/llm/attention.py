@@ -31,7 +31,8 @@ class AttentionNetwork:
         """For the targets at which ``counts`` is true: the log probability, given the window's inputs up to there."""
         *lower, to_output, bias = self._split(parameters)
         *_, mixed = self._attend(lower, inputs)
-        logits, wanted = _clipped(mixed.compress(counts.ravel(), axis=0) @ to_output), targets[counts]
+        counted = mixed.reshape(-1, self.width).compress(counts.ravel(), axis=0)
+        logits, wanted = _clipped(counted @ to_output), targets[counts]
         chosen = logits.take(np.arange(0, logits.size, self.outputs) + wanted) + bias.take(wanted)
         return chosen - np.log(np.exp(logits, out=logits) @ np.exp(bias))
 
@@ -41,33 +42,34 @@ class AttentionNetwork:
         """The gradient of the negative mean of ``log_probabilities``."""
         *lower, to_output, bias = self._split(parameters)
         _, _, to_query, to_key, to_value = lower
-        embedded, queries, keys, values, attention, mixed = self._attend(lower, inputs)
+        embedded, transposed, probes, attention, attended, mixed = self._attend(lower, inputs)
 
         # The derivative by the logits is ``errors`` times a factor per row and one per column. Those are applied to
         # the narrow matrices that it is multiplied with, which saves two passes over the widest array.
         errors, per_column = _clipped(mixed @ to_output), np.exp(bias)
-        totals = np.exp(errors, out=errors) @ per_column
-        errors.ravel()[np.arange(0, errors.size, self.outputs) + targets.ravel()] -= totals / per_column[targets.ravel()]
-        per_row = counts.ravel() / (totals * max(int(counts.sum()), 1))
-        by_output, by_bias = (mixed * per_row[:, None]).T @ errors * per_column, per_row @ errors * per_column
+        totals = _row_sums(np.exp(errors, out=errors), per_column)
+        at_targets = np.arange(0, errors.size, self.outputs) + targets.ravel()
+        errors.ravel()[at_targets] -= totals.ravel() / per_column.take(targets.ravel())
+        per_row = counts[..., None] / (totals * max(int(counts.sum()), 1))
+        by_output = _summed_outer(mixed * per_row, errors) * per_column
+        by_bias = per_row.ravel() @ errors.reshape(-1, self.outputs) * per_column
 
         # Each "by_" array is the derivative by the array of that name.
-        by_embedded = errors @ np.ascontiguousarray((to_output * per_column).T)
-        by_embedded *= per_row[:, None]
-        by_mixed = by_embedded.reshape(values.shape)
-        by_values = attention.mT @ by_mixed
-        by_scores = by_mixed @ values.mT
-        by_scores -= _row_sums(by_scores * attention)[..., None]
+        by_mixed = errors @ _transposed(to_output * per_column)
+        by_mixed *= per_row
+        by_attended = by_mixed @ _transposed(to_value)
+        by_scores = by_attended @ transposed
+        by_scores -= _row_sums(by_scores * attention)
         by_scores *= attention
-        by_projected = [part.reshape(-1, self.width) for part in (by_scores @ keys, by_scores.mT @ queries, by_values)]
-        for by_part, projection in zip(by_projected, (to_query, to_key, to_value), strict=True):
-            by_embedded += by_part @ projection.T
-
-        rows = inputs.ravel()
-        by_table = np.stack([np.bincount(rows, column, self.inputs) for column in by_embedded.T], axis=1)
-        by_positions = by_embedded.reshape(len(inputs), -1).sum(axis=0)
-        by_projections = (embedded.T @ by_part for by_part in by_projected)
-        gradients = (by_table, by_positions, *by_projections, by_output, by_bias)
+        by_probes = by_scores @ embedded
+        by_product, by_value = _summed_outer(embedded, by_probes), _summed_outer(attended, by_mixed)
+
+        by_embedded = by_mixed
+        by_embedded += attention.mT @ by_attended
+        by_embedded += by_scores.mT @ probes
+        by_embedded += by_probes @ (to_key @ to_query.T)
+        by_embeddings = _summed_by_row(inputs.ravel(), by_embedded, self.inputs), by_embedded.sum(axis=0)
+        gradients = (*by_embeddings, by_product @ to_key, by_product.T @ to_query, by_value, by_output, by_bias)
         return np.concatenate([gradient.ravel() for gradient in gradients], dtype=parameters.dtype)
 
     @property
@@ -83,18 +85,20 @@ class AttentionNetwork:
         return parts
 
     def _attend(self, parts: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A query times a key is a *probe*, one embedding times both projections, times the other embedding."""
         table, positions, to_query, to_key, to_value = parts
-        in_windows = table.take(inputs, axis=0)
-        in_windows += positions
-        embedded = in_windows.reshape(-1, self.width)
-        queries, keys, values = ((embedded @ part).reshape(in_windows.shape) for part in (to_query, to_key, to_value))
+        embedded = table.take(inputs, axis=0)
+        embedded += positions
+        transposed, probes = _transposed(embedded), embedded @ (to_query @ to_key.T)
 
-        attention = np.exp(_clipped(queries @ keys.mT))
+        scores = _clipped(probes @ transposed)
+        attention = np.exp(scores, out=scores)
         attention *= np.tri(self.context, dtype=attention.dtype)
-        attention /= _row_sums(attention)[..., None]
-        mixed = (attention @ values).reshape(-1, self.width)
+        attention /= _row_sums(attention)
+        attended = attention @ embedded
+        mixed = attended @ to_value
         mixed += embedded
-        return embedded, queries, keys, values, attention, mixed
+        return embedded, transposed, probes, attention, attended, mixed
 
 
 class Adam:
@@ -118,6 +122,25 @@ def _clipped(scores: np.ndarray) -> np.ndarray:
     return np.clip(scores, -_CLIP, _CLIP, out=scores)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(matrices.mT)
+
+
+def _row_sums(values: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
     """As a matrix product, which for short rows is many times faster than ``sum``."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
+    weights = np.ones(values.shape[-1], values.dtype) if weights is None else weights
+    return (values.reshape(-1, len(weights)) @ weights).reshape(*values.shape[:-1], 1)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of all tokens' outer products, in groups that are small enough to stay in the cache."""
+    groups = math.gcd(len(left), 16)
+    return (left.reshape(groups, -1, left.shape[-1]).mT @ right.reshape(groups, -1, right.shape[-1])).sum(axis=0)
+
+
+def _summed_by_row(rows: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """A table of ``count`` rows, to each of which the vectors of its tokens are added."""
+    table = np.zeros((vectors.shape[-1], count), vectors.dtype)
+    for sums, column in zip(table, _transposed(vectors.reshape(len(rows), -1)), strict=True):
+        np.add.at(sums, rows, column)
+    return table.T

@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +28,8 @@ OVERLAP = 4
 WIDTH = 16
 CLASSES = 64
 EMBEDDED_SUBWORDS = 2048
-# Each phase's share of the documents, in sixteenths, and its step size. The short first phases bring the copies into one
-# basin, where averaging them helps.
+# Each phase's share of the documents, in sixteenths, and its step size. The short first phases bring the copies into
+# one basin, where averaging them helps.
 PHASES = ((1, 0.02), (3, 0.01), (12, 0.004))
 
 _TOKENS_PER_STEP = 4096
@@ -39,11 +38,10 @@ _PARTIAL_SUMS = 16
 
 
 class Windows(NamedTuple):
-    """Rows of subword ids, each one longer than the context; which ids after the first are scored; and each row's text."""
+    """Rows of subword ids, each one longer than the context, and which of the ids after the first are to be scored."""
 
     ids: np.ndarray
     scored: np.ndarray
-    owners: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -61,32 +59,40 @@ class LanguageModel:
     def boundary(self) -> int:
         return len(self.classes) - 1
 
+    def lengths(self, texts: Sequence[bytes]) -> np.ndarray:
+        """Each text's number of subwords, its end included."""
+        return np.array([len(text) // self.id_type.itemsize + 1 for text in texts])
+
     def windows(self, texts: Sequence[bytes], overlap: int) -> Windows:
         """Cover texts so that each subword, and each end, is scored once. The overlap serves only as context."""
         context, stride = self.network.context, self.network.context - overlap
-        targets = np.array([len(text) // self.id_type.itemsize + 1 for text in texts])
+        targets = self.lengths(texts)
         starts = np.cumsum(targets) - targets
         subwords = np.frombuffer(b"".join(texts), self.id_type).astype(np.int32)
-        sequence = np.append(np.insert(subwords, starts - np.arange(len(texts)), self.boundary), [self.boundary] * context)
+        boundaries = np.append(starts - np.arange(len(texts)), [len(subwords)] * context)
+        sequence = np.insert(subwords, boundaries, self.boundary)
 
         counts = np.maximum(1, -((overlap - targets) // stride))
         owners = np.repeat(np.arange(len(texts)), counts)
         offsets = (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * stride
-        columns = np.arange(context)
-        scored = (columns >= np.minimum(offsets, 1)[:, None] * overlap) & (columns < (targets[owners] - offsets)[:, None])
-        return Windows(sliding_window_view(sequence, context + 1)[starts[owners] + offsets], scored, owners)
+        scored = np.arange(context) < (targets[owners] - offsets)[:, None]
+        scored[offsets > 0, :overlap] = False
+        return Windows(sliding_window_view(sequence, context + 1)[starts[owners] + offsets], scored)
+
+    def batches(self, windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The network's inputs and targets, and which of those count, for some windows at a time."""
+        inputs, targets = self.input_rows.take(windows.ids)[:, :-1], self.classes.take(windows.ids)[:, 1:]
+        step = max(1, _TOKENS_PER_STEP // self.network.context)
+        for start in range(0, len(inputs), step):
+            yield inputs[start : start + step], targets[start : start + step], windows.scored[start : start + step]
 
     def log10_probabilities(self, texts: Sequence[bytes], overlap: int = OVERLAP) -> np.ndarray:
         """Of each text's subwords followed by its end."""
-        totals = np.zeros(len(texts))
-        for ids, scored, owners in _batches(self.windows(texts, overlap)):
-            terms = self.log_share_of_class.take(ids[:, 1:]) * scored
-            terms[scored] += self.network.log_probabilities(self.parameters, *self.inputs_and_targets(ids), scored)
-            np.add.at(totals, owners, terms.sum(axis=1))
-        return totals / math.log(10)
-
-    def inputs_and_targets(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.input_rows.take(ids[:, :-1]), self.classes.take(ids[:, 1:])
+        windows, lengths = self.windows(texts, overlap), self.lengths(texts)
+        terms = self.log_share_of_class.take(windows.ids[:, 1:][windows.scored])
+        of_classes = [self.network.log_probabilities(self.parameters, *batch) for batch in self.batches(windows)]
+        terms += np.concatenate(of_classes)
+        return np.add.reduceat(terms, np.cumsum(lengths) - lengths) / math.log(10)
 
 
 def train_language_model(
@@ -122,10 +128,10 @@ def score_texts(encoded: DataFrame, model: LanguageModel, overlap: int = OVERLAP
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def score(subwords: pa.BinaryArray) -> list[pa.Array]:
-        id_type = shared.value.id_type
-        blocks = _blocks(((text.as_py(),) for text in subwords), id_type)
+        texts = subwords.to_pylist()
+        blocks = _blocks(zip(texts), shared.value.id_type)
         scores = np.concatenate([shared.value.log10_probabilities(block, overlap) for block in blocks])
-        return [pa.array(pc.binary_length(subwords).to_numpy() // id_type.itemsize + 1), pa.array(scores)]
+        return [pa.array(shared.value.lengths(texts)), pa.array(scores)]
 
     inputs = [F.coalesce("subwords", F.lit(b""))]
     scored = with_computed_in_batches(encoded, inputs, lambda: score, "n_subwords long, score double")
@@ -178,9 +184,8 @@ def _train_phase(model: LanguageModel, texts: DataFrame, step_size: float) -> La
         for block in _blocks(rows, start.id_type):
             windows = start.windows(block, overlap=0)
             order = random.permutation(len(windows.ids))
-            for batch in _batches(Windows(*(part.take(order, axis=0) for part in windows))):
-                inputs, targets = start.inputs_and_targets(batch.ids)
-                optimiser.step(start.network.gradient(optimiser.parameters, inputs, targets, batch.scored))
+            for batch in start.batches(Windows(*(part.take(order, axis=0) for part in windows))):
+                optimiser.step(start.network.gradient(optimiser.parameters, *batch))
             tokens += int(windows.scored.sum())
         return np.append(optimiser.parameters.astype(np.float64), 1) * tokens
 
@@ -209,9 +214,3 @@ def _blocks(rows: Iterator[tuple], id_type: np.dtype) -> Iterator[list[bytes]]:
             block, size = [], 0
     if block:
         yield block
-
-
-def _batches(windows: Windows) -> Iterator[Windows]:
-    step = max(1, _TOKENS_PER_STEP // windows.scored.shape[1])
-    for start in range(0, len(windows.ids), step):
-        yield Windows(*(part[start : start + step] for part in windows))
