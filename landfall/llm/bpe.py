@@ -11,13 +11,14 @@ Frequent words and ids stay in their documents' lists, since a row for each woul
 import json
 from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 from tokenizers import Tokenizer
 
 from landfall.frames import small_frame
@@ -26,8 +27,6 @@ from landfall.llm.rows import document_key, most_frequent, releasing_shuffles, s
 from landfall.llm.tasks import Batches, concatenated, map_batches, packed, unpacked, with_computed
 from landfall.workspace import staged
 
-FREQUENT_WORDS = 400_000
-
 # White space with the letters after it, if ASCII punctuation or white space ends them; or with all that follows up to
 # the next white space; or white space at the end. This never cuts inside a special token such as <|endoftext|>.
 _WORD = r"(?U)\s*+(?:\p{L}++(?=[\s!-/:-@])|\S++)|\s++"
@@ -35,6 +34,20 @@ _PACKED_ID = np.dtype("<i4")
 _ELEMENTS_AT_ONCE = 500_000
 
 
+class Encoding(NamedTuple):
+    """``id_column`` only spreads copies of a text over tasks; it may repeat or be null.
+
+    The ids are a list, or with ``as_bytes`` little-endian 32-bit integers. ``frequent_words`` bounds the broadcast and
+    has no effect on the result.
+    """
+
+    id_column: str = "doc_id"
+    text_column: str = "text"
+    keep_text: bool = True
+    as_bytes: bool = False
+    frequent_words: int = 400_000
+
+
 def word_table(documents: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
     """Each distinct ``word`` of the texts, with its ``count`` and its ``ids``, packed as narrowly as they fit."""
     settings = _read_settings(tokenizer_path)
@@ -48,60 +61,29 @@ def word_table(documents: DataFrame, tokenizer_path: str, text_column: str = "te
     return with_computed(counts, [F.col("word")], prepare, "ids binary")
 
 
-def encode(
-    documents: DataFrame,
-    tokenizer_path: str,
-    *,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    keep_text: bool = True,
-    as_bytes: bool = False,
-    frequent_words: int = FREQUENT_WORDS,
-) -> DataFrame:
+def encode(documents: DataFrame, tokenizer_path: str, **options) -> DataFrame:
     """Add ``ids``, as the tokenizers library encodes the text without added special tokens, truncation or padding.
 
-    They are a list, or with ``as_bytes`` little-endian 32-bit integers. A null or empty text has none. ``id_column``
-    only spreads copies of a text over tasks; it may repeat or be null. ``frequent_words`` bounds the broadcast and has
-    no effect on the result.
+    A null or empty text has none. The ``options`` are those of ``Encoding``.
     """
-    id_type = _id_type(_read_settings(tokenizer_path))
-    row = _other_columns(documents, "ids", None if keep_text else text_column)
-    keyed = documents.select(document_key(id_column, text_column).alias("key"), row, text_of(text_column).alias("text"))
-    with releasing_shuffles(documents), staged(word_table(documents, tokenizer_path, text_column)) as (table, _):
-        frequent = most_frequent(table, frequent_words).select("word", "ids")
-        rare = store(_rare_ids(keyed, table, frequent)).rows
-        shared = documents.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
-
-    def join_ids(batches: Batches) -> Batches:
-        known_words, known_ids = (column.combine_chunks() for column in shared.value.columns)
-        for batch in _bounded(batches, lambda whole: whole["words"]):
-            rare_ids = packed(unpacked(batch["ids"], np.dtype("u1")).values.to_numpy(), batch["sizes"].flatten())
-            # The positions that find no frequent word take the rare words' ids, which come in the same order.
-            sources = pc.index_in(batch["words"].flatten(), known_words).fill_null(-1).to_numpy().copy()
-            sources[sources < 0] = len(known_ids) + np.arange(len(rare_ids))
-            ids = unpacked(concatenated(pa.concat_arrays([known_ids, rare_ids]).take(sources), batch["words"]), id_type)
-            ids = ids.cast(pa.list_(pa.int32()))
-            result = packed(ids.values.to_numpy(), ids.value_lengths()) if as_bytes else ids
-            yield pa.record_batch([batch["row"], result], names=["row", "ids"])
-
-    placed = keyed.join(rare.hint("merge"), "key", "left")
-    placed = placed.select("row", _words(F.col("text")).alias("words"), "ids", "sizes")
-    return _with_result(placed, join_ids, "ids binary" if as_bytes else "ids array<int>")
+    placed, join_ids, schema = _placed_words(documents, tokenizer_path, Encoding(**options), {"ids"})
+    return _beside_other_columns(map_batches(placed, join_ids, schema))
 
 
-def decode(encoded: DataFrame, tokenizer_path: str, *, ids_column: str = "ids", keep_ids: bool = True) -> DataFrame:
-    """Add ``decoded``, the text that ids in either form of ``encode`` stand for, special tokens included.
+def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add ``decoded``, the text that ``ids`` in either form of ``encode`` stand for, special tokens included.
 
     Null and empty lists give the empty text. As in the tokenizers library, an id outside the vocabulary is skipped, as
     is a null one, and bytes that are no UTF-8 become U+FFFD.
     """
-    row, ids = _other_columns(encoded, "decoded", None if keep_ids else ids_column), named(ids_column)
-    is_packed = encoded.select(ids).dtypes[0][1] == "binary"
-    rows = encoded.select(row, (ids if is_packed else ids.cast("array<int>")).alias("ids"))
-    announced = map_batches(rows, _announce_ids, StructType([*rows.schema]).add("id", "integer").toNullable())
-    joined = announced.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
-    decoded = _with_result(joined, _spell_out, "decoded binary")
-    return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+    rows = encoded.select(_other_columns(encoded, {"ids", "decoded"}), "ids")
+    return _decoded(rows, iter, rows.schema, tokenizer_path)
+
+
+def round_trip(documents: DataFrame, tokenizer_path: str, **options) -> DataFrame:
+    """``decode`` applied to ``encode``, with one Python worker less per task than calling the two would take."""
+    placed, join_ids, schema = _placed_words(documents, tokenizer_path, Encoding(**options), {"ids", "decoded"})
+    return _decoded(placed, join_ids, schema, tokenizer_path)
 
 
 def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
@@ -133,6 +115,37 @@ def _id_type(settings: dict) -> np.dtype:
     return np.min_scalar_type(max(*settings["model"]["vocab"].values(), *(t["id"] for t in settings["added_tokens"])))
 
 
+def _placed_words(
+    documents: DataFrame, tokenizer_path: str, encoding: Encoding, replaced: set[str]
+) -> tuple[DataFrame, Callable[[Batches], Batches], StructType]:
+    """Each ``row`` with its words, the function that turns batches of those into rows with ids, and their schema."""
+    id_column, text_column, keep_text, as_bytes, frequent_words = encoding
+    id_type = _id_type(_read_settings(tokenizer_path))
+    row = _other_columns(documents, replaced if keep_text else {*replaced, text_column.lower()})
+    keyed = documents.select(document_key(id_column, text_column).alias("key"), row, text_of(text_column).alias("text"))
+    with releasing_shuffles(documents), staged(word_table(documents, tokenizer_path, text_column)) as (table, _):
+        frequent = most_frequent(table, frequent_words).select("word", "ids")
+        rare = store(_rare_ids(keyed, table, frequent)).rows
+        shared = documents.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+
+    def join_ids(batches: Batches) -> Batches:
+        known_words, known_ids = (column.combine_chunks() for column in shared.value.columns)
+        for batch in _bounded(batches, lambda whole: whole["words"]):
+            rare_ids = packed(unpacked(batch["ids"], np.dtype("u1")).values.to_numpy(), batch["sizes"].flatten())
+            # The positions that find no frequent word take the rare words' ids, which come in the same order.
+            sources = pc.index_in(batch["words"].flatten(), known_words).fill_null(-1).to_numpy().copy()
+            sources[sources < 0] = len(known_ids) + np.arange(len(rare_ids))
+            ids = unpacked(concatenated(pa.concat_arrays([known_ids, rare_ids]).take(sources), batch["words"]), id_type)
+            ids = ids.cast(pa.list_(pa.int32()))
+            result = packed(ids.values.to_numpy(), ids.value_lengths()) if as_bytes else ids
+            yield pa.record_batch([batch["row"], result], names=["row", "ids"])
+
+    placed = keyed.join(rare.hint("merge"), "key", "left")
+    placed = placed.select("row", _words(F.col("text")).alias("words"), "ids", "sizes")
+    ids_type = BinaryType() if as_bytes else ArrayType(IntegerType())
+    return placed, join_ids, StructType([placed.schema["row"]]).add("ids", ids_type).toNullable()
+
+
 def _rare_ids(keyed: DataFrame, table: DataFrame, frequent: DataFrame) -> DataFrame:
     """Per document ``key``, the ``ids`` of its rare words by position, end to end, and their ``sizes`` in bytes."""
     words = keyed.select("key", F.posexplode_outer(_words(F.col("text"))).alias("position", "word"))
@@ -144,21 +157,30 @@ def _rare_ids(keyed: DataFrame, table: DataFrame, frequent: DataFrame) -> DataFr
     return gathered.select("key", F.array_join("parts", "").cast("binary").alias("ids"), sizes.alias("sizes"))
 
 
-def _other_columns(rows: DataFrame, added: str, dropped: str | None) -> Column:
+def _decoded(
+    rows: DataFrame, with_ids: Callable[[Batches], Batches], schema: StructType, tokenizer_path: str
+) -> DataFrame:
+    """``with_ids`` turns batches of ``rows`` into batches of ``schema``: a ``row`` and its ``ids``."""
+    with_id, with_text = (StructType([*schema]).add(*field) for field in (("id", "integer"), ("decoded", "binary")))
+    announced = map_batches(rows, lambda batches: _announce_ids(with_ids(batches)), with_id.toNullable())
+    joined = announced.join(F.broadcast(piece_table(rows.sparkSession, tokenizer_path)), "id", "left")
+    decoded = map_batches(joined, _spell_out, with_text.toNullable())
+    return _beside_other_columns(decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string"))))
+
+
+def _other_columns(rows: DataFrame, left_out: set[str]) -> Column:
     """The columns that stay, as the struct ``row``. Its first field is only there because a struct needs one."""
-    kept = (name for name in rows.columns if name.lower() != added and name != dropped)
+    kept = (name for name in rows.columns if name.lower() not in left_out)
     return F.struct(F.lit(True).alias(spare_name("filler")), *all_named(kept)).alias("row")
 
 
-def _with_result(rows: DataFrame, transform: Callable[[Batches], Batches], added: str) -> DataFrame:
-    """The columns in ``row``, and the DDL column that ``transform`` puts beside it."""
-    row, result = rows.schema["row"], StructType.fromDDL(added)[0]
-    transformed = map_batches(rows, transform, StructType([row, result]).toNullable())
-    return transformed.select("row.*", result.name).drop(row.dataType.names[0])
+def _beside_other_columns(results: DataFrame) -> DataFrame:
+    return results.select("row.*", *results.columns[1:]).drop(results.schema["row"].dataType.names[0])
 
 
 def _id_lists(batch: pa.RecordBatch) -> pa.ListArray:
-    return unpacked(batch["ids"], _PACKED_ID) if batch["ids"].type == pa.binary() else batch["ids"]
+    ids = batch["ids"]
+    return unpacked(ids, _PACKED_ID) if ids.type == pa.binary() else ids.cast(pa.list_(pa.int32()))
 
 
 def _announce_ids(batches: Batches) -> Batches:
@@ -184,7 +206,7 @@ def _spell_out(batches: Batches) -> Batches:
         sources = pc.index_in(lists.flatten(), ids)
         if sources.null_count:
             raise RuntimeError("a document overtook the pieces of its ids")
-        yield pa.record_batch([documents["row"], concatenated(pieces.take(sources), lists)], names=["row", "decoded"])
+        yield documents.select(["row", "ids"]).append_column("decoded", concatenated(pieces.take(sources), lists))
 
 
 def _bounded(batches: Batches, lists_of: Callable[[pa.RecordBatch], pa.ListArray]) -> Batches:

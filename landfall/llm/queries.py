@@ -49,11 +49,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under an attention model and under word counts, both from four folds of five."""
+    """Each document's log10 probability under an attention model and under word counts, from four folds of five."""
     documents = _texts(spark, data_dir).withColumn("held_out", in_fold(LANGUAGE_MODEL_FOLD))
     key, vocabulary = document_key("doc_id", "text"), Vocabulary(spark, tokenizer_file(WORD_LEVEL_TOKENIZER))
     baseline = unigram_scores(documents, documents.where(~F.col("held_out")), key)
-    encoded = store(with_subwords(documents, vocabulary).select(key.alias("key"), "doc_id", "held_out", "subwords")).rows
+    encoded = store(with_subwords(documents, vocabulary).withColumn("key", key).drop("text")).rows
     scored = score_texts(encoded, train_language_model(encoded.where(~F.col("held_out")), vocabulary))
     figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords", "perplexity"]
     return scored.drop("subwords").join(baseline, "key").select("doc_id", "held_out", *figures)
@@ -62,10 +62,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with byte-level BPE and decoded again."""
     tokenizer = tokenizer_file(BYTE_LEVEL_TOKENIZER)
-    encoded = bpe.encode(_texts(spark, data_dir), tokenizer, keep_text=False, as_bytes=True)
-    digests = {"n_tokens": (F.length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256)}
-    decoded = bpe.decode(encoded.withColumns(digests), tokenizer, keep_ids=False)
-    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.round_trip(_texts(spark, data_dir), tokenizer, keep_text=False, as_bytes=True).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

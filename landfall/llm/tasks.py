@@ -1,6 +1,8 @@
 """Running this package's Python inside Spark tasks, on Arrow batches."""
 
+import ctypes
 import math
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import starmap
@@ -16,7 +18,7 @@ from landfall.llm.rows import spare_name
 from landfall.workspace import ship_library
 
 Batches = Iterator[pa.RecordBatch]
-_BATCH_BYTES = 10 << 20
+_BATCH_BYTES = 16 << 20
 _ROWS_AT_ONCE = 256
 
 
@@ -111,6 +113,8 @@ def concatenated(parts: pa.BinaryArray, lists: pa.ListArray) -> pa.BinaryArray:
 def _release_memory() -> None:
     """An idle Python worker would otherwise hold on to as much as its largest task needed."""
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def _offsets(elements: pa.BinaryArray) -> np.ndarray:
