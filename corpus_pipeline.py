@@ -36,7 +36,7 @@ def encode_and_verify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Per row, ``doc_id``, ``n_tokens``, ``ids``, and whether those decode to the text. A null text has no ids."""
     tokenizer = tokenizer_file(BYTE_LEVEL_TOKENIZER)
     texts = docs.select("doc_id", "text", F.sha2(text_of("text"), 256).alias("digest"))
-    decoded = bpe.decode(bpe.encode(texts, tokenizer, keep_text=False), tokenizer)
+    decoded = bpe.round_trip(texts, tokenizer, keep_text=False)
     round_trips = (F.sha2("decoded", 256) == F.col("digest")).alias("round_trips")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trips)
 
