@@ -69,7 +69,8 @@ def train_license_model(
     templates = list(templates or license_templates.templates())
     classes = [UNKNOWN, *sorted({family for family, _ in templates})]
     wording = [*templates, *((UNKNOWN, text) for text in license_templates.LOOKALIKES)]
-    numbered = small_frame(spark, [(key, *row) for key, row in enumerate(wording)], "key long, family string, text string")
+    numbered = [(key, *row) for key, row in enumerate(wording)]
+    numbered = small_frame(spark, numbered, "key long, family string, text string")
     telling = _grams(numbered).where(~(F.col("word").isin(_STOP_WORDS) & F.col("last_word").isin(_STOP_WORDS)))
     pairs = F.collect_set(F.when(F.col("is_pair"), F.col("gram"))).alias("pairs")
     known = telling.groupBy("key", "family").agg(F.collect_set("gram").alias("grams"), pairs).collect()
@@ -86,7 +87,8 @@ def train_license_model(
     is_held_out = F.pmod(F.xxhash64("key"), F.lit(_HELD_OUT_EVERY)) == 0
 
     vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, vocabulary)), "terms", "features", binary=True)
-    training = vectorizer.transform(examples.where(~is_held_out).withColumn("terms", F.col("grams").cast("array<string>")))
+    terms = F.col("grams").cast("array<string>")
+    training = vectorizer.transform(examples.where(~is_held_out).withColumn("terms", terms))
     learner = LogisticRegression(family="multinomial", regParam=2e-4, standardization=False, maxIter=30)
     fitted = learner.fit(training)
     weights = zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist(), strict=True)
@@ -113,9 +115,9 @@ def scan_licenses(
 
     ``findings`` lists each ``paragraph``, numbered from 0, whose likeliest class is a ``family`` with a ``probability``
     of at least ``min_probability``. Its ``similarity`` is the largest share of the word pairs of one of that family's
-    templates that it holds, and it is ``confirmed`` from ``min_similarity`` on. ``families`` are the confirmed ones, sorted. ``license``
-    is the most probable of them, the last by name in a tie, or ``unknown``. A null or empty text has no findings. Rows
-    that share an id, or have none, are each judged by their own text.
+    templates that it holds, and it is ``confirmed`` from ``min_similarity`` on. ``families`` are the confirmed ones,
+    sorted. ``license`` is the most probable of them, the last by name in a tie, or ``unknown``. A null or empty text
+    has no findings. Rows that share an id, or have none, are each judged by their own text.
     """
     key = document_key(id_column, text_column).alias("key")
     paragraphs = documents.select(key, text_of(text_column).alias("text")).select("key", _paragraphs(F.col("text")))
@@ -126,8 +128,8 @@ def scan_licenses(
     predicted = predicted.where(F.col("probability") >= min_probability)
 
     shared = F.size(F.array_intersect("template_grams", "grams")) / F.size("template_grams")
-    compared = predicted.join(F.broadcast(model.templates), "family").groupBy("key", "paragraph", "family", "probability")
-    findings = compared.agg(F.max(shared).alias("similarity"))
+    compared = predicted.join(F.broadcast(model.templates), "family")
+    findings = compared.groupBy("key", "paragraph", "family", "probability").agg(F.max(shared).alias("similarity"))
     findings = findings.withColumn("confirmed", F.col("similarity") >= min_similarity)
     confirmed = F.col("confirmed")
     per_document = findings.groupBy("key").agg(
@@ -145,7 +147,7 @@ def _paragraphs(text: Column) -> Column:
 
 
 def _grams(texts: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """In place of ``text``, a row for each word and word pair: its first ``word``, ``last_word`` and hashed ``gram``."""
+    """In place of ``text``, a row for each word and word pair: its ``word``, ``last_word`` and hashed ``gram``."""
     kept = [name for name in texts.columns if name != "text"]
     one_spelling = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     split = texts.select(*kept, F.regexp_extract_all(one_spelling, F.lit(_WORD), 0).alias("words"))
@@ -162,7 +164,8 @@ def _grams(texts: DataFrame, keep_empty: bool = False) -> DataFrame:
 def _logits(grams: DataFrame, key: Sequence[str], model: LicenseModel) -> DataFrame:
     """Per key with a weighted n-gram, those ``grams`` and the ``logits``. Without any, the class is the unknown one."""
     weights = F.broadcast(model.weights)
-    present = grams.join(weights.select("gram"), "gram", "left_semi").groupBy(*key).agg(F.collect_set("gram").alias("set"))
+    known = grams.join(weights.select("gram"), "gram", "left_semi")
+    present = known.groupBy(*key).agg(F.collect_set("gram").alias("set"))
     weighted = present.select(*key, F.explode(F.array_sort("set")).alias("gram")).join(weights, "gram")
     logits = (F.sum(F.col("weights")[number]) + intercept for number, intercept in enumerate(model.intercepts))
     return weighted.groupBy(*key).agg(F.collect_list("gram").alias("grams"), F.array(*logits).alias("logits"))
@@ -192,7 +195,7 @@ def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
 
 
 def _examples(templates: Sequence[tuple[str, str]]) -> Iterator[tuple[str, str]]:
-    """Templates with words dropped and other sentences added; and, as unknown, lookalikes and jumbles of their words."""
+    """Templates with words dropped and other sentences added; and, as unknown, lookalikes and jumbled words."""
     chance = random.Random(0)
     lookalikes = license_templates.LOOKALIKES
     all_words = [word for _, text in templates for word in text.split()]

@@ -86,7 +86,7 @@ class PermutationIndex:
         vector_column: str = "embedding",
         tuning_queries: int = TUNING_QUERIES,
     ) -> int:
-        """The least depth at which at most ``tuning_queries`` of the queries find that share of their true neighbours."""
+        """The least depth at which a sample of ``tuning_queries`` finds that share of its true neighbours."""
         sample = store(bounded_sample(_usable(queries, id_column, vector_column), F.col("id"), tuning_queries)).rows
         exact = self.search(sample, k, None, id_column="id", vector_column="vector")
         return max(k, math.ceil(exact.agg(F.percentile("footrule_rank", recall)).first()[0] or 0))
@@ -96,7 +96,8 @@ class PermutationIndex:
 
         def pack(block: pa.Table) -> pa.Table:
             vectors = _matrix(block["vector"], pivots.value.shape[1])
-            arrays = [block["number"].to_numpy(), block["id"].to_numpy(), vectors, _nearest(vectors, pivots.value, listed)]
+            own_pivots = _nearest(vectors, pivots.value, listed)
+            arrays = [block["number"].to_numpy(), block["id"].to_numpy(), vectors, own_pivots]
             return _packed_row(_BLOCK_COLUMNS, block["block"], arrays)
 
         ranked = rank_globally(queries, [F.col("id"), F.xxhash64("vector")])
@@ -120,7 +121,8 @@ def build_index(
     """
     ship_library(vectors.sparkSession)
     norm = F.aggregate("vector", F.lit(0.0), lambda total, component: total + component * component)
-    ranked = rank_globally(_usable(vectors, id_column, vector_column).withColumn("norm", norm), [F.col("norm"), F.col("id")])
+    usable = _usable(vectors, id_column, vector_column).withColumn("norm", norm)
+    ranked = rank_globally(usable, [F.col("norm"), F.col("id")])
     dimensions = ranked.rows.agg(F.max(F.size("vector"))).first()[0] or 1
     sample = _matrix(bounded_sample(ranked.rows, F.col("id"), pivots).select("vector").toArrow()["vector"], dimensions)
     sample /= np.abs(sample).max(axis=1, keepdims=True)
@@ -136,7 +138,7 @@ def build_index(
         arrays = [segment["id"].to_numpy(), matrix, file_starts, members, (listed - positions).astype(np.int16)]
         return _packed_row(_SEGMENT_COLUMNS, segment["segment"], arrays)
 
-    by_segment = ranked.rows.select(F.floor(ranked.rank / segment_size).alias("segment"), "id", "vector").groupBy("segment")
+    by_segment = ranked.rows.withColumn("segment", F.floor(ranked.rank / segment_size)).groupBy("segment")
     segments = store(by_segment.applyInArrow(invert, _SEGMENT_COLUMNS)).rows
     return PermutationIndex(shared, listed, segments, max(1, math.ceil(ranked.count / segment_size)))
 
@@ -180,7 +182,7 @@ class _Segment:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = rows.select(named(id_column).cast("long").alias("id"), named(vector_column).cast("array<double>").alias("vector"))
+    rows = rows.select(named(id_column).cast("long"), named(vector_column).cast("array<double>")).toDF("id", "vector")
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     return rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda component: component != 0))
 

@@ -130,7 +130,7 @@ def drop_low_quality(
 
 
 def extract_features(text: bytes, tags: Sequence[int] = ()) -> Features:
-    """Word counts scaled to unit length, then metadata tags, then each statistic shared between its two nearest bins."""
+    """Word counts scaled to unit length, metadata tags, and each statistic shared between its two nearest bins."""
     words = text.split()
     hashes, repeats = np.unique(np.fromiter(map(zlib.crc32, words), np.uint32, len(words)), return_counts=True)
     per_slot = np.bincount(hashes % _WORD_SLOTS, repeats)
@@ -140,7 +140,8 @@ def extract_features(text: bytes, tags: Sequence[int] = ()) -> Features:
     lower = scaled.astype(np.int64)
     bins = _WORD_SLOTS + _METADATA_SLOTS + np.arange(_STATISTICS) * (_BINS + 1) + lower
     slots = np.concatenate([word_slots, _WORD_SLOTS + np.array(tags, np.int64), bins, bins + 1])
-    values = [np.sqrt(per_slot[word_slots] / max(len(words), 1)), np.ones(len(tags)), 1 - scaled + lower, scaled - lower]
+    word_values = np.sqrt(per_slot[word_slots] / max(len(words), 1))
+    values = [word_values, np.ones(len(tags)), 1 - scaled + lower, scaled - lower]
     return Features(slots, np.concatenate(values, dtype=np.float32))
 
 
@@ -172,7 +173,9 @@ def _inputs(documents: DataFrame, text_column: str, metadata: Sequence[str]) ->
     return [utf8_of(text_column).alias("text"), F.array(*map(tag, metadata)).cast("array<int>").alias("tags")]
 
 
-def _fit(examples: list[Features], labels: np.ndarray, metadata: tuple[str, ...], rank: int, epochs: int) -> QualityModel:
+def _fit(
+    examples: list[Features], labels: np.ndarray, metadata: tuple[str, ...], rank: int, epochs: int
+) -> QualityModel:
     """Minimise the logistic loss by AdaGrad. An example updates, and shrinks, only the features that it has."""
     step_size, shrinkage = 0.1, 1e-3
     random = np.random.default_rng(0)

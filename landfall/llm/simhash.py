@@ -123,7 +123,8 @@ def _groups(prints: DataFrame, max_distance: int, passes: int) -> DataFrame:
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     labelled = firsts.join(components, "fingerprint", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
-    return skew_join(labelled, labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), ["component"])
+    smallest_ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return skew_join(labelled, smallest_ids, ["component"])
 
 
 def _fingerprint(words: list[bytes], shingle_words: int) -> int:

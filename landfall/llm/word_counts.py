@@ -31,7 +31,12 @@ def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def unigram_scores(
-    documents: DataFrame, training: DataFrame, key: Column, text_column: str = "text", frequent_words: int = FREQUENT_WORDS
+    documents: DataFrame,
+    training: DataFrame,
+    key: Column,
+    *,
+    text_column: str = "text",
+    frequent_words: int = FREQUENT_WORDS,
 ) -> DataFrame:
     """Per distinct ``key``, which must decide the text: ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
@@ -56,7 +61,8 @@ def unigram_scores(
         return [split.value_lengths(), pa.array(np.add.reduceat(found.fill_null(0).to_numpy(), starts[:-1])), others]
 
     texts = documents.select(key.alias("key"), utf8_of(text_column).alias("text"))
-    partly = with_computed_in_batches(texts, [F.col("text")], lambda: score, "n_tokens long, frequent_sum double, others array<binary>")
+    columns = "n_tokens long, frequent_sum double, others array<binary>"
+    partly = with_computed_in_batches(texts, [F.col("text")], lambda: score, columns)
     partly = store(partly.drop("text").dropDuplicates(["key"])).rows
     rare = skew_join(partly.select("key", F.explode("others").alias("word")), counts, ["word"])
     rare = rare.groupBy("key").agg(F.count("*").alias("n_rare"), F.sum(log_count).alias("rare_sum"))
