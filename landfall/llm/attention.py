@@ -7,6 +7,7 @@ import numpy as np
 
 # Clipping scores to this size keeps exp() finite, and costs less than finding and subtracting each row's maximum.
 _CLIP = 30.0
+_LEAST_ODDS = 1e-37
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,12 @@ class AttentionNetwork:
         """For the targets at which ``counts`` is true: the log probability, given the window's inputs up to there."""
         *lower, to_output, bias = self._split(parameters)
         *_, mixed = self._attend(lower, inputs)
-        counted = mixed.reshape(-1, self.width).compress(counts.ravel(), axis=0)
-        logits, wanted = _clipped(counted @ to_output), targets[counts]
-        chosen = logits.take(np.arange(0, logits.size, self.outputs) + wanted) + bias.take(wanted)
-        return chosen - np.log(np.exp(logits, out=logits) @ np.exp(bias))
+        places, wanted = np.flatnonzero(counts), targets[counts]
+        # The counted tokens are put together as whole windows, since many small products are faster than one tall one.
+        regrouped = np.resize(places, (len(places) // self.context + 1, self.context))
+        odds, totals = _odds(mixed.reshape(-1, self.width).take(regrouped, axis=0), to_output, bias)
+        chosen = odds.take(np.arange(len(places)) * self.outputs + wanted)
+        return np.log(np.maximum(chosen / totals.ravel()[: len(places)], _LEAST_ODDS)) + bias.take(wanted)
 
     def gradient(
         self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray
@@ -46,8 +49,7 @@ class AttentionNetwork:
 
         # The derivative by the logits is ``errors`` times a factor per row and one per column. Those are applied to
         # the narrow matrices that it is multiplied with, which saves two passes over the widest array.
-        errors, per_column = _clipped(mixed @ to_output), np.exp(bias)
-        totals = _row_sums(np.exp(errors, out=errors), per_column)
+        (errors, totals), per_column = _odds(mixed, to_output, bias), np.exp(bias)
         at_targets = np.arange(0, errors.size, self.outputs) + targets.ravel()
         errors.ravel()[at_targets] -= totals.ravel() / per_column.take(targets.ravel())
         per_row = counts[..., None] / (totals * max(int(counts.sum()), 1))
@@ -118,6 +120,17 @@ class Adam:
         self.parameters -= unbiased * self._mean / (np.sqrt(self._square) + 1e-6)
 
 
+def _odds(mixed: np.ndarray, to_output: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The classes' odds without their bias, and their total with it. Logits are clipped only if a total needs it."""
+    odds = mixed @ to_output
+    with np.errstate(over="ignore"):
+        totals = _row_sums(np.exp(odds, out=odds), np.exp(bias))
+    if math.exp(-_CLIP) < totals.min() and totals.max() < math.exp(_CLIP):
+        return odds, totals
+    odds = np.exp(_clipped(mixed @ to_output))
+    return odds, _row_sums(odds, np.exp(bias))
+
+
 def _clipped(scores: np.ndarray) -> np.ndarray:
     return np.clip(scores, -_CLIP, _CLIP, out=scores)
 

@@ -15,9 +15,8 @@ from landfall.llm.tasks import concatenated, packed, with_computed_in_batches
 
 # Each Python worker remembers the ids of at most so many bytes of words.
 _REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_CALL = 500
-_SEPARATOR = "\a"
-_PROBE = "It's 12  words,\tor\nfewer:  naïve ( ones ) "
+_WORDS_PER_CALL = 200
+_PROBE = "It's 12  words,\tor\nfewer:  naïve ( ones ) ".encode()
 
 
 class Vocabulary:
@@ -45,14 +44,17 @@ def with_subwords(documents: DataFrame, vocabulary: Vocabulary, text_column: str
 
 
 class _Encoder:
-    """A tokenizer that marks word ends and drops white space encodes each word by itself, so words can be remembered."""
+    """A tokenizer that marks word ends and drops white space encodes each word alone, so words can be remembered."""
 
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
         self._tokenizer, self._id_type = tokenizer, id_type
         self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.binary())
-        self._goes_by_words = bool(getattr(tokenizer.model, "end_of_word_suffix", None)) and np.array_equal(
-            self._ids(_PROBE.encode()), np.concatenate([self._ids(word) for word in _PROBE.encode().split()])
-        )
+        word_end = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        pieces = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._piece_sizes = np.array([len((piece or "").removesuffix(word_end)) for piece in pieces])
+        by_words = np.concatenate([self._ids(word) for word in _PROBE.split()])
+        spells_every_word = word_end and not tokenizer.model.unk_token
+        self._goes_by_words = spells_every_word and np.array_equal(by_words, self._ids(_PROBE))
 
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         if not self._goes_by_words:
@@ -81,13 +83,18 @@ class _Encoder:
         return ids
 
     def _in_one_call(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        """A call costs as much as a word, so words are encoded as one text, each followed by a separator."""
-        separator = f" {_SEPARATOR} ".encode()
-        ids = self._ids(separator.join(words.to_numpy(zero_copy_only=False)) + separator)
-        is_separator = np.isin(ids, self._ids(separator))
-        if is_separator.sum() != len(words):
+        """A call costs as much as a word, so words are encoded as one text and told apart by their pieces' sizes.
+
+        That is sound if normalising changes no word's size and the pieces leave no byte out.
+        """
+        text, sizes = b" ".join(words.to_numpy(zero_copy_only=False)), pc.binary_length(words).to_numpy()
+        normalizer = self._tokenizer.normalizer
+        normalised = normalizer.normalize_str(text.decode(errors="replace")).encode() if normalizer else text
+        ids = self._ids(text)
+        piece_sizes = self._piece_sizes.take(ids)
+        if list(map(len, normalised.split(b" "))) != sizes.tolist() or piece_sizes.sum() != sizes.sum():
             return self._one_by_one(words)
-        return packed(ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1)
+        return packed(ids, np.bincount(np.searchsorted(sizes.cumsum(), piece_sizes.cumsum()), minlength=len(words)))
 
     def _one_by_one(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         return pa.array((self._ids(text.as_py()).tobytes() for text in texts), pa.binary())
