@@ -284,7 +284,8 @@ def _completed(load: Load, kind: Kind, hides: str | None, step: Step | None, at:
     if kind != "append":
         load = replace(load, last_non_append=load.version)
     if hides:
-        load = replace(load, hidden=[*load.hidden, f"{LOAD_COLUMN} < {load.version} AND {hides}"])
+        others = [condition for condition in load.hidden if condition.partition(" AND ")[2] != hides]
+        load = replace(load, hidden=[*others, f"{LOAD_COLUMN} < {load.version} AND {hides}"])
     if step:
         applied = AppliedStep(step.number, load.version, load.rows, load.notes)
         load = replace(load, steps={**load.steps, step.writer: applied})

@@ -65,8 +65,13 @@ def _fragmented_partitions(table: BronzeTable, target_bytes: int) -> list[Row]:
         F.min(F.when(is_small, load)).alias("first_load"),
         F.array_sort(F.collect_list(F.when(~is_small, load))).alias("large_loads"),
     )
-    later_large_loads = F.filter("large_loads", lambda number: number > F.col("first_load"))
-    return partitions.where("files > target_files").withColumn("large_loads", later_large_loads).collect()
+    # Starting just after a large folder gives the same condition until the next one is made, and it is kept only once.
+    earlier = F.filter("large_loads", lambda number: number < F.col("first_load"))
+    bounds = {
+        "first_load": F.zeroifnull(F.array_max(earlier) + 1),
+        "large_loads": F.array_except("large_loads", earlier),
+    }
+    return partitions.where("files > target_files").withColumns(bounds).collect()
 
 
 def _folders_of(load: Load, partitions: list[Row]) -> str:

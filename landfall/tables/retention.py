@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pydantic import NonNegativeInt
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.frames import empty_frame, small_frame
@@ -52,13 +52,17 @@ def plan_expiry(table: BronzeTable, retention: Retention, now: datetime | None =
 
 
 def folders_replaced_by(table: BronzeTable, load: Load) -> DataFrame:
-    """Each ``folder`` that neither this load's version nor a later one needs. Markers stay with their generation."""
+    """Each ``folder`` that neither this load's version nor a later one needs."""
     older = [(table.generation_folder(first).path,) for first in table.generations() if first < load.generation]
     folders = small_frame(table.spark, older, _FOLDER_COLUMNS)
     if not load.hidden:
         return folders
-    hidden = stored_files(table, load).where(f"NOT ({load.is_live})")
-    return folders.union(hidden.select(f"{FILE}.folder").distinct())
+    # A load that is hidden whole goes with its marker, so that a long stream does not leave a folder per micro-batch.
+    files = stored_files(table, load).select(LOAD_COLUMN, f"{FILE}.folder", F.expr(load.is_live).alias("is_live"))
+    files = files.distinct().withColumn("stays", F.bool_or("is_live").over(Window.partitionBy(LOAD_COLUMN)))
+    whole_load = F.regexp_extract("folder", rf"(?s).*/{LOAD_COLUMN}=\d+", 0)
+    folder = F.when(F.col("stays"), F.col("folder")).otherwise(whole_load)
+    return folders.union(files.where(~F.col("is_live")).select(folder).distinct())
 
 
 def expire(table: BronzeTable, retention: Retention, now: datetime | None = None) -> Cleanup:

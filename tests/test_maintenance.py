@@ -122,6 +122,16 @@ def test_compaction_joins_small_files_and_keeps_duplicates(fragmented):
     assert compact(fragmented) == 0
 
 
+def test_repeated_compaction_and_expiry_leave_neither_folders_nor_conditions_behind(table, frame):
+    for cycle in range(3):
+        for _ in range(2):
+            table.write(frame([(cycle, "a")], COLUMNS))
+        compact(table)
+        expire(table, Retention(hours=1), datetime.max)
+        assert (table.history().count(), len(table.current().hidden)) == (1, 1)
+    assert_rows(BronzeTable(table.spark, table.location.path).read(), [(cycle, "a") for cycle in range(3)] * 2)
+
+
 def test_a_large_partition_is_compacted_to_the_target_size_once(spark, tmp_path):
     table = BronzeTable(spark, f"{tmp_path}/é 100%", partition_by=["path"], rebalance=False)
     columns = ["'a/b c' AS path", "hash(id) AS noise", *(f"md5(string(hash(id, {n}) % 3)) AS t{n}" for n in range(6))]
