@@ -6,12 +6,16 @@ encoding, and every later step passes the null on. No message is ever seen by Py
 """
 
 import itertools
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
 from landfall.functions.columns import quoted, sql_text
 
+STATE = "_state"
+
 _SQL_TYPES = {
     "boolean": "boolean",
     "int": "int",
@@ -42,6 +46,7 @@ _PROMOTIONS = {
 }
 # The bytes and the fraction bits of IEEE 754 numbers.
 _FLOAT_LAYOUTS = {"float": (4, 23), "double": (8, 52)}
+_STEP_NAME = re.compile(r"_avro_\d+")
 _BROKEN = "CAST(NULL AS int)"
 
 
@@ -58,10 +63,15 @@ class AvroType:
 
 
 class Read(NamedTuple):
-    """SQL for a value, and for the position after it."""
+    """SQL for a value, for the position after it, and for whether all its parts fit their types."""
 
     value: str
     end: str
+    is_sound: str = "true"
+
+    @property
+    def end_if_sound(self) -> str:
+        return f"IF({self.is_sound}, {self.end}, NULL)"
 
 
 def parse_type(spec: Any, known: dict[str, AvroType]) -> AvroType:
@@ -97,9 +107,10 @@ class Steps:
     """The steps that read values from the binary column ``body``, in which positions count from 1."""
 
     def __init__(self, body: str, numbers: Iterator[int] | None = None):
-        self.body = body
+        """With ``numbers``, these steps lie inside others, which have named the body already."""
         self.bound: list[tuple[str, str]] = []
         self._numbers = numbers or itertools.count()
+        self.body = body if numbers else self.bind(body)
 
     def bind(self, expression: str) -> str:
         """Add a step, and return the name by which later ones use its value."""
@@ -116,9 +127,32 @@ class Steps:
             return self._read_record(writer, reader, at)
         if writer.kind in ("array", "map"):
             return self._read_blocks(writer, reader, at)
-        raw, end = self._read_scalar(writer, reader, at)
+        raw, end, _ = self._read_scalar(writer, reader, at)
         value = self.bind(_converted(raw, reader))
-        return Read(value, self.bind(f"IF({value} IS NULL, NULL, {end})"))
+        return Read(value, self.bind(end), f"{value} IS NOT NULL")
+
+    def projections(self, result: str) -> list[str]:
+        """Expressions for successive projections, each giving a struct named ``STATE``. The last gives ``result``.
+
+        Independent steps share a projection, and a value is carried only as far as it is needed. With a single column
+        between them, Spark compiles each projection into a method of its own, small enough for the JVM to optimise.
+        """
+        depths, last_uses, levels = {}, {}, defaultdict(dict)
+        for name, expression in self.bound:
+            used = _STEP_NAME.findall(expression)
+            depths[name] = max((depths.get(other, -1) for other in used), default=-1) + 1
+            last_uses |= {other: max(last_uses.get(other, 0), depths[name]) for other in used}
+            levels[depths[name]][name] = expression
+        last_uses |= dict.fromkeys(_STEP_NAME.findall(result), len(levels))
+
+        def from_state(expression: str) -> str:
+            return _STEP_NAME.sub(lambda name: f"{STATE}.{name[0]}" if name[0] in depths else name[0], expression)
+
+        def state(depth: int) -> str:
+            carried = {name: name for name in depths if depths[name] < depth < last_uses.get(name, 0)}
+            return _struct(**{name: from_state(value) for name, value in (carried | levels[depth]).items()})
+
+        return [*map(state, range(len(levels))), from_state(result)]
 
     def _new_name(self) -> str:
         return f"_avro_{next(self._numbers)}"
@@ -130,16 +164,24 @@ class Steps:
 
     def _read_long(self, at: str) -> Read:
         """Seven bits to a byte, lowest first, up to a byte without its high bit; then zigzag coding."""
-        digits = self.bind(f"regexp_extract(hex(substr({self.body}, {at}, 10)), '^(?:[89A-F].)*+[0-7].', 0)")
-        halves = [self.bind(f"bigint(conv(substr(rpad({digits}, 20, '0'), {start}, 10), 16, 10))") for start in (1, 11)]
-        groups = (f"shiftleft(shiftright({halves[n // 5]}, {32 - 8 * (n % 5)}) & 127, {7 * n})" for n in range(10))
+        lasts = (f"WHEN substr({self.body}, {at} + {n}, 1) < X'80' THEN {n + 1}" for n in range(10))
+        size = self.bind(f"CASE WHEN {at} IS NULL THEN NULL {' '.join(lasts)} END")
+
+        def word(offset: int) -> str:
+            """Up to eight of the bytes as one number, with the first of them highest."""
+            count = f"least({size} - {offset}, 8)"
+            number = f"bigint(conv(hex(substr({self.body}, {at} + {offset}, {count})), 16, -10))"
+            return self.bind(f"IF({size} > {offset}, shiftleft({number}, 64 - 8 * {count}), 0)")
+
+        words = word(0), word(8)
+        groups = (f"shiftleft(shiftright({words[n // 8]}, {56 - 8 * (n % 8)}) & 127, {7 * n})" for n in range(10))
         zigzag = self.bind(" | ".join(groups))
-        end = f"IF({digits} = '', NULL, {at} + shiftright(length({digits}), 1))"
+        end = f"IF({at} + {size} - 1 <= length({self.body}), {at} + {size}, NULL)"
         return Read(f"(shiftrightunsigned({zigzag}, 1) ^ -({zigzag} & 1))", end)
 
     def _read_float(self, kind: str, at: str) -> Read:
         size, fraction_bits = _FLOAT_LAYOUTS[kind]
-        raw, end = self._read_bytes(size, at)
+        raw, end, _ = self._read_bytes(size, at)
         digits = self.bind(f"hex({raw})")
         big_endian = " || ".join(f"substr({digits}, {2 * place + 1}, 2)" for place in reversed(range(size)))
         bits = self.bind(f"bigint(conv({big_endian}, 16, -10))")
@@ -163,7 +205,7 @@ class Steps:
         if writer.kind == "boolean":
             value = f"CASE substr({self.body}, {at}, 1) WHEN X'00' THEN false WHEN X'01' THEN true END"
             return Read(value, f"{at} + 1")
-        number, end = self._read_long(at)
+        number, end, _ = self._read_long(at)
         if writer.kind == "enum":
             known, default = reader.spec["symbols"], reader.spec.get("default")
             symbols = (name if name in known else default for name in writer.spec["symbols"])
@@ -173,23 +215,27 @@ class Steps:
         return Read(f"try_cast({number} AS {_SQL_TYPES[writer.kind]})", end)
 
     def _read_union(self, writer: AvroType, reader: AvroType, at: str) -> Read:
-        branch, after = map(self.bind, self._read_long(at))
-        has_value = f"{branch} = {writer.branches.index(True)}"
-        value, end = self.read(replace(writer, branches=()), reader, self.bind(f"IF({has_value}, {after}, NULL)"))
+        def takes_branch(with_value: bool) -> str:
+            return f"substr({self.body}, {at}, 1) = X'{2 * writer.branches.index(with_value):02x}'"
+
+        start = self.bind(f"IF({takes_branch(True)}, {at} + 1, NULL)")
+        value, end, is_sound = self.read(replace(writer, branches=()), reader, start)
         if False in writer.branches and False in reader.branches:
-            end = self.bind(f"IF({branch} = {writer.branches.index(False)}, {after}, {end})")
-        return Read(f"IF({has_value}, {value}, NULL)", end)
+            end = self.bind(f"IF({takes_branch(False)}, {at} + 1, {end})")
+        return Read(f"IF({start} IS NULL, NULL, {value})", end, f"({start} IS NULL OR {is_sound})")
 
     def _read_record(self, writer: AvroType, reader: AvroType, at: str) -> Read:
         members = reader.spec["fields"]
         names = {alias: member["name"] for member in members for alias in member.get("aliases", ())}
         values = {m["name"]: _literal(m["default"], reader.children[m["name"]]) for m in members if "default" in m}
+        checks = ["true"]
         for written_name, written in writer.children.items():
             name = written_name if written_name in reader.children else names.get(written_name)
-            values[name], at = self.read(written, reader.children.get(name, written), at)
+            values[name], at, is_sound = self.read(written, reader.children.get(name, written), at)
+            checks.append(is_sound)
         if any(name not in values for name in reader.children):
             return Read(f"CAST(NULL AS {reader.sql_type})", _BROKEN)
-        return Read(_struct(**{name: values[name] for name in reader.children}), at)
+        return Read(_struct(**{name: values[name] for name in reader.children}), at, " AND ".join(checks))
 
     def _read_blocks(self, writer: AvroType, reader: AvroType, at: str) -> Read:
         """Counted blocks of items, up to an empty one. Each turn reads a count or an item, and so at least a byte."""
@@ -197,18 +243,20 @@ class Steps:
         head, entry = Steps(self.body, self._numbers), Steps(self.body, self._numbers)
 
         # A negative count is followed by the block's size in bytes.
-        count, after = map(head.bind, head._read_long(f"{state}.pos"))
+        count, after = map(head.bind, head._read_long(f"{state}.pos")[:2])
         start = f"IF({count} < 0, {head._read_long(after).end}, {after})"
         left = f"IF({count} < 0, try_subtract(0L, {count}), {count})"
         after_head = _struct(pos=start, todo=left, items=f"{state}.items", done=f"{count} = 0")
 
         if writer.kind == "map":
-            key, after_key = entry.read(*[parse_type("string", {})] * 2, f"{state}.pos")
-            value, end = entry.read(writer.children["item"], reader.children["item"], after_key)
-            item, item_type = _struct(key=key, value=value), f"struct<key: string, value: {item_type}>"
+            key = entry.read(*[parse_type("string", {})] * 2, f"{state}.pos")
+            read = entry.read(writer.children["item"], reader.children["item"], entry.bind(key.end_if_sound))
+            item, item_type = _struct(key=key.value, value=read.value), f"struct<key: string, value: {item_type}>"
         else:
-            item, end = entry.read(writer.children["item"], reader.children["item"], f"{state}.pos")
-        after_item = _struct(pos=end, todo=f"{state}.todo - 1", items=f"{state}.items || array({item})", done="false")
+            read = entry.read(writer.children["item"], reader.children["item"], f"{state}.pos")
+            item = read.value
+        items = f"{state}.items || array({item})"
+        after_item = _struct(pos=read.end_if_sound, todo=f"{state}.todo - 1", items=items, done="false")
 
         first = _struct(pos=at, todo="0L", items=f"CAST(array() AS array<{item_type}>)", done="false")
         last = self.bind(
@@ -223,9 +271,12 @@ class Steps:
         return Read(items, self.bind(f"IF({last}.done, {last}.pos, NULL)"))
 
     def _inlined(self, result: str) -> str:
-        """The steps as one expression, for the inside of a lambda, where there are no columns to hold them."""
+        """The steps as one expression, for the inside of a lambda, where there are no columns to hold them.
+
+        Folding an empty list hands the starting value straight to the finishing function, which gives it a name.
+        """
         for name, expression in reversed(self.bound):
-            result = f"transform(array({expression}), {name} -> {result})[0]"
+            result = f"aggregate(array(), {expression}, (value, unused) -> value, {name} -> {result})"
         return result
 
 

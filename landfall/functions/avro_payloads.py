@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro
 
-from landfall.functions.avro_expressions import Steps, parse_type
-from landfall.functions.columns import all_named, first_label_that_holds, named
+from landfall.functions.avro_expressions import STATE, Steps, parse_type
+from landfall.functions.columns import first_label_that_holds, named
 from landfall.functions.json_payloads import PAYLOAD
 from landfall.session import has_class
 
@@ -56,27 +56,27 @@ def _with_payload(records: DataFrame, body: Column, writer_no: Column, writers:
     if required and has_class(records.sparkSession, _CONNECTOR_CLASS):
         options = {"mode": "PERMISSIVE", "avroSchema": reader}
         readings = (F.when(writer_no == number, from_avro(body, text, options)) for number, text in enumerate(writers))
-        record = F.coalesce(*readings)
-        prepared, sound = records, F.filter(F.array(record), lambda fields: fields[required[0]].isNotNull())
+        sound = F.filter(F.array(F.coalesce(*readings)), lambda fields: fields[required[0]].isNotNull())
+        decoded = records.select(F.struct("*").alias("row"), sound.alias("sound"))
     else:
-        bodies = records.withColumns({"_body": body, "_writer_no": writer_no})
-        prepared, record = _by_expressions(bodies, writers, reader)
-        sound = F.array(record)
+        inputs = records.select(F.struct("*").alias("row"), body.alias("body"), writer_no.alias("writer_no"))
+        decoded = _by_expressions(inputs, writers, reader)
     # Unlike a projection, a generator keeps later filters from being pushed down as further copies of the decoding.
-    return prepared.select(*all_named(records.columns), F.explode_outer(sound).alias(PAYLOAD))
+    return decoded.select("row.*", F.explode_outer("sound").alias(PAYLOAD))
 
 
 def _may_be_null(spec: object) -> bool:
     return any(branch in ("null", {"type": "null"}) for branch in (spec if isinstance(spec, list) else [spec]))
 
 
-def _by_expressions(records: DataFrame, writers: list[str], reader: str) -> tuple[DataFrame, Column]:
-    """The records with a column for each step of decoding, and the record that those give."""
-    steps, reader_type, readings = Steps("_body"), parse_type(json.loads(reader), {}), []
+def _by_expressions(inputs: DataFrame, writers: list[str], reader: str) -> DataFrame:
+    """Each ``row`` with ``sound``, a list of the record that its ``body`` holds, or of null."""
+    steps, reader_type, readings = Steps("body"), parse_type(json.loads(reader), {}), []
     for number, text in enumerate(writers):
-        start = steps.bind(f"IF(_writer_no = {number}, 1, NULL)")
-        value, end = steps.read(parse_type(json.loads(text), {}), reader_type, start)
-        readings.append(F.expr(f"IF(_body IS NULL OR {end} IS NULL, NULL, {value})"))
-    for name, expression in steps.bound:
-        records = records.selectExpr("*", f"{expression} AS {name}")
-    return records, F.coalesce(*readings)
+        start = steps.bind(f"IF(writer_no = {number} AND body IS NOT NULL, 1, NULL)")
+        read = steps.read(parse_type(json.loads(text), {}), reader_type, start)
+        readings.append(f"IF({read.end_if_sound} IS NULL, NULL, {read.value})")
+    result = f"struct({steps.bind('row')} AS row, array(coalesce({', '.join(readings)})) AS sound)"
+    for projection in steps.projections(result):
+        inputs = inputs.selectExpr(f"{projection} AS {STATE}")
+    return inputs.select(f"{STATE}.*")
