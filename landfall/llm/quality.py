@@ -28,6 +28,8 @@ _WORD_SLOTS = 1 << 12
 _METADATA_SLOTS = 1 << 10
 _STATISTICS = 12
 _BINS = 16
+# A small sample is gone through more often, until it has given so many updates.
+_LEAST_UPDATES = 5000
 _FEATURES = _WORD_SLOTS + _METADATA_SLOTS + _STATISTICS * (_BINS + 1)
 _BYTE_KINDS = np.array(
     [
@@ -184,8 +186,9 @@ def _fit(
     model = QualityModel(metadata, np.array([math.log(prior / (1 - prior))]), np.zeros(_FEATURES, np.float32), factors)
     parameters = (model.bias, model.weights, model.factors)
     histories = [np.ones_like(values) for values in parameters]
+    passes = max(epochs, _LEAST_UPDATES // max(len(examples), 1))
 
-    for number in np.concatenate([random.permutation(len(examples)) for _ in range(epochs)]):
+    for number in np.concatenate([random.permutation(len(examples)) for _ in range(passes)]):
         slots, values = examples[number].slots.astype(np.intp), examples[number].values.astype(np.float32)
         error = np.float32(model.probability(Features(slots, values)) - labels[number])
         own = model.factors[slots]
