@@ -2,7 +2,7 @@
 
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
-    SELECT true AS is_item, NULL AS number, item_id AS id, text FROM benchmark
+    SELECT true AS is_item, row_number() OVER () AS number, item_id AS id, text FROM benchmark
     UNION ALL
     SELECT false, row_number() OVER (), doc_id, text FROM documents
 ), split AS MATERIALIZED (
@@ -10,16 +10,16 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
+), ahead AS MATERIALIZED (
+    SELECT *, list(word) OVER (PARTITION BY is_item, number ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) run
+    FROM (SELECT is_item, number, id, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS first
+          FROM split)
 ), windows AS (
-    SELECT id AS item_id, least(len(words), 10) AS width,
-           unnest(list_transform(range(1, greatest(len(words) - 9, 1) + 1),
-                                 lambda first: array_to_string(words[first:first + 9], ' '))) AS phrase
-    FROM split WHERE is_item AND len(words) > 0
+    SELECT id AS item_id, len(run) AS width, array_to_string(run, ' ') AS phrase
+    FROM ahead WHERE is_item AND len(run) = least(size, 10)
 ), passages AS (
-    SELECT number, width, unnest(range(1, len(words) - width + 2)) AS first,
-           unnest(list_transform(range(1, len(words) - width + 2),
-                                 lambda start: array_to_string(words[start:start + width - 1], ' '))) AS phrase
-    FROM split, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
+    SELECT number, width, first, array_to_string(run[1:width], ' ') AS phrase
+    FROM ahead, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
 ), hits AS (
     SELECT number, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
     FROM (SELECT number, item_id, unnest(range(first, first + width)) AS word
