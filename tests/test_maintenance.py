@@ -80,7 +80,7 @@ def test_what_earlier_processes_wrote_is_reported_but_not_removed(table, frame,
     monkeypatch.setattr(storage, "_own_folders", set())
     cleanup = expire(table, Retention(versions=1))
     assert data_files(tmp_path) == files
-    replaced = f"{table.location.path}/generation-00000000/_load=00000000/part=a"
+    replaced = f"{table.location.path}/generation-00000000/_load=00000000/_kind=append/part=a"
     assert cleanup.pending == [replaced] and cleanup.pending_bytes > 0
     assert deletable_folders(table, Retention(versions=1)) == [replaced, f"{table.location.path}/{crashed.staged_in}"]
 
