@@ -150,7 +150,9 @@ class Steps:
 
         def state(depth: int) -> str:
             carried = {name: name for name in depths if depths[name] < depth < last_uses.get(name, 0)}
-            return _struct(**{name: from_state(value) for name, value in (carried | levels[depth]).items()})
+            values = {name: from_state(value) for name, value in (carried | levels[depth]).items()}
+            # Spark counts this field as non-deterministic, and so spends no time on trying to merge the projections.
+            return _struct(**values, barrier="spark_partition_id()")
 
         return [*map(state, range(len(levels))), from_state(result)]
 

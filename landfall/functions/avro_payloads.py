@@ -14,6 +14,7 @@ from landfall.functions.json_payloads import PAYLOAD
 from landfall.session import has_class
 
 _HEADER_BYTES = 5
+_PROJECTIONS_PER_RUN = 8
 _CONNECTOR_CLASS = "org.apache.spark.sql.avro.AvroDataToCatalyst"
 
 
@@ -77,6 +78,9 @@ def _by_expressions(inputs: DataFrame, writers: list[str], reader: str) -> DataF
         read = steps.read(parse_type(json.loads(text), {}), reader_type, start)
         readings.append(f"IF({read.end_if_sound} IS NULL, NULL, {read.value})")
     result = f"struct({steps.bind('row')} AS row, array(coalesce({', '.join(readings)})) AS sound)"
-    for projection in steps.projections(result):
+    for number, projection in enumerate(steps.projections(result), start=1):
         inputs = inputs.selectExpr(f"{projection} AS {STATE}")
+        # Planning takes quadratic time in the length of an unbroken run of projections.
+        if number % _PROJECTIONS_PER_RUN == 0:
+            inputs = inputs.select(F.explode_outer(F.array(STATE)).alias(STATE))
     return inputs.select(f"{STATE}.*")
