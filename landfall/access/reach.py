@@ -76,8 +76,8 @@ def nested_object_access(entries: DataFrame, directory: Directory) -> DataFrame:
     ring_of = materialize(rings(edges))
     holders, targets = (materialize(merge_rings(rows, "via", ring_of).distinct()) for rows in (holders, targets))
     between_rings = merge_rings(merge_rings(edges, "src", ring_of), "dst", ring_of)
-    granted_above = shortest_paths(between_rings, targets.withColumnRenamed("via", "src"))
-    inherited = spread_join(holders, granted_above.withColumnRenamed("dst", "via"), ["via"]).select("src", "holder")
+    granted_above = shortest_paths(between_rings, targets.withColumnRenamed("via", "src")).toDF("src", "via", "hops")
+    inherited = spread_join(holders, granted_above, ["via"], may_broadcast=False).select("src", "holder")
     anyhow = count_reached(materialize(holders.union(inherited).distinct()), targets)
 
     return (

@@ -2,8 +2,13 @@
 
 Every iteration is written to the workspace, which cuts the lineage, lets a lost executor cost at most one iteration,
 and yields the figures that decide when to stop.
+
+Paths and rings are found with shuffle joins only. Spark judges a written iteration by its compressed size, and would
+otherwise collect the whole graph on the driver, to broadcast it, once per iteration.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +16,7 @@ from landfall.operators.joins import PAIRS_PER_TASK, skew_join, spread_join, wit
 from landfall.workspace import LoopState, measure
 
 _HOPS_PER_ITERATION = 3
+_shuffle_join = partial(skew_join, may_broadcast=False)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,20 +49,21 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     steps, sizes = measure(edges.select(F.col("src").alias("via"), "dst").distinct(), edges=F.count("*"))
     most_successors = steps.groupBy("via").count().agg(F.max("count")).first()[0] if sizes["edges"] else 0
-    first = with_key_in(steps.toDF("src", "dst"), sources, ["src"]).withColumn("hops", F.lit(1))
+    first = with_key_in(steps.toDF("src", "dst"), sources, ["src"], may_broadcast=False).withColumn("hops", F.lit(1))
     known, counts = measure(first, frontier=F.count("*"))
     frontier, hops = known, 1
     while most_paths := counts["frontier"]:
         found = known.limit(0)
         for _ in range(_HOPS_PER_ITERATION):
             most_paths, hops = most_paths * most_successors, hops + 1
-            join = spread_join if most_paths > PAIRS_PER_TASK else DataFrame.join
-            longer = join(frontier.select("src", F.col("dst").alias("via")), steps, ["via"])
+            join = spread_join if most_paths > PAIRS_PER_TASK else skew_join
+            longer = join(frontier.select("src", F.col("dst").alias("via")), steps, ["via"], may_broadcast=False)
             frontier = longer.select("src", "dst").distinct().withColumn("hops", F.lit(hops))
             found = found.union(frontier)
             if most_paths * most_successors > PAIRS_PER_TASK:
                 break
-        new = found.groupBy("src", "dst").agg(F.min("hops").alias("hops")).join(known, ["src", "dst"], "left_anti")
+        shortest = found.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        new = shortest.join(known.hint("merge"), ["src", "dst"], "left_anti")
         new, counts = measure(new, frontier=F.count_if(F.col("hops") == hops))
         frontier, known = new.where(F.col("hops") == hops), known.union(new)
     return known
@@ -86,12 +93,12 @@ def rings(edges: DataFrame) -> DataFrame:
         settled = labels.where((ahead == behind) & (ahead != F.col("node")))
         found = found.union(settled.select(F.explode(F.array("node", ahead)), ahead))
         unsettled = labels.where(ahead != behind)
-        alike = skew_join(open_edges, unsettled.withColumnRenamed("node", "src"), ["src"])
-        alike = skew_join(alike, unsettled.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"])
+        alike = _shuffle_join(open_edges, unsettled.withColumnRenamed("node", "src"), ["src"])
+        alike = _shuffle_join(alike, unsettled.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"])
         open_edges, counts = state.save(alike.select(src, dst), edges=F.count("*"))
 
     members = found.groupBy("node").agg(F.coalesce(F.max("label"), "node").alias("label"))
-    return skew_join(members, members.groupBy("label").agg(F.min("node").alias("ring")), ["label"]).drop("label")
+    return _shuffle_join(members, members.groupBy("label").agg(F.min("node").alias("ring")), ["label"]).drop("label")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
@@ -119,7 +126,7 @@ def _first_reached(edges: DataFrame) -> DataFrame:
         labels = labels.drop("before")
         # Besides its neighbours, a node asks the node that its label names, which lets labels leap along long paths.
         asked = steps.union(labels).withColumnRenamed("label", "asked")
-        answers = skew_join(asked, labels.withColumnRenamed("node", "asked"), ["forward", "asked"]).drop("asked")
+        answers = _shuffle_join(asked, labels.withColumnRenamed("node", "asked"), ["forward", "asked"]).drop("asked")
         offers = labels.withColumn("before", label).unionByName(answers, allowMissingColumns=True)
         best = offers.groupBy("forward", "node").agg(first_label.alias("label"), F.max("before").alias("before"))
         labels, counts = state.save(best, changed=F.count_if(label != F.col("before")))

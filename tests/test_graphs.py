@@ -6,9 +6,10 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from landfall import workspace
 from landfall.operators.graphs import connected_components, rings, shortest_paths
 from landfall.operators.similarity import similar_sets
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 
 CHAIN = random.Random(1).sample(range(100, 120), 20)
 # A long chain in shuffled order, two rings with a bridge between them, a hub, a repeated edge and a node in itself.
@@ -60,6 +61,20 @@ def test_rings(edges):
     assert_rows(rings(edges), smallest_mutual_neighbours(EDGES))
 
 
+@pytest.mark.parametrize("search", [rings, lambda edges: shortest_paths(edges, edges)], ids=["rings", "paths"])
+def test_no_iteration_collects_the_graph_to_broadcast_it(frame, monkeypatch, search):
+    plans, write = [], workspace._write
+
+    def write_and_keep_plan(rows, *arguments):
+        plans.append(executed_plan(rows))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(workspace, "_write", write_and_keep_plan)
+    plans.append(executed_plan(search(frame(pairwise([1, 2, 1, 3, 4, 3, 5]), "src int, dst int"))))
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)], ids=str)
 def test_similar_sets_are_exactly_those_that_comparing_all_pairs_finds(frame, threshold):
     draw = random.Random(5)

@@ -51,6 +51,14 @@ def test_a_spread_join_gives_every_pair_once_and_shares_out_every_hot_key(frame)
         assert largest_share(hot_pairs, "task") < share
 
 
+@pytest.mark.parametrize("pairs_per_task", [10**6, 100])
+def test_a_spread_join_can_do_without_broadcasting_its_sides(frame, pairs_per_task):
+    left, right = frame(skewed_rows(1, 60), "key int, a int"), frame(skewed_rows(2, 30), "key int, b int")
+    spread = spread_join(left, right, ["key"], pairs_per_task, may_broadcast=False)
+    assert_rows(spread, left.join(right, "key").collect())
+    assert "SortMergeJoin [key" in executed_plan(spread)
+
+
 @pytest.mark.parametrize("pairs_per_task", [10**6, 600, 50])
 def test_reached_targets_are_counted_exactly(frame, pairs_per_task):
     holders, targets = ([row for row in skewed_rows(seed, 80) if row[0] is not None] for seed in (1, 2))
