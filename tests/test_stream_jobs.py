@@ -11,8 +11,9 @@ from landfall.errors import SchemaMismatchError, SourceError
 from landfall.plans.job_files import parse_job
 from landfall.plans.stream import StreamRun, replay_dead_letters, run_stream
 from landfall.session import session_settings
-from landfall.sources.messages import RECORD_SCHEMA, from_kafka_columns
+from landfall.sources.messages import RECORD_SCHEMA, Archive, Subscription, from_kafka_columns
 from landfall.storage import Location
+from landfall.streaming.running import Streaming
 from landfall.tables.bronze import BronzeTable
 from landfall.tables.catalog import CHANGE_FEED_PROPERTY, CatalogEntry
 from landfall.tables.formats import FILE_FORMATS
@@ -113,6 +114,32 @@ def test_an_interrupted_replay_lands_each_dead_letter_once(spark, deliver, targe
     assert_rows(BronzeTable(spark, strict.dead_letters.path).read().select("msg_offset"), [(2,)])
 
 
+def test_a_larger_micro_batch_is_spread_over_more_tasks_not_larger_ones(spark, deliver, tmp_path):
+    source = Subscription(archive=Archive(path=f"{tmp_path}/archive", spread=True), topics=["clicks"])
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+
+    def task_sizes(name):
+        sizes, stream = [], Streaming(checkpoint=f"{tmp_path}/{name}", until_drained=True)
+        tasks = source.read(spark, stream.checkpoint).select(F.spark_partition_id().alias("task"), "*")
+        with session_settings(spark, small_tasks):
+            stream.run(tasks, lambda batch, _: sizes.extend(n for _, n in batch.groupBy("task").count().collect()))
+        return sizes
+
+    deliver(*map(message, range(2000)))
+    small = task_sizes("small")
+    for partition in range(1, 6):
+        deliver(*(message(offset, partition=partition) for offset in range(2000)))
+    large = task_sizes("large")
+
+    assert (sum(small), sum(large)) == (2000, 12_000)
+    assert len(small) == spark.sparkContext.defaultParallelism
+    assert max(large) < 2 * max(small)
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(spark, deliver, target, make_job, tmp_path):
     deliver(message(1))
     for checkpoint in ("first", "second"):
