@@ -114,6 +114,23 @@ def test_an_interrupted_replay_lands_each_dead_letter_once(spark, deliver, targe
     assert_rows(BronzeTable(spark, strict.dead_letters.path).read().select("msg_offset"), [(2,)])
 
 
+def test_a_held_batch_keeps_the_raw_bytes_of_dead_letters_only(spark, deliver, target, make_job, tmp_path):
+    class WatchedRun(StreamRun):
+        def write_batch(self, batch, step):
+            held.extend(batch.select("msg_offset", "msg_key", "msg_value").collect())
+            super().write_batch(batch, step)
+
+    payload = {"format": "json", "schema": "id BIGINT", "keep": ["msg_key", "msg_value"]}
+    job, held = make_job(payload=payload, dead_letters={"path": f"{tmp_path}/dead"}), []
+    deliver((1, "clicks", 0, b"a", b'{"id":1}', NOON, 0), (2, "clicks", 0, b"b", b"junk", NOON, 0))
+    run = WatchedRun(spark, job)
+    run.finish(run.start())
+
+    assert sorted(held) == [(1, None, None), (2, b"b", b"junk")]
+    assert_rows(target.read(), [(b"a", b'{"id":1}', 1)])
+    assert_rows(run.dead_letters.read().select("msg_key", "msg_value", "reason"), [(b"b", b"junk", "malformed")])
+
+
 def test_a_larger_micro_batch_is_spread_over_more_tasks_not_larger_ones(spark, deliver, tmp_path):
     source = Subscription(archive=Archive(path=f"{tmp_path}/archive", spread=True), topics=["clicks"])
     small_tasks = {
