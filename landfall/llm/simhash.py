Keep the SimHash shuffle in proportion to the corpus

Symptom: simhash_groups shuffled 8 times as much for 5 times the documents, and the pipeline's near-duplicate stage runs the same search.
Evidence: Shuffle was 214 MB on 0.10 GB and 1,711 MB on 0.51 GB, 1,660 MB of it variants. Each of a fingerprint's 2,081 variants went to a bucket of its own hash, so more buckets meant more copies that no longer compressed.
Fix: Choose a variant's bucket by the XOR of its 16-bit pieces. A fingerprint then travels 137 times as a plain long, and each bucket spells out and matches the same variants as before. Past two million fingerprints the pieces widen, so buckets keep their size.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 577 -> 417 s, shuffle 2.87 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 4394 -> 2720 s, shuffle 58.78 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.33 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 169 -> 138 MB; with hot keys, at 0.6 GB of input CPU 476 -> 415 s, shuffle 2.10 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 138 -> 136 MB.

@@ -3,6 +3,10 @@
 Two fingerprints that differ in at most ``d`` bits both lie within ``ceil(d / 2)`` bits of some third value. So each
 distinct fingerprint emits all variants in that ball, the variants are shuffled, and equal variants reveal the links.
 
+Variants are dealt to buckets by their *fold*, the XOR of their 16-bit pieces. Flipping a bit of a value flips one bit
+of its fold, so a fingerprint's 2,081 variants have only 137 folds, however many buckets there are. The variants with
+one fold travel as one copy of the fingerprint, and are spelled out in their bucket.
+
 No variant can be hot: copies are reduced to one fingerprint beforehand, and only as many fingerprints can share a
 variant as a ball has members. Those are linked to one of them, not to each other, which connects the same components.
 """
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
 from landfall.llm.rows import store, utf8_of
-from landfall.llm.tasks import Batches, map_batches, packed, with_computed
+from landfall.llm.tasks import Batches, map_batches, with_computed
 from landfall.operators.graphs import connected_components
 from landfall.operators.joins import skew_join
 
@@ -32,8 +36,10 @@ _BITS = 64
 _SEED = 42
 _VARIANTS_AT_ONCE = 2_000_000
 _SHINGLES_AT_ONCE = 1 << 16
-# An odd multiplier permutes 64-bit values and scatters close ones: 2**64 divided by the golden ratio.
-_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+# Narrower folds would gather the variants of a crowd of near copies in a few buckets.
+_LEAST_FOLD_BITS = 16
+# Buckets fill evenly only if each gets many folds. So past two million fingerprints, folds gain a bit per doubling.
+_FOLDS_PER_BUCKET = 32
 
 
 def with_fingerprints(documents: DataFrame, text_column: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -57,14 +63,14 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
     distinct, size = store(fingerprints.select("fingerprint").dropna().distinct(), count=F.count("*"))
     variants_per_pass = size["count"] * len(_ball(max_distance)) / passes
     buckets = max(1, math.ceil(variants_per_pass / _VARIANTS_AT_ONCE))
-    # Each fingerprint turns into thousands of variants, so the tasks are sized by those and not by the input.
-    spread = distinct.repartition(buckets, "fingerprint")
+    fold_bits = max(_LEAST_FOLD_BITS, math.ceil(math.log2(passes * buckets * _FOLDS_PER_BUCKET)))
+    variants = _emit_variants(distinct, max_distance, fold_bits, buckets)
+    link = partial(_bucket_links, max_distance=max_distance, fold_bits=fold_bits)
+    variant_fold = F.col("fold").bitwiseXOR(F.col("flip"))
 
     def links_of(number: int) -> DataFrame:
-        emit = partial(_emit_variants, max_distance=max_distance, buckets=buckets, passes=passes, this_pass=number)
-        variants = map_batches(spread, emit, "bucket long, fingerprints binary, flips binary")
-        by_bucket = variants.repartition(buckets, "bucket").groupBy("bucket")
-        links = by_bucket.applyInArrow(lambda bucket: _colliding(bucket, max_distance), "src long, dst long")
+        share = variants.where(F.pmod(F.xxhash64(variant_fold), passes) == number)
+        links = map_batches(share.repartition(buckets, variant_fold), link, "src long, dst long")
         return store(links.distinct()).rows
 
     return reduce(DataFrame.union, map(links_of, range(passes))).distinct()
@@ -145,41 +151,45 @@ def _ball(max_distance: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64)
 
 
-def _emit_variants(batches: Batches, max_distance: int, buckets: int, passes: int, this_pass: int) -> Batches:
-    """Deal one pass's variants to buckets by their hash. A variant travels as its fingerprint and its mask's number."""
+@cache
+def _ball_by_fold(max_distance: int, fold_bits: int) -> dict[int, np.ndarray]:
+    """The masks of ``_ball``, grouped by what they flip in a fold."""
     masks = _ball(max_distance)
-    step = max(1, _VARIANTS_AT_ONCE // len(masks))
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            prints = batch.column(0).slice(start, step).to_numpy().view(np.uint64)
-            place = (prints[:, None] ^ masks).ravel()
-            place *= _SCATTER
-            place >>= np.uint64(32)
-            place *= np.uint64(passes * buckets)
-            place >>= np.uint64(32)
-            # Unsigned subtraction wraps around, so earlier passes' places end up out of range too.
-            place -= np.uint64(this_pass * buckets)
-            chosen = np.flatnonzero(place < buckets)
-            bucket = place[chosen].astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            owners, flips = np.divmod(chosen[order].astype(np.uint32), np.uint32(len(masks)))
-            sizes = np.bincount(bucket)
-            used = np.flatnonzero(sizes)
-            flips = flips.astype(np.min_scalar_type(len(masks)))
-            columns = [used, packed(prints[owners], sizes[used]), packed(flips, sizes[used])]
-            yield pa.record_batch(columns, names=["bucket", "fingerprints", "flips"])
-
-
-def _colliding(bucket: pa.Table, max_distance: int) -> pa.Table:
+    flips = np.bitwise_xor.reduce([masks >> start for start in range(0, _BITS, fold_bits)]) % (1 << fold_bits)
+    return {flip: masks[flips == flip] for flip in np.unique(flips).tolist()}
+
+
+def _emit_variants(distinct: DataFrame, max_distance: int, fold_bits: int, buckets: int) -> DataFrame:
+    """The ``fingerprints`` of each ``fold``, once per ``flip``. A row stands for their variants with that flip."""
+    flips = list(_ball_by_fold(max_distance, fold_bits))
+    pieces = (F.shiftrightunsigned("fingerprint", start) for start in range(0, _BITS, fold_bits))
+    fold = F.pmod(reduce(lambda one, other: one.bitwiseXOR(other), pieces), 1 << fold_bits)
+    # Each fingerprint is copied for every flip, so the tasks are sized by those copies and not by the input.
+    tasks = math.ceil(buckets * len(flips) / len(_ball(max_distance)))
+    by_fold = distinct.withColumn("fold", fold).repartition(tasks, "fold").groupBy("fold")
+    return by_fold.agg(F.collect_list("fingerprint").alias("fingerprints")).withColumn("flip", F.explode(F.lit(flips)))
+
+
+def _bucket_links(batches: Batches, max_distance: int, fold_bits: int) -> Batches:
+    """Spell out the variants that one bucket's rows stand for, and link the fingerprints that meet on them."""
+    if not (received := list(batches)):
+        return
+    bucket = pa.Table.from_batches(received).combine_chunks().to_batches()[0]
+    prints = bucket["fingerprints"].flatten().to_numpy().view(np.uint64)
+    flips = bucket["flip"].take(bucket["fingerprints"].value_parent_indices()).to_numpy()
+    by_flip = [(prints[flips == flip], masks) for flip, masks in _ball_by_fold(max_distance, fold_bits).items()]
+    owners = np.concatenate([np.repeat(own, len(masks)) for own, masks in by_flip])
+    variants = np.concatenate([(own[:, None] ^ masks).ravel() for own, masks in by_flip])
+    yield from _colliding(owners, variants, max_distance).to_batches()
+
+
+def _colliding(prints: np.ndarray, variants: np.ndarray, max_distance: int) -> pa.Table:
     """Link the fingerprints that share a variant to the one closest to it, and keep the links that are short enough."""
-    masks = _ball(max_distance)
-    prints = np.frombuffer(b"".join(bucket["fingerprints"].to_pylist()), np.uint64)
-    flips = np.frombuffer(b"".join(bucket["flips"].to_pylist()), np.min_scalar_type(len(masks)))
-    variants = prints ^ masks[flips]
     order = np.argsort(variants)
     repeats = np.flatnonzero(np.diff(variants[order]) == 0)
     shared = order[np.union1d(repeats, repeats + 1)]
-    shared = shared[np.lexsort((prints[shared], np.bitwise_count(masks[flips[shared]]), variants[shared]))]
+    flipped_bits = np.bitwise_count(prints[shared] ^ variants[shared])
+    shared = shared[np.lexsort((prints[shared], flipped_bits, variants[shared]))]
     members, variants = prints[shared], variants[shared]
     hubs = members[np.searchsorted(variants, variants)]
     close = (hubs != members) & (np.bitwise_count(hubs ^ members) <= max_distance)

@@ -5,11 +5,12 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from landfall.llm import simhash
 from landfall.llm.corpus import read_corpus_table
 from landfall.llm.queries import simhash_groups
-from landfall.llm.simhash import drop_near_duplicates, fingerprint_links
+from landfall.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm.odd_corpus import read_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_bytes
 
 
 def plain_fingerprint(text):
@@ -60,6 +61,29 @@ def test_links_connect_exactly_the_close_fingerprints(frame, max_distance):
     assert components(prints, links) == close_components(prints, max_distance)
 
 
+def test_the_shuffle_holds_far_less_than_an_entry_per_variant(spark):
+    prints = spark.range(4000).selectExpr("xxhash64(id) AS fingerprint")
+    assert 0 < shuffled_bytes(spark, lambda: fingerprint_links(prints).collect()) < 4000 * 2081
+
+
+def test_widened_folds_give_the_same_links(frame, monkeypatch):
+    draw = random.Random(5)
+    # Among these, flips cancel each other in folds of 16 and of 21 bits.
+    bits = [0, 1, 16, 21, 32, 42, 48, 62, 63]
+    prints = [sum(1 << bit for bit in draw.sample(bits, draw.randrange(9))) - 2**63 for _ in range(40)]
+    fingerprints = frame(zip(prints), "fingerprint long")
+    links = fingerprint_links(fingerprints, passes=1).collect()
+    assert components(prints, links) == close_components(prints, 4)
+    monkeypatch.setattr(simhash, "_FOLDS_PER_BUCKET", 1 << 21)
+    assert_rows(fingerprint_links(fingerprints, passes=1), links)
+
+
+def test_null_and_repeated_rows_are_each_grouped(frame):
+    rows = [(None, None), (3, ""), (2, " "), (1, "one"), (1, "one"), (1, "two"), (None, "two"), (None, "three")]
+    groups = near_duplicate_groups(frame(rows, "doc_id long, text string")).drop("fingerprint")
+    assert_rows(groups, [(None, 2), (3, 2), (2, 2), (1, 1), (1, 1), (1, 1), (None, 1), (None, None)])
+
+
 def test_exactly_one_unchanged_row_of_each_group_stays(spark, odd_corpus):
     documents = read_corpus_table(spark, odd_corpus, "documents")
     kept = drop_near_duplicates(documents)

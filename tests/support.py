@@ -1,12 +1,13 @@
 """Helpers that the tests share."""
 
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.queries.inputs import SCHEMAS
 
@@ -71,3 +72,18 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it finally ran."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """What all the jobs that a function starts write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
