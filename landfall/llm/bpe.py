@@ -4,7 +4,8 @@ Texts are cut into words only where the tokenizer's own pattern always cuts, so
 ids of the whole text. Decoding joins each id to the bytes of its piece.
 
 The frequent words, a bounded number, are joined by broadcast, which also takes every hot key out of the shuffle. The
-rare ones are joined by a shuffle and gathered per document. So the corpus itself is shuffled once, as whole texts.
+rare ones are joined by a shuffle and gathered per document. To meet them, a document is shuffled once: as its words'
+ranks among the frequent ones, which take less room than its text, unless the text is kept and has to travel anyway.
 Frequent words and ids stay in their documents' lists, since a row for each would cost several times all the rest.
 """
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, ShortType, StructType
 from tokenizers import Tokenizer
 
 from landfall.frames import small_frame
@@ -32,6 +33,8 @@ from landfall.workspace import staged
 _WORD = r"(?U)\s*+(?:\p{L}++(?=[\s!-/:-@])|\S++)|\s++"
 _PACKED_ID = np.dtype("<i4")
 _ELEMENTS_AT_ONCE = 500_000
+# What stands in a list of ranks for a word that has none, and for one whose rank is too large for a smallint.
+_RARE, _LARGE = -1, -2
 
 
 class Encoding(NamedTuple):
@@ -124,28 +127,50 @@ def _placed_words(
     row = _other_columns(documents, replaced if keep_text else {*replaced, text_column.lower()})
     keyed = documents.select(document_key(id_column, text_column).alias("key"), row, text_of(text_column).alias("text"))
     with releasing_shuffles(documents), staged(word_table(documents, tokenizer_path, text_column)) as (table, _):
-        frequent = most_frequent(table, frequent_words).select("word", "ids")
-        rare = store(_rare_ids(keyed, table, frequent)).rows
-        shared = documents.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+        frequent = most_frequent(table, frequent_words)
+        rare = store(_rare_ids(keyed, table, frequent)).rows.hint("merge")
+        by_rank = frequent.toArrow().sort_by([("count", "descending")]).select(["word", "ids"])
+        shared = documents.sparkSession.sparkContext.broadcast(by_rank.combine_chunks())
+
+    def with_ranks(batches: Batches) -> Batches:
+        known_words = shared.value["word"].combine_chunks()
+        return (_ranked(batch, known_words) for batch in _bounded(batches, lambda whole: whole["words"]))
 
     def join_ids(batches: Batches) -> Batches:
-        known_words, known_ids = (column.combine_chunks() for column in shared.value.columns)
-        for batch in _bounded(batches, lambda whole: whole["words"]):
+        known_ids = shared.value["ids"].combine_chunks()
+        for batch in with_ranks(batches) if keep_text else _bounded(batches, lambda whole: whole["ranks"]):
             rare_ids = packed(unpacked(batch["ids"], np.dtype("u1")).values.to_numpy(), batch["sizes"].flatten())
+            sources = batch["ranks"].flatten().to_numpy().astype(np.int32)
+            sources[sources == _LARGE] = batch["large_ranks"].flatten().to_numpy()
             # The positions that find no frequent word take the rare words' ids, which come in the same order.
-            sources = pc.index_in(batch["words"].flatten(), known_words).fill_null(-1).to_numpy().copy()
-            sources[sources < 0] = len(known_ids) + np.arange(len(rare_ids))
-            ids = unpacked(concatenated(pa.concat_arrays([known_ids, rare_ids]).take(sources), batch["words"]), id_type)
+            sources[sources == _RARE] = len(known_ids) + np.arange(len(rare_ids))
+            ids = unpacked(concatenated(pa.concat_arrays([known_ids, rare_ids]).take(sources), batch["ranks"]), id_type)
             ids = ids.cast(pa.list_(pa.int32()))
             result = packed(ids.values.to_numpy(), ids.value_lengths()) if as_bytes else ids
             yield pa.record_batch([batch["row"], result], names=["row", "ids"])
 
-    placed = keyed.join(rare.hint("merge"), "key", "left")
-    placed = placed.select("row", _words(F.col("text")).alias("words"), "ids", "sizes")
+    words = _words(F.col("text")).alias("words")
+    if keep_text:
+        placed = keyed.join(rare, "key", "left").select("row", words, "ids", "sizes")
+    else:
+        columns = keyed.select("key", "row").schema.toNullable()
+        columns = columns.add("ranks", ArrayType(ShortType())).add("large_ranks", ArrayType(IntegerType()))
+        ranked = map_batches(keyed.select("key", "row", words), with_ranks, columns)
+        placed = ranked.join(rare, "key", "left").drop("key")
     ids_type = BinaryType() if as_bytes else ArrayType(IntegerType())
     return placed, join_ids, StructType([placed.schema["row"]]).add("ids", ids_type).toNullable()
 
 
+def _ranked(batch: pa.RecordBatch, known_words: pa.Array) -> pa.RecordBatch:
+    """Replace ``words`` by their ``ranks``. The few that overflow a smallint are listed in order in ``large_ranks``."""
+    bounds = np.append(0, np.cumsum(batch["words"].value_lengths()))
+    ranks = pc.index_in(batch["words"].flatten(), known_words).fill_null(_RARE).to_numpy()
+    is_large = ranks > np.iinfo(np.int16).max
+    small = pa.ListArray.from_arrays(bounds, np.where(is_large, _LARGE, ranks).astype(np.int16))
+    large = pa.ListArray.from_arrays(np.searchsorted(np.flatnonzero(is_large), bounds), ranks[is_large])
+    return batch.drop_columns("words").append_column("ranks", small).append_column("large_ranks", large)
+
+
 def _rare_ids(keyed: DataFrame, table: DataFrame, frequent: DataFrame) -> DataFrame:
     """Per document ``key``, the ``ids`` of its rare words by position, end to end, and their ``sizes`` in bytes."""
     words = keyed.select("key", F.posexplode_outer(_words(F.col("text"))).alias("position", "word"))

@@ -9,7 +9,7 @@ from landfall.llm import bpe
 from landfall.llm.corpus import BYTE_LEVEL_TOKENIZER, WORD_LEVEL_TOKENIZER, tokenizer_file
 from landfall.llm.queries import bpe_round_trip
 from tests.llm.odd_corpus import DOCUMENTS, prose, read_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_bytes
 
 # Whatever could make a word's ids depend on its neighbours, including letters that only recent Unicode versions know.
 PIECES = [*" \t\n\r\x0b\x1c\x85\xa0᠎ 　.,'<|>_1²aZé中́📦\U00011f04", "  ", "'s", "'ll", "<|endoftext|>"]
@@ -44,6 +44,32 @@ def test_random_texts_get_the_librarys_ids_through_either_join(frame, path, libr
     assert_rows(encoded, [(*row, library.encode(row[1] or "", add_special_tokens=False).ids) for row in rows])
 
 
+@pytest.mark.parametrize("frequent_words", [0, 40, 400_000])
+def test_null_empty_and_repeated_rows_come_back_without_their_text(frame, path, library, frequent_words):
+    rows = [row[:3] for row in DOCUMENTS] * 2
+    documents = frame(rows, "doc_id int, text string, ranks string")
+    ids = {text: library.encode(text or "", add_special_tokens=False).ids for _, text, _ in rows}
+    decoded = bpe.round_trip(documents, path, keep_text=False, frequent_words=frequent_words)
+    assert_rows(decoded, [(key, other, ids[text], text or "") for key, text, other in rows])
+
+
+def test_words_of_small_large_and_no_rank_keep_their_order(frame, path, library):
+    # 40,000 frequent words, which is more than a smallint counts, and 5,000 rare ones.
+    words = [f" w{number}" for number in [*range(45_000), *range(40_000)]]
+    random.Random(4).shuffle(words)
+    rows = [(start, "".join(words[start : start + 500])) for start in range(0, len(words), 500)]
+    encoded = bpe.encode(frame(rows, "doc_id int, text string"), path, keep_text=False, frequent_words=40_000)
+    assert_rows(encoded, [(key, library.encode(text, add_special_tokens=False).ids) for key, text in rows])
+
+
+def test_encoding_frequent_words_shuffles_less_than_the_texts_would(spark, frame, path):
+    draw, words = random.Random(5), prose(5, 3000).split()
+    rows = [(number, " ".join(draw.choices(words, k=2000)) + f" {number}") for number in range(400)]
+    documents = frame(rows, "doc_id int, text string")
+    texts = shuffled_bytes(spark, documents.repartition("doc_id").collect)
+    assert shuffled_bytes(spark, lambda: bpe.encode(documents, path, keep_text=False).collect()) < 0.75 * texts
+
+
 def test_any_ids_decode_as_in_the_library(frame, path, library):
     draw = random.Random(3)
     lists = [draw.choices([*range(90, 256), 50256, 99999], k=draw.randrange(8)) for _ in range(2000)]
