@@ -1,12 +1,15 @@
 """Incremental and snapshot loads."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.errors import InvalidJobError
-from landfall.functions.columns import named
+from landfall.functions.columns import all_named, named
 from landfall.functions.times import stamp_ingested_at, utc_now
 from landfall.operators.cursor import field_of, mark_text, require_time
 from landfall.plans.destinations import (
@@ -20,9 +23,11 @@ from landfall.plans.destinations import (
     open_destination,
 )
 from landfall.plans.spec import BatchJob
+from landfall.session import session_settings
 from landfall.storage import Location
 from landfall.tables.ledger import RunEntry, RunLedger
 from landfall.tables.loads import Step
+from landfall.tables.schemas import schema_after_load
 from landfall.tables.state import StateTable
 
 
@@ -33,6 +38,25 @@ def run_batch(spark: SparkSession, job: BatchJob, at: datetime | None = None) ->
         return run.finish(run.write())
 
 
+@contextmanager
+def sharing_source(spark: SparkSession, job: BatchJob) -> Iterator[None]:
+    """Inside the block, bronze copies of a job's source, partitioned like its target, share one scan and one shuffle.
+
+    The first copy leaves its rebalanced rows on the executors' disks, where Spark finds them for every equal plan. A
+    job that filters the rows, adds columns or partitions them otherwise reads the source for itself.
+    """
+    rows = job.source.read(spark)
+    rows = rows.to(schema_after_load(None, rows.schema, evolve=True))
+    rows = rows.hint("rebalance", *all_named(job.target.partition_by))
+    # Without this, Spark would neither split a hot partition of the kept rows nor merge small ones.
+    with session_settings(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def open_state(spark: SparkSession, job: BatchJob) -> StateTable | None:
     """The table that holds a job's mark, unless the job takes its mark from bronze."""
     return StateTable(spark, job.state_path, job.cursor.state.column) if job.state_path else None

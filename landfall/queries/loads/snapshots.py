@@ -12,7 +12,7 @@ from landfall.errors import InvalidJobError, TableExistsError
 from landfall.frames import small_frame
 from landfall.functions.times import stamp_ingested_at
 from landfall.operators.profiling import column_profile
-from landfall.plans.batch import run_batch
+from landfall.plans.batch import run_batch, sharing_source
 from landfall.plans.destinations import open_destination
 from landfall.plans.runner import outcome_table, run_job_files
 from landfall.queries.inputs import WEEK_3, committed_before, read_extracts, read_table
@@ -59,10 +59,11 @@ def write_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions as read back from a Parquet, an ORC and a JSON table, which must all be equal."""
     lake = Lake(spark, data_dir, "shipments")
     copies = []
-    for file_format in ("parquet", "orc", "json"):
-        job = lake.job(JOBS / "shipments_copy.yaml", file_format=file_format)
-        run_batch(spark, job)
-        copies.append(lake.read(job).select(F.lit(file_format).alias("file_format"), "*"))
+    with sharing_source(spark, lake.job(JOBS / "shipments_copy.yaml")):
+        for file_format in ("parquet", "orc", "json"):
+            job = lake.job(JOBS / "shipments_copy.yaml", file_format=file_format)
+            run_batch(spark, job)
+            copies.append(lake.read(job).select(F.lit(file_format).alias("file_format"), "*"))
     return reduce(DataFrame.union, copies)
 
 
